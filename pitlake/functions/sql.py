@@ -1,0 +1,59 @@
+"""Safe building blocks for Spark SQL expression text."""
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """Quote a column name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Quote column names and separate them with commas."""
+    return ", ".join(map(quoted, names))
+
+
+def literal(value: object) -> str:
+    """Write a Python value as a SQL literal. Times must carry a zone."""
+    match value:
+        case None:
+            return "NULL"
+        case bool() | int():
+            return str(value)
+        case float():
+            return f"double('{value}')"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+        case datetime() if value.tzinfo is None:
+            raise ValueError(f"{value} has no time zone")
+        case datetime():
+            return f"TIMESTAMP '{value.isoformat()}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case list() | tuple():
+            return f"array({literals(value)})"
+    raise TypeError(f"No SQL literal for {type(value).__name__}")
+
+
+def literals(values: Iterable[object]) -> str:
+    """Write values as SQL literals separated by commas."""
+    return ", ".join(map(literal, values))
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """Join conditions with AND; true when there are none."""
+    return " AND ".join(f"({condition})" for condition in conditions) or "true"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """Join conditions with OR; false when there are none."""
+    return " OR ".join(f"({condition})" for condition in conditions) or "false"
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Turn expression texts into columns, for ``agg`` and ``groupBy``."""
+    return [F.expr(text) for text in texts]

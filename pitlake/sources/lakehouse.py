@@ -1,0 +1,53 @@
+"""Named tables under one root folder."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pitlake.session import fresh_folder
+from pitlake.sources.filesystem import Folder
+from pitlake.sources.tables import StoredTable
+from pitlake.streaming.drain import StreamTable
+
+
+class Lakehouse:
+    """Tables named ``layer.table``, stored at ``root/layer/table``. Without a root, a fresh shared folder is used."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = (root or fresh_folder(spark)).rstrip("/")
+
+    def _path(self, name: str) -> str:
+        if not re.fullmatch(r"\w[\w$-]*\.\w[\w$ -]*", name):
+            raise ValueError(f"A table name looks like layer.table, not {name!r}")
+        return f"{self.root}/{name.replace('.', '/')}"
+
+    def table(self, name: str) -> StoredTable:
+        """A table that jobs replace, append to or merge into."""
+        return StoredTable(self.spark, self._path(name))
+
+    def stream_table(self, name: str) -> StreamTable:
+        """A table that a stream appends to."""
+        return StreamTable(self.spark, self._path(name))
+
+    def find(self, name: str) -> StoredTable | StreamTable:
+        """The table of that name, of whichever kind."""
+        table = self.table(name)
+        if table.exists():
+            return table
+        streamed = self.stream_table(name)
+        return streamed if streamed.exists() else table
+
+    def read(self, name: str) -> DataFrame:
+        return self.find(name).read()
+
+    def layer(self, layer: str) -> dict[str, StoredTable | StreamTable]:
+        """The existing tables of a layer, by their short names."""
+        tables = {name: self.find(f"{layer}.{name}") for name in Folder(self.spark, f"{self.root}/{layer}").names()}
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def publish(self, name: str) -> DataFrame:
+        """Offer a table's current rows to SQL as the view ``layer_table``, and return that view."""
+        view = name.replace(".", "_")
+        self.read(name).createOrReplaceTempView(view)
+        return self.spark.table(view)
