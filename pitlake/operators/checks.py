@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pitlake.functions.sql import all_of, exprs, literal, literals, quoted
-from pitlake.operators.frames import stacked
 from pitlake.operators.joins import attach
 from pitlake.operators.rules import broken, broken_names
+from pitlake.operators.tally import Tally
 
 SEVERITIES = ("error", "warn")
 
@@ -63,10 +63,7 @@ _COLUMN_TESTS: dict[str, Callable[[Check], str]] = {
     "latitude": lambda check: "BETWEEN -90 AND 90",
     "longitude": lambda check: "BETWEEN -180 AND 180",
 }
-_TABLE_FAILURES: dict[str, Callable[[Check], str]] = {
-    "not_empty": lambda check: "bigint(count(*) = 0)",
-    "row_count": lambda check: f"abs(count(*) - bigint({literal(check.limit)}))",
-}
+_TABLE_KINDS = ("not_empty", "row_count")
 
 
 def parse_checks(text: str) -> dict[str, list[Check]]:
@@ -101,7 +98,7 @@ def flag_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
             repeats = repeated_keys(rows, check.columns).withColumnRenamed("copies", f"_copies_{n}")
             flagged = attach(flagged, repeats, check.columns, "left")
             rules[check.severity][check.name] = f"_copies_{n} IS NULL"
-        elif check.kind not in _TABLE_FAILURES:
+        elif check.kind not in _TABLE_KINDS:
             rules[check.severity][check.name] = _row_rule(check)
     return flagged.selectExpr(
         *map(quoted, rows.columns),
@@ -111,30 +108,24 @@ def flag_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _outcome(check: Check, failures: str) -> str:
-    return f"struct({literal(check.name)} AS check_name, '{check.severity}' AS severity, {failures} AS failures)"
-
-
-def _outcomes(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One aggregate per unique key, and a single pass for all other checks."""
-    parts, one_pass = [], []
-    for check in checks:
-        if check.kind == "unique":
-            outcome = _outcome(check, "coalesce(sum(copies), 0)")
-            parts.append(repeated_keys(rows, check.columns).selectExpr(f"array({outcome}) AS outcomes"))
-        elif check.kind in _TABLE_FAILURES:
-            one_pass.append(_outcome(check, _TABLE_FAILURES[check.kind](check)))
-        else:
-            one_pass.append(_outcome(check, f"count_if({broken(_row_rule(check))})"))
-    if one_pass:
-        parts.append(rows.selectExpr(f"array({', '.join(one_pass)}) AS outcomes"))
-    return stacked(parts)
+def _failures(check: Check, rows: DataFrame, tally: Tally) -> str:
+    match check.kind:
+        case "unique":
+            return tally.sum(repeated_keys(rows, check.columns), "copies")
+        case "not_empty":
+            return f"{tally.count(rows)} = 0"
+        case "row_count":
+            return f"abs({tally.count(rows)} - {literal(check.limit)})"
+    return tally.count(rows, broken(_row_rule(check)))
 
 
 def check_tables(read: Callable[[str], DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
-    """Run each table's checks and report one row per check with its number of ``failures``."""
-    reports = (
-        _outcomes(read(table), own).selectExpr(f"{literal(table)} AS table_name", "inline(outcomes)")
-        for table, own in checks.items()
+    """Report one row per check with its number of ``failures``. A table is scanned once, plus once per unique key."""
+    tally, tables = Tally(), {table: read(table) for table in checks}
+    entries = ", ".join(
+        f"struct({literal(table)} AS table_name, {literal(check.name)} AS check_name,"
+        f" {literal(check.severity)} AS severity, bigint({_failures(check, rows, tally)}) AS failures)"
+        for table, rows in tables.items()
+        for check in checks[table]
     )
-    return stacked(reports).selectExpr("*", "failures = 0 AS passed")
+    return tally.select(f"inline(array({entries}))").selectExpr("*", "failures = 0 AS passed")

@@ -1,14 +1,14 @@
 """Reconciliation, gate verdicts, duplicate statistics and volume alerts."""
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from pitlake.functions.sql import exprs, literal
-from pitlake.operators.frames import stacked
 from pitlake.operators.ranking import top_per_group
+from pitlake.operators.tally import Tally
 
 TOLERANCE = 0.000001
 VOLUME_ALERT_PERCENT = -20
@@ -20,10 +20,10 @@ class QualityError(RuntimeError):
 
 @dataclass(frozen=True)
 class Total:
-    """A SQL aggregate over a named table; 0 when the table is empty."""
+    """The sum of a SQL ``amount`` over a named table; by default its number of rows."""
 
     table: str
-    aggregate: str = "count(*)"
+    amount: str = "1"
 
 
 @dataclass(frozen=True)
@@ -39,27 +39,18 @@ class Balance:
 
 def reconcile(read: Callable[[str], DataFrame], balances: Sequence[Balance]) -> DataFrame:
     """Report one row per balance. Each table is scanned once, however many balances mention it."""
-    totals = dict.fromkeys(total for balance in balances for total in (*balance.observed, balance.expected))
-    numbers = {total: n for n, total in enumerate(totals)}
-    by_table = defaultdict(list)
-    for total, n in numbers.items():
-        by_table[total.table].append(f"struct({n} AS number, double(coalesce({total.aggregate}, 0)) AS amount)")
-    measured = stacked(read(table).selectExpr(f"array({', '.join(own)}) AS totals") for table, own in by_table.items())
+    tally, read = Tally(), cache(read)
 
-    def amount(parts: Sequence[Total]) -> str:
-        return " + ".join(f"amounts[{numbers[total]}]" for total in parts)
+    def added(totals: Sequence[Total]) -> str:
+        return " + ".join(tally.sum(read(total.table), total.amount) for total in totals)
 
     entries = ", ".join(
         f"struct({literal(b.check_name)} AS check_name, {literal(b.table_name)} AS table_name,"
-        f" {amount(b.observed)} AS observed, {amount([b.expected])} AS expected, {b.at_most} AS at_most)"
+        f" {added(b.observed)} AS observed, {added([b.expected])} AS expected, {b.at_most} AS at_most)"
         for b in balances
     )
     passed = f"IF(at_most, observed <= expected, abs(observed - expected) <= {literal(TOLERANCE)}) AS passed"
-    return (
-        measured.selectExpr("sort_array(flatten(collect_list(totals))).amount AS amounts")
-        .selectExpr(f"inline(array({entries}))")
-        .selectExpr("* EXCEPT (at_most)", passed)
-    )
+    return tally.select(f"inline(array({entries}))").selectExpr("* EXCEPT (at_most)", passed)
 
 
 def gate_verdicts(report: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 
 from pitlake.functions.casts import parsed
-from pitlake.functions.sql import exprs, literal
+from pitlake.functions.sql import literal
 from pitlake.functions.times import age_in_days
 from pitlake.operators.checks import Check, check_tables, parse_checks
 from pitlake.operators.fields import parse_payload
@@ -16,9 +16,11 @@ from pitlake.operators.history import keys_without_one_current
 from pitlake.operators.joins import orphan_keys
 from pitlake.operators.monitoring import Balance, QualityError, Total, reconcile
 from pitlake.operators.rules import constraints, rule_metrics
+from pitlake.operators.tally import Tally
 from pitlake.plans.racing import silver
 from pitlake.plans.racing.gold import AGGREGATE_KEYS, DIMENSION_ENTITIES, IS_WIN
 from pitlake.plans.racing.schemas import ENTITIES, ENTITY_IDS, RESULT_FIELDS, RESULT_IDS
+from pitlake.session import materialize, run_together
 from pitlake.sources.tables import StoredTable
 
 type Reader = Callable[[str], DataFrame]
@@ -81,39 +83,34 @@ def orphans(read: Reader) -> DataFrame:
 
 def consistency_report(read: Reader, now: datetime) -> DataFrame:
     """Check that fact keys have dimension rows, each driver has one current version, and results keep arriving."""
-    orphan_counts = ", ".join(f"'orphan_{key}', count_if(key_column = '{key}')" for key in ENTITY_IDS.values())
-    unsettled_drivers = keys_without_one_current(read("gold.dim_driver"), ["driver_id"], current="is_current = 1")
-    findings = [
-        orphans(read)
-        .agg(*exprs(f"map({orphan_counts}) AS counts"))
-        .selectExpr("explode(counts) AS (check_name, observed)", "0 AS allowed"),
-        unsettled_drivers.selectExpr("'one_current_version' AS check_name", "count(*) AS observed", "0 AS allowed"),
-        read("bronze.results").selectExpr(
-            "'bronze_freshness' AS check_name",
-            f"{age_in_days('max(sent_at)', now)} AS observed",
-            f"double({MAX_INPUT_AGE_DAYS}) AS allowed",
-        ),
-    ]
-    return stacked(findings).selectExpr("*", "(observed <= allowed) IS TRUE AS passed")
+    tally, lacking = Tally(), orphans(read)
+    counts = {f"orphan_{key}": tally.count(lacking, f"key_column = {literal(key)}") for key in ENTITY_IDS.values()}
+    unsettled = keys_without_one_current(read("gold.dim_driver"), ["driver_id"], current="is_current = 1")
+    counts["one_current_version"] = tally.count(unsettled)
+    entries = ", ".join(f"struct('{name}' AS check_name, {n} AS observed, 0D AS allowed)" for name, n in counts.items())
+    freshness = read("bronze.results").selectExpr(
+        "'bronze_freshness' AS check_name",
+        f"{age_in_days('max(sent_at)', now)} AS observed",
+        f"{MAX_INPUT_AGE_DAYS} AS allowed",
+    )
+    findings = tally.select(f"inline(array({entries}))").unionByName(freshness)
+    return findings.selectExpr("*", "(observed <= allowed) IS TRUE AS passed")
 
 
 def _balances() -> list[Balance]:
     balances = []
     for entity in ("results", *ENTITIES):
         kept = Total("kept.drivers" if entity == "drivers" else f"silver.{entity}")
-        delivered = Total(f"bronze.{entity}")
-        if entity == "results":
-            delivered = Total(delivered.table, "count(DISTINCT result_id) + count_if(result_id IS NULL)")
+        delivered = Total(f"bronze.{entity}", "IF(result_id IS NULL, count, 1)" if entity == "results" else "1")
         balances.append(Balance("split", entity, [kept, Total(f"quarantine.{entity}")], delivered))
         if entity not in ("results", "drivers"):
-            with_id = Total(delivered.table, f"count({parsed(ENTITY_IDS[entity], 'bigint')})")
+            with_id = Total(delivered.table, f"int({parsed(ENTITY_IDS[entity], 'bigint')} IS NOT NULL)")
             balances.append(Balance("valid_keys", entity, [kept], with_id, at_most=True))
     for table, entity in {"fact_results": "results", **DIMENSION_ENTITIES}.items():
         balances.append(Balance("gold_rows", table, [Total(f"gold.{table}")], Total(f"silver.{entity}")))
     for table in AGGREGATE_KEYS:
-        for name, summed, in_fact in (("points", "points_sum", "sum(points)"), ("wins", "wins", f"count_if({IS_WIN})")):
-            observed = Total(f"gold.{table}", f"sum({summed})")
-            balances.append(Balance(name, table, [observed], Total("gold.fact_results", in_fact)))
+        for name, summed, in_fact in (("points", "points_sum", "points"), ("wins", "wins", f"int({IS_WIN})")):
+            balances.append(Balance(name, table, [Total(f"gold.{table}", summed)], Total("gold.fact_results", in_fact)))
     return balances
 
 
@@ -123,22 +120,26 @@ def reconciliation_report(read: Reader) -> DataFrame:
     The results that silver should have judged are counted afresh from the bronze payloads.
     """
 
-    def read_with_ids(name: str) -> DataFrame:
-        return parse_payload(read(name), "raw_json", RESULT_FIELDS[:1]) if name == "bronze.results" else read(name)
+    def read_for_counting(name: str) -> DataFrame:
+        if name == "bronze.results":
+            return parse_payload(read(name), "raw_json", RESULT_FIELDS[:1]).groupBy("result_id").count()
+        return read(name)
 
-    return reconcile(read_with_ids, _balances())
+    return reconcile(read_for_counting, _balances())
 
 
 def run_gate(read: Reader, report_table: StoredTable, now: datetime) -> DataFrame:
-    """Run every check of every suite, store the combined report and return it."""
+    """Run every check of every suite, side by side, store the combined report and return it."""
+    tables, consistency, reconciliation = run_together(
+        report_table.spark,
+        lambda: materialize(table_report(read)),
+        lambda: materialize(consistency_report(read, now)),
+        lambda: materialize(reconciliation_report(read)),
+    )
     suites = [
-        table_report(read).selectExpr(
-            "'tables' AS suite", "* EXCEPT (failures)", "double(failures) AS observed", "0D AS expected"
-        ),
-        consistency_report(read, now).selectExpr(
-            "'consistency' AS suite", "* EXCEPT (allowed)", "allowed AS expected", "'error' AS severity"
-        ),
-        reconciliation_report(read).selectExpr("'reconciliation' AS suite", "*", "'error' AS severity"),
+        tables.selectExpr("'tables' AS suite", "* EXCEPT (failures)", "double(failures) AS observed", "0D AS expected"),
+        consistency.selectExpr("'consistency' AS suite", "'error' AS severity", "* EXCEPT (allowed)", "allowed AS expected"),
+        reconciliation.selectExpr("'reconciliation' AS suite", "'error' AS severity", "*"),
     ]
     return report_table.replace(stacked(suites).selectExpr("*", f"{literal(now)} AS checked_at").coalesce(1))
 

@@ -6,8 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pitlake.functions.sql import literal
-from pitlake.operators.frames import stacked
+from pitlake.operators.tally import Tally
 from pitlake.plans.maintenance.volumes import log_volume
 from pitlake.plans.racing.gold import AGGREGATE_KEYS, DIMENSION_ENTITIES, GOLD_TABLES
 from pitlake.plans.racing.quality import failed_checks, run_gate
@@ -17,7 +16,6 @@ from pitlake.plans.racing.tables import RacingTables
 from pitlake.session import run_together
 from pitlake.sources.lakehouse import Lakehouse
 from pitlake.sources.messages import MessageSource
-from pitlake.streaming.drain import Batch
 from pitlake.streaming.ingest import ingest_messages, ingest_raw_csv, ingest_stamped_csv
 from pitlake.streaming.merges import stream_history
 
@@ -37,10 +35,10 @@ class Refresh:
     failed_checks: list[str]
 
 
-def update_driver_history(bronze_stream: DataFrame, lake: Lakehouse) -> list[Batch]:
+def update_driver_history(bronze_stream: DataFrame, lake: Lakehouse) -> None:
     """Bring ``silver.drivers`` up to date with a stream of bronze rows, in whatever order they come."""
     history, observed = lake.table("silver.drivers"), lake.table("kept.drivers")
-    return stream_history(prepared_drivers(bronze_stream), history, observed, DRIVER_HISTORY)
+    stream_history(prepared_drivers(bronze_stream), history, observed, DRIVER_HISTORY)
 
 
 def refresh_lakehouse(
@@ -91,10 +89,10 @@ def refresh_lakehouse(
 
 def table_counts(lake: Lakehouse) -> DataFrame:
     """Count the rows of every table that a refresh stores."""
-    return stacked(
-        lake.read(f"{layer}.{table}").selectExpr(
-            f"{literal(layer)} AS layer", f"{literal(table)} AS table_name", "count(*) AS row_count"
-        )
+    tally = Tally()
+    entries = ", ".join(
+        f"struct('{layer}' AS layer, '{table}' AS table_name, {tally.count(lake.read(f'{layer}.{table}'))} AS row_count)"
         for layer, tables in LAYERS.items()
         for table in tables
     )
+    return tally.select(f"inline(array({entries}))")

@@ -12,7 +12,6 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.functions.sql import exprs, literals
@@ -22,7 +21,6 @@ from pitlake.operators.merge import ACTIONS, WRITING_ACTIONS, action_counts
 from pitlake.operators.schema import enforce_schema, evolved_schema
 from pitlake.sources.filesystem import Folder, Footprint
 
-_RECORDS = "version-*.json"
 # Merged rows are folded into the table once they outweigh both this size and the rest of the table.
 FOLD_ABOVE_BYTES = 128 * 2**20
 
@@ -42,11 +40,16 @@ class Version:
     schema: dict = field(default_factory=dict)
     base: Sequence[str] = ()
     patches: Sequence[str] = ()
+    patch_bytes: int = 0
     keys: Sequence[str] = ()
     marks: dict[str, int] = field(default_factory=dict)
     merge_counts: dict[str, int] = field(default_factory=dict)
 
 
+def _record_name(number: int) -> str:
+    return f"version-{number:012d}.json"
+
+
 class StoredTable:
     """A table in a folder. Every write takes effect whole or not at all, and a write with a known mark is skipped."""
 
@@ -55,15 +58,15 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._format = file_format
         self._folder = Folder(spark, path)
-        self._known: tuple[str | None, Version] = (None, Version())
+        newest = self._folder.last_name("version-*.json")
+        self._version = self._load(newest) if newest else Version()
 
     @property
     def version(self) -> Version:
         """The newest record; number 0 while the table does not exist."""
-        name = self._folder.last_name(_RECORDS)
-        if name != self._known[0]:
-            self._known = (name, Version(**json.loads(self._folder.read_text(name))))
-        return self._known[1]
+        while self._folder.exists(newer := _record_name(self._version.number + 1)):
+            self._version = self._load(newer)
+        return self._version
 
     @property
     def schema(self) -> StructType:
@@ -168,15 +171,18 @@ class StoredTable:
             return replace(version, schema=schema, base=[self._write(changes.where("NOT _deleted").drop("_deleted"))])
         if version.patches and list(version.keys) != list(keys):
             raise ValueError(f"{self.path} is merged by {version.keys}; compact it before merging by {keys}")
-        folder = self._write(changes.withColumn("_patch", F.expr(f"{version.number}L")))
-        return replace(version, keys=list(keys), patches=[*version.patches, folder])
+        folder = self._write(changes.selectExpr("*", f"{version.number}L AS _patch"))
+        patch_bytes = version.patch_bytes + self._folder.footprint(folder).bytes
+        return replace(version, keys=list(keys), patches=[*version.patches, folder], patch_bytes=patch_bytes)
 
     def _fold_if_due(self) -> None:
-        version = self.version
-        patch_bytes = self._footprint(version.patches).bytes
-        if patch_bytes > FOLD_ABOVE_BYTES and patch_bytes > self._footprint(version.base).bytes:
+        version = self._version
+        if version.patch_bytes > FOLD_ABOVE_BYTES and version.patch_bytes > self._footprint(version.base).bytes:
             self.replace(self.read())
 
+    def _load(self, name: str) -> Version:
+        return Version(**json.loads(self._folder.read_text(name)))
+
     def _existing(self) -> Version:
         version = self.version
         if not version.number:
@@ -202,6 +208,5 @@ class StoredTable:
     def _commit(self, version: Version, mark: Mark | None = None, counts: dict[str, int] | None = None) -> None:
         marks = version.marks | ({mark.writer: mark.position} if mark else {})
         version = replace(version, number=version.number + 1, marks=marks, merge_counts=counts or {})
-        name = _RECORDS.replace("*", f"{version.number:012d}")
-        self._folder.create_text(name, json.dumps(asdict(version)))
-        self._known = (name, version)
+        self._folder.create_text(_record_name(version.number), json.dumps(asdict(version)))
+        self._version = version

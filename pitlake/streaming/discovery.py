@@ -45,7 +45,7 @@ def _extended(columns: dict[str, str], fields: Iterable[str]) -> dict[str, str]:
     return columns
 
 
-def ingest_evolving(folder: str, table: StoredTable, now: datetime) -> list[Batch]:
+def ingest_evolving(folder: str, table: StoredTable, now: datetime) -> None:
     """Append new files, adding a column for each field not seen before; earlier rows read it as null.
 
     Values are kept as text, so a field may change its JSON type without loss. The table remembers the fields.
@@ -63,7 +63,7 @@ def ingest_evolving(folder: str, table: StoredTable, now: datetime) -> list[Batc
 
     table.create(StructType().add("source_file", "string").add("ingested_at", "timestamp").add("corrupt_line", "string"))
     lines = with_lineage(file_stream(table.spark, folder, "text", "_line string"), now)
-    return for_each_batch(lines, table.checkpoint, append)
+    for_each_batch(lines, table.checkpoint, append)
 
 
 def field_coverage(table: StoredTable) -> DataFrame:

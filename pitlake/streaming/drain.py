@@ -1,11 +1,12 @@
 """Running a stream until its source is drained."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pitlake.operators.schema import enforce_schema
@@ -13,7 +14,7 @@ from pitlake.sources.filesystem import Folder
 from pitlake.sources.tables import Mark
 
 # Spark remembers only the last hundred batches, so a long run collects their progress as it goes.
-_POLL_SECONDS = 5
+_POLL_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -25,31 +26,38 @@ class Batch:
     observed: dict[str, int]
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> list[Batch]:
-    """Process all input that the checkpoint has not seen, then stop."""
+@contextmanager
+def _draining(writer: DataStreamWriter, checkpoint: str) -> Iterator[StreamingQuery]:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
+def drain(writer: DataStreamWriter, checkpoint: str) -> list[Batch]:
+    """Process all input that the checkpoint has not seen, then stop and report the batches."""
     batches: dict[int, Batch] = {}
     finished = False
-    try:
+    with _draining(writer, checkpoint) as query:
         while not finished:
             finished = query.awaitTermination(_POLL_SECONDS)
             for progress in query.recentProgress:
                 if "addBatch" in progress.durationMs:
                     observed = {k: v for row in progress.observedMetrics.values() for k, v in row.asDict().items()}
                     batches[progress.batchId] = Batch(progress.batchId, progress.numInputRows, observed)
-    finally:
-        query.stop()
     return list(batches.values())
 
 
-def for_each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Mark], object]) -> list[Batch]:
+def for_each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Mark], object]) -> None:
     """Drain a stream through ``apply``. Tables written with the batch's mark ignore a replay of the batch."""
     context = stream.sparkSession.sparkContext
 
     def apply_marked(batch: DataFrame, number: int) -> None:
         apply(batch, Mark(context.getLocalProperty("sql.streaming.queryId") or checkpoint, number))
 
-    return drain(stream.writeStream.foreachBatch(apply_marked), checkpoint)
+    with _draining(stream.writeStream.foreachBatch(apply_marked), checkpoint) as query:
+        query.awaitTermination()
 
 
 class StreamTable:
