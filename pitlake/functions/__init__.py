@@ -1 +1 @@
-"""Scalar functions. Each takes and returns Spark SQL text, so it works in rules, views and ``selectExpr`` alike."""
+"""Column functions. They are built from Spark's own, so they run in the JVM and work in batches and streams alike."""

@@ -7,7 +7,8 @@ exact form of its type. Any other text is a *misfit*.
 import sys
 from collections.abc import Iterable
 
-from pitlake.functions.sql import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 NULL_MARK = "\\N"
 
@@ -23,30 +24,30 @@ FORMS = {
 }
 
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: Column, pattern: str) -> Column:
     """Whether the whole of ``text`` matches a regular expression."""
-    return f"{text} RLIKE " + literal(rf"\A(?:{pattern})\z")
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def parsed(text: str, sql_type: str) -> str:
+def parsed(text: Column, sql_type: str) -> Column:
     """``text`` as a value of ``sql_type``; null for a misfit."""
     if sql_type == "string":
         return text
     if sql_type not in FORMS:
         raise ValueError(f"Cannot read text as {sql_type}; known types: string, {', '.join(FORMS)}")
     fits = matches(text, FORMS[sql_type])
-    value = text if sql_type == "time" else f"try_cast({text} AS {sql_type})"
+    value = text if sql_type == "time" else text.try_cast(sql_type)
     if sql_type == "double":
-        fits += f" AND abs({value}) <= {literal(sys.float_info.max)}"
-    return f"IF({fits}, {value}, NULL)"
+        fits &= F.abs(value) <= sys.float_info.max
+    return F.when(fits, value)
 
 
-def parsed_or_fail(text: str, sql_type: str) -> str:
+def parsed_or_fail(text: Column, sql_type: str) -> Column:
     """``text`` as a value of ``sql_type``; a misfit fails the query."""
-    failure = f"raise_error(concat('Not a valid {sql_type}: ', {text}))"
-    return f"IF({text} IS NULL, NULL, coalesce({parsed(text, sql_type)}, {failure}))"
+    failure = F.raise_error(F.concat(F.lit(f"Not a valid {sql_type}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(parsed(text, sql_type), failure))
 
 
-def without_marks(text: str, marks: Iterable[str] = (NULL_MARK,)) -> str:
+def without_marks(text: Column, marks: Iterable[str] = (NULL_MARK,)) -> Column:
     """``text``, or null where it is one of the marks for a missing value."""
-    return f"IF({text} IN ({literals(marks)}), NULL, {text})"
+    return F.when(~text.isin(*marks), text)

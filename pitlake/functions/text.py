@@ -1,6 +1,7 @@
 """White space, words, tokens and search terms."""
 
-from pitlake.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -10,42 +11,39 @@ WHITE_SPACE = (
 # The usual estimate for English prose.
 WORDS_PER_TOKEN = 0.75
 
-_WORD = r"(?U)\S+"
-_TERM = r"[\p{L}\p{N}]+"
 
+def _replaced(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
 
-def replaced(text: str, pattern: str, replacement: str) -> str:
-    """``text`` with every match of a regular expression replaced."""
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
-
-def stripped(text: str) -> str:
+def stripped(text: Column) -> Column:
     """``text`` without Unicode white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def cleaned(text: str) -> str:
+def cleaned(text: Column) -> Column:
     """``text`` with LF line ends, single spaces, no spaces around lines and at most one empty line in a row."""
-    text = replaced(rf"replace({text}, '\r\n', '\n')", r"[ \t\xa0]{2,}|[\t\xa0]", " ")
-    text = rf"replace(replace({text}, ' \n', '\n'), '\n ', '\n')"
-    return stripped(replaced(text, r"\n{3,}", "\n\n"))
+    text = _replaced(text, "\r\n", "\n")
+    text = F.regexp_replace(text, r"[ \t\xa0]{2,}|[\t\xa0]", " ")
+    text = _replaced(_replaced(text, " \n", "\n"), "\n ", "\n")
+    return stripped(F.regexp_replace(text, r"\n{3,}", "\n\n"))
 
 
-def word_count(text: str) -> str:
+def word_count(text: Column) -> Column:
     """The number of words, separated by any Unicode white space."""
-    return f"regexp_count({text}, {literal(_WORD)})"
+    return F.regexp_count(text, F.lit(r"(?U)\S+"))
 
 
-def spaced_word_count(text: str) -> str:
+def spaced_word_count(text: Column) -> Column:
     """The number of words in a text known to be words joined by single spaces; cheaper than ``word_count``."""
-    return f"(octet_length({text}) - octet_length(replace({text}, ' ', '')) + 1)"
+    return F.octet_length(text) - F.octet_length(_replaced(text, " ", "")) + 1
 
 
-def tokens_for(words: str) -> str:
+def tokens_for(words: Column) -> Column:
     """The estimated number of model tokens for a number of words."""
-    return f"int(rint(({words}) / {literal(WORDS_PER_TOKEN)}))"
+    return F.rint(words / WORDS_PER_TOKEN).cast("int")
 
 
-def terms(text: str) -> str:
+def terms(text: Column) -> Column:
     """The lower-cased runs of letters and digits, in order and with repeats."""
-    return f"regexp_extract_all(lower({text}), {literal(_TERM)}, 0)"
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)

@@ -1,36 +1,46 @@
-"""Calendar values in UTC, whatever the session's time zone."""
+"""Clocks and calendar values in UTC, whatever the session's time zone."""
 
 from datetime import datetime
 
-from pitlake.functions.sql import all_of, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pitlake.functions.columns import all_of
 
 SECONDS_PER_DAY = 86_400
 
 
-def _utc_wall_clock(instant: str) -> str:
-    return f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+def instant(moment: datetime) -> Column:
+    """A moment as a literal. It must carry a zone, or its meaning would depend on the machine."""
+    if moment.tzinfo is None:
+        raise ValueError(f"{moment} has no time zone")
+    return F.lit(moment)
 
 
-def utc_date(instant: str) -> str:
-    """The UTC day of an instant."""
-    return f"CAST({_utc_wall_clock(instant)} AS date)"
+def _utc_wall_clock(time: Column) -> Column:
+    return F.timestamp_add("SECOND", F.unix_seconds(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
-def utc_month_start(instant: str) -> str:
-    """The first instant of the UTC month that holds ``instant``."""
-    return f"timestamp_seconds(unix_date(trunc({utc_date(instant)}, 'month')) * {SECONDS_PER_DAY}L)"
+def utc_date(time: Column) -> Column:
+    """The UTC day of an instant."""
+    return _utc_wall_clock(time).cast("date")
 
 
-def iso_seconds(instant: str) -> str:
+def iso_seconds(time: Column) -> Column:
     """An instant as text like ``2025-03-09T14:05:00Z``."""
-    return f"concat(replace(CAST({_utc_wall_clock(instant)} AS string), ' ', 'T'), 'Z')"
+    return F.concat(F.translate(_utc_wall_clock(time).cast("string"), " ", "T"), F.lit("Z"))
 
 
-def within(instant: str, start: datetime | None, end: datetime | None) -> str:
+def within(time: Column, start: datetime | None, end: datetime | None) -> Column:
     """Whether an instant is at or after ``start`` and before ``end``; either may be open."""
-    return all_of(f"{instant} {op} {literal(bound)}" for op, bound in ((">=", start), ("<", end)) if bound)
+    bounds = []
+    if start is not None:
+        bounds.append(time >= instant(start))
+    if end is not None:
+        bounds.append(time < instant(end))
+    return all_of(bounds)
 
 
-def age_in_days(instant: str, now: datetime) -> str:
+def age_in_days(time: Column, now: datetime) -> Column:
     """Fractional days from an instant, cut to whole seconds, to ``now``."""
-    return f"(unix_seconds({literal(now)}) - unix_seconds({instant})) / {SECONDS_PER_DAY}"
+    return (F.unix_seconds(instant(now)) - F.unix_seconds(time)) / SECONDS_PER_DAY

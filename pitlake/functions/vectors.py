@@ -1,14 +1,18 @@
-"""Embedding vectors: a SQL test of their validity, and conversions for use inside tasks."""
+"""Embedding vectors: a test of their validity, and conversions for use inside tasks."""
+
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def has_direction(vector: str, dimensions: int) -> str:
+def has_direction(vector: Column, dimensions: int) -> Column:
     """Whether a vector has exactly ``dimensions`` finite numbers, not all zero."""
-    finite = f"forall({vector}, x -> abs(x) < double('Infinity'))"
-    return f"size({vector}) = {dimensions:d} AND {finite} AND exists({vector}, x -> x != 0)"
+    finite = F.forall(vector, lambda entry: F.abs(entry) < math.inf)
+    return (F.size(vector) == dimensions) & finite & F.exists(vector, lambda entry: entry != 0)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

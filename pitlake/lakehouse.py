@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlake.session import fresh_folder
 from pitlake.sources.filesystem import Folder
 from pitlake.sources.tables import StoredTable
-from pitlake.streaming.drain import StreamTable
+from pitlake.streaming.tables import StreamTable
 
 
 class Lakehouse:

@@ -85,10 +85,11 @@ class ChatJudge:
 
     def mark(self, question: str, expected: str, answer: str, context: str | None) -> Verdicts:
         exchange = f"Question: {question}\n\nAnswer: {answer}"
+        with_context = f"Context:\n{context}\n\n{exchange}"
         return Verdicts(
             correct=self._agrees(f"{exchange}\n\nExpected: {expected}", "the answer states what was expected"),
             relevant=self._agrees(exchange, "the answer addresses the question"),
-            grounded=context and self._agrees(f"Context:\n{context}\n\n{exchange}", "the context supports the answer"),
+            grounded=self._agrees(with_context, "the context supports the answer") if context else None,
         )
 
     def _agrees(self, material: str, claim: str) -> bool | None:

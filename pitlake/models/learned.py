@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, quoted
 from pitlake.functions.text import terms
 from pitlake.models.stand_ins import split_terms
 
@@ -22,12 +22,12 @@ DIMENSIONS = 1_024
 _SLOTS_PER_FEATURE = 16
 
 
-def fit_term_weights(texts: DataFrame, column: str) -> DataFrame:
+def fit_term_weights(texts: DataFrame, text: str) -> DataFrame:
     """Learn the model as a table of ``(feature, weight)``: the fewer texts hold a feature, the more it weighs."""
-    features = f"array_distinct(transform(array_distinct({terms(quoted(column))}), t -> int(crc32(t) % {FEATURES})))"
-    holders = texts.selectExpr(f"explode({features}) AS feature").groupBy("feature").agg(*exprs("count(*) AS holders"))
-    counted = holders.withColumn("texts", texts.selectExpr("count(*)").scalar())
-    return counted.selectExpr("feature", "float(ln((texts + 1) / (holders + 0.5D))) AS weight")
+    features = F.transform(F.array_distinct(terms(F.col(text))), lambda term: (F.crc32(term) % FEATURES).cast("int"))
+    holders = texts.select(F.explode(F.array_distinct(features)).alias("feature")).groupBy("feature").count()
+    weight = F.log((texts.select(F.count("*")).scalar() + 1) / (F.col("count") + 0.5))
+    return holders.select("feature", weight.cast("float").alias("weight"))
 
 
 def _scrambled(numbers: np.ndarray) -> np.ndarray:
@@ -65,5 +65,6 @@ class LearnedEmbedder:
             strengths = self.weights[features] * (1 + np.log(list(counts.values())))
             bits = _scrambled(features[:, None] * _SLOTS_PER_FEATURE + bands + 1)
             slots = (bands * band_width + bits % band_width).astype(np.intp)
-            vector[:] = np.bincount(slots.ravel(), (np.where(bits >> 63, 1, -1) * strengths[:, None]).ravel(), DIMENSIONS)
+            signed = np.where(bits >> 63, 1, -1) * strengths[:, None]
+            vector[:] = np.bincount(slots.ravel(), signed.ravel(), DIMENSIONS)
         return vectors

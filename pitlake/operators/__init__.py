@@ -1 +1 @@
-"""General DataFrame operators. They know nothing about a business domain or about where tables are stored."""
+"""General operators from DataFrames to DataFrames. They know no subject and store no table."""

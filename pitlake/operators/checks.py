@@ -14,14 +14,28 @@ import tomllib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import all_of, exprs, literal, literals, quoted
+from pitlake.functions.columns import all_of, column
 from pitlake.operators.joins import attach
-from pitlake.operators.rules import broken, broken_names
+from pitlake.operators.rules import broken, broken_names, meets
 from pitlake.operators.tally import Tally
 
 SEVERITIES = ("error", "warn")
+# The kinds of check, with the settings that each needs.
+KINDS = {
+    "not_null": ("columns",),
+    "at_least": ("columns", "limit"),
+    "in_list": ("columns", "allowed"),
+    "latitude": ("columns",),
+    "longitude": ("columns",),
+    "expression": ("expression",),
+    "unique": ("columns",),
+    "not_empty": (),
+    "row_count": ("limit",),
+}
+_WHOLE_TABLE_KINDS = ("not_empty", "row_count")
 
 
 @dataclass(frozen=True)
@@ -37,35 +51,14 @@ class Check:
     expression: str | None = None
 
     def __post_init__(self) -> None:
-        if self.kind not in _NEEDS:
+        if self.kind not in KINDS:
             raise ValueError(f"Check {self.name} has the unknown kind {self.kind}")
         if self.severity not in SEVERITIES:
             raise ValueError(f"Check {self.name} has the unknown severity {self.severity}")
-        if missing := [name for name in _NEEDS[self.kind] if getattr(self, name) in (None, (), [])]:
+        if missing := [name for name in KINDS[self.kind] if getattr(self, name) in (None, (), [])]:
             raise ValueError(f"Check {self.name} lacks {' and '.join(missing)}")
 
 
-_NEEDS = {
-    "not_null": ("columns",),
-    "at_least": ("columns", "limit"),
-    "in_list": ("columns", "allowed"),
-    "latitude": ("columns",),
-    "longitude": ("columns",),
-    "expression": ("expression",),
-    "unique": ("columns",),
-    "not_empty": (),
-    "row_count": ("limit",),
-}
-_COLUMN_TESTS: dict[str, Callable[[Check], str]] = {
-    "not_null": lambda check: "IS NOT NULL",
-    "at_least": lambda check: f">= {literal(check.limit)}",
-    "in_list": lambda check: f"IN ({literals(check.allowed)})",
-    "latitude": lambda check: "BETWEEN -90 AND 90",
-    "longitude": lambda check: "BETWEEN -180 AND 180",
-}
-_TABLE_KINDS = ("not_empty", "row_count")
-
-
 def parse_checks(text: str) -> dict[str, list[Check]]:
     """Read a TOML specification into the checks of each table."""
     return {
@@ -74,16 +67,25 @@ def parse_checks(text: str) -> dict[str, list[Check]]:
     }
 
 
-def _row_rule(check: Check) -> str:
+def _row_rule(check: Check) -> Column:
+    """Whether a row passes a check that looks at this row alone."""
+    tests = {
+        "not_null": lambda value: value.isNotNull(),
+        "at_least": lambda value: value >= check.limit,
+        "in_list": lambda value: value.isin(*check.allowed),
+        "latitude": lambda value: value.between(-90, 90),
+        "longitude": lambda value: value.between(-180, 180),
+    }
     if check.kind == "expression":
-        return f"({check.expression}) IS NOT FALSE"
-    test = _COLUMN_TESTS[check.kind](check)
-    return f"({all_of(f'{quoted(column)} {test}' for column in check.columns)}) IS NOT FALSE"
+        holds = F.expr(check.expression)
+    else:
+        holds = all_of(tests[check.kind](column(name)) for name in check.columns)
+    return F.coalesce(holds, F.lit(True))
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List the keys that occur more than once, with their number of ``copies``."""
-    return rows.groupBy(*keys).agg(*exprs("count(*) AS copies")).where("copies > 1")
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def flag_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -92,40 +94,40 @@ def flag_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     Every row of a repeated key fails a uniqueness check. Checks of the table as a whole do not apply to rows.
     """
     flagged = rows
-    rules: dict[str, dict[str, str]] = {severity: {} for severity in SEVERITIES}
+    rules: dict[str, dict[str, Column]] = {severity: {} for severity in SEVERITIES}
     for n, check in enumerate(checks):
         if check.kind == "unique":
             repeats = repeated_keys(rows, check.columns).withColumnRenamed("copies", f"_copies_{n}")
             flagged = attach(flagged, repeats, check.columns, "left")
-            rules[check.severity][check.name] = f"_copies_{n} IS NULL"
-        elif check.kind not in _TABLE_KINDS:
+            rules[check.severity][check.name] = F.isnull(f"_copies_{n}")
+        elif check.kind not in _WHOLE_TABLE_KINDS:
             rules[check.severity][check.name] = _row_rule(check)
-    return flagged.selectExpr(
-        *map(quoted, rows.columns),
-        f"{broken_names(rules['error'])} AS errors",
-        f"{broken_names(rules['warn'])} AS warnings",
-        f"{all_of(rules['error'].values())} AS is_valid",
+    return flagged.select(
+        *rows.columns,
+        broken_names(rules["error"]).alias("errors"),
+        broken_names(rules["warn"]).alias("warnings"),
+        meets(rules["error"]).alias("is_valid"),
     )
 
 
-def _failures(check: Check, rows: DataFrame, tally: Tally) -> str:
+def _failures(check: Check, rows: DataFrame, tally: Tally) -> Column:
     match check.kind:
         case "unique":
             return tally.sum(repeated_keys(rows, check.columns), "copies")
         case "not_empty":
-            return f"{tally.count(rows)} = 0"
+            return tally.count(rows) == 0
         case "row_count":
-            return f"abs({tally.count(rows)} - {literal(check.limit)})"
+            return F.abs(tally.count(rows) - check.limit)
     return tally.count(rows, broken(_row_rule(check)))
 
 
 def check_tables(read: Callable[[str], DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
     """Report one row per check with its number of ``failures``. A table is scanned once, plus once per unique key."""
     tally, tables = Tally(), {table: read(table) for table in checks}
-    entries = ", ".join(
-        f"struct({literal(table)} AS table_name, {literal(check.name)} AS check_name,"
-        f" {literal(check.severity)} AS severity, bigint({_failures(check, rows, tally)}) AS failures)"
+    lines = [
+        (table, check.name, check.severity, _failures(check, rows, tally).cast("bigint"))
         for table, rows in tables.items()
         for check in checks[table]
-    )
-    return tally.select(f"inline(array({entries}))").selectExpr("*", "failures = 0 AS passed")
+    ]
+    report = tally.report(["table_name", "check_name", "severity", "failures"], lines)
+    return report.withColumn("passed", F.col("failures") == 0)

@@ -5,20 +5,13 @@ Every step is an array expression on the article's own row: no shuffle, no Pytho
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pitlake.functions.casts import matches
-from pitlake.functions.sql import literal, quoted
-from pitlake.functions.text import (
-    WORDS_PER_TOKEN,
-    cleaned,
-    replaced,
-    spaced_word_count,
-    stripped,
-    tokens_for,
-    word_count,
-)
-from pitlake.operators.frames import computed_once
+from pitlake.functions.columns import column, empty_array
+from pitlake.functions.text import WORDS_PER_TOKEN, cleaned, spaced_word_count, stripped, tokens_for, word_count
+from pitlake.operators.frames import as_rows, computed_once
 
 LEAD_SECTION = "Introduction"
 # Headings of boilerplate sections, which are dropped with everything they enclose.
@@ -38,94 +31,107 @@ BOILERPLATE_HEADINGS = (
 SENTENCE_BREAK = r"""(?U)(?<=[.!?])\s+(?=[A-Z0-9"'(])"""
 
 _HEADING_LINE = r"(?U)(={2,6})([^\n]+)\1[^\S\n]*(?:\n|\z)"
-# Deeper than any heading, so that the lead section encloses nothing.
-_LEAD_LEVEL = 7
+# The text before the first heading is given one of the deepest level, so that it encloses nothing.
+_LEAD_HEADING = f"======{LEAD_SECTION}======\n"
 
 
-def _blocks(text: str) -> str:
+def _blocks(text: Column) -> Column:
     """Cut clean text before each heading, into an array of ``(heading: (level, name), body)``."""
-    first_line = literal(r"\A" + _HEADING_LINE)
-    return f"""transform(
-        split(concat(chr(10), {text}), {literal(rf"\n(?={_HEADING_LINE})")}),
-        (block, n) -> IF(
-            n = 0,
-            struct(struct({_LEAD_LEVEL} AS level, {literal(LEAD_SECTION)} AS name) AS heading, block AS body),
-            struct(
-                struct(
-                    length(regexp_extract(block, {first_line}, 1)) AS level,
-                    {stripped(f"regexp_extract(block, {first_line}, 2)")} AS name) AS heading,
-                substring(block, length(substring_index(block, chr(10), 1)) + 1) AS body)))"""
-
-
-def _sections(text: str) -> str:
+
+    def parts(block: Column) -> Column:
+        marks, name = (F.regexp_extract(block, rf"\A{_HEADING_LINE}", group) for group in (1, 2))
+        heading = F.struct(F.length(marks).alias("level"), stripped(name).alias("name"))
+        body = F.substr(block, F.length(F.substring_index(block, "\n", 1)) + 1)
+        return F.struct(heading.alias("heading"), stripped(body).alias("body"))
+
+    return F.transform(F.split(F.concat(F.lit(_LEAD_HEADING), text), rf"\n(?={_HEADING_LINE})"), parts)
+
+
+def _sections(text: Column) -> Column:
     """An array of ``(section, body)`` for raw text, without empty and boilerplate sections."""
-    with_paths = f"""aggregate(
-        {_blocks(cleaned(text))},
-        CAST(array() AS array<struct<path: array<struct<level: int, name: string>>, body: string>>),
-        (earlier, block) -> array_append(earlier, struct(
-            array_append(
-                filter(coalesce(try_element_at(earlier, -1).path, array()), above -> above.level < block.heading.level),
-                block.heading) AS path,
-            {stripped("block.body")} AS body)))"""
-    is_boilerplate = matches("heading.name", f"(?iu){'|'.join(BOILERPLATE_HEADINGS)}")
-    return f"""transform(
-        filter({with_paths}, part -> part.body != '' AND NOT exists(part.path, heading -> {is_boilerplate})),
-        part -> struct(array_join(part.path.name, ' > ') AS section, part.body AS body))"""
-
-
-def _sentence_lines(body: str) -> str:
+
+    def add_with_path(earlier: Column, block: Column) -> Column:
+        previous_path = F.coalesce(F.try_element_at(earlier, F.lit(-1))["path"], F.array())
+        enclosing = F.filter(previous_path, lambda above: above["level"] < block["heading"]["level"])
+        path = F.array_append(enclosing, block["heading"])
+        return F.array_append(earlier, F.struct(path.alias("path"), block["body"].alias("body")))
+
+    def has_content(part: Column) -> Column:
+        boilerplate = f"(?iu){'|'.join(BOILERPLATE_HEADINGS)}"
+        return (part["body"] != "") & ~F.exists(part["path"], lambda heading: matches(heading["name"], boilerplate))
+
+    def named(part: Column) -> Column:
+        return F.struct(F.array_join(part["path"]["name"], " > ").alias("section"), part["body"].alias("body"))
+
+    nothing = empty_array("struct<path: array<struct<level: int, name: string>>, body: string>")
+    return F.transform(F.filter(F.aggregate(_blocks(cleaned(text)), nothing, add_with_path), has_content), named)
+
+
+def _sentence_lines(body: Column) -> Column:
     """A body with one sentence per line and single spaces between words."""
-    return replaced(replaced(body, SENTENCE_BREAK, "\n"), r"(?U)[^\S\n]{2,}|[^\S\n ]", " ")
+    return F.regexp_replace(F.regexp_replace(body, SENTENCE_BREAK, "\n"), r"(?U)[^\S\n]{2,}|[^\S\n ]", " ")
 
 
-def _units(lines: str, chunk_size: int) -> str:
+def _per_size(rows: DataFrame, chunk_sizes: Mapping[int, int]) -> DataFrame:
+    """Repeat each row per ``chunk_size``, with its ``_overlap`` and the ``_unit_pattern`` of the words that fit it."""
+    settings = []
+    for size, overlap in chunk_sizes.items():
+        max_words = int(size * WORDS_PER_TOKEN)
+        if max_words < 1:
+            raise ValueError(f"A chunk of {size} tokens holds no word")
+        settings.append((size, overlap, rf"[^ \n]+(?: [^ \n]+){{0,{max_words - 1}}}+"))
+    return rows.select("*", as_rows(["chunk_size", "_overlap", "_unit_pattern"], settings))
+
+
+def _units(lines: Column) -> Column:
     """An array of ``(text, tokens)``: the sentences, with overlong ones cut so that each piece fits a chunk."""
-    max_words = int(chunk_size * WORDS_PER_TOKEN)
-    if max_words < 1:
-        raise ValueError(f"A chunk of {chunk_size} tokens holds no word")
-    unit = literal(rf"[^ \n]+(?: [^ \n]+){{0,{max_words - 1}}}+")
-    tokens = tokens_for(spaced_word_count("words"))
-    return f"transform(regexp_extract_all({lines}, {unit}, 0), words -> struct(words AS text, {tokens} AS tokens))"
+    return F.transform(
+        F.regexp_extract_all(lines, F.col("_unit_pattern"), 0),
+        lambda words: F.struct(words.alias("text"), tokens_for(spaced_word_count(words)).alias("tokens")),
+    )
 
 
-def _packed(units: str, chunk_size: int, overlap: int) -> str:
+def _packed(units: Column) -> Column:
     """Pack a non-empty array of units greedily into an array of chunk texts.
 
     Each unit of the open chunk remembers the section's token count ``before`` it, so the size of any tail of the chunk
     is one subtraction.
     """
-    unit = "struct(unit.text AS text, state.total AS before)"
-    close = "array_append(state.closed, array_join(state.open.text, ' '))"
-    tail = f"filter(state.open, kept -> state.total - kept.before <= least({overlap:d}, {chunk_size:d} - unit.tokens))"
-    return f"""aggregate(
-        {units},
-        struct(
-            CAST(array() AS array<string>) AS closed,
-            CAST(array() AS array<struct<text: string, before: int>>) AS open,
-            0 AS total),
-        (state, unit) -> IF(
-            state.total - get(state.open, 0).before + unit.tokens > {chunk_size:d},
-            struct({close} AS closed, array_append({tail}, {unit}) AS open, state.total + unit.tokens AS total),
-            struct(state.closed AS closed, array_append(state.open, {unit}) AS open, state.total + unit.tokens AS total)),
-        state -> {close})"""
+
+    def state_of(closed: Column, open_units: Column, total: Column) -> Column:
+        return F.struct(closed.alias("closed"), open_units.alias("open"), total.alias("total"))
+
+    def close(state: Column) -> Column:
+        return F.array_append(state["closed"], F.array_join(state["open"]["text"], " "))
+
+    def add(state: Column, unit: Column) -> Column:
+        open_units, total, room = state["open"], state["total"], F.col("chunk_size") - unit["tokens"]
+        is_full = total - F.get(open_units, 0)["before"] > room
+        carried = F.filter(open_units, lambda kept: total - kept["before"] <= F.least("_overlap", room))
+        entry = F.struct(unit["text"].alias("text"), total.alias("before"))
+        return state_of(
+            F.when(is_full, close(state)).otherwise(state["closed"]),
+            F.array_append(F.when(is_full, carried).otherwise(open_units), entry),
+            total + unit["tokens"],
+        )
+
+    start = state_of(empty_array("string"), empty_array("struct<text: string, before: int>"), F.lit(0))
+    return F.aggregate(units, start, add, close)
 
 
 def split_sections(articles: DataFrame, text: str) -> DataFrame:
     """Replace the ``text`` column by one row per section: ``section_index``, the heading path ``section``, ``body``."""
-    others = f"* EXCEPT ({quoted(text)})"
-    exploded = articles.selectExpr(others, f"posexplode({_sections(quoted(text))}) AS (section_index, _section)")
-    return exploded.selectExpr("* EXCEPT (_section)", "_section.*")
+    others = articles.drop(text).columns
+    exploded = articles.select(*others, F.posexplode(_sections(column(text))).alias("section_index", "_section"))
+    return exploded.select(*others, "section_index", "_section.*")
 
 
 def split_units(sections: DataFrame, chunk_sizes: Mapping[int, int]) -> DataFrame:
-    """Replace ``body`` by one row per chunk size and unit: ``chunk_size``, ``unit_index``, ``unit_text``, ``tokens``."""
-    per_size = ", ".join(
-        f"""transform({_units("_lines", size)}, (unit, n) -> struct(
-            {size:d} AS chunk_size, n AS unit_index, unit.text AS unit_text, unit.tokens AS tokens))"""
-        for size in chunk_sizes
-    )
-    lines = computed_once(sections, "_lines", _sentence_lines("body"))
-    return lines.selectExpr("* EXCEPT (body, _lines)", f"inline(concat({per_size}))")
+    """Replace ``body`` by a row per chunk size and unit: ``chunk_size``, ``unit_index``, ``unit_text``, ``tokens``."""
+    others = [*sections.drop("body").columns, "chunk_size"]
+    sized = _per_size(computed_once(sections, "_lines", _sentence_lines(F.col("body"))), chunk_sizes)
+    units = sized.select(*others, F.posexplode(_units(F.col("_lines"))).alias("unit_index", "_unit"))
+    return units.select(*others, "unit_index", F.col("_unit.text").alias("unit_text"), "_unit.tokens")
 
 
 def split_chunks(articles: DataFrame, text: str, title: str, chunk_sizes: Mapping[int, int]) -> DataFrame:
@@ -134,21 +140,22 @@ def split_chunks(articles: DataFrame, text: str, title: str, chunk_sizes: Mappin
     The new columns are ``chunk_size``, ``chunk_index`` (counted across sections), ``section``, ``chunk_text`` (which
     starts with title and section) and ``token_count``. Chunks never span sections.
     """
-    sections = f"""transform({_sections(quoted(text))}, part -> struct(
-        part.section AS section, {_sentence_lines("part.body")} AS lines))"""
-    per_size = ", ".join(
-        f"""transform(
-            flatten(transform(_sections, part -> transform(
-                {_packed(_units("part.lines", size), size, overlap)},
-                packed -> struct(part.section AS section, packed AS words)))),
-            (chunk, n) -> struct(
-                {size:d} AS chunk_size, n AS chunk_index, chunk.section AS section, chunk.words AS _words))"""
-        for size, overlap in chunk_sizes.items()
-    )
-    prefix = f"concat({quoted(title)}, ' > ', section, ': ')"
-    token_count = tokens_for(f"{word_count(prefix)} + {spaced_word_count('_words')}")
-    return (
-        computed_once(articles, "_sections", sections)
-        .selectExpr(f"* EXCEPT ({quoted(text)}, _sections)", f"inline(concat({per_size}))")
-        .selectExpr("* EXCEPT (_words)", f"concat({prefix}, _words) AS chunk_text", f"{token_count} AS token_count")
+
+    def in_lines(part: Column) -> Column:
+        return F.struct(part["section"].alias("section"), _sentence_lines(part["body"]).alias("lines"))
+
+    def chunks_of(part: Column) -> Column:
+        texts = _packed(_units(part["lines"]))
+        return F.transform(texts, lambda words: F.struct(part["section"].alias("section"), words.alias("words")))
+
+    others = [*articles.drop(text).columns, "chunk_size"]
+    sized = _per_size(computed_once(articles, "_sections", F.transform(_sections(column(text)), in_lines)), chunk_sizes)
+    numbered = F.posexplode(F.flatten(F.transform("_sections", chunks_of))).alias("chunk_index", "_chunk")
+    prefix, words = F.concat(title, F.lit(" > "), "_chunk.section", F.lit(": ")), F.col("_chunk.words")
+    return sized.select(*others, numbered).select(
+        *others,
+        "chunk_index",
+        "_chunk.section",
+        F.concat(prefix, words).alias("chunk_text"),
+        tokens_for(word_count(prefix) + spaced_word_count(words)).alias("token_count"),
     )

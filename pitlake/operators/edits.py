@@ -3,49 +3,48 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import listed, quoted
+from pitlake.functions.columns import Expression, as_column, column, is_true, struct_of
 from pitlake.operators.changes import change_rows
-from pitlake.operators.frames import with_values
 from pitlake.operators.schema import SchemaMismatchError, enforce_schema
 
 
 @dataclass(frozen=True)
 class Update:
-    """Set columns to SQL expressions, all evaluated on the old row, where a condition is true."""
+    """Set columns to expressions, all evaluated on the old row, where a condition is true."""
 
-    where: str
-    assignments: Mapping[str, str]
+    where: Expression
+    assignments: Mapping[str, Expression]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        values = self._new_values(rows)
-        return with_values(rows, {name: f"IF({self.where}, {value}, {quoted(name)})" for name, value in values.items()})
+        matched, values = as_column(self.where), self._new_values(rows)
+        return rows.withColumns({name: F.when(matched, new).otherwise(column(name)) for name, new in values.items()})
 
     def changes(self, rows: DataFrame) -> DataFrame:
         values = self._new_values(rows)
-        after = ", ".join(f"{values.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
-        images = change_rows(f"struct({listed(rows.columns)})", f"struct({after})")
-        return rows.where(self.where).selectExpr(images).selectExpr("image.*", "change_type")
+        after = F.struct(*(values.get(name, column(name)).alias(name) for name in rows.columns))
+        return change_rows(rows.where(self.where), struct_of(rows.columns), after)
 
-    def _new_values(self, rows: DataFrame) -> dict[str, str]:
-        types = dict(rows.dtypes)
-        if unknown := self.assignments.keys() - types.keys():
+    def _new_values(self, rows: DataFrame) -> dict[str, Column]:
+        if unknown := self.assignments.keys() - set(rows.columns):
             raise SchemaMismatchError(f"unknown column {', '.join(sorted(unknown))}")
-        return {name: f"CAST({value} AS {types[name]})" for name, value in self.assignments.items()}
+        types = dict(rows.dtypes)
+        return {name: as_column(value).cast(types[name]) for name, value in self.assignments.items()}
 
 
 @dataclass(frozen=True)
 class Delete:
     """Remove the rows where a condition is true; a null condition keeps the row."""
 
-    where: str
+    where: Expression
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"({self.where}) IS NOT TRUE")
+        return rows.where(~is_true(as_column(self.where)))
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.where).selectExpr("*", "'delete' AS change_type")
+        return rows.where(self.where).withColumn("change_type", F.lit("delete"))
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ class Insert:
         return rows.unionByName(enforce_schema(self.new_rows, rows.schema))
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        return enforce_schema(self.new_rows, rows.schema).selectExpr("*", "'insert' AS change_type")
+        return enforce_schema(self.new_rows, rows.schema).withColumn("change_type", F.lit("insert"))
 
 
 type Statement = Update | Delete | Insert

@@ -3,18 +3,20 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pitlake.functions.casts import NULL_MARK, matches, parsed, parsed_or_fail, without_marks
+from pitlake.functions.columns import any_of, column, quoted
 from pitlake.functions.json import json_object
-from pitlake.functions.sql import any_of, exprs, literal, quoted
-from pitlake.operators.frames import computed_once, with_values
+from pitlake.operators.frames import as_rows, computed_once
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = {"allowSingleQuotes": False, "allowNonNumericNumbers": False}
 
 # Inference only takes text for a number if nothing is lost: '+8.262' and '007' stay text.
 _PLAIN_INTEGER = r"-?(0|[1-9][0-9]*)"
 _PLAIN_NUMBER = _PLAIN_INTEGER + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+# The types that inference chooses from, the narrowest first.
 _INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp")
 
 
@@ -31,122 +33,124 @@ class Field:
 def safe_cast(rows: DataFrame, types: Mapping[str, str], *, strict: bool = False) -> DataFrame:
     """Type text columns in place. A misfit becomes null, or fails the query if ``strict``."""
     read = parsed_or_fail if strict else parsed
-    return with_values(rows, {column: read(quoted(column), kind) for column, kind in types.items()})
+    return rows.withColumns({name: read(column(name), kind) for name, kind in types.items() if kind != "string"})
 
 
-def with_json_object(rows: DataFrame, column: str, shape: str, name: str) -> DataFrame:
-    """Parse ``column`` once into ``name``, of struct or map type ``shape``; null unless it is exactly one object.
+def with_json_object(rows: DataFrame, payload: str, shape: str, name: str) -> DataFrame:
+    """Parse the column ``payload`` once into ``name``, of struct or map type ``shape``; null unless it is one object.
 
     Spark's parser stops after the first value and would accept ``{"a": 1} junk``. Parsing the text as the first item
     of a two-item list makes it read to the end.
     """
-    items = f"from_json(concat('[', {quoted(column)}, ',null]'), {literal(f'array<{shape}>')}, {_STRICT_JSON})"
-    first = f"IF(size(_items) = 2, _items[0], NULL) AS {quoted(name)}"
-    return computed_once(rows, "_items", items).selectExpr("* EXCEPT (_items)", first)
+    items = F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), f"array<{shape}>", _STRICT_JSON)
+    return computed_once(rows, name, items).withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
 
 
-def _with_texts(rows: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
+def _with_texts(rows: DataFrame, payload: str, fields: Sequence[Field]) -> DataFrame:
+    """Add the struct ``_texts`` with every field as text, so that a misfit in one field spoils no other."""
     shape = ", ".join(f"{quoted(field.source)}: string" for field in fields)
-    return with_json_object(rows, column, f"struct<{shape}>", "_texts")
+    return with_json_object(rows, payload, f"struct<{shape}>", "_texts")
 
 
-def _text(field: Field) -> str:
-    return f"_texts.{quoted(field.source)}"
+def _text(field: Field) -> Column:
+    return column("_texts", field.source)
 
 
 def _with_typed(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    return texts.selectExpr("*", *(f"{parsed(_text(f), f.type)} AS {quoted(f.column)}" for f in fields))
+    return texts.withColumns({field.column: parsed(_text(field), field.type) for field in fields})
 
 
-def _is_misfit(field: Field) -> str:
-    return f"{_text(field)} IS NOT NULL AND {quoted(field.column)} IS NULL"
+def _misfit(field: Field) -> Column:
+    """The field's text if it does not fit its type, else null."""
+    return F.when(F.isnull(quoted(field.column)), _text(field))
 
 
-def parse_payload(rows: DataFrame, column: str, fields: Sequence[Field], *, clear_marks: bool = False) -> DataFrame:
-    """Add one typed column per field of the JSON in ``column``.
+def parse_payload(rows: DataFrame, payload: str, fields: Sequence[Field], *, clear_marks: bool = False) -> DataFrame:
+    """Replace the JSON in the column ``payload`` by one typed column per field.
 
     Quoted and bare numbers are equal. Absent fields and misfits are null, and so is everything in a malformed payload.
     ``clear_marks`` also nulls the missing-value mark in text fields.
     """
-    typed = _with_typed(_with_texts(rows, column, fields), fields).drop("_texts")
-    if not clear_marks:
-        return typed
-    return with_values(typed, {f.column: without_marks(quoted(f.column)) for f in fields if f.type == "string"})
+    typed = _with_typed(_with_texts(rows, payload, fields), fields).drop("_texts", payload)
+    marked = [field.column for field in fields if clear_marks and field.type == "string"]
+    return typed.withColumns({name: without_marks(column(name)) for name in marked})
 
 
-def rescue_payload(rows: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
-    """Replace the JSON in ``column`` by typed columns without losing what does not fit them.
+def rescue_payload(rows: DataFrame, payload: str, fields: Sequence[Field]) -> DataFrame:
+    """Like ``parse_payload``, without losing what does not fit.
 
     ``rescued_data`` is a JSON object of the misfit values; ``corrupt_line`` holds a malformed payload whole.
     """
-    by_name = sorted((field for field in fields if field.type != "string"), key=lambda field: field.source)
-    misfits = json_object({field.source: f"IF({_is_misfit(field)}, {_text(field)}, NULL)" for field in by_name})
-    return _with_typed(_with_texts(rows, column, fields), fields).selectExpr(
-        f"* EXCEPT (_texts, {quoted(column)})",
-        f"IF({any_of(map(_is_misfit, by_name))}, {misfits}, NULL) AS rescued_data",
-        f"IF(_texts IS NULL, {quoted(column)}, NULL) AS corrupt_line",
-    )
+    by_name = sorted(fields, key=lambda field: field.source)
+    misfits = {field.source: _misfit(field) for field in by_name if field.type != "string"}
+    set_aside = {
+        "rescued_data": F.when(any_of(map(F.isnotnull, misfits.values())), json_object(misfits)),
+        "corrupt_line": F.when(F.isnull("_texts"), column(payload)),
+    }
+    return _with_typed(_with_texts(rows, payload, fields), fields).withColumns(set_aside).drop("_texts", payload)
 
 
-def apply_contract(rows: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
-    """Add the trimmed and typed fields of the JSON in ``column``, and a ``skip_reason`` that is null for good rows.
+def apply_contract(rows: DataFrame, payload: str, fields: Sequence[Field]) -> DataFrame:
+    """Add the trimmed and typed fields of a JSON column, and a ``skip_reason`` that is null for good rows.
 
     The reason is ``malformed``, or names the first offending field: ``missing:<field>`` or ``misfit:<field>``.
     """
-    present = ", ".join(f"{without_marks(f'trim({_text(f)})', ('', NULL_MARK))} AS {quoted(f.source)}" for f in fields)
-    texts = with_values(_with_texts(rows, column, fields), {"_texts": f"IF(_texts IS NULL, NULL, struct({present}))"})
-    reasons = ["WHEN _texts IS NULL THEN 'malformed'"]
+    present = F.struct(*(without_marks(F.trim(_text(field)), ("", NULL_MARK)).alias(field.source) for field in fields))
+    texts = _with_texts(rows, payload, fields).withColumn("_texts", F.when(F.isnotnull("_texts"), present))
+    reason = F.when(F.isnull("_texts"), "malformed")
     for field in fields:
         if field.required:
-            reasons.append(f"WHEN {_text(field)} IS NULL THEN {literal(f'missing:{field.source}')}")
+            reason = reason.when(F.isnull(_text(field)), f"missing:{field.source}")
         if field.type != "string":
-            reasons.append(f"WHEN {_is_misfit(field)} THEN {literal(f'misfit:{field.source}')}")
-    return _with_typed(texts, fields).selectExpr("* EXCEPT (_texts)", f"CASE {' '.join(reasons)} END AS skip_reason")
+            reason = reason.when(F.isnotnull(_misfit(field)), f"misfit:{field.source}")
+    return _with_typed(texts, fields).withColumn("skip_reason", reason).drop("_texts")
 
 
-def parse_with_misfits(rows: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
+def parse_with_misfits(rows: DataFrame, payload: str, fields: Sequence[Field]) -> DataFrame:
     """Type the well-formed payloads, keeping the text of each misfit in the struct ``misfits``."""
-    misfits = ", ".join(f"IF({quoted(f.column)} IS NULL, {_text(f)}, NULL) AS {quoted(f.source)}" for f in fields)
-    typed = _with_typed(_with_texts(rows, column, fields).where("_texts IS NOT NULL"), fields)
-    return typed.selectExpr(f"* EXCEPT (_texts, {quoted(column)})", f"struct({misfits}) AS misfits")
+    typed = _with_typed(_with_texts(rows, payload, fields).where("_texts IS NOT NULL"), fields)
+    misfits = F.struct(*(_misfit(field).alias(field.source) for field in fields))
+    return typed.withColumn("misfits", misfits).drop("_texts", payload)
 
 
 def misfit_report(typed: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Summarize the result of ``parse_with_misfits`` in one pass, one row per field."""
-    entries = []
-    for field in fields:
-        misfit = f"misfits.{quoted(field.source)}"
-        entries.append(
-            f"struct({literal(field.source)} AS field_name,"
-            f" count({quoted(field.column)}) + count({misfit}) AS present_values,"
-            f" count({misfit}) AS misfit_values, min({misfit}) AS first_misfit, count({misfit}) = 0 AS passed)"
-        )
-    return typed.agg(*exprs(f"array({', '.join(entries)}) AS entries")).selectExpr("inline(entries)")
 
+    def line(field: Field) -> tuple:
+        misfit = column("misfits", field.source)
+        return field.source, F.count(quoted(field.column)) + F.count(misfit), F.count(misfit), F.min(misfit)
+
+    names = ["field_name", "present_values", "misfit_values", "first_misfit"]
+    report = typed.select(as_rows(names, [line(field) for field in fields]))
+    return report.withColumn("passed", F.col("misfit_values") == 0)
 
-def _fitting_types(text: str) -> str:
-    """A bit mask over the inferred types that can hold ``text``."""
+
+def _fitting_types(text: Column) -> Column:
+    """A bit mask over the inferred types that can hold ``text``; null for null."""
 
     def mask(*kinds: str) -> int:
         return sum(1 << _INFERRED_TYPES.index(kind) for kind in kinds)
 
-    return f"""CASE
-        WHEN {text} IS NULL THEN NULL
-        WHEN {matches(text, _PLAIN_INTEGER)} THEN CASE
-            WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {mask("int", "bigint", "double")}
-            WHEN try_cast({text} AS bigint) BETWEEN {-(2**53)} AND {2**53} THEN {mask("bigint", "double")}
-            WHEN try_cast({text} AS bigint) IS NOT NULL THEN {mask("bigint")}
-            ELSE 0 END
-        WHEN {matches(text, _PLAIN_NUMBER)} THEN IF({parsed(text, "double")} IS NULL, 0, {mask("double")})
-        WHEN {parsed(text, "boolean")} IS NOT NULL THEN {mask("boolean")}
-        WHEN {parsed(text, "date")} IS NOT NULL THEN {mask("date", "timestamp")}
-        WHEN {parsed(text, "timestamp")} IS NOT NULL THEN {mask("timestamp")}
-        ELSE 0 END"""
+    number = text.try_cast("bigint")
+    integer_types = (
+        F.when(number.between(-(2**31), 2**31 - 1), mask("int", "bigint", "double"))
+        .when(number.between(-(2**53), 2**53), mask("bigint", "double"))
+        .when(number.isNotNull(), mask("bigint"))
+        .otherwise(0)
+    )
+    return (
+        F.when(matches(text, _PLAIN_INTEGER), integer_types)
+        .when(matches(text, _PLAIN_NUMBER) & parsed(text, "double").isNotNull(), mask("double"))
+        .when(parsed(text, "boolean").isNotNull(), mask("boolean"))
+        .when(parsed(text, "date").isNotNull(), mask("date", "timestamp"))
+        .when(parsed(text, "timestamp").isNotNull(), mask("timestamp"))
+        .when(text.isNotNull(), 0)
+    )
 
 
 def infer_types(cells: DataFrame, max_columns: int) -> dict[str, str]:
     """Find for each ``name`` in a table of ``(name, text)`` cells the narrowest type that holds all its texts."""
-    masks = cells.groupBy("name").agg(*exprs(f"bit_and({_fitting_types('text')})")).take(max_columns + 1)
+    masks = cells.groupBy("name").agg(F.bit_and(_fitting_types(F.col("text")))).take(max_columns + 1)
     if len(masks) > max_columns:
         raise ValueError(f"The input has more than {max_columns} columns")
     return {

@@ -1,19 +1,20 @@
 """Small helpers for building and combining DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from pitlake.functions.sql import literals, quoted
 
-
-def local_rows(spark: SparkSession, rows: Iterable[Sequence[object]], types: Mapping[str, str]) -> DataFrame:
+def local_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
     """Turn a few report or control rows into a DataFrame whose size the optimizer knows."""
-    rows = list(rows)
-    values = ", ".join(f"({literals(row)})" for row in rows or [[None] * len(types)])
-    columns = ", ".join(f"CAST(col{n} AS {kind}) AS {quoted(name)}" for n, (name, kind) in enumerate(types.items(), 1))
-    return spark.sql(f"SELECT {columns} FROM VALUES {values} WHERE {bool(rows)}")
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,18 +22,18 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def with_values(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """Set columns to SQL expressions over the input row; existing columns keep their place."""
-    columns = {name: quoted(name) for name in rows.columns} | {
-        name: f"{value} AS {quoted(name)}" for name, value in values.items()
-    }
-    return rows.selectExpr(*columns.values())
+def as_rows(names: Sequence[str], rows: Sequence[Sequence[object]]) -> Column:
+    """A generator of several rows with the columns ``names``. Cells are columns, aggregates or Python values.
+
+    With aggregates as cells, a report of many lines takes a single scan.
+    """
+    return F.stack(F.lit(len(rows)), *(F.lit(cell) for row in rows for cell in row)).alias(*names)
 
 
-def computed_once(rows: DataFrame, name: str, value: str) -> DataFrame:
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column such that later filters read it instead of computing it again.
 
     The optimizer pushes a filter below a projection by pasting the projected expression into it, once per mention.
     It cannot push a filter below a generator, so the value is produced by one.
     """
-    return rows.selectExpr("*", f"explode(array({value})) AS {quoted(name)}")
+    return rows.select("*", F.explode(F.array(value)).alias(name))

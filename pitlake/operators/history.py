@@ -4,12 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, listed, quoted
+from pitlake.functions.columns import Expression, all_of, as_column, column, is_true, null_of, struct_of
 from pitlake.operators.joins import rows_for_keys
 from pitlake.operators.ranking import latest_per_key
 
+IS_OPEN = "valid_to IS NULL"
+
 
 @dataclass(frozen=True)
 class HistoryRule:
@@ -29,38 +32,57 @@ class HistoryRule:
     segment_width: int = 256
 
 
+def _states(observations: DataFrame, rule: HistoryRule) -> DataFrame:
+    """Reduce each observation to its ``_state``: the tracked values, or null for a delete."""
+    state = F.when(~is_true(F.expr(rule.deleted)), struct_of(rule.tracked))
+    return observations.select(
+        *rule.keys, rule.sequence, *rule.tie_break, state.alias("_state"), column(rule.valid_at).alias("valid_from")
+    )
+
+
+def current_values(observations: DataFrame, rule: HistoryRule) -> DataFrame:
+    """The keys and tracked values of the open versions. One aggregation finds them, without building the history."""
+    newest = latest_per_key(_states(observations, rule), rule.keys, [rule.sequence, *rule.tie_break, "_state"])
+    return newest.where("_state IS NOT NULL").select(*rule.keys, "_state.*")
+
+
 def build_history(observations: DataFrame, rule: HistoryRule) -> DataFrame:
     """Build the complete history from observations in any order: a version ends where the next change begins.
 
     No task sees a whole key. Its observations are cut into segments of ``segment_width`` versions or seconds, which
     are collapsed independently; only the first and last change of each segment then meet to mend the seams.
     """
-    keys, sequence = listed(rule.keys), quoted(rule.sequence)
-    points = latest_per_key(observations, [*rule.keys, rule.sequence], [*rule.tie_break, *rule.tracked]).selectExpr(
-        *map(quoted, rule.keys),
-        sequence,
-        f"bigint({sequence}) DIV {rule.segment_width} AS _segment",
-        f"IF({rule.deleted}, NULL, struct({listed(rule.tracked)})) AS _state",
-        f"{quoted(rule.valid_at)} AS valid_from",
-    )
+    points = latest_per_key(_states(observations, rule), [*rule.keys, rule.sequence], [*rule.tie_break, "_state"])
+    versions = _mend_seams(_collapse_segments(points, rule), rule).where("_state IS NOT NULL")
+    opened_by = [] if rule.sequence == rule.valid_at else [rule.sequence]
+    return versions.select(*rule.keys, "_state.*", *opened_by, "valid_from", "valid_to")
+
 
-    in_segment = f"OVER (PARTITION BY {keys}, _segment ORDER BY {sequence})"
-    changes = (
-        points.selectExpr("*", f"row_number() {in_segment} = 1 AS _first", f"lag(_state) {in_segment} AS _before")
+def _collapse_segments(points: DataFrame, rule: HistoryRule) -> DataFrame:
+    """Keep each segment's ``_first`` point and those that change the state, with the time of the ``_next`` one."""
+    segment = Window.partitionBy(*rule.keys, "_segment").orderBy(rule.sequence)
+    return (
+        points.withColumn("_segment", F.floor(column(rule.sequence).cast("bigint") / rule.segment_width))
+        .withColumns({"_first": F.row_number().over(segment) == 1, "_before": F.lag("_state").over(segment)})
         .where("_first OR NOT (_state <=> _before)")
-        .selectExpr("* EXCEPT (_before)", f"lead(valid_from) {in_segment} AS _next")
-        .selectExpr("*", "IF(_first OR _next IS NULL, NULL, _segment) AS _interior_of")
+        .withColumn("_next", F.lead("valid_from").over(segment))
     )
 
+
+def _mend_seams(changes: DataFrame, rule: HistoryRule) -> DataFrame:
+    """Drop a segment's first point if it repeats the state before it, and end its last one at the next real change."""
+    # A key's seam points form one group; the others are settled and stay in the group of their own segment.
+    group = F.expr("IF(_first OR _next IS NULL, NULL, _segment)")
     # Newest first, so that "the next real change" is a running aggregate instead of a search ahead.
-    at_seams = f"PARTITION BY {keys}, _interior_of ORDER BY {sequence} DESC"
-    later = f"OVER ({at_seams} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opened_by = [] if rule.sequence == rule.valid_at else [sequence]
+    seams = Window.partitionBy(*rule.keys, "_group").orderBy(F.desc(rule.sequence))
+    repeats = F.col("_first") & F.equal_null("_state", F.lead("_state").over(seams))
+    change_at = F.expr("IF(_repeats, _next, valid_from)")
+    next_change = F.last(change_at, ignorenulls=True).over(seams.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        changes.selectExpr("*", f"_first AND _state <=> lead(_state) OVER ({at_seams}) AS _repeat")
-        .selectExpr("*", f"coalesce(_next, last(IF(_repeat, _next, valid_from), true) {later}) AS valid_to")
-        .where("NOT _repeat AND _state IS NOT NULL")
-        .selectExpr(*map(quoted, rule.keys), "_state.*", *opened_by, "valid_from", "valid_to")
+        changes.withColumn("_group", group)
+        .withColumn("_repeats", repeats)
+        .withColumn("valid_to", F.coalesce("_next", next_change))
+        .where("NOT _repeats")
     )
 
 
@@ -70,8 +92,8 @@ def changed_versions(
     keys: Sequence[str],
     tracked: Sequence[str],
     *,
-    at: str,
-    deleted: str = "false",
+    at: Column,
+    deleted: Expression = "false",
     gap: timedelta = timedelta(0),
 ) -> DataFrame:
     """Return the versions that ``changes``, one row per key, close or open, in the columns of ``history``.
@@ -79,29 +101,27 @@ def changed_versions(
     A delete closes the open version at the time ``at``. A difference in a tracked column, with null equal to null,
     closes it and opens another one ``gap`` later. A key without an open version gets one. Nothing else has an effect.
     """
-    values = listed(column for column in history.columns if column not in ("valid_from", "valid_to"))
-    open_versions = rows_for_keys(history.where("valid_to IS NULL"), changes, keys).selectExpr(
-        *map(quoted, keys),
-        f"struct({values}) AS _open",
-        f"struct({listed(tracked)}) AS _tracked",
-        "valid_from AS _opened_at",
+    values = [name for name in history.columns if name not in ("valid_from", "valid_to")]
+    open_versions = rows_for_keys(history.where(IS_OPEN), changes, keys).select(
+        *keys, struct_of([*values, "valid_from", "valid_to"]).alias("_open")
     )
-    gone = f"({deleted}) IS TRUE"
-    closed = f"struct(_open AS version, _opened_at AS valid_from, {at} AS valid_to)"
-    start = f"{at} + INTERVAL '{gap.total_seconds():f}' SECOND"
-    opened = f"struct(struct({values}) AS version, {start} AS valid_from, timestamp(NULL) AS valid_to)"
+    is_open, is_gone = F.isnotnull("_open"), is_true(as_column(deleted))
+    is_same = is_open & all_of(F.equal_null(column("_open", name), column(name)) for name in tracked)
+    start = at + F.make_dt_interval(secs=F.lit(gap.total_seconds()))
+    closed = F.col("_open").withField("valid_to", at)
+    opened = F.struct(*values, start.alias("valid_from"), null_of("timestamp").alias("valid_to"))
     return (
         changes.join(open_versions, list(keys), "left")
-        .where(f"{gone} OR NOT (_tracked <=> struct({listed(tracked)}))")
-        .selectExpr(f"inline(array(IF(_open IS NULL, NULL, {closed}), IF({gone}, NULL, {opened})))")
+        .where(is_gone | ~is_same)
+        .select(F.explode(F.array(F.when(is_open, closed), F.when(~is_gone, opened))).alias("version"))
         .where("version IS NOT NULL")
-        .selectExpr("version.*", "valid_from", "valid_to")
+        .select("version.*")
     )
 
 
 def keys_without_one_current(
-    history: DataFrame, keys: Sequence[str], *, current: str = "valid_to IS NULL", allow_deleted: bool = False
+    history: DataFrame, keys: Sequence[str], *, current: Expression = IS_OPEN, allow_deleted: bool = False
 ) -> DataFrame:
     """List keys with several ``current_versions``, or with none unless entities may have been deleted."""
-    counted = history.groupBy(*keys).agg(*exprs(f"count_if({current}) AS current_versions"))
+    counted = history.groupBy(*keys).agg(F.count_if(as_column(current)).alias("current_versions"))
     return counted.where("current_versions > 1" if allow_deleted else "current_versions != 1")

@@ -50,7 +50,7 @@ def _with_calls(
 
     # Marked as such, the optimizer never repeats a call to serve a filter or a second field.
     called = rows.withColumn("_result", call_all.asNondeterministic()(*inputs))
-    return called.selectExpr("* EXCEPT (_result)", "_result.*")
+    return called.select(*rows.columns, "_result.*")
 
 
 def with_replies(requests: DataFrame, model: ChatModel, max_tokens: int, calls_per_task: int = 4) -> DataFrame:

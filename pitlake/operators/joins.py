@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.sql import all_of, exprs, listed, literal, quoted
-from pitlake.operators.frames import stacked
+from pitlake.functions.columns import all_of, column
+from pitlake.operators.frames import as_rows, stacked
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -18,10 +18,9 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     aggregated on the join key does not. Null-safe equality hashes differently, so it gives the small side a shuffle
     of its own and keeps the join splittable.
     """
-    names = {key: f"_key_{n}" for n, key in enumerate(keys)}
-    renamed = lookup.selectExpr(*(f"{quoted(key)} AS {name}" for key, name in names.items()), f"* EXCEPT ({listed(keys)})")
-    same_key = all_of(f"{quoted(key)} <=> {name}" for key, name in names.items())
-    return rows.join(renamed, F.expr(same_key), how).drop(*names.values())
+    renamed = {key: f"_key_{n}" for n, key in enumerate(keys)}
+    same_key = all_of(F.equal_null(column(key), name) for key, name in renamed.items())
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def rows_for_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,8 +30,8 @@ def rows_for_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
 
 def flag_parent_exists(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean that tells whether a row's key occurs in ``parents``. Repeated parents multiply nothing."""
-    known = parents.where(f"{quoted(key)} IS NOT NULL").select(key).distinct().selectExpr("*", "true AS _found")
-    return attach(rows, known, [key], "left").selectExpr("* EXCEPT (_found)", f"_found IS NOT NULL AS {quoted(flag)}")
+    known = parents.select(key).dropna().distinct().withColumn(flag, F.lit(True))
+    return attach(rows, known, [key], "left").withColumn(flag, F.isnotnull(flag))
 
 
 def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,15 +39,13 @@ def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
 
     ``dimensions`` maps each foreign key to the table that should hold it. All keys are counted in one pass.
     """
-    pairs = ", ".join(f"struct({literal(key)} AS key_column, {quoted(key)} AS key_value)" for key in dimensions)
-    used = facts.selectExpr(f"inline(array({pairs}))").groupBy("key_column", "key_value")
-    known = stacked(
-        rows.selectExpr(f"{literal(key)} AS key_column", f"{quoted(key)} AS key_value") for key, rows in dimensions.items()
-    )
-    return used.agg(*exprs("count(*) AS fact_rows")).join(known.distinct(), ["key_column", "key_value"], "left_anti")
+    pair = ["key_column", "key_value"]
+    used = facts.select(as_rows(pair, [(key, column(key)) for key in dimensions]))
+    known = stacked(rows.select(F.lit(key), key).toDF(*pair) for key, rows in dimensions.items())
+    return used.groupBy(*pair).agg(F.count("*").alias("fact_rows")).join(known.distinct(), pair, "left_anti")
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether ``rows`` are small enough to send to every executor."""
-    [[size]] = rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
+    [[size]] = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
     return (size or 0) <= max_bytes

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.sql import all_of, exprs, literal, quoted
+from pitlake.functions.columns import all_of, column
 from pitlake.functions.text import terms
 from pitlake.operators.joins import MAX_BROADCAST_BYTES, attach, fits_broadcast
 from pitlake.operators.search import Search, best_hits
@@ -13,7 +13,7 @@ from pitlake.session import materialize
 K1 = 1.2
 B = 0.75
 # Every document is given this term once, so its posting list counts the documents and holds their lengths.
-_EVERY_DOCUMENT = "''"
+_EVERY_DOCUMENT = ""
 
 
 def keyword_hits(
@@ -28,46 +28,47 @@ def keyword_hits(
     A query searches the documents with its value in the column ``collection``. Term statistics are taken over that
     whole collection, whatever the search's other filters.
     """
-    filters = [column for column in search.filters if column != collection]
-    asked = queries.selectExpr(
-        *map(quoted, dict.fromkeys([*search.query_keys, collection])),
-        *(f"{quoted(column)} AS _wanted_{n}" for n, column in enumerate(filters)),
-        f"explode(array_union({terms('text')}, array({_EVERY_DOCUMENT}))) AS term",
+    wanted = {name: f"_wanted_{name}" for name in search.filters if name != collection}
+    asked = queries.select(
+        *dict.fromkeys([*search.query_keys, collection]),
+        *(column(name).alias(alias) for name, alias in wanted.items()),
+        F.explode(F.array_union(terms(F.col("text")), F.lit([_EVERY_DOCUMENT]))).alias("term"),
     )
     few_terms = fits_broadcast(asked, max_broadcast_bytes)
     vocabulary = asked.select("term").distinct()
-    items = documents.select(search.item_id, collection, *filters, "text")
+    items = documents.select(search.item_id, collection, *wanted, "text")
     postings = materialize(_postings(items, F.broadcast(vocabulary) if few_terms else vocabulary))
-    weights = asked.join(_term_statistics(postings, collection), [collection, "term"])
+    weights = attach(asked, _term_statistics(postings, collection), [collection, "term"])
 
     if few_terms:
         # With a document's postings in one task, scores are summed and cut to k before anything is shuffled.
         tasks = max(postings.rdd.getNumPartitions(), postings.sparkSession.sparkContext.defaultParallelism)
         postings, weights = postings.repartition(tasks, search.item_id), F.broadcast(weights)
-    allowed = all_of(f"_wanted_{n} IS NULL OR _wanted_{n} = {quoted(column)}" for n, column in enumerate(filters))
+    allowed = all_of(F.isnull(alias) | (column(alias) == column(name)) for name, alias in wanted.items())
     shared_terms = attach(postings, weights, [collection, "term"]).where(allowed)
-    norm = f"{literal(K1)} * ({literal(1 - B)} + {literal(B)} * length / mean_length)"
-    score = f"sum(rarity * {literal(K1 + 1)} * frequency / (frequency + {norm})) AS score"
-    return best_hits(shared_terms.groupBy(search.item_id, *search.query_keys).agg(*exprs(score)), search)
+    frequency, length_norm = F.col("frequency"), 1 - B + B * F.col("length") / F.col("mean_length")
+    score = F.sum(F.col("rarity") * (K1 + 1) * frequency / (frequency + K1 * length_norm))
+    return best_hits(shared_terms.groupBy(search.item_id, *search.query_keys).agg(score.alias("score")), search)
 
 
 def _postings(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Count the occurrences of the asked terms in each document. Other terms never leave the task."""
-    split = items.selectExpr("* EXCEPT (text)", f"coalesce({terms('text')}, array()) AS _terms")
-    measured = split.selectExpr("*", "size(_terms) AS length")
-    occurrences = measured.selectExpr("* EXCEPT (_terms)", f"explode(array_append(_terms, {_EVERY_DOCUMENT})) AS term")
+    split = items.withColumn("_terms", F.coalesce(terms(F.col("text")), F.array()))
+    occurrences = split.withColumn("length", F.size("_terms")).select(
+        *items.drop("text").columns, "length", F.explode(F.array_append("_terms", _EVERY_DOCUMENT)).alias("term")
+    )
     wanted = attach(occurrences, vocabulary, ["term"], "left_semi")
-    return wanted.groupBy(*wanted.columns).agg(*exprs("count(*) AS frequency"))
+    return wanted.groupBy(*wanted.columns).agg(F.count("*").alias("frequency"))
 
 
 def _term_statistics(postings: DataFrame, collection: str) -> DataFrame:
     """Give each term of a collection its ``rarity``, and the ``mean_length`` of the collection's documents."""
-    sizes = postings.where(f"term = {_EVERY_DOCUMENT}").groupBy(collection)
-    holders = postings.where(f"term != {_EVERY_DOCUMENT}").groupBy(collection, "term")
+    is_real = F.col("term") != _EVERY_DOCUMENT
+    sizes = postings.where(~is_real).groupBy(collection)
     counted = attach(
-        holders.agg(*exprs("count(*) AS holders")),
-        sizes.agg(*exprs("count(*) AS documents", "avg(length) AS mean_length")),
+        postings.where(is_real).groupBy(collection, "term").agg(F.count("*").alias("holders")),
+        sizes.agg(F.count("*").alias("documents"), F.avg("length").alias("mean_length")),
         [collection],
     )
-    rarity = "ln(1 + (documents - holders + 0.5D) / (holders + 0.5D)) AS rarity"
-    return counted.selectExpr(quoted(collection), "term", "mean_length", rarity)
+    rarity = F.log(1 + (F.col("documents") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
+    return counted.select(collection, "term", "mean_length", rarity.alias("rarity"))

@@ -3,20 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from pitlake.functions.columns import column, is_true, struct_of
 from pitlake.functions.json import row_hash
-from pitlake.functions.sql import exprs, listed, quoted
 from pitlake.operators.joins import rows_for_keys
 from pitlake.operators.ranking import latest_per_key
 
-ACTIONS = ("inserted", "updated", "deleted", "unchanged", "stale")
-WRITING_ACTIONS = ("inserted", "updated", "deleted")
+ACTIONS = ("inserted", "updated", "unchanged", "stale")
+WRITING_ACTIONS = ("inserted", "updated")
 
 
-def action_counts() -> list[str]:
+def action_counts() -> list[Column]:
     """Aggregates that count the rows of each ``action``."""
-    return [f"count_if(action = '{action}') AS {action}" for action in ACTIONS]
+    return [F.count_if(F.col("action") == action).alias(action) for action in ACTIONS]
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,15 +41,14 @@ class NewerWins:
     def candidates(self, batch: DataFrame) -> DataFrame:
         """Reduce a batch to each key's newest row, with the ``row_hash`` of its content."""
         newest = latest_per_key(batch.select(*self.keys, *self.content, self.sequence), self.keys, [self.sequence])
-        sequence = quoted(self.sequence)
-        return newest.selectExpr(f"* EXCEPT ({sequence})", f"{row_hash(self.content)} AS row_hash", sequence)
+        return newest.select(*self.keys, *self.content, row_hash(self.content).alias("row_hash"), self.sequence)
 
     def actions(self, target: DataFrame, batch: DataFrame) -> DataFrame:
-        """Label the batch's candidates with their ``action``. Only target rows of the batch's keys are shuffled."""
-        version = f"struct({quoted(self.sequence)} AS sequence, row_hash AS content)"
-        stored = rows_for_keys(target, batch, self.keys).selectExpr(*map(quoted, self.keys), f"{version} AS _stored")
+        """Label the batch's candidates with their ``action``. Only the target's keys, times and hashes are read."""
+        version = self._version(F.col("row_hash"))
+        stored = rows_for_keys(target, batch, self.keys).select(*self.keys, version.alias("_stored"))
         compared = self.candidates(batch).join(stored, list(self.keys), "left")
-        return compared.selectExpr("* EXCEPT (_stored)", f"{self._action('_stored', version)} AS action")
+        return compared.withColumn("action", self._action(F.col("_stored"), version)).drop("_stored")
 
     def replay(self, rows: DataFrame, batch: str) -> DataFrame:
         """Tell what merging ``rows`` into an empty table would do, one ``batch`` value after the other.
@@ -56,23 +56,28 @@ class NewerWins:
         Returns one row per key and batch, with its ``action`` and number of ``copies``. All batches are judged in one
         pass: a key's trail holds one entry per batch, however often the key was sent.
         """
-        version = f"struct({quoted(self.sequence)} AS sequence, struct({listed(self.content)}) AS content)"
-        sent = rows.groupBy(*self.keys, batch).agg(*exprs("count(*) AS copies", f"max({version}) AS version"))
-        trail = f"sort_array(collect_list(struct({quoted(batch)} AS batch, copies, version))) AS trail"
-        action = self._action("get(trail, state.stored).version", "step.version")
-        actions = f"""aggregate(
-            trail,
-            struct(-1 AS stored, CAST(array() AS array<string>) AS actions),
-            (state, step) -> struct(
-                IF({action} IN ('inserted', 'updated'), size(state.actions), state.stored) AS stored,
-                array_append(state.actions, {action}) AS actions)).actions"""
-        trails = sent.groupBy(*self.keys).agg(*exprs(trail))
-        steps = f"inline(arrays_zip(trail.batch, trail.copies, {actions})) AS ({quoted(batch)}, copies, action)"
-        return trails.selectExpr(*map(quoted, self.keys), steps)
-
-    def _action(self, stored: str, incoming: str) -> str:
-        return f"""CASE
-            WHEN {stored} IS NULL THEN 'inserted'
-            WHEN ({incoming}.sequence > {stored}.sequence) IS NOT TRUE THEN 'stale'
-            WHEN {incoming}.content = {stored}.content AND {not self.advance_sequence} THEN 'unchanged'
-            ELSE 'updated' END"""
+        newest = F.max(self._version(struct_of(self.content))).alias("version")
+        sent = rows.groupBy(*self.keys, batch).agg(F.count("*").alias("copies"), newest)
+        trails = sent.groupBy(*self.keys).agg(
+            F.sort_array(F.collect_list(struct_of([batch, "copies", "version"]))).alias("trail")
+        )
+
+        def merge_next(state: Column, incoming: Column) -> Column:
+            action = self._action(state["stored"], incoming)
+            stored = F.when(action == "updated", incoming).otherwise(state["stored"])
+            return F.struct(stored.alias("stored"), F.array_append(state["actions"], action).alias("actions"))
+
+        versions = F.col("trail.version")
+        inserted = F.struct(versions[0].alias("stored"), F.array(F.lit("inserted")).alias("actions"))
+        actions = F.aggregate(F.slice(versions, 2, F.size(versions)), inserted, merge_next)["actions"]
+        steps = F.arrays_zip(column("trail", batch), "trail.copies", actions)
+        return trails.select(*self.keys, F.inline(steps).alias(batch, "copies", "action"))
+
+    def _version(self, content: Column) -> Column:
+        return F.struct(column(self.sequence).alias("sequence"), content.alias("content"))
+
+    def _action(self, stored: Column, incoming: Column) -> Column:
+        action = F.when(stored.isNull(), "inserted").when(~is_true(incoming["sequence"] > stored["sequence"]), "stale")
+        if not self.advance_sequence:
+            action = action.when(incoming["content"] == stored["content"], "unchanged")
+        return action.otherwise("updated")

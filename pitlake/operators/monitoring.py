@@ -1,12 +1,14 @@
 """Reconciliation, gate verdicts, duplicate statistics and volume alerts."""
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, literal
+from pitlake.functions.columns import Expression
 from pitlake.operators.ranking import top_per_group
 from pitlake.operators.tally import Tally
 
@@ -20,10 +22,10 @@ class QualityError(RuntimeError):
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of a SQL ``amount`` over a named table; by default its number of rows."""
+    """The sum of an ``amount`` over a named table; by default its number of rows."""
 
     table: str
-    amount: str = "1"
+    amount: Expression = "1"
 
 
 @dataclass(frozen=True)
@@ -41,34 +43,30 @@ def reconcile(read: Callable[[str], DataFrame], balances: Sequence[Balance]) ->
     """Report one row per balance. Each table is scanned once, however many balances mention it."""
     tally, read = Tally(), cache(read)
 
-    def added(totals: Sequence[Total]) -> str:
-        return " + ".join(tally.sum(read(total.table), total.amount) for total in totals)
+    def added(*totals: Total) -> Column:
+        return reduce(operator.add, (tally.sum(read(total.table), total.amount) for total in totals))
 
-    entries = ", ".join(
-        f"struct({literal(b.check_name)} AS check_name, {literal(b.table_name)} AS table_name,"
-        f" {added(b.observed)} AS observed, {added([b.expected])} AS expected, {b.at_most} AS at_most)"
-        for b in balances
-    )
-    passed = f"IF(at_most, observed <= expected, abs(observed - expected) <= {literal(TOLERANCE)}) AS passed"
-    return tally.select(f"inline(array({entries}))").selectExpr("* EXCEPT (at_most)", passed)
+    lines = [(b.check_name, b.table_name, added(*b.observed), added(b.expected), b.at_most) for b in balances]
+    report = tally.report(["check_name", "table_name", "observed", "expected", "at_most"], lines)
+    excess = F.col("observed") - F.col("expected")
+    passed = F.when(F.col("at_most"), excess <= 0).otherwise(F.abs(excess) <= TOLERANCE)
+    return report.withColumn("passed", passed).drop("at_most")
 
 
 def gate_verdicts(report: DataFrame) -> DataFrame:
     """Sum up a report of ``(suite, severity, passed)`` rows per suite and for ``all``. Warnings fail nothing."""
-    counted_twice = report.selectExpr("explode(array(suite, 'all')) AS suite", "severity", "passed")
+    counted_twice = report.withColumn("suite", F.explode(F.array("suite", F.lit("all"))))
     verdicts = counted_twice.groupBy("suite").agg(
-        *exprs(
-            "count(*) AS checks",
-            "count_if(NOT passed AND severity = 'error') AS failed_errors",
-            "count_if(NOT passed AND severity = 'warn') AS failed_warnings",
-        )
+        F.count("*").alias("checks"),
+        F.count_if(F.expr("NOT passed AND severity = 'error'")).alias("failed_errors"),
+        F.count_if(F.expr("NOT passed AND severity = 'warn'")).alias("failed_warnings"),
     )
-    return verdicts.selectExpr("*", "failed_errors = 0 AS passed")
+    return verdicts.withColumn("passed", F.col("failed_errors") == 0)
 
 
 def duplicate_stats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the rows, the distinct keys, the surplus rows and the keys that are repeated."""
-    copies = rows.groupBy(*keys).agg(*exprs("count(*) AS copies"))
+    copies = rows.groupBy(*keys).agg(F.count("*").alias("copies"))
     return copies.selectExpr(
         "coalesce(sum(copies), 0) AS row_count",
         "count(*) AS key_count",
@@ -79,9 +77,10 @@ def duplicate_stats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def volume_change(log: DataFrame, alert_below: float = VOLUME_ALERT_PERCENT) -> DataFrame:
     """Compare each table's last two entries in a log of ``(table_name, row_count, logged_at)``."""
-    last_two = top_per_group(log, ["table_name"], "logged_at DESC, row_count DESC", 2)
+    last_two = top_per_group(log, ["table_name"], [F.desc("logged_at"), F.desc("row_count")], 2)
     counts = last_two.groupBy("table_name").agg(
-        *exprs("max(IF(place = 1, row_count, NULL)) AS curr_rows", "max(IF(place = 2, row_count, NULL)) AS prev_rows")
+        F.max(F.when(F.col("place") == 1, F.col("row_count"))).alias("curr_rows"),
+        F.max(F.when(F.col("place") == 2, F.col("row_count"))).alias("prev_rows"),
     )
-    change = "coalesce(try_divide(100D * (curr_rows - prev_rows), prev_rows), 0)"
-    return counts.selectExpr("*", f"{change} AS volume_change_pct", f"{change} < {literal(alert_below)} AS alert")
+    change = F.coalesce(F.try_divide(100.0 * (F.col("curr_rows") - F.col("prev_rows")), "prev_rows"), F.lit(0.0))
+    return counts.withColumns({"volume_change_pct": change, "alert": change < alert_below})

@@ -6,12 +6,21 @@ They shape what a view shows. They are no security boundary against somebody who
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, literal, literals, quoted
-from pitlake.operators.frames import stacked, with_values
+from pitlake.functions.columns import column, is_true
+from pitlake.operators.frames import stacked
 from pitlake.operators.joins import attach
 
+_MAY_SEE = """
+    CREATE OR REPLACE TEMPORARY FUNCTION may_see(scope_value {scope_type}) RETURNS boolean
+    RETURN EXISTS (SELECT 1 FROM session_grants WHERE sees_all)
+        OR EXISTS (SELECT 1 FROM session_grants WHERE scope = scope_value)"""
+_MASKED_DATE = """
+    CREATE OR REPLACE TEMPORARY FUNCTION masked_date(whole_date date) RETURNS date
+    RETURN IF(EXISTS (SELECT 1 FROM session_grants WHERE unmasked), whole_date, trunc(whole_date, 'year'))"""
+
 
 @dataclass(frozen=True)
 class AccessPolicy:
@@ -23,61 +32,52 @@ class AccessPolicy:
     unmasked_roles: Sequence[str]
 
     def grants(self, roles: DataFrame) -> DataFrame:
-        """Translate role rows into what they allow."""
-        return roles.where("user_email IS NOT NULL").selectExpr(
+        """Translate role rows into what they allow: ``(user_email, scope, sees_all, unmasked)``."""
+        role = F.col("user_role")
+        return roles.where("user_email IS NOT NULL").select(
             "user_email",
-            f"IF(user_role IN ({literals(self.scoped_roles)}), {quoted(self.scope)}, NULL) AS {quoted(self.scope)}",
-            f"(user_role IN ({literals(self.full_roles)})) IS TRUE AS sees_all",
-            f"(user_role IN ({literals(self.unmasked_roles)})) IS TRUE AS unmasked",
+            F.when(role.isin(*self.scoped_roles), column(self.scope)).alias("scope"),
+            is_true(role.isin(*self.full_roles)).alias("sees_all"),
+            is_true(role.isin(*self.unmasked_roles)).alias("unmasked"),
         )
 
 
-def _year_only(day: str) -> str:
-    return f"trunc({day}, 'year')"
+def _users_with(grants: DataFrame, right: str) -> Column:
+    """The users who hold a right, as one array."""
+    return grants.where(right).select(F.collect_set("user_email")).scalar()
 
 
 def visible_rows(rows: DataFrame, roles: DataFrame, users: Sequence[str], policy: AccessPolicy) -> DataFrame:
     """Return each row once for every one of ``users`` who may see it, with that ``user_email``, in one pass."""
-    grants = policy.grants(roles).where(f"user_email IN ({literals(users)})")
-    see_all = grants.where("sees_all").selectExpr("collect_set(user_email)").scalar()
-    scoped = grants.where(f"{quoted(policy.scope)} IS NOT NULL")
-    viewers = scoped.groupBy(policy.scope).agg(*exprs("collect_set(user_email) AS _viewers"))
-    audience = "explode(array_union(_see_all, coalesce(_viewers, array()))) AS user_email"
-    with_viewers = attach(rows, viewers, [policy.scope], "left").withColumn("_see_all", see_all)
-    return with_viewers.selectExpr(audience, "* EXCEPT (_see_all, _viewers)")
-
-
-def masked_rows(rows: DataFrame, column: str, roles: DataFrame, users: Sequence[str], policy: AccessPolicy) -> DataFrame:
-    """Return every row once per user, with the date ``column`` cut to its year unless the user may see it whole."""
-    exempt = policy.grants(roles).where(f"unmasked AND user_email IN ({literals(users)})")
-    per_user = rows.withColumn("_exempt", exempt.selectExpr("collect_set(user_email)").scalar()).selectExpr(
-        f"explode({literal(list(dict.fromkeys(users)))}) AS user_email", "*"
-    )
-    day = quoted(column)
-    return with_values(per_user, {column: f"IF(array_contains(_exempt, user_email), {day}, {_year_only(day)})"}).drop(
-        "_exempt"
-    )
+    grants = policy.grants(roles).where(F.col("user_email").isin(*users))
+    viewers = grants.where("scope IS NOT NULL").groupBy(F.col("scope").alias(policy.scope))
+    scoped = attach(rows, viewers.agg(F.collect_set("user_email").alias("_viewers")), [policy.scope], "left")
+    audience = F.array_union("_see_all", F.coalesce("_viewers", F.array()))
+    with_all = scoped.withColumn("_see_all", _users_with(grants, "sees_all"))
+    return with_all.select(F.explode(audience).alias("user_email"), *rows.columns)
+
+
+def masked_rows(rows: DataFrame, day: str, roles: DataFrame, users: Sequence[str], policy: AccessPolicy) -> DataFrame:
+    """Return every row once per user, with the date column ``day`` cut to its year unless the user may see it whole."""
+    grants = policy.grants(roles).where(F.col("user_email").isin(*users))
+    user = F.explode(F.array_distinct(F.lit(list(users)))).alias("user_email")
+    per_user = rows.withColumn("_exempt", _users_with(grants, "unmasked")).select(user, "*")
+    shown = F.when(F.array_contains("_exempt", F.col("user_email")), column(day)).otherwise(F.trunc(day, "year"))
+    return per_user.withColumn(day, shown).drop("_exempt")
 
 
 def register_policy_functions(roles: DataFrame, policy: AccessPolicy, user: str | None = None) -> None:
     """Define the SQL functions ``may_see(scope)`` and ``masked_date(day)`` for a user, by default the session's."""
-    spark = roles.sparkSession
-    scope_type = roles.schema[policy.scope].dataType.simpleString()
-    own_grants = policy.grants(roles).where(f"user_email = {'current_user()' if user is None else literal(user)}")
+    own_grants = policy.grants(roles).where(F.col("user_email") == (F.current_user() if user is None else user))
     own_grants.createOrReplaceTempView("session_grants")
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION may_see(scope_value {scope_type}) RETURNS boolean
-        RETURN EXISTS (SELECT 1 FROM session_grants WHERE sees_all)
-            OR EXISTS (SELECT 1 FROM session_grants WHERE {quoted(policy.scope)} = scope_value)""")
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION masked_date(whole_date date) RETURNS date
-        RETURN IF(EXISTS (SELECT 1 FROM session_grants WHERE unmasked), whole_date, {_year_only("whole_date")})""")
+    roles.sparkSession.sql(_MAY_SEE.format(scope_type=dict(roles.dtypes)[policy.scope]))
+    roles.sparkSession.sql(_MASKED_DATE)
 
 
 def publish_secured_view(rows: DataFrame, view: str, *, filter_by: str | None = None, mask: Sequence[str] = ()) -> None:
     """Create or replace a view that applies the registered policy functions."""
-    visible = rows.where(f"may_see({quoted(filter_by)})") if filter_by else rows
-    with_values(visible, {column: f"masked_date({quoted(column)})" for column in mask}).createOrReplaceTempView(view)
+    visible = rows.where(F.call_function("may_see", filter_by)) if filter_by else rows
+    visible.withColumns({day: F.call_function("masked_date", day) for day in mask}).createOrReplaceTempView(view)
 
 
 def audit_visibility(tables: Mapping[str, DataFrame], roles: DataFrame, policy: AccessPolicy) -> DataFrame:
@@ -85,20 +85,24 @@ def audit_visibility(tables: Mapping[str, DataFrame], roles: DataFrame, policy:
 
     Rows are counted per scope first, so the work does not grow with users times rows.
     """
-    scope = quoted(policy.scope)
-    tagged = stacked(rows.selectExpr(scope, f"{literal(name)} AS _table") for name, rows in tables.items())
-    per_scope = tagged.groupBy(scope).agg(*exprs(*(f"count_if(_table = {literal(t)}) AS {t}_rows" for t in tables)))
+    tagged = stacked(rows.select(policy.scope, F.lit(name)).toDF("scope", "table") for name, rows in tables.items())
+    per_scope = tagged.groupBy("scope").agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))
     measures = {}
-    for table in tables:
-        measures[f"{table}_rows"] = f"sum({table}_rows)"
-        measures[f"{table}_scopes"] = f"count_if({table}_rows > 0 AND {scope} IS NOT NULL)"
+    for name in tables:
+        measures[f"{name}_rows"] = F.sum(name)
+        measures[f"{name}_scopes"] = F.count(F.when(F.col(name) > 0, F.col("scope")))
+    # Every scope counts towards the grant of all rows and, unless it is null, towards a grant of its own.
     per_grant = (
-        per_scope.selectExpr("*", "explode(array(true, false)) AS sees_all")
-        .where(f"sees_all OR {scope} IS NOT NULL")
-        .groupBy(*exprs("sees_all", f"IF(sees_all, NULL, {scope}) AS {scope}"))
-        .agg(*exprs(*(f"{value} AS {name}" for name, value in measures.items())))
+        per_scope.withColumn("sees_all", F.explode(F.lit([True, False])))
+        .where("sees_all OR scope IS NOT NULL")
+        .groupBy("sees_all", F.expr("IF(sees_all, NULL, scope) AS scope"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
-    grants = policy.grants(roles).groupBy("user_email", "sees_all", scope).agg(*exprs("bool_or(unmasked) AS unmasked"))
-    seen = (f"coalesce(max({name}) FILTER (WHERE sees_all), sum({name}), 0) AS {name}" for name in measures)
-    granted = attach(grants, per_grant, ["sees_all", policy.scope], "left")
-    return granted.groupBy("user_email").agg(*exprs(*seen, "bool_or(unmasked) AS unmasked"))
+    grants = policy.grants(roles).groupBy("user_email", "sees_all", "scope").agg(F.max("unmasked").alias("unmasked"))
+
+    def seen(measure: str) -> Column:
+        everything = F.max(F.when(F.col("sees_all"), F.col(measure)))
+        return F.coalesce(everything, F.sum(measure), F.lit(0)).alias(measure)
+
+    granted = attach(grants, per_grant, ["sees_all", "scope"], "left")
+    return granted.groupBy("user_email").agg(*map(seen, measures), F.max("unmasked").alias("unmasked"))

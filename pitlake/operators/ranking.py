@@ -2,40 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, listed, quoted
+from pitlake.functions.columns import column, quoted, struct_of
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
-    """Keep each key's greatest row by the ``order_by`` columns or expressions, nulls lowest.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column] = ()) -> DataFrame:
+    """Keep each key's greatest row by the ``order_by`` column names or expressions, nulls lowest.
 
     Ties go to the greatest remaining columns in table order, so a retried task picks the same row. Without
     ``order_by`` this is a repeatable ``dropDuplicates``. It is an aggregate: a hot key leaves each task as one row.
     """
-    values = [column for column in rows.columns if column not in keys]
-    ordering = [quoted(item) if item in values else f"{item} AS _order_{n}" for n, item in enumerate(order_by)]
-    members = ordering + [quoted(column) for column in values if column not in order_by]
-    latest = rows.groupBy(*map(quoted, keys)).agg(*exprs(f"max(struct({', '.join(members)})) AS _latest"))
-    return latest.selectExpr(*(quoted(c) if c in keys else f"_latest.{quoted(c)}" for c in rows.columns))
+    names = [item for item in order_by if isinstance(item, str)]
+    ordering = [quoted(item) if isinstance(item, str) else item.alias(f"_by_{n}") for n, item in enumerate(order_by)]
+    others = [quoted(name) for name in rows.columns if name not in (*keys, *names)]
+    latest = rows.groupBy(*map(quoted, keys)).agg(F.max(F.struct(*ordering, *others)).alias("_latest"))
+    return latest.select(*(quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in rows.columns))
 
 
 def latest_keeping_null_keys(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Like ``latest_per_key``, but every row without a key stays. The ``order_by`` columns must identify a row."""
-    apart = rows.selectExpr("*", f"IF({quoted(key)} IS NULL, struct({listed(order_by)}), NULL) AS _own_group")
+    apart = rows.withColumn("_own_group", F.when(column(key).isNull(), struct_of(order_by)))
     return latest_per_key(apart, [key, "_own_group"], order_by).drop("_own_group")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: str, k: int) -> DataFrame:
-    """Keep each group's first ``k`` rows by a SQL ordering, numbered from 1 in ``place``.
+def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], k: int) -> DataFrame:
+    """Keep each group's first ``k`` rows in an order, numbered from 1 in ``place``.
 
     Spark applies the limit inside each task before the shuffle, up to ``windowGroupLimitThreshold`` (1,000).
     """
-    place = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order_by}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {k:d}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def top_n(rows: DataFrame, order_by: str, n: int) -> DataFrame:
-    """Keep the first ``n`` rows by a SQL ordering, without a full sort, numbered from 1 in ``place``."""
-    first = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order_by} LIMIT {n:d}", rows=rows)
-    return first.selectExpr(f"row_number() OVER (ORDER BY {order_by}) AS place", "*")
+def top_n(rows: DataFrame, order_by: Sequence[str | Column], n: int) -> DataFrame:
+    """Keep the first ``n`` rows in an order, without a full sort, numbered from 1 in ``place``."""
+    first = rows.orderBy(*order_by).limit(n)
+    return first.select(F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*")

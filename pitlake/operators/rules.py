@@ -1,4 +1,4 @@
-"""Named row rules and table constraints, written as SQL conditions.
+"""Named row rules and table constraints, written as SQL conditions or as columns.
 
 A *rule* is broken unless it is true, so null breaks it. A *constraint* follows SQL's CHECK: null passes.
 """
@@ -6,49 +6,55 @@ A *rule* is broken unless it is true, so null breaks it. A *constraint* follows
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import all_of, literal, quoted
+from pitlake.functions.columns import Expression, all_of, as_column, is_true, quoted
+from pitlake.operators.frames import as_rows
 
-type Rules = Mapping[str, str]
+type Rules = Mapping[str, Expression]
 
 
 def constraints(not_null: Sequence[str] = (), **checks: str) -> Rules:
     """Express NOT NULL and CHECK constraints as rules."""
-    present = {f"{column}_not_null": f"{quoted(column)} IS NOT NULL" for column in not_null}
+    present = {f"{name}_not_null": f"{quoted(name)} IS NOT NULL" for name in not_null}
     return present | {name: f"({condition}) IS NOT FALSE" for name, condition in checks.items()}
 
 
-def broken(condition: str) -> str:
+def meets(rules: Rules) -> Column:
+    """Whether a row meets every rule; false or null if not."""
+    return all_of(map(as_column, rules.values()))
+
+
+def broken(rule: Expression) -> Column:
     """Whether a rule is false or null."""
-    return f"({condition}) IS NOT TRUE"
+    return ~is_true(as_column(rule))
 
 
-def broken_names(rules: Rules) -> str:
+def broken_names(rules: Rules) -> Column:
     """The names of the rules that a row breaks, in the order of their declaration."""
-    names = ", ".join(f"IF({condition}, NULL, {literal(name)})" for name, condition in rules.items())
-    return f"array_compact(CAST(array({names}) AS array<string>))"
+    names = F.array(*(F.when(broken(rule), name) for name, rule in rules.items()))
+    return F.array_compact(names.cast("array<string>"))
 
 
 def passing(rows: DataFrame, rules: Rules) -> DataFrame:
     """Keep the rows that meet every rule."""
-    return rows.where(all_of(rules.values()))
+    return rows.where(meets(rules))
 
 
 def failing(rows: DataFrame, rules: Rules) -> DataFrame:
     """Keep exactly the rows that ``passing`` drops, with their ``failed_rules``."""
-    return rows.where(broken(all_of(rules.values()))).selectExpr("*", f"{broken_names(rules)} AS failed_rules")
+    return rows.where(broken(meets(rules))).withColumn("failed_rules", broken_names(rules))
 
 
 def rule_metrics(rows: DataFrame, rules_by_action: Mapping[str, Rules]) -> DataFrame:
     """Count in one pass, for each rule, the rows checked and the rows that break it."""
-    entries = ", ".join(
-        f"struct({literal(name)} AS rule_name, {literal(action)} AS action,"
-        f" count(*) AS checked_rows, count_if({broken(condition)}) AS failed_rows)"
+    lines = [
+        (name, action, F.count("*"), F.count_if(broken(rule)))
         for action, rules in rules_by_action.items()
-        for name, condition in rules.items()
-    )
-    return rows.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
+        for name, rule in rules.items()
+    ]
+    return rows.select(as_rows(["rule_name", "action", "checked_rows", "failed_rows"], lines))
 
 
 @dataclass(frozen=True)
@@ -62,7 +68,6 @@ class Violations:
 
 def count_violations(rows: DataFrame, rules: Rules) -> Violations:
     """Check all rules in one pass."""
-    conditions = [all_of(rules.values()), *rules.values()]
-    [counts] = rows.selectExpr("count(*)", *(f"count_if({broken(condition)})" for condition in conditions)).collect()
-    row_count, violating_rows, *per_rule = counts
+    breaches = (F.count_if(broken(rule)) for rule in (meets(rules), *rules.values()))
+    [[row_count, violating_rows, *per_rule]] = rows.select(F.count("*"), *breaches).collect()
     return Violations(row_count, violating_rows, {name: n for name, n in zip(rules, per_rule, strict=True) if n})

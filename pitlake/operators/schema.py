@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from pitlake.functions.sql import quoted
+from pitlake.functions.columns import column
 
 # Lossless widenings. Spark's Parquet reader applies them on the fly, so old files need no rewrite.
 _WIDER_TYPES = {
@@ -27,7 +28,7 @@ def _fits(given: DataType, wanted: DataType) -> bool:
 
 def enforce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Arrange rows as ``schema``, with null for unlisted columns. Refuse unknown columns and lossy types."""
-    wanted = {field.name: field.dataType for field in schema}
+    wanted = {field.name: field.dataType for field in schema.toNullable()}
     problems = []
     for field in rows.schema:
         if field.name not in wanted:
@@ -38,8 +39,8 @@ def enforce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
         raise SchemaMismatchError("; ".join(problems))
     if rows.schema.simpleString() == schema.simpleString():
         return rows
-    values = {name: quoted(name) if name in rows.columns else "NULL" for name in wanted}
-    return rows.selectExpr(*(f"CAST({values[n]} AS {kind.simpleString()}) AS {quoted(n)}" for n, kind in wanted.items()))
+    values = {name: column(name) for name in rows.columns}
+    return rows.select(*(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in wanted.items()))
 
 
 def evolved_schema(schema: StructType, incoming: StructType) -> StructType:

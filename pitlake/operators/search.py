@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, quoted
-from pitlake.operators.frames import stacked, with_values
+from pitlake.operators.frames import stacked
 from pitlake.operators.ranking import top_per_group
 
 # The constant of reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009).
@@ -28,24 +28,24 @@ class Search:
     decimals: int = 6
 
 
-def _rounded_score(search: Search) -> str:
+def _rounded_score(search: Search) -> Column:
     """The same arithmetic as NumPy's ``round``, so that tasks and the final ranking agree on ties."""
-    return f"rint(score * 1e{search.decimals}) / 1e{search.decimals}"
+    scale = 10.0**search.decimals
+    return F.rint(F.col("score") * scale) / scale
 
 
 def best_hits(scored: DataFrame, search: Search) -> DataFrame:
     """Keep each query's best ``(place, item, score)`` rows."""
-    order = f"{_rounded_score(search)} DESC, {quoted(search.item_id)}"
-    best = top_per_group(scored, search.query_keys, order, search.k)
+    best = top_per_group(scored, search.query_keys, [_rounded_score(search).desc(), search.item_id], search.k)
     return best.select(*search.query_keys, "place", search.item_id, "score")
 
 
 def with_ranked_score(hits: DataFrame, search: Search) -> DataFrame:
     """Report the rounded score that decided the ranking, so that places and scores never disagree."""
-    return with_values(hits, {"score": _rounded_score(search)})
+    return hits.withColumn("score", _rounded_score(search))
 
 
 def fuse_rankings(rankings: Sequence[DataFrame], search: Search) -> DataFrame:
     """Merge rankings by reciprocal rank, which needs no common scale for their scores."""
     hits = stacked(rankings).groupBy(*search.query_keys, search.item_id)
-    return best_hits(hits.agg(*exprs(f"sum(1D / ({FUSION_CONSTANT} + place)) AS score")), search)
+    return best_hits(hits.agg(F.sum(1.0 / (FUSION_CONSTANT + F.col("place"))).alias("score")), search)

@@ -1,41 +1,37 @@
 """Many sums over many tables in a single aggregation."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.operators.frames import stacked
+from pitlake.functions.columns import Expression, as_column
+from pitlake.operators.frames import as_rows, stacked
 
 
 class Tally:
     """Collects the sums that a report needs and computes them together: one scan per frame, one tiny shuffle in all.
 
-    ``sum`` and ``count`` return SQL that stands for the total in the expressions given to ``select``.
+    ``sum`` and ``count`` return columns that stand for the totals in the lines given to ``report``.
     """
 
     def __init__(self) -> None:
-        self._amounts: dict[DataFrame, list[str]] = defaultdict(list)
+        self._amounts: dict[DataFrame, list[Column]] = defaultdict(list)
 
-    def sum(self, rows: DataFrame, amount: str) -> str:
-        """The total of a number per row, as a double; 0 without rows."""
+    def sum(self, rows: DataFrame, amount: Expression) -> Column:
+        """The total of a number or boolean per row, as a double; 0 without rows."""
         amounts = self._amounts[rows]
-        if amount not in amounts:
-            amounts.append(amount)
-        return f"_total_{list(self._amounts).index(rows)}_{amounts.index(amount)}"
+        slot = f"amount_{len(amounts)}"
+        amounts.append(as_column(amount).cast("double").alias(slot))
+        from_these_rows = F.col("part") == list(self._amounts).index(rows)
+        return F.coalesce(F.sum(F.when(from_these_rows, F.col(slot))), F.lit(0.0))
 
-    def count(self, rows: DataFrame, condition: str = "true") -> str:
+    def count(self, rows: DataFrame, condition: Expression = "true") -> Column:
         """The number of rows that meet a condition."""
-        return f"bigint({self.sum(rows, f'int({condition})')})"
-
-    def select(self, *expressions: str) -> DataFrame:
-        """Evaluate expressions over the totals, on a frame of one row."""
-        width = max(map(len, self._amounts.values()))
-        parts, totals = [], []
-        for part, (rows, amounts) in enumerate(self._amounts.items()):
-            padded = [*amounts, *["NULL"] * (width - len(amounts))]
-            parts.append(rows.selectExpr(f"{part} AS part", *(f"double({a}) AS amount_{n}" for n, a in enumerate(padded))))
-            totals += (
-                f"coalesce(sum(amount_{n}) FILTER (WHERE part = {part}), 0) AS _total_{part}_{n}"
-                for n in range(len(amounts))
-            )
-        return stacked(parts).selectExpr(*totals).selectExpr(*expressions)
+        return self.sum(rows, condition).cast("bigint")
+
+    def report(self, names: Sequence[str], lines: Sequence[Sequence[object]]) -> DataFrame:
+        """Compute all totals, and return the ``lines`` as rows with the columns ``names``."""
+        parts = (rows.select(F.lit(n).alias("part"), *self._amounts[rows]) for n, rows in enumerate(self._amounts))
+        return stacked(parts).select(as_rows(names, lines))

@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, quoted
 from pitlake.functions.vectors import to_lists, to_unit_matrix
 from pitlake.operators.joins import rows_for_keys
 from pitlake.operators.ranking import top_per_group
@@ -59,7 +58,7 @@ def _tally_table(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -
         yield pa.record_batch({"slot": slots, "amount": totals.flat[slots]})
 
     partial = vectors.select("embedding").mapInArrow(tally_partition, "slot bigint, amount double")
-    summed = partial.groupBy("slot").agg(*exprs("sum(amount) AS amount")).toArrow()
+    summed = partial.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
     totals = np.zeros(shape)
     totals.flat[np.asarray(summed["slot"])] = np.asarray(summed["amount"])
     return totals
@@ -83,7 +82,7 @@ def train_cells(vectors: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]
     """
     if not 0 < cells <= MAX_CELLS:
         raise ValueError(f"The number of cells must be from 1 to {MAX_CELLS}")
-    in_hash_order = vectors.select("embedding").distinct().orderBy(F.expr("xxhash64(embedding)"))
+    in_hash_order = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
     drawn = in_hash_order.limit(cells * _SEED_VECTORS_PER_CELL).toArrow()
     if not len(drawn):
         return np.empty((0, 0)), np.empty((0, 0))
@@ -113,11 +112,16 @@ def with_cells(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> Da
         distances = np.linalg.norm(directions - means[cells], axis=1)
         return pa.StructArray.from_arrays([cells, distances], ["cell_id", "distance"])
 
-    return vectors.withColumn("_cell", locate.asNondeterministic()("embedding")).selectExpr("* EXCEPT (_cell)", "_cell.*")
+    return vectors.withColumn("_cell", locate.asNondeterministic()("embedding")).select(*vectors.columns, "_cell.*")
 
 
 def probes_for_recall(
-    queries: DataFrame, items: DataFrame, centres: np.ndarray, groups: Sequence[str], search: VectorSearch, recall: float
+    queries: DataFrame,
+    items: DataFrame,
+    centres: np.ndarray,
+    groups: Sequence[str],
+    search: VectorSearch,
+    recall: float,
 ) -> int:
     """Measure on a few queries, searched exactly, how many cells must be visited to find ``recall`` of the hits."""
     trial = materialize(queries.orderBy(F.xxhash64(*search.query_keys)).limit(_CALIBRATION_QUERIES))
@@ -150,30 +154,34 @@ def search_cells(
         return to_lists(_nearest_cells(to_unit_matrix(embeddings), centres, probes).astype(np.int32))
 
     routed = materialize(queries.withColumn("_cells", nearest_cells("embedding")))
-    visits = routed.selectExpr("* EXCEPT (_cells)", "explode(_cells) AS cell_id")
+    visits = routed.select(*queries.columns, F.explode("_cells").alias("cell_id"))
     found = materialize(nearest_in_groups(visits, items, [*groups, "cell_id"], search))
-    served = found.where(f"place = {search.k}")
+    served = found.where(F.col("place") == search.k)
     short = queries.join(served, list(search.query_keys), "left_anti")
     return rows_for_keys(found, served, search.query_keys).unionByName(nearest_in_groups(short, items, groups, search))
 
 
 def approximate_neighbors(
-    vectors: DataFrame, key: str, scope: str, k: int, recall: float = DEFAULT_RECALL, exact_rows: int = EXACT_SEARCH_ROWS
+    vectors: DataFrame,
+    key: str,
+    scope: str,
+    k: int,
+    recall: float = DEFAULT_RECALL,
+    exact_rows: int = EXACT_SEARCH_ROWS,
 ) -> DataFrame:
     """Find for every vector about its ``k`` nearest others with the same ``scope``, or among all if its scope is null.
 
     Returns ``(key, place, neighbor_id, score)``, where the score is the pair's true cosine.
     """
     search = VectorSearch([key], "neighbor_id", k, decimals=12, skip_own_id=True)
-    queries = vectors.selectExpr(quoted(key), f"{quoted(scope)} AS _scope", "embedding")
-    offers = queries.selectExpr(
-        f"{quoted(key)} AS neighbor_id", "explode(array_distinct(array(_scope, NULL))) AS _scope", "embedding"
-    )
+    queries = vectors.select(key, F.col(scope).alias("_scope"), "embedding")
+    own_scope_and_all = F.explode(F.array_distinct(F.array("_scope", F.lit(None))))
+    offers = queries.select(F.col(key).alias("neighbor_id"), own_scope_and_all.alias("_scope"), "embedding")
     # Ties go to the lower id, so no more than k + 1 copies of a vector can ever be anybody's neighbours.
-    items = top_per_group(rows_for_keys(offers, queries, ["_scope"]), ["_scope", "embedding"], "neighbor_id", k + 1)
+    items = top_per_group(rows_for_keys(offers, queries, ["_scope"]), ["_scope", "embedding"], ["neighbor_id"], k + 1)
     items = materialize(items.drop("place"))
 
-    [[largest]] = items.groupBy("_scope").count().selectExpr("max(count)").collect()
+    [[largest]] = items.groupBy("_scope").count().select(F.max("count")).collect()
     if (largest or 0) <= exact_rows:
         hits = nearest_in_groups(queries, items, ["_scope"], search)
     else:

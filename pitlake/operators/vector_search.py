@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitlake.functions.sql import exprs, listed, quoted
+from pitlake.functions.columns import column
 from pitlake.functions.vectors import to_matrix
 from pitlake.operators.frames import stacked
 from pitlake.operators.joins import attach
@@ -56,19 +57,20 @@ def nearest_in_groups(queries: DataFrame, items: DataFrame, groups: Sequence[str
 
     Both inputs are read twice.
     """
-    sides = stacked([queries.selectExpr(*groups, "true AS _asks"), items.selectExpr(*groups, "false AS _asks")])
-    blocks = f"""struct(
-        int(ceil(count_if(_asks) / {search.block_rows})) AS _query_block,
-        int(ceil(count_if(NOT _asks) / {search.block_rows})) AS _item_block) AS _counts"""
-    counts = sides.groupBy(*groups).agg(*exprs(blocks)).where("_counts._query_block > 0 AND _counts._item_block > 0")
+    sides = {"_query_block": queries, "_item_block": items}
+    tagged = stacked(side.select(*groups, F.lit(name).alias("_side")) for name, side in sides.items())
+    blocks = [F.ceil(F.count_if(F.col("_side") == name) / search.block_rows).alias(name) for name in sides]
+    counts = tagged.groupBy(*groups).agg(F.struct(*blocks).alias("_counts"))
+    counts = counts.where("_counts._query_block > 0 AND _counts._item_block > 0")
 
     def in_blocks(side: DataFrame, ids: Sequence[str], own: str, other: str) -> DataFrame:
+        """Put each row into one block of its own side, and send it to every block of the other side."""
         counted = attach(side, counts, groups) if groups else side.withColumn("_counts", counts.scalar())
         # Fresh aliases let a table be searched against itself without ambiguous columns.
-        return counted.selectExpr(
-            *(f"{quoted(column)} AS {quoted(column)}" for column in side.columns),
-            f"int(pmod(xxhash64({listed(ids)}), _counts.{own})) AS {own}",
-            f"explode(sequence(0, _counts.{other} - 1)) AS {other}",
+        return counted.select(
+            *(column(name).alias(name) for name in side.columns),
+            F.pmod(F.xxhash64(*ids), column("_counts", own)).alias(own),
+            F.explode(F.sequence(F.lit(0), column("_counts", other) - 1)).alias(other),
         )
 
     def compare(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
@@ -83,8 +85,8 @@ def nearest_in_groups(queries: DataFrame, items: DataFrame, groups: Sequence[str
 
 def _hit_schema(queries: DataFrame, items: DataFrame, search: Search) -> StructType:
     schema = StructType()
-    for side, column in [*((queries, key) for key in search.query_keys), (items, search.item_id)]:
-        schema.add(column, side.schema[column].dataType)
+    for side, name in [*((queries, key) for key in search.query_keys), (items, search.item_id)]:
+        schema.add(name, side.schema[name].dataType)
     return schema.add("score", "double")
 
 
@@ -117,8 +119,8 @@ def _best_in_block(queries: pa.Table, items: pa.Table, search: VectorSearch) ->
             lengths = np.sqrt(np.outer(np.square(vectors).sum(axis=1), item_squares))
             cosines = np.divide(vectors @ item_vectors.T, lengths, out=lengths, where=lengths > 0)
             allowed = cosines > search.above
-            for column in search.filters:
-                allowed &= _same_value(some[column], items[column]) | np.asarray(some[column].is_null())[:, None]
+            for name in search.filters:
+                allowed &= _same_value(some[name], items[name]) | np.asarray(some[name].is_null())[:, None]
             if search.skip_own_id:
                 allowed &= ~_same_value(some[search.query_keys[0]], items[search.item_id])
             rows, columns = _first_k(np.where(allowed, cosines.round(search.decimals), -np.inf), search.k).nonzero()

@@ -6,47 +6,48 @@ back, so a group may be of any size. They read their input twice: pass a stored
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, listed, quoted
 from pitlake.operators.joins import attach
 
 STEPS_PER_BLOCK = 65_536
 
 
-def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add named aggregates of each row's group, like ``aggregate OVER (PARTITION BY keys)``."""
-    return attach(rows, rows.groupBy(*keys).agg(*exprs(*aggregates)), keys)
+    return attach(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add each row's share of its group's total of ``value``; null when that total is 0."""
-    totalled = with_group_values(rows, keys, f"sum({quoted(value)}) AS _total")
-    return totalled.selectExpr("* EXCEPT (_total)", f"try_divide({quoted(value)}, _total) AS {quoted(name)}")
+    totalled = with_group_values(rows, keys, F.sum(value).alias(name))
+    return totalled.withColumn(name, F.try_divide(value, name))
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], name: str) -> DataFrame:
     """Add the rank within the group by descending ``scores``. Ties share a rank and leave a gap after them."""
-    ties = rows.groupBy(*keys, *scores).agg(*exprs("count(*) AS _ties"))
-    best_first = f"PARTITION BY {listed(keys)} ORDER BY {', '.join(f'{quoted(score)} DESC' for score in scores)}"
-    ranks = ties.selectExpr("* EXCEPT (_ties)", f"int(sum(_ties) OVER ({best_first}) - _ties + 1) AS {quoted(name)}")
+    ties = rows.groupBy(*keys, *scores).agg(F.count("*").alias("_ties"))
+    at_least_as_good = F.sum("_ties").over(Window.partitionBy(*keys).orderBy(*map(F.desc, scores)))
+    ranks = ties.select(*keys, *scores, (at_least_as_good - F.col("_ties") + 1).cast("int").alias(name))
     return attach(rows, ranks, [*keys, *scores])
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], step: str, value: str, name: str) -> DataFrame:
     """Add the group's total of ``value`` up to and including the row's ``step``. Rows of one step share a total."""
-    steps = rows.groupBy(*keys, step).agg(*exprs(f"sum({value}) AS _amount"))
-    so_far = f"sum(_amount) OVER (PARTITION BY {listed(keys)} ORDER BY {quoted(step)}) AS {quoted(name)}"
-    return attach(rows, steps.selectExpr("* EXCEPT (_amount)", so_far), [*keys, step])
+    steps = rows.groupBy(*keys, step).agg(F.sum(value).alias(name))
+    so_far = steps.withColumn(name, F.sum(name).over(Window.partitionBy(*keys).orderBy(step)))
+    return attach(rows, so_far, [*keys, step])
 
 
-def with_overall_running_total(steps: DataFrame, step: str, value: str, name: str) -> DataFrame:
+def with_overall_running_total(steps: DataFrame, step: str, value: Column, name: str) -> DataFrame:
     """Add the running total of a never-null ``value`` to a table with one row per integer ``step``.
 
     Blocks of steps are summed in parallel; only the blocks' totals meet in one task.
     """
-    blocked = steps.selectExpr("*", f"{quoted(step)} DIV {STEPS_PER_BLOCK} AS _block")
-    totals = blocked.groupBy("_block").agg(*exprs(f"sum({value}) AS _amount"))
-    offsets = totals.selectExpr("_block", "sum(_amount) OVER (ORDER BY _block) - _amount AS _offset")
-    so_far = f"_offset + sum({value}) OVER (PARTITION BY _block ORDER BY {quoted(step)}) AS {quoted(name)}"
-    return blocked.join(offsets, "_block").selectExpr("* EXCEPT (_block, _offset)", so_far)
+    blocked = steps.withColumn("_block", F.floor(F.col(step) / STEPS_PER_BLOCK))
+    totals = blocked.groupBy("_block").agg(F.sum(value).alias("_amount"))
+    before_block = F.sum("_amount").over(Window.orderBy("_block")) - F.col("_amount")
+    offsets = totals.select("_block", before_block.alias("_offset"))
+    in_block = F.sum(value).over(Window.partitionBy("_block").orderBy(step))
+    return blocked.join(offsets, "_block").select(*steps.columns, (F.col("_offset") + in_block).alias(name))

@@ -8,25 +8,17 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitlake.lakehouse import Lakehouse
 from pitlake.operators.changes import net_changes, snapshot_diff, state_as_of, version_history
 from pitlake.plans import AS_OF
 from pitlake.plans.customers import sales
 from pitlake.plans.customers.history import KEYS, BookmarkedHistory
+from pitlake.plans.customers.inputs import read_feed
 from pitlake.sources.external import Connection, open_database
-from pitlake.sources.lakehouse import Lakehouse
 from pitlake.sources.parquet import ParquetTable
 
-FEED_SCHEMA = (
-    "customer_id bigint, first_name string, last_name string, company_name string, email_address string,"
-    " phone string, change_type string, commit_version bigint, committed_at timestamp"
-)
-
-
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change feed of the customer table."""
-    return ParquetTable(spark, data_dir, "customer_feed", FEED_SCHEMA).read()
-
 
 def bootstrap_customer_history(
     spark: SparkSession, data_dir: str, output: str | None = None, baseline: int = 0
@@ -34,7 +26,8 @@ def bootstrap_customer_history(
     """Start the customer history from the ``baseline`` version, and show it with its bookmark."""
     history = BookmarkedHistory(Lakehouse(spark, output))
     history.bootstrap(read_feed(spark, data_dir), baseline)
-    return history.table.read().selectExpr("* EXCEPT (commit_version)", f"{history.bookmark()}L AS last_version")
+    bookmark = F.lit(history.bookmark()).cast("bigint")
+    return history.table.read().drop("commit_version").withColumn("last_version", bookmark)
 
 
 def load_customer_changes(
@@ -64,7 +57,8 @@ def customer_snapshot_diff(spark: SparkSession, data_dir: str, since: int = 150)
     """The changes that turn the customer table of version ``since`` into the newest one."""
     feed = read_feed(spark, data_dir)
     before, after = (state_as_of(feed, KEYS, at).drop("commit_version", "committed_at") for at in (since, None))
-    return snapshot_diff(before, after, KEYS).withColumn("commit_version", feed.selectExpr("max(commit_version)").scalar())
+    newest = feed.select(F.max("commit_version")).scalar()
+    return snapshot_diff(before, after, KEYS).withColumn("commit_version", newest)
 
 
 def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, literal
+from pitlake.functions.times import instant
+from pitlake.lakehouse import Lakehouse
 from pitlake.operators.ranking import top_n
 from pitlake.session import run_for_each
 from pitlake.sources.external import Database
-from pitlake.sources.lakehouse import Lakehouse
 
 LARGE_AMOUNT = 10_000
 # The tables to copy, each with the integer column by which several connections share its rows.
@@ -26,22 +26,22 @@ def snapshot_tables(
         raise LookupError(f"The source has no table {', '.join(missing)}; it has {', '.join(sorted(available))}")
 
     def copy(name: str) -> DataFrame:
-        rows = database.table(name, split_columns[name]).selectExpr("*", f"{literal(now)} AS ingested_at")
-        return lake.table(f"snapshot.{name}").replace(rows)
+        rows = database.table(name, split_columns[name]).withColumn("ingested_at", instant(now))
+        return lake.table(f"snapshot.{name}").replace(rows).read()
 
     return run_for_each(lake.spark, copy, split_columns)
 
 
 def customer_sales(orders: DataFrame, above: float = LARGE_AMOUNT) -> DataFrame:
     """Count and total each customer's orders, for customers whose total is ``above`` an amount."""
-    totals = orders.groupBy("o_custkey").agg(*exprs("count(*) AS sales_cnt", "sum(o_totalprice) AS total_due"))
-    return totals.where(f"total_due > {literal(above)}")
+    totals = orders.groupBy("o_custkey").agg(F.count("*").alias("sales_cnt"), F.sum("o_totalprice").alias("total_due"))
+    return totals.where(F.col("total_due") > above)
 
 
 def top_orders(orders: DataFrame, n: int = 5, above: float = LARGE_AMOUNT) -> DataFrame:
     """List the ``n`` largest orders ``above`` an amount."""
-    large = orders.where(f"o_totalprice > {literal(above)}").select("o_orderkey", "o_custkey", "o_totalprice")
-    return top_n(large, "o_totalprice DESC, o_orderkey", n)
+    large = orders.where(F.col("o_totalprice") > above).select("o_orderkey", "o_custkey", "o_totalprice")
+    return top_n(large, [F.desc("o_totalprice"), "o_orderkey"], n)
 
 
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:

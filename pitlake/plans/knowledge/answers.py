@@ -3,14 +3,16 @@
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import any_of, exprs, literal, literals
+from pitlake.functions.columns import any_of, empty_array
 from pitlake.functions.text import stripped
+from pitlake.functions.times import instant
 from pitlake.models.interfaces import ChatModel
 from pitlake.operators.inference import with_replies
 from pitlake.operators.joins import attach
-from pitlake.plans.knowledge.retrieval import HAS_VALID_CATEGORY
+from pitlake.plans.knowledge.retrieval import has_valid_category
 from pitlake.sources.tables import StoredTable
 
 # The assistant's two refusals, word for word.
@@ -19,6 +21,7 @@ REFUSAL_WITH_CONTEXT = "I don't know based on the available articles."
 REFUSALS = (REFUSAL_WITHOUT_CONTEXT, REFUSAL_WITH_CONTEXT)
 MAX_ANSWER_TOKENS = 500
 INDEX_NAME = "chunk_index"
+COSTS = ("prompt_tokens", "completion_tokens", "latency_ms")
 
 GROUNDED_INSTRUCTIONS = (
     "You are a motor-racing assistant. The numbered passages are all you may rely on. Answer in at most four"
@@ -31,92 +34,110 @@ PLAIN_INSTRUCTIONS = (
 )
 
 
-def is_refusal(answer: str) -> str:
+def is_refusal(answer: Column) -> Column:
     """Whether an answer starts with one of the refusals."""
-    return f"({any_of(f'startswith({answer}, {literal(refusal)})' for refusal in REFUSALS)})"
+    return any_of(answer.startswith(refusal) for refusal in REFUSALS)
 
 
-def _sources(hits: str) -> str:
-    """Name each distinct article section of an array of hits, in order of first appearance."""
-    sections = f"array_distinct(transform({hits}, hit -> struct(hit.title, hit.section, hit.url)))"
-    return f"transform({sections}, source -> concat(source.title, ' § ', source.section, ' (', source.url, ')'))"
+def _sources(hits: Column) -> Column:
+    """Name each distinct article section of an array of hits, in order of first appearance; none for null."""
+    sections = F.array_distinct(F.transform(hits, lambda hit: F.array(hit["title"], hit["section"], hit["url"])))
+    named = F.transform(sections, lambda parts: F.format_string("%s § %s (%s)", parts[0], parts[1], parts[2]))
+    return F.coalesce(named, empty_array("string"))
 
 
-def context_text(hits: str) -> str:
+def context_text(hits: Column) -> Column:
     """Join an array of hits into numbered passages."""
-    passage = r"concat('[', hit.place, '] ', hit.title, ' at ', hit.section, '\n', hit.chunk_text)"
-    return rf"array_join(transform({hits}, hit -> {passage}), '\n\n')"
+
+    def passage(hit: Column) -> Column:
+        number = hit["place"].cast("string")
+        return F.format_string("[%s] %s at %s\n%s", number, hit["title"], hit["section"], hit["chunk_text"])
+
+    return F.array_join(F.transform(hits, passage), "\n\n")
+
+
+def _in_place_order(hits: DataFrame, key: str) -> DataFrame:
+    """Gather the few hits of each ``key`` into the array ``hits``."""
+    hit = F.struct("place", *hits.drop(key, "place").columns)
+    return hits.groupBy(key).agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+
+
+def _prompts(questions: DataFrame, use_retrieval: bool, **columns: Column) -> DataFrame:
+    named = (value.alias(name) for name, value in columns.items())
+    return questions.select("question_id", "question", "category", F.lit(use_retrieval).alias("use_retrieval"), *named)
 
 
 def plain_prompts(questions: DataFrame) -> DataFrame:
     """Ask each question as it is."""
-    nothing = "CAST(array() AS array<string>)"
-    return questions.selectExpr(
-        *("question_id", "question", "category", "false AS use_retrieval", "question AS prompt"),
-        *(f"{nothing} AS chunk_ids", f"{nothing} AS sources"),
-    )
+    nothing = empty_array("string")
+    return _prompts(questions, False, prompt=F.col("question"), chunk_ids=nothing, sources=nothing)
 
 
 def grounded_prompts(questions: DataFrame, hits: DataFrame) -> DataFrame:
     """Put each question after its hits. The prompt is null without hits; rejected questions have no row."""
-    ranked = "sort_array(collect_list(struct(place, chunk_id, title, section, url, chunk_text))) AS hits"
-    found = questions.where(HAS_VALID_CATEGORY).join(hits.groupBy("question_id").agg(*exprs(ranked)), "question_id", "left")
-    return found.selectExpr(
-        *("question_id", "question", "category", "true AS use_retrieval"),
-        rf"concat('Context:\n', {context_text('hits')}, '\n\nQuestion: ', question) AS prompt",
-        "coalesce(hits.chunk_id, array()) AS chunk_ids",
-        f"coalesce({_sources('hits')}, array()) AS sources",
+    found = questions.where(has_valid_category()).join(_in_place_order(hits, "question_id"), "question_id", "left")
+    return _prompts(
+        found,
+        True,
+        prompt=F.concat(F.lit("Context:\n"), context_text(F.col("hits")), F.lit("\n\nQuestion: "), "question"),
+        chunk_ids=F.coalesce("hits.chunk_id", empty_array("string")),
+        sources=_sources(F.col("hits")),
     )
 
 
 def answer_and_log(
-    prompts: DataFrame, model: ChatModel, log: StoredTable, user: str, now: datetime, max_tokens: int = MAX_ANSWER_TOKENS
+    prompts: DataFrame,
+    model: ChatModel,
+    log: StoredTable,
+    user: str,
+    now: datetime,
+    max_tokens: int = MAX_ANSWER_TOKENS,
 ) -> DataFrame:
     """Send the prompts to the model, append one record per request to the log, and return these records.
 
     A question for which nothing was retrieved is refused without a call. Further columns of the prompts are logged too.
     """
-    run = literal(uuid.uuid4().hex)
-    instructions = f"IF(use_retrieval, {literal(GROUNDED_INSTRUCTIONS)}, {literal(PLAIN_INSTRUCTIONS)}) AS instructions"
+    run_id, uses_retrieval, is_refused = uuid.uuid4().hex, F.col("use_retrieval"), F.isnull("prompt")
+    instructions = F.when(uses_retrieval, GROUNDED_INSTRUCTIONS).otherwise(PLAIN_INSTRUCTIONS)
     # Calls take time whatever their size, so even a small table of prompts is spread over all cores.
     spread = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism, "question_id")
-    records = with_replies(spread.selectExpr("*", instructions), model, max_tokens).selectExpr(
-        "uuid() AS request_id",
-        f"{run} AS run_id",
-        f"{literal(now)} AS requested_at",
-        f"{literal(user)} AS user_name",
-        "category AS category_filter",
-        f"IF(use_retrieval, {literal(INDEX_NAME)}, NULL) AS index_name",
-        "chunk_ids AS retrieved_chunk_ids",
-        f"IF(prompt IS NULL, {literal(REFUSAL_WITH_CONTEXT)}, {stripped('answer')}) AS answer",
-        f"{literal(model.name)} AS model_name",
-        *(f"IF(prompt IS NULL, 0, {cost}) AS {cost}" for cost in ("prompt_tokens", "completion_tokens", "latency_ms")),
-        *(column for column in prompts.columns if column not in ("category", "chunk_ids", "prompt")),
+    records = with_replies(spread.withColumn("instructions", instructions), model, max_tokens).select(
+        F.uuid().alias("request_id"),
+        F.lit(run_id).alias("run_id"),
+        instant(now).alias("requested_at"),
+        F.lit(user).alias("user_name"),
+        F.col("category").alias("category_filter"),
+        F.when(uses_retrieval, INDEX_NAME).alias("index_name"),
+        F.col("chunk_ids").alias("retrieved_chunk_ids"),
+        F.when(is_refused, REFUSAL_WITH_CONTEXT).otherwise(stripped(F.col("answer"))).alias("answer"),
+        F.lit(model.name).alias("model_name"),
+        *(F.when(is_refused, 0).otherwise(F.col(cost)).alias(cost) for cost in COSTS),
+        *prompts.drop("category", "chunk_ids", "prompt").columns,
     )
     log.append(records, evolve=True)
-    return log.read().where(f"run_id = {run}")
+    return log.read().where(F.col("run_id") == run_id)
 
 
 def with_cited_chunks(requests: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add ``hits``: the chunks behind each request's ids that still exist, in the request's order; null if none do."""
-    cited = requests.selectExpr("request_id", "posexplode(retrieved_chunk_ids) AS (_position, chunk_id)")
-    in_order = f"sort_array(collect_list(struct(_position + 1 AS place, {', '.join(chunks.columns)}))) AS hits"
-    return requests.join(attach(cited, chunks, ["chunk_id"]).groupBy("request_id").agg(*exprs(in_order)), "request_id", "left")
+    cited = requests.select("request_id", F.posexplode("retrieved_chunk_ids").alias("place", "chunk_id"))
+    hits = attach(cited.withColumn("place", F.col("place") + 1), chunks, ["chunk_id"])
+    return requests.join(_in_place_order(hits, "request_id"), "request_id", "left")
 
 
 def display_answers(requests: DataFrame, chunks: DataFrame) -> DataFrame:
     """Follow each logged answer by its list of sources, unless it is a refusal or has none."""
     cited = with_cited_chunks(requests, chunks.select("chunk_id", "title", "section", "url"))
-    listing = r"concat(answer, '\n\nSources:\n- ', array_join(sources, '\n- '))"
-    return cited.selectExpr("request_id", "answer", f"coalesce({_sources('hits')}, array()) AS sources").selectExpr(
-        "request_id",
-        "size(sources) AS source_count",
-        f"IF(size(sources) = 0 OR answer IN ({literals(REFUSALS)}), answer, {listing}) AS display_text",
-    )
+    answer, source_count = F.col("answer"), F.size("sources")
+    with_list = F.concat(answer, F.lit("\n\nSources:\n- "), F.array_join("sources", "\n- "))
+    shown = F.when((source_count == 0) | answer.isin(*REFUSALS), answer).otherwise(with_list)
+    with_sources = cited.withColumn("sources", _sources(F.col("hits")))
+    return with_sources.select("request_id", source_count.alias("source_count"), shown.alias("display_text"))
 
 
 def last_user_messages(turns: DataFrame) -> DataFrame:
     """Find each conversation's last user message that is not blank. A ``text`` of several parts is joined by spaces."""
-    messages = turns.selectExpr("conv_id", "turn", f"IF(role = 'user', {stripped("concat_ws(' ', text)")}, '') AS message")
-    last = messages.groupBy("conv_id").agg(*exprs("max(IF(message = '', NULL, struct(turn, message))) AS last"))
+    message = F.when(F.col("role") == "user", stripped(F.concat_ws(" ", "text")))
+    candidate = F.when(F.col("message") != "", F.struct("turn", "message"))
+    last = turns.withColumn("message", message).groupBy("conv_id").agg(F.max(candidate).alias("last"))
     return last.select("conv_id", "last.*")

@@ -2,73 +2,88 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs
+from pitlake.functions.columns import is_true
+from pitlake.lakehouse import Lakehouse
 from pitlake.operators.chunking import split_chunks
 from pitlake.operators.joins import attach, rows_for_keys
 from pitlake.operators.ranking import latest_per_key
 from pitlake.session import materialize
-from pitlake.sources.lakehouse import Lakehouse
 from pitlake.sources.tables import Mark, StoredTable
 from pitlake.streaming.drain import for_each_batch
 
 # The chunk sizes that are built, with their overlaps, in tokens.
 CHUNK_SIZES = {200: 30, 400: 60}
 DEFAULT_CHUNK_SIZE = 400
+CHUNKS = "silver.chunks"
 
-IS_FOUND = "page_id IS NOT NULL AND title IS NOT NULL AND url IS NOT NULL AND revision_id IS NOT NULL AND page_text != ''"
-# From the worst to the best fetch of a page: the highest revision wins, then the first fetch of it.
-_FETCH_ORDER = ("revision_id", "~fetch_id")
+IS_FOUND = (
+    "page_id IS NOT NULL AND title IS NOT NULL AND url IS NOT NULL AND revision_id IS NOT NULL AND page_text != ''"
+)
+_REVISION_COLUMNS = ("page_id", "revision_id", "fetch_id")
+
+
+def _merit() -> Column:
+    """Orders a page's fetches from the worst to the best: the highest revision wins, then the first fetch of it."""
+    return F.struct("revision_id", F.bitwise_not("fetch_id").alias("earliness"))
 
 
 def curate_fetches(fetches: DataFrame) -> DataFrame:
     """Give each fetch its ``outcome``: ``missing``, ``kept`` if it is a run's first of its page, else ``duplicate``."""
     run_and_page = ["fetch_run", "page_id"]
-    firsts = fetches.where(IS_FOUND).groupBy(*run_and_page).agg(*exprs("min(fetch_id) AS _first"))
-    return attach(fetches.selectExpr("*", f"({IS_FOUND}) IS TRUE AS _found"), firsts, run_and_page, "left").selectExpr(
-        "* EXCEPT (_found, _first)",
-        "CASE WHEN NOT _found THEN 'missing' WHEN fetch_id = _first THEN 'kept' ELSE 'duplicate' END AS outcome",
-        "IF(_found, _first, NULL) AS kept_fetch_id",
-    )
+    firsts = fetches.where(IS_FOUND).groupBy(*run_and_page).agg(F.min("fetch_id").alias("_first"))
+    compared = attach(fetches.withColumn("_found", is_true(F.expr(IS_FOUND))), firsts, run_and_page, "left")
+    found, first = F.col("_found"), F.col("_first")
+    outcome = F.when(~found, "missing").when(F.col("fetch_id") == first, "kept").otherwise("duplicate")
+    return compared.select(*fetches.columns, outcome.alias("outcome"), F.when(found, first).alias("kept_fetch_id"))
 
 
 def newest_pages(fetches: DataFrame) -> DataFrame:
     """Each page's best fetch."""
-    found = fetches.where(IS_FOUND).select("page_id", "revision_id", "fetch_id", "title", "category", "url", "page_text")
-    return latest_per_key(found, ["page_id"], _FETCH_ORDER)
+    found = fetches.where(IS_FOUND).select(*_REVISION_COLUMNS, "title", "category", "url", "page_text")
+    return latest_per_key(found, ["page_id"], [_merit()])
 
 
 def chunk_pages(pages: DataFrame, chunk_sizes: Mapping[int, int] = CHUNK_SIZES) -> DataFrame:
     """Chunk pages under ids that stay the same from revision to revision. ``text_hash`` tells which texts changed."""
-    return split_chunks(pages, "page_text", "title", chunk_sizes).selectExpr(
-        "concat_ws('_', page_id, chunk_size, IF(chunk_index < 10000, lpad(chunk_index, 4, '0'), string(chunk_index)))"
-        " AS chunk_id",
-        *("chunk_size", "page_id", "title", "category", "section", "chunk_index", "chunk_text", "token_count"),
-        *("url", "revision_id", "sha2(chunk_text, 256) AS text_hash"),
+    index = F.col("chunk_index").cast("string")
+    padded_index = F.lpad(index, F.greatest(F.length(index), F.lit(4)), "0")
+    return split_chunks(pages, "page_text", "title", chunk_sizes).select(
+        F.concat_ws("_", "page_id", "chunk_size", padded_index).alias("chunk_id"),
+        "chunk_size",
+        "page_id",
+        "title",
+        "category",
+        "section",
+        "chunk_index",
+        "chunk_text",
+        "token_count",
+        "url",
+        "revision_id",
+        F.sha2("chunk_text", 256).alias("text_hash"),
     )
 
 
-def update_chunks(fetch_stream: DataFrame, lake: Lakehouse, chunk_sizes: Mapping[int, int] = CHUNK_SIZES) -> StoredTable:
-    """Keep ``silver.chunks`` in step with a stream of fetches; only pages with a better fetch are chunked again.
+def update_chunks(fetches: DataFrame, lake: Lakehouse, chunk_sizes: Mapping[int, int] = CHUNK_SIZES) -> StoredTable:
+    """Keep the chunk table in step with a stream of ``fetches``; only pages with a better fetch are chunked again.
 
     Each page's best fetch so far is kept in a table of its own, because a blank revision leaves no chunk that could
     keep an older one out.
     """
-    chunks, revisions = lake.table("silver.chunks"), lake.table("silver.page_revisions")
-    revision_columns = ("page_id", "revision_id", "fetch_id")
-    merit = f"array({', '.join(_FETCH_ORDER)})"
+    chunks, revisions = lake.table(CHUNKS), lake.table("silver.page_revisions")
 
     def update(batch: DataFrame, mark: Mark) -> None:
-        known = rows_for_keys(revisions.read(), batch, ["page_id"]).selectExpr("page_id", f"{merit} AS _known")
+        known = rows_for_keys(revisions.read(), batch, ["page_id"]).select("page_id", _merit().alias("_known"))
         compared = newest_pages(batch).join(known, "page_id", "left")
-        improved = materialize(compared.where(f"_known IS NULL OR {merit} > _known").drop("_known"))
+        improved = materialize(compared.where(F.isnull("_known") | (_merit() > F.col("_known"))).drop("_known"))
         # Chunks go first: after a stop between the writes, the replay still finds these pages improved.
         chunks.upsert(chunk_pages(improved, chunk_sizes), ["page_id"], mark, scope=improved)
-        revisions.upsert(improved.select(*revision_columns), ["page_id"], mark)
+        revisions.upsert(improved.select(*_REVISION_COLUMNS), ["page_id"], mark)
 
     if not chunks.exists():
-        revisions.create(fetch_stream.select(*revision_columns).schema)
-        chunks.create(chunk_pages(fetch_stream, chunk_sizes).schema)
-    for_each_batch(fetch_stream, chunks.checkpoint, update)
+        revisions.create(fetches.select(*_REVISION_COLUMNS).schema)
+        chunks.create(chunk_pages(fetches, chunk_sizes).schema)
+    for_each_batch(fetches, chunks.checkpoint, update)
     return chunks

@@ -1,16 +1,16 @@
 """How well the assistant retrieves and answers, and how it is used."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, literal, literals
-from pitlake.models.interfaces import Judge
-from pitlake.operators.frames import local_rows
+from pitlake.models.interfaces import Judge, Verdicts
+from pitlake.operators.frames import as_rows
 from pitlake.operators.inference import with_verdicts
 from pitlake.operators.joins import attach
 from pitlake.operators.ranking import top_n
-from pitlake.plans.knowledge.answers import context_text, is_refusal, with_cited_chunks
+from pitlake.plans.knowledge.answers import COSTS, context_text, is_refusal, with_cited_chunks
 from pitlake.plans.knowledge.articles import CHUNK_SIZES
 from pitlake.plans.knowledge.retrieval import REQUEST_KEYS, Retriever, search_requests
 
@@ -19,47 +19,49 @@ CONFIGS = (NO_RETRIEVAL, *(f"rag_{size}" for size in CHUNK_SIZES))
 PREVIEW_LENGTH = 120
 
 
-def hit_rates(questions: DataFrame, retriever: Retriever, chunk_sizes: Iterable[int] = CHUNK_SIZES) -> DataFrame:
+def hit_rates(questions: DataFrame, retriever: Retriever, chunk_sizes: Collection[int] = CHUNK_SIZES) -> DataFrame:
     """Measure per chunk size how often, and how high, unfiltered search finds the expected article among five hits."""
     answerable = questions.where("answerable")
     hits = retriever.hybrid(search_requests(answerable, chunk_sizes, use_category=False), k=5)
-    expected = answerable.selectExpr("question_id", "expected_title AS title")
-    ranks = hits.join(expected, ["question_id", "title"]).groupBy(*REQUEST_KEYS).agg(*exprs("min(place) AS rank"))
-    found = ranks.groupBy("chunk_size").agg(*exprs("count(*) AS found", "avg(rank) AS mean_rank"))
-    sizes = local_rows(questions.sparkSession, [[size] for size in chunk_sizes], {"chunk_size": "int"})
-    return (
-        sizes.join(found, "chunk_size", "left")
-        .withColumn("questions", answerable.selectExpr("count(*)").scalar())
-        .selectExpr(
-            "chunk_size",
-            "questions",
-            "coalesce(found, 0) AS hits",
-            "bround(try_divide(coalesce(found, 0), questions), 2) AS hit_at_5",
-            "bround(mean_rank, 2) AS avg_rank_when_hit",
-        )
+    expected = answerable.select("question_id", F.col("expected_title").alias("title"))
+    ranks = hits.join(expected, ["question_id", "title"]).groupBy(*REQUEST_KEYS).agg(F.min("place").alias("rank"))
+    found = ranks.groupBy("chunk_size").agg(F.count("*").alias("hits"), F.avg("rank").alias("mean_rank"))
+    asked = answerable.select(as_rows(["chunk_size", "questions"], [(size, F.count("*")) for size in chunk_sizes]))
+    counted = asked.join(found, "chunk_size", "left").fillna({"hits": 0})
+    return counted.select(
+        "chunk_size",
+        "questions",
+        "hits",
+        F.bround(F.try_divide("hits", "questions"), 2).alias("hit_at_5"),
+        F.bround("mean_rank", 2).alias("avg_rank_when_hit"),
     )
 
 
 def _evaluation_requests(log: DataFrame, questions: DataFrame) -> DataFrame:
     """The logged requests of a known configuration and question, with that question's columns."""
-    return attach(log.where(f"eval_config IN ({literals(CONFIGS)})").drop("question"), questions, ["question_id"])
+    return attach(log.where(F.col("eval_config").isin(*CONFIGS)).drop("question"), questions, ["question_id"])
+
+
+def _share(outcome: Column, among: Column) -> Column:
+    """The share of true among the outcomes that are not null, in the rows that meet a condition."""
+    return F.avg(F.when(among, outcome.cast("int")))
 
 
 def summarize_configs(log: DataFrame, questions: DataFrame, rates: DataFrame) -> DataFrame:
     """Compare the configurations on ``hit_rates``, judges' marks, refusals and cost."""
-    refused = f"int({is_refusal('answer')})"
+    answerable, refused = F.col("answerable"), is_refusal(F.col("answer"))
     means = {
-        "correctness": "avg(int(verdicts.correct)) FILTER (WHERE answerable)",
-        "relevance": "avg(int(verdicts.relevant)) FILTER (WHERE answerable)",
-        "groundedness": f"avg(int(verdicts.grounded)) FILTER (WHERE answerable AND eval_config != '{NO_RETRIEVAL}')",
-        "honest_refusals": f"avg({refused}) FILTER (WHERE NOT answerable)",
-        "false_refusals": f"avg({refused}) FILTER (WHERE answerable)",
-        "avg_prompt_tokens": "avg(prompt_tokens)",
-        "avg_latency_ms": "avg(latency_ms)",
+        "correctness": _share(F.col("verdicts.correct"), answerable),
+        "relevance": _share(F.col("verdicts.relevant"), answerable),
+        "groundedness": _share(F.col("verdicts.grounded"), answerable & (F.col("eval_config") != NO_RETRIEVAL)),
+        "honest_refusals": _share(refused, ~answerable),
+        "false_refusals": _share(refused, answerable),
+        "avg_prompt_tokens": F.avg("prompt_tokens"),
+        "avg_latency_ms": F.avg("latency_ms"),
     }
     requests = _evaluation_requests(log, questions).groupBy("eval_config")
-    measured = requests.agg(*exprs(*(f"bround({mean}, 2) AS {name}" for name, mean in means.items())))
-    retrieval = rates.selectExpr("concat('rag_', chunk_size) AS eval_config", "hit_at_5")
+    measured = requests.agg(*(F.bround(mean, 2).alias(name) for name, mean in means.items()))
+    retrieval = rates.select(F.concat(F.lit("rag_"), "chunk_size").alias("eval_config"), "hit_at_5")
     return measured.join(retrieval, "eval_config", "left").select("eval_config", "hit_at_5", *means)
 
 
@@ -67,37 +69,37 @@ def judge_requests(log: DataFrame, questions: DataFrame, chunks: DataFrame, judg
     """Have every evaluation answer marked. Grounding is judged only where a retrieved chunk still exists."""
     requests = _evaluation_requests(log, questions)
     cited = with_cited_chunks(requests, chunks.select("chunk_id", "title", "section", "chunk_text"))
-    cases = cited.selectExpr(
-        *("request_id", "eval_config", "question_id", "question", "expected_answer", "answer"),
-        f"{context_text('hits')} AS context",
-    )
-    return with_verdicts(cases, judge).selectExpr(
-        "request_id", "eval_config", "question_id", "correct", "relevant", "grounded", f"{literal(judge.name)} AS judge_name"
-    )
+    labels = ["request_id", "eval_config", "question_id"]
+    cases = cited.select(*labels, "question", "expected_answer", "answer", context_text(F.col("hits")).alias("context"))
+    return with_verdicts(cases, judge).select(*labels, *Verdicts._fields, F.lit(judge.name).alias("judge_name"))
 
 
 def side_by_side(log: DataFrame, questions: DataFrame) -> DataFrame:
     """Show each evaluated question with the newest answer of every configuration in a column of its own."""
-    newest = (
-        f"max(IF(eval_config = '{config}' AND answer IS NOT NULL, struct(requested_at, request_id, answer), NULL)).answer"
-        f" AS {config}"
-        for config in CONFIGS
-    )
-    return _evaluation_requests(log, questions).groupBy("question_id", "question").agg(*exprs(*newest))
+
+    def newest_answer(config: str) -> Column:
+        counts = (F.col("eval_config") == config) & F.isnotnull("answer")
+        return F.max(F.when(counts, F.struct("requested_at", "request_id", "answer")))["answer"].alias(config)
+
+    return _evaluation_requests(log, questions).groupBy("question_id", "question").agg(*map(newest_answer, CONFIGS))
 
 
 def usage(log: DataFrame) -> DataFrame:
     """Count the requests and average their cost, with and without retrieval."""
-    means = (f"round(avg({cost})) AS avg_{cost}" for cost in ("prompt_tokens", "completion_tokens", "latency_ms"))
-    return log.groupBy("use_retrieval").agg(*exprs("count(*) AS requests", *means))
+    means = (F.round(F.avg(cost)).alias(f"avg_{cost}") for cost in COSTS)
+    return log.groupBy("use_retrieval").agg(F.count("*").alias("requests"), *means)
 
 
 def newest_requests(log: DataFrame, n: int = 10) -> DataFrame:
     """List the ``n`` newest requests with their number of chunks and the start of the answer."""
-    brief = log.selectExpr(
-        *("request_id", "requested_at", "question", "category_filter", "use_retrieval"),
-        "array_size(retrieved_chunk_ids) AS chunks",
-        f"left(answer, {PREVIEW_LENGTH}) AS answer_preview",
+    brief = log.select(
+        "request_id",
+        "requested_at",
+        "question",
+        "category_filter",
+        "use_retrieval",
+        F.array_size("retrieved_chunk_ids").alias("chunks"),
+        F.substring("answer", 1, PREVIEW_LENGTH).alias("answer_preview"),
         "latency_ms",
     )
-    return top_n(brief, "requested_at DESC, request_id", n)
+    return top_n(brief, [F.desc("requested_at"), "request_id"], n)

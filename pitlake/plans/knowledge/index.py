@@ -5,9 +5,11 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import listed, literal
+from pitlake.functions.columns import null_of, struct_of
 from pitlake.functions.vectors import to_lists, to_matrix
+from pitlake.lakehouse import Lakehouse
 from pitlake.models.interfaces import EmbeddingModel
 from pitlake.operators.frames import stacked
 from pitlake.operators.inference import with_embedding
@@ -15,7 +17,6 @@ from pitlake.operators.monitoring import QualityError
 from pitlake.operators.vector_cells import DEFAULT_RECALL, search_cells, train_cells, with_cells
 from pitlake.operators.vector_search import VectorSearch, nearest
 from pitlake.session import materialize, run_together
-from pitlake.sources.lakehouse import Lakehouse
 from pitlake.sources.tables import StoredTable
 
 # What the index keeps of a chunk, so that a search can filter without the chunk table.
@@ -33,22 +34,29 @@ class IndexSync:
     embedded: int
 
 
+def _differences(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """The chunks whose ``wanted`` entry is not the one ``held``, and whether the held vector is ``reusable``."""
+    entry = struct_of(wanted.drop("chunk_id").columns)
+    compared = wanted.select("chunk_id", entry.alias("wanted")).join(
+        held.select("chunk_id", entry.alias("held")), "chunk_id", "full"
+    )
+    reusable = F.expr("(wanted.text_hash = held.text_hash AND wanted.model_name = held.model_name) IS TRUE")
+    return compared.where("NOT (wanted <=> held)").withColumn("reusable", reusable)
+
+
 def sync_index(chunks: DataFrame, index: StoredTable, model: EmbeddingModel) -> IndexSync:
     """Make the index hold exactly the chunks, calling the model only for texts that it has not embedded there.
 
     The comparison reads ids, hashes and filter columns; texts and vectors are read only for what differs. The chunks
     are read more than once, so pass a stored or materialized frame.
     """
-    described = chunks.selectExpr("chunk_id", *INDEXED_COLUMNS, "text_hash", f"{literal(model.name)} AS model_name")
-    index.create(described.selectExpr("*", "CAST(NULL AS array<float>) AS embedding", "0L AS embedded_in").schema)
-    stored, number = index.read(), index.version.number
-
-    def entries(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr("chunk_id", f"struct({listed(described.columns[1:])}) AS {name}")
+    number = max(index.version.number, 1)
+    this_sync = F.lit(number).cast("bigint")
+    described = chunks.select("chunk_id", *INDEXED_COLUMNS, "text_hash", F.lit(model.name).alias("model_name"))
+    index.create(described.withColumns({"embedding": null_of("array<float>"), "embedded_in": this_sync}).schema)
+    stored = index.read()
 
-    compared = entries(described, "wanted").join(entries(stored, "held"), "chunk_id", "full")
-    reusable = "(wanted.text_hash = held.text_hash AND wanted.model_name = held.model_name) IS TRUE AS reusable"
-    differences = materialize(compared.where("NOT (wanted <=> held)").selectExpr("*", reusable))
+    differences = materialize(_differences(described, stored))
     [counts] = differences.selectExpr(
         "count_if(held IS NULL)",
         "count_if(held IS NOT NULL AND wanted IS NOT NULL)",
@@ -57,9 +65,9 @@ def sync_index(chunks: DataFrame, index: StoredTable, model: EmbeddingModel) ->
     ).collect()
 
     if any(counts):
-        due = differences.where("wanted IS NOT NULL").selectExpr("chunk_id", "wanted.*", "reusable")
+        due = differences.where("wanted IS NOT NULL").select("chunk_id", "wanted.*", "reusable")
         texts = due.where("NOT reusable").join(chunks.select("chunk_id", "chunk_text"), "chunk_id")
-        embedded = with_embedding(texts, "chunk_text", model).selectExpr("* EXCEPT (chunk_text)", f"{number}L AS embedded_in")
+        embedded = with_embedding(texts, "chunk_text", model).drop("chunk_text").withColumn("embedded_in", this_sync)
         relabelled = due.where("reusable").join(stored.select("chunk_id", "embedding", "embedded_in"), "chunk_id")
         removed = differences.where("wanted IS NULL")
         index.upsert(stacked([embedded, relabelled]).drop("reusable"), ["chunk_id"], scope=removed)
@@ -85,7 +93,7 @@ class CellIndex:
         self.centres.replace(vectors.sparkSession.createDataFrame(centres).coalesce(1))
         # Rebalancing keeps a cell's vectors together, but splits a cell that is too large for one task.
         grouped = with_cells(vectors, routes, means).hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
-        return self.vectors.replace(grouped)
+        return self.vectors.replace(grouped).read()
 
     def search(
         self, queries: DataFrame, search: VectorSearch, groups: Sequence[str] = (), recall: float = DEFAULT_RECALL

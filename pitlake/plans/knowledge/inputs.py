@@ -1,6 +1,7 @@
 """The knowledge-base tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlake.functions.vectors import has_direction
 from pitlake.sources.parquet import ParquetTable
@@ -37,4 +38,4 @@ def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vectors(spark: SparkSession, data_dir: str, dimensions: int) -> DataFrame:
     """The labelled embeddings that can be compared by direction."""
-    return ParquetTable(spark, data_dir, "embeddings").read().where(has_direction("embedding", dimensions))
+    return ParquetTable(spark, data_dir, "embeddings").read().where(has_direction(F.col("embedding"), dimensions))

@@ -8,8 +8,10 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlake.functions.text import cleaned, tokens_for, word_count
+from pitlake.lakehouse import Lakehouse
 from pitlake.models.interfaces import ChatModel, EmbeddingModel, Judge
 from pitlake.models.learned import LearnedEmbedder, fit_term_weights
 from pitlake.models.stand_ins import DigestChat, QuotingChat, TermCountEmbedder, TermOverlapJudge
@@ -25,7 +27,6 @@ from pitlake.plans.knowledge.index import CellIndex, sync_index
 from pitlake.plans.knowledge.refresh import CHUNK_INDEX
 from pitlake.plans.knowledge.retrieval import TOP_K, Retriever, rejected_questions, search_requests
 from pitlake.session import materialize, run_together
-from pitlake.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +49,12 @@ def _retriever(spark: SparkSession, data_dir: str, model: EmbeddingModel, *sizes
     return Retriever.without_index(materialize(_chunks(spark, data_dir, *sizes).drop("text_hash")), model)
 
 
+def _requests(spark: SparkSession, data_dir: str, chunk_size: int) -> DataFrame:
+    return search_requests(inputs.questions(spark, data_dir), [chunk_size])
+
+
 def _hybrid_hits(spark: SparkSession, data_dir: str, model: EmbeddingModel, k: int, chunk_size: int) -> DataFrame:
-    requests = search_requests(inputs.questions(spark, data_dir), [chunk_size])
-    return _retriever(spark, data_dir, model, chunk_size).hybrid(requests, k)
+    return _retriever(spark, data_dir, model, chunk_size).hybrid(_requests(spark, data_dir, chunk_size), k)
 
 
 def _grounded_prompts(spark: SparkSession, data_dir: str, model: EmbeddingModel) -> DataFrame:
@@ -59,7 +63,8 @@ def _grounded_prompts(spark: SparkSession, data_dir: str, model: EmbeddingModel)
 
 
 def _all_prompts(spark: SparkSession, data_dir: str, model: EmbeddingModel) -> DataFrame:
-    return _grounded_prompts(spark, data_dir, model).unionByName(answers.plain_prompts(inputs.questions(spark, data_dir)))
+    plain = answers.plain_prompts(inputs.questions(spark, data_dir))
+    return _grounded_prompts(spark, data_dir, model).unionByName(plain)
 
 
 def curate_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +76,8 @@ def curate_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's newest revision with normalized white space, and its estimated tokens."""
     pages = newest_pages(inputs.fetches(spark, data_dir))
-    clean = pages.selectExpr("page_id", "revision_id", "title", "category", "url", f"{cleaned('page_text')} AS clean_text")
-    return clean.selectExpr("*", f"{tokens_for(word_count('clean_text'))} AS token_count")
+    clean = pages.withColumn("clean_text", cleaned(F.col("page_text"))).drop("fetch_id", "page_text")
+    return clean.withColumn("token_count", tokens_for(word_count(F.col("clean_text"))))
 
 
 def article_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +104,12 @@ def embed_chunks_with_model(
     return index.read().drop("text_hash", "embedded_in")
 
 
-def keyword_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+def keyword_top_k(
+    spark: SparkSession, data_dir: str, k: int = TOP_K, chunk_size: int = DEFAULT_CHUNK_SIZE
+) -> DataFrame:
     """The chunks that match each question best by BM25."""
     retriever = Retriever.without_index(_chunks(spark, data_dir, chunk_size), _EMBEDDER)
-    return retriever.by_keywords(search_requests(inputs.questions(spark, data_dir), [chunk_size]), k).drop("chunk_size")
+    return retriever.by_keywords(_requests(spark, data_dir, chunk_size), k).drop("chunk_size")
 
 
 def vector_top_k(
@@ -114,7 +121,7 @@ def vector_top_k(
 ) -> DataFrame:
     """The chunks whose embeddings are most similar to each question's, found exactly."""
     retriever = Retriever.without_index(_chunks(spark, data_dir, chunk_size), model)
-    return retriever.by_embedding(search_requests(inputs.questions(spark, data_dir), [chunk_size]), k).drop("chunk_size")
+    return retriever.by_embedding(_requests(spark, data_dir, chunk_size), k).drop("chunk_size")
 
 
 def hybrid_retrieve(
@@ -139,11 +146,12 @@ def learn_chunk_embeddings(spark: SparkSession, data_dir: str, output: str | Non
     """Fit an embedding on the chunks, store it with the chunks' vectors, and search them for every question."""
     lake = Lakehouse(spark, output)
     chunks = materialize(_chunks(spark, data_dir, DEFAULT_CHUNK_SIZE).select("chunk_id", "chunk_text"))
-    model = LearnedEmbedder.load(lake.table("models.term_weights").replace(fit_term_weights(chunks, "chunk_text")))
+    weights = lake.table("models.term_weights").replace(fit_term_weights(chunks, "chunk_text"))
+    model = LearnedEmbedder.load(weights.read())
     vectors = lake.table("index.learned_chunks").replace(with_embedding(chunks, "chunk_text", model).drop("chunk_text"))
     search = VectorSearch(["question_id"], "chunk_id", k, decimals=12)
     asked = with_embedding(inputs.questions(spark, data_dir), "question", model)
-    return with_ranked_score(nearest(asked, vectors, search), search)
+    return with_ranked_score(nearest(asked, vectors.read(), search), search)
 
 
 def build_vector_index(
@@ -177,10 +185,9 @@ def answer_and_log_questions(
 ) -> DataFrame:
     """Answer every question with and without retrieval, and append the requests to the stored log."""
     request_log = Lakehouse(spark, output).table(REQUEST_LOG)
-    return answers.answer_and_log(_all_prompts(spark, data_dir, embedder), chat, request_log, user, now).selectExpr(
-        *("question_id", "use_retrieval", "request_id", "question", "category_filter", "index_name"),
-        *("retrieved_chunk_ids", "answer", "model_name", "prompt_tokens", "completion_tokens", "latency_ms"),
-    )
+    logged = answers.answer_and_log(_all_prompts(spark, data_dir, embedder), chat, request_log, user, now)
+    request = ["question_id", "use_retrieval", "request_id", "question", "category_filter", "index_name"]
+    return logged.select(*request, "retrieved_chunk_ids", "answer", "model_name", *answers.COSTS)
 
 
 def generate_model_answers(
@@ -194,17 +201,19 @@ def generate_model_answers(
 ) -> DataFrame:
     """Answer every question from retrieved context only, with citations or a refusal."""
     request_log = Lakehouse(spark, output).table(REQUEST_LOG)
-    return answers.answer_and_log(_grounded_prompts(spark, data_dir, embedder), chat, request_log, user, now).selectExpr(
-        *("question_id", "question", "answer", f"{answers.is_refusal('answer')} AS refused"),
-        *("retrieved_chunk_ids", "sources", "model_name", "prompt_tokens", "completion_tokens"),
-    )
+    logged = answers.answer_and_log(_grounded_prompts(spark, data_dir, embedder), chat, request_log, user, now)
+    refused = answers.is_refusal(F.col("answer")).alias("refused")
+    origin = ["retrieved_chunk_ids", "sources", "model_name", "prompt_tokens", "completion_tokens"]
+    return logged.select("question_id", "question", "answer", refused, *origin)
 
 
-def judge_model_answers(spark: SparkSession, data_dir: str, output: str | None = None, judge: Judge = _JUDGE) -> DataFrame:
+def judge_model_answers(
+    spark: SparkSession, data_dir: str, output: str | None = None, judge: Judge = _JUDGE
+) -> DataFrame:
     """Store a judge's marks for correctness, relevance and grounding of every logged evaluation answer."""
     logged, questions = inputs.request_log(spark, data_dir), inputs.questions(spark, data_dir)
     verdicts = evaluation.judge_requests(logged, questions, _chunks(spark, data_dir, *CHUNK_SIZES), judge)
-    return Lakehouse(spark, output).table("gold.verdicts").replace(verdicts)
+    return Lakehouse(spark, output).table("gold.verdicts").replace(verdicts).read()
 
 
 def retrieval_hit_rate(spark: SparkSession, data_dir: str, model: EmbeddingModel = _EMBEDDER) -> DataFrame:

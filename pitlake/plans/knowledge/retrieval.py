@@ -4,9 +4,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import literal, literals
+from pitlake.functions.columns import null_of
 from pitlake.models.interfaces import EmbeddingModel
 from pitlake.operators.inference import with_embedding
 from pitlake.operators.keyword_search import keyword_hits
@@ -15,7 +16,6 @@ from pitlake.operators.vector_search import VectorSearch, nearest
 from pitlake.session import run_together
 
 CATEGORIES = ("driver", "team", "circuit", "season", "general")
-HAS_VALID_CATEGORY = f"category IS NULL OR category IN ({literals(CATEGORIES)})"
 TOP_K = 5
 # How deep each ranking is read before the two are fused.
 FUSION_DEPTH = 50
@@ -26,17 +26,22 @@ _FILTERS = ("chunk_size", "category")
 
 def search_requests(questions: DataFrame, chunk_sizes: Iterable[int], *, use_category: bool = True) -> DataFrame:
     """One search per question and chunk size, within the question's category if it has one."""
-    return questions.selectExpr(
+    return questions.select(
         "question_id",
-        f"explode({literal(list(chunk_sizes))}) AS chunk_size",
-        "category" if use_category else "string(NULL) AS category",
-        "question AS text",
+        F.explode(F.lit(list(chunk_sizes))).alias("chunk_size"),
+        "category" if use_category else null_of("string").alias("category"),
+        F.col("question").alias("text"),
     )
 
 
+def has_valid_category() -> Column:
+    """Whether a question names no category or a known one."""
+    return F.isnull("category") | F.col("category").isin(*CATEGORIES)
+
+
 def rejected_questions(questions: DataFrame) -> DataFrame:
     """The questions that hybrid search refuses, because nobody knows their category."""
-    return questions.where(f"NOT ({HAS_VALID_CATEGORY})")
+    return questions.where(~has_valid_category())
 
 
 @dataclass(frozen=True)
@@ -67,7 +72,7 @@ class Retriever:
 
     def hybrid(self, requests: DataFrame, k: int = TOP_K) -> DataFrame:
         """Fuse both rankings, and add each hit's title, category, section, url and text."""
-        valid, depth = requests.where(HAS_VALID_CATEGORY), max(k, FUSION_DEPTH)
+        valid, depth = requests.where(has_valid_category()), max(k, FUSION_DEPTH)
         rankings = run_together(
             requests.sparkSession, lambda: self.by_keywords(valid, depth), lambda: self.by_embedding(valid, depth)
         )

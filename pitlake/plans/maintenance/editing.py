@@ -3,7 +3,9 @@
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pitlake.functions.sql import literal
+from pyspark.sql import functions as F
+
+from pitlake.functions.times import instant
 from pitlake.operators.edits import Statement
 from pitlake.operators.schema import migrate_columns
 from pitlake.sources.tables import Mark, StoredTable
@@ -18,12 +20,12 @@ def run_statements(table: StoredTable, feed: StoredTable, statements: Iterable[S
     """
     version = table.version.marks.get(_EDITOR, 0)
     if feed.has(Mark(_EDITOR, version + 1)):
-        feed.replace(feed.read().where(f"commit_version <= {version}"))
+        feed.replace(feed.read().where(F.col("commit_version") <= version))
     for statement in statements:
         version += 1
         mark, rows = Mark(_EDITOR, version), table.read()
-        changes = statement.changes(rows).selectExpr("*", f"{version}L AS commit_version", f"{literal(now)} AS committed_at")
-        feed.append(changes, None if feed.has(mark) else mark)
+        commit = {"commit_version": F.lit(version).cast("bigint"), "committed_at": instant(now)}
+        feed.append(statement.changes(rows).withColumns(commit), None if feed.has(mark) else mark)
         table.replace(statement.apply(rows), mark)
 
 

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, listed
+from pitlake.functions.columns import struct_of
+from pitlake.lakehouse import Lakehouse
 from pitlake.session import run_for_each
 from pitlake.sources.filesystem import Footprint
-from pitlake.sources.lakehouse import Lakehouse
 from pitlake.sources.parquet import ParquetTable
 from pitlake.sources.tables import StoredTable
 
@@ -21,6 +21,8 @@ MIN_CLUSTERED_FILES = 16
 
 @dataclass(frozen=True)
 class Compaction:
+    """A table's files and bytes before and after."""
+
     before: Footprint
     after: Footprint
 
@@ -37,14 +39,19 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> Compac
     return Compaction(before, table.footprint())
 
 
-def compact_tables(lake: Lakehouse, names: Iterable[str], target_bytes: int = TARGET_FILE_BYTES) -> dict[str, Compaction]:
+def compact_tables(
+    lake: Lakehouse, names: Iterable[str], target_bytes: int = TARGET_FILE_BYTES
+) -> dict[str, Compaction]:
     """Compact several tables side by side and report their files and bytes before and after."""
     return run_for_each(lake.spark, lambda name: compact(lake.table(name), target_bytes), names)
 
 
 def cluster(
-    source: ParquetTable | StoredTable, target: StoredTable, columns: Sequence[str], target_bytes: int = TARGET_FILE_BYTES
-) -> DataFrame:
+    source: ParquetTable | StoredTable,
+    target: StoredTable,
+    columns: Sequence[str],
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> None:
     """Store the source's rows sorted by ``columns``, in files whose key ranges do not overlap.
 
     Equal keys share a file. A key with more rows than a mean file gets a file of its own, so that readers of its
@@ -52,11 +59,10 @@ def cluster(
     """
     rows = source.read()
     files = max(MIN_CLUSTERED_FILES, math.ceil(source.footprint().bytes / target_bytes))
-    key = f"struct({listed(columns)})"
-    counts = rows.groupBy(*columns).agg(*exprs("count(*) AS _copies"))
-    heavy = counts.where(F.col("_copies") > rows.selectExpr(f"count(*) / {files}").scalar())
-    runs = rows.withColumn("_heavy", heavy.selectExpr(f"collect_list({key})").scalar()).selectExpr(
-        "* EXCEPT (_heavy)", f"aggregate(_heavy, 0, (n, other) -> n + int(other < {key}) + int(other <= {key})) AS key_run"
-    )
-    ordered = runs.repartitionByRange(files, *columns).sortWithinPartitions("key_run", *columns)
-    return target.replace(ordered, split_by="key_run")
+    key, rows_per_file = struct_of(columns), rows.select(F.count("*") / files).scalar()
+    heavy = rows.groupBy(*columns).count().where(F.col("count") > rows_per_file)
+    # Number the heavy keys, and the stretches of other keys between them, in key order.
+    key_run = F.aggregate("_heavy", F.lit(0), lambda n, it: n + (it < key).cast("int") + (it <= key).cast("int"))
+    runs = rows.withColumn("_heavy", heavy.select(F.collect_list(key)).scalar()).withColumn("key_run", key_run)
+    ordered = runs.drop("_heavy").repartitionByRange(files, *columns).sortWithinPartitions("key_run", *columns)
+    target.replace(ordered, split_by="key_run")

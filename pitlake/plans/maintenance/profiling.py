@@ -3,55 +3,47 @@
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, literal, quoted
-from pitlake.operators.frames import stacked
+from pitlake.functions.columns import column
+from pitlake.operators.frames import as_rows, local_rows, stacked
 from pitlake.operators.monitoring import QualityError
 from pitlake.session import materialize
 
 
 class FileTable(Protocol):
+    """Any kind of table that lies in folders."""
+
     def read(self) -> DataFrame: ...
 
     def folders(self) -> list[str]: ...
 
 
-def _facts(name: str, table: FileTable) -> list[DataFrame]:
-    """One row about the content, from a single scan, and one row per file, from the listing alone."""
-    rows, label = table.read(), f"{literal(name)} AS table_name"
-    nulls = ", ".join(
-        f"struct({literal(column)} AS column_name, count_if({quoted(column)} IS NULL) AS null_count)"
-        for column in rows.columns
-    )
-    facts = [rows.selectExpr(label, "count(*) AS row_count", f"array({nulls}) AS nulls", "0L AS length", "NULL AS changed")]
-    if folders := table.folders():
-        files = rows.sparkSession.read.load(folders, "binaryFile", recursiveFileLookup=True)
-        facts.append(files.selectExpr(label, "length", "modificationTime AS changed"))
-    return facts
+def _column_counts(name: str, rows: DataFrame) -> DataFrame:
+    """One row per column, from a single scan."""
+    lines = [(name, each, F.count("*"), len(rows.columns), F.count_if(column(each).isNull())) for each in rows.columns]
+    return rows.select(as_rows(["table_name", "column_name", "row_count", "column_count", "null_count"], lines))
+
+
+def _files(spark: SparkSession, name: str, folders: list[str]) -> DataFrame:
+    """One row per file, from the listing alone; no content is read."""
+    if folders:
+        files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    else:
+        files = local_rows(spark, [(0, None)], "length bigint, modificationTime timestamp")
+    return files.select(F.lit(name).alias("table_name"), "length", "modificationTime")
 
 
 def profile(tables: Mapping[str, FileTable]) -> DataFrame:
     """Describe each column of each table. An empty table is a problem, unless it is a quarantine table."""
-    facts = stacked(fact for name, table in tables.items() for fact in _facts(name, table))
-    per_table = facts.groupBy("table_name").agg(
-        *exprs(
-            "max(row_count) AS row_count",
-            "any_value(nulls, true) AS nulls",
-            f"round(sum(length) / {2**20}, 2) AS size_mb",
-            "timestamp(max(changed)) AS last_modified",
-        )
-    )
-    return per_table.selectExpr("*", "inline(nulls)").selectExpr(
-        "table_name",
-        "column_name",
-        "row_count",
-        "size(nulls) AS column_count",
-        "null_count",
-        "row_count = 0 AND NOT contains(table_name, 'quarantine') AS is_problem",
-        "size_mb",
-        "last_modified",
+    counts = stacked(_column_counts(name, table.read()) for name, table in tables.items())
+    files = stacked(_files(counts.sparkSession, name, table.folders()) for name, table in tables.items())
+    sizes = files.groupBy("table_name").agg(
+        F.round(F.sum("length") / 2**20, 2).alias("size_mb"), F.max("modificationTime").alias("last_modified")
     )
+    is_problem = (F.col("row_count") == 0) & ~F.col("table_name").contains("quarantine")
+    return counts.withColumn("is_problem", is_problem).join(sizes, "table_name", "left")
 
 
 def require_healthy(tables: Mapping[str, FileTable]) -> DataFrame:

@@ -5,21 +5,15 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
+from pitlake.lakehouse import Lakehouse
 from pitlake.operators.frames import local_rows
 from pitlake.operators.rules import Rules, count_violations
 from pitlake.session import run_for_each
 from pitlake.sources.files import read_csv
-from pitlake.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
-_OUTCOME_COLUMNS = {
-    "table_name": "string",
-    "row_count": "bigint",
-    "violating_rows": "bigint",
-    "written": "boolean",
-    "broken": "array<string>",
-}
+_OUTCOME = "table_name string, row_count bigint, violating_rows bigint, written boolean, broken array<string>"
 
 
 def load_csv_folders(landing: str, names: Iterable[str], lake: Lakehouse, layer: str) -> None:
@@ -48,4 +42,4 @@ def publish_checked(
             lake.table(f"{layer}.{name}").replace(candidates[name])
         return [name, found.row_count, found.violating_rows, not found.violating_rows, list(found.by_rule)]
 
-    return local_rows(lake.spark, run_for_each(lake.spark, publish, candidates).values(), _OUTCOME_COLUMNS)
+    return local_rows(lake.spark, run_for_each(lake.spark, publish, candidates).values(), _OUTCOME)

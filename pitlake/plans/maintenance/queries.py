@@ -4,13 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlake.lakehouse import Lakehouse
 from pitlake.plans.maintenance.editing import migrate_table
 from pitlake.plans.maintenance.layout import cluster
 from pitlake.plans.maintenance.profiling import profile
 from pitlake.plans.racing import inputs
 from pitlake.plans.racing.schemas import RESULT_COLUMNS, RESULT_IDS
 from pitlake.sources.files import export_json_shards
-from pitlake.sources.lakehouse import Lakehouse
 from pitlake.sources.parquet import ParquetTable
 
 RAW_LAYER = ("result_messages", "raw_races", "raw_circuits", "raw_constructors", "raw_drivers", "pushed_results")
@@ -23,9 +23,11 @@ def profile_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = RA
     return profile({name: ParquetTable(spark, data_dir, name) for name in names})
 
 
-def shard_results_to_json(spark: SparkSession, data_dir: str, output: str | None = None, files: int = 1_000) -> DataFrame:
+def shard_results_to_json(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: int = 1_000
+) -> DataFrame:
     """Export the pushed results as evenly filled JSON-lines files, and read back where each row went."""
-    results = inputs.pushed_results(spark, data_dir).read().selectExpr(*RESULT_COLUMNS)
+    results = inputs.pushed_results(spark, data_dir).read().select(*RESULT_COLUMNS)
     export = export_json_shards(results, f"{Lakehouse(spark, output).root}/result_shards", files)
     return export.read().selectExpr(*RESULT_IDS, "finish_position", "points", "time_text", _FILE_NAME)
 
@@ -35,8 +37,8 @@ def cluster_results(
 ) -> DataFrame:
     """Store the pushed results so that nearby keys share files, and read back where each row went."""
     target = Lakehouse(spark, output).table("silver.clustered_results")
-    stored = cluster(inputs.pushed_results(spark, data_dir), target, columns)
-    return stored.selectExpr("result_id", "race_id", "driver_id", "points", "produced_at", _FILE_NAME)
+    cluster(inputs.pushed_results(spark, data_dir), target, columns)
+    return target.read().selectExpr("result_id", "race_id", "driver_id", "points", "produced_at", _FILE_NAME)
 
 
 def migrate_driver_columns(

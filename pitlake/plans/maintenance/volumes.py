@@ -3,15 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import literal
+from pitlake.functions.times import instant
 from pitlake.operators.monitoring import VOLUME_ALERT_PERCENT, volume_change
 from pitlake.sources.tables import StoredTable
 
 
 def log_volume(log: StoredTable, name: str, rows: DataFrame, now: datetime) -> None:
     """Append a table's row count to the log."""
-    log.append(rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count", f"{literal(now)} AS logged_at"))
+    log.append(rows.select(F.lit(name), F.count("*"), instant(now)).toDF("table_name", "row_count", "logged_at"))
 
 
 def log_and_alert(log: StoredTable, entries: DataFrame, alert_below: float = VOLUME_ALERT_PERCENT) -> DataFrame:

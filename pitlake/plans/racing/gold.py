@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs
+from pitlake.operators.history import IS_OPEN
 from pitlake.operators.joins import attach
 from pitlake.plans.racing.schemas import RESULT_IDS
 from pitlake.sources.files import LINEAGE
@@ -24,15 +25,20 @@ GOLD_TABLES = ("fact_results", *DIMENSION_ENTITIES, *AGGREGATE_KEYS)
 
 IS_WIN = "position_order = 1"
 IS_PODIUM = "position_order <= 3"
+IS_CURRENT = "is_current = 1"
 
 
 def fact_results(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Give each result its race's circuit. Pit-lane starters, with grid 0, share the slot behind the race's grid."""
-    grids = results.groupBy("race_id").agg(*exprs("greatest(max(grid), 0) AS last_slot"))
-    return attach(results, grids.join(races.select("race_id", "circuit_id"), "race_id"), ["race_id"]).selectExpr(
+    """Give each result its race's circuit. Pit-lane starters, with grid 0, share the slot behind the race's grid.
+
+    The last slot joins the races first, so the results themselves are joined only once.
+    """
+    grids = results.groupBy("race_id").agg(F.greatest(F.max("grid"), F.lit(0)).alias("last_slot"))
+    per_race = grids.join(races.select("race_id", "circuit_id"), "race_id")
+    return attach(results, per_race, ["race_id"]).select(
         *RESULT_IDS,
         "circuit_id",
-        "IF(grid > 0, grid, last_slot + 1) AS grid",
+        F.when(F.col("grid") > 0, F.col("grid")).otherwise(F.col("last_slot") + 1).alias("grid"),
         "finish_position",
         "position_order",
         "points",
@@ -45,20 +51,25 @@ def fact_results(results: DataFrame, races: DataFrame) -> DataFrame:
 def dimension(name: str, silver: DataFrame) -> DataFrame:
     """A dimension has the rows of its silver table, with the columns that describe a member."""
     if name == "dim_driver":
-        return silver.selectExpr("*", "int(valid_to IS NULL) AS is_current")
+        return silver.withColumn("is_current", F.expr(IS_OPEN).cast("int"))
     left_out = ("circuit_id", "start_time") if name == "dim_race" else ("valid_coordinates",)
     return silver.drop(*LINEAGE, *left_out)
 
 
-def totals(fact: DataFrame, dim_race: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Total the results per ``keys``. Driver totals also sum the places, from which reports derive means."""
+def season_results(fact: DataFrame, dim_race: DataFrame) -> DataFrame:
+    """What the aggregates need of the fact, with each result's season. Results without a race vanish."""
+    measured = fact.select("race_id", "driver_id", "constructor_id", "circuit_id", "grid", "position_order", "points")
+    return attach(measured, dim_race.select("race_id", "season_year"), ["race_id"])
+
+
+def totals(results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Total ``season_results`` per ``keys``. Driver totals also sum the places, from which reports derive means."""
     measures = [
-        "count(DISTINCT race_id) AS races_count",
-        f"count_if({IS_WIN}) AS wins",
-        f"count_if({IS_PODIUM}) AS podiums",
-        "sum(points) AS points_sum",
+        F.count_distinct("race_id").alias("races_count"),
+        F.count_if(F.expr(IS_WIN)).alias("wins"),
+        F.count_if(F.expr(IS_PODIUM)).alias("podiums"),
+        F.sum("points").alias("points_sum"),
     ]
     if "driver_id" in keys:
-        measures += ["sum(grid) AS grid_position_sum", "sum(position_order) AS position_order_sum"]
-    in_season = attach(fact, dim_race.select("race_id", "season_year"), ["race_id"])
-    return in_season.groupBy(*keys).agg(*exprs(*measures))
+        measures += [F.sum("grid").alias("grid_position_sum"), F.sum("position_order").alias("position_order_sum")]
+    return results.groupBy(*keys).agg(*measures)

@@ -1,10 +1,9 @@
 """Who sees which teams' results, and whose birth dates."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from pitlake.operators.policies import AccessPolicy, publish_secured_view, register_policy_functions
+from pitlake.plans.racing.tables import Reader
 
 TEAM_ACCESS = AccessPolicy(
     scope="constructor_id",
@@ -14,7 +13,7 @@ TEAM_ACCESS = AccessPolicy(
 )
 
 
-def publish_secured_views(read: Callable[[str], DataFrame], roles: DataFrame, user: str | None = None) -> None:
+def publish_secured_views(read: Reader, roles: DataFrame, user: str | None = None) -> None:
     """Create or replace this session's ``secured_<table>`` views for a user, by default the session's own."""
     register_policy_functions(roles, TEAM_ACCESS, user)
     for table in ("fact_results", "agg_constructor_season"):

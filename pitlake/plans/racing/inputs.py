@@ -1,13 +1,12 @@
 """The racing tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import literal
 from pitlake.plans.racing.schemas import ENTITY_COLUMNS, RESULT_FIELDS
 from pitlake.sources.files import text_schema
-from pitlake.sources.messages import MESSAGE_SCHEMA
+from pitlake.sources.messages import MESSAGE_SCHEMA, decode_messages
 from pitlake.sources.parquet import ParquetTable
-from pitlake.streaming.ingest import decode_messages
 
 
 def raw_entity(spark: SparkSession, data_dir: str, entity: str) -> ParquetTable:
@@ -23,7 +22,7 @@ def message_log(spark: SparkSession, data_dir: str) -> ParquetTable:
 
 def messages(spark: SparkSession, data_dir: str, topic: str = "results") -> DataFrame:
     """One topic of the log, with the payload as the text ``raw_json``."""
-    return decode_messages(message_log(spark, data_dir).read_spread("msg_offset").where(f"topic = {literal(topic)}"))
+    return decode_messages(message_log(spark, data_dir).read_spread("msg_offset").where(F.col("topic") == topic))
 
 
 def pushed_results(spark: SparkSession, data_dir: str) -> ParquetTable:

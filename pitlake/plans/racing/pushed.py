@@ -2,16 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pitlake.functions.casts import NULL_MARK, without_marks
 from pitlake.functions.json import json_object
-from pitlake.functions.sql import exprs
 from pitlake.functions.times import iso_seconds
-from pitlake.operators.frames import local_rows
+from pitlake.operators.fields import Field
 from pitlake.operators.merge import NewerWins, action_counts
-from pitlake.operators.monitoring import duplicate_stats
 from pitlake.operators.ranking import latest_per_key
+from pitlake.operators.tally import Tally
 from pitlake.plans.racing.gold import IS_PODIUM, IS_WIN
 from pitlake.plans.racing.schemas import RESULT_COLUMNS, RESULT_FIELDS
 from pitlake.session import run_together
@@ -45,39 +45,40 @@ def team_totals(totals: StoredTable) -> DataFrame:
 def merge_metrics(pushed: DataFrame) -> DataFrame:
     """Tell for each delivery what merging it does, when deliveries are merged in the order of their names."""
     deliveries = RESULT_MERGE.replay(pushed, "source_file").groupBy("source_file")
-    counted = deliveries.agg(*exprs("sum(copies) AS source_rows", "count(*) AS source_keys", *action_counts()))
-    return counted.drop("deleted")
+    return deliveries.agg(F.sum("copies").alias("source_rows"), F.count("*").alias("source_keys"), *action_counts())
 
 
 def prove_idempotent(pushed: DataFrame, bronze: StoredTable, silver: StoredTable, now: datetime) -> DataFrame:
     """Send the same results twice into empty tables, and measure that bronze doubled while silver did not change."""
-    spark = pushed.sparkSession
 
     def send() -> dict[str, int]:
         jobs = (lambda: merge_if_newer(pushed, silver, RESULT_MERGE, now), lambda: bronze.append(pushed))
-        return run_together(spark, *jobs)[0]
+        return run_together(pushed.sparkSession, *jobs)[0]
 
     send()
     replay = send()
-    [raw], [merged] = run_together(spark, *(duplicate_stats(t.read(), RESULT_MERGE.keys).collect for t in (bronze, silver)))
+    tally = Tally()
+    raw, merged = (table.read().groupBy(*RESULT_MERGE.keys).count() for table in (bronze, silver))
     counts = {
-        "bronze_rows": raw.row_count,
-        "bronze_keys": raw.key_count,
-        "surplus_rows": raw.surplus_rows,
-        "silver_rows": merged.row_count,
-        "silver_repeated_keys": merged.repeated_keys,
-        "replay_inserted": replay["inserted"],
-        "replay_updated": replay["updated"],
+        "bronze_rows": tally.sum(raw, "count"),
+        "bronze_keys": tally.count(raw),
+        "surplus_rows": tally.sum(raw, "count - 1"),
+        "silver_rows": tally.sum(merged, "count"),
+        "silver_repeated_keys": tally.count(merged, "count > 1"),
+        "replay_inserted": F.lit(replay["inserted"]),
+        "replay_updated": F.lit(replay["updated"]),
     }
-    passed = "silver_repeated_keys + replay_inserted + replay_updated = 0 AND silver_rows = bronze_keys AS passed"
-    return local_rows(spark, [list(counts.values())], dict.fromkeys(counts, "bigint")).selectExpr("*", passed)
+    passed = F.expr("silver_repeated_keys + replay_inserted + replay_updated = 0 AND silver_rows = bronze_keys")
+    return tally.report(list(counts), [[n.cast("bigint") for n in counts.values()]]).withColumn("passed", passed)
 
 
 def encode_events(results: DataFrame, sent_at: str = "produced_at") -> DataFrame:
     """Add each result's message ``payload``: every field as a JSON string or null, then the send time."""
-    values = {
-        field.source: without_marks(field.column, ("", NULL_MARK)) if field.type == "string" else f"string({field.column})"
-        for field in RESULT_FIELDS
-    }
-    payload = json_object({**values, "event_timestamp": iso_seconds(sent_at)}, keep_nulls=True)
-    return results.selectExpr("*", f"{payload} AS payload")
+
+    def as_text(field: Field) -> Column:
+        value = F.col(field.column)
+        return without_marks(value, ("", NULL_MARK)) if field.type == "string" else value.cast("string")
+
+    values = {field.source: as_text(field) for field in RESULT_FIELDS}
+    values["event_timestamp"] = iso_seconds(F.col(sent_at))
+    return results.withColumn("payload", json_object(values, keep_nulls=True))

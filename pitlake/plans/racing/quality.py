@@ -1,30 +1,30 @@
 """The quality gate of the racing lakehouse. Each suite takes a function that reads a table by name."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from datetime import datetime
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitlake.functions.casts import parsed
-from pitlake.functions.sql import literal
-from pitlake.functions.times import age_in_days
+from pitlake.functions.columns import is_true
+from pitlake.functions.times import age_in_days, instant
 from pitlake.operators.checks import Check, check_tables, parse_checks
 from pitlake.operators.fields import parse_payload
 from pitlake.operators.frames import stacked
 from pitlake.operators.history import keys_without_one_current
 from pitlake.operators.joins import orphan_keys
 from pitlake.operators.monitoring import Balance, QualityError, Total, reconcile
-from pitlake.operators.rules import constraints, rule_metrics
+from pitlake.operators.rules import Rules, constraints, rule_metrics
 from pitlake.operators.tally import Tally
 from pitlake.plans.racing import silver
-from pitlake.plans.racing.gold import AGGREGATE_KEYS, DIMENSION_ENTITIES, IS_WIN
+from pitlake.plans.racing.gold import AGGREGATE_KEYS, DIMENSION_ENTITIES, IS_CURRENT, IS_WIN
 from pitlake.plans.racing.schemas import ENTITIES, ENTITY_IDS, RESULT_FIELDS, RESULT_IDS
+from pitlake.plans.racing.tables import Reader
 from pitlake.session import materialize, run_together
 from pitlake.sources.tables import StoredTable
 
-type Reader = Callable[[str], DataFrame]
-
 MAX_INPUT_AGE_DAYS = 14
 
 _TOTALS_ADD_UP = {"wins_within_races": "wins <= races_count", "wins_are_podiums": "podiums >= wins"}
@@ -59,15 +59,14 @@ def gold_checks() -> dict[str, list[Check]]:
     return parse_checks(files(__package__).joinpath("gold_checks.toml").read_text(encoding="utf-8"))
 
 
-def silver_rule_metrics(read: Reader, now: datetime) -> DataFrame:
-    """Count the rows that each silver rule checked and failed."""
-    reports = (
-        rule_metrics(
-            read(f"checked.{entity}"), {"drop": silver.rules(entity, now), "warn": silver.WARNINGS.get(entity, {})}
-        ).selectExpr(f"{literal(entity)} AS entity", "*")
-        for entity in ("results", *ENTITIES)
-    )
-    return stacked(reports)
+def silver_rule_metrics(read: Reader, rules: Mapping[str, Rules]) -> DataFrame:
+    """Count the rows that each entity's silver rules and warnings checked and failed."""
+
+    def metrics(entity: str) -> DataFrame:
+        by_action = {"drop": rules[entity], "warn": silver.WARNINGS.get(entity, {})}
+        return rule_metrics(read(f"checked.{entity}"), by_action).select(F.lit(entity).alias("entity"), "*")
+
+    return stacked(map(metrics, rules))
 
 
 def table_report(read: Reader) -> DataFrame:
@@ -84,36 +83,39 @@ def orphans(read: Reader) -> DataFrame:
 def consistency_report(read: Reader, now: datetime) -> DataFrame:
     """Check that fact keys have dimension rows, each driver has one current version, and results keep arriving."""
     tally, lacking = Tally(), orphans(read)
-    counts = {f"orphan_{key}": tally.count(lacking, f"key_column = {literal(key)}") for key in ENTITY_IDS.values()}
-    unsettled = keys_without_one_current(read("gold.dim_driver"), ["driver_id"], current="is_current = 1")
-    counts["one_current_version"] = tally.count(unsettled)
-    entries = ", ".join(f"struct('{name}' AS check_name, {n} AS observed, 0D AS allowed)" for name, n in counts.items())
-    freshness = read("bronze.results").selectExpr(
-        "'bronze_freshness' AS check_name",
-        f"{age_in_days('max(sent_at)', now)} AS observed",
-        f"{MAX_INPUT_AGE_DAYS} AS allowed",
-    )
-    findings = tally.select(f"inline(array({entries}))").unionByName(freshness)
-    return findings.selectExpr("*", "(observed <= allowed) IS TRUE AS passed")
-
-
-def _balances() -> list[Balance]:
+    unsettled = keys_without_one_current(read("gold.dim_driver"), ["driver_id"], current=IS_CURRENT)
+    counts = {f"orphan_{key}": tally.sum(lacking, F.col("key_column") == key) for key in ENTITY_IDS.values()}
+    counts["one_current_version"] = tally.sum(unsettled, "1")
+    counted = tally.report(["check_name", "observed", "allowed"], [(name, n, 0.0) for name, n in counts.items()])
+    age = age_in_days(F.max("sent_at"), now)
+    freshness = read("bronze.results").select(F.lit("bronze_freshness"), age, F.lit(MAX_INPUT_AGE_DAYS))
+    return counted.union(freshness).withColumn("passed", is_true(F.col("observed") <= F.col("allowed")))
+
+
+def _row_balances() -> list[Balance]:
+    """Every bronze row is kept or quarantined, and gold has the rows of silver."""
     balances = []
     for entity in ("results", *ENTITIES):
         kept = Total("kept.drivers" if entity == "drivers" else f"silver.{entity}")
         delivered = Total(f"bronze.{entity}", "IF(result_id IS NULL, count, 1)" if entity == "results" else "1")
         balances.append(Balance("split", entity, [kept, Total(f"quarantine.{entity}")], delivered))
         if entity not in ("results", "drivers"):
-            with_id = Total(delivered.table, f"int({parsed(ENTITY_IDS[entity], 'bigint')} IS NOT NULL)")
+            with_id = Total(delivered.table, parsed(F.col(ENTITY_IDS[entity]), "bigint").isNotNull())
             balances.append(Balance("valid_keys", entity, [kept], with_id, at_most=True))
     for table, entity in {"fact_results": "results", **DIMENSION_ENTITIES}.items():
         balances.append(Balance("gold_rows", table, [Total(f"gold.{table}")], Total(f"silver.{entity}")))
-    for table in AGGREGATE_KEYS:
-        for name, summed, in_fact in (("points", "points_sum", "points"), ("wins", "wins", f"int({IS_WIN})")):
-            balances.append(Balance(name, table, [Total(f"gold.{table}", summed)], Total("gold.fact_results", in_fact)))
     return balances
 
 
+def _measure_balances() -> list[Balance]:
+    """Each aggregate holds the points and wins of the fact."""
+    return [
+        Balance(name, table, [Total(f"gold.{table}", summed)], Total("gold.fact_results", in_fact))
+        for table in AGGREGATE_KEYS
+        for name, summed, in_fact in (("points", "points_sum", "points"), ("wins", "wins", IS_WIN))
+    ]
+
+
 def reconciliation_report(read: Reader) -> DataFrame:
     """Prove that no rows, points or wins were lost or doubled between the layers.
 
@@ -125,29 +127,33 @@ def reconciliation_report(read: Reader) -> DataFrame:
             return parse_payload(read(name), "raw_json", RESULT_FIELDS[:1]).groupBy("result_id").count()
         return read(name)
 
-    return reconcile(read_for_counting, _balances())
+    return reconcile(read_for_counting, [*_row_balances(), *_measure_balances()])
 
 
 def run_gate(read: Reader, report_table: StoredTable, now: datetime) -> DataFrame:
     """Run every check of every suite, side by side, store the combined report and return it."""
-    tables, consistency, reconciliation = run_together(
-        report_table.spark,
-        lambda: materialize(table_report(read)),
-        lambda: materialize(consistency_report(read, now)),
-        lambda: materialize(reconciliation_report(read)),
-    )
-    suites = [
-        tables.selectExpr("'tables' AS suite", "* EXCEPT (failures)", "double(failures) AS observed", "0D AS expected"),
-        consistency.selectExpr("'consistency' AS suite", "'error' AS severity", "* EXCEPT (allowed)", "allowed AS expected"),
-        reconciliation.selectExpr("'reconciliation' AS suite", "'error' AS severity", "*"),
-    ]
-    return report_table.replace(stacked(suites).selectExpr("*", f"{literal(now)} AS checked_at").coalesce(1))
+
+    def tables() -> DataFrame:
+        counted = table_report(read).withColumns({"observed": F.col("failures").cast("double"), "expected": F.lit(0.0)})
+        return materialize(counted.drop("failures"))
+
+    def consistency() -> DataFrame:
+        return materialize(consistency_report(read, now).withColumnRenamed("allowed", "expected"))
+
+    def reconciliation() -> DataFrame:
+        return materialize(reconciliation_report(read))
+
+    suites = {"tables": tables, "consistency": consistency, "reconciliation": reconciliation}
+    reports = zip(suites, run_together(report_table.spark, *suites.values()), strict=True)
+    combined = stacked(report.select(F.lit(suite).alias("suite"), "*") for suite, report in reports)
+    stamped = combined.fillna({"severity": "error"}).withColumn("checked_at", instant(now))
+    return report_table.replace(stamped.coalesce(1)).read()
 
 
 def failed_checks(report: DataFrame) -> list[str]:
     """Name the checks of a gate's report that failed with severity error."""
-    names = report.where("NOT passed AND severity = 'error'").selectExpr("concat_ws('.', suite, table_name, check_name)")
-    return sorted(name for [name] in names.collect())
+    failed = report.where("NOT passed AND severity = 'error'")
+    return sorted(name for [name] in failed.select(F.concat_ws(".", "suite", "table_name", "check_name")).collect())
 
 
 def require_pass(report: DataFrame) -> None:

@@ -9,13 +9,16 @@ from datetime import UTC, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import literal
+from pitlake.functions.columns import column
 from pitlake.functions.times import within
+from pitlake.lakehouse import Lakehouse
 from pitlake.operators.checks import flag_rows
 from pitlake.operators.frames import stacked
-from pitlake.operators.monitoring import gate_verdicts
+from pitlake.operators.monitoring import duplicate_stats, gate_verdicts
 from pitlake.operators.policies import audit_visibility, masked_rows, visible_rows
+from pitlake.operators.rules import Rules
 from pitlake.plans import AS_OF
 from pitlake.plans.maintenance.publishing import publish_checked
 from pitlake.plans.maintenance.volumes import log_volume
@@ -23,10 +26,9 @@ from pitlake.plans.racing import inputs, loads, pushed, quality, reports, silver
 from pitlake.plans.racing.gold import DIMENSION_ENTITIES, GOLD_TABLES
 from pitlake.plans.racing.governance import TEAM_ACCESS, publish_secured_views
 from pitlake.plans.racing.refresh import GATE_REPORT, VOLUME_LOG
-from pitlake.plans.racing.schemas import ENTITIES, ENTITY_IDS, ENTITY_LABELS, RESULT_COLUMNS
+from pitlake.plans.racing.schemas import ENTITIES, ENTITY_IDS, ENTITY_LABELS, MESSAGE_KEY, RESULT_COLUMNS
 from pitlake.plans.racing.tables import RacingTables
 from pitlake.session import materialize, run_together
-from pitlake.sources.lakehouse import Lakehouse
 from pitlake.sources.tables import StoredTable
 from pitlake.streaming.ingest import ingest_passing
 
@@ -49,8 +51,17 @@ def _star(spark: SparkSession, data_dir: str, now: datetime, *also_pinned: str)
 
 
 def _gold(spark: SparkSession, data_dir: str, now: datetime, *names: str) -> list[DataFrame]:
-    tables = _star(spark, data_dir, now, *(["silver.drivers"] if "dim_driver" in names else []))
-    return [tables.read(f"gold.{name}") for name in names]
+    """The named gold tables, and of the driver dimension only the current versions."""
+    tables = _star(spark, data_dir, now)
+    return [tables.current_drivers() if name == "dim_driver" else tables.read(f"gold.{name}") for name in names]
+
+
+def _star_for_checks(spark: SparkSession, data_dir: str, now: datetime) -> RacingTables:
+    """Checks read the judged results, the fact and the drivers many times over."""
+    tables = RacingTables.from_folder(spark, data_dir, now)
+    jobs = (lambda: tables.pin("checked.results").pin("gold.fact_results"), lambda: tables.pin("silver.drivers"))
+    run_together(spark, *jobs)
+    return tables
 
 
 def silver_circuits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -68,15 +79,29 @@ def silver_races(spark: SparkSession, data_dir: str, output: str | None = None,
     return _stored(RacingTables.from_folder(spark, data_dir, now), Lakehouse(spark, output), "silver.races")
 
 
-def silver_results(spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF) -> DataFrame:
+def silver_results(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rules: Rules = silver.RESULT_RULES,
+    now: datetime = AS_OF,
+) -> DataFrame:
     """Each result's newest message, typed, if it meets the rules and belongs to a known race."""
-    return _stored(RacingTables.from_folder(spark, data_dir, now), Lakehouse(spark, output), "silver.results")
+    tables = RacingTables.from_folder(spark, data_dir, now, results=rules)
+    return _stored(tables, Lakehouse(spark, output), "silver.results")
 
 
-def quarantine_results(spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF) -> DataFrame:
+def quarantine_results(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rules: Rules = silver.RESULT_RULES,
+    now: datetime = AS_OF,
+) -> DataFrame:
     """The result messages that silver rejects, with their text and the rules they break."""
-    stored = _stored(RacingTables.from_folder(spark, data_dir, now), Lakehouse(spark, output), "quarantine.results")
-    return stored.select("msg_partition", "msg_offset", "result_id", "race_id", "raw_json", "failed_rules")
+    tables = RacingTables.from_folder(spark, data_dir, now, results=rules)
+    stored = _stored(tables, Lakehouse(spark, output), "quarantine.results")
+    return stored.select(*MESSAGE_KEY, "result_id", "race_id", "raw_json", "failed_rules")
 
 
 def quarantine_reference_rows(
@@ -86,10 +111,10 @@ def quarantine_reference_rows(
     tables = RacingTables.from_folder(spark, data_dir, now)
     tables.store(Lakehouse(spark, output), *(f"quarantine.{entity}" for entity in ENTITIES))
     return stacked(
-        tables.read(f"quarantine.{entity}").selectExpr(
-            f"{literal(entity)} AS entity",
-            f"delivered.{ENTITY_IDS[entity]} AS raw_id",
-            f"{ENTITY_LABELS[entity]} AS label",
+        tables.read(f"quarantine.{entity}").select(
+            F.lit(entity).alias("entity"),
+            column("delivered", ENTITY_IDS[entity]).alias("raw_id"),
+            column(ENTITY_LABELS[entity]).alias("label"),
             "source_file",
             "failed_rules",
         )
@@ -99,7 +124,8 @@ def quarantine_reference_rows(
 
 def expectation_metrics(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """For every silver rule, the rows it checked and the rows that broke it."""
-    return quality.silver_rule_metrics(RacingTables.from_folder(spark, data_dir, now).read, now)
+    tables = RacingTables.from_folder(spark, data_dir, now)
+    return quality.silver_rule_metrics(tables.read, tables.rules)
 
 
 def strict_typing_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -115,7 +141,7 @@ def contract_ingest_results(
     lake = Lakehouse(spark, output)
     accepted, skipped = lake.table("bronze.accepted_results"), lake.table("quarantine.skipped_results")
     log.info("%s", loads.ingest_by_contract(inputs.messages(spark, data_dir), accepted, skipped, now))
-    return stacked([accepted.read(), skipped.read()]).selectExpr("msg_partition", "msg_offset", "skip_reason", *RESULT_COLUMNS)
+    return stacked([accepted.read(), skipped.read()]).select(*MESSAGE_KEY, "skip_reason", *RESULT_COLUMNS)
 
 
 def stream_prepared_drivers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -135,7 +161,7 @@ def _merge_in_loads(
 ) -> DataFrame:
     target, rejected = lake.table(f"silver.{name}"), lake.table(f"quarantine.{name}")
     for start, end in pairwise([None, *cutoffs, None]):
-        merge(messages.where(within("sent_at", start, end)), target, rejected)
+        merge(messages.where(within(F.col("sent_at"), start, end)), target, rejected)
     return target.read()
 
 
@@ -166,7 +192,7 @@ def merge_driver_snapshots(
     bronze = inputs.raw_entity(spark, data_dir, "drivers").read()
     history = Lakehouse(spark, output).table("silver.driver_numbers")
     for clock in earlier:
-        loads.merge_driver_snapshot(bronze.where(within("ingested_at", None, clock)), history, clock)
+        loads.merge_driver_snapshot(bronze.where(within(F.col("ingested_at"), None, clock)), history, clock)
     loads.merge_driver_snapshot(bronze, history, now)
     return history.read()
 
@@ -176,6 +202,11 @@ def latest_pushed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return pushed.latest_results(inputs.pushed_results(spark, data_dir).read_spread("result_id"))
 
 
+def pushed_duplicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows were pushed, for how many results, and how many of them are surplus copies."""
+    return duplicate_stats(inputs.pushed_results(spark, data_dir).read(), pushed.RESULT_MERGE.keys)
+
+
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery of pushed results, how many results its merge inserts, updates and leaves alone."""
     return pushed.merge_metrics(inputs.pushed_results(spark, data_dir).read_spread("result_id"))
@@ -184,18 +215,20 @@ def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def idempotency_checks(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Prove on scratch tables that sending all results twice doubles bronze and leaves silver as it was."""
     lake = Lakehouse(spark)
-    results = inputs.pushed_results(spark, data_dir).read()
-    return pushed.prove_idempotent(results, lake.table("bronze.pushed_results"), lake.table("silver.pushed_results"), now)
+    bronze, merged = lake.table("bronze.pushed_results"), lake.table("silver.pushed_results")
+    return pushed.prove_idempotent(inputs.pushed_results(spark, data_dir).read_spread("result_id"), bronze, merged, now)
 
 
 def encode_result_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn every pushed result into a JSON message and append it to the folder ``outgoing``."""
-    events = pushed.encode_events(inputs.pushed_results(spark, data_dir).read_spread("produced_at"))
+    events = pushed.encode_events(inputs.pushed_results(spark, data_dir).read_spread("result_id"))
     events.select("payload").write.mode("append").text(f"{Lakehouse(spark, output).root}/outgoing")
     return events.select("result_id", "produced_at", "payload")
 
 
-def gold_fact_results(spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF) -> DataFrame:
+def gold_fact_results(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
     """The fact table of race results. Its row count goes to the volume log."""
     lake = Lakehouse(spark, output)
     fact = _stored(_star(spark, data_dir, now), lake, "gold.fact_results")
@@ -208,10 +241,10 @@ def gold_dimensions(spark: SparkSession, data_dir: str, output: str | None = Non
     tables = RacingTables.from_folder(spark, data_dir, now)
     tables.store(Lakehouse(spark, output), *(f"gold.{name}" for name in DIMENSION_ENTITIES))
     return stacked(
-        tables.read(f"gold.{name}").selectExpr(
-            f"{literal(name)} AS table_name",
-            f"{ENTITY_IDS[entity]} AS member_id",
-            f"{ENTITY_LABELS[entity]} AS label",
+        tables.read(f"gold.{name}").select(
+            F.lit(name).alias("table_name"),
+            column(ENTITY_IDS[entity]).alias("member_id"),
+            column(ENTITY_LABELS[entity]).alias("label"),
             *(("valid_from", "valid_to", "is_current") if entity == "drivers" else ()),
         )
         for name, entity in DIMENSION_ENTITIES.items()
@@ -225,12 +258,16 @@ def agg_constructor_season(
     return _stored(_star(spark, data_dir, now), Lakehouse(spark, output), "gold.agg_constructor_season")
 
 
-def agg_driver_season(spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF) -> DataFrame:
+def agg_driver_season(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
     """Each driver's races, wins, podiums, points and summed places per season."""
     return _stored(_star(spark, data_dir, now), Lakehouse(spark, output), "gold.agg_driver_season")
 
 
-def agg_driver_circuit(spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF) -> DataFrame:
+def agg_driver_circuit(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
     """Each driver's races, wins, podiums, points and summed places per circuit."""
     return _stored(_star(spark, data_dir, now), Lakehouse(spark, output), "gold.agg_driver_circuit")
 
@@ -266,25 +303,28 @@ def start_vs_finish(spark: SparkSession, data_dir: str, min_races: int = 5, now:
     return reports.start_vs_finish(*_gold(spark, data_dir, now, "fact_results", "dim_circuit", "dim_driver"), min_races)
 
 
-def _weather_requests(tables: RacingTables) -> DataFrame:
+def weather_request_list(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The day and coordinates of each recent race, for which the weather service is to be asked."""
+    tables = RacingTables.from_folder(spark, data_dir, now)
     return weather.weather_requests(tables.read("silver.races"), tables.read("silver.circuits"))
 
 
 def race_day_rain(spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF) -> DataFrame:
     """Store the list of weather requests, and find each requested race's mean daytime rain in the replies."""
-    table = Lakehouse(spark, output).table("silver.weather_requests")
-    requests = table.replace(_weather_requests(RacingTables.from_folder(spark, data_dir, now)))
-    return weather.race_day_rain(inputs.weather_replies(spark, data_dir).read(), requests)
+    requests = Lakehouse(spark, output).table("silver.weather_requests")
+    requests.replace(weather_request_list(spark, data_dir, now))
+    return weather.race_day_rain(inputs.weather_replies(spark, data_dir).read(), requests.read())
 
 
 def wet_dry_driver_stats(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
     """Each driver's places gained and finishing rate in wet and in dry races."""
-    tables = RacingTables.from_folder(spark, data_dir, now)
-    rain = weather.race_day_rain(inputs.weather_replies(spark, data_dir).read(), _weather_requests(tables))
-    stats = weather.wet_dry_stats(latest_pushed_results(spark, data_dir), rain, tables.read("silver.drivers"))
-    return Lakehouse(spark, output).table("gold.wet_dry_driver_stats").replace(stats)
+    replies = inputs.weather_replies(spark, data_dir).read()
+    rain = weather.race_day_rain(replies, weather_request_list(spark, data_dir, now))
+    drivers = RacingTables.from_folder(spark, data_dir, now).current_drivers()
+    stats = weather.wet_dry_stats(latest_pushed_results(spark, data_dir), rain, drivers)
+    return Lakehouse(spark, output).table("gold.wet_dry_driver_stats").replace(stats).read()
 
 
 def wet_weather_driver_groups(
@@ -296,13 +336,6 @@ def wet_weather_driver_groups(
     return spark.table("wet_weather_driver_groups")
 
 
-def _star_for_checks(spark: SparkSession, data_dir: str, now: datetime) -> RacingTables:
-    """Checks read the fact and the drivers many times over."""
-    tables = RacingTables.from_folder(spark, data_dir, now)
-    run_together(spark, lambda: tables.pin("checked.results").pin("gold.fact_results"), lambda: tables.pin("silver.drivers"))
-    return tables
-
-
 def check_gold_tables(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The failures of each declared completeness, uniqueness and range check of the gold tables."""
     return quality.table_report(_star_for_checks(spark, data_dir, now).read)
@@ -315,7 +348,10 @@ def check_gold_consistency(spark: SparkSession, data_dir: str, now: datetime = A
 
 def orphan_fact_keys(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The fact's foreign key values that their dimension lacks."""
-    return quality.orphans(_star(spark, data_dir, now, "silver.drivers").read)
+    tables = _star(spark, data_dir, now)
+    # Only the ids matter here, and every kept driver row has a version.
+    tables.provide("gold.dim_driver", tables.read("kept.drivers"))
+    return quality.orphans(tables.read)
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -323,7 +359,9 @@ def reconcile_layers(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return quality.reconciliation_report(_star_for_checks(spark, data_dir, now).read)
 
 
-def gold_quality_gate(spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF) -> DataFrame:
+def gold_quality_gate(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
     """Run all checks, store their report, and give a verdict per suite and overall."""
     report_table = Lakehouse(spark, output).table(GATE_REPORT)
     return gate_verdicts(quality.run_gate(_star_for_checks(spark, data_dir, now).read, report_table, now))
@@ -336,8 +374,8 @@ def flag_fact_rows(spark: SparkSession, data_dir: str, output: str | None = None
     lake = Lakehouse(spark, output)
     halves = run_together(
         spark,
-        lambda: lake.table("gold.valid_results").replace(flagged.where("is_valid")),
-        lambda: lake.table("quarantine.invalid_results").replace(flagged.where("NOT is_valid")),
+        lambda: lake.table("gold.valid_results").replace(flagged.where("is_valid")).read(),
+        lambda: lake.table("quarantine.invalid_results").replace(flagged.where("NOT is_valid")).read(),
     )
     return stacked(halves).select("result_id", "race_id", "driver_id", "errors", "is_valid")
 

@@ -6,15 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from pitlake.lakehouse import Lakehouse
 from pitlake.operators.tally import Tally
 from pitlake.plans.maintenance.volumes import log_volume
 from pitlake.plans.racing.gold import AGGREGATE_KEYS, DIMENSION_ENTITIES, GOLD_TABLES
 from pitlake.plans.racing.quality import failed_checks, run_gate
 from pitlake.plans.racing.schemas import ENTITIES, ENTITY_COLUMNS
-from pitlake.plans.racing.silver import DRIVER_HISTORY, prepared_drivers
+from pitlake.plans.racing.silver import DRIVER_HISTORY, default_rules, prepared_drivers
 from pitlake.plans.racing.tables import RacingTables
 from pitlake.session import run_together
-from pitlake.sources.lakehouse import Lakehouse
 from pitlake.sources.messages import MessageSource
 from pitlake.streaming.ingest import ingest_messages, ingest_raw_csv, ingest_stamped_csv
 from pitlake.streaming.merges import stream_history
@@ -54,7 +54,7 @@ def refresh_lakehouse(
     """
     spark = lake.spark
     ingest_csv = ingest_stamped_csv if stamped_files else ingest_raw_csv
-    tables = RacingTables(spark, lambda entity: lake.stream_table(f"bronze.{entity}").read(), now)
+    tables = RacingTables(spark, lambda entity: lake.stream_table(f"bronze.{entity}").read(), default_rules(now))
 
     def refresh_dimension(dimension: str) -> None:
         entity = DIMENSION_ENTITIES[dimension]
@@ -71,15 +71,14 @@ def refresh_lakehouse(
     def ingest_results() -> None:
         ingest_messages(messages.stream(spark).where("topic = 'results'"), lake.stream_table("bronze.results"), now)
 
+    def refresh_aggregates() -> None:
+        tables.pin("gold.season_results").store(lake, *(f"gold.{name}" for name in AGGREGATE_KEYS))
+
     def refresh_facts() -> None:
         run_together(spark, ingest_results, partial(refresh_dimension, "dim_race"))
         tables.pin("checked.results").store(lake, "silver.results", "quarantine.results")
         fact = tables.store(lake, "gold.fact_results").read("gold.fact_results")
-        run_together(
-            spark,
-            partial(tables.store, lake, *(f"gold.{name}" for name in AGGREGATE_KEYS)),
-            partial(log_volume, lake.table(VOLUME_LOG), "fact_results", fact, now),
-        )
+        run_together(spark, refresh_aggregates, partial(log_volume, lake.table(VOLUME_LOG), "fact_results", fact, now))
 
     others = (partial(refresh_dimension, name) for name in DIMENSION_ENTITIES if name != "dim_race")
     run_together(spark, refresh_facts, *others)
@@ -90,9 +89,5 @@ def refresh_lakehouse(
 def table_counts(lake: Lakehouse) -> DataFrame:
     """Count the rows of every table that a refresh stores."""
     tally = Tally()
-    entries = ", ".join(
-        f"struct('{layer}' AS layer, '{table}' AS table_name, {tally.count(lake.read(f'{layer}.{table}'))} AS row_count)"
-        for layer, tables in LAYERS.items()
-        for table in tables
-    )
-    return tally.select(f"inline(array({entries}))")
+    lines = [(layer, name, tally.count(lake.read(f"{layer}.{name}"))) for layer in LAYERS for name in LAYERS[layer]]
+    return tally.report(["layer", "table_name", "row_count"], lines)

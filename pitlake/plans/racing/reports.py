@@ -1,24 +1,36 @@
-"""Dashboard datasets over the star schema. Drivers are shown under their current name in every season."""
+"""Dashboard datasets over the star schema.
 
-from pyspark.sql import DataFrame
+``drivers`` are the current versions of the driver dimension: a driver is shown under today's name in every season.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs
 from pitlake.operators.joins import attach
 from pitlake.operators.ranking import top_n
 from pitlake.operators.windows import with_rank, with_running_total, with_share
-from pitlake.plans.racing.gold import IS_PODIUM, IS_WIN
+from pitlake.plans.racing.gold import IS_CURRENT, IS_PODIUM, IS_WIN
 from pitlake.session import materialize
 
 
-def _with_driver(rows: DataFrame, dim_driver: DataFrame, name: str = "concat_ws(' ', forename, surname)") -> DataFrame:
-    current = dim_driver.where("is_current = 1").selectExpr("driver_id", "driver_code", f"{name} AS driver_name")
-    return attach(rows, current, ["driver_id"])
+def _with_driver(rows: DataFrame, drivers: DataFrame, name: Column | None = None) -> DataFrame:
+    name = F.concat_ws(" ", "forename", "surname") if name is None else name
+    return attach(rows, drivers.select("driver_id", "driver_code", name.alias("driver_name")), ["driver_id"])
 
 
-def driver_standings(seasons: DataFrame, dim_driver: DataFrame) -> DataFrame:
+def driver_standings(seasons: DataFrame, drivers: DataFrame) -> DataFrame:
     """Rank each season's known drivers by points, then wins. An incomplete name is shown as null."""
-    named = _with_driver(seasons, dim_driver, "concat(forename, ' ', surname)").selectExpr(
-        "driver_id", "season_year", "driver_code", "driver_name", "points_sum AS points", "wins", "podiums", "races_count"
+    named = _with_driver(seasons, drivers, F.concat("forename", F.lit(" "), "surname")).select(
+        "driver_id",
+        "season_year",
+        "driver_code",
+        "driver_name",
+        F.col("points_sum").alias("points"),
+        "wins",
+        "podiums",
+        "races_count",
     )
     return with_rank(materialize(named), ["season_year"], ["points", "wins"], "standing")
 
@@ -34,42 +46,76 @@ def constructor_standings(seasons: DataFrame, dim_constructor: DataFrame) -> Dat
 def top_constructors(seasons: DataFrame, dim_constructor: DataFrame, n: int = 10) -> DataFrame:
     """List the ``n`` known teams with the most wins over all seasons."""
     careers = seasons.groupBy("constructor_id").agg(
-        *exprs("count(*) AS seasons", "sum(wins) AS wins", "sum(podiums) AS podiums", "sum(points_sum) AS points")
+        F.count("*").alias("seasons"),
+        F.sum("wins").alias("wins"),
+        F.sum("podiums").alias("podiums"),
+        F.sum("points_sum").alias("points"),
     )
-    names = dim_constructor.groupBy("constructor_id").agg(*exprs("min(constructor_name) AS constructor_name"))
-    return top_n(names.join(careers, "constructor_id"), "wins DESC, points DESC, constructor_id", n)
+    names = dim_constructor.groupBy("constructor_id").agg(F.min("constructor_name").alias("constructor_name"))
+    return top_n(names.join(careers, "constructor_id"), [F.desc("wins"), F.desc("points"), "constructor_id"], n)
 
 
-def circuit_driver_stats(circuit_totals: DataFrame, dim_circuit: DataFrame, dim_driver: DataFrame) -> DataFrame:
+def circuit_driver_stats(circuit_totals: DataFrame, dim_circuit: DataFrame, drivers: DataFrame) -> DataFrame:
     """Label each driver's totals at each circuit with the driver's name and the circuit's location."""
-    return attach(_with_driver(circuit_totals, dim_driver), dim_circuit, ["circuit_id"]).selectExpr(
-        *("driver_id", "circuit_id", "driver_code", "driver_name"),
-        *("circuit_ref", "circuit_name", "country", "locality", "lat", "lng", "alt"),
-        *("races_count", "wins", "podiums", "points_sum AS points", "grid_position_sum", "position_order_sum"),
-    )
+    labels = ["driver_id", "circuit_id", "driver_code", "driver_name"]
+    location = ["circuit_ref", "circuit_name", "country", "locality", "lat", "lng", "alt"]
+    measures = ["races_count", "wins", "podiums", "points_sum AS points", "grid_position_sum", "position_order_sum"]
+    labelled = attach(_with_driver(circuit_totals, drivers), dim_circuit, ["circuit_id"])
+    return labelled.selectExpr(*labels, *location, *measures)
 
 
 def race_results(
-    fact: DataFrame, dim_race: DataFrame, dim_circuit: DataFrame, dim_constructor: DataFrame, dim_driver: DataFrame
+    fact: DataFrame, dim_race: DataFrame, dim_circuit: DataFrame, dim_constructor: DataFrame, drivers: DataFrame
 ) -> DataFrame:
     """Show every result with its four dimensions and the driver's points so far in the season."""
-    joined = attach(attach(fact, dim_circuit, ["circuit_id"]), dim_constructor, ["constructor_id"])
-    results = _with_driver(attach(joined, dim_race, ["race_id"]), dim_driver).selectExpr(
-        *("result_id", "driver_id", "season_year", "season_round", "race_name", "race_date"),
-        *("driver_code", "driver_name", "constructor_name", "circuit_id", "circuit_name", "country"),
-        *("grid", "position_order", "points"),
-        f"IF({IS_WIN}, 1, 0) AS is_win",
-        f"IF({IS_PODIUM}, 1, 0) AS is_podium",
-        "grid - position_order AS positions_gained",
+    # The two large dimensions come first, so that the labels of the small ones are not shuffled along.
+    joined = _with_driver(attach(fact, dim_race, ["race_id"]), drivers)
+    results = attach(attach(joined, dim_circuit, ["circuit_id"]), dim_constructor, ["constructor_id"]).select(
+        "result_id",
+        "driver_id",
+        "season_year",
+        "season_round",
+        "race_name",
+        "race_date",
+        "driver_code",
+        "driver_name",
+        "constructor_name",
+        "circuit_id",
+        "circuit_name",
+        "country",
+        "grid",
+        "position_order",
+        "points",
+        F.when(F.expr(IS_WIN), 1).otherwise(0).alias("is_win"),
+        F.when(F.expr(IS_PODIUM), 1).otherwise(0).alias("is_podium"),
+        (F.col("grid") - F.col("position_order")).alias("positions_gained"),
     )
     season = ["driver_id", "season_year"]
     return with_running_total(materialize(results), season, "season_round", "points", "cumulative_points")
 
 
-def start_vs_finish(fact: DataFrame, dim_circuit: DataFrame, dim_driver: DataFrame, min_races: int = 5) -> DataFrame:
+def start_vs_finish(fact: DataFrame, dim_circuit: DataFrame, drivers: DataFrame, min_races: int = 5) -> DataFrame:
     """Compare mean starting and finishing places per driver and circuit. Labels form the groups: namesakes merge."""
-    labelled = _with_driver(attach(fact, dim_circuit, ["circuit_id"]), dim_driver)
+    labelled = attach(_with_driver(fact, drivers), dim_circuit, ["circuit_id"])
     means = labelled.groupBy("driver_code", "driver_name", "country", "circuit_name").agg(
-        *exprs("count(*) AS races_count", "avg(grid) AS avg_grid", "avg(position_order) AS avg_finish")
+        F.count("*").alias("races_count"), F.avg("grid").alias("avg_grid"), F.avg("position_order").alias("avg_finish")
     )
-    return means.where(f"races_count >= {min_races:d}")
+    return means.where(F.col("races_count") >= min_races)
+
+
+# Each dataset with the gold tables that it takes, in order.
+DATASETS = {
+    "driver_standings": (driver_standings, ["agg_driver_season", "dim_driver"]),
+    "constructor_standings": (constructor_standings, ["agg_constructor_season", "dim_constructor"]),
+    "top_constructors": (top_constructors, ["agg_constructor_season", "dim_constructor"]),
+    "circuit_driver_stats": (circuit_driver_stats, ["agg_driver_circuit", "dim_circuit", "dim_driver"]),
+    "race_results": (race_results, ["fact_results", "dim_race", "dim_circuit", "dim_constructor", "dim_driver"]),
+    "start_vs_finish": (start_vs_finish, ["fact_results", "dim_circuit", "dim_driver"]),
+}
+
+
+def dataset(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+    """Compute one of the ``DATASETS`` from the stored gold tables of a refreshed lakehouse."""
+    report, names = DATASETS[name]
+    tables = {table: read(f"gold.{table}") for table in names}
+    return report(*(rows.where(IS_CURRENT) if table == "dim_driver" else rows for table, rows in tables.items()))

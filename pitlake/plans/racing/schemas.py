@@ -73,8 +73,9 @@ RESULT_FIELDS = (
 )
 RESULT_COLUMNS = tuple(field.column for field in RESULT_FIELDS)
 RESULT_IDS = RESULT_COLUMNS[:4]
-# From the oldest to the newest message about a result.
-MESSAGE_ORDER = ("sent_at", "msg_partition", "msg_offset")
+# What identifies a message within its topic, and the order from the oldest to the newest message about a result.
+MESSAGE_KEY = ("msg_partition", "msg_offset")
+MESSAGE_ORDER = ("sent_at", *MESSAGE_KEY)
 
 
 def result_fields(*columns: str) -> list[Field]:

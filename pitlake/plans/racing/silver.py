@@ -3,14 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import all_of
+from pitlake.functions.columns import is_true, struct_of
 from pitlake.operators.fields import parse_payload, safe_cast
-from pitlake.operators.frames import with_values
 from pitlake.operators.history import HistoryRule
 from pitlake.operators.joins import flag_parent_exists
 from pitlake.operators.ranking import latest_keeping_null_keys
-from pitlake.operators.rules import Rules, passing
+from pitlake.operators.rules import Rules, failing, passing
 from pitlake.plans.racing.schemas import ENTITY_COLUMNS, MESSAGE_ORDER, result_fields
 from pitlake.sources.files import LINEAGE
 
@@ -19,7 +19,15 @@ FIRST_SEASON = 1950
 SILVER_RESULT_FIELDS = result_fields(
     "grid", "finish_position", "position_order", "points", "laps", "time_ms", "fastest_lap_speed"
 )
-DRIVER_ATTRIBUTES = ("driver_ref", "driver_number", "driver_code", "forename", "surname", "date_of_birth", "nationality")
+DRIVER_ATTRIBUTES = (
+    "driver_ref",
+    "driver_number",
+    "driver_code",
+    "forename",
+    "surname",
+    "date_of_birth",
+    "nationality",
+)
 DRIVER_HISTORY = HistoryRule(["driver_id"], DRIVER_ATTRIBUTES, sequence="ingested_at", valid_at="ingested_at")
 
 
@@ -42,9 +50,10 @@ DRIVER_RULES = _present("driver_id")
 WARNINGS = {"circuits": {"valid_coordinates": "abs(lat) <= 90 AND abs(lng) <= 180"}}
 
 
-def rules(entity: str, now: datetime) -> Rules:
-    """The rules that a row of the entity must meet to enter silver."""
+def default_rules(now: datetime) -> dict[str, Rules]:
+    """The rules that a row of each entity must meet to enter silver."""
     return {
+        "results": RESULT_RULES,
         "circuits": _present("circuit_id"),
         "constructors": {**_present("constructor_id"), "valid_name": "constructor_name IS NOT NULL"},
         "drivers": DRIVER_RULES,
@@ -54,8 +63,7 @@ def rules(entity: str, now: datetime) -> Rules:
             "valid_round": "season_round >= 1",
             "valid_date": "race_date IS NOT NULL",
         },
-        "results": RESULT_RULES,
-    }[entity]
+    }
 
 
 def typed_entity(bronze: DataFrame, entity: str) -> DataFrame:
@@ -64,28 +72,37 @@ def typed_entity(bronze: DataFrame, entity: str) -> DataFrame:
     return typed.withColumnRenamed("dob", "date_of_birth") if entity == "drivers" else typed
 
 
-def kept_rows(checked: DataFrame, entity: str, entity_rules: Rules) -> DataFrame:
-    """Keep the checked rows that meet the rules, in silver's columns, with one flag per warning."""
-    kept = passing(checked, entity_rules)
-    if entity == "results":
-        return kept.selectExpr(*(field.column for field in SILVER_RESULT_FIELDS), "sent_at")
-    flags = (f"({condition}) IS TRUE AS {name}" for name, condition in WARNINGS.get(entity, {}).items())
-    columns = ("driver_id", *DRIVER_ATTRIBUTES) if entity == "drivers" else ENTITY_COLUMNS[entity]
-    return kept.selectExpr(*columns, *flags, *LINEAGE)
-
+def entity_candidates(bronze: DataFrame, entity: str) -> DataFrame:
+    """Type an entity's rows, keeping the cells as ``delivered`` so that quarantine can show what was wrong."""
+    return typed_entity(bronze.withColumn("delivered", struct_of(ENTITY_COLUMNS[entity])), entity)
 
-def prepared_drivers(bronze: DataFrame) -> DataFrame:
-    """The typed driver rows with an id, in a batch or a stream: the observations behind the driver history."""
-    return kept_rows(typed_entity(bronze, "drivers"), "drivers", DRIVER_RULES)
 
-
-def result_candidates(messages: DataFrame, races: DataFrame, result_rules: Rules = RESULT_RULES) -> DataFrame:
+def result_candidates(messages: DataFrame, races: DataFrame) -> DataFrame:
     """Parse messages and keep each result's newest one, plus every message without a result id.
 
-    The rules are applied to these rows, so a bad correction hides a good original. Only rows that break a rule keep
-    their ``raw_json``, which spares the shuffle nearly all of the text.
+    The rules are applied to these rows, so a bad correction hides a good original. The payload text stays behind and
+    is never shuffled with them.
     """
     parsed = parse_payload(messages.select(*MESSAGE_ORDER, "raw_json"), "raw_json", SILVER_RESULT_FIELDS)
-    flagged = flag_parent_exists(parsed, races, "race_id", "race_exists")
-    light = with_values(flagged, {"raw_json": f"IF({all_of(result_rules.values())}, NULL, raw_json)"})
-    return latest_keeping_null_keys(light, "result_id", MESSAGE_ORDER)
+    newest = latest_keeping_null_keys(parsed, "result_id", MESSAGE_ORDER)
+    return flag_parent_exists(newest, races, "race_id", "race_exists")
+
+
+def rejected_results(candidates: DataFrame, messages: DataFrame, rules: Rules) -> DataFrame:
+    """The candidates that break a rule, with their ``failed_rules`` and, fetched from bronze, their ``raw_json``."""
+    return failing(candidates, rules).join(messages.select(*MESSAGE_ORDER, "raw_json"), list(MESSAGE_ORDER))
+
+
+def kept_rows(candidates: DataFrame, entity: str, rules: Rules) -> DataFrame:
+    """Keep the candidates that meet the rules, in silver's columns, with one flag per warning."""
+    kept = passing(candidates, rules)
+    if entity == "results":
+        return kept.select(*(field.column for field in SILVER_RESULT_FIELDS), "sent_at")
+    flags = (is_true(F.expr(condition)).alias(name) for name, condition in WARNINGS.get(entity, {}).items())
+    columns = ("driver_id", *DRIVER_ATTRIBUTES) if entity == "drivers" else ENTITY_COLUMNS[entity]
+    return kept.select(*columns, *flags, *LINEAGE)
+
+
+def prepared_drivers(bronze: DataFrame, rules: Rules = DRIVER_RULES) -> DataFrame:
+    """The typed driver rows that meet the rules, in a batch or a stream: the observations behind the history."""
+    return kept_rows(typed_entity(bronze, "drivers"), "drivers", rules)

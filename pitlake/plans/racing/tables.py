@@ -5,49 +5,53 @@
 ``kept.<entity>``        checked rows that meet the rules
 ``quarantine.<entity>``  the other checked rows, with their ``failed_rules``
 ``silver.<entity>``      the kept rows; for drivers, their history
-``gold.<table>``         the star schema
+``gold.<table>``         the star schema, and ``season_results``, which its three aggregates start from
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlake.functions.sql import listed
-from pitlake.operators.history import build_history
-from pitlake.operators.rules import failing
+from pitlake.lakehouse import Lakehouse
+from pitlake.operators.history import build_history, current_values
+from pitlake.operators.rules import Rules, failing
 from pitlake.plans.racing import gold, inputs, silver
-from pitlake.plans.racing.schemas import ENTITY_COLUMNS
 from pitlake.session import materialize, run_for_each
-from pitlake.sources.lakehouse import Lakehouse
+
+type Reader = Callable[[str], DataFrame]
 
 
 class RacingTables:
     """Lazy frames by table name. After ``pin`` or ``store``, later tables read the computed rows instead."""
 
-    def __init__(self, spark: SparkSession, bronze: Callable[[str], DataFrame], now: datetime) -> None:
+    def __init__(self, spark: SparkSession, bronze: Reader, rules: Mapping[str, Rules]) -> None:
+        self.rules = rules
         self._spark = spark
         self._bronze = bronze
-        self._now = now
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, now: datetime) -> Self:
-        """Take the raw tables and the message log of a data folder for bronze."""
+    def from_folder(cls, spark: SparkSession, data_dir: str, now: datetime, **own_rules: Rules) -> Self:
+        """Take the raw tables and the message log of a data folder for bronze. Rules can be replaced per entity."""
 
         def bronze(entity: str) -> DataFrame:
             if entity == "results":
                 return inputs.messages(spark, data_dir)
             return inputs.raw_entity(spark, data_dir, entity).read()
 
-        return cls(spark, bronze, now)
+        return cls(spark, bronze, silver.default_rules(now) | own_rules)
 
     def read(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames.setdefault(name, self._derive(*name.split(".")))
         return self._frames[name]
 
+    def current_drivers(self) -> DataFrame:
+        """The current versions of ``gold.dim_driver``, at a fraction of the cost of the whole history."""
+        return current_values(self.read("kept.drivers"), silver.DRIVER_HISTORY)
+
     def provide(self, name: str, rows: DataFrame) -> None:
         """Use ``rows`` for a table that is maintained elsewhere."""
         self._frames[name] = rows
@@ -59,30 +63,34 @@ class RacingTables:
 
     def store(self, lake: Lakehouse, *names: str) -> Self:
         """Replace the stored tables of these names, side by side."""
-        self._frames |= run_for_each(self._spark, lambda name: lake.table(name).replace(self.read(name)), names)
+        self._frames |= run_for_each(self._spark, lambda name: lake.table(name).replace(self.read(name)).read(), names)
         return self
 
     def _derive(self, layer: str, table: str) -> DataFrame:
+        read = self.read
         match layer, table:
             case "bronze", _:
                 return self._bronze(table)
             case "checked", "results":
-                return silver.result_candidates(self.read("bronze.results"), self.read("silver.races"))
+                return silver.result_candidates(read("bronze.results"), read("silver.races"))
             case "checked", _:
-                delivered = f"struct({listed(ENTITY_COLUMNS[table])}) AS delivered"
-                return silver.typed_entity(self.read(f"bronze.{table}").selectExpr("*", delivered), table)
+                return silver.entity_candidates(read(f"bronze.{table}"), table)
             case "kept", _:
-                return silver.kept_rows(self.read(f"checked.{table}"), table, silver.rules(table, self._now))
+                return silver.kept_rows(read(f"checked.{table}"), table, self.rules[table])
+            case "quarantine", "results":
+                return silver.rejected_results(read("checked.results"), read("bronze.results"), self.rules[table])
             case "quarantine", _:
-                return failing(self.read(f"checked.{table}"), silver.rules(table, self._now))
+                return failing(read(f"checked.{table}"), self.rules[table])
             case "silver", "drivers":
-                return build_history(self.read("kept.drivers"), silver.DRIVER_HISTORY)
+                return build_history(read("kept.drivers"), silver.DRIVER_HISTORY)
             case "silver", _:
-                return self.read(f"kept.{table}")
+                return read(f"kept.{table}")
             case "gold", "fact_results":
-                return gold.fact_results(self.read("silver.results"), self.read("silver.races"))
+                return gold.fact_results(read("silver.results"), read("silver.races"))
+            case "gold", "season_results":
+                return gold.season_results(read("gold.fact_results"), read("gold.dim_race"))
             case "gold", _ if table in gold.DIMENSION_ENTITIES:
-                return gold.dimension(table, self.read(f"silver.{gold.DIMENSION_ENTITIES[table]}"))
+                return gold.dimension(table, read(f"silver.{gold.DIMENSION_ENTITIES[table]}"))
             case "gold", _ if table in gold.AGGREGATE_KEYS:
-                return gold.totals(self.read("gold.fact_results"), self.read("gold.dim_race"), gold.AGGREGATE_KEYS[table])
+                return gold.totals(read("gold.season_results"), gold.AGGREGATE_KEYS[table])
         raise KeyError(f"No racing table is named {layer}.{table}")

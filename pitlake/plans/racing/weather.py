@@ -1,8 +1,8 @@
 """Rain on race days, from landed replies of a weather service, and how drivers fare in it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import exprs, literal
 from pitlake.operators.fields import with_json_object
 from pitlake.operators.joins import attach
 from pitlake.operators.ranking import latest_per_key
@@ -12,10 +12,13 @@ RACE_HOURS = range(12, 19)
 WET_FROM_MM = 0.1
 SAFE_FROM_PERCENT = 90
 
+# As variants, "0.3" and 0.3 stay apart, and a bad value at one hour does not spoil the others.
+_REPLY_SHAPE = "struct<hourly: struct<precipitation: array<variant>>>"
+
 
 def weather_requests(races: DataFrame, circuits: DataFrame, since: int = FIRST_WEATHER_SEASON) -> DataFrame:
     """List the day and place of each recent race: what to ask the weather service for."""
-    days = races.where(f"season_year >= {since:d}").select("race_id", "race_date", "circuit_id").distinct()
+    days = races.where(F.col("season_year") >= since).select("race_id", "race_date", "circuit_id").distinct()
     places = latest_per_key(circuits.select("circuit_id", "lat", "lng", "ingested_at"), ["circuit_id"], ["ingested_at"])
     return attach(days, places.drop("ingested_at"), ["circuit_id"])
 
@@ -28,37 +31,38 @@ def race_day_rain(replies: DataFrame, requests: DataFrame, hours: range = RACE_H
     """
     newest = latest_per_key(replies.drop("requested_at"), ["race_id"], ["reply_id"])
     answered = newest.where("coalesce(http_status, 200) = 200").join(requests, "race_id", "left_semi")
-    # As variants, "0.3" and 0.3 stay apart, and a bad value at one hour does not spoil the others.
-    parsed = with_json_object(answered, "reply_json", "struct<hourly: struct<precipitation: array<variant>>>", "reply")
-    readings = f"slice(reply.hourly.precipitation, {hours.start + 1}, {len(hours)})"
-    total = f"aggregate({readings}, 0D, (so_far, reading) -> so_far + try_cast(to_json(reading) AS double))"
-    means = parsed.selectExpr("race_id", f"IF(http_status = 200, try_divide({total}, size({readings})), NULL) AS mean")
+    readings = F.slice("reply.hourly.precipitation", hours.start + 1, len(hours))
+    total = F.aggregate(readings, F.lit(0.0), lambda so_far, reading: so_far + F.to_json(reading).try_cast("double"))
+    mean = F.when(F.col("http_status") == 200, F.try_divide(total, F.size(readings)))
+    means = with_json_object(answered, "reply_json", _REPLY_SHAPE, "reply").select("race_id", mean.alias("mean"))
     return means.selectExpr("race_id", "round(coalesce(mean, 0), 6) AS precipitation_mm", "mean IS NULL AS defaulted")
 
 
 def wet_dry_stats(results: DataFrame, rain: DataFrame, drivers: DataFrame, min_races: int = 5) -> DataFrame:
-    """Compare places gained and finishing rate per driver in wet and dry races. Pit-lane starts are left out."""
-    conditions = rain.selectExpr(
-        "race_id", f"IF(precipitation_mm >= {literal(WET_FROM_MM)}, 'Wet', 'Dry') AS weather_condition"
-    )
-    starts = attach(results.where("grid > 0"), conditions, ["race_id"])
-    named = attach(starts, drivers.where("valid_to IS NULL"), ["driver_id"])
-    stats = named.groupBy("driver_code", "forename", "surname", "weather_condition").agg(
-        *exprs(
-            "round(avg(bigint(grid) - finish_position), 2) AS avg_positions_gained",
-            "round(100 * count(finish_position) / count(*), 2) AS finishes_percentage",
-            "count(*) AS races_count",
+    """Compare places gained and finishing rate in wet and dry races per current driver, without pit-lane starts."""
+    condition = F.when(F.col("precipitation_mm") >= WET_FROM_MM, "Wet").otherwise("Dry").alias("weather_condition")
+    starts = attach(results.where("grid > 0"), rain.select("race_id", condition), ["race_id"])
+    gained = F.col("grid").cast("bigint") - F.col("finish_position")
+    stats = (
+        attach(starts, drivers, ["driver_id"])
+        .groupBy("driver_code", "forename", "surname", "weather_condition")
+        .agg(
+            F.round(F.avg(gained), 2).alias("avg_positions_gained"),
+            F.round(100 * F.count("finish_position") / F.count("*"), 2).alias("finishes_percentage"),
+            F.count("*").alias("races_count"),
         )
     )
-    return stats.where(f"races_count >= {min_races:d}")
+    return stats.where(F.col("races_count") >= min_races)
 
 
 def wet_driver_groups(stats: DataFrame, safe_from: float = SAFE_FROM_PERCENT) -> DataFrame:
     """Sort drivers into four groups by whether they gain places in the wet and whether they finish."""
-    safe = f"finishes_percentage >= {literal(safe_from)}"
-    category = f"""CASE
-        WHEN avg_positions_gained > 0 THEN IF({safe}, 'Rainmaster (High Gain, Safe)', 'Gambler (High Gain, High Risk)')
-        WHEN avg_positions_gained <= 0 AND {safe} THEN 'Cruiser (Low Gain, Safe)'
-        ELSE 'Struggler (Low Gain, High Risk)' END"""
-    wet = stats.where("weather_condition = 'Wet'")
-    return wet.selectExpr("* EXCEPT (weather_condition, races_count)", f"{category} AS driver_category")
+    gains, is_safe = F.col("avg_positions_gained") > 0, F.col("finishes_percentage") >= safe_from
+    category = (
+        F.when(gains & is_safe, "Rainmaster (High Gain, Safe)")
+        .when(gains, "Gambler (High Gain, High Risk)")
+        .when(~gains & is_safe, "Cruiser (Low Gain, Safe)")
+        .otherwise("Struggler (Low Gain, High Risk)")
+    )
+    wet = stats.where("weather_condition = 'Wet'").drop("weather_condition", "races_count")
+    return wet.withColumn("driver_category", category)

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitlake.functions.sql import quoted
+from pitlake.functions.columns import quoted
 from pitlake.sources.filesystem import Folder
 from pitlake.sources.parquet import ParquetTable
 
@@ -50,7 +51,7 @@ class JdbcDatabase:
         whole = self.spark.table(full_name)
         if split_by is None:
             return whole
-        [(low, high)] = whole.selectExpr(f"min({quoted(split_by)})", f"max({quoted(split_by)})").collect()
+        [(low, high)] = whole.select(F.min(split_by), F.max(split_by)).collect()
         if low is None:
             return whole
         return self.spark.read.options(

@@ -4,11 +4,13 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlake.functions.casts import NULL_MARK
-from pitlake.functions.sql import literal, quoted
+from pitlake.functions.columns import column, quoted
+from pitlake.functions.times import instant
 from pitlake.operators.fields import infer_types
-from pitlake.operators.frames import with_values
+from pitlake.operators.frames import as_rows
 from pitlake.sources.filesystem import Folder
 from pitlake.sources.tables import StoredTable
 
@@ -27,12 +29,12 @@ CSV_OPTIONS = {
 
 def text_schema(columns: Iterable[str]) -> str:
     """A schema that reads every column as text."""
-    return ", ".join(f"{quoted(column)} string" for column in columns)
+    return ", ".join(f"{quoted(name)} string" for name in columns)
 
 
 def with_lineage(rows: DataFrame, now: datetime) -> DataFrame:
     """Stamp rows fresh from a file source with their ``source_file`` and ``ingested_at``."""
-    return rows.selectExpr("*", "_metadata.file_path AS source_file", f"{literal(now)} AS ingested_at")
+    return rows.withColumns({"source_file": F.col("_metadata.file_path"), "ingested_at": instant(now)})
 
 
 def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +49,9 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     timestamp of today. Here they stay text.
     """
     texts = read_csv_text(spark, folder)
-    cells = ", ".join(f"{literal(column)}, {quoted(column)}" for column in texts.columns)
-    types = infer_types(texts.selectExpr(f"stack({len(texts.columns)}, {cells}) AS (name, text)"), len(texts.columns))
-    return with_values(texts, {column: f"CAST({quoted(column)} AS {kind})" for column, kind in types.items()})
+    cells = texts.select(as_rows(["name", "text"], [(name, column(name)) for name in texts.columns]))
+    types = infer_types(cells, len(texts.columns))
+    return texts.withColumns({name: column(name).cast(kind) for name, kind in types.items()})
 
 
 def file_stream(spark: SparkSession, folder: str, file_format: str, schema: str, **options: object) -> DataFrame:
@@ -59,10 +61,8 @@ def file_stream(spark: SparkSession, folder: str, file_format: str, schema: str,
 
 
 def export_json_shards(rows: DataFrame, path: str, files: int) -> StoredTable:
-    """Export rows as evenly filled JSON-lines files, replacing an earlier export. ``folders()`` tells where they are.
+    """Export rows as evenly filled JSON-lines files, replacing an earlier export. ``folders()`` tells where.
 
     Rows are dealt out in turn and not by key, so skewed keys do not make uneven files.
     """
-    export = StoredTable(rows.sparkSession, path, "json")
-    export.replace(rows.repartition(files))
-    return export
+    return StoredTable(rows.sparkSession, path, "json").replace(rows.repartition(files))

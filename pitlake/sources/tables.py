@@ -9,20 +9,23 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitlake.functions.sql import exprs, literals
 from pitlake.operators.frames import local_rows, stacked
 from pitlake.operators.joins import attach
 from pitlake.operators.merge import ACTIONS, WRITING_ACTIONS, action_counts
 from pitlake.operators.schema import enforce_schema, evolved_schema
 from pitlake.sources.filesystem import Folder, Footprint
 
-# Merged rows are folded into the table once they outweigh both this size and the rest of the table.
+# Patches are folded into the table once they outweigh both this size and this share of the rest of it.
 FOLD_ABOVE_BYTES = 128 * 2**20
+FOLD_ABOVE_SHARE = 0.25
+# More patches than this are rewritten as one, so that a long run of small merges does not slow readers down.
+MAX_PATCHES = 32
 
 
 class Mark(NamedTuple):
@@ -50,6 +53,12 @@ def _record_name(number: int) -> str:
     return f"version-{number:012d}.json"
 
 
+def _without_replaced(rows: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key occurs in a later patch than their own."""
+    newest = patches.groupBy(*keys).agg(F.max("_patch").alias("_newest"))
+    return attach(rows, newest, keys, "left").where("_patch = coalesce(_newest, 0)").drop("_newest")
+
+
 class StoredTable:
     """A table in a folder. Every write takes effect whole or not at all, and a write with a known mark is skipped."""
 
@@ -103,26 +112,23 @@ class StoredTable:
         base = self._scan(version.base, StructType.fromJson(version.schema))
         if not version.patches:
             return base
-        patch_schema = StructType.fromJson(version.schema).add("_patch", "long").add("_deleted", "boolean")
-        patches = self._scan(version.patches, patch_schema)
-        newest = patches.groupBy(*version.keys).agg(*exprs("max(_patch) AS _newest"))
-        rows = base.selectExpr("*", "0L AS _patch", "false AS _deleted").union(patches.where("NOT _deleted"))
-        current = attach(rows, newest, version.keys, "left").where("_patch = coalesce(_newest, 0)")
-        return current.drop("_patch", "_deleted", "_newest")
+        patches = self._patches(version)
+        rows = base.selectExpr("*", "0L AS _patch").union(patches.where("NOT _deleted").drop("_deleted"))
+        return _without_replaced(rows, patches, version.keys).drop("_patch")
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
             self._commit(Version(schema=schema.jsonValue()))
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None, *, split_by: str | None = None) -> DataFrame:
-        """Replace rows and schema, and return the stored rows. ``split_by`` keeps rows apart and is not stored."""
+    def replace(self, rows: DataFrame, mark: Mark | None = None, *, split_by: str | None = None) -> Self:
+        """Replace rows and schema. Rows that differ in ``split_by`` never share a file; that column is not stored."""
         if not self.has(mark):
             version = self.version
             schema = StructType([column for column in rows.schema if column.name != split_by])
             folder = self._write(rows, split_by)
             self._commit(Version(version.number, schema.jsonValue(), [folder], marks=version.marks), mark)
-        return self.read()
+        return self
 
     def append(self, rows: DataFrame, mark: Mark | None = None, *, evolve: bool = False) -> None:
         """Add rows, creating the table if needed. Only ``evolve`` lets them add columns or widen types."""
@@ -141,25 +147,26 @@ class StoredTable:
         self, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None, *, scope: DataFrame | None = None
     ) -> None:
         """Give every key in ``rows`` exactly these rows. Keys in ``scope`` that have none are deleted."""
-        changes = [rows.selectExpr("*", "false AS _deleted")]
+        if self.has(mark):
+            return
+        changes = [rows.withColumn("_deleted", F.lit(False))]
         if scope is not None:
-            changes.append(scope.select(*keys).distinct().selectExpr("*", "true AS _deleted"))
-        if not self.has(mark):
-            self._commit(self._patched(stacked(changes), keys), mark)
-            self._fold_if_due()
+            changes.append(scope.select(*keys).distinct().withColumn("_deleted", F.lit(True)))
+        self._commit(self._patched(stacked(changes), keys), mark)
+        self._tidy_patches()
 
     def merge(self, changes: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> dict[str, int]:
-        """Apply rows labelled with an ``action``. Record and return the number of rows per action."""
+        """Write the rows whose ``action`` is to insert or update. Record and return the number of rows per action."""
+        counts = dict.fromkeys(ACTIONS, 0)
         if self.has(mark):
-            return dict.fromkeys(ACTIONS, 0)
-        counted = Observation()
-        writes = changes.observe(counted, *exprs(*action_counts())).where(f"action IN ({literals(WRITING_ACTIONS)})")
-        version = self._patched(writes.selectExpr("* EXCEPT (action)", "action = 'deleted' AS _deleted"), keys)
-        counts = counted.get
-        if self.exists() and not any(counts[action] for action in WRITING_ACTIONS):
-            version = self.version
-        self._commit(version, mark, counts)
-        self._fold_if_due()
+            return counts
+        counted, before = Observation(), self.version
+        writes = changes.observe(counted, *action_counts()).where(F.col("action").isin(*WRITING_ACTIONS))
+        after = self._patched(writes.drop("action").withColumn("_deleted", F.lit(False)), keys)
+        counts |= counted.get
+        is_unchanged = before.number and not any(counts[action] for action in WRITING_ACTIONS)
+        self._commit(before if is_unchanged else after, mark, counts)
+        self._tidy_patches()
         return counts
 
     def _patched(self, changes: DataFrame, keys: Sequence[str]) -> Version:
@@ -171,14 +178,23 @@ class StoredTable:
             return replace(version, schema=schema, base=[self._write(changes.where("NOT _deleted").drop("_deleted"))])
         if version.patches and list(version.keys) != list(keys):
             raise ValueError(f"{self.path} is merged by {version.keys}; compact it before merging by {keys}")
-        folder = self._write(changes.selectExpr("*", f"{version.number}L AS _patch"))
+        folder = self._write(changes.withColumn("_patch", F.lit(version.number).cast("bigint")))
         patch_bytes = version.patch_bytes + self._folder.footprint(folder).bytes
         return replace(version, keys=list(keys), patches=[*version.patches, folder], patch_bytes=patch_bytes)
 
-    def _fold_if_due(self) -> None:
+    def _tidy_patches(self) -> None:
         version = self._version
-        if version.patch_bytes > FOLD_ABOVE_BYTES and version.patch_bytes > self._footprint(version.base).bytes:
+        is_heavy = version.patch_bytes > FOLD_ABOVE_BYTES
+        if is_heavy and version.patch_bytes > FOLD_ABOVE_SHARE * self._footprint(version.base).bytes:
             self.replace(self.read())
+        elif len(version.patches) > MAX_PATCHES:
+            patches = self._patches(version)
+            folder = self._write(_without_replaced(patches, patches, version.keys).hint("rebalance"))
+            self._commit(replace(version, patches=[folder], patch_bytes=self._folder.footprint(folder).bytes))
+
+    def _patches(self, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add("_patch", "long").add("_deleted", "boolean")
+        return self._scan(version.patches, schema)
 
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._folder.read_text(name)))
@@ -195,7 +211,7 @@ class StoredTable:
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         if not names:
-            return local_rows(self.spark, [], {column.name: column.dataType.simpleString() for column in schema})
+            return local_rows(self.spark, [], schema.toNullable())
         paths = [f"{self.path}/{name}" for name in names]
         return self.spark.read.load(paths, self._format, schema, recursiveFileLookup=True)
 

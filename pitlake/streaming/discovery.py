@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitlake.functions.sql import literal, quoted
+from pitlake.functions.columns import column
 from pitlake.operators.fields import Field, infer_types, with_json_object
+from pitlake.operators.frames import as_rows, local_rows
 from pitlake.session import materialize
 from pitlake.sources.files import LINEAGE, file_stream, with_lineage
 from pitlake.sources.tables import Mark, StoredTable
-from pitlake.streaming.drain import Batch, StreamTable, for_each_batch
+from pitlake.streaming.drain import Batch, for_each_batch
 from pitlake.streaming.ingest import ingest_json_lines
+from pitlake.streaming.tables import StreamTable
 
 # More fields than this means that data is being used as field names, which no table should follow.
 MAX_FIELDS = 2_000
 _OWN_COLUMNS = (*LINEAGE, "rescued_data", "corrupt_line")
 _FIELD_TAG = "json_field"
+_COVERAGE = "field_name string, first_seen_at timestamp, filled_rows bigint, total_rows bigint"
 
 
 def _with_members(lines: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def _with_members(lines: DataFrame) -> DataFrame:
 
 def field_columns(schema: StructType) -> dict[str, str]:
     """Map each JSON field that an evolving table has seen to its column."""
-    return {column.metadata[_FIELD_TAG]: column.name for column in schema if _FIELD_TAG in column.metadata}
+    return {field.metadata[_FIELD_TAG]: field.name for field in schema if _FIELD_TAG in field.metadata}
 
 
 def _extended(columns: dict[str, str], fields: Iterable[str]) -> dict[str, str]:
@@ -35,11 +38,11 @@ def _extended(columns: dict[str, str], fields: Iterable[str]) -> dict[str, str]:
     columns = dict(columns)
     taken = {name.lower() for name in ("", *_OWN_COLUMNS, *columns.values())}
     for field in sorted(set(fields) - columns.keys()):
-        column = field
-        while column.lower() in taken:
-            column += "_"
-        columns[field] = column
-        taken.add(column.lower())
+        name = field
+        while name.lower() in taken:
+            name += "_"
+        columns[field] = name
+        taken.add(name.lower())
     if len(columns) > MAX_FIELDS:
         raise ValueError(f"The input has more than {MAX_FIELDS} fields")
     return columns
@@ -54,35 +57,34 @@ def ingest_evolving(folder: str, table: StoredTable, now: datetime) -> None:
     def append(batch: DataFrame, mark: Mark) -> None:
         corrupt_line = "IF(_members IS NULL, _line, NULL) AS corrupt_line"
         objects = materialize(_with_members(batch).selectExpr("_members", *LINEAGE, corrupt_line))
-        seen = objects.selectExpr("explode(map_keys(_members)) AS name").distinct().take(MAX_FIELDS + 1)
+        seen = objects.select(F.explode(F.map_keys("_members"))).distinct().take(MAX_FIELDS + 1)
         values = [
-            F.expr(f"_members[{literal(field)}]").alias(column, metadata={_FIELD_TAG: field})
-            for field, column in _extended(field_columns(table.schema), (row.name for row in seen)).items()
+            F.try_element_at("_members", F.lit(field)).alias(name, metadata={_FIELD_TAG: field})
+            for field, name in _extended(field_columns(table.schema), (field for [field] in seen)).items()
         ]
         table.append(objects.select(*LINEAGE, "corrupt_line", *values), mark, evolve=True)
 
-    table.create(StructType().add("source_file", "string").add("ingested_at", "timestamp").add("corrupt_line", "string"))
+    table.create(StructType.fromDDL("source_file string, ingested_at timestamp, corrupt_line string"))
     lines = with_lineage(file_stream(table.spark, folder, "text", "_line string"), now)
     for_each_batch(lines, table.checkpoint, append)
 
 
 def field_coverage(table: StoredTable) -> DataFrame:
     """Tell for each field of an evolving table when its first value arrived and how many rows fill it."""
-    entries = ", ".join(
-        f"struct({literal(field)}, min(IF({quoted(column)} IS NULL, NULL, ingested_at)), count({quoted(column)}))"
-        for field, column in field_columns(table.schema).items()
-    )
-    shape = "array<struct<field_name: string, first_seen_at: timestamp, filled_rows: bigint>>"
-    counted = table.read().selectExpr(f"CAST(array({entries}) AS {shape}) AS entries", "count(*) AS total_rows")
-    return counted.selectExpr("inline(entries)", "total_rows").where("filled_rows > 0")
+    lines = [
+        (field, F.min(F.when(F.isnotnull(column(name)), F.col("ingested_at"))), F.count(column(name)), F.count("*"))
+        for field, name in field_columns(table.schema).items()
+    ]
+    nothing = local_rows(table.spark, [], _COVERAGE)
+    return table.read().select(as_rows(nothing.columns, lines)).where("filled_rows > 0") if lines else nothing
 
 
 def ingest_inferred(folder: str, table: StreamTable, now: datetime) -> list[Batch]:
     """Append new files as typed columns. The first run infers the types; later misfits are rescued."""
     if table.exists():
-        types = {c.name: c.dataType.simpleString() for c in table.schema if c.name not in _OWN_COLUMNS}
+        types = {field.name: field.dataType.simpleString() for field in table.schema if field.name not in _OWN_COLUMNS}
     else:
         lines = table.spark.read.load(folder, "text", "_line string", recursiveFileLookup=True)
-        types = infer_types(_with_members(lines).selectExpr("explode(_members) AS (name, text)"), MAX_FIELDS)
+        types = infer_types(_with_members(lines).select(F.explode("_members").alias("name", "text")), MAX_FIELDS)
     fields = [Field(name, name, kind) for name, kind in types.items()]
     return ingest_json_lines(folder, table, fields, now) if fields else []
