@@ -12,7 +12,8 @@ from pitlake.lakehouse import Lakehouse
 from pitlake.models.adapters import OnnxEmbedder
 from pitlake.models.interfaces import EmbeddingModel
 from pitlake.models.stand_ins import TermCountEmbedder
-from pitlake.operators.monitoring import QualityError, gate_verdicts
+from pitlake.operators.monitoring import gate_verdicts
+from pitlake.operators.rules import QualityError
 from pitlake.plans.catalog import folder_queries
 from pitlake.plans.customers.history import BookmarkedHistory
 from pitlake.plans.knowledge.refresh import refresh_knowledge_base

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.columns import all_of, column
+from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.joins import attach
 from pitlake.operators.rules import broken, broken_names, meets
 from pitlake.operators.tally import Tally
@@ -98,7 +99,7 @@ def flag_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     for n, check in enumerate(checks):
         if check.kind == "unique":
             repeats = repeated_keys(rows, check.columns).withColumnRenamed("copies", f"_copies_{n}")
-            flagged = attach(flagged, repeats, check.columns, "left")
+            flagged = attach(flagged, measured_side(repeats), check.columns, "left")
             rules[check.severity][check.name] = F.isnull(f"_copies_{n}")
         elif check.kind not in _WHOLE_TABLE_KINDS:
             rules[check.severity][check.name] = _row_rule(check)

@@ -129,7 +129,7 @@ def split_sections(articles: DataFrame, text: str) -> DataFrame:
 def split_units(sections: DataFrame, chunk_sizes: Mapping[int, int]) -> DataFrame:
     """Replace ``body`` by a row per chunk size and unit: ``chunk_size``, ``unit_index``, ``unit_text``, ``tokens``."""
     others = [*sections.drop("body").columns, "chunk_size"]
-    sized = _per_size(computed_once(sections, "_lines", _sentence_lines(F.col("body"))), chunk_sizes)
+    sized = _per_size(computed_once(sections, {"_lines": _sentence_lines(F.col("body"))}), chunk_sizes)
     units = sized.select(*others, F.posexplode(_units(F.col("_lines"))).alias("unit_index", "_unit"))
     return units.select(*others, "unit_index", F.col("_unit.text").alias("unit_text"), "_unit.tokens")
 
@@ -149,7 +149,8 @@ def split_chunks(articles: DataFrame, text: str, title: str, chunk_sizes: Mappin
         return F.transform(texts, lambda words: F.struct(part["section"].alias("section"), words.alias("words")))
 
     others = [*articles.drop(text).columns, "chunk_size"]
-    sized = _per_size(computed_once(articles, "_sections", F.transform(_sections(column(text)), in_lines)), chunk_sizes)
+    sectioned = computed_once(articles, {"_sections": F.transform(_sections(column(text)), in_lines)})
+    sized = _per_size(sectioned, chunk_sizes)
     numbered = F.posexplode(F.flatten(F.transform("_sections", chunks_of))).alias("chunk_index", "_chunk")
     prefix, words = F.concat(title, F.lit(" > "), "_chunk.section", F.lit(": ")), F.col("_chunk.words")
     return sized.select(*others, numbered).select(

@@ -1,6 +1,6 @@
 """Typing of text columns and JSON payloads: lenient, rescuing, by contract, or inferred."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,21 +43,27 @@ def with_json_object(rows: DataFrame, payload: str, shape: str, name: str) -> Da
     of a two-item list makes it read to the end.
     """
     items = F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), f"array<{shape}>", _STRICT_JSON)
-    return computed_once(rows, name, items).withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    return computed_once(rows, {name: items}).withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+
+
+def _text_struct(names: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>"
 
 
 def _with_texts(rows: DataFrame, payload: str, fields: Sequence[Field]) -> DataFrame:
     """Add the struct ``_texts`` with every field as text, so that a misfit in one field spoils no other."""
-    shape = ", ".join(f"{quoted(field.source)}: string" for field in fields)
-    return with_json_object(rows, payload, f"struct<{shape}>", "_texts")
+    texts = with_json_object(rows, payload, _text_struct(field.source for field in fields), "_texts")
+    # Field names may differ only in case, which Spark cannot tell apart, so they give way to the column names.
+    return texts.withColumn("_texts", F.col("_texts").cast(_text_struct(field.column for field in fields)))
 
 
 def _text(field: Field) -> Column:
-    return column("_texts", field.source)
+    return column("_texts", field.column)
 
 
 def _with_typed(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    return texts.withColumns({field.column: parsed(_text(field), field.type) for field in fields})
+    values = {field.column: parsed(_text(field), field.type) for field in fields}
+    return computed_once(texts, values) if values else texts
 
 
 def _misfit(field: Field) -> Column:
@@ -95,7 +101,7 @@ def apply_contract(rows: DataFrame, payload: str, fields: Sequence[Field]) -> Da
 
     The reason is ``malformed``, or names the first offending field: ``missing:<field>`` or ``misfit:<field>``.
     """
-    present = F.struct(*(without_marks(F.trim(_text(field)), ("", NULL_MARK)).alias(field.source) for field in fields))
+    present = F.struct(*(without_marks(F.trim(_text(field)), ("", NULL_MARK)).alias(field.column) for field in fields))
     texts = _with_texts(rows, payload, fields).withColumn("_texts", F.when(F.isnotnull("_texts"), present))
     reason = F.when(F.isnull("_texts"), "malformed")
     for field in fields:

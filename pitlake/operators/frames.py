@@ -1,6 +1,6 @@
 """Small helpers for building and combining DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -30,10 +30,10 @@ def as_rows(names: Sequence[str], rows: Sequence[Sequence[object]]) -> Column:
     return F.stack(F.lit(len(rows)), *(F.lit(cell) for row in rows for cell in row)).alias(*names)
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column such that later filters read it instead of computing it again.
+def computed_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns such that later filters read them instead of computing them again.
 
     The optimizer pushes a filter below a projection by pasting the projected expression into it, once per mention.
-    It cannot push a filter below a generator, so the value is produced by one.
+    It cannot push a filter below a generator, so the values are produced by one.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from pitlake.functions.columns import all_of, column
 from pitlake.operators.frames import as_rows, stacked
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a per-key ``lookup``. Null keys match each other, as they do in ``groupBy``.
@@ -43,9 +41,3 @@ def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     used = facts.select(as_rows(pair, [(key, column(key)) for key in dimensions]))
     known = stacked(rows.select(F.lit(key), key).toDF(*pair) for key, rows in dimensions.items())
     return used.groupBy(*pair).agg(F.count("*").alias("fact_rows")).join(known.distinct(), pair, "left_anti")
-
-
-def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure whether ``rows`` are small enough to send to every executor."""
-    [[size]] = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
-    return (size or 0) <= max_bytes

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.columns import all_of, column
 from pitlake.functions.text import terms
-from pitlake.operators.joins import MAX_BROADCAST_BYTES, attach, fits_broadcast
+from pitlake.operators.broadcasts import fits_broadcast
+from pitlake.operators.joins import attach
 from pitlake.operators.search import Search, best_hits
 from pitlake.session import materialize
 
@@ -16,13 +17,7 @@ B = 0.75
 _EVERY_DOCUMENT = ""
 
 
-def keyword_hits(
-    queries: DataFrame,
-    documents: DataFrame,
-    search: Search,
-    collection: str,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+def keyword_hits(queries: DataFrame, documents: DataFrame, search: Search, collection: str) -> DataFrame:
     """Rank the documents that share a term with each query. Both tables have a ``text`` column.
 
     A query searches the documents with its value in the column ``collection``. Term statistics are taken over that
@@ -34,7 +29,7 @@ def keyword_hits(
         *(column(name).alias(alias) for name, alias in wanted.items()),
         F.explode(F.array_union(terms(F.col("text")), F.lit([_EVERY_DOCUMENT]))).alias("term"),
     )
-    few_terms = fits_broadcast(asked, max_broadcast_bytes)
+    few_terms = fits_broadcast(asked)
     vocabulary = asked.select("term").distinct()
     items = documents.select(search.item_id, collection, *wanted, "text")
     postings = materialize(_postings(items, F.broadcast(vocabulary) if few_terms else vocabulary))

@@ -16,10 +16,6 @@ TOLERANCE = 0.000001
 VOLUME_ALERT_PERCENT = -20
 
 
-class QualityError(RuntimeError):
-    """Data failed a check that must stop the job."""
-
-
 @dataclass(frozen=True)
 class Total:
     """The sum of an ``amount`` over a named table; by default its number of rows."""
@@ -30,12 +26,12 @@ class Total:
 
 @dataclass(frozen=True)
 class Balance:
-    """The claim that the ``observed`` totals add up to the ``expected`` one, or to ``at_most`` that."""
+    """The claim that the ``observed`` totals add up to the ``expected`` ones, or to ``at_most`` those."""
 
     check_name: str
     table_name: str
     observed: Sequence[Total]
-    expected: Total
+    expected: Sequence[Total]
     at_most: bool = False
 
 
@@ -46,7 +42,7 @@ def reconcile(read: Callable[[str], DataFrame], balances: Sequence[Balance]) ->
     def added(*totals: Total) -> Column:
         return reduce(operator.add, (tally.sum(read(total.table), total.amount) for total in totals))
 
-    lines = [(b.check_name, b.table_name, added(*b.observed), added(b.expected), b.at_most) for b in balances]
+    lines = [(b.check_name, b.table_name, added(*b.observed), added(*b.expected), b.at_most) for b in balances]
     report = tally.report(["check_name", "table_name", "observed", "expected", "at_most"], lines)
     excess = F.col("observed") - F.col("expected")
     passed = F.when(F.col("at_most"), excess <= 0).otherwise(F.abs(excess) <= TOLERANCE)

@@ -15,6 +15,10 @@ from pitlake.operators.frames import as_rows
 type Rules = Mapping[str, Expression]
 
 
+class QualityError(RuntimeError):
+    """Data failed a check that must stop the job."""
+
+
 def constraints(not_null: Sequence[str] = (), **checks: str) -> Rules:
     """Express NOT NULL and CHECK constraints as rules."""
     present = {f"{name}_not_null": f"{quoted(name)} IS NOT NULL" for name in not_null}
@@ -71,3 +75,9 @@ def count_violations(rows: DataFrame, rules: Rules) -> Violations:
     breaches = (F.count_if(broken(rule)) for rule in (meets(rules), *rules.values()))
     [[row_count, violating_rows, *per_rule]] = rows.select(F.count("*"), *breaches).collect()
     return Violations(row_count, violating_rows, {name: n for name, n in zip(rules, per_rule, strict=True) if n})
+
+
+def require_rules(rows: DataFrame, rules: Rules, table: str) -> None:
+    """Raise ``QualityError``, naming the broken rules, unless every row meets them all."""
+    if by_rule := count_violations(rows, rules).by_rule:
+        raise QualityError(f"Refused {table}; rows per broken constraint: {by_rule}")

@@ -6,13 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.columns import any_of, empty_array
+from pitlake.functions.columns import any_of, empty_array, null_of
 from pitlake.functions.text import stripped
 from pitlake.functions.times import instant
 from pitlake.models.interfaces import ChatModel
 from pitlake.operators.inference import with_replies
 from pitlake.operators.joins import attach
-from pitlake.plans.knowledge.retrieval import has_valid_category
+from pitlake.plans.knowledge.articles import DEFAULT_CHUNK_SIZE
+from pitlake.plans.knowledge.retrieval import Retriever, has_valid_category, search_requests
 from pitlake.sources.tables import StoredTable
 
 # The assistant's two refusals, word for word.
@@ -21,6 +22,7 @@ REFUSAL_WITH_CONTEXT = "I don't know based on the available articles."
 REFUSALS = (REFUSAL_WITHOUT_CONTEXT, REFUSAL_WITH_CONTEXT)
 MAX_ANSWER_TOKENS = 500
 INDEX_NAME = "chunk_index"
+REQUEST_LOG = "gold.request_log"
 COSTS = ("prompt_tokens", "completion_tokens", "latency_ms")
 
 GROUNDED_INSTRUCTIONS = (
@@ -125,14 +127,26 @@ def with_cited_chunks(requests: DataFrame, chunks: DataFrame) -> DataFrame:
     return requests.join(_in_place_order(hits, "request_id"), "request_id", "left")
 
 
+def _display_text() -> Column:
+    """The ``answer`` followed by its ``sources``, unless it is a refusal or has none."""
+    answer = F.col("answer")
+    with_list = F.concat(answer, F.lit("\n\nSources:\n- "), F.array_join("sources", "\n- "))
+    return F.when((F.size("sources") == 0) | answer.isin(*REFUSALS), answer).otherwise(with_list).alias("display_text")
+
+
 def display_answers(requests: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Follow each logged answer by its list of sources, unless it is a refusal or has none."""
+    """Show each logged answer with the article sections behind its chunk ids."""
     cited = with_cited_chunks(requests, chunks.select("chunk_id", "title", "section", "url"))
-    answer, source_count = F.col("answer"), F.size("sources")
-    with_list = F.concat(answer, F.lit("\n\nSources:\n- "), F.array_join("sources", "\n- "))
-    shown = F.when((source_count == 0) | answer.isin(*REFUSALS), answer).otherwise(with_list)
     with_sources = cited.withColumn("sources", _sources(F.col("hits")))
-    return with_sources.select("request_id", source_count.alias("source_count"), shown.alias("display_text"))
+    return with_sources.select("request_id", F.size("sources").alias("source_count"), _display_text())
+
+
+def ask(
+    questions: DataFrame, retriever: Retriever, model: ChatModel, log: StoredTable, user: str, now: datetime
+) -> DataFrame:
+    """Answer ``(question_id, question, category)`` rows from retrieved chunks, log them and add a ``display_text``."""
+    hits = retriever.hybrid(search_requests(questions, [DEFAULT_CHUNK_SIZE]))
+    return answer_and_log(grounded_prompts(questions, hits), model, log, user, now).select("*", _display_text())
 
 
 def last_user_messages(turns: DataFrame) -> DataFrame:
@@ -141,3 +155,9 @@ def last_user_messages(turns: DataFrame) -> DataFrame:
     candidate = F.when(F.col("message") != "", F.struct("turn", "message"))
     last = turns.withColumn("message", message).groupBy("conv_id").agg(F.max(candidate).alias("last"))
     return last.select("conv_id", "last.*")
+
+
+def open_questions(turns: DataFrame) -> DataFrame:
+    """Turn conversations into questions for ``ask``, each under its conversation's id."""
+    asking = last_user_messages(turns).where("message IS NOT NULL")
+    return asking.select("conv_id", "message", null_of("string")).toDF("question_id", "question", "category")

@@ -1,32 +1,49 @@
 """How well the assistant retrieves and answers, and how it is used."""
 
-from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.models.interfaces import Judge, Verdicts
-from pitlake.operators.frames import as_rows
+from pitlake.functions.columns import null_of
+from pitlake.lakehouse import Lakehouse
+from pitlake.models.interfaces import ChatModel, Judge, Verdicts
+from pitlake.operators.frames import as_rows, stacked
 from pitlake.operators.inference import with_verdicts
 from pitlake.operators.joins import attach
 from pitlake.operators.ranking import top_n
-from pitlake.plans.knowledge.answers import COSTS, context_text, is_refusal, with_cited_chunks
+from pitlake.plans.knowledge.answers import (
+    COSTS,
+    REQUEST_LOG,
+    answer_and_log,
+    context_text,
+    grounded_prompts,
+    is_refusal,
+    plain_prompts,
+    with_cited_chunks,
+)
 from pitlake.plans.knowledge.articles import CHUNK_SIZES
 from pitlake.plans.knowledge.retrieval import REQUEST_KEYS, Retriever, search_requests
+from pitlake.session import materialize
 
 NO_RETRIEVAL = "no_rag"
 CONFIGS = (NO_RETRIEVAL, *(f"rag_{size}" for size in CHUNK_SIZES))
 PREVIEW_LENGTH = 120
+VERDICTS = "gold.verdicts"
 
 
-def hit_rates(questions: DataFrame, retriever: Retriever, chunk_sizes: Collection[int] = CHUNK_SIZES) -> DataFrame:
-    """Measure per chunk size how often, and how high, unfiltered search finds the expected article among five hits."""
+def unfiltered_hits(questions: DataFrame, retriever: Retriever) -> DataFrame:
+    """Five hits per question and chunk size, whatever the question's category."""
+    return retriever.hybrid(search_requests(questions, CHUNK_SIZES, use_category=False), k=5)
+
+
+def hit_rates(questions: DataFrame, hits: DataFrame) -> DataFrame:
+    """Measure per chunk size how often, and how high, the ``unfiltered_hits`` hold the expected article."""
     answerable = questions.where("answerable")
-    hits = retriever.hybrid(search_requests(answerable, chunk_sizes, use_category=False), k=5)
     expected = answerable.select("question_id", F.col("expected_title").alias("title"))
     ranks = hits.join(expected, ["question_id", "title"]).groupBy(*REQUEST_KEYS).agg(F.min("place").alias("rank"))
     found = ranks.groupBy("chunk_size").agg(F.count("*").alias("hits"), F.avg("rank").alias("mean_rank"))
-    asked = answerable.select(as_rows(["chunk_size", "questions"], [(size, F.count("*")) for size in chunk_sizes]))
+    asked = answerable.select(as_rows(["chunk_size", "questions"], [(size, F.count("*")) for size in CHUNK_SIZES]))
     counted = asked.join(found, "chunk_size", "left").fillna({"hits": 0})
     return counted.select(
         "chunk_size",
@@ -74,6 +91,22 @@ def judge_requests(log: DataFrame, questions: DataFrame, chunks: DataFrame, judg
     return with_verdicts(cases, judge).select(*labels, *Verdicts._fields, F.lit(judge.name).alias("judge_name"))
 
 
+def evaluate(
+    questions: DataFrame, retriever: Retriever, chat: ChatModel, judge: Judge, lake: Lakehouse, user: str, now: datetime
+) -> DataFrame:
+    """Put every question to every configuration, log the answers, store their marks, and compare the configurations."""
+    asked = questions.withColumn("category", null_of("string"))
+    hits = materialize(unfiltered_hits(asked, retriever))
+    grounded = (grounded_prompts(asked, hits.where(F.col("chunk_size") == size)) for size in CHUNK_SIZES)
+    by_config = zip(CONFIGS, [plain_prompts(asked), *grounded], strict=True)
+    prompts = stacked(rows.withColumn("eval_config", F.lit(config)) for config, rows in by_config)
+    logged = answer_and_log(prompts, chat, lake.table(REQUEST_LOG), user, now)
+    marks = judge_requests(logged, questions, hits.dropDuplicates(["chunk_id"]), judge)
+    stored = lake.table(VERDICTS).replace(marks).read()
+    marked = logged.join(stored.select("request_id", F.struct(*Verdicts._fields).alias("verdicts")), "request_id")
+    return summarize_configs(marked, questions, hit_rates(questions, hits))
+
+
 def side_by_side(log: DataFrame, questions: DataFrame) -> DataFrame:
     """Show each evaluated question with the newest answer of every configuration in a column of its own."""
 

@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.columns import null_of, struct_of
+from pitlake.functions.columns import is_true, struct_of
 from pitlake.functions.vectors import to_lists, to_matrix
 from pitlake.lakehouse import Lakehouse
 from pitlake.models.interfaces import EmbeddingModel
-from pitlake.operators.frames import stacked
+from pitlake.operators.broadcasts import broadcast_within, total_bytes
 from pitlake.operators.inference import with_embedding
-from pitlake.operators.monitoring import QualityError
+from pitlake.operators.rules import QualityError
 from pitlake.operators.vector_cells import DEFAULT_RECALL, search_cells, train_cells, with_cells
 from pitlake.operators.vector_search import VectorSearch, nearest
 from pitlake.session import materialize, run_together
@@ -21,6 +21,7 @@ from pitlake.sources.tables import StoredTable
 
 # What the index keeps of a chunk, so that a search can filter without the chunk table.
 INDEXED_COLUMNS = ("page_id", "chunk_size", "category", "revision_id")
+_ENTRY_COLUMNS = (*INDEXED_COLUMNS, "text_hash", "model_name")
 
 
 @dataclass(frozen=True)
@@ -34,48 +35,66 @@ class IndexSync:
     embedded: int
 
 
-def _differences(wanted: DataFrame, held: DataFrame) -> DataFrame:
-    """The chunks whose ``wanted`` entry is not the one ``held``, and whether the held vector is ``reusable``."""
-    entry = struct_of(wanted.drop("chunk_id").columns)
-    compared = wanted.select("chunk_id", entry.alias("wanted")).join(
-        held.select("chunk_id", entry.alias("held")), "chunk_id", "full"
+def _differences(chunks: DataFrame, stored: DataFrame) -> DataFrame:
+    """The index entries that must be ``inserted``, ``updated`` or ``deleted``, and which must be ``embedded``."""
+    entry = struct_of(_ENTRY_COLUMNS)
+    wanted, held = chunks.select("chunk_id", entry.alias("wanted")), stored.select("chunk_id", entry.alias("held"))
+    is_wanted, is_held = F.isnotnull("wanted"), F.isnotnull("held")
+    same_vector = is_true(F.expr("wanted.text_hash = held.text_hash AND wanted.model_name = held.model_name"))
+    different = wanted.join(held, "chunk_id", "full").where("NOT (wanted <=> held)")
+    return different.select(
+        "chunk_id",
+        "wanted.*",
+        (~is_held).alias("inserted"),
+        (is_held & is_wanted).alias("updated"),
+        (~is_wanted).alias("deleted"),
+        (is_wanted & ~same_vector).alias("embedded"),
     )
-    reusable = F.expr("(wanted.text_hash = held.text_hash AND wanted.model_name = held.model_name) IS TRUE")
-    return compared.where("NOT (wanted <=> held)").withColumn("reusable", reusable)
 
 
-def sync_index(chunks: DataFrame, index: StoredTable, model: EmbeddingModel) -> IndexSync:
-    """Make the index hold exactly the chunks, calling the model only for texts that it has not embedded there.
+def _embedded(entries: DataFrame, model: EmbeddingModel, number: int) -> DataFrame:
+    this_sync = F.lit(number).cast("bigint").alias("embedded_in")
+    return with_embedding(entries, "chunk_text", model).select("chunk_id", *_ENTRY_COLUMNS, "embedding", this_sync)
 
-    The comparison reads ids, hashes and filter columns; texts and vectors are read only for what differs. The chunks
-    are read more than once, so pass a stored or materialized frame.
-    """
-    number = max(index.version.number, 1)
-    this_sync = F.lit(number).cast("bigint")
-    described = chunks.select("chunk_id", *INDEXED_COLUMNS, "text_hash", F.lit(model.name).alias("model_name"))
-    index.create(described.withColumns({"embedding": null_of("array<float>"), "embedded_in": this_sync}).schema)
+
+def _build(chunks: DataFrame, index: StoredTable, model: EmbeddingModel) -> IndexSync:
+    """With nothing to compare with, every chunk is embedded where it lies."""
+    rows = index.replace(_embedded(chunks, model, 1)).read().count()
+    return IndexSync(number=1, inserted=rows, updated=0, deleted=0, embedded=rows)
+
+
+def _update(chunks: DataFrame, index: StoredTable, model: EmbeddingModel) -> IndexSync:
+    """Compare ids, hashes and filter columns; texts and vectors are fetched only for what differs."""
     stored = index.read()
+    differences = materialize(_differences(chunks, stored))
+    counters = map(F.count_if, ("inserted", "updated", "deleted", "embedded"))
+    [[size, *counts]] = differences.select(total_bytes(differences.schema), *counters).collect()
+    sync = IndexSync(index.version.number + 1, *counts)
 
-    differences = materialize(_differences(described, stored))
-    [counts] = differences.selectExpr(
-        "count_if(held IS NULL)",
-        "count_if(held IS NOT NULL AND wanted IS NOT NULL)",
-        "count_if(wanted IS NULL)",
-        "count_if(wanted IS NOT NULL AND NOT reusable)",
-    ).collect()
+    def entries(condition: str) -> DataFrame:
+        return broadcast_within(differences.where(condition).select("chunk_id", *_ENTRY_COLUMNS), size)
 
     if any(counts):
-        due = differences.where("wanted IS NOT NULL").select("chunk_id", "wanted.*", "reusable")
-        texts = due.where("NOT reusable").join(chunks.select("chunk_id", "chunk_text"), "chunk_id")
-        embedded = with_embedding(texts, "chunk_text", model).drop("chunk_text").withColumn("embedded_in", this_sync)
-        relabelled = due.where("reusable").join(stored.select("chunk_id", "embedding", "embedded_in"), "chunk_id")
-        removed = differences.where("wanted IS NULL")
-        index.upsert(stacked([embedded, relabelled]).drop("reusable"), ["chunk_id"], scope=removed)
+        texts = entries("embedded").join(chunks.select("chunk_id", "chunk_text"), "chunk_id")
+        rows = _embedded(texts, model, sync.number)
+        if sync.inserted + sync.updated > sync.embedded:
+            vectors = stored.select("chunk_id", "embedding", "embedded_in")
+            rows = rows.unionByName(entries("updated AND NOT embedded").join(vectors, "chunk_id"))
+        index.upsert(rows, ["chunk_id"], scope=differences.where("deleted"))
+    return sync
 
+
+def sync_index(chunks: DataFrame, index: StoredTable, model: EmbeddingModel) -> IndexSync:
+    """Make the index hold exactly the chunks, calling the model only for texts that it has not embedded there.
+
+    The chunks are read more than once, so pass a stored or materialized frame.
+    """
+    bring_in_line = _update if index.exists() else _build
+    sync = bring_in_line(chunks.withColumn("model_name", F.lit(model.name)), index, model)
     index_rows, chunk_rows = run_together(index.spark, index.read().count, chunks.count)
     if index_rows != chunk_rows:
         raise QualityError(f"The index has {index_rows} rows, but there are {chunk_rows} chunks")
-    return IndexSync(number, *counts)
+    return sync
 
 
 class CellIndex:

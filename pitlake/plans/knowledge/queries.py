@@ -30,7 +30,6 @@ from pitlake.session import materialize, run_together
 
 log = logging.getLogger(__name__)
 
-REQUEST_LOG = "gold.request_log"
 BATCH_USER = "batch"
 VECTOR_DIMENSIONS = 64
 
@@ -57,14 +56,10 @@ def _hybrid_hits(spark: SparkSession, data_dir: str, model: EmbeddingModel, k: i
     return _retriever(spark, data_dir, model, chunk_size).hybrid(_requests(spark, data_dir, chunk_size), k)
 
 
-def _grounded_prompts(spark: SparkSession, data_dir: str, model: EmbeddingModel) -> DataFrame:
-    hits = _hybrid_hits(spark, data_dir, model, TOP_K, DEFAULT_CHUNK_SIZE)
-    return answers.grounded_prompts(inputs.questions(spark, data_dir), hits)
-
-
 def _all_prompts(spark: SparkSession, data_dir: str, model: EmbeddingModel) -> DataFrame:
-    plain = answers.plain_prompts(inputs.questions(spark, data_dir))
-    return _grounded_prompts(spark, data_dir, model).unionByName(plain)
+    questions = inputs.questions(spark, data_dir)
+    hits = _hybrid_hits(spark, data_dir, model, TOP_K, DEFAULT_CHUNK_SIZE)
+    return answers.grounded_prompts(questions, hits).unionByName(answers.plain_prompts(questions))
 
 
 def curate_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +179,7 @@ def answer_and_log_questions(
     now: datetime = AS_OF,
 ) -> DataFrame:
     """Answer every question with and without retrieval, and append the requests to the stored log."""
-    request_log = Lakehouse(spark, output).table(REQUEST_LOG)
+    request_log = Lakehouse(spark, output).table(answers.REQUEST_LOG)
     logged = answers.answer_and_log(_all_prompts(spark, data_dir, embedder), chat, request_log, user, now)
     request = ["question_id", "use_retrieval", "request_id", "question", "category_filter", "index_name"]
     return logged.select(*request, "retrieved_chunk_ids", "answer", "model_name", *answers.COSTS)
@@ -200,8 +195,9 @@ def generate_model_answers(
     now: datetime = AS_OF,
 ) -> DataFrame:
     """Answer every question from retrieved context only, with citations or a refusal."""
-    request_log = Lakehouse(spark, output).table(REQUEST_LOG)
-    logged = answers.answer_and_log(_grounded_prompts(spark, data_dir, embedder), chat, request_log, user, now)
+    request_log = Lakehouse(spark, output).table(answers.REQUEST_LOG)
+    retriever = _retriever(spark, data_dir, embedder, DEFAULT_CHUNK_SIZE)
+    logged = answers.ask(inputs.questions(spark, data_dir), retriever, chat, request_log, user, now)
     refused = answers.is_refusal(F.col("answer")).alias("refused")
     origin = ["retrieved_chunk_ids", "sources", "model_name", "prompt_tokens", "completion_tokens"]
     return logged.select("question_id", "question", "answer", refused, *origin)
@@ -213,12 +209,14 @@ def judge_model_answers(
     """Store a judge's marks for correctness, relevance and grounding of every logged evaluation answer."""
     logged, questions = inputs.request_log(spark, data_dir), inputs.questions(spark, data_dir)
     verdicts = evaluation.judge_requests(logged, questions, _chunks(spark, data_dir, *CHUNK_SIZES), judge)
-    return Lakehouse(spark, output).table("gold.verdicts").replace(verdicts).read()
+    return Lakehouse(spark, output).table(evaluation.VERDICTS).replace(verdicts).read()
 
 
 def retrieval_hit_rate(spark: SparkSession, data_dir: str, model: EmbeddingModel = _EMBEDDER) -> DataFrame:
     """How often, and how high, search finds the expected article, per chunk size."""
-    return evaluation.hit_rates(inputs.questions(spark, data_dir), _retriever(spark, data_dir, model, *CHUNK_SIZES))
+    answerable = inputs.questions(spark, data_dir).where("answerable")
+    hits = evaluation.unfiltered_hits(answerable, _retriever(spark, data_dir, model, *CHUNK_SIZES))
+    return evaluation.hit_rates(answerable, hits)
 
 
 def evaluation_summary(spark: SparkSession, data_dir: str, model: EmbeddingModel = _EMBEDDER) -> DataFrame:
@@ -227,6 +225,21 @@ def evaluation_summary(spark: SparkSession, data_dir: str, model: EmbeddingModel
     return evaluation.summarize_configs(inputs.request_log(spark, data_dir), inputs.questions(spark, data_dir), rates)
 
 
+def evaluate_assistant(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    chat: ChatModel = _QUOTING_CHAT,
+    judge: Judge = _JUDGE,
+    embedder: EmbeddingModel = _EMBEDDER,
+    user: str = BATCH_USER,
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Run a fresh evaluation: answer every question in every configuration, judge the answers and compare."""
+    questions, retriever = inputs.questions(spark, data_dir), _retriever(spark, data_dir, embedder, *CHUNK_SIZES)
+    return evaluation.evaluate(questions, retriever, chat, judge, Lakehouse(spark, output), user, now)
+
+
 def answers_with_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged answer followed by the article sections that it was based on."""
     return answers.display_answers(inputs.request_log(spark, data_dir), _chunks(spark, data_dir, *CHUNK_SIZES))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.columns import null_of
 from pitlake.models.interfaces import EmbeddingModel
+from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.inference import with_embedding
 from pitlake.operators.keyword_search import keyword_hits
 from pitlake.operators.search import Search, fuse_rankings
@@ -76,6 +77,6 @@ class Retriever:
         rankings = run_together(
             requests.sparkSession, lambda: self.by_keywords(valid, depth), lambda: self.by_embedding(valid, depth)
         )
-        hits = fuse_rankings(rankings, Search(REQUEST_KEYS, "chunk_id", k, decimals=9))
+        hits = measured_side(fuse_rankings(rankings, Search(REQUEST_KEYS, "chunk_id", k, decimals=9)))
         details = ("title", "category", "section", "url", "chunk_text")
         return hits.join(self.chunks.select("chunk_id", *details), "chunk_id").select(*hits.columns, *details)

@@ -63,6 +63,6 @@ def cluster(
     heavy = rows.groupBy(*columns).count().where(F.col("count") > rows_per_file)
     # Number the heavy keys, and the stretches of other keys between them, in key order.
     key_run = F.aggregate("_heavy", F.lit(0), lambda n, it: n + (it < key).cast("int") + (it <= key).cast("int"))
-    runs = rows.withColumn("_heavy", heavy.select(F.collect_list(key)).scalar()).withColumn("key_run", key_run)
-    ordered = runs.drop("_heavy").repartitionByRange(files, *columns).sortWithinPartitions("key_run", *columns)
+    ranges = rows.repartitionByRange(files, *columns).withColumn("_heavy", heavy.select(F.collect_list(key)).scalar())
+    ordered = ranges.withColumn("key_run", key_run).drop("_heavy").sortWithinPartitions("key_run", *columns)
     target.replace(ordered, split_by="key_run")

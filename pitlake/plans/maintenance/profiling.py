@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.columns import column
 from pitlake.operators.frames import as_rows, local_rows, stacked
-from pitlake.operators.monitoring import QualityError
+from pitlake.operators.rules import QualityError
 from pitlake.session import materialize
 
 

@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 from pitlake.functions.casts import parsed
 from pitlake.functions.columns import is_true
 from pitlake.functions.times import age_in_days, instant
-from pitlake.operators.checks import Check, check_tables, parse_checks
-from pitlake.operators.fields import parse_payload
+from pitlake.operators.checks import Check, check_tables, parse_checks, repeated_keys
 from pitlake.operators.frames import stacked
 from pitlake.operators.history import keys_without_one_current
 from pitlake.operators.joins import orphan_keys
-from pitlake.operators.monitoring import Balance, QualityError, Total, reconcile
-from pitlake.operators.rules import Rules, constraints, rule_metrics
+from pitlake.operators.monitoring import Balance, Total, reconcile
+from pitlake.operators.rules import QualityError, Rules, constraints, rule_metrics
 from pitlake.operators.tally import Tally
 from pitlake.plans.racing import silver
 from pitlake.plans.racing.gold import AGGREGATE_KEYS, DIMENSION_ENTITIES, IS_CURRENT, IS_WIN
-from pitlake.plans.racing.schemas import ENTITIES, ENTITY_IDS, RESULT_FIELDS, RESULT_IDS
+from pitlake.plans.racing.schemas import ENTITIES, ENTITY_IDS, RESULT_IDS
 from pitlake.plans.racing.tables import Reader
 from pitlake.session import materialize, run_together
 from pitlake.sources.tables import StoredTable
 
 MAX_INPUT_AGE_DAYS = 14
+_RESENT_RESULTS = "resent.results"
 
 _TOTALS_ADD_UP = {"wins_within_races": "wins <= races_count", "wins_are_podiums": "podiums >= wins"}
 _SEASON_TOTALS_ADD_UP = {**_TOTALS_ADD_UP, "points_min": "points_sum >= 0"}
@@ -93,24 +93,25 @@ def consistency_report(read: Reader, now: datetime) -> DataFrame:
 
 
 def _row_balances() -> list[Balance]:
-    """Every bronze row is kept or quarantined, and gold has the rows of silver."""
+    """Every bronze row is kept, quarantined or superseded by a newer message, and gold has the rows of silver."""
     balances = []
     for entity in ("results", *ENTITIES):
         kept = Total("kept.drivers" if entity == "drivers" else f"silver.{entity}")
-        delivered = Total(f"bronze.{entity}", "IF(result_id IS NULL, count, 1)" if entity == "results" else "1")
-        balances.append(Balance("split", entity, [kept, Total(f"quarantine.{entity}")], delivered))
+        delivered = Total(f"bronze.{entity}")
+        superseded = [Total(_RESENT_RESULTS, "1 - copies")] if entity == "results" else []
+        balances.append(Balance("split", entity, [kept, Total(f"quarantine.{entity}")], [delivered, *superseded]))
         if entity not in ("results", "drivers"):
             with_id = Total(delivered.table, parsed(F.col(ENTITY_IDS[entity]), "bigint").isNotNull())
-            balances.append(Balance("valid_keys", entity, [kept], with_id, at_most=True))
+            balances.append(Balance("valid_keys", entity, [kept], [with_id], at_most=True))
     for table, entity in {"fact_results": "results", **DIMENSION_ENTITIES}.items():
-        balances.append(Balance("gold_rows", table, [Total(f"gold.{table}")], Total(f"silver.{entity}")))
+        balances.append(Balance("gold_rows", table, [Total(f"gold.{table}")], [Total(f"silver.{entity}")]))
     return balances
 
 
 def _measure_balances() -> list[Balance]:
     """Each aggregate holds the points and wins of the fact."""
     return [
-        Balance(name, table, [Total(f"gold.{table}", summed)], Total("gold.fact_results", in_fact))
+        Balance(name, table, [Total(f"gold.{table}", summed)], [Total("gold.fact_results", in_fact)])
         for table in AGGREGATE_KEYS
         for name, summed, in_fact in (("points", "points_sum", "points"), ("wins", "wins", IS_WIN))
     ]
@@ -119,15 +120,11 @@ def _measure_balances() -> list[Balance]:
 def reconciliation_report(read: Reader) -> DataFrame:
     """Prove that no rows, points or wins were lost or doubled between the layers.
 
-    The results that silver should have judged are counted afresh from the bronze payloads.
+    Superseded messages are counted afresh, so the proof does not lean on the deduplication that it checks.
     """
-
-    def read_for_counting(name: str) -> DataFrame:
-        if name == "bronze.results":
-            return parse_payload(read(name), "raw_json", RESULT_FIELDS[:1]).groupBy("result_id").count()
-        return read(name)
-
-    return reconcile(read_for_counting, [*_row_balances(), *_measure_balances()])
+    resent = repeated_keys(read("typed.results").where("result_id IS NOT NULL"), ["result_id"])
+    balances = [*_row_balances(), *_measure_balances()]
+    return reconcile(lambda name: resent if name == _RESENT_RESULTS else read(name), balances)
 
 
 def run_gate(read: Reader, report_table: StoredTable, now: datetime) -> DataFrame:

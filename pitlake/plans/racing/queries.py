@@ -57,13 +57,25 @@ def _gold(spark: SparkSession, data_dir: str, now: datetime, *names: str) -> lis
 
 
 def _star_for_checks(spark: SparkSession, data_dir: str, now: datetime) -> RacingTables:
-    """Checks read the judged results, the fact and the drivers many times over."""
+    """Checks read the fact and the drivers many times over."""
     tables = RacingTables.from_folder(spark, data_dir, now)
-    jobs = (lambda: tables.pin("checked.results").pin("gold.fact_results"), lambda: tables.pin("silver.drivers"))
+    jobs = (lambda: tables.pin("silver.results").pin("gold.fact_results"), lambda: tables.pin("silver.drivers"))
     run_together(spark, *jobs)
     return tables
 
 
+def _all_layers(spark: SparkSession, data_dir: str, now: datetime) -> RacingTables:
+    """Reconciliation also counts the typed and the rejected results, though it has no use for their payloads."""
+    tables = RacingTables.from_folder(spark, data_dir, now)
+    run_together(
+        spark,
+        lambda: tables.pin("typed.results", "silver.races").pin("checked.results").pin("gold.fact_results"),
+        lambda: tables.pin("silver.drivers"),
+    )
+    tables.provide("quarantine.results", tables.read("rejected.results"))
+    return tables
+
+
 def silver_circuits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed circuits that have an id, with a warning flag for coordinates out of range."""
     return _stored(RacingTables.from_folder(spark, data_dir, AS_OF), Lakehouse(spark, output), "silver.circuits")
@@ -356,7 +368,7 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 
 def reconcile_layers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Row, point and win totals compared between bronze, silver and gold."""
-    return quality.reconciliation_report(_star_for_checks(spark, data_dir, now).read)
+    return quality.reconciliation_report(_all_layers(spark, data_dir, now).read)
 
 
 def gold_quality_gate(
@@ -364,7 +376,7 @@ def gold_quality_gate(
 ) -> DataFrame:
     """Run all checks, store their report, and give a verdict per suite and overall."""
     report_table = Lakehouse(spark, output).table(GATE_REPORT)
-    return gate_verdicts(quality.run_gate(_star_for_checks(spark, data_dir, now).read, report_table, now))
+    return gate_verdicts(quality.run_gate(_all_layers(spark, data_dir, now).read, report_table, now))
 
 
 def flag_fact_rows(spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF) -> DataFrame:

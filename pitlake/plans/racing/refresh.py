@@ -10,9 +10,9 @@ from pitlake.lakehouse import Lakehouse
 from pitlake.operators.tally import Tally
 from pitlake.plans.maintenance.volumes import log_volume
 from pitlake.plans.racing.gold import AGGREGATE_KEYS, DIMENSION_ENTITIES, GOLD_TABLES
-from pitlake.plans.racing.quality import failed_checks, run_gate
+from pitlake.plans.racing.quality import GOLD_CONSTRAINTS, failed_checks, run_gate
 from pitlake.plans.racing.schemas import ENTITIES, ENTITY_COLUMNS
-from pitlake.plans.racing.silver import DRIVER_HISTORY, default_rules, prepared_drivers
+from pitlake.plans.racing.silver import DRIVER_HISTORY, default_rules, prepared_drivers, typed_results
 from pitlake.plans.racing.tables import RacingTables
 from pitlake.session import run_together
 from pitlake.sources.messages import MessageSource
@@ -42,19 +42,28 @@ def update_driver_history(bronze_stream: DataFrame, lake: Lakehouse) -> None:
 
 
 def refresh_lakehouse(
-    landing: str, messages: MessageSource, lake: Lakehouse, now: datetime, *, stamped_files: bool = False
+    landing: str,
+    messages: MessageSource,
+    lake: Lakehouse,
+    now: datetime,
+    *,
+    stamped_files: bool = False,
+    enforce_constraints: bool = False,
 ) -> Refresh:
     """Ingest new CSV files from ``<landing>/<entity>`` and new result messages, then rebuild silver and gold.
 
-    Bronze and the driver history advance from checkpoints. The other tables are replaced whole, because a late race
-    can release any earlier result from quarantine. After a stop at any point, run it again.
+    Bronze, the parsed messages and the driver history advance from checkpoints, so no payload is ever parsed twice.
+    The other tables are replaced whole, because a late race can release any earlier result from quarantine. After a
+    stop at any point, run it again.
 
     Driver versions date from their rows' ingest time. That is ``now``, unless ``stamped_files`` says that the files end
-    with the columns ``source_file`` and ``ingested_at``.
+    with the columns ``source_file`` and ``ingested_at``. With ``enforce_constraints``, a gold table that breaks its
+    constraints keeps its earlier rows and stops the refresh with a ``QualityError``.
     """
     spark = lake.spark
     ingest_csv = ingest_stamped_csv if stamped_files else ingest_raw_csv
-    tables = RacingTables(spark, lambda entity: lake.stream_table(f"bronze.{entity}").read(), default_rules(now))
+    constraints = {f"gold.{name}": rules for name, rules in GOLD_CONSTRAINTS.items()} if enforce_constraints else {}
+    tables = RacingTables(spark, lambda entity: lake.read(f"bronze.{entity}"), default_rules(now), constraints)
 
     def refresh_dimension(dimension: str) -> None:
         entity = DIMENSION_ENTITIES[dimension]
@@ -69,7 +78,10 @@ def refresh_lakehouse(
         tables.store(lake, f"quarantine.{entity}", f"gold.{dimension}")
 
     def ingest_results() -> None:
-        ingest_messages(messages.stream(spark).where("topic = 'results'"), lake.stream_table("bronze.results"), now)
+        bronze, typed = lake.stream_table("bronze.results"), lake.stream_table("typed.results")
+        ingest_messages(messages.stream(spark).where("topic = 'results'"), bronze, now)
+        typed.fill(typed_results(bronze.follow()))
+        tables.provide("typed.results", typed.read())
 
     def refresh_aggregates() -> None:
         tables.pin("gold.season_results").store(lake, *(f"gold.{name}" for name in AGGREGATE_KEYS))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.columns import is_true, struct_of
+from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.fields import parse_payload, safe_cast
 from pitlake.operators.history import HistoryRule
 from pitlake.operators.joins import flag_parent_exists
 from pitlake.operators.ranking import latest_keeping_null_keys
-from pitlake.operators.rules import Rules, failing, passing
+from pitlake.operators.rules import Rules, passing
 from pitlake.plans.racing.schemas import ENTITY_COLUMNS, MESSAGE_ORDER, result_fields
 from pitlake.sources.files import LINEAGE
 
@@ -77,20 +78,23 @@ def entity_candidates(bronze: DataFrame, entity: str) -> DataFrame:
     return typed_entity(bronze.withColumn("delivered", struct_of(ENTITY_COLUMNS[entity])), entity)
 
 
-def result_candidates(messages: DataFrame, races: DataFrame) -> DataFrame:
-    """Parse messages and keep each result's newest one, plus every message without a result id.
+def typed_results(messages: DataFrame) -> DataFrame:
+    """Parse result messages, in a batch or a stream. The payload text stays behind and is never shuffled with them."""
+    return parse_payload(messages.select(*MESSAGE_ORDER, "raw_json"), "raw_json", SILVER_RESULT_FIELDS)
 
-    The rules are applied to these rows, so a bad correction hides a good original. The payload text stays behind and
-    is never shuffled with them.
+
+def result_candidates(typed: DataFrame, races: DataFrame) -> DataFrame:
+    """Keep each result's newest typed message, plus every message without a result id.
+
+    The rules are applied to these rows, so a bad correction hides a good original.
     """
-    parsed = parse_payload(messages.select(*MESSAGE_ORDER, "raw_json"), "raw_json", SILVER_RESULT_FIELDS)
-    newest = latest_keeping_null_keys(parsed, "result_id", MESSAGE_ORDER)
+    newest = latest_keeping_null_keys(typed, "result_id", MESSAGE_ORDER)
     return flag_parent_exists(newest, races, "race_id", "race_exists")
 
 
-def rejected_results(candidates: DataFrame, messages: DataFrame, rules: Rules) -> DataFrame:
-    """The candidates that break a rule, with their ``failed_rules`` and, fetched from bronze, their ``raw_json``."""
-    return failing(candidates, rules).join(messages.select(*MESSAGE_ORDER, "raw_json"), list(MESSAGE_ORDER))
+def with_payloads(rejected: DataFrame, messages: DataFrame) -> DataFrame:
+    """Fetch the ``raw_json`` of rejected results from bronze."""
+    return measured_side(rejected).join(messages.select(*MESSAGE_ORDER, "raw_json"), list(MESSAGE_ORDER))
 
 
 def kept_rows(candidates: DataFrame, entity: str, rules: Rules) -> DataFrame:

@@ -1,9 +1,11 @@
 """Every table of the racing lakehouse by name, derived from bronze.
 
 ``bronze.<entity>``      rows as delivered
+``typed.results``        every result message, parsed
 ``checked.<entity>``     typed rows that the rules judge; for results, each result's newest message
 ``kept.<entity>``        checked rows that meet the rules
-``quarantine.<entity>``  the other checked rows, with their ``failed_rules``
+``rejected.<entity>``    the other checked rows, with their ``failed_rules``
+``quarantine.<entity>``  the rejected rows; for results, with the text of their message
 ``silver.<entity>``      the kept rows; for drivers, their history
 ``gold.<table>``         the star schema, and ``season_results``, which its three aggregates start from
 """
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.lakehouse import Lakehouse
 from pitlake.operators.history import build_history, current_values
-from pitlake.operators.rules import Rules, failing
+from pitlake.operators.rules import Rules, failing, require_rules
 from pitlake.plans.racing import gold, inputs, silver
 from pitlake.session import materialize, run_for_each
 
@@ -26,8 +28,15 @@ type Reader = Callable[[str], DataFrame]
 class RacingTables:
     """Lazy frames by table name. After ``pin`` or ``store``, later tables read the computed rows instead."""
 
-    def __init__(self, spark: SparkSession, bronze: Reader, rules: Mapping[str, Rules]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        bronze: Reader,
+        rules: Mapping[str, Rules],
+        constraints: Mapping[str, Rules] | None = None,
+    ) -> None:
         self.rules = rules
+        self.constraints = constraints or {}
         self._spark = spark
         self._bronze = bronze
         self._frames: dict[str, DataFrame] = {}
@@ -62,8 +71,14 @@ class RacingTables:
         return self
 
     def store(self, lake: Lakehouse, *names: str) -> Self:
-        """Replace the stored tables of these names, side by side."""
-        self._frames |= run_for_each(self._spark, lambda name: lake.table(name).replace(self.read(name)).read(), names)
+        """Replace the stored tables of these names, side by side. A table that breaks its constraints is refused."""
+
+        def replace(name: str) -> DataFrame:
+            if name in self.constraints:
+                require_rules(self.read(name), self.constraints[name], name)
+            return lake.table(name).replace(self.read(name)).read()
+
+        self._frames |= run_for_each(self._spark, replace, names)
         return self
 
     def _derive(self, layer: str, table: str) -> DataFrame:
@@ -71,16 +86,20 @@ class RacingTables:
         match layer, table:
             case "bronze", _:
                 return self._bronze(table)
+            case "typed", "results":
+                return silver.typed_results(read("bronze.results"))
             case "checked", "results":
-                return silver.result_candidates(read("bronze.results"), read("silver.races"))
+                return silver.result_candidates(read("typed.results"), read("silver.races"))
             case "checked", _:
                 return silver.entity_candidates(read(f"bronze.{table}"), table)
             case "kept", _:
                 return silver.kept_rows(read(f"checked.{table}"), table, self.rules[table])
+            case "rejected", _:
+                return failing(read(f"checked.{table}"), self.rules[table])
             case "quarantine", "results":
-                return silver.rejected_results(read("checked.results"), read("bronze.results"), self.rules[table])
+                return silver.with_payloads(read("rejected.results"), read("bronze.results"))
             case "quarantine", _:
-                return failing(read(f"checked.{table}"), self.rules[table])
+                return read(f"rejected.{table}")
             case "silver", "drivers":
                 return build_history(read("kept.drivers"), silver.DRIVER_HISTORY)
             case "silver", _:

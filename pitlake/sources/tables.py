@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitlake.operators.broadcasts import broadcast_within, total_bytes
 from pitlake.operators.frames import local_rows, stacked
 from pitlake.operators.joins import attach
 from pitlake.operators.merge import ACTIONS, WRITING_ACTIONS, action_counts
@@ -44,6 +45,7 @@ class Version:
     base: Sequence[str] = ()
     patches: Sequence[str] = ()
     patch_bytes: int = 0
+    patch_key_bytes: int = 0
     keys: Sequence[str] = ()
     marks: dict[str, int] = field(default_factory=dict)
     merge_counts: dict[str, int] = field(default_factory=dict)
@@ -53,10 +55,11 @@ def _record_name(number: int) -> str:
     return f"version-{number:012d}.json"
 
 
-def _without_replaced(rows: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key occurs in a later patch than their own."""
-    newest = patches.groupBy(*keys).agg(F.max("_patch").alias("_newest"))
-    return attach(rows, newest, keys, "left").where("_patch = coalesce(_newest, 0)").drop("_newest")
+def _without_replaced(rows: DataFrame, patches: DataFrame, version: Version) -> DataFrame:
+    """Drop the rows whose key occurs in a later patch than their own. While those keys are few, no row is shuffled."""
+    newest = patches.groupBy(*version.keys).agg(F.max("_patch").alias("_newest"))
+    compared = attach(rows, broadcast_within(newest, version.patch_key_bytes), version.keys, "left")
+    return compared.where("_patch = coalesce(_newest, 0)").drop("_newest")
 
 
 class StoredTable:
@@ -114,7 +117,7 @@ class StoredTable:
             return base
         patches = self._patches(version)
         rows = base.selectExpr("*", "0L AS _patch").union(patches.where("NOT _deleted").drop("_deleted"))
-        return _without_replaced(rows, patches, version.keys).drop("_patch")
+        return _without_replaced(rows, patches, version).drop("_patch")
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
@@ -178,9 +181,16 @@ class StoredTable:
             return replace(version, schema=schema, base=[self._write(changes.where("NOT _deleted").drop("_deleted"))])
         if version.patches and list(version.keys) != list(keys):
             raise ValueError(f"{self.path} is merged by {version.keys}; compact it before merging by {keys}")
-        folder = self._write(changes.withColumn("_patch", F.lit(version.number).cast("bigint")))
-        patch_bytes = version.patch_bytes + self._folder.footprint(folder).bytes
-        return replace(version, keys=list(keys), patches=[*version.patches, folder], patch_bytes=patch_bytes)
+        key_size = Observation()
+        patch = changes.observe(key_size, total_bytes(changes.select(*keys).schema))
+        folder = self._write(patch.withColumn("_patch", F.lit(version.number).cast("bigint")))
+        return replace(
+            version,
+            keys=list(keys),
+            patches=[*version.patches, folder],
+            patch_bytes=version.patch_bytes + self._folder.footprint(folder).bytes,
+            patch_key_bytes=version.patch_key_bytes + key_size.get.get("bytes", 0),
+        )
 
     def _tidy_patches(self) -> None:
         version = self._version
@@ -189,7 +199,7 @@ class StoredTable:
             self.replace(self.read())
         elif len(version.patches) > MAX_PATCHES:
             patches = self._patches(version)
-            folder = self._write(_without_replaced(patches, patches, version.keys).hint("rebalance"))
+            folder = self._write(_without_replaced(patches, patches, version).hint("rebalance"))
             self._commit(replace(version, patches=[folder], patch_bytes=self._folder.footprint(folder).bytes))
 
     def _patches(self, version: Version) -> DataFrame:

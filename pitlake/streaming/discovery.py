@@ -3,14 +3,13 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.functions.columns import column
-from pitlake.operators.fields import Field, infer_types, with_json_object
+from pitlake.operators.fields import Field, infer_types, rescue_payload, with_json_object
 from pitlake.operators.frames import as_rows, local_rows
-from pitlake.session import materialize
 from pitlake.sources.files import LINEAGE, file_stream, with_lineage
 from pitlake.sources.tables import Mark, StoredTable
 from pitlake.streaming.drain import Batch, for_each_batch
@@ -24,10 +23,6 @@ _FIELD_TAG = "json_field"
 _COVERAGE = "field_name string, first_seen_at timestamp, filled_rows bigint, total_rows bigint"
 
 
-def _with_members(lines: DataFrame) -> DataFrame:
-    return with_json_object(lines.where("trim(_line) != ''"), "_line", "map<string, string>", "_members")
-
-
 def field_columns(schema: StructType) -> dict[str, str]:
     """Map each JSON field that an evolving table has seen to its column."""
     return {field.metadata[_FIELD_TAG]: field.name for field in schema if _FIELD_TAG in field.metadata}
@@ -55,18 +50,15 @@ def ingest_evolving(folder: str, table: StoredTable, now: datetime) -> None:
     """
 
     def append(batch: DataFrame, mark: Mark) -> None:
-        corrupt_line = "IF(_members IS NULL, _line, NULL) AS corrupt_line"
-        objects = materialize(_with_members(batch).selectExpr("_members", *LINEAGE, corrupt_line))
-        seen = objects.select(F.explode(F.map_keys("_members"))).distinct().take(MAX_FIELDS + 1)
-        values = [
-            F.try_element_at("_members", F.lit(field)).alias(name, metadata={_FIELD_TAG: field})
-            for field, name in _extended(field_columns(table.schema), (field for [field] in seen)).items()
-        ]
-        table.append(objects.select(*LINEAGE, "corrupt_line", *values), mark, evolve=True)
+        seen = batch.select(F.explode(F.json_object_keys("_line"))).distinct().take(MAX_FIELDS + 1)
+        columns = _extended(field_columns(table.schema), (field for [field] in seen))
+        texts = rescue_payload(batch, "_line", [Field(field, name) for field, name in columns.items()])
+        tagged = (column(name).alias(name, metadata={_FIELD_TAG: field}) for field, name in columns.items())
+        table.append(texts.select(*LINEAGE, "corrupt_line", *tagged), mark, evolve=True)
 
     table.create(StructType.fromDDL("source_file string, ingested_at timestamp, corrupt_line string"))
     lines = with_lineage(file_stream(table.spark, folder, "text", "_line string"), now)
-    for_each_batch(lines, table.checkpoint, append)
+    for_each_batch(lines.where("trim(_line) != ''"), table.checkpoint, append)
 
 
 def field_coverage(table: StoredTable) -> DataFrame:
@@ -79,12 +71,17 @@ def field_coverage(table: StoredTable) -> DataFrame:
     return table.read().select(as_rows(nothing.columns, lines)).where("filled_rows > 0") if lines else nothing
 
 
+def _inferred_types(spark: SparkSession, folder: str) -> dict[str, str]:
+    lines = spark.read.load(folder, "text", "_line string", recursiveFileLookup=True)
+    members = with_json_object(lines, "_line", "map<string, string>", "_members")
+    return infer_types(members.select(F.explode("_members").alias("name", "text")), MAX_FIELDS)
+
+
 def ingest_inferred(folder: str, table: StreamTable, now: datetime) -> list[Batch]:
     """Append new files as typed columns. The first run infers the types; later misfits are rescued."""
     if table.exists():
         types = {field.name: field.dataType.simpleString() for field in table.schema if field.name not in _OWN_COLUMNS}
     else:
-        lines = table.spark.read.load(folder, "text", "_line string", recursiveFileLookup=True)
-        types = infer_types(_with_members(lines).select(F.explode("_members").alias("name", "text")), MAX_FIELDS)
+        types = _inferred_types(table.spark, folder)
     fields = [Field(name, name, kind) for name, kind in types.items()]
     return ingest_json_lines(folder, table, fields, now) if fields else []
