@@ -3,30 +3,39 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.lakehouse import Lakehouse
-from pitlake.models.adapters import OnnxEmbedder
-from pitlake.models.interfaces import EmbeddingModel
-from pitlake.models.stand_ins import TermCountEmbedder
+from pitlake.models.adapters import ChatJudge, OnnxEmbedder
+from pitlake.models.endpoints import Endpoint, EndpointChat, EndpointEmbedder
+from pitlake.models.interfaces import ChatModel, EmbeddingModel
+from pitlake.models.stand_ins import QuotingChat, TermCountEmbedder, TermOverlapJudge
 from pitlake.operators.monitoring import gate_verdicts
 from pitlake.operators.rules import QualityError
 from pitlake.plans.catalog import folder_queries
 from pitlake.plans.customers.history import BookmarkedHistory
-from pitlake.plans.knowledge.refresh import refresh_knowledge_base
+from pitlake.plans.knowledge import answers
+from pitlake.plans.knowledge.evaluation import evaluate
+from pitlake.plans.knowledge.refresh import open_retriever, refresh_knowledge_base
 from pitlake.plans.maintenance.layout import TARGET_FILE_BYTES, compact_tables
 from pitlake.plans.maintenance.profiling import require_healthy
-from pitlake.plans.racing import reports
+from pitlake.plans.maintenance.volumes import require_steady
+from pitlake.plans.racing import pushed, reports
 from pitlake.plans.racing.quality import require_pass, run_gate
-from pitlake.plans.racing.refresh import GATE_REPORT, refresh_lakehouse
+from pitlake.plans.racing.refresh import GATE_REPORT, VOLUME_LOG, refresh_lakehouse
+from pitlake.plans.racing.schemas import PUSHED_SCHEMA
 from pitlake.session import build_session
+from pitlake.sources.files import file_stream
 from pitlake.sources.messages import KafkaTopics, MessageFolder
 
 log = logging.getLogger("pitlake")
 
+API_KEY_VARIABLE = "PITLAKE_API_KEY"
+
 type Job = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -48,7 +57,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest new files and result messages, rebuild silver and gold, and run the quality gate."""
     messages = KafkaTopics(args.kafka, ["results"]) if args.kafka else MessageFolder(args.messages)
-    report = refresh_lakehouse(args.landing, messages, Lakehouse(spark, args.lake), _clock(args)).report
+    lake = Lakehouse(spark, args.lake)
+    report = refresh_lakehouse(args.landing, messages, lake, _clock(args), enforce_constraints=args.enforce).report
     gate_verdicts(report).show()
     require_pass(report)
 
@@ -66,6 +76,18 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(reports.dataset(args.dataset, Lakehouse(spark, args.lake).read), args)
 
 
+def _volumes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare each table's last two logged row counts, and fail if one fell by more than a fifth."""
+    _deliver(require_steady(Lakehouse(spark, args.lake).table(VOLUME_LOG)), args)
+
+
+def _merge_pushed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge newly pushed results into one row per result, and update the live team totals."""
+    lake, stream = Lakehouse(spark, args.lake), file_stream(spark, args.pushed, "parquet", PUSHED_SCHEMA)
+    log.info("Results per action, by batch: %s", pushed.update_results(stream, lake, _clock(args)))
+    _deliver(pushed.update_team_totals(stream, lake), args)
+
+
 def _load_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the customer history up to the newest version of a change feed."""
     feed, history = spark.read.parquet(args.feed), BookmarkedHistory(Lakehouse(spark, args.lake))
@@ -79,9 +101,27 @@ def _refresh_knowledge(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("%s", refresh_knowledge_base(args.landing, Lakehouse(spark, args.lake), _embedder(args), _clock(args)))
 
 
+def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a table of questions, or of conversations, from a refreshed knowledge base."""
+    lake, rows = Lakehouse(spark, args.lake), spark.read.parquet(args.questions or args.conversations)
+    questions = rows if args.questions else answers.open_questions(rows)
+    retriever, user = open_retriever(lake, _embedder(args)), spark.sparkContext.sparkUser()
+    logged = answers.ask(questions, retriever, _chat(args), lake.table(answers.REQUEST_LOG), user, _clock(args))
+    _deliver(logged.select("question_id", "question", "display_text"), args)
+
+
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer test questions in every configuration, judge the answers and compare the configurations."""
+    lake, questions, chat = Lakehouse(spark, args.lake), spark.read.parquet(args.questions), _chat(args)
+    retriever, user = open_retriever(lake, _embedder(args)), spark.sparkContext.sparkUser()
+    judge = ChatJudge(chat) if args.chat else TermOverlapJudge()
+    _deliver(evaluate(questions, retriever, chat, judge, lake, user, _clock(args)), args)
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile the tables of a layer, and fail if there are none or one is empty."""
-    _deliver(require_healthy(Lakehouse(spark, args.lake).layer(args.layer)), args)
+    tables = Lakehouse(spark, args.lake).layer(args.layer)
+    _deliver(require_healthy({f"{args.layer}.{name}": table for name, table in tables.items()}), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,15 +138,35 @@ def _embedder(args: argparse.Namespace) -> EmbeddingModel:
     if args.onnx:
         model_file, tokenizer_file = args.onnx
         return OnnxEmbedder(model_file, model_file, tokenizer_file)
-    log.warning("No --onnx model given; embedding with the term-count stand-in")
+    if args.embeddings:
+        url, name = args.embeddings
+        return EndpointEmbedder(Endpoint(url, os.environ.get(API_KEY_VARIABLE)), name)
+    log.warning("Neither --onnx nor --embeddings given; embedding with the term-count stand-in")
     return TermCountEmbedder()
 
 
+def _chat(args: argparse.Namespace) -> ChatModel:
+    if args.chat:
+        url, name = args.chat
+        return EndpointChat(Endpoint(url, os.environ.get(API_KEY_VARIABLE)), name)
+    log.warning("No --chat model given; answering with the stand-in that quotes the context")
+    return QuotingChat(answers.REFUSAL_WITH_CONTEXT)
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _add_model_options(command: argparse.ArgumentParser, *, chat: bool) -> None:
+    service = {"nargs": 2, "metavar": ("URL", "NAME"), "help": f"a served model; its key is in ${API_KEY_VARIABLE}"}
+    embedder = command.add_mutually_exclusive_group()
+    embedder.add_argument("--onnx", nargs=2, metavar=("MODEL", "TOKENIZER"), help="a text encoder and its tokenizer")
+    embedder.add_argument("--embeddings", **service)
+    if chat:
+        command.add_argument("--chat", **service)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("pitlake", description="Lakehouse jobs on Apache Spark and Parquet.")
     commands = parser.add_subparsers(required=True)
@@ -131,14 +191,29 @@ def _parser() -> argparse.ArgumentParser:
     source = refresh.add_mutually_exclusive_group(required=True)
     source.add_argument("--messages", help="a folder of captured messages, as Parquet")
     source.add_argument("--kafka", help="the bootstrap servers of a broker with the topic 'results'")
+    refresh.add_argument("--enforce", action="store_true", help="refuse a gold table that breaks its constraints")
 
     command("gate", _gate)
+    command("volumes", _volumes, has_result=True)
     command("report", _report, has_result=True).add_argument("dataset", choices=reports.DATASETS)
     command("load-changes", _load_changes).add_argument("--feed", required=True, help="the change feed, as Parquet")
 
+    merge = command("merge-pushed", _merge_pushed, has_result=True)
+    merge.add_argument("--pushed", required=True, help="the folder where pushed results arrive, as Parquet")
+
     knowledge = command("refresh-knowledge", _refresh_knowledge)
     knowledge.add_argument("--landing", required=True, help="the folder of JSON documents")
-    knowledge.add_argument("--onnx", nargs=2, metavar=("MODEL", "TOKENIZER"), help="a text encoder and its tokenizer")
+    _add_model_options(knowledge, chat=False)
+
+    ask = command("ask", _ask, has_result=True)
+    asked = ask.add_mutually_exclusive_group(required=True)
+    asked.add_argument("--questions", help="a Parquet table of question_id, question and category")
+    asked.add_argument("--conversations", help="a Parquet table of conv_id, turn, role and text")
+    _add_model_options(ask, chat=True)
+
+    evaluation = command("evaluate", _evaluate, has_result=True)
+    evaluation.add_argument("--questions", required=True, help="a Parquet table of questions and expected answers")
+    _add_model_options(evaluation, chat=True)
 
     command("profile", _profile, has_result=True).add_argument("layer")
 

@@ -39,4 +39,6 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str |
 def top_n(rows: DataFrame, order_by: Sequence[str | Column], n: int) -> DataFrame:
     """Keep the first ``n`` rows in an order, without a full sort, numbered from 1 in ``place``."""
     first = rows.orderBy(*order_by).limit(n)
-    return first.select(F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*")
+    placed = first.select(F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*")
+    # Spark hands the limit over to a JDBC source even if its dialect has no LIMIT clause, and it would then be lost.
+    return placed.where(F.col("place") <= n)

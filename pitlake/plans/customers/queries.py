@@ -82,7 +82,7 @@ def preview_external_table(
     spark: SparkSession, data_dir: str, connection: Connection | None = None, table: str = "customer", n: int = 10
 ) -> DataFrame:
     """Any ``n`` rows of an external table; no more are fetched."""
-    return open_database(spark, connection, data_dir).table(table).limit(n)
+    return open_database(spark, connection, data_dir).preview(table, n)
 
 
 def external_customer_sales(spark: SparkSession, data_dir: str, connection: Connection | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.times import instant
 from pitlake.operators.monitoring import VOLUME_ALERT_PERCENT, volume_change
+from pitlake.operators.rules import QualityError
 from pitlake.sources.tables import StoredTable
 
 
@@ -19,3 +20,11 @@ def log_and_alert(log: StoredTable, entries: DataFrame, alert_below: float = VOL
     """Append ``(table_name, row_count, logged_at)`` entries, then compare each table's last two in the stored log."""
     log.append(entries)
     return volume_change(log.read(), alert_below)
+
+
+def require_steady(log: StoredTable, alert_below: float = VOLUME_ALERT_PERCENT) -> DataFrame:
+    """Return each table's change in volume, or raise ``QualityError``, naming the tables that shrank too much."""
+    changes = volume_change(log.read(), alert_below)
+    if dropped := sorted(row.table_name for row in changes.where("alert").collect()):
+        raise QualityError(f"The volume of {', '.join(dropped)} fell by more than {-alert_below}%")
+    return changes

@@ -33,7 +33,7 @@ def fact_results(results: DataFrame, races: DataFrame) -> DataFrame:
 
     The last slot joins the races first, so the results themselves are joined only once.
     """
-    grids = results.groupBy("race_id").agg(F.greatest(F.max("grid"), F.lit(0)).alias("last_slot"))
+    grids = results.groupBy("race_id").agg(F.max("grid").alias("last_slot"))
     per_race = grids.join(races.select("race_id", "circuit_id"), "race_id")
     return attach(results, per_race, ["race_id"]).select(
         *RESULT_IDS,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.plans.racing.schemas import ENTITY_COLUMNS, RESULT_FIELDS
+from pitlake.plans.racing.schemas import ENTITY_COLUMNS, PUSHED_SCHEMA
 from pitlake.sources.files import text_schema
 from pitlake.sources.messages import MESSAGE_SCHEMA, decode_messages
 from pitlake.sources.parquet import ParquetTable
@@ -27,8 +27,7 @@ def messages(spark: SparkSession, data_dir: str, topic: str = "results") -> Data
 
 def pushed_results(spark: SparkSession, data_dir: str) -> ParquetTable:
     """Typed results, each pushed at least once."""
-    columns = ", ".join(f"{field.column} {field.type}" for field in RESULT_FIELDS)
-    return ParquetTable(spark, data_dir, "pushed_results", f"{columns}, source_file string, produced_at timestamp")
+    return ParquetTable(spark, data_dir, "pushed_results", PUSHED_SCHEMA)
 
 
 def weather_replies(spark: SparkSession, data_dir: str) -> ParquetTable:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitlake.functions.casts import NULL_MARK, without_marks
 from pitlake.functions.json import json_object
 from pitlake.functions.times import iso_seconds
+from pitlake.lakehouse import Lakehouse
 from pitlake.operators.fields import Field
 from pitlake.operators.merge import NewerWins, action_counts
 from pitlake.operators.ranking import latest_per_key
@@ -16,8 +17,9 @@ from pitlake.plans.racing.gold import IS_PODIUM, IS_WIN
 from pitlake.plans.racing.schemas import RESULT_COLUMNS, RESULT_FIELDS
 from pitlake.session import run_together
 from pitlake.sources.tables import StoredTable
-from pitlake.streaming.merges import TotalsRule, merge_if_newer
+from pitlake.streaming.merges import TotalsRule, merge_if_newer, stream_totals, stream_upsert
 
+MERGED_RESULTS = "silver.pushed_results"
 RESULT_MERGE = NewerWins(["result_id"], "produced_at", RESULT_COLUMNS[1:])
 TEAM_TOTALS = TotalsRule(
     ["result_id"],
@@ -36,8 +38,15 @@ def latest_results(pushed: DataFrame) -> DataFrame:
     return latest_per_key(pushed, RESULT_MERGE.keys, [RESULT_MERGE.sequence])
 
 
-def team_totals(totals: StoredTable) -> DataFrame:
-    """Read a table that a stream maintains by ``TEAM_TOTALS``."""
+def update_results(stream: DataFrame, lake: Lakehouse, now: datetime) -> list[dict[str, int]]:
+    """Merge what is new in a stream of pushed results into ``MERGED_RESULTS``, and return each batch's counts."""
+    return stream_upsert(stream, lake.table(MERGED_RESULTS), RESULT_MERGE, now)
+
+
+def update_team_totals(stream: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Bring the live team totals up to date with a stream of pushed results, and return them."""
+    totals = lake.table("gold.team_totals")
+    stream_totals(stream, totals, lake.table("silver.newest_results"), TEAM_TOTALS)
     columns = ("constructor_id", "members AS results", "wins", "podiums", "double(points_sum) AS points_sum")
     return totals.read().selectExpr(*columns)
 

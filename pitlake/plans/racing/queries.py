@@ -227,7 +227,7 @@ def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def idempotency_checks(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Prove on scratch tables that sending all results twice doubles bronze and leaves silver as it was."""
     lake = Lakehouse(spark)
-    bronze, merged = lake.table("bronze.pushed_results"), lake.table("silver.pushed_results")
+    bronze, merged = lake.table("bronze.pushed_results"), lake.table(pushed.MERGED_RESULTS)
     return pushed.prove_idempotent(inputs.pushed_results(spark, data_dir).read_spread("result_id"), bronze, merged, now)
 
 

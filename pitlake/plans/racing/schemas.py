@@ -73,6 +73,8 @@ RESULT_FIELDS = (
 )
 RESULT_COLUMNS = tuple(field.column for field in RESULT_FIELDS)
 RESULT_IDS = RESULT_COLUMNS[:4]
+RESULT_SCHEMA = ", ".join(f"{field.column} {field.type}" for field in RESULT_FIELDS)
+PUSHED_SCHEMA = f"{RESULT_SCHEMA}, source_file string, produced_at timestamp"
 # What identifies a message within its topic, and the order from the oldest to the newest message about a result.
 MESSAGE_KEY = ("msg_partition", "msg_offset")
 MESSAGE_ORDER = ("sent_at", *MESSAGE_KEY)

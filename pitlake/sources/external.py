@@ -58,6 +58,10 @@ class JdbcDatabase:
             partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self._connection.max_connections
         ).table(full_name)
 
+    def preview(self, name: str, n: int) -> DataFrame:
+        """Any ``n`` rows. Where the dialect has no LIMIT clause, the cursor is closed after one fetch of that size."""
+        return self.spark.read.option("fetchsize", n).table(f"{self._schema}.{quoted(name)}").limit(n)
+
 
 class FolderDatabase:
     """A folder of Parquet tables that stands in for a database."""
@@ -73,6 +77,9 @@ class FolderDatabase:
         """Read a table. Files split by themselves, so ``split_by`` has no effect."""
         return ParquetTable(self.spark, self._data_dir, name).read()
 
+    def preview(self, name: str, n: int) -> DataFrame:
+        return self.table(name).limit(n)
+
 
 type Database = JdbcDatabase | FolderDatabase
 

@@ -60,6 +60,12 @@ def file_stream(spark: SparkSession, folder: str, file_format: str, schema: str,
     return spark.readStream.load(folder, file_format, schema, recursiveFileLookup=True, maxFileAge="36500d", **options)
 
 
+def line_stream(spark: SparkSession, folder: str, now: datetime, max_files: int | None = None) -> DataFrame:
+    """Follow the lines of text files, except blank ones, as the column ``_line`` with lineage."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return with_lineage(file_stream(spark, folder, "text", "_line string", **limit), now).where("trim(_line) != ''")
+
+
 def export_json_shards(rows: DataFrame, path: str, files: int) -> StoredTable:
     """Export rows as evenly filled JSON-lines files, replacing an earlier export. ``folders()`` tells where.
 

@@ -1,6 +1,6 @@
 """Ingestion of JSON lines whose fields are not known beforehand."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,40 +10,47 @@ from pyspark.sql.types import StructType
 from pitlake.functions.columns import column
 from pitlake.operators.fields import Field, infer_types, rescue_payload, with_json_object
 from pitlake.operators.frames import as_rows, local_rows
-from pitlake.sources.files import LINEAGE, file_stream, with_lineage
+from pitlake.sources.files import LINEAGE, line_stream
 from pitlake.sources.tables import Mark, StoredTable
 from pitlake.streaming.drain import Batch, for_each_batch
-from pitlake.streaming.ingest import ingest_json_lines
+from pitlake.streaming.ingest import MAX_FILES_PER_BATCH
 from pitlake.streaming.tables import StreamTable
 
 # More fields than this means that data is being used as field names, which no table should follow.
 MAX_FIELDS = 2_000
-_OWN_COLUMNS = (*LINEAGE, "rescued_data", "corrupt_line")
+_OWN_COLUMNS = (*LINEAGE, "rescued_data", "corrupt_line", "_line", "_texts")
 _FIELD_TAG = "json_field"
 _COVERAGE = "field_name string, first_seen_at timestamp, filled_rows bigint, total_rows bigint"
 
 
-def field_columns(schema: StructType) -> dict[str, str]:
-    """Map each JSON field that an evolving table has seen to its column."""
-    return {field.metadata[_FIELD_TAG]: field.name for field in schema if _FIELD_TAG in field.metadata}
+def stored_fields(schema: StructType) -> list[Field]:
+    """The JSON fields behind the columns of a table that this module fills."""
+    tagged = (each for each in schema if _FIELD_TAG in each.metadata)
+    return [Field(each.metadata[_FIELD_TAG], each.name, each.dataType.simpleString()) for each in tagged]
 
 
-def _extended(columns: dict[str, str], fields: Iterable[str]) -> dict[str, str]:
+def _extended(fields: Sequence[Field], types: Mapping[str, str]) -> list[Field]:
     """Give each new field a column. Column names ignore case and field names do not, so a clash gets a suffix."""
-    columns = dict(columns)
-    taken = {name.lower() for name in ("", *_OWN_COLUMNS, *columns.values())}
-    for field in sorted(set(fields) - columns.keys()):
-        name = field
+    fields = list(fields)
+    taken = {name.lower() for name in ("", *_OWN_COLUMNS, *(field.column for field in fields))}
+    for source in sorted(types.keys() - {field.source for field in fields}):
+        name = source
         while name.lower() in taken:
             name += "_"
-        columns[field] = name
+        fields.append(Field(source, name, types[source]))
         taken.add(name.lower())
-    if len(columns) > MAX_FIELDS:
+    if len(fields) > MAX_FIELDS:
         raise ValueError(f"The input has more than {MAX_FIELDS} fields")
-    return columns
+    return fields
 
 
-def ingest_evolving(folder: str, table: StoredTable, now: datetime) -> None:
+def _parsed(lines: DataFrame, fields: Sequence[Field], *set_aside: str) -> DataFrame:
+    """One column per field, which remembers the field's name, after the lineage and the ``set_aside`` columns."""
+    tagged = (column(field.column).alias(field.column, metadata={_FIELD_TAG: field.source}) for field in fields)
+    return rescue_payload(lines, "_line", fields).select(*LINEAGE, *set_aside, *tagged)
+
+
+def ingest_evolving(folder: str, table: StoredTable, now: datetime, max_files: int | None = None) -> None:
     """Append new files, adding a column for each field not seen before; earlier rows read it as null.
 
     Values are kept as text, so a field may change its JSON type without loss. The table remembers the fields.
@@ -51,22 +58,21 @@ def ingest_evolving(folder: str, table: StoredTable, now: datetime) -> None:
 
     def append(batch: DataFrame, mark: Mark) -> None:
         seen = batch.select(F.explode(F.json_object_keys("_line"))).distinct().take(MAX_FIELDS + 1)
-        columns = _extended(field_columns(table.schema), (field for [field] in seen))
-        texts = rescue_payload(batch, "_line", [Field(field, name) for field, name in columns.items()])
-        tagged = (column(name).alias(name, metadata={_FIELD_TAG: field}) for field, name in columns.items())
-        table.append(texts.select(*LINEAGE, "corrupt_line", *tagged), mark, evolve=True)
+        fields = _extended(stored_fields(table.schema), {name: "string" for [name] in seen})
+        table.append(_parsed(batch, fields, "corrupt_line"), mark, evolve=True)
 
     table.create(StructType.fromDDL("source_file string, ingested_at timestamp, corrupt_line string"))
-    lines = with_lineage(file_stream(table.spark, folder, "text", "_line string"), now)
-    for_each_batch(lines.where("trim(_line) != ''"), table.checkpoint, append)
+    for_each_batch(line_stream(table.spark, folder, now, max_files), table.checkpoint, append)
 
 
 def field_coverage(table: StoredTable) -> DataFrame:
     """Tell for each field of an evolving table when its first value arrived and how many rows fill it."""
-    lines = [
-        (field, F.min(F.when(F.isnotnull(column(name)), F.col("ingested_at"))), F.count(column(name)), F.count("*"))
-        for field, name in field_columns(table.schema).items()
-    ]
+
+    def line(field: Field) -> tuple:
+        is_filled = column(field.column).isNotNull()
+        return field.source, F.min(F.when(is_filled, F.col("ingested_at"))), F.count_if(is_filled), F.count("*")
+
+    lines = [line(field) for field in stored_fields(table.schema)]
     nothing = local_rows(table.spark, [], _COVERAGE)
     return table.read().select(as_rows(nothing.columns, lines)).where("filled_rows > 0") if lines else nothing
 
@@ -77,11 +83,11 @@ def _inferred_types(spark: SparkSession, folder: str) -> dict[str, str]:
     return infer_types(members.select(F.explode("_members").alias("name", "text")), MAX_FIELDS)
 
 
-def ingest_inferred(folder: str, table: StreamTable, now: datetime) -> list[Batch]:
+def ingest_inferred(
+    folder: str, table: StreamTable, now: datetime, max_files: int = MAX_FILES_PER_BATCH
+) -> list[Batch]:
     """Append new files as typed columns. The first run infers the types; later misfits are rescued."""
-    if table.exists():
-        types = {field.name: field.dataType.simpleString() for field in table.schema if field.name not in _OWN_COLUMNS}
-    else:
-        types = _inferred_types(table.spark, folder)
-    fields = [Field(name, name, kind) for name, kind in types.items()]
-    return ingest_json_lines(folder, table, fields, now) if fields else []
+    fields = stored_fields(table.schema) if table.exists() else _extended([], _inferred_types(table.spark, folder))
+    if not fields:
+        return []
+    return table.fill(_parsed(line_stream(table.spark, folder, now, max_files), fields, "rescued_data", "corrupt_line"))

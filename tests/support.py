@@ -1,17 +1,23 @@
-"""Helpers shared by the tests: small frames, DuckDB over a data folder, and order-free comparison."""
+"""Helpers shared by the tests: small frames, DuckDB over a data folder, order-free comparison and stopped jobs."""
 
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pitlake.sources.filesystem import Folder
+
 NOW = datetime(2026, 1, 1, tzinfo=UTC)
 
 
@@ -75,3 +81,27 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
 def physical_plan(result: DataFrame) -> str:
     """The plan's text; after an action on this very frame, as adaptive execution left it."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def land_parquet(folder: Path, rows: Iterable[Sequence], schema: str) -> None:
+    """Deliver rows as one more file of a landing folder."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), folder / f"{uuid.uuid4().hex}.parquet")
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(table: str) -> Iterator[None]:
+    """Stop the block's job when it has written rows for ``layer.table`` and is about to make them count."""
+    create_text = Folder.create_text
+
+    def stop_or_create(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(table.replace(".", "/")):
+            raise Stopped("Stopped by the test")
+        create_text(folder, name, text)
+
+    with mock.patch.object(Folder, "create_text", stop_or_create), pytest.raises(Exception, match="by the test"):
+        yield
