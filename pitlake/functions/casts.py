@@ -29,6 +29,13 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def _completed_timestamp(text: Column) -> Column:
+    """Fill in what an ISO 8601 text leaves out: the time of day, the seconds, and UTC for its offset."""
+    with_time = F.regexp_replace(text, r"\A.{10}\z", "$0T00:00")
+    with_seconds = F.regexp_replace(with_time, r"\A.{16}(?!:)", "$0:00")
+    return F.regexp_replace(with_seconds, r"\A.{19}[.\d]*\z", "$0Z")
+
+
 def parsed(text: Column, sql_type: str) -> Column:
     """``text`` as a value of ``sql_type``; null for a misfit."""
     if sql_type == "string":
@@ -36,10 +43,14 @@ def parsed(text: Column, sql_type: str) -> Column:
     if sql_type not in FORMS:
         raise ValueError(f"Cannot read text as {sql_type}; known types: string, {', '.join(FORMS)}")
     fits = matches(text, FORMS[sql_type])
-    value = text if sql_type == "time" else text.try_cast(sql_type)
-    if sql_type == "double":
-        fits &= F.abs(value) <= sys.float_info.max
-    return F.when(fits, value)
+    match sql_type:
+        case "time":
+            return F.when(fits, text)
+        case "timestamp":
+            return F.when(fits, _completed_timestamp(text).try_cast(sql_type))
+        case "double":
+            fits &= F.abs(text.try_cast(sql_type)) <= sys.float_info.max
+    return F.when(fits, text.try_cast(sql_type))
 
 
 def parsed_or_fail(text: Column, sql_type: str) -> Column:

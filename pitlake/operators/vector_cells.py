@@ -178,8 +178,9 @@ def approximate_neighbors(
     own_scope_and_all = F.explode(F.array_distinct(F.array("_scope", F.lit(None))))
     offers = queries.select(F.col(key).alias("neighbor_id"), own_scope_and_all.alias("_scope"), "embedding")
     # Ties go to the lower id, so no more than k + 1 copies of a vector can ever be anybody's neighbours.
-    items = top_per_group(rows_for_keys(offers, queries, ["_scope"]), ["_scope", "embedding"], ["neighbor_id"], k + 1)
-    items = materialize(items.drop("place"))
+    hashed = rows_for_keys(offers, queries, ["_scope"]).withColumn("_hash", F.xxhash64("embedding"))
+    items = top_per_group(hashed, ["_hash", "_scope", "embedding"], ["neighbor_id"], k + 1)
+    items = materialize(items.drop("_hash", "place"))
 
     [[largest]] = items.groupBy("_scope").count().select(F.max("count")).collect()
     if (largest or 0) <= exact_rows:

@@ -11,7 +11,6 @@ from pitlake.functions.text import stripped
 from pitlake.functions.times import instant
 from pitlake.models.interfaces import ChatModel
 from pitlake.operators.inference import with_replies
-from pitlake.operators.joins import attach
 from pitlake.plans.knowledge.articles import DEFAULT_CHUNK_SIZE
 from pitlake.plans.knowledge.retrieval import Retriever, has_valid_category, search_requests
 from pitlake.sources.tables import StoredTable
@@ -123,7 +122,7 @@ def answer_and_log(
 def with_cited_chunks(requests: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add ``hits``: the chunks behind each request's ids that still exist, in the request's order; null if none do."""
     cited = requests.select("request_id", F.posexplode("retrieved_chunk_ids").alias("place", "chunk_id"))
-    hits = attach(cited.withColumn("place", F.col("place") + 1), chunks, ["chunk_id"])
+    hits = cited.withColumn("place", F.col("place") + 1).join(chunks, "chunk_id")
     return requests.join(_in_place_order(hits, "request_id"), "request_id", "left")
 
 

@@ -18,6 +18,7 @@ from pitlake.streaming.drain import for_each_batch
 CHUNK_SIZES = {200: 30, 400: 60}
 DEFAULT_CHUNK_SIZE = 400
 CHUNKS = "silver.chunks"
+PAGE_REVISIONS = "silver.page_revisions"
 
 IS_FOUND = (
     "page_id IS NOT NULL AND title IS NOT NULL AND url IS NOT NULL AND revision_id IS NOT NULL AND page_text != ''"
@@ -70,9 +71,9 @@ def update_chunks(fetches: DataFrame, lake: Lakehouse, chunk_sizes: Mapping[int,
     """Keep the chunk table in step with a stream of ``fetches``; only pages with a better fetch are chunked again.
 
     Each page's best fetch so far is kept in a table of its own, because a blank revision leaves no chunk that could
-    keep an older one out.
+    keep an older one out. That table also tells the version of the chunk table that a page was ``chunked_in``.
     """
-    chunks, revisions = lake.table(CHUNKS), lake.table("silver.page_revisions")
+    chunks, revisions = lake.table(CHUNKS), lake.table(PAGE_REVISIONS)
 
     def update(batch: DataFrame, mark: Mark) -> None:
         known = rows_for_keys(revisions.read(), batch, ["page_id"]).select("page_id", _merit().alias("_known"))
@@ -80,10 +81,11 @@ def update_chunks(fetches: DataFrame, lake: Lakehouse, chunk_sizes: Mapping[int,
         improved = materialize(compared.where(F.isnull("_known") | (_merit() > F.col("_known"))).drop("_known"))
         # Chunks go first: after a stop between the writes, the replay still finds these pages improved.
         chunks.upsert(chunk_pages(improved, chunk_sizes), ["page_id"], mark, scope=improved)
-        revisions.upsert(improved.select(*_REVISION_COLUMNS), ["page_id"], mark)
+        chunked_in = F.lit(chunks.version.number).alias("chunked_in")
+        revisions.upsert(improved.select(*_REVISION_COLUMNS, chunked_in), ["page_id"], mark)
 
     if not chunks.exists():
-        revisions.create(fetches.select(*_REVISION_COLUMNS).schema)
+        revisions.create(fetches.select(*_REVISION_COLUMNS).schema.add("chunked_in", "long"))
         chunks.create(chunk_pages(fetches, chunk_sizes).schema)
     for_each_batch(fetches, chunks.checkpoint, update)
     return chunks

@@ -11,13 +11,13 @@ from pitlake.functions.columns import is_true, struct_of
 from pitlake.functions.vectors import to_lists, to_matrix
 from pitlake.lakehouse import Lakehouse
 from pitlake.models.interfaces import EmbeddingModel
-from pitlake.operators.broadcasts import broadcast_within, total_bytes
+from pitlake.operators.broadcasts import broadcast_within, measured_side, total_bytes
 from pitlake.operators.inference import with_embedding
 from pitlake.operators.rules import QualityError
 from pitlake.operators.vector_cells import DEFAULT_RECALL, search_cells, train_cells, with_cells
 from pitlake.operators.vector_search import VectorSearch, nearest
 from pitlake.session import materialize, run_together
-from pitlake.sources.tables import StoredTable
+from pitlake.sources.tables import Mark, StoredTable
 
 # What the index keeps of a chunk, so that a search can filter without the chunk table.
 INDEXED_COLUMNS = ("page_id", "chunk_size", "category", "revision_id")
@@ -57,16 +57,23 @@ def _embedded(entries: DataFrame, model: EmbeddingModel, number: int) -> DataFra
     return with_embedding(entries, "chunk_text", model).select("chunk_id", *_ENTRY_COLUMNS, "embedding", this_sync)
 
 
-def _build(chunks: DataFrame, index: StoredTable, model: EmbeddingModel) -> IndexSync:
+def _build(chunks: DataFrame, index: StoredTable, model: EmbeddingModel, mark: Mark | None) -> IndexSync:
     """With nothing to compare with, every chunk is embedded where it lies."""
-    rows = index.replace(_embedded(chunks, model, 1)).read().count()
+    rows = index.replace(_embedded(chunks, model, 1), mark).read().count()
     return IndexSync(number=1, inserted=rows, updated=0, deleted=0, embedded=rows)
 
 
-def _update(chunks: DataFrame, index: StoredTable, model: EmbeddingModel) -> IndexSync:
+def _update(
+    chunks: DataFrame, index: StoredTable, model: EmbeddingModel, pages: DataFrame | None, mark: Mark | None
+) -> IndexSync:
     """Compare ids, hashes and filter columns; texts and vectors are fetched only for what differs."""
     stored = index.read()
-    differences = materialize(_differences(chunks, stored))
+    compared = [chunks, stored]
+    if pages is not None:
+        outdated = stored.where(F.col("model_name") != model.name)
+        due = measured_side(pages.select("page_id").union(outdated.select("page_id")).distinct())
+        compared = [side.join(due, "page_id", "left_semi") for side in compared]
+    differences = materialize(_differences(*compared))
     counters = map(F.count_if, ("inserted", "updated", "deleted", "embedded"))
     [[size, *counts]] = differences.select(total_bytes(differences.schema), *counters).collect()
     sync = IndexSync(index.version.number + 1, *counts)
@@ -80,17 +87,24 @@ def _update(chunks: DataFrame, index: StoredTable, model: EmbeddingModel) -> Ind
         if sync.inserted + sync.updated > sync.embedded:
             vectors = stored.select("chunk_id", "embedding", "embedded_in")
             rows = rows.unionByName(entries("updated AND NOT embedded").join(vectors, "chunk_id"))
-        index.upsert(rows, ["chunk_id"], scope=differences.where("deleted"))
+        index.upsert(rows, ["chunk_id"], mark, scope=differences.where("deleted"))
     return sync
 
 
-def sync_index(chunks: DataFrame, index: StoredTable, model: EmbeddingModel) -> IndexSync:
+def sync_index(
+    chunks: DataFrame,
+    index: StoredTable,
+    model: EmbeddingModel,
+    pages: DataFrame | None = None,
+    mark: Mark | None = None,
+) -> IndexSync:
     """Make the index hold exactly the chunks, calling the model only for texts that it has not embedded there.
 
-    The chunks are read more than once, so pass a stored or materialized frame.
+    If the caller knows which ``pages`` changed since the last sync, only these are compared. The chunks are read more
+    than once, so pass a stored or materialized frame.
     """
-    bring_in_line = _update if index.exists() else _build
-    sync = bring_in_line(chunks.withColumn("model_name", F.lit(model.name)), index, model)
+    wanted = chunks.withColumn("model_name", F.lit(model.name))
+    sync = _update(wanted, index, model, pages, mark) if index.exists() else _build(wanted, index, model, mark)
     index_rows, chunk_rows = run_together(index.spark, index.read().count, chunks.count)
     if index_rows != chunk_rows:
         raise QualityError(f"The index has {index_rows} rows, but there are {chunk_rows} chunks")

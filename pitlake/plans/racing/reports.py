@@ -37,7 +37,7 @@ def driver_standings(seasons: DataFrame, drivers: DataFrame) -> DataFrame:
 
 def constructor_standings(seasons: DataFrame, dim_constructor: DataFrame) -> DataFrame:
     """Show each known team's season totals and its share of the points of the teams shown."""
-    named = attach(seasons, dim_constructor, ["constructor_id"]).selectExpr(
+    named = seasons.join(dim_constructor, "constructor_id").selectExpr(
         "constructor_id", "season_year", "constructor_name", "races_count", "wins", "podiums", "points_sum AS points"
     )
     return with_share(materialize(named), ["season_year"], "points", "points_share")
@@ -60,7 +60,7 @@ def circuit_driver_stats(circuit_totals: DataFrame, dim_circuit: DataFrame, driv
     labels = ["driver_id", "circuit_id", "driver_code", "driver_name"]
     location = ["circuit_ref", "circuit_name", "country", "locality", "lat", "lng", "alt"]
     measures = ["races_count", "wins", "podiums", "points_sum AS points", "grid_position_sum", "position_order_sum"]
-    labelled = attach(_with_driver(circuit_totals, drivers), dim_circuit, ["circuit_id"])
+    labelled = _with_driver(circuit_totals, drivers).join(dim_circuit, "circuit_id")
     return labelled.selectExpr(*labels, *location, *measures)
 
 
@@ -70,7 +70,7 @@ def race_results(
     """Show every result with its four dimensions and the driver's points so far in the season."""
     # The two large dimensions come first, so that the labels of the small ones are not shuffled along.
     joined = _with_driver(attach(fact, dim_race, ["race_id"]), drivers)
-    results = attach(attach(joined, dim_circuit, ["circuit_id"]), dim_constructor, ["constructor_id"]).select(
+    results = joined.join(dim_circuit, "circuit_id").join(dim_constructor, "constructor_id").select(
         "result_id",
         "driver_id",
         "season_year",
@@ -96,7 +96,7 @@ def race_results(
 
 def start_vs_finish(fact: DataFrame, dim_circuit: DataFrame, drivers: DataFrame, min_races: int = 5) -> DataFrame:
     """Compare mean starting and finishing places per driver and circuit. Labels form the groups: namesakes merge."""
-    labelled = attach(_with_driver(fact, drivers), dim_circuit, ["circuit_id"])
+    labelled = _with_driver(fact, drivers).join(dim_circuit, "circuit_id")
     means = labelled.groupBy("driver_code", "driver_name", "country", "circuit_name").agg(
         F.count("*").alias("races_count"), F.avg("grid").alias("avg_grid"), F.avg("position_order").alias("avg_finish")
     )

@@ -35,14 +35,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a session setting for the duration of a block. Meant for settings that only affect speed."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(value))
+def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the duration of a block. Meant for settings that only affect speed."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -25,6 +25,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The cells of a bronze table may hold the usual mark as text, so its exports write null with a mark of their own.
+EXPORT_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\NULL"}
 
 
 def text_schema(columns: Iterable[str]) -> str:

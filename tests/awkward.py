@@ -17,7 +17,8 @@ ID = 2**60
 # Added rows are dated in these months, on both sides of every cutoff that the queries use.
 MONTHS = (2, 6, 8, 10, 12)
 TEXTS = ("", " ", " outer ", 'a "quote", a comma', "back\\slash\\", "#hash", "Ünï 🏁", "￮", "tab\tbed", "a\nb", None)
-NUMBERS = ("+03", " 7 ", "1.0", "1e1", "-1", "0", "2147483648", "12,5", "NaN", "1d", "0x10", "٣", "", "\\N", None)
+MARKS = (None, "\\N")
+NUMBERS = ("+03", " 7 ", "1.0", "1e1", "-1", "0", "2147483648", "12,5", "NaN", "1d", "0x10", "٣", "", *MARKS)
 
 
 def _in_month(n: int) -> datetime:
@@ -50,6 +51,7 @@ def _drivers() -> list[dict]:
     return [
         *({"driver_id": str(ID), "driver_number": text, "ingested_at": _in_month(n)} for n, text in enumerate(NUMBERS)),
         *({"driver_id": str(ID + 1), "surname": text, "ingested_at": _in_month(n)} for n, text in enumerate(TEXTS)),
+        *({"driver_id": str(ID + 5), "driver_code": code, "ingested_at": _in_month(n)} for n, code in enumerate(MARKS)),
         {"driver_id": f" +0{ID + 2} ", "forename": None, "surname": None, "driver_code": None, "dob": "1500-03-01"},
     ]
 
@@ -183,7 +185,7 @@ def _additions() -> dict[str, list[dict]]:
     """The added rows of each table. Columns that they leave out are copied from the table's first row."""
     return {
         "raw_circuits": _circuits(),
-        "raw_constructors": [{"constructor_id": str(ID), "constructor_name": name} for name in ("🏁", "￮", None)],
+        "raw_constructors": [{"constructor_id": str(ID), "constructor_name": name} for name in ("🏁", "￮", *MARKS)],
         "raw_races": _races(),
         "raw_drivers": _drivers(),
         "result_messages": _messages(),

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pitlake.lakehouse import Lakehouse
-from pitlake.session import build_session, setting
+from pitlake.session import build_session, tuned
 from tests.awkward import write_awkward_folder, write_empty_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """The zone is not UTC on purpose: no result may depend on it."""
+    """A failed task gets a second attempt. The zone is not UTC on purpose: no result may depend on it."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "4",
@@ -23,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -43,7 +43,7 @@ def landing(tmp_path: Path) -> Path:
 @pytest.fixture
 def large_tables(spark: SparkSession) -> Iterator[None]:
     """Plan as if no table were small enough for Spark to broadcast it by itself."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

@@ -13,7 +13,12 @@ READINGS = {
     "boolean": {"true": True, "FALSE": False},
     "date": {"2024-02-29": date(2024, 2, 29)},
     "time": {"06:00:00": "06:00:00", "23:59:59": "23:59:59"},
-    "timestamp": {"2025-03-09T14:05:00.000250+02:00": datetime(2025, 3, 9, 12, 5, 0, 250, UTC)},
+    "timestamp": {
+        "2025-03-09T14:05:00.000250+02:00": datetime(2025, 3, 9, 12, 5, 0, 250, UTC),
+        "2025-03-09T14:05-0130": datetime(2025, 3, 9, 15, 35, tzinfo=UTC),
+        "2025-03-09 14:05:01.5": datetime(2025, 3, 9, 14, 5, 1, 500_000, UTC),
+        "2025-03-09": datetime(2025, 3, 9, tzinfo=UTC),
+    },
 }
 MISFITS = {
     "int": ["1.0", "1e1", "2147483648", "1\n", "\t1", "٣", "1 2"],

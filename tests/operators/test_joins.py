@@ -1,5 +1,3 @@
-from contextlib import ExitStack
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +5,7 @@ from pitlake.operators import broadcasts
 from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.joins import attach, flag_parent_exists, orphan_keys, rows_for_keys
 from pitlake.operators.windows import with_group_values
-from pitlake.session import setting
+from pitlake.session import tuned
 from tests.support import assert_rows, frame, physical_plan
 
 
@@ -30,15 +28,14 @@ def test_orphans_are_counted_per_key_column(spark):
 
 
 def test_a_hot_key_is_split_over_tasks(spark, large_tables):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "hash(id) AS value")
+    ids = spark.range(0, 60_000, numPartitions=8)
+    rows = ids.selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "hash(id) AS value")
     small_scale = {
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
-    with ExitStack() as settings:
-        for name, value in small_scale.items():
-            settings.enter_context(setting(spark, name, value))
+    with tuned(spark, small_scale):
         joined = with_group_values(rows, ["key"], F.max("value").alias("top"))
         assert len(joined.toArrow()) == 60_000
     assert "skew=true" in physical_plan(joined)
