@@ -125,7 +125,7 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite tables as few large files."""
+    """Rewrite tables that jobs replace, append to or merge into as few large files."""
     for name, outcome in compact_tables(Lakehouse(spark, args.lake), args.tables, args.target_bytes).items():
         log.info("%s: %s", name, outcome)
 
@@ -177,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         sub.add_argument("--lake", required=needs_lake, help="the root folder of the stored tables")
         sub.add_argument("--now", type=_moment, help="the job's clock, in ISO 8601; UTC unless it has an offset")
+        sub.add_argument("--conf", nargs=2, action="append", default=[], help="the name and value of a Spark setting")
         if has_result:
             sub.add_argument("--save", help="a new folder for the whole result, as Parquet")
             sub.add_argument("--rows", type=int, default=20, help="how many rows to show without --save")
@@ -233,7 +234,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.job(build_session(), args)
+        args.job(build_session(settings=dict(args.conf)), args)
     except QualityError as failure:
         log.error("%s", failure)
         return 1

@@ -27,14 +27,14 @@ class HistoryRule:
     tracked: Sequence[str]
     sequence: str
     valid_at: str
-    deleted: str = "false"
+    deleted: str | None = None
     tie_break: Sequence[str] = ()
     segment_width: int = 256
 
 
 def _states(observations: DataFrame, rule: HistoryRule) -> DataFrame:
     """Reduce each observation to its ``_state``: the tracked values, or null for a delete."""
-    state = F.when(~is_true(F.expr(rule.deleted)), struct_of(rule.tracked))
+    state = F.when(~is_true(F.expr(rule.deleted or "false")), struct_of(rule.tracked))
     return observations.select(
         *rule.keys, rule.sequence, *rule.tie_break, state.alias("_state"), column(rule.valid_at).alias("valid_from")
     )

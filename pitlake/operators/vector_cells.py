@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.vectors import to_lists, to_unit_matrix
+from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.joins import rows_for_keys
 from pitlake.operators.ranking import top_per_group
 from pitlake.operators.search import with_ranked_score
@@ -24,6 +25,7 @@ DEFAULT_RECALL = 0.9
 EXACT_SEARCH_ROWS = 8_192
 
 _SEED_VECTORS_PER_CELL = 32
+_MAX_SEED_NUMBERS = 2**23
 _SEED_PASSES = 10
 _CALIBRATION_QUERIES = 512
 _ROWS_PER_PRODUCT = 1_024
@@ -74,20 +76,31 @@ def _means(totals: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return centres
 
 
+def _draw_seeds(vectors: DataFrame, cells: int) -> np.ndarray:
+    """A bounded, repeatable draw of distinct directions. Only those near the front of the hash order are shuffled."""
+    draw = F.abs(F.xxhash64("embedding") / 2.0**63)
+    [[distinct, dimensions]] = vectors.select(F.approx_count_distinct(draw), F.max(F.size("embedding"))).collect()
+    if not distinct:
+        return np.empty((0, 0))
+    count = max(cells, min(cells * _SEED_VECTORS_PER_CELL, _MAX_SEED_NUMBERS // dimensions))
+    front = vectors.where(draw <= 2 * count / distinct).select("embedding").distinct()
+    seeds = to_unit_matrix(front.orderBy(draw).limit(count).toArrow()["embedding"])
+    _, first_places = np.unique(seeds.round(6), axis=0, return_index=True)
+    return seeds[np.sort(first_places)]
+
+
 def train_cells(vectors: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Run k-means on the directions of all vectors, one scan per pass, starting from a few seeds per cell.
 
     Returns the centres that assign vectors to cells and the means of the cells so formed. There are fewer cells than
-    asked only if there are fewer distinct vectors.
+    asked only if there are fewer distinct vectors. Unlike MLlib's k-means, this caches nothing, refills empty cells
+    and stops as soon as few vectors move, which is all that an index needs.
     """
     if not 0 < cells <= MAX_CELLS:
         raise ValueError(f"The number of cells must be from 1 to {MAX_CELLS}")
-    in_hash_order = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
-    drawn = in_hash_order.limit(cells * _SEED_VECTORS_PER_CELL).toArrow()
-    if not len(drawn):
-        return np.empty((0, 0)), np.empty((0, 0))
-    seeds = to_unit_matrix(drawn["embedding"])
-    seeds = seeds[np.sort(np.unique(seeds.round(6), axis=0, return_index=True)[1])]
+    seeds = _draw_seeds(vectors, cells)
+    if not len(seeds):
+        return seeds, seeds
     centres = seeds[:cells]
     for _ in range(_SEED_PASSES):
         centres = _means(_tally(seeds, centres, centres), seeds)
@@ -126,7 +139,7 @@ def probes_for_recall(
     """Measure on a few queries, searched exactly, how many cells must be visited to find ``recall`` of the hits."""
     trial = materialize(queries.orderBy(F.xxhash64(*search.query_keys)).limit(_CALIBRATION_QUERIES))
     hits = nearest_in_groups(trial, items, groups, search).select(*search.query_keys, search.item_id)
-    located = hits.join(items.select(search.item_id, "cell_id").distinct(), search.item_id)
+    located = measured_side(hits).join(items.select(search.item_id, "cell_id"), search.item_id).distinct()
     truth = located.join(trial, list(search.query_keys)).select("embedding", "cell_id").toArrow()
     if not len(truth):
         return len(centres)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from pitlake.functions.columns import column
 from pitlake.functions.vectors import to_matrix
+from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.frames import stacked
 from pitlake.operators.joins import attach
 from pitlake.operators.search import Search, best_hits
@@ -61,7 +62,7 @@ def nearest_in_groups(queries: DataFrame, items: DataFrame, groups: Sequence[str
     tagged = stacked(side.select(*groups, F.lit(name).alias("_side")) for name, side in sides.items())
     blocks = [F.ceil(F.count_if(F.col("_side") == name) / search.block_rows).alias(name) for name in sides]
     counts = tagged.groupBy(*groups).agg(F.struct(*blocks).alias("_counts"))
-    counts = counts.where("_counts._query_block > 0 AND _counts._item_block > 0")
+    counts = measured_side(counts.where("_counts._query_block > 0 AND _counts._item_block > 0"))
 
     def in_blocks(side: DataFrame, ids: Sequence[str], own: str, other: str) -> DataFrame:
         """Put each row into one block of its own side, and send it to every block of the other side."""

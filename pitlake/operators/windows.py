@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.joins import attach
 
 STEPS_PER_BLOCK = 65_536
@@ -16,7 +17,7 @@ STEPS_PER_BLOCK = 65_536
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add named aggregates of each row's group, like ``aggregate OVER (PARTITION BY keys)``."""
-    return attach(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+    return attach(rows, measured_side(rows.groupBy(*keys).agg(*aggregates)), keys)
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -30,7 +31,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], name:
     ties = rows.groupBy(*keys, *scores).agg(F.count("*").alias("_ties"))
     at_least_as_good = F.sum("_ties").over(Window.partitionBy(*keys).orderBy(*map(F.desc, scores)))
     ranks = ties.select(*keys, *scores, (at_least_as_good - F.col("_ties") + 1).cast("int").alias(name))
-    return attach(rows, ranks, [*keys, *scores])
+    return attach(rows, measured_side(ranks), [*keys, *scores])
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], step: str, value: str, name: str) -> DataFrame:

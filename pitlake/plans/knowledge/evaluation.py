@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitlake.functions.columns import null_of
 from pitlake.lakehouse import Lakehouse
 from pitlake.models.interfaces import ChatModel, Judge, Verdicts
+from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.frames import as_rows, stacked
 from pitlake.operators.inference import with_verdicts
 from pitlake.operators.joins import attach
@@ -85,7 +86,9 @@ def summarize_configs(log: DataFrame, questions: DataFrame, rates: DataFrame) ->
 def judge_requests(log: DataFrame, questions: DataFrame, chunks: DataFrame, judge: Judge) -> DataFrame:
     """Have every evaluation answer marked. Grounding is judged only where a retrieved chunk still exists."""
     requests = _evaluation_requests(log, questions)
-    cited = with_cited_chunks(requests, chunks.select("chunk_id", "title", "section", "chunk_text"))
+    cited_ids = measured_side(requests.select(F.explode("retrieved_chunk_ids").alias("chunk_id")).distinct())
+    passages = chunks.join(cited_ids, "chunk_id", "left_semi").select("chunk_id", "title", "section", "chunk_text")
+    cited = with_cited_chunks(requests, passages)
     labels = ["request_id", "eval_config", "question_id"]
     cases = cited.select(*labels, "question", "expected_answer", "answer", context_text(F.col("hits")).alias("context"))
     return with_verdicts(cases, judge).select(*labels, *Verdicts._fields, F.lit(judge.name).alias("judge_name"))

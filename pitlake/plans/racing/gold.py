@@ -5,11 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.functions.columns import null_of
 from pitlake.operators.history import IS_OPEN
 from pitlake.operators.joins import attach
 from pitlake.plans.racing.schemas import RESULT_IDS
 from pitlake.sources.files import LINEAGE
 
+FACT_COLUMNS = (
+    *RESULT_IDS,
+    "circuit_id",
+    "grid",
+    "finish_position",
+    "position_order",
+    "points",
+    "laps",
+    "time_ms",
+    "fastest_lap_speed",
+)
 DIMENSION_ENTITIES = {
     "dim_race": "races",
     "dim_circuit": "circuits",
@@ -31,21 +43,18 @@ IS_CURRENT = "is_current = 1"
 def fact_results(results: DataFrame, races: DataFrame) -> DataFrame:
     """Give each result its race's circuit. Pit-lane starters, with grid 0, share the slot behind the race's grid.
 
-    The last slot joins the races first, so the results themselves are joined only once.
+    The results are read twice. The last slot joins the races first, so they themselves are joined only once.
     """
     grids = results.groupBy("race_id").agg(F.max("grid").alias("last_slot"))
     per_race = grids.join(races.select("race_id", "circuit_id"), "race_id")
-    return attach(results, per_race, ["race_id"]).select(
-        *RESULT_IDS,
-        "circuit_id",
-        F.when(F.col("grid") > 0, F.col("grid")).otherwise(F.col("last_slot") + 1).alias("grid"),
-        "finish_position",
-        "position_order",
-        "points",
-        "laps",
-        "time_ms",
-        "fastest_lap_speed",
-    )
+    grid = F.when(F.col("grid") > 0, F.col("grid")).otherwise(F.col("last_slot") + 1)
+    return attach(results, per_race, ["race_id"]).withColumn("grid", grid).select(*FACT_COLUMNS)
+
+
+def fact_without_grid(results: DataFrame, races: DataFrame) -> DataFrame:
+    """The fact in a single pass over the results, for readers who have no use for the grid, which is left null."""
+    located = results.join(races.select("race_id", "circuit_id"), "race_id")
+    return located.withColumn("grid", null_of("int")).select(*FACT_COLUMNS)
 
 
 def dimension(name: str, silver: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pitlake.plans import AS_OF
 from pitlake.plans.maintenance.publishing import publish_checked
 from pitlake.plans.maintenance.volumes import log_volume
 from pitlake.plans.racing import inputs, loads, pushed, quality, reports, silver, weather
-from pitlake.plans.racing.gold import DIMENSION_ENTITIES, GOLD_TABLES
+from pitlake.plans.racing.gold import DIMENSION_ENTITIES, GOLD_TABLES, fact_without_grid
 from pitlake.plans.racing.governance import TEAM_ACCESS, publish_secured_views
 from pitlake.plans.racing.refresh import GATE_REPORT, VOLUME_LOG
 from pitlake.plans.racing.schemas import ENTITIES, ENTITY_IDS, ENTITY_LABELS, MESSAGE_KEY, RESULT_COLUMNS
@@ -45,15 +45,22 @@ def _stored(tables: RacingTables, lake: Lakehouse, name: str) -> DataFrame:
     return tables.store(lake, name).read(name)
 
 
-def _star(spark: SparkSession, data_dir: str, now: datetime, *also_pinned: str) -> RacingTables:
+def _star(spark: SparkSession, data_dir: str, now: datetime) -> RacingTables:
     """The fact reads the silver results twice, so their messages are parsed up front."""
-    return RacingTables.from_folder(spark, data_dir, now).pin("silver.results", *also_pinned)
+    return RacingTables.from_folder(spark, data_dir, now).pin("silver.results")
 
 
-def _gold(spark: SparkSession, data_dir: str, now: datetime, *names: str) -> list[DataFrame]:
-    """The named gold tables, and of the driver dimension only the current versions."""
-    tables = _star(spark, data_dir, now)
-    return [tables.current_drivers() if name == "dim_driver" else tables.read(f"gold.{name}") for name in names]
+def _star_without_grid(spark: SparkSession, data_dir: str, now: datetime) -> RacingTables:
+    """Without the grid's repair, the messages flow into the report in one pass."""
+    tables = RacingTables.from_folder(spark, data_dir, now)
+    tables.provide("gold.fact_results", fact_without_grid(tables.read("silver.results"), tables.read("silver.races")))
+    return tables
+
+
+def _report(name: str, tables: RacingTables, **options: int) -> DataFrame:
+    """Reports show current drivers only, so the driver history need not be built."""
+    tables.provide("gold.dim_driver", tables.current_drivers().withColumn("is_current", F.lit(1)))
+    return reports.dataset(name, tables.read, **options)
 
 
 def _star_for_checks(spark: SparkSession, data_dir: str, now: datetime) -> RacingTables:
@@ -267,7 +274,7 @@ def agg_constructor_season(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
     """Each team's races, wins, podiums and points per season."""
-    return _stored(_star(spark, data_dir, now), Lakehouse(spark, output), "gold.agg_constructor_season")
+    return _stored(_star_without_grid(spark, data_dir, now), Lakehouse(spark, output), "gold.agg_constructor_season")
 
 
 def agg_driver_season(
@@ -286,33 +293,32 @@ def agg_driver_circuit(
 
 def driver_standings(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each season's drivers ranked by points, then wins."""
-    return reports.driver_standings(*_gold(spark, data_dir, now, "agg_driver_season", "dim_driver"))
+    return _report("driver_standings", _star_without_grid(spark, data_dir, now))
 
 
 def constructor_standings(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each team's season totals and its share of the season's points."""
-    return reports.constructor_standings(*_gold(spark, data_dir, now, "agg_constructor_season", "dim_constructor"))
+    return _report("constructor_standings", _star_without_grid(spark, data_dir, now))
 
 
 def top_constructors_by_wins(spark: SparkSession, data_dir: str, n: int = 10, now: datetime = AS_OF) -> DataFrame:
     """The teams with the most wins over all seasons."""
-    return reports.top_constructors(*_gold(spark, data_dir, now, "agg_constructor_season", "dim_constructor"), n)
+    return _report("top_constructors", _star_without_grid(spark, data_dir, now), n=n)
 
 
 def circuit_driver_stats(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each driver's totals at each circuit, with names and coordinates for a map."""
-    return reports.circuit_driver_stats(*_gold(spark, data_dir, now, "agg_driver_circuit", "dim_circuit", "dim_driver"))
+    return _report("circuit_driver_stats", _star(spark, data_dir, now))
 
 
 def race_results_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Every result with its race, driver, team and circuit, and the driver's running points."""
-    names = ("fact_results", "dim_race", "dim_circuit", "dim_constructor", "dim_driver")
-    return reports.race_results(*_gold(spark, data_dir, now, *names))
+    return _report("race_results", _star(spark, data_dir, now))
 
 
 def start_vs_finish(spark: SparkSession, data_dir: str, min_races: int = 5, now: datetime = AS_OF) -> DataFrame:
     """Mean starting and finishing place of each driver at each circuit where they raced often enough."""
-    return reports.start_vs_finish(*_gold(spark, data_dir, now, "fact_results", "dim_circuit", "dim_driver"), min_races)
+    return _report("start_vs_finish", _star(spark, data_dir, now), min_races=min_races)
 
 
 def weather_request_list(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -355,12 +361,12 @@ def check_gold_tables(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 
 def check_gold_consistency(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Whether fact keys have dimension rows, drivers have one current version, and the input is fresh."""
-    return quality.consistency_report(_star(spark, data_dir, now, "silver.drivers").read, now)
+    return quality.consistency_report(_star_without_grid(spark, data_dir, now).pin("silver.drivers").read, now)
 
 
 def orphan_fact_keys(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The fact's foreign key values that their dimension lacks."""
-    tables = _star(spark, data_dir, now)
+    tables = _star_without_grid(spark, data_dir, now)
     # Only the ids matter here, and every kept driver row has a version.
     tables.provide("gold.dim_driver", tables.read("kept.drivers"))
     return quality.orphans(tables.read)
@@ -405,7 +411,7 @@ def secured_fact_rows(
     spark: SparkSession, data_dir: str, users: Sequence[str] = ROW_POLICY_USERS, now: datetime = AS_OF
 ) -> DataFrame:
     """The fact rows that each of the users may see."""
-    [fact] = _gold(spark, data_dir, now, "fact_results")
+    fact = _star_without_grid(spark, data_dir, now).read("gold.fact_results")
     results = fact.select("result_id", "race_id", "driver_id", "constructor_id", "position_order", "points")
     return visible_rows(results, inputs.access_roles(spark, data_dir).read(), users, TEAM_ACCESS)
 
@@ -429,7 +435,7 @@ def secured_constructor_standings(
 
 def visibility_audit(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """How many rows and teams each listed user sees, and whether they see full birth dates."""
-    tables = _star(spark, data_dir, now).pin("gold.fact_results")
+    tables = _star_without_grid(spark, data_dir, now).pin("gold.fact_results")
     secured = {"fact": tables.read("gold.fact_results"), "season": tables.read("gold.agg_constructor_season")}
     return audit_visibility(secured, inputs.access_roles(spark, data_dir).read(), TEAM_ACCESS).selectExpr(
         "user_email", "fact_rows", "fact_scopes AS constructors", "season_rows", "unmasked AS sees_birthdates"

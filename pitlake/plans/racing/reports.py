@@ -114,8 +114,12 @@ DATASETS = {
 }
 
 
-def dataset(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
-    """Compute one of the ``DATASETS`` from the stored gold tables of a refreshed lakehouse."""
-    report, names = DATASETS[name]
-    tables = {table: read(f"gold.{table}") for table in names}
-    return report(*(rows.where(IS_CURRENT) if table == "dim_driver" else rows for table, rows in tables.items()))
+def dataset(name: str, read: Callable[[str], DataFrame], **options: int) -> DataFrame:
+    """Compute one of the ``DATASETS`` from the gold tables, such as those of a refreshed lakehouse."""
+
+    def gold(table: str) -> DataFrame:
+        rows = read(f"gold.{table}")
+        return rows.where(IS_CURRENT) if table == "dim_driver" else rows
+
+    report, tables = DATASETS[name]
+    return report(*map(gold, tables), **options)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitlake.functions.columns import column
 from pitlake.operators.broadcasts import broadcast_within, total_bytes
 from pitlake.operators.frames import local_rows, stacked
 from pitlake.operators.joins import attach
@@ -27,6 +28,8 @@ FOLD_ABOVE_BYTES = 128 * 2**20
 FOLD_ABOVE_SHARE = 0.25
 # More patches than this are rewritten as one, so that a long run of small merges does not slow readers down.
 MAX_PATCHES = 32
+# Above this size, skipping part of a table is worth the small job that finds a batch's range of keys.
+SKIP_ABOVE_BYTES = 2**30
 
 
 class Mark(NamedTuple):
@@ -106,7 +109,7 @@ class StoredTable:
         return sorted({f"{self.path}/{name}" for name in self._folder.names("rows-*")} - set(self.folders()))
 
     def footprint(self) -> Footprint:
-        version = self.version
+        version = self._existing()
         return self._footprint([*version.base, *version.patches])
 
     def read(self) -> DataFrame:
@@ -119,6 +122,13 @@ class StoredTable:
         rows = base.selectExpr("*", "0L AS _patch").union(patches.where("NOT _deleted").drop("_deleted"))
         return _without_replaced(rows, patches, version).drop("_patch")
 
+    def read_near(self, batch: DataFrame, key: str) -> DataFrame:
+        """At least the current rows whose ``key`` occurs in ``batch``; Parquet's statistics skip those far from it."""
+        if self.footprint().bytes <= SKIP_ABOVE_BYTES:
+            return self.read()
+        [[low, high]] = batch.select(F.min(column(key)), F.max(column(key))).collect()
+        return self.read().where(column(key).between(low, high) | column(key).isNull())
+
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
@@ -128,7 +138,7 @@ class StoredTable:
         """Replace rows and schema. Rows that differ in ``split_by`` never share a file; that column is not stored."""
         if not self.has(mark):
             version = self.version
-            schema = StructType([column for column in rows.schema if column.name != split_by])
+            schema = StructType([each for each in rows.schema if each.name != split_by])
             folder = self._write(rows, split_by)
             self._commit(Version(version.number, schema.jsonValue(), [folder], marks=version.marks), mark)
         return self
@@ -196,7 +206,7 @@ class StoredTable:
         version = self._version
         is_heavy = version.patch_bytes > FOLD_ABOVE_BYTES
         if is_heavy and version.patch_bytes > FOLD_ABOVE_SHARE * self._footprint(version.base).bytes:
-            self.replace(self.read())
+            self.replace(self.read().sortWithinPartitions(*version.keys))
         elif len(version.patches) > MAX_PATCHES:
             patches = self._patches(version)
             folder = self._write(_without_replaced(patches, patches, version).hint("rebalance"))

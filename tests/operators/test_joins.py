@@ -27,7 +27,8 @@ def test_orphans_are_counted_per_key_column(spark):
     assert_rows(orphan_keys(facts, dimensions), [("race", 2, 2), ("team", None, 1)])
 
 
-def test_a_hot_key_is_split_over_tasks(spark, large_tables):
+def test_a_hot_key_is_split_over_tasks(spark, large_tables, monkeypatch):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
     ids = spark.range(0, 60_000, numPartitions=8)
     rows = ids.selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "hash(id) AS value")
     small_scale = {

@@ -54,6 +54,11 @@ def test_compaction_follows_the_target_size(spark, lake):
     assert table.read().count() == 4_000
 
 
+def test_compacting_an_unknown_table_is_an_error(lake):
+    with pytest.raises(FileNotFoundError):
+        compact_tables(lake, ["bronze.misspelled"])
+
+
 def test_clustered_results(spark, lake, awkward_dir):
     placed = queries.cluster_results(spark, awkward_dir, lake.root).drop("file_name")
     assert_matches_sql(placed, awkward_dir, f"SELECT {', '.join(placed.columns)} FROM pushed_results")

@@ -79,6 +79,28 @@ def test_an_upsert_neither_rewrites_nor_shuffles_the_other_rows(spark, table, la
     assert_rows(table.read(), [(1, "a"), (2, "new")])
 
 
+def test_a_large_table_is_read_only_near_the_keys_of_a_batch(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "SKIP_ABOVE_BYTES", 0)
+    table.upsert(frame(spark, [(2, "new"), (9, "far"), (None, "none")], SCHEMA), ["id"])
+    near = table.read_near(frame(spark, [(2,), (5,)], "id int"), "id")
+    assert physical_plan(near).count("GreaterThanOrEqual(id,2)") >= 2
+    assert_rows(near, [(2, "new"), (None, "none")])
+    assert_rows(table.read_near(frame(spark, [(None,)], "id int"), "id"), [(None, "none")])
+
+
+def test_of_two_overlapping_writers_the_slower_one_fails(spark, lake, table, monkeypatch):
+    write = table._write
+
+    def overtaken_write(*arguments):
+        lake.table("silver.rows").append(frame(spark, [(3, "faster")], SCHEMA))
+        return write(*arguments)
+
+    monkeypatch.setattr(table, "_write", overtaken_write)
+    with pytest.raises(FileExistsError):
+        table.append(frame(spark, [(3, "slower")], SCHEMA))
+    assert_rows(table.read().where("id = 3"), [(3, "faster")])
+
+
 def test_rows_appended_after_an_upsert_are_not_hidden_by_it(spark, table):
     table.upsert(frame(spark, [(2, "new")], SCHEMA), ["id"])
     table.append(frame(spark, [(2, "more")], SCHEMA))

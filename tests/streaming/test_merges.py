@@ -5,10 +5,18 @@ import random
 import pytest
 
 from pitlake.operators.merge import NewerWins
+from pitlake.sources import tables
 from pitlake.sources.files import file_stream
+from pitlake.streaming.drain import for_each_batch
 from pitlake.streaming.merges import TotalsRule, stream_history, stream_totals, stream_upsert
 from tests.operators.test_history import OBSERVED, RULE, plain_history, random_observations
-from tests.support import NOW, assert_rows, at, land_parquet, stopping_at
+from tests.support import NOW, assert_rows, at, land_parquet, physical_plan, stopping_at
+
+
+@pytest.fixture(autouse=True)
+def skipping(monkeypatch):
+    """Read targets as large tables are read; the tests of whole jobs cover small ones."""
+    monkeypatch.setattr(tables, "SKIP_ABOVE_BYTES", 0)
 
 
 @pytest.fixture
@@ -82,3 +90,11 @@ def test_a_resend_writes_nothing(spark, lake, landing):
     assert run() == [{"updated": 1}]
     assert table.version.merge_counts["updated"] == 1
     assert_rows(table.read().drop("row_hash"), [(1, "A", 1, NOW), (2, "B", 2, NOW)])
+
+
+def test_batches_run_with_the_adaptive_execution_that_splits_hot_keys(spark, landing, tmp_path):
+    plans = []
+    land_parquet(landing, [(1,)], "id int")
+    stream = file_stream(spark, str(landing), "parquet", "id int")
+    for_each_batch(stream, str(tmp_path / "progress"), lambda batch, _: plans.append(physical_plan(batch.distinct())))
+    assert [plan.split()[0] for plan in plans] == ["AdaptiveSparkPlan"]

@@ -11,7 +11,7 @@ from tests.support import assert_rows, data_dir, land_parquet, rows_of
 
 @pytest.fixture
 def run(spark, lake, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     return lambda command, *rest: cli.main([command, "--lake", lake.root, "--now", "2026-01-01", *map(str, rest)])
 
 
