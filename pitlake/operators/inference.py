@@ -48,8 +48,10 @@ def _with_calls(
         with ThreadPoolExecutor(calls_per_task) as pool:
             return pa.array(pool.map(attempt, *(column.to_pylist() for column in columns)), result)
 
-    # Marked as such, the optimizer never repeats a call to serve a filter or a second field.
-    called = rows.withColumn("_result", call_all.asNondeterministic()(*inputs))
+    # Calls take time whatever their size, so even a small table is spread over all cores.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    # The optimizer never repeats a nondeterministic call to serve a filter or a second field.
+    called = spread.withColumn("_result", call_all.asNondeterministic()(*inputs))
     return called.select(*rows.columns, "_result.*")
 
 

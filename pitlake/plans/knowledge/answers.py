@@ -100,9 +100,7 @@ def answer_and_log(
     """
     run_id, uses_retrieval, is_refused = uuid.uuid4().hex, F.col("use_retrieval"), F.isnull("prompt")
     instructions = F.when(uses_retrieval, GROUNDED_INSTRUCTIONS).otherwise(PLAIN_INSTRUCTIONS)
-    # Calls take time whatever their size, so even a small table of prompts is spread over all cores.
-    spread = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism, "question_id")
-    records = with_replies(spread.withColumn("instructions", instructions), model, max_tokens).select(
+    records = with_replies(prompts.withColumn("instructions", instructions), model, max_tokens).select(
         F.uuid().alias("request_id"),
         F.lit(run_id).alias("run_id"),
         instant(now).alias("requested_at"),

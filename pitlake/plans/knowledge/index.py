@@ -83,7 +83,8 @@ def _update(
 
     if any(counts):
         texts = entries("embedded").join(chunks.select("chunk_id", "chunk_text"), "chunk_id")
-        rows = _embedded(texts, model, sync.number)
+        # The changed chunks lie in the few files that were written last, so they are spread before the model sees them.
+        rows = _embedded(texts.hint("rebalance"), model, sync.number)
         if sync.inserted + sync.updated > sync.embedded:
             vectors = stored.select("chunk_id", "embedding", "embedded_in")
             rows = rows.unionByName(entries("updated AND NOT embedded").join(vectors, "chunk_id"))

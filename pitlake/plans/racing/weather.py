@@ -11,6 +11,11 @@ FIRST_WEATHER_SEASON = 2022
 RACE_HOURS = range(12, 19)
 WET_FROM_MM = 0.1
 SAFE_FROM_PERCENT = 90
+# The labels of the four groups of wet-weather drivers.
+RAINMASTER = "Rainmaster (High Gain, Safe)"
+GAMBLER = "Gambler (High Gain, High Risk)"
+CRUISER = "Cruiser (Low Gain, Safe)"
+STRUGGLER = "Struggler (Low Gain, High Risk)"
 
 # As variants, "0.3" and 0.3 stay apart, and a bad value at one hour does not spoil the others.
 _REPLY_SHAPE = "struct<hourly: struct<precipitation: array<variant>>>"
@@ -58,11 +63,6 @@ def wet_dry_stats(results: DataFrame, rain: DataFrame, drivers: DataFrame, min_r
 def wet_driver_groups(stats: DataFrame, safe_from: float = SAFE_FROM_PERCENT) -> DataFrame:
     """Sort drivers into four groups by whether they gain places in the wet and whether they finish."""
     gains, is_safe = F.col("avg_positions_gained") > 0, F.col("finishes_percentage") >= safe_from
-    category = (
-        F.when(gains & is_safe, "Rainmaster (High Gain, Safe)")
-        .when(gains, "Gambler (High Gain, High Risk)")
-        .when(~gains & is_safe, "Cruiser (Low Gain, Safe)")
-        .otherwise("Struggler (Low Gain, High Risk)")
-    )
+    category = F.when(gains & is_safe, RAINMASTER).when(gains, GAMBLER).when(~gains & is_safe, CRUISER)
     wet = stats.where("weather_condition = 'Wet'").drop("weather_condition", "races_count")
-    return wet.withColumn("driver_category", category)
+    return wet.withColumn("driver_category", category.otherwise(STRUGGLER))
