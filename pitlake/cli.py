@@ -18,23 +18,28 @@ from pitlake.operators.monitoring import gate_verdicts
 from pitlake.operators.rules import QualityError
 from pitlake.plans.catalog import folder_queries
 from pitlake.plans.customers.history import BookmarkedHistory
+from pitlake.plans.customers.sales import snapshot_tables
 from pitlake.plans.knowledge import answers
 from pitlake.plans.knowledge.evaluation import evaluate
 from pitlake.plans.knowledge.refresh import open_retriever, refresh_knowledge_base
-from pitlake.plans.maintenance.layout import TARGET_FILE_BYTES, compact_tables
+from pitlake.plans.maintenance.layout import TARGET_FILE_BYTES, cluster, compact_tables
 from pitlake.plans.maintenance.profiling import require_healthy
 from pitlake.plans.maintenance.volumes import require_steady
 from pitlake.plans.racing import pushed, reports
+from pitlake.plans.racing.governance import publish_secured_views
 from pitlake.plans.racing.quality import require_pass, run_gate
 from pitlake.plans.racing.refresh import GATE_REPORT, VOLUME_LOG, refresh_lakehouse
 from pitlake.plans.racing.schemas import PUSHED_SCHEMA
 from pitlake.session import build_session
+from pitlake.sources.external import Connection, JdbcDatabase
 from pitlake.sources.files import file_stream
 from pitlake.sources.messages import KafkaTopics, MessageFolder
 
 log = logging.getLogger("pitlake")
 
+# Secrets come from the environment, so that they appear in no process list.
 API_KEY_VARIABLE = "PITLAKE_API_KEY"
+PASSWORD_VARIABLE = "PITLAKE_JDBC_PASSWORD"
 
 type Job = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -76,6 +81,17 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(reports.dataset(args.dataset, Lakehouse(spark, args.lake).read), args)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL over stored tables, which appear as the views layer_table."""
+    lake = Lakehouse(spark, args.lake)
+    for layer in args.layers:
+        for name in lake.layer(layer):
+            lake.publish(f"{layer}.{name}")
+    if args.roles:
+        publish_secured_views(lake.read, spark.read.parquet(args.roles), args.user)
+    _deliver(spark.sql(args.statement), args)
+
+
 def _volumes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare each table's last two logged row counts, and fail if one fell by more than a fifth."""
     _deliver(require_steady(Lakehouse(spark, args.lake).table(VOLUME_LOG)), args)
@@ -96,6 +112,14 @@ def _load_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("The history is at version %d", history.bookmark())
 
 
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace local snapshots by full copies of tables of a relational database."""
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    connection = Connection(args.url, args.schema, {name: value for name, value in login.items() if value})
+    split_columns = {name: column or None for name, _, column in (table.partition(":") for table in args.tables)}
+    snapshot_tables(JdbcDatabase(spark, connection), Lakehouse(spark, args.lake), split_columns, _clock(args))
+
+
 def _refresh_knowledge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest new article documents, update their chunks and sync the embedding index."""
     log.info("%s", refresh_knowledge_base(args.landing, Lakehouse(spark, args.lake), _embedder(args), _clock(args)))
@@ -130,6 +154,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         log.info("%s: %s", name, outcome)
 
 
+def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a table so that nearby keys share files."""
+    table = Lakehouse(spark, args.lake).table(args.table)
+    cluster(table, table, args.columns)
+
+
 def _clock(args: argparse.Namespace) -> datetime:
     return args.now or datetime.now(UTC)
 
@@ -199,6 +229,18 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, has_result=True).add_argument("dataset", choices=reports.DATASETS)
     command("load-changes", _load_changes).add_argument("--feed", required=True, help="the change feed, as Parquet")
 
+    sql = command("sql", _sql, has_result=True)
+    sql.add_argument("statement")
+    sql.add_argument("--layers", nargs="+", default=["gold"], help="the layers whose tables the statement reads")
+    sql.add_argument("--roles", help="a Parquet table of roles; adds the views secured_<table>")
+    sql.add_argument("--user", help="whose rights the secured views apply, by default the session user's")
+
+    snapshot = command("snapshot", _snapshot)
+    snapshot.add_argument("tables", nargs="+", metavar="table[:column]", help="an integer column splits the reading")
+    snapshot.add_argument("--url", required=True, help="the JDBC address")
+    snapshot.add_argument("--schema", required=True)
+    snapshot.add_argument("--user", help=f"the database user; the password is in ${PASSWORD_VARIABLE}")
+
     merge = command("merge-pushed", _merge_pushed, has_result=True)
     merge.add_argument("--pushed", required=True, help="the folder where pushed results arrive, as Parquet")
 
@@ -221,6 +263,10 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact)
     compact.add_argument("tables", nargs="+", metavar="layer.table")
     compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+
+    clustering = command("cluster", _cluster)
+    clustering.add_argument("table", metavar="layer.table")
+    clustering.add_argument("columns", nargs="+")
     return parser
 
 

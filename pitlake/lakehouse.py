@@ -48,6 +48,6 @@ class Lakehouse:
 
     def publish(self, name: str) -> DataFrame:
         """Offer a table's current rows to SQL as the view ``layer_table``, and return that view."""
-        view = name.replace(".", "_")
+        view = re.sub(r"\W", "_", name)
         self.read(name).createOrReplaceTempView(view)
         return self.spark.table(view)

@@ -13,7 +13,8 @@ from pitlake.operators.history import (
     current_values,
     keys_without_one_current,
 )
-from tests.support import assert_rows, at, frame
+from pitlake.session import tuned
+from tests.support import assert_rows, at, frame, rows_of
 
 RULE = HistoryRule(["id"], ["value"], sequence="step", valid_at="time", deleted="value = 'gone'")
 OBSERVED = "id int, step bigint, value string, time timestamp"
@@ -43,6 +44,14 @@ def test_history_does_not_depend_on_its_segments(spark, segment_width):
     assert_rows(history, plain_history(observations))
 
 
+def test_a_hot_key_is_shared_among_tasks(spark):
+    steps = spark.range(30_000).selectExpr("1 AS id", "id AS step", "string(id % 2) AS value", "timestamp(id) AS time")
+    with tuned(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = [n for _, n in rows_of(build_history(steps, RULE).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 30_000
+    assert max(per_task) < 12_000
+
+
 def test_current_values_are_the_open_versions(spark):
     observations = random_observations(0)
     expected = [version[:2] for version in plain_history(observations) if version[-1] is None]

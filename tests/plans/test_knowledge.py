@@ -1,9 +1,11 @@
-"""The knowledge jobs whose results SQL cannot state in full. Prompts and chat turns are made up for the tests."""
+"""The knowledge jobs beyond test_queries.py. Scrambled pages, prompts and chat turns are made up for the tests."""
 
+import random
 import sys
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import Accumulator, cloudpickle
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pitlake.models.stand_ins import TermCountEmbedder, TermOverlapJudge
 from pitlake.plans.knowledge import answers, evaluation, inputs, queries
 from pitlake.plans.knowledge.retrieval import Retriever, search_requests
 from pitlake.plans.specs import spec_sql
-from tests.support import NOW, assert_matches_sql, assert_rows, data_dir, frame, rows_of, run_sql
+from tests.support import NOW, arrow_table, assert_matches_sql, assert_rows, data_dir, frame, rows_of, run_sql
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,6 +42,16 @@ def chunks(awkward_dir):
     return by_key(run_sql(awkward_dir, spec_sql("chunk_articles")), "chunk_id")
 
 
+@pytest.mark.parametrize("query", [queries.article_sections, queries.sentence_units, queries.chunk_articles])
+def test_scrambled_markup_is_cut_as_the_sql_cuts_it(spark, tmp_path, query):
+    pieces = [*"\n\n\r \t\xa0\u2003\u2028\x85=?(7É🏁", "==", ". ", "Lap", "Notes", "\n== A ==\n", "\n===", "on " * 60]
+    draw = random.Random(10)
+    pages = ("".join(draw.choices(pieces, k=draw.randrange(80))) for _ in range(300))
+    fetches = [(n, 1, "T", "team", n, "T", "url", 1, text, "") for n, text in enumerate(pages)]
+    pq.write_table(arrow_table(fetches, inputs.FETCH_SCHEMA), tmp_path / "article_fetches.parquet")
+    assert_matches_sql(query(spark, str(tmp_path)), str(tmp_path), spec_sql(query.__name__))
+
+
 def test_each_prompt_is_sent_once_and_a_failed_request_stops_no_other(spark, lake):
     schema = "question_id int, category string, use_retrieval boolean, prompt string, chunk_ids array<string>"
     prompts = frame(spark, [(n, None, True, text, []) for n, text in enumerate(["fine", "slow", None])], schema)

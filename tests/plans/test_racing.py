@@ -5,6 +5,7 @@ import pytest
 from pitlake.operators.rules import QualityError
 from pitlake.plans.racing import gold, inputs, loads, quality, queries
 from pitlake.plans.racing.refresh import GATE_REPORT, VOLUME_LOG
+from pitlake.sources.tables import Mark
 from tests.support import NOW, assert_rows, at, data_dir, frame, physical_plan, rows_of
 
 MESSAGES = "topic string, msg_partition int, msg_offset bigint, raw_json string, sent_at timestamp"
@@ -61,7 +62,9 @@ def test_the_strict_table_is_written_only_without_misfits(spark, lake, points, w
 def test_the_contract_load_stores_both_sides_and_counts_them(spark, lake):
     accepted, skipped = lake.table("bronze.accepted"), lake.table("quarantine.skipped")
     contract = [field for field in loads.FILE_RESULT_FIELDS if field.column in ("result_id", "points")]
-    counts = loads.ingest_by_contract(messages(spark, 25, 18, "null"), accepted, skipped, NOW, contract)
+    delivery = messages(spark, 25, 18, "null")
+    for _ in range(2):
+        counts = loads.ingest_by_contract(delivery, accepted, skipped, NOW, contract, Mark("deliveries", 1))
     assert counts == loads.ContractCounts(accepted=2, skipped=1)
     stamped = accepted.read().select("points", "source", "ingested_at")
     assert_rows(stamped, [(points, "results", NOW) for points in (25.0, 18.0)])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pitlake import cli
 from pitlake.plans.customers import queries, sales
 from pitlake.sources.external import Connection, JdbcDatabase
 from tests.support import NOW, assert_rows, data_dir, physical_plan, rows_of
@@ -55,6 +56,13 @@ def test_a_second_snapshot_replaces_the_first(spark, lake, connection):
     assert list(lake.layer("snapshot")) == ["customer", "orders"]
 
 
+def test_the_snapshot_command(spark, lake, connection, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    assert cli.main(["snapshot", "customer:c_custkey", "--url", URL, "--schema", "shop", "--lake", lake.root]) == 0
+    customers = spark.read.parquet(f"{data_dir()}/customer.parquet")
+    assert_rows(lake.read("snapshot.customer").drop("ingested_at"), rows_of(customers))
+
+
 def test_a_missing_table_stops_the_snapshot_before_it_writes(spark, lake, connection):
     with pytest.raises(LookupError, match="no table invoices"):
         sales.snapshot_tables(JdbcDatabase(spark, connection), lake, {"orders": None, "invoices": None}, NOW)

@@ -1,4 +1,4 @@
-"""Each command from its arguments to its exit status. Questions and chat turns are made up for the tests."""
+"""Each command from its arguments to its exit status. Users, questions and chat turns are made up for the tests."""
 
 import pytest
 
@@ -25,13 +25,21 @@ def test_a_query_stores_its_table_and_saves_its_result(spark, lake, run, tmp_pat
     assert_rows(spark.read.parquet(str(tmp_path / "result")), rows_of(lake.read("silver.circuits")))
 
 
-def test_a_lakehouse_from_refresh_to_upkeep(landing, run, capsys, caplog):
+def test_a_lakehouse_from_refresh_to_upkeep(landing, run, tmp_path, capsys, caplog):
     land_season(landing)
     assert run("refresh", "--landing", landing, "--messages", landing / "messages", "--enforce") == 0
     assert run("report", "race_results") == 0
     assert "Ann Ash" in capsys.readouterr().out
+
+    roles = [("viewer", "constructor_viewer", 10)]
+    land_parquet(tmp_path / "roles", roles, "user_email string, user_role string, constructor_id bigint")
+    seen = "SELECT (SELECT count(*) FROM secured_fact_results) || ' of ' || count(*) FROM gold_fact_results"
+    for user, expected in {"viewer": "2 of 2", "stranger": "0 of 2"}.items():
+        assert run("sql", seen, "--roles", tmp_path / "roles", "--user", user) == 0
+        assert expected in capsys.readouterr().out
+
     assert [run("profile", layer) for layer in ("bronze", "gold", "quarantine", "absent")] == [0, 0, 0, 1]
-    assert [run("volumes"), run("compact", "gold.fact_results")] == [0, 0]
+    assert run("volumes") == run("cluster", "gold.fact_results", "race_id") == run("compact", "gold.fact_results") == 0
     assert run("gate", "--now", "2026-02-01") == 1
     assert "The quality gate failed: consistency.bronze_freshness\n" in caplog.text
 
