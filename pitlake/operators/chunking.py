@@ -4,6 +4,7 @@ Every step is an array expression on the article's own row: no shuffle, no Pytho
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,42 +30,51 @@ BOILERPLATE_HEADINGS = (
 )
 # A sentence ends at white space between closing punctuation and a capital, a digit, a quote or a parenthesis.
 SENTENCE_BREAK = r"""(?U)(?<=[.!?])\s+(?=[A-Z0-9"'(])"""
+# A heading's level is the number of equals signs on each side of its name.
+HEADING_LEVELS = range(2, 7)
 
-_HEADING_LINE = r"(?U)(={2,6})([^\n]+)\1[^\S\n]*(?:\n|\z)"
-# The text before the first heading is given one of the deepest level, so that it encloses nothing.
-_LEAD_HEADING = f"======{LEAD_SECTION}======\n"
+_UNITS_PER_STRETCH = 512
 
 
-def _blocks(text: Column) -> Column:
-    """Cut clean text before each heading, into an array of ``(heading: (level, name), body)``."""
+def _framed(level: int) -> str:
+    """A pattern for a line with ``level`` equals signs on each side of a name, which it captures."""
+    return rf"(?U)={{{level}}}([^\n]+)={{{level}}}[^\S\n]*(?:\n|\z)"
 
-    def parts(block: Column) -> Column:
-        marks, name = (F.regexp_extract(block, rf"\A{_HEADING_LINE}", group) for group in (1, 2))
-        heading = F.struct(F.length(marks).alias("level"), stripped(name).alias("name"))
-        body = F.substr(block, F.length(F.substring_index(block, "\n", 1)) + 1)
-        return F.struct(heading.alias("heading"), stripped(body).alias("body"))
 
-    return F.transform(F.split(F.concat(F.lit(_LEAD_HEADING), text), rf"\n(?={_HEADING_LINE})"), parts)
+def _part(path: Column, body: Column) -> Column:
+    return F.struct(path.alias("path"), body.alias("body"))
+
+
+def _divided(parts: Column, level: int) -> Column:
+    """Cut an array of ``(path, body)`` at the headings of one level, moving each heading from the body to the path."""
+    not_deeper = f"(?!{_framed(level + 1)})" if level + 1 in HEADING_LEVELS else ""
+
+    def pieces(part: Column) -> Column:
+        def piece(text: Column, position: Column) -> Column:
+            heading = F.substring_index(text, "\n", 1)
+            path = F.array_append(part["path"], stripped(F.regexp_extract(heading, _framed(level), 1)))
+            below_heading = _part(path, F.substr(text, F.length(heading) + 1))
+            return F.when(position == 0, _part(part["path"], text)).otherwise(below_heading)
+
+        cut = F.transform(F.split(part["body"], rf"\n{not_deeper}(?={_framed(level)})"), piece)
+        return F.when(part["body"].contains("\n" + "=" * level), cut).otherwise(F.array(part))
+
+    return F.flatten(F.transform(parts, pieces))
 
 
 def _sections(text: Column) -> Column:
     """An array of ``(section, body)`` for raw text, without empty and boilerplate sections."""
 
-    def add_with_path(earlier: Column, block: Column) -> Column:
-        previous_path = F.coalesce(F.try_element_at(earlier, F.lit(-1))["path"], F.array())
-        enclosing = F.filter(previous_path, lambda above: above["level"] < block["heading"]["level"])
-        path = F.array_append(enclosing, block["heading"])
-        return F.array_append(earlier, F.struct(path.alias("path"), block["body"].alias("body")))
-
-    def has_content(part: Column) -> Column:
-        boilerplate = f"(?iu){'|'.join(BOILERPLATE_HEADINGS)}"
-        return (part["body"] != "") & ~F.exists(part["path"], lambda heading: matches(heading["name"], boilerplate))
+    def is_wanted(part: Column) -> Column:
+        return ~F.exists(part["path"], lambda heading: matches(heading, f"(?iu){'|'.join(BOILERPLATE_HEADINGS)}"))
 
     def named(part: Column) -> Column:
-        return F.struct(F.array_join(part["path"]["name"], " > ").alias("section"), part["body"].alias("body"))
+        name = F.when(F.size(part["path"]) == 0, LEAD_SECTION).otherwise(F.array_join(part["path"], " > "))
+        return F.struct(name.alias("section"), stripped(part["body"]).alias("body"))
 
-    nothing = empty_array("struct<path: array<struct<level: int, name: string>>, body: string>")
-    return F.transform(F.filter(F.aggregate(_blocks(cleaned(text)), nothing, add_with_path), has_content), named)
+    whole = F.array(_part(empty_array("string"), F.concat(F.lit("\n"), cleaned(text))))
+    sections = F.transform(F.filter(reduce(_divided, HEADING_LEVELS, whole), is_wanted), named)
+    return F.filter(sections, lambda section: section["body"] != "")
 
 
 def _sentence_lines(body: Column) -> Column:
@@ -91,32 +101,44 @@ def _units(lines: Column) -> Column:
     )
 
 
-def _packed(units: Column) -> Column:
-    """Pack a non-empty array of units greedily into an array of chunk texts.
+def _chunk_spans(units: Column) -> Column:
+    """Pack a non-empty array of units greedily, into the positions of each chunk's ``first`` and ``last`` unit.
 
-    Each unit of the open chunk remembers the section's token count ``before`` it, so the size of any tail of the chunk
-    is one subtraction.
+    For each unit of the open chunk, the fold remembers how many tokens came ``before`` it, so the size of any tail of
+    the chunk is one subtraction. Spark copies a fold's state at every step. To keep the time linear, the state holds no
+    text, and the closed ``spans`` are set aside after each stretch of units.
     """
+    no_spans = empty_array("struct<first: int, last: int>")
 
-    def state_of(closed: Column, open_units: Column, total: Column) -> Column:
-        return F.struct(closed.alias("closed"), open_units.alias("open"), total.alias("total"))
+    def state_of(spans: Column, before: Column, total: Column) -> Column:
+        return F.struct(spans.alias("spans"), before.alias("before"), total.alias("total"))
 
-    def close(state: Column) -> Column:
-        return F.array_append(state["closed"], F.array_join(state["open"]["text"], " "))
+    def closed_at(state: Column, end: Column) -> Column:
+        span = F.struct((end - F.size(state["before"])).alias("first"), (end - 1).alias("last"))
+        return F.array_append(state["spans"], span)
 
-    def add(state: Column, unit: Column) -> Column:
-        open_units, total, room = state["open"], state["total"], F.col("chunk_size") - unit["tokens"]
-        is_full = total - F.get(open_units, 0)["before"] > room
-        carried = F.filter(open_units, lambda kept: total - kept["before"] <= F.least("_overlap", room))
-        entry = F.struct(unit["text"].alias("text"), total.alias("before"))
+    def add_unit(state: Column, position: Column) -> Column:
+        before, total, tokens = state["before"], state["total"], units[position]["tokens"]
+        room = F.col("chunk_size") - tokens
+        is_full = total - F.get(before, 0) > room
+        carried = F.filter(before, lambda start: total - start <= F.least("_overlap", room))
         return state_of(
-            F.when(is_full, close(state)).otherwise(state["closed"]),
-            F.array_append(F.when(is_full, carried).otherwise(open_units), entry),
-            total + unit["tokens"],
+            F.when(is_full, closed_at(state, position)).otherwise(state["spans"]),
+            F.array_append(F.when(is_full, carried).otherwise(before), total),
+            total + tokens,
+        )
+
+    def add_stretch(earlier: Column, start: Column) -> Column:
+        return F.aggregate(
+            F.sequence(start, F.least(start + _UNITS_PER_STRETCH, F.size(units)) - 1),
+            state_of(no_spans, earlier["before"], earlier["total"]),
+            add_unit,
+            lambda state: state_of(F.concat(earlier["spans"], state["spans"]), state["before"], state["total"]),
         )
 
-    start = state_of(empty_array("string"), empty_array("struct<text: string, before: int>"), F.lit(0))
-    return F.aggregate(units, start, add, close)
+    starts = F.sequence(F.lit(0), F.size(units) - 1, F.lit(_UNITS_PER_STRETCH))
+    nothing = state_of(no_spans, empty_array("int"), F.lit(0))
+    return F.aggregate(starts, nothing, add_stretch, lambda state: closed_at(state, F.size(units)))
 
 
 def split_sections(articles: DataFrame, text: str) -> DataFrame:
@@ -144,14 +166,21 @@ def split_chunks(articles: DataFrame, text: str, title: str, chunk_sizes: Mappin
     def in_lines(part: Column) -> Column:
         return F.struct(part["section"].alias("section"), _sentence_lines(part["body"]).alias("lines"))
 
+    def in_units(part: Column) -> Column:
+        return F.struct(part["section"].alias("section"), _units(part["lines"]).alias("units"))
+
     def chunks_of(part: Column) -> Column:
-        texts = _packed(_units(part["lines"]))
-        return F.transform(texts, lambda words: F.struct(part["section"].alias("section"), words.alias("words")))
+        def chunk(span: Column) -> Column:
+            texts = F.transform(F.sequence(span["first"], span["last"]), lambda n: part["units"][n]["text"])
+            return F.struct(part["section"].alias("section"), F.array_join(texts, " ").alias("words"))
+
+        return F.transform(_chunk_spans(part["units"]), chunk)
 
     others = [*articles.drop(text).columns, "chunk_size"]
     sectioned = computed_once(articles, {"_sections": F.transform(_sections(column(text)), in_lines)})
     sized = _per_size(sectioned, chunk_sizes)
-    numbered = F.posexplode(F.flatten(F.transform("_sections", chunks_of))).alias("chunk_index", "_chunk")
+    chunks = F.flatten(F.transform(F.transform("_sections", in_units), chunks_of))
+    numbered = F.posexplode(chunks).alias("chunk_index", "_chunk")
     prefix, words = F.concat(title, F.lit(" > "), "_chunk.section", F.lit(": ")), F.col("_chunk.words")
     return sized.select(*others, numbered).select(
         *others,

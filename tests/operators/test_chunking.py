@@ -72,6 +72,16 @@ def test_a_long_text_is_processed_whole(spark):
     assert " ".join(chunks(spark, " ".join(words), 200, 0)).split() == words
 
 
+def test_the_overlap_holds_through_a_huge_section(spark):
+    laps = [f"Lap {n} done." for n in range(100_001)]
+    assert chunks(spark, " ".join(laps), 12, 4) == [" ".join(laps[start : start + 3]) for start in range(0, 100_000, 2)]
+
+
+def test_an_article_may_have_very_many_sections(spark):
+    text = "== Top ==" + "".join(f"\n=== {n} ===\nBody." for n in range(50_000))
+    assert sections(spark, text) == [(f"Top > {n}", "Body.") for n in range(50_000)]
+
+
 def test_chunking_needs_no_shuffle_and_no_python(spark):
     articles = spark.range(1).selectExpr("string(id) AS title", "string(id) AS text")
     plan = physical_plan(split_chunks(articles, "text", "title", {200: 30}))
