@@ -1,7 +1,7 @@
 """Building blocks for column expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -48,6 +48,14 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once per row and pass it to ``body``.
+
+    Spark would otherwise compute a value that is used inside an array lambda again for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def null_of(sql_type: str) -> Column:
     """A null of the given type."""
     return F.lit(None).cast(sql_type)

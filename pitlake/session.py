@@ -72,6 +72,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, and each reader scans only the columns that it uses.
+
+    The files are removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(spark)
+    rows.write.parquet(folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
