@@ -12,6 +12,7 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -71,12 +72,12 @@ MAYBE_ENCODED = "|".join([f"{_DIGIT}{{16}}", _URL_ESCAPE.pattern, _UNICODE_ESCAP
 
 def unwrap(text: str, room: int) -> Iterator[Unwrapped]:
     """Decode every part of ``text`` that looks encoded, by one layer. At most ``room`` bytes are decompressed."""
-    for start, line in _lines_with(_URL_ESCAPE, text):
-        yield _substituted("url", _URL_ESCAPE, _url_byte, line, start)
-        if "+" in line:
-            yield _substituted("url", _FORM_ESCAPE, _url_byte, line, start)
-    for start, line in _lines_with(_UNICODE_ESCAPE, text):
-        if (decoded := _substituted("unicode", _UNICODE_ESCAPE, _plain_characters, line, start)).text != line:
+    for start, lines in _lines_with(_URL_ESCAPE, text):
+        yield _substituted("url", _URL_ESCAPE, _url_byte, lines, start)
+        if "+" in lines:
+            yield _substituted("url", _FORM_ESCAPE, _url_byte, lines, start)
+    for start, lines in _lines_with(_UNICODE_ESCAPE, text):
+        if (decoded := _substituted("unicode", _UNICODE_ESCAPE, _plain_characters, lines, start)).text != lines:
             yield decoded
     for run in _BASE64.finditer(text):
         if not _PLAIN_WORD.fullmatch(run[0]):
@@ -87,11 +88,14 @@ def unwrap(text: str, room: int) -> Iterator[Unwrapped]:
 
 
 def _lines_with(pattern: re.Pattern[str], text: str) -> Iterator[tuple[int, str]]:
-    end = 0
-    while found := pattern.search(text, end):
-        start, end = text.rfind("\n", 0, found.start()) + 1, text.find("\n", found.end())
-        end = len(text) if end < 0 else end
-        yield start, text[start:end]
+    """Each run of consecutive lines that all hold a match, and where it starts."""
+    start = 0
+    if pattern.search(text):
+        for matches, lines in groupby(text.split("\n"), lambda line: bool(pattern.search(line))):
+            run = "\n".join(lines)
+            if matches:
+                yield start, run
+            start += len(run) + 1
 
 
 def _substituted(
