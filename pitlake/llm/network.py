@@ -1,5 +1,6 @@
 """A two-layer network for a yes-or-no label, whose probabilities are calibrated by a temperature (Guo et al., 2017)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -39,13 +40,19 @@ class Network:
         return _sigmoid(self.layers(self.standardized(features))[1] / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int = 32, seed: int = 0) -> Network:
-    """Train on examples that come in random order. Without examples, every probability is one half."""
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, groups: Sequence[int], hidden_units: int = 32, seed: int = 0
+) -> Network:
+    """Train on examples that come in random order. Without examples, every probability is one half.
+
+    The features come in ``groups`` of the given sizes. All groups are scaled to the same total variance, so that a
+    single telling number is not drowned by a wide vector.
+    """
     random, width = np.random.default_rng(seed), features.shape[1]
     known = features if len(features) else np.zeros((1, width))
     network = Network(
         mean=known.mean(axis=0),
-        scale=known.std(axis=0) + 1e-6,
+        scale=(known.std(axis=0) + 1e-6) * np.sqrt(np.repeat(groups, groups), dtype=np.float32),
         hidden_weights=random.normal(0, width**-0.5, (width, hidden_units)),
         hidden_bias=np.zeros(hidden_units),
         output_weights=np.zeros(hidden_units),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitlake.llm.batches import binary_array, byte_buffers, per_text
 from pitlake.llm.network import Network, fit_network
-from pitlake.llm.word_vectors import learn_word_vectors, pool_texts
+from pitlake.llm.word_vectors import learn_word_vectors, pool_texts, pooled_widths
 from pitlake.operators.broadcasts import measured_side
 
 MAX_EXAMPLES = 30_000
@@ -48,9 +48,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     # Repeated ids could multiply the chosen labels, so the bound is applied to the documents as well.
     sample = examples.sort("draw", "features").limit(max_examples).toArrow()
 
-    width = pool_texts(pa.array([""]), matrix).shape[1]
-    features = byte_buffers(sample["features"].combine_chunks())[0].view(np.float32).reshape(-1, width)
-    return QualityModel(vectors, fit_network(features, sample["label"].to_numpy()))
+    groups = pooled_widths(matrix)
+    features = byte_buffers(sample["features"].combine_chunks())[0].view(np.float32).reshape(-1, sum(groups))
+    return QualityModel(vectors, fit_network(features, sample["label"].to_numpy(), groups))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

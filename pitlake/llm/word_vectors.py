@@ -17,6 +17,10 @@ from pitlake.llm.counters import sum_counters
 # The signs of the entries of an index vector.
 _SIGNS = (1, -1, 1, -1)
 _POOLED_AT_ONCE = 2**13
+# Pooled cosines compare each word with the words this many places after it.
+_DISTANCES = (1, 2, 3, 4)
+# Averages count this many neutral words more, so that a very short text is not extreme by chance.
+_NEUTRAL_WORDS = 8
 
 # Runs of ASCII punctuation are tokens of their own, apart from the letters and digits that they touch.
 _BYTE_KINDS = bytes(0 if byte in WHITE_SPACE else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256))
@@ -26,7 +30,7 @@ def learn_word_vectors(docs: DataFrame, rows: int = 2**16, width: int = 64) -> n
     """Return a matrix of unit vectors in which a word has the row of its hash. Every word of every text counts.
 
     Half of the ``width`` describes the word before, and half the word after. Rare words share their row with others,
-    so the size is fixed however large the corpus. What all contexts have in common is taken out.
+    so the size is fixed however large the corpus. The vectors are whitened, which takes out what contexts have in common.
     """
     if width % 2 or not 2 <= width <= 512:
         raise ValueError("The width must be even, and between 2 and 512.")
@@ -46,30 +50,44 @@ def learn_word_vectors(docs: DataFrame, rows: int = 2**16, width: int = 64) -> n
                 np.add.at(sums, cells_before + places[after], sign)
 
     sums = sum_counters(docs.select("text"), rows * width, add_contexts).reshape(rows, width)
-    return _unit(_unit(sums.astype(np.float32)) - _unit(sums.sum(axis=0).astype(np.float32)))
+    return _whitened(sums.astype(np.float32))
+
+
+def pooled_widths(vectors: np.ndarray) -> list[int]:
+    """How many numbers each of the statistics of ``pool_texts`` has."""
+    return [vectors.shape[1]] * 2 + [1] * (len(_DISTANCES) + 2)
 
 
 def pool_texts(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Describe each whole text by a row of numbers; a text without tokens by zeros.
 
-    They are the mean and the standard deviation of its word vectors, the mean cosine of neighbouring words, and the
-    logarithm of its length in tokens.
+    They are the mean and the mean square of its word vectors, the mean cosines of nearby words, the length of the mean,
+    which tells how much the words agree, and the logarithm of their number.
     """
     hashes, indices, bounds = _hashed_tokens(texts)
-    rows = (hashes % len(vectors)).astype(np.intp)[indices]
-    sums, squares = np.zeros((2, len(texts), vectors.shape[1]))
-    cosines = np.zeros((len(texts), 1))
+    rows, width = (hashes % len(vectors)).astype(np.intp)[indices], vectors.shape[1]
+    (sums, squares), cosines = np.zeros((2, len(texts), width)), np.zeros((len(texts), len(_DISTANCES)))
     for text, (first, end) in enumerate(pairwise(bounds.tolist())):
         for start in range(first, end, _POOLED_AT_ONCE):
-            with_next = vectors.take(rows[start : min(end, start + _POOLED_AT_ONCE + 1)], axis=0)
+            with_next = vectors.take(rows[start : min(end, start + _POOLED_AT_ONCE + max(_DISTANCES))], axis=0)
             some = with_next[:_POOLED_AT_ONCE]
             sums[text] += np.einsum("ij->j", some)
-            squares[text] += np.einsum("ij,ij->j", some, some)
-            cosines[text] += np.einsum("ij,ij->", with_next[:-1], with_next[1:])
+            squares[text] += np.einsum("ij,ij->j", some, some) - len(some) / width
+            later = (with_next[distance : distance + len(some)] for distance in _DISTANCES)
+            cosines[text] += [np.einsum("ij,ij->", some[: len(others)], others) for others in later]
     counts = np.diff(bounds)[:, None]
-    means = sums / np.maximum(counts, 1)
-    deviations = np.sqrt(np.maximum(squares / np.maximum(counts, 1) - means**2, 0))
-    return np.hstack([means, deviations, cosines / np.maximum(counts - 1, 1), np.log1p(counts)]).astype(np.float32)
+    means = np.hstack([sums, squares, cosines]) / (counts + _NEUTRAL_WORDS)
+    agreement = np.linalg.norm(means[:, :width], axis=1, keepdims=True)
+    return np.hstack([means, agreement, np.log1p(counts)]).astype(np.float32)
+
+
+def _whitened(sums: np.ndarray) -> np.ndarray:
+    """Unit vectors without a common direction and with equal spread in all directions, weighing words by their sums."""
+    lengths, vectors = np.linalg.norm(sums, axis=1, keepdims=True), _unit(sums)
+    weights = lengths / max(lengths.sum(), 1)
+    vectors -= (weights * vectors).sum(axis=0)
+    spreads, axes = np.linalg.eigh((weights * vectors).T @ vectors)
+    return _unit(vectors @ (axes / np.sqrt(np.abs(spreads) + np.float32(1e-6)) @ axes.T))
 
 
 def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
