@@ -1,10 +1,12 @@
 """Typing of text columns and JSON payloads: lenient, rescuing, by contract, or inferred."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from pitlake.functions.casts import NULL_MARK, matches, parsed, parsed_or_fail, without_marks
 from pitlake.functions.columns import any_of, column, quoted
@@ -19,6 +21,13 @@ _PLAIN_NUMBER = _PLAIN_INTEGER + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 # The types that inference chooses from, the narrowest first.
 _INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp")
 
+# Text that no payload contains. It never reaches a result.
+_MARK = uuid.uuid4().hex[:16]
+# All up to the next bare number that a parser would rewrite, skipping strings and plain integers, and that number.
+_INEXACT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]*+)(?![.eE0-9]))*+)' + rf"({_PLAIN_NUMBER})(?=\s*[,\]}}])"
+)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -36,25 +45,47 @@ def safe_cast(rows: DataFrame, types: Mapping[str, str], *, strict: bool = False
     return rows.withColumns({name: read(column(name), kind) for name, kind in types.items() if kind != "string"})
 
 
-def with_json_object(rows: DataFrame, payload: str, shape: str, name: str) -> DataFrame:
+def with_json_object(rows: DataFrame, payload: Column | str, shape: str, name: str) -> DataFrame:
     """Parse the column ``payload`` once into ``name``, of struct or map type ``shape``; null unless it is one object.
 
-    Spark's parser stops after the first value and would accept ``{"a": 1} junk``. Parsing the text as the first item
-    of a two-item list makes it read to the end.
+    Spark's parser stops after the first value and would accept ``{"a": 1} junk``. So the text is parsed as the first
+    item of a list, and counts only if the parser arrives at a second item that no payload can supply itself.
     """
-    items = F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), f"array<{shape}>", _STRICT_JSON)
-    return computed_once(rows, {name: items}).withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    kind = DataType.fromDDL(shape)
+    marked = kind.add(_MARK, "string") if isinstance(kind, StructType) else kind
+    items = F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"{_MARK}":""}}]')), ArrayType(marked), _STRICT_JSON)
+    is_whole = (F.size(name) == 2) & F.get(name, 1)[_MARK].isNotNull()
+    return computed_once(rows, {name: items}).withColumn(name, F.when(is_whole, F.get(name, 0)))
+
+
+def _quote_numbers(payload: str) -> Column:
+    """Spark passes bare fractions through a double, which turns 1.50 into 1.5. As marked strings they stay as sent."""
+    return F.regexp_replace(payload, _INEXACT_NUMBER, f'$1"{_MARK}$2"')
+
+
+def _unquote_numbers(text: Column) -> Column:
+    """Undo ``_quote_numbers`` in a field's text, which is one number or holds nested values."""
+    return F.when(text.contains(_MARK), F.regexp_replace(text, f'"?{_MARK}([^"]*)"?', "$1")).otherwise(text)
 
 
 def _text_struct(names: Iterable[str]) -> str:
     return f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>"
 
 
-def _with_texts(rows: DataFrame, payload: str, fields: Sequence[Field]) -> DataFrame:
-    """Add the struct ``_texts`` with every field as text, so that a misfit in one field spoils no other."""
-    texts = with_json_object(rows, payload, _text_struct(field.source for field in fields), "_texts")
+def _with_texts(rows: DataFrame, payload: str, fields: Sequence[Field], *, verbatim: bool = True) -> DataFrame:
+    """Add the struct ``_texts`` with every field as text, so that a misfit in one field spoils no other.
+
+    Unless ``verbatim``, a bare number keeps its value but not its spelling.
+    """
+    source = _quote_numbers(payload) if verbatim else payload
+    texts = with_json_object(rows, source, _text_struct(field.source for field in fields), "_texts")
     # Field names may differ only in case, which Spark cannot tell apart, so they give way to the column names.
-    return texts.withColumn("_texts", F.col("_texts").cast(_text_struct(field.column for field in fields)))
+    texts = texts.withColumn("_texts", F.col("_texts").cast(_text_struct([*(field.column for field in fields), _MARK])))
+    if not verbatim or not fields:
+        return texts
+    restored = F.struct(*(_unquote_numbers(_text(field)).alias(field.column) for field in fields))
+    as_sent = computed_once(texts, {"_as_sent": F.when(F.isnotnull("_texts"), restored)})
+    return as_sent.drop("_texts").withColumnRenamed("_as_sent", "_texts")
 
 
 def _text(field: Field) -> Column:
@@ -77,7 +108,8 @@ def parse_payload(rows: DataFrame, payload: str, fields: Sequence[Field], *, cle
     Quoted and bare numbers are equal. Absent fields and misfits are null, and so is everything in a malformed payload.
     ``clear_marks`` also nulls the missing-value mark in text fields.
     """
-    typed = _with_typed(_with_texts(rows, payload, fields), fields).drop("_texts", payload)
+    texts = _with_texts(rows, payload, fields, verbatim=any(field.type == "string" for field in fields))
+    typed = _with_typed(texts, fields).drop("_texts", payload)
     marked = [field.column for field in fields if clear_marks and field.type == "string"]
     return typed.withColumns({name: without_marks(column(name)) for name in marked})
 
@@ -154,11 +186,10 @@ def _fitting_types(text: Column) -> Column:
     )
 
 
-def infer_types(cells: DataFrame, max_columns: int) -> dict[str, str]:
-    """Find for each ``name`` in a table of ``(name, text)`` cells the narrowest type that holds all its texts."""
-    masks = cells.groupBy("name").agg(F.bit_and(_fitting_types(F.col("text")))).take(max_columns + 1)
-    if len(masks) > max_columns:
-        raise ValueError(f"The input has more than {max_columns} columns")
+def infer_types(cells: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """Find for each of ``names`` in a table of ``(name, text)`` cells the narrowest type that holds all its texts."""
+    wanted = cells.where(F.col("name").isin(*names))
+    masks = wanted.groupBy("name").agg(F.bit_and(_fitting_types(F.col("text")))).collect()
     return {
         name: next((kind for bit, kind in enumerate(_INFERRED_TYPES) if (mask or 0) >> bit & 1), "string")
         for name, mask in sorted(masks)

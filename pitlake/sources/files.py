@@ -52,7 +52,7 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """
     texts = read_csv_text(spark, folder)
     cells = texts.select(as_rows(["name", "text"], [(name, column(name)) for name in texts.columns]))
-    types = infer_types(cells, len(texts.columns))
+    types = infer_types(cells, texts.columns)
     return texts.withColumns({name: column(name).cast(kind) for name, kind in types.items()})
 
 

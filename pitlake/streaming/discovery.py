@@ -1,13 +1,17 @@
-"""Ingestion of JSON lines whose fields are not known beforehand."""
+"""Ingestion of JSON lines whose fields are not known beforehand.
 
+No line is refused and no value is lost: a line with a field that has no column is also kept whole, in ``wide_line``.
+"""
+
+import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitlake.functions.columns import column
+from pitlake.functions.columns import column, let
 from pitlake.operators.fields import Field, infer_types, rescue_payload, with_json_object
 from pitlake.operators.frames import as_rows, local_rows
 from pitlake.sources.files import LINEAGE, line_stream
@@ -18,7 +22,7 @@ from pitlake.streaming.tables import StreamTable
 
 # More fields than this means that data is being used as field names, which no table should follow.
 MAX_FIELDS = 2_000
-_OWN_COLUMNS = (*LINEAGE, "rescued_data", "corrupt_line", "_line", "_texts")
+_OWN_COLUMNS = (*LINEAGE, "rescued_data", "corrupt_line", "wide_line", "_line", "_texts", "_as_sent")
 _FIELD_TAG = "json_field"
 _COVERAGE = "field_name string, first_seen_at timestamp, filled_rows bigint, total_rows bigint"
 
@@ -39,15 +43,30 @@ def _extended(fields: Sequence[Field], types: Mapping[str, str]) -> list[Field]:
             name += "_"
         fields.append(Field(source, name, types[source]))
         taken.add(name.lower())
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"The input has more than {MAX_FIELDS} fields")
     return fields
 
 
+def _unknown_names(fields: Sequence[Field]) -> Column:
+    known = F.from_json(F.lit(json.dumps([field.source for field in fields])), "array<string>")
+    return F.array_except(F.json_object_keys("_line"), known)
+
+
+def _new_names(lines: DataFrame, fields: Sequence[Field]) -> list[str]:
+    """The fields that get a new column, most common first while there is room.
+
+    A line that would overfill the table by itself brings none, so that it leaves the room to the others.
+    """
+    room = MAX_FIELDS - len(fields)
+    fitting = let(_unknown_names(fields), lambda names: F.when(F.size(names) <= room, names))
+    counted = lines.select(F.explode(fitting).alias("name")).groupBy("name").count()
+    return [name for name, _ in counted.orderBy(F.desc("count"), "name").take(room)]
+
+
 def _parsed(lines: DataFrame, fields: Sequence[Field], *set_aside: str) -> DataFrame:
     """One column per field, which remembers the field's name, after the lineage and the ``set_aside`` columns."""
     tagged = (column(field.column).alias(field.column, metadata={_FIELD_TAG: field.source}) for field in fields)
-    return rescue_payload(lines, "_line", fields).select(*LINEAGE, *set_aside, *tagged)
+    kept = lines.withColumn("wide_line", F.when(F.size(_unknown_names(fields)) > 0, F.col("_line")))
+    return rescue_payload(kept, "_line", fields).select(*LINEAGE, *set_aside, "wide_line", *tagged)
 
 
 def ingest_evolving(folder: str, table: StoredTable, now: datetime, max_files: int | None = None) -> None:
@@ -57,11 +76,11 @@ def ingest_evolving(folder: str, table: StoredTable, now: datetime, max_files: i
     """
 
     def append(batch: DataFrame, mark: Mark) -> None:
-        seen = batch.select(F.explode(F.json_object_keys("_line"))).distinct().take(MAX_FIELDS + 1)
-        fields = _extended(stored_fields(table.schema), {name: "string" for [name] in seen})
+        known = stored_fields(table.schema)
+        fields = _extended(known, dict.fromkeys(_new_names(batch, known), "string"))
         table.append(_parsed(batch, fields, "corrupt_line"), mark, evolve=True)
 
-    table.create(StructType.fromDDL("source_file string, ingested_at timestamp, corrupt_line string"))
+    table.create(StructType.fromDDL("source_file string, ingested_at timestamp, corrupt_line string, wide_line string"))
     for_each_batch(line_stream(table.spark, folder, now, max_files), table.checkpoint, append)
 
 
@@ -80,7 +99,7 @@ def field_coverage(table: StoredTable) -> DataFrame:
 def _inferred_types(spark: SparkSession, folder: str) -> dict[str, str]:
     lines = spark.read.load(folder, "text", "_line string", recursiveFileLookup=True)
     members = with_json_object(lines, "_line", "map<string, string>", "_members")
-    return infer_types(members.select(F.explode("_members").alias("name", "text")), MAX_FIELDS)
+    return infer_types(members.select(F.explode("_members").alias("name", "text")), _new_names(lines, []))
 
 
 def ingest_inferred(

@@ -16,6 +16,7 @@ FIELDS = (
 )
 # Corrupted on purpose; made up for these tests.
 MALFORMED = ('{"resultId": 1', '{"resultId": 1} junk', '[{"resultId": 1}]', "{'resultId': 1}", "{},{}", "null", "7", "")
+MALFORMED += ('{"resultId":1},null]', '{"resultId":2},{"resultId":3}] junk', '{1.5: 2}', '{"note": 01.5}', '{"note":"')
 
 
 def payloads(spark, *texts):
@@ -44,6 +45,24 @@ def test_misfits_are_rescued_under_sorted_names(spark):
     assert_rows(rescue_payload(rows, "payload", FIELDS), expected)
 
 
+def test_bare_numbers_keep_their_spelling(spark):
+    numbers = ["1.50", "22.500", "1e2", "-0", "-1.0E+05", "12345678901234567890.125", "12345678901234567890"]
+    notes = [*numbers, '[1.50,{"a":[2e0,"3.10"]}]']
+    rows = payloads(spark, *(f'{{"other": "1.0, \\" 2.0}}", "note": {note} }}' for note in notes))
+    assert_rows(parse_payload(rows, "payload", FIELDS).select("note"), [(note,) for note in notes])
+    for sent in ('{"resultId":1.50,"points":2.50,"note":22.500}', '{"resultId":"1.50","points":2.5,"note":"22.500"}'):
+        rescued = rescue_payload(payloads(spark, sent), "payload", FIELDS)
+        assert_rows(rescued, [(None, 2.5, "22.500", '{"resultId":"1.50"}', None)])
+    report = misfit_report(parse_with_misfits(payloads(spark, '{"resultId":1e2}'), "payload", FIELDS), FIELDS[:1])
+    assert_rows(report, [("resultId", 1, 1, "1e2", False)])
+
+
+def test_a_very_long_payload_keeps_its_numbers_too(spark):
+    members = ", ".join(f'"field {n}": "a\\n{n}"' for n in range(50_000))
+    rows = payloads(spark, f'{{{members}, "long": "{"x\\t" * 200_000}", "note": 1.50}}')
+    assert_rows(parse_payload(rows, "payload", FIELDS), [(None, None, "1.50")])
+
+
 def test_filters_do_not_parse_again(spark):
     rows = spark.range(3).selectExpr("concat('{\"resultId\":', id, '}') AS payload")
     plan = physical_plan(rescue_payload(rows, "payload", FIELDS).where("rescued_data IS NULL AND result_id > 0"))
@@ -83,4 +102,5 @@ def test_inference_takes_the_narrowest_type_that_loses_nothing(spark):
         ("unknown", "string"): [None],
     }
     cells = [(name, text) for (name, _), texts in columns.items() for text in texts]
-    assert infer_types(frame(spark, cells, "name string, text string"), len(columns)) == dict(columns.keys())
+    types = dict(columns.keys())
+    assert infer_types(frame(spark, [*cells, ("unasked", "1")], "name string, text string"), list(types)) == types

@@ -7,6 +7,7 @@ import pytest
 from pitlake.operators.fields import Field
 from pitlake.sources.files import LINEAGE, file_stream
 from pitlake.sources.messages import MESSAGE_SCHEMA, MessageFolder
+from pitlake.streaming import discovery
 from pitlake.streaming.discovery import field_coverage, ingest_evolving, ingest_inferred
 from pitlake.streaming.ingest import (
     ingest_documents,
@@ -125,3 +126,22 @@ def test_new_fields_become_columns_even_across_a_stop(landing, lake):
     assert_rows(rows, [(*[None] * 4, "oops"), ("1", *[None] * 4), ("x", "[1]", "true", "own", None)])
     later = [(name, at(2), 1, 3) for name in ("stops", "ID", "a.b", "source_file")]
     assert_rows(field_coverage(table), [("id", at(1), 2, 3), *later])
+
+
+@pytest.mark.parametrize("ingest", [ingest_evolving, ingest_inferred])
+def test_a_very_wide_line_is_kept_whole_and_blocks_nothing(landing, lake, bronze, ingest):
+    table = bronze if ingest is ingest_inferred else lake.table("bronze.evolving")
+    wide = json.dumps({"id": "wide"} | {f"field{n}": n for n in range(5_000)})
+    (landing / "a.json").write_text(f'{wide}\n{{"id": "good"}}')
+    ingest(str(landing), table, NOW)
+    assert_rows(table.read().select("id", "wide_line"), [("wide", wide), ("good", None)])
+    assert "field0" not in table.read().columns
+
+
+def test_a_full_table_takes_the_common_fields_and_loses_no_value(landing, lake, monkeypatch):
+    monkeypatch.setattr(discovery, "MAX_FIELDS", 2)
+    lines = ['{"z": 12345678901234567890.125}', '{"z": 1, "y": 2}', '{"y": 3, "a": 4}']
+    (landing / "a.json").write_text("\n".join(lines))
+    ingest_evolving(str(landing), lake.table("bronze.rows"), NOW)
+    expected = [(None, "12345678901234567890.125", None), ("2", "1", None), ("3", None, lines[2])]
+    assert_rows(lake.read("bronze.rows").select("y", "z", "wide_line"), expected)
