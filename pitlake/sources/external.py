@@ -12,7 +12,8 @@ from pitlake.sources.filesystem import Folder
 from pitlake.sources.parquet import ParquetTable
 
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
-_FETCH_ROWS = 10_000
+# A database's timestamps without a zone keep their wall-clock value.
+_DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class JdbcDatabase:
     def __init__(self, spark: SparkSession, connection: Connection) -> None:
         self.spark = spark
         self._connection = connection
-        options = {"url": connection.url, "fetchsize": str(_FETCH_ROWS), **connection.options}
+        options = {"url": connection.url, **_DEFAULT_OPTIONS, **connection.options}
         # A session never reloads a catalog, so each set of options gets a name of its own.
         self.catalog = f"external_{hashlib.sha256(repr(sorted(options.items())).encode()).hexdigest()[:12]}"
         for name, value in options.items():

@@ -15,7 +15,7 @@ def connection(spark, tmp_path_factory):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
     for name in ("customer", "orders"):
         spark.read.parquet(f"{data_dir()}/{name}.parquet").write.jdbc(URL, f'"shop"."{name}"')
-    return Connection(URL, "shop", {"preferTimestampNTZ": "true"}, max_connections=3)
+    return Connection(URL, "shop", max_connections=3)
 
 
 @pytest.mark.parametrize(
