@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.lakehouse import Lakehouse
-from pitlake.operators.changes import net_changes, snapshot_diff, state_as_of, version_history
+from pitlake.operators.changes import changes_since, net_changes, state_as_of, version_history
 from pitlake.plans import AS_OF
 from pitlake.plans.customers import sales
 from pitlake.plans.customers.history import KEYS, BookmarkedHistory
@@ -56,9 +56,8 @@ def customers_as_of_version(spark: SparkSession, data_dir: str, version: int = 1
 def customer_snapshot_diff(spark: SparkSession, data_dir: str, since: int = 150) -> DataFrame:
     """The changes that turn the customer table of version ``since`` into the newest one."""
     feed = read_feed(spark, data_dir)
-    before, after = (state_as_of(feed, KEYS, at).drop("commit_version", "committed_at") for at in (since, None))
     newest = feed.select(F.max("commit_version")).scalar()
-    return snapshot_diff(before, after, KEYS).withColumn("commit_version", newest)
+    return changes_since(feed, KEYS, since).withColumn("commit_version", newest)
 
 
 def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
