@@ -20,8 +20,10 @@ from pitlake.plans.catalog import folder_queries
 from pitlake.plans.customers.history import BookmarkedHistory
 from pitlake.plans.customers.sales import snapshot_tables
 from pitlake.plans.knowledge import answers
+from pitlake.plans.knowledge.conversations import reply_to_conversations
 from pitlake.plans.knowledge.evaluation import evaluate
 from pitlake.plans.knowledge.refresh import open_retriever, refresh_knowledge_base
+from pitlake.plans.knowledge.retrieval import rejected_questions
 from pitlake.plans.maintenance.layout import TARGET_FILE_BYTES, cluster, compact_tables
 from pitlake.plans.maintenance.profiling import require_healthy
 from pitlake.plans.maintenance.volumes import require_steady
@@ -54,7 +56,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a folder of Parquet tables."""
     query = folder_queries()[args.query]
-    offered = {"output": args.lake, "now": args.now}
+    offered = {"output": args.lake, "now": _clock(args)}
     options = {name: value for name, value in offered.items() if value and name in inspect.signature(query).parameters}
     _deliver(query(spark, args.data, **options), args)
 
@@ -63,7 +65,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest new files and result messages, rebuild silver and gold, and run the quality gate."""
     messages = KafkaTopics(args.kafka, ["results"]) if args.kafka else MessageFolder(args.messages)
     lake = Lakehouse(spark, args.lake)
-    report = refresh_lakehouse(args.landing, messages, lake, _clock(args), enforce_constraints=args.enforce).report
+    options = {"enforce_constraints": args.enforce, "publish": args.publish}
+    report = refresh_lakehouse(args.landing, messages, lake, _clock(args), **options).report
     gate_verdicts(report).show()
     require_pass(report)
 
@@ -86,7 +89,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lakehouse(spark, args.lake)
     for layer in args.layers:
         for name in lake.layer(layer):
-            lake.publish(f"{layer}.{name}")
+            lake.view(f"{layer}.{name}")
     if args.roles:
         publish_secured_views(lake.read, spark.read.parquet(args.roles), args.user)
     _deliver(spark.sql(args.statement), args)
@@ -121,17 +124,28 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh_knowledge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Ingest new article documents, update their chunks and sync the embedding index."""
+    """Ingest new article documents, update their chunks and sync both indexes."""
     log.info("%s", refresh_knowledge_base(args.landing, Lakehouse(spark, args.lake), _embedder(args), _clock(args)))
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a table of questions, or of conversations, from a refreshed knowledge base."""
     lake, rows = Lakehouse(spark, args.lake), spark.read.parquet(args.questions or args.conversations)
-    questions = rows if args.questions else answers.open_questions(rows)
     retriever, user = open_retriever(lake, _embedder(args)), spark.sparkContext.sparkUser()
-    logged = answers.ask(questions, retriever, _chat(args), lake.table(answers.REQUEST_LOG), user, _clock(args))
-    _deliver(logged.select("question_id", "question", "display_text"), args)
+    assistant = (retriever, _chat(args), lake.table(answers.REQUEST_LOG), user, _clock(args))
+    if args.questions:
+        _deliver(answers.ask(rows, *assistant).select("question_id", "question", "display_text"), args)
+    else:
+        _deliver(reply_to_conversations(rows, *assistant), args)
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the best chunks for a table of questions in the stored indexes of a knowledge base."""
+    retriever = open_retriever(Lakehouse(spark, args.lake), _embedder(args))
+    questions = spark.read.parquet(args.questions)
+    if rejected := rejected_questions(questions).count():
+        log.warning("%d questions name an unknown category and get no hits", rejected)
+    _deliver(retriever.hybrid(answers.own_requests(questions)), args)
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -223,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--messages", help="a folder of captured messages, as Parquet")
     source.add_argument("--kafka", help="the bootstrap servers of a broker with the topic 'results'")
     refresh.add_argument("--enforce", action="store_true", help="refuse a gold table that breaks its constraints")
+    refresh.add_argument("--publish", action="store_true", help="register the tables in Spark's catalog")
 
     command("gate", _gate)
     command("volumes", _volumes, has_result=True)
@@ -251,9 +266,13 @@ def _parser() -> argparse.ArgumentParser:
     ask = command("ask", _ask, has_result=True)
     asked = ask.add_mutually_exclusive_group(required=True)
     asked.add_argument("--questions", help="a Parquet table of question_id, question and category")
-    asked.add_argument("--conversations", help="a Parquet table of conv_id, turn, role and text")
+    asked.add_argument("--conversations", help="a Parquet table of chat messages")
     _add_model_options(ask, chat=True)
 
+    search = command("search", _search, has_result=True)
+    search.add_argument("--questions", required=True, help="as for 'ask', optionally with chunk_size and top_k")
+    _add_model_options(search, chat=False)
+
     evaluation = command("evaluate", _evaluate, has_result=True)
     evaluation.add_argument("--questions", required=True, help="a Parquet table of questions and expected answers")
     _add_model_options(evaluation, chat=True)

@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitlake.functions.columns import let
+
 
 def has_direction(vector: Column, dimensions: int) -> Column:
     """Whether a vector has exactly ``dimensions`` finite numbers, not all zero."""
@@ -15,6 +17,12 @@ def has_direction(vector: Column, dimensions: int) -> Column:
     return (F.size(vector) == dimensions) & finite & F.exists(vector, lambda entry: entry != 0)
 
 
+def direction(vector: Column) -> Column:
+    """A vector that ``has_direction``, as doubles and scaled to length 1."""
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, entry: total + entry.cast("double") * entry))
+    return let(length, lambda divisor: F.transform(vector, lambda entry: entry / divisor))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix of doubles."""
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)

@@ -4,9 +4,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlake.functions.columns import quoted
 from pitlake.session import fresh_folder
+from pitlake.sources.catalog import register, sql_text
 from pitlake.sources.filesystem import Folder
-from pitlake.sources.tables import StoredTable
+from pitlake.sources.tables import WHOLE, StoredTable
 from pitlake.streaming.tables import StreamTable
 
 
@@ -46,8 +48,24 @@ class Lakehouse:
         tables = {name: self.find(f"{layer}.{name}") for name in Folder(self.spark, f"{self.root}/{layer}").names()}
         return {name: table for name, table in tables.items() if table.exists()}
 
-    def publish(self, name: str) -> DataFrame:
-        """Offer a table's current rows to SQL as the view ``layer_table``, and return that view."""
+    def view(self, name: str) -> DataFrame:
+        """Offer a table's current rows to this session's SQL as the view ``layer_table``, and return that view."""
         view = re.sub(r"\W", "_", name)
         self.read(name).createOrReplaceTempView(view)
         return self.spark.table(view)
+
+    def publish(self, name: str) -> DataFrame:
+        """Let every session on Spark's catalog read a table's current rows as ``layer.table``, and read them so.
+
+        Publish again after a write. Views over the name follow. A partitioned table shows one more column.
+        """
+        table, (layer, short_name) = self.find(name), name.split(".")
+        schema, catalog_name = table.schema, f"{quoted(layer)}.{quoted(short_name)}"
+        home = sql_text(Folder(self.spark, f"{self.root}/{layer}").address)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)} LOCATION {home}")
+        folders = table.partition_folders()
+        if not folders:
+            folders = {WHOLE: f"{table.path}/empty"}
+            Folder(self.spark, folders[WHOLE]).make()
+        register(self.spark, catalog_name, schema, folders)
+        return self.spark.read.table(catalog_name)

@@ -4,10 +4,10 @@ Each TOML table is named after a data table and lists its checks by name::
 
     [orders]
     unique_id = { kind = "unique", columns = ["order_id"] }
-    price_min = { kind = "at_least", columns = ["price"], limit = 0, severity = "warn" }
+    price_min = { kind = "at_least", columns = ["price"], limit = 0, severity = "warn", message = "free goods" }
 
-A check on several ``columns`` applies to each of them, except ``unique``, where they form one key. Nulls pass every
-kind but ``not_null``.
+A check on several ``columns`` repeats for each of them, except ``unique``, where they form one key, and ``expression``,
+where they only name what it is about. Nulls pass every kind but ``not_null``, and so do keys with a null part.
 """
 
 import tomllib
@@ -50,6 +50,7 @@ class Check:
     limit: float | None = None
     allowed: Sequence[object] = ()
     expression: str | None = None
+    message: str | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
@@ -68,8 +69,8 @@ def parse_checks(text: str) -> dict[str, list[Check]]:
     }
 
 
-def _row_rule(check: Check) -> Column:
-    """Whether a row passes a check that looks at this row alone."""
+def _column_rules(check: Check) -> dict[str, Column]:
+    """Whether a row passes a check that looks at this row alone, by the column or columns that are tested."""
     tests = {
         "not_null": lambda value: value.isNotNull(),
         "at_least": lambda value: value >= check.limit,
@@ -78,15 +79,43 @@ def _row_rule(check: Check) -> Column:
         "longitude": lambda value: value.between(-180, 180),
     }
     if check.kind == "expression":
-        holds = F.expr(check.expression)
+        holds = {", ".join(check.columns): F.expr(check.expression)}
     else:
-        holds = all_of(tests[check.kind](column(name)) for name in check.columns)
-    return F.coalesce(holds, F.lit(True))
+        holds = {name: tests[check.kind](column(name)) for name in check.columns}
+    return {name: F.coalesce(outcome, F.lit(True)) for name, outcome in holds.items()}
+
+
+def _row_rule(check: Check) -> Column:
+    return all_of(_column_rules(check).values())
+
+
+def _message(check: Check, column_name: str) -> str:
+    complaints = {
+        "not_null": "is null",
+        "unique": "is not unique",
+        "at_least": f"is below {check.limit}",
+        "expression": f"fails {check.expression}",
+    }
+    return check.message or f"{column_name} {complaints.get(check.kind, 'is out of range')}".lstrip()
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """List the keys that occur more than once, with their number of ``copies``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
+    """List the keys without a null part that occur more than once, with their number of ``copies``."""
+    complete = rows.where(all_of(column(key).isNotNull() for key in keys))
+    return complete.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
+
+
+def _judged(rows: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, list[tuple[Check, dict[str, Column]]]]:
+    """The rows with what uniqueness checks must know of them, and each check of rows with its ``_column_rules``."""
+    judged, rules = rows, []
+    for n, check in enumerate(checks):
+        if check.kind == "unique":
+            repeats = repeated_keys(rows, check.columns).withColumnRenamed("copies", f"_copies_{n}")
+            judged = attach(judged, measured_side(repeats), check.columns, "left")
+            rules.append((check, {", ".join(check.columns): F.isnull(f"_copies_{n}")}))
+        elif check.kind not in _WHOLE_TABLE_KINDS:
+            rules.append((check, _column_rules(check)))
+    return judged, rules
 
 
 def flag_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -94,15 +123,11 @@ def flag_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
     Every row of a repeated key fails a uniqueness check. Checks of the table as a whole do not apply to rows.
     """
-    flagged = rows
-    rules: dict[str, dict[str, Column]] = {severity: {} for severity in SEVERITIES}
-    for n, check in enumerate(checks):
-        if check.kind == "unique":
-            repeats = repeated_keys(rows, check.columns).withColumnRenamed("copies", f"_copies_{n}")
-            flagged = attach(flagged, measured_side(repeats), check.columns, "left")
-            rules[check.severity][check.name] = F.isnull(f"_copies_{n}")
-        elif check.kind not in _WHOLE_TABLE_KINDS:
-            rules[check.severity][check.name] = _row_rule(check)
+    flagged, judged = _judged(rows, checks)
+    rules = {
+        severity: {check.name: all_of(own.values()) for check, own in judged if check.severity == severity}
+        for severity in SEVERITIES
+    }
     return flagged.select(
         *rows.columns,
         broken_names(rules["error"]).alias("errors"),
@@ -111,6 +136,23 @@ def flag_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def list_failures(rows: DataFrame, checks: Sequence[Check], row_id: str) -> DataFrame:
+    """List ``(row_id, check_name, severity, column_name, message)`` for every row, check and column that fails."""
+    flagged, judged = _judged(rows, checks)
+    names = ("check_name", "severity", "column_name", "message")
+
+    def failure(*values: str) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in zip(names, values, strict=True)))
+
+    failures = [
+        F.when(~holds, failure(check.name, check.severity, tested, _message(check, tested)))
+        for check, own in judged
+        for tested, holds in own.items()
+    ]
+    listed = F.array(*failures).cast(f"array<struct<{', '.join(f'{name}: string' for name in names)}>>")
+    return flagged.select(column(row_id).alias("row_id"), F.inline(F.array_compact(listed)))
+
+
 def _failures(check: Check, rows: DataFrame, tally: Tally) -> Column:
     match check.kind:
         case "unique":

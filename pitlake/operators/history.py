@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.functions.columns import Expression, all_of, as_column, column, is_true, null_of, struct_of
-from pitlake.operators.joins import rows_for_keys
+from pitlake.operators.joins import attach, rows_for_keys
 from pitlake.operators.ranking import latest_per_key
 
 IS_OPEN = "valid_to IS NULL"
@@ -31,6 +31,11 @@ class HistoryRule:
     tie_break: Sequence[str] = ()
     segment_width: int = 256
 
+    @property
+    def opened_at(self) -> str:
+        """The column of the history that holds the sequence value at which a version was opened."""
+        return "valid_from" if self.sequence == self.valid_at else self.sequence
+
 
 def _states(observations: DataFrame, rule: HistoryRule) -> DataFrame:
     """Reduce each observation to its ``_state``: the tracked values, or null for a delete."""
@@ -49,8 +54,9 @@ def current_values(observations: DataFrame, rule: HistoryRule) -> DataFrame:
 def build_history(observations: DataFrame, rule: HistoryRule) -> DataFrame:
     """Build the complete history from observations in any order: a version ends where the next change begins.
 
-    No task sees a whole key. Its observations are cut into segments of ``segment_width`` versions or seconds, which
-    are collapsed independently; only the first and last change of each segment then meet to mend the seams.
+    A key's observations are cut into segments of ``segment_width`` versions or seconds, which are collapsed
+    independently. Only the first and last change of each segment then meet to mend the seams, so what one task sees of
+    a key is bounded by the time that has passed, not by the key's number of rows.
     """
     points = latest_per_key(_states(observations, rule), [*rule.keys, rule.sequence], [*rule.tie_break, "_state"])
     versions = _mend_seams(_collapse_segments(points, rule), rule).where("_state IS NOT NULL")
@@ -58,6 +64,27 @@ def build_history(observations: DataFrame, rule: HistoryRule) -> DataFrame:
     return versions.select(*rule.keys, "_state.*", *opened_by, "valid_from", "valid_to")
 
 
+def restart_points(history: DataFrame, batch: DataFrame, rule: HistoryRule) -> DataFrame:
+    """For each key of a batch of new observations: ``_since`` when they begin, and the ``_restart`` of its history.
+
+    That is the opening of the last version before them, whose end they may move. Earlier versions cannot change.
+    """
+    earliest = batch.groupBy(*rule.keys).agg(F.min(rule.sequence).alias("_since"))
+    opened = history.select(*rule.keys, column(rule.opened_at).alias("_opened"))
+    earlier = attach(earliest, opened, rule.keys, "left", F.col("_opened") < F.col("_since"))
+    return earlier.groupBy(*rule.keys, "_since").agg(F.coalesce(F.max("_opened"), "_since").alias("_restart"))
+
+
+def observations_from(observations: DataFrame, restarts: DataFrame, rule: HistoryRule) -> DataFrame:
+    """The stored observations that shape the history from its ``restart_points`` on.
+
+    Between a restart and the new observations nothing opened a version, so only deletes matter there.
+    """
+    at, restart = column(rule.sequence), F.col("_restart")
+    matters = (at >= F.col("_since")) | (at == restart) | (at > restart) & F.expr(rule.deleted or "false")
+    return attach(observations, restarts, rule.keys, "left_semi", matters)
+
+
 def _collapse_segments(points: DataFrame, rule: HistoryRule) -> DataFrame:
     """Keep each segment's ``_first`` point and those that change the state, with the time of the ``_next`` one."""
     segment = Window.partitionBy(*rule.keys, "_segment").orderBy(rule.sequence)

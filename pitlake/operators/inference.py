@@ -1,6 +1,5 @@
 """Calling models from tasks, in Arrow batches. Only the columns that a model reads leave the JVM."""
 
-import logging
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,12 +7,16 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pitlake.functions.vectors import to_lists
 from pitlake.models.interfaces import ChatModel, EmbeddingModel, Judge, Verdicts
+from pitlake.session import materialize
+
+# A job fails if more than this share of its calls does. Fewer failures are recorded, each in its row.
+MAX_FAILED_SHARE = 0.5
 
 _REPLY = pa.struct(
     {"answer": pa.string(), "prompt_tokens": pa.int32(), "completion_tokens": pa.int32(), "latency_ms": pa.float64()}
@@ -21,6 +24,10 @@ _REPLY = pa.struct(
 _VERDICTS = pa.struct(dict.fromkeys(Verdicts._fields, pa.bool_()))
 
 
+class ModelUnavailableError(RuntimeError):
+    """Most calls of a job failed, so its result would be worthless."""
+
+
 def with_embedding(rows: DataFrame, text: str, model: EmbeddingModel) -> DataFrame:
     """Add the ``embedding`` of a text column; null counts as empty text."""
 
@@ -34,32 +41,40 @@ def with_embedding(rows: DataFrame, text: str, model: EmbeddingModel) -> DataFra
 def _with_calls(
     rows: DataFrame, call: Callable[..., Any], inputs: list[str], result: pa.StructType, calls_per_task: int
 ) -> DataFrame:
-    """Add the fields of ``call``'s result per row. A request that fails by itself leaves them null."""
+    """Make the calls now, and add the fields of their results. A failed call leaves them null and gives an ``error``.
 
-    def attempt(*arguments: str | None) -> Any:
+    ``call`` returns None where it has nothing to ask.
+    """
+    outcome = pa.struct({"result": result, "error": pa.string()})
+
+    def attempt(*arguments: str | None) -> tuple[Any, str | None]:
         try:
-            return call(*arguments)
+            return call(*arguments), None
         except OSError as error:
-            logging.getLogger("pitlake").warning("A model request failed: %r", error)
-            return None
+            return None, repr(error)
 
-    @F.arrow_udf(from_arrow_type(result))
+    @F.arrow_udf(from_arrow_type(outcome))
     def call_all(*columns: pa.Array) -> pa.Array:
         with ThreadPoolExecutor(calls_per_task) as pool:
-            return pa.array(pool.map(attempt, *(column.to_pylist() for column in columns)), result)
+            return pa.array(pool.map(attempt, *(column.to_pylist() for column in columns)), outcome)
 
     # Calls take time whatever their size, so even a small table is spread over all cores.
     spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     # The optimizer never repeats a nondeterministic call to serve a filter or a second field.
-    called = spread.withColumn("_result", call_all.asNondeterministic()(*inputs))
-    return called.select(*rows.columns, "_result.*")
+    called, counted = spread.withColumn("_call", call_all.asNondeterministic()(*inputs)), Observation()
+    measures = {"served": F.count("_call.result"), "failed": F.count("_call.error"), "error": F.max("_call.error")}
+    called = materialize(called.observe(counted, *(measure.alias(name) for name, measure in measures.items())))
+    served, failed, error = (counted.get.get(name, 0) for name in measures)
+    if failed > MAX_FAILED_SHARE * (served + failed):
+        raise ModelUnavailableError(f"{failed} of {served + failed} model calls failed, such as with {error}")
+    return called.select(*rows.columns, "_call.result.*", "_call.error")
 
 
 def with_replies(requests: DataFrame, model: ChatModel, max_tokens: int, calls_per_task: int = 4) -> DataFrame:
     """Send each row's ``instructions`` and ``prompt`` to the model; a null prompt is not sent.
 
-    Adds ``answer``, ``prompt_tokens``, ``completion_tokens`` and ``latency_ms``. Every action on the result calls the
-    model again, so store it before using it.
+    Adds ``answer``, ``prompt_tokens``, ``completion_tokens``, ``latency_ms`` and the ``error`` of a failed call. Raises
+    ``ModelUnavailableError`` if most calls fail.
     """
 
     def ask(instructions: str, prompt: str | None) -> tuple | None:

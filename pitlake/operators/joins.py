@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.columns import all_of, column
 from pitlake.operators.frames import as_rows, stacked
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a per-key ``lookup``. Null keys match each other, as they do in ``groupBy``.
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+) -> DataFrame:
+    """Join ``rows`` to a per-key ``lookup``, ``where`` a further condition holds. Null keys match, as in ``groupBy``.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a lookup just
     aggregated on the join key does not. Null-safe equality hashes differently, so it gives the small side a shuffle
@@ -18,7 +20,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     """
     renamed = {key: f"_key_{n}" for n, key in enumerate(keys)}
     same_key = all_of(F.equal_null(column(key), name) for key, name in renamed.items())
-    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    matches = same_key if where is None else same_key & where
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def rows_for_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

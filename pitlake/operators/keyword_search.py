@@ -14,28 +14,40 @@ from pitlake.session import materialize
 K1 = 1.2
 B = 0.75
 # Every document is given this term once, so its posting list counts the documents and holds their lengths.
-_EVERY_DOCUMENT = ""
+EVERY_DOCUMENT = ""
+# Up to this many asked terms are handed to the scan, which then skips the stored postings of all others.
+_PUSHED_TERMS = 10_000
 
 
-def keyword_hits(queries: DataFrame, documents: DataFrame, search: Search, collection: str) -> DataFrame:
-    """Rank the documents that share a term with each query. Both tables have a ``text`` column.
+def postings_of(documents: DataFrame) -> DataFrame:
+    """Replace each document by one row per ``term`` of its ``text``, with that ``frequency`` and the text's ``length``.
+
+    The other columns must tell documents apart. Stored in the order of ``term``, this is the index to search.
+    """
+    split = documents.withColumn("_terms", F.coalesce(terms(F.col("text")), F.array()))
+    occurrences = split.withColumn("length", F.size("_terms")).select(
+        *documents.drop("text").columns, "length", F.explode(F.array_append("_terms", EVERY_DOCUMENT)).alias("term")
+    )
+    return occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("frequency"))
+
+
+def keyword_hits(queries: DataFrame, postings: DataFrame, search: Search, collection: str) -> DataFrame:
+    """Rank the documents that share a term with each query's ``text``, from their ``postings_of``.
 
     A query searches the documents with its value in the column ``collection``. Term statistics are taken over that
-    whole collection, whatever the search's other filters.
+    whole collection, whatever the search's other filters. Only the postings of asked terms are used.
     """
     wanted = {name: f"_wanted_{name}" for name in search.filters if name != collection}
     asked = queries.select(
         *dict.fromkeys([*search.query_keys, collection]),
         *(column(name).alias(alias) for name, alias in wanted.items()),
-        F.explode(F.array_union(terms(F.col("text")), F.lit([_EVERY_DOCUMENT]))).alias("term"),
+        F.explode(F.array_union(terms(F.col("text")), F.lit([EVERY_DOCUMENT]))).alias("term"),
     )
-    few_terms = fits_broadcast(asked)
-    vocabulary = asked.select("term").distinct()
-    items = documents.select(search.item_id, collection, *wanted, "text")
-    postings = materialize(_postings(items, F.broadcast(vocabulary) if few_terms else vocabulary))
+    postings = postings.select(search.item_id, collection, *wanted, "length", "term", "frequency")
+    postings = materialize(_of_terms(postings, asked.select("term").distinct()))
     weights = attach(asked, _term_statistics(postings, collection), [collection, "term"])
 
-    if few_terms:
+    if fits_broadcast(asked):
         # With a document's postings in one task, scores are summed and cut to k before anything is shuffled.
         tasks = max(postings.rdd.getNumPartitions(), postings.sparkSession.sparkContext.defaultParallelism)
         postings, weights = postings.repartition(tasks, search.item_id), F.broadcast(weights)
@@ -46,19 +58,18 @@ def keyword_hits(queries: DataFrame, documents: DataFrame, search: Search, colle
     return best_hits(shared_terms.groupBy(search.item_id, *search.query_keys).agg(score.alias("score")), search)
 
 
-def _postings(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Count the occurrences of the asked terms in each document. Other terms never leave the task."""
-    split = items.withColumn("_terms", F.coalesce(terms(F.col("text")), F.array()))
-    occurrences = split.withColumn("length", F.size("_terms")).select(
-        *items.drop("text").columns, "length", F.explode(F.array_append("_terms", _EVERY_DOCUMENT)).alias("term")
-    )
-    wanted = attach(occurrences, vocabulary, ["term"], "left_semi")
-    return wanted.groupBy(*wanted.columns).agg(F.count("*").alias("frequency"))
+def _of_terms(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The postings of the given terms. Of postings that are not stored, the others never leave their task."""
+    listed = vocabulary.limit(_PUSHED_TERMS + 1).toArrow()["term"].to_pylist()
+    if len(listed) > _PUSHED_TERMS:
+        return attach(postings, vocabulary, ["term"], "left_semi")
+    # Terms consist of letters and digits, so they need no escaping.
+    return postings.where(f"term IN ('{"', '".join(listed)}')")
 
 
 def _term_statistics(postings: DataFrame, collection: str) -> DataFrame:
     """Give each term of a collection its ``rarity``, and the ``mean_length`` of the collection's documents."""
-    is_real = F.col("term") != _EVERY_DOCUMENT
+    is_real = F.col("term") != EVERY_DOCUMENT
     sizes = postings.where(~is_real).groupBy(collection)
     counted = attach(
         postings.where(is_real).groupBy(collection, "term").agg(F.count("*").alias("holders")),

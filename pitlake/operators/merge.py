@@ -1,14 +1,16 @@
-"""Merge rules. They compare incoming rows with a target and label each with what should happen to it."""
+"""Merges as DataFrame operations: each compares incoming rows with a target and returns what should become of it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlake.functions.columns import column, is_true, struct_of
+from pitlake.functions.columns import column, is_true, quoted, struct_of
 from pitlake.functions.json import row_hash
-from pitlake.operators.joins import rows_for_keys
+from pitlake.operators.broadcasts import broadcast_within, total_bytes
+from pitlake.operators.joins import attach, rows_for_keys
 from pitlake.operators.ranking import latest_per_key
 
 ACTIONS = ("inserted", "updated", "unchanged", "stale")
@@ -20,9 +22,34 @@ def action_counts() -> list[Column]:
     return [F.count_if(F.col("action") == action).alias(action) for action in ACTIONS]
 
 
+class AmbiguousMergeError(ValueError):
+    """A merge was given two rows for one key."""
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the target with matched rows replaced and new ones added. Null keys never match."""
-    return target.join(source, list(keys), "left_anti").select(*target.columns).unionByName(source)
+    """Return the target with matched rows replaced and new ones added. Keys with a null part never match.
+
+    Raises ``AmbiguousMergeError`` if the source, which is read several times, has two rows for one key.
+    """
+    incoming = source.select(*map(quoted, keys)).dropna()
+    copies = incoming.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_copies"))
+    a_repeated_key = F.max(F.when(F.col("_copies") > 1, F.to_json(struct_of(keys))))
+    [[size, repeated]] = copies.select(total_bytes(incoming.schema), a_repeated_key).collect()
+    if repeated:
+        raise AmbiguousMergeError(f"The source has several rows for {repeated}")
+    unmatched = target.join(broadcast_within(incoming, size), list(keys), "left_anti")
+    return unmatched.select(*map(quoted, target.columns)).unionByName(source)
+
+
+def sync_scope(
+    target: DataFrame, source: DataFrame, scope: DataFrame, keys: Sequence[str], where: Column | None = None
+) -> DataFrame:
+    """Return the target with exactly the ``source`` rows within a scope: others there are deleted, all outside stay.
+
+    A row is within the scope if a ``scope`` row equals it in ``keys``, null like null, and ``where`` holds for the two.
+    So a parent in the scope that has no source rows loses all its children.
+    """
+    return attach(target, scope, keys, "left_anti", where).unionByName(source)
 
 
 @dataclass(frozen=True)
@@ -53,25 +80,37 @@ class NewerWins:
     def replay(self, rows: DataFrame, batch: str) -> DataFrame:
         """Tell what merging ``rows`` into an empty table would do, one ``batch`` value after the other.
 
-        Returns one row per key and batch, with its ``action`` and number of ``copies``. All batches are judged in one
-        pass: a key's trail holds one entry per batch, however often the key was sent.
+        Returns one row per key and batch, with its ``action`` and number of ``copies``. Re-sends are collapsed before
+        the shuffle. One sorted pass then judges all batches, remembering only the stored version of the current key.
         """
         newest = F.max(self._version(struct_of(self.content))).alias("version")
         sent = rows.groupBy(*self.keys, batch).agg(F.count("*").alias("copies"), newest)
-        trails = sent.groupBy(*self.keys).agg(
-            F.sort_array(F.collect_list(struct_of([batch, "copies", "version"]))).alias("trail")
+        labels = [*self.keys, batch, "copies"]
+        in_order = sent.select(
+            *labels,
+            (F.row_number().over(Window.partitionBy(*self.keys).orderBy(batch)) == 1).alias("_is_new"),
+            F.col("version.sequence").alias("_sequence"),
+            F.unhex(F.sha2(F.to_json("version.content"), 256)).alias("_content"),
         )
 
-        def merge_next(state: Column, incoming: Column) -> Column:
-            action = self._action(state["stored"], incoming)
-            stored = F.when(action == "updated", incoming).otherwise(state["stored"])
-            return F.struct(stored.alias("stored"), F.array_append(state["actions"], action).alias("actions"))
-
-        versions = F.col("trail.version")
-        inserted = F.struct(versions[0].alias("stored"), F.array(F.lit("inserted")).alias("actions"))
-        actions = F.aggregate(F.slice(versions, 2, F.size(versions)), inserted, merge_next)["actions"]
-        steps = F.arrays_zip(column("trail", batch), "trail.copies", actions)
-        return trails.select(*self.keys, F.inline(steps).alias(batch, "copies", "action"))
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            stored_at = stored_content = None
+            for some in batches:
+                actions, times = [], some["_sequence"]
+                times = times.cast(pa.int64()) if pa.types.is_timestamp(times.type) else times
+                columns = (values.to_pylist() for values in (some["_is_new"], times, some["_content"]))
+                for is_new, sent_at, content in zip(*columns, strict=True):
+                    if is_new:
+                        actions.append("inserted")
+                    elif None in (sent_at, stored_at) or sent_at <= stored_at:
+                        actions.append("stale")
+                    else:
+                        actions.append("updated" if self.advance_sequence or content != stored_content else "unchanged")
+                    if actions[-1] in WRITING_ACTIONS:
+                        stored_at, stored_content = sent_at, content
+                yield some.select(labels).append_column("action", pa.array(actions, pa.string()))
+
+        return in_order.mapInArrow(judge, in_order.select(*labels).schema.add("action", "string"))
 
     def _version(self, content: Column) -> Column:
         return F.struct(column(self.sequence).alias("sequence"), content.alias("content"))

@@ -72,8 +72,11 @@ def duplicate_stats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def volume_change(log: DataFrame, alert_below: float = VOLUME_ALERT_PERCENT) -> DataFrame:
-    """Compare each table's last two entries in a log of ``(table_name, row_count, logged_at)``."""
-    last_two = top_per_group(log, ["table_name"], [F.desc("logged_at"), F.desc("row_count")], 2)
+    """Compare each table's last two entries in a log of ``(table_name, row_count, logged_at, append_number)``.
+
+    Entries are in the order of their appends, and within one append in the order of their times.
+    """
+    last_two = top_per_group(log, ["table_name"], [*map(F.desc, ("append_number", "logged_at", "row_count"))], 2)
     counts = last_two.groupBy("table_name").agg(
         F.max(F.when(F.col("place") == 1, F.col("row_count"))).alias("curr_rows"),
         F.max(F.when(F.col("place") == 2, F.col("row_count"))).alias("prev_rows"),

@@ -19,6 +19,7 @@ class Search:
 
     ``filters`` are columns of both tables: an item must equal the query there, unless the query has null. Hits are
     ranked by their score rounded to ``decimals``, then by item id, so the order of additions cannot change a ranking.
+    ``details`` are further columns of the items that a vector search hands on with its hits.
     """
 
     query_keys: Sequence[str]
@@ -26,6 +27,7 @@ class Search:
     k: int
     filters: Sequence[str] = ()
     decimals: int = 6
+    details: Sequence[str] = ()
 
 
 def _rounded_score(search: Search) -> Column:
@@ -37,7 +39,7 @@ def _rounded_score(search: Search) -> Column:
 def best_hits(scored: DataFrame, search: Search) -> DataFrame:
     """Keep each query's best ``(place, item, score)`` rows."""
     best = top_per_group(scored, search.query_keys, [_rounded_score(search).desc(), search.item_id], search.k)
-    return best.select(*search.query_keys, "place", search.item_id, "score")
+    return best.select(*search.query_keys, "place", search.item_id, *search.details, "score")
 
 
 def with_ranked_score(hits: DataFrame, search: Search) -> DataFrame:

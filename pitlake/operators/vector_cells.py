@@ -1,6 +1,6 @@
-"""Cells of similar vectors (an inverted file over k-means centres), and approximate search that visits few of them."""
+"""Cells of similar vectors: k-means centres for an inverted file, and the cells that lie nearest to a query."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,38 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.vectors import to_lists, to_unit_matrix
-from pitlake.operators.broadcasts import measured_side
-from pitlake.operators.joins import rows_for_keys
-from pitlake.operators.ranking import top_per_group
-from pitlake.operators.search import with_ranked_score
-from pitlake.operators.vector_search import VectorSearch, nearest_in_groups
 from pitlake.session import materialize
 
-# The centres travel with every task, which bounds their number.
-MAX_CELLS = 8_192
+# The centres are broadcast, so more numbers than this are refused: 128 MB, or 262,144 cells of 64 dimensions.
+MAX_CENTRE_NUMBERS = 2**24
 # Training ends when a pass moves no more than this share of the vectors to another cell.
 SETTLED_SHARE = 0.04
 MAX_PASSES = 100
-DEFAULT_RECALL = 0.9
-# Below this many vectors in a group, comparing all of them is cheaper than building cells.
-EXACT_SEARCH_ROWS = 8_192
 
 _SEED_VECTORS_PER_CELL = 32
 _MAX_SEED_NUMBERS = 2**23
 _SEED_PASSES = 10
-_CALIBRATION_QUERIES = 512
-_ROWS_PER_PRODUCT = 1_024
+_DISTANCES_AT_ONCE = 2**21
 
 
-def _remoteness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Orders the centres for each unit vector as their distance does."""
-    return np.square(centres).sum(axis=1) - 2 * vectors @ centres.T
+def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
+    """The ``count`` nearest cells of each unit vector, by distances rounded to six decimals and then by number."""
 
+    def nearest(block: np.ndarray) -> np.ndarray:
+        distances = np.sqrt(np.maximum(1 + squares - 2 * block @ centres.T, 0))
+        if count == 1:
+            return distances.round(6).argmin(axis=1, keepdims=True)
+        return (np.rint(distances * 1e6) * len(centres) + np.arange(len(centres))).argpartition(count - 1)[:, :count]
 
-def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """The ``count`` nearest cells of each vector."""
-    blocks = np.array_split(vectors, len(vectors) // _ROWS_PER_PRODUCT + 1)
-    return np.vstack([_remoteness(block, centres).argpartition(count - 1)[:, :count] for block in blocks])
+    squares = np.square(centres).sum(axis=1)
+    return np.vstack([*map(nearest, np.array_split(vectors, len(vectors) * len(centres) // _DISTANCES_AT_ONCE + 1))])
 
 
 def _tally(vectors: np.ndarray, centres: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -52,10 +45,10 @@ def _tally(vectors: np.ndarray, centres: np.ndarray, earlier: np.ndarray) -> np.
 
 def _tally_table(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     """``_tally`` over a whole table. A task sends one total per cell and dimension, however many rows it has."""
-    shape = (len(centres), 2 + centres.shape[1])
+    shape, both = (len(centres), 2 + centres.shape[1]), vectors.sparkSession.sparkContext.broadcast((centres, earlier))
 
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = sum((_tally(to_unit_matrix(b["embedding"]), centres, earlier) for b in batches), np.zeros(shape))
+        totals = sum((_tally(to_unit_matrix(b["embedding"]), *both.value) for b in batches), np.zeros(shape))
         slots = np.flatnonzero(totals)
         yield pa.record_batch({"slot": slots, "amount": totals.flat[slots]})
 
@@ -82,6 +75,8 @@ def _draw_seeds(vectors: DataFrame, cells: int) -> np.ndarray:
     [[distinct, dimensions]] = vectors.select(F.approx_count_distinct(draw), F.max(F.size("embedding"))).collect()
     if not distinct:
         return np.empty((0, 0))
+    if not 0 < cells * dimensions <= MAX_CENTRE_NUMBERS:
+        raise ValueError(f"The number of cells must be from 1 to {MAX_CENTRE_NUMBERS // dimensions}")
     count = max(cells, min(cells * _SEED_VECTORS_PER_CELL, _MAX_SEED_NUMBERS // dimensions))
     front = vectors.where(draw <= 2 * count / distinct).select("embedding").distinct()
     seeds = to_unit_matrix(front.orderBy(draw).limit(count).toArrow()["embedding"])
@@ -96,8 +91,6 @@ def train_cells(vectors: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]
     asked only if there are fewer distinct vectors. Unlike MLlib's k-means, this caches nothing, refills empty cells
     and stops as soon as few vectors move, which is all that an index needs.
     """
-    if not 0 < cells <= MAX_CELLS:
-        raise ValueError(f"The number of cells must be from 1 to {MAX_CELLS}")
     seeds = _draw_seeds(vectors, cells)
     if not len(seeds):
         return seeds, seeds
@@ -110,96 +103,32 @@ def train_cells(vectors: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]
         means = _means(totals, seeds)
         next_totals = _tally_table(vectors, means, centres)
         if totals[:, 0].all() and next_totals[:, 1].sum() <= SETTLED_SHARE * next_totals[:, 0].sum():
-            break
+            return centres, means
         centres, totals = means, next_totals
-    return centres, _means(totals, seeds)
+    raise RuntimeError(f"The {cells} cells did not settle within {MAX_PASSES} passes")
 
 
 def with_cells(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
     """Add each vector's ``cell_id`` and the ``distance`` of its direction from that cell's mean."""
+    shared = vectors.sparkSession.sparkContext.broadcast((centres, means))
 
     @F.arrow_udf("cell_id int, distance double")
     def locate(embeddings: pa.Array) -> pa.Array:
-        directions = to_unit_matrix(embeddings)
-        cells = _nearest_cells(directions, centres)[:, 0].astype(np.int32)
-        distances = np.linalg.norm(directions - means[cells], axis=1)
+        directions, (routes, cell_means) = to_unit_matrix(embeddings), shared.value
+        cells = _nearest_cells(directions, routes)[:, 0].astype(np.int32)
+        distances = np.linalg.norm(directions - cell_means[cells], axis=1)
         return pa.StructArray.from_arrays([cells, distances], ["cell_id", "distance"])
 
     return vectors.withColumn("_cell", locate.asNondeterministic()("embedding")).select(*vectors.columns, "_cell.*")
 
 
-def probes_for_recall(
-    queries: DataFrame,
-    items: DataFrame,
-    centres: np.ndarray,
-    groups: Sequence[str],
-    search: VectorSearch,
-    recall: float,
-) -> int:
-    """Measure on a few queries, searched exactly, how many cells must be visited to find ``recall`` of the hits."""
-    trial = materialize(queries.orderBy(F.xxhash64(*search.query_keys)).limit(_CALIBRATION_QUERIES))
-    hits = nearest_in_groups(trial, items, groups, search).select(*search.query_keys, search.item_id)
-    located = measured_side(hits).join(items.select(search.item_id, "cell_id"), search.item_id).distinct()
-    truth = located.join(trial, list(search.query_keys)).select("embedding", "cell_id").toArrow()
-    if not len(truth):
-        return len(centres)
-    remoteness = _remoteness(to_unit_matrix(truth["embedding"]), centres)
-    needed = (remoteness <= np.take_along_axis(remoteness, np.asarray(truth["cell_id"])[:, None], axis=1)).sum(axis=1)
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def search_cells(
-    queries: DataFrame,
-    items: DataFrame,
-    centres: np.ndarray,
-    groups: Sequence[str],
-    search: VectorSearch,
-    recall: float = DEFAULT_RECALL,
-) -> DataFrame:
-    """Search items that have a ``cell_id``, within each query's group, visiting as few cells as ``recall`` allows.
-
-    A query that finds fewer than k items there is searched exactly, so no list comes back short.
-    """
-    probes = probes_for_recall(queries, items, centres, groups, search, recall)
+def cell_visits(queries: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """Repeat each query for the ``cell_id`` of each of the ``count`` centres nearest to its direction, or of all."""
+    shared, count = queries.sparkSession.sparkContext.broadcast(centres), min(count, len(centres))
 
     @F.arrow_udf("array<int>")
     def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        return to_lists(_nearest_cells(to_unit_matrix(embeddings), centres, probes).astype(np.int32))
+        return to_lists(_nearest_cells(to_unit_matrix(embeddings), shared.value, count).astype(np.int32))
 
     routed = materialize(queries.withColumn("_cells", nearest_cells("embedding")))
-    visits = routed.select(*queries.columns, F.explode("_cells").alias("cell_id"))
-    found = materialize(nearest_in_groups(visits, items, [*groups, "cell_id"], search))
-    served = found.where(F.col("place") == search.k)
-    short = queries.join(served, list(search.query_keys), "left_anti")
-    return rows_for_keys(found, served, search.query_keys).unionByName(nearest_in_groups(short, items, groups, search))
-
-
-def approximate_neighbors(
-    vectors: DataFrame,
-    key: str,
-    scope: str,
-    k: int,
-    recall: float = DEFAULT_RECALL,
-    exact_rows: int = EXACT_SEARCH_ROWS,
-) -> DataFrame:
-    """Find for every vector about its ``k`` nearest others with the same ``scope``, or among all if its scope is null.
-
-    Returns ``(key, place, neighbor_id, score)``, where the score is the pair's true cosine.
-    """
-    search = VectorSearch([key], "neighbor_id", k, decimals=12, skip_own_id=True)
-    queries = vectors.select(key, F.col(scope).alias("_scope"), "embedding")
-    own_scope_and_all = F.explode(F.array_distinct(F.array("_scope", F.lit(None))))
-    offers = queries.select(F.col(key).alias("neighbor_id"), own_scope_and_all.alias("_scope"), "embedding")
-    # Ties go to the lower id, so no more than k + 1 copies of a vector can ever be anybody's neighbours.
-    hashed = rows_for_keys(offers, queries, ["_scope"]).withColumn("_hash", F.xxhash64("embedding"))
-    items = top_per_group(hashed, ["_hash", "_scope", "embedding"], ["neighbor_id"], k + 1)
-    items = materialize(items.drop("_hash", "place"))
-
-    [[largest]] = items.groupBy("_scope").count().select(F.max("count")).collect()
-    if (largest or 0) <= exact_rows:
-        hits = nearest_in_groups(queries, items, ["_scope"], search)
-    else:
-        centres, means = train_cells(items, min(MAX_CELLS, round(largest**0.5 / 4) + 1))
-        located = materialize(with_cells(items, centres, means).drop("distance"))
-        hits = search_cells(queries, located, centres, ["_scope"], search, recall)
-    return with_ranked_score(hits, search)
+    return routed.select(*queries.columns, F.explode("_cells").alias("cell_id"))

@@ -19,6 +19,7 @@ from pitlake.functions.vectors import to_matrix
 from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.frames import stacked
 from pitlake.operators.joins import attach
+from pitlake.operators.ranking import top_per_group
 from pitlake.operators.search import Search, best_hits
 from pitlake.session import materialize
 
@@ -39,7 +40,7 @@ class VectorSearch(Search):
 def nearest(queries: DataFrame, items: DataFrame, search: VectorSearch) -> DataFrame:
     """Search all items. One block of queries is broadcast and the items stay in place; more go by shuffled blocks."""
     queries = queries.select(*dict.fromkeys([*search.query_keys, *search.filters]), "embedding")
-    items = items.select(search.item_id, *search.filters, "embedding")
+    items = items.select(*dict.fromkeys([search.item_id, *search.details, *search.filters]), "embedding")
     block = queries.limit(search.block_rows + 1).toArrow()
     if len(block) > search.block_rows:
         return nearest_in_groups(materialize(queries), materialize(items), [], search)
@@ -84,10 +85,18 @@ def nearest_in_groups(queries: DataFrame, items: DataFrame, groups: Sequence[str
     return best_hits(hits, search)
 
 
+def without_surplus_copies(items: DataFrame, groups: Sequence[str], search: VectorSearch) -> DataFrame:
+    """Ties go to the lower id, so no more than k + 1 copies of a vector in a group can ever be anybody's hits."""
+    copies = ["_hash", *groups, *search.filters, "embedding"]
+    first = top_per_group(items.withColumn("_hash", F.xxhash64("embedding")), copies, [search.item_id], search.k + 1)
+    return first.drop("_hash", "place")
+
+
 def _hit_schema(queries: DataFrame, items: DataFrame, search: Search) -> StructType:
     schema = StructType()
-    for side, name in [*((queries, key) for key in search.query_keys), (items, search.item_id)]:
-        schema.add(name, side.schema[name].dataType)
+    for side, names in ((queries, search.query_keys), (items, [search.item_id, *search.details])):
+        for name in names:
+            schema.add(name, side.schema[name].dataType)
     return schema.add("score", "double")
 
 
@@ -129,5 +138,5 @@ def _best_in_block(queries: pa.Table, items: pa.Table, search: VectorSearch) ->
             found.append(columns)
             scores.append(cosines[rows, columns])
     hits = {key: queries[key].take(np.concatenate(asking)) for key in search.query_keys}
-    hits[search.item_id] = items[search.item_id].take(np.concatenate(found))
+    hits |= {name: items[name].take(np.concatenate(found)) for name in (search.item_id, *search.details)}
     return pa.table({**hits, "score": np.concatenate(scores)})

@@ -6,13 +6,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.columns import any_of, empty_array, null_of
+from pitlake.functions.columns import any_of, empty_array
 from pitlake.functions.text import stripped
 from pitlake.functions.times import instant
 from pitlake.models.interfaces import ChatModel
 from pitlake.operators.inference import with_replies
 from pitlake.plans.knowledge.articles import DEFAULT_CHUNK_SIZE
-from pitlake.plans.knowledge.retrieval import Retriever, has_valid_category, search_requests
+from pitlake.plans.knowledge.retrieval import TOP_K, Retriever, has_valid_category
 from pitlake.sources.tables import StoredTable
 
 # The assistant's two refusals, word for word.
@@ -22,6 +22,7 @@ REFUSALS = (REFUSAL_WITHOUT_CONTEXT, REFUSAL_WITH_CONTEXT)
 MAX_ANSWER_TOKENS = 500
 INDEX_NAME = "chunk_index"
 REQUEST_LOG = "gold.request_log"
+DEFAULT_OPTIONS = {"chunk_size": DEFAULT_CHUNK_SIZE, "top_k": TOP_K}
 COSTS = ("prompt_tokens", "completion_tokens", "latency_ms")
 
 GROUNDED_INSTRUCTIONS = (
@@ -75,8 +76,8 @@ def plain_prompts(questions: DataFrame) -> DataFrame:
 
 
 def grounded_prompts(questions: DataFrame, hits: DataFrame) -> DataFrame:
-    """Put each question after its hits. The prompt is null without hits; rejected questions have no row."""
-    found = questions.where(has_valid_category()).join(_in_place_order(hits, "question_id"), "question_id", "left")
+    """Put each question after its hits. The prompt is null without hits."""
+    found = questions.join(_in_place_order(hits, "question_id"), "question_id", "left")
     return _prompts(
         found,
         True,
@@ -96,7 +97,8 @@ def answer_and_log(
 ) -> DataFrame:
     """Send the prompts to the model, append one record per request to the log, and return these records.
 
-    A question for which nothing was retrieved is refused without a call. Further columns of the prompts are logged too.
+    A question for which nothing was retrieved is refused without a call. A failed call is logged with its ``error``.
+    Further columns of the prompts are logged too.
     """
     run_id, uses_retrieval, is_refused = uuid.uuid4().hex, F.col("use_retrieval"), F.isnull("prompt")
     instructions = F.when(uses_retrieval, GROUNDED_INSTRUCTIONS).otherwise(PLAIN_INSTRUCTIONS)
@@ -111,6 +113,7 @@ def answer_and_log(
         F.when(is_refused, REFUSAL_WITH_CONTEXT).otherwise(stripped(F.col("answer"))).alias("answer"),
         F.lit(model.name).alias("model_name"),
         *(F.when(is_refused, 0).otherwise(F.col(cost)).alias(cost) for cost in COSTS),
+        "error",
         *prompts.drop("category", "chunk_ids", "prompt").columns,
     )
     log.append(records, evolve=True)
@@ -138,12 +141,27 @@ def display_answers(requests: DataFrame, chunks: DataFrame) -> DataFrame:
     return with_sources.select("request_id", F.size("sources").alias("source_count"), _display_text())
 
 
+def own_requests(questions: DataFrame) -> DataFrame:
+    """One search per question, under its own ``chunk_size`` and ``top_k`` where it has these columns filled."""
+    options = (
+        F.coalesce(*([name] if name in questions.columns else []), F.lit(default)).alias(name)
+        for name, default in DEFAULT_OPTIONS.items()
+    )
+    return questions.select("question_id", "category", *options, F.col("question").alias("text"))
+
+
 def ask(
     questions: DataFrame, retriever: Retriever, model: ChatModel, log: StoredTable, user: str, now: datetime
 ) -> DataFrame:
-    """Answer ``(question_id, question, category)`` rows from retrieved chunks, log them and add a ``display_text``."""
-    hits = retriever.hybrid(search_requests(questions, [DEFAULT_CHUNK_SIZE]))
-    return answer_and_log(grounded_prompts(questions, hits), model, log, user, now).select("*", _display_text())
+    """Answer each row of ``question_id``, ``question`` and ``category`` from retrieved chunks, and log it.
+
+    A row may name its own ``chunk_size`` and ``top_k``. Each gets one record, with a ``display_text``. Where the model
+    is not asked, the answer is the refusal and ``refusal_reason`` tells why.
+    """
+    hits = retriever.hybrid(own_requests(questions))
+    reason = F.when(~has_valid_category(), "unknown category").when(F.isnull("prompt"), "nothing retrieved")
+    prompts = grounded_prompts(questions, hits).withColumn("refusal_reason", reason)
+    return answer_and_log(prompts, model, log, user, now).select("*", _display_text())
 
 
 def last_user_messages(turns: DataFrame) -> DataFrame:
@@ -152,9 +170,3 @@ def last_user_messages(turns: DataFrame) -> DataFrame:
     candidate = F.when(F.col("message") != "", F.struct("turn", "message"))
     last = turns.withColumn("message", message).groupBy("conv_id").agg(F.max(candidate).alias("last"))
     return last.select("conv_id", "last.*")
-
-
-def open_questions(turns: DataFrame) -> DataFrame:
-    """Turn conversations into questions for ``ask``, each under its conversation's id."""
-    asking = last_user_messages(turns).where("message IS NOT NULL")
-    return asking.select("conv_id", "message", null_of("string")).toDF("question_id", "question", "category")

@@ -4,13 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitlake.functions.columns import is_true
 from pitlake.lakehouse import Lakehouse
+from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.chunking import split_chunks
-from pitlake.operators.joins import attach, rows_for_keys
+from pitlake.operators.joins import attach
 from pitlake.operators.ranking import latest_per_key
-from pitlake.session import materialize
+from pitlake.sources.layouts import Layout, id_ranges
 from pitlake.sources.tables import Mark, StoredTable
 from pitlake.streaming.drain import for_each_batch
 
@@ -19,11 +21,16 @@ CHUNK_SIZES = {200: 30, 400: 60}
 DEFAULT_CHUNK_SIZE = 400
 CHUNKS = "silver.chunks"
 PAGE_REVISIONS = "silver.page_revisions"
+PAGE_IDS_PER_RANGE = 2**16
 
 IS_FOUND = (
     "page_id IS NOT NULL AND title IS NOT NULL AND url IS NOT NULL AND revision_id IS NOT NULL AND page_text != ''"
 )
 _REVISION_COLUMNS = ("page_id", "revision_id", "fetch_id")
+_CHUNK_SCHEMA = (
+    "chunk_id string, chunk_size int, page_id bigint, title string, category string, section string, chunk_index int,"
+    " chunk_text string, token_count int, url string, revision_id bigint, text_hash string"
+)
 
 
 def _merit() -> Column:
@@ -41,6 +48,11 @@ def curate_fetches(fetches: DataFrame) -> DataFrame:
     return compared.select(*fetches.columns, outcome.alias("outcome"), F.when(found, first).alias("kept_fetch_id"))
 
 
+def kept_fetches(fetches: DataFrame) -> DataFrame:
+    """The fetches that enter the knowledge base."""
+    return curate_fetches(fetches).where("outcome = 'kept'").select(*fetches.columns)
+
+
 def newest_pages(fetches: DataFrame) -> DataFrame:
     """Each page's best fetch."""
     found = fetches.where(IS_FOUND).select(*_REVISION_COLUMNS, "title", "category", "url", "page_text")
@@ -67,25 +79,40 @@ def chunk_pages(pages: DataFrame, chunk_sizes: Mapping[int, int] = CHUNK_SIZES)
     )
 
 
-def update_chunks(fetches: DataFrame, lake: Lakehouse, chunk_sizes: Mapping[int, int] = CHUNK_SIZES) -> StoredTable:
-    """Keep the chunk table in step with a stream of ``fetches``; only pages with a better fetch are chunked again.
+def by_page(*sort_by: str) -> Layout:
+    """The layout of all tables that follow the pages, so that a page's change touches one partition of each."""
+    return id_ranges("page_id", sort_by, PAGE_IDS_PER_RANGE)
 
-    Each page's best fetch so far is kept in a table of its own, because a blank revision leaves no chunk that could
-    keep an older one out. That table also tells the version of the chunk table that a page was ``chunked_in``.
-    """
+
+def _chunk_tables(fetches: DataFrame, lake: Lakehouse) -> tuple[StoredTable, StoredTable]:
     chunks, revisions = lake.table(CHUNKS), lake.table(PAGE_REVISIONS)
+    chunks.create(StructType.fromDDL(_CHUNK_SCHEMA), by_page())
+    revisions.create(fetches.select(*_REVISION_COLUMNS).schema.add("chunked_in", "long"), by_page())
+    return chunks, revisions
+
+
+def merge_fetches(
+    fetches: DataFrame, lake: Lakehouse, mark: Mark | None = None, chunk_sizes: Mapping[int, int] = CHUNK_SIZES
+) -> None:
+    """Bring the chunks of the fetched pages up to date. Ids decide which pages improve, and only their text is used.
 
-    def update(batch: DataFrame, mark: Mark) -> None:
-        known = rows_for_keys(revisions.read(), batch, ["page_id"]).select("page_id", _merit().alias("_known"))
-        compared = newest_pages(batch).join(known, "page_id", "left")
-        improved = materialize(compared.where(F.isnull("_known") | (_merit() > F.col("_known"))).drop("_known"))
-        # Chunks go first: after a stop between the writes, the replay still finds these pages improved.
-        chunks.upsert(chunk_pages(improved, chunk_sizes), ["page_id"], mark, scope=improved)
-        chunked_in = F.lit(chunks.version.number).alias("chunked_in")
-        revisions.upsert(improved.select(*_REVISION_COLUMNS, chunked_in), ["page_id"], mark)
-
-    revisions.create(fetches.select(*_REVISION_COLUMNS).schema.add("chunked_in", "long"))
-    for_each_batch(fetches, chunks.checkpoint, update)
-    if not chunks.exists():
-        chunks.create(chunk_pages(fetches, chunk_sizes).schema)
-    return chunks
+    Each page's best fetch so far is kept in a table of its own, because a blank revision leaves no chunk that could
+    keep an older one out. That table also tells the write of the chunk table that a page was ``chunked_in``.
+    """
+    chunks, revisions = _chunk_tables(fetches, lake)
+    offered = fetches.where(IS_FOUND).select(*_REVISION_COLUMNS)
+    known = revisions.read_near(offered).select("page_id", _merit().alias("_known"))
+    compared = latest_per_key(offered, ["page_id"], [_merit()]).join(known, "page_id", "left")
+    improved = measured_side(compared.where(F.isnull("_known") | (_merit() > F.col("_known"))).drop("_known"))
+    if improved.isEmpty():
+        return
+    pages = newest_pages(fetches.join(improved, list(_REVISION_COLUMNS), "left_semi"))
+    # Chunks go first: after a stop between the writes, the replay still finds these pages improved.
+    chunks.sync_scope(chunk_pages(pages, chunk_sizes), improved.select("page_id"), ["page_id"], mark)
+    revisions.upsert(improved.withColumn("chunked_in", F.lit(chunks.pointer.number)), ["page_id"], mark)
+
+
+def update_chunks(fetches: DataFrame, lake: Lakehouse, chunk_sizes: Mapping[int, int] = CHUNK_SIZES) -> None:
+    """Keep the chunk table in step with a stream of ``fetches``, by ``merge_fetches``."""
+    chunks, _ = _chunk_tables(fetches, lake)
+    for_each_batch(fetches, chunks.checkpoint, lambda batch, mark: merge_fetches(batch, lake, mark, chunk_sizes))

@@ -35,7 +35,7 @@ VERDICTS = "gold.verdicts"
 
 def unfiltered_hits(questions: DataFrame, retriever: Retriever) -> DataFrame:
     """Five hits per question and chunk size, whatever the question's category."""
-    return retriever.hybrid(search_requests(questions, CHUNK_SIZES, use_category=False), k=5)
+    return retriever.hybrid(search_requests(questions, CHUNK_SIZES, 5, use_category=False))
 
 
 def hit_rates(questions: DataFrame, hits: DataFrame) -> DataFrame:
@@ -91,7 +91,8 @@ def judge_requests(log: DataFrame, questions: DataFrame, chunks: DataFrame, judg
     cited = with_cited_chunks(requests, passages)
     labels = ["request_id", "eval_config", "question_id"]
     cases = cited.select(*labels, "question", "expected_answer", "answer", context_text(F.col("hits")).alias("context"))
-    return with_verdicts(cases, judge).select(*labels, *Verdicts._fields, F.lit(judge.name).alias("judge_name"))
+    marked = with_verdicts(cases, judge)
+    return marked.select(*labels, *Verdicts._fields, F.lit(judge.name).alias("judge_name"), "error")
 
 
 def evaluate(

@@ -1,27 +1,25 @@
-"""Stored embeddings: the chunk index that follows the chunk table, and an index of vectors grouped in cells."""
+"""The indexes that follow the chunk table: each chunk's embedding, and the postings of its terms."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.columns import is_true, struct_of
-from pitlake.functions.vectors import to_lists, to_matrix
-from pitlake.lakehouse import Lakehouse
 from pitlake.models.interfaces import EmbeddingModel
 from pitlake.operators.broadcasts import broadcast_within, measured_side, total_bytes
 from pitlake.operators.inference import with_embedding
+from pitlake.operators.keyword_search import EVERY_DOCUMENT, postings_of
 from pitlake.operators.rules import QualityError
-from pitlake.operators.vector_cells import DEFAULT_RECALL, search_cells, train_cells, with_cells
-from pitlake.operators.vector_search import VectorSearch, nearest
+from pitlake.plans.knowledge.articles import by_page
 from pitlake.session import materialize, run_together
 from pitlake.sources.tables import Mark, StoredTable
 
 # What the index keeps of a chunk, so that a search can filter without the chunk table.
 INDEXED_COLUMNS = ("page_id", "chunk_size", "category", "revision_id")
 _ENTRY_COLUMNS = (*INDEXED_COLUMNS, "text_hash", "model_name")
+_CHUNK_KEYS = ["page_id", "chunk_id"]
 
 
 @dataclass(frozen=True)
@@ -35,15 +33,20 @@ class IndexSync:
     embedded: int
 
 
-def _differences(chunks: DataFrame, stored: DataFrame) -> DataFrame:
+def _differences(chunks: DataFrame, stored: DataFrame, compared: Sequence[str], pages: DataFrame | None) -> DataFrame:
+    """The chunks of ``pages``, by default of all, that are ``wanted`` otherwise than they are ``held``."""
+    entry = struct_of(name for name in compared if name not in _CHUNK_KEYS)
+    wanted, held = (side if pages is None else side.join(pages, "page_id", "left_semi") for side in (chunks, stored))
+    wanted, held = wanted.select(*_CHUNK_KEYS, entry.alias("wanted")), held.select(*_CHUNK_KEYS, entry.alias("held"))
+    return wanted.join(held, _CHUNK_KEYS, "full").where("NOT (wanted <=> held)")
+
+
+def _entry_changes(chunks: DataFrame, stored: DataFrame, pages: DataFrame | None) -> DataFrame:
     """The index entries that must be ``inserted``, ``updated`` or ``deleted``, and which must be ``embedded``."""
-    entry = struct_of(_ENTRY_COLUMNS)
-    wanted, held = chunks.select("chunk_id", entry.alias("wanted")), stored.select("chunk_id", entry.alias("held"))
     is_wanted, is_held = F.isnotnull("wanted"), F.isnotnull("held")
     same_vector = is_true(F.expr("wanted.text_hash = held.text_hash AND wanted.model_name = held.model_name"))
-    different = wanted.join(held, "chunk_id", "full").where("NOT (wanted <=> held)")
-    return different.select(
-        "chunk_id",
+    return _differences(chunks, stored, _ENTRY_COLUMNS, pages).select(
+        *_CHUNK_KEYS,
         "wanted.*",
         (~is_held).alias("inserted"),
         (is_held & is_wanted).alias("updated"),
@@ -52,6 +55,11 @@ def _differences(chunks: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def index_model(index: StoredTable) -> str | None:
+    """The name of the model that embedded an index. A sync leaves no row of another, so any row tells."""
+    return next((name for [name] in index.read().select("model_name").take(1)), None)
+
+
 def _embedded(entries: DataFrame, model: EmbeddingModel, number: int) -> DataFrame:
     this_sync = F.lit(number).cast("bigint").alias("embedded_in")
     return with_embedding(entries, "chunk_text", model).select("chunk_id", *_ENTRY_COLUMNS, "embedding", this_sync)
@@ -59,7 +67,7 @@ def _embedded(entries: DataFrame, model: EmbeddingModel, number: int) -> DataFra
 
 def _build(chunks: DataFrame, index: StoredTable, model: EmbeddingModel, mark: Mark | None) -> IndexSync:
     """With nothing to compare with, every chunk is embedded where it lies."""
-    rows = index.replace(_embedded(chunks, model, 1), mark).read().count()
+    rows = index.replace(_embedded(chunks, model, 1), mark, layout=by_page()).read().count()
     return IndexSync(number=1, inserted=rows, updated=0, deleted=0, embedded=rows)
 
 
@@ -67,28 +75,25 @@ def _update(
     chunks: DataFrame, index: StoredTable, model: EmbeddingModel, pages: DataFrame | None, mark: Mark | None
 ) -> IndexSync:
     """Compare ids, hashes and filter columns; texts and vectors are fetched only for what differs."""
-    stored = index.read()
-    compared = [chunks, stored]
-    if pages is not None:
-        outdated = stored.where(F.col("model_name") != model.name)
-        due = measured_side(pages.select("page_id").union(outdated.select("page_id")).distinct())
-        compared = [side.join(due, "page_id", "left_semi") for side in compared]
-    differences = materialize(_differences(*compared))
+    if pages is not None and index_model(index) != model.name:
+        pages = None
+    stored = index.read() if pages is None else index.read_near(pages)
+    differences = materialize(_entry_changes(chunks, stored, pages))
     counters = map(F.count_if, ("inserted", "updated", "deleted", "embedded"))
     [[size, *counts]] = differences.select(total_bytes(differences.schema), *counters).collect()
-    sync = IndexSync(index.version.number + 1, *counts)
+    sync = IndexSync(index.pointer.number + 1, *counts)
 
     def entries(condition: str) -> DataFrame:
         return broadcast_within(differences.where(condition).select("chunk_id", *_ENTRY_COLUMNS), size)
 
     if any(counts):
         texts = entries("embedded").join(chunks.select("chunk_id", "chunk_text"), "chunk_id")
-        # The changed chunks lie in the few files that were written last, so they are spread before the model sees them.
+        # The changed chunks may lie in few files, so they are spread before the model sees them.
         rows = _embedded(texts.hint("rebalance"), model, sync.number)
         if sync.inserted + sync.updated > sync.embedded:
             vectors = stored.select("chunk_id", "embedding", "embedded_in")
             rows = rows.unionByName(entries("updated AND NOT embedded").join(vectors, "chunk_id"))
-        index.upsert(rows, ["chunk_id"], mark, scope=differences.where("deleted"))
+        index.sync_scope(rows, entries("true").select(*_CHUNK_KEYS), _CHUNK_KEYS, mark)
     return sync
 
 
@@ -101,8 +106,8 @@ def sync_index(
 ) -> IndexSync:
     """Make the index hold exactly the chunks, calling the model only for texts that it has not embedded there.
 
-    If the caller knows which ``pages`` changed since the last sync, only these are compared. The chunks are read more
-    than once, so pass a stored or materialized frame.
+    If the caller knows which ``pages`` changed since the last sync, only these are compared. Both frames are read more
+    than once, so pass stored or materialized ones.
     """
     wanted = chunks.withColumn("model_name", F.lit(model.name))
     sync = _update(wanted, index, model, pages, mark) if index.exists() else _build(wanted, index, model, mark)
@@ -112,28 +117,25 @@ def sync_index(
     return sync
 
 
-class CellIndex:
-    """Vectors stored by cell, with the cells' centres, so that a search compares each query with a few cells only."""
-
-    def __init__(self, lake: Lakehouse, name: str) -> None:
-        self.centres = lake.table(f"index.{name}_centres")
-        self.vectors = lake.table(f"index.{name}_vectors")
-
-    def build(self, vectors: DataFrame, cells: int) -> DataFrame:
-        """Replace the index, and return the stored vectors with their ``cell_id`` and ``distance`` from its centre."""
-        routes, means = train_cells(vectors, cells)
-        ids = pa.array(range(len(means)), pa.int32())
-        centres = pa.table({"cell_id": ids, "centre": to_lists(means), "route": to_lists(routes)})
-        self.centres.replace(vectors.sparkSession.createDataFrame(centres).coalesce(1))
-        # Rebalancing keeps a cell's vectors together, but splits a cell that is too large for one task.
-        grouped = with_cells(vectors, routes, means).hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
-        return self.vectors.replace(grouped).read()
-
-    def search(
-        self, queries: DataFrame, search: VectorSearch, groups: Sequence[str] = (), recall: float = DEFAULT_RECALL
-    ) -> DataFrame:
-        """Find about ``recall`` of each query's true nearest vectors, among those that equal it in ``groups``."""
-        routes = self.centres.read().toArrow().sort_by("cell_id")["route"]
-        if not len(routes):
-            return nearest(queries, self.vectors.read(), search)
-        return search_cells(queries, self.vectors.read(), to_matrix(routes), groups, search, recall)
+def sync_postings(
+    chunks: DataFrame, table: StoredTable, pages: DataFrame | None = None, mark: Mark | None = None
+) -> int:
+    """Make the table hold the postings of exactly the chunks, as ``sync_index`` does for their embeddings.
+
+    Only new and changed chunks are split into terms, and their number is returned.
+    """
+
+    def postings(some: DataFrame) -> DataFrame:
+        counted = postings_of(some.select(*_CHUNK_KEYS, *compared, F.col("chunk_text").alias("text")))
+        return counted.withColumn("text_hash", F.when(F.col("term") == EVERY_DOCUMENT, F.col("text_hash")))
+
+    compared = ["chunk_size", "category", "text_hash"]
+    chunks = chunks.withColumn("text_hash", F.xxhash64("text_hash"))
+    table.create(postings(chunks).schema, by_page("term", "chunk_size"))
+    stored = table.read() if pages is None else table.read_near(pages)
+    changed = _differences(chunks, stored.where(F.col("term") == EVERY_DOCUMENT), compared, pages)
+    changed = measured_side(changed.select(*_CHUNK_KEYS, F.isnotnull("wanted").alias("is_wanted")))
+    [[total, wanted]] = changed.select(F.count("*"), F.count_if("is_wanted")).collect()
+    if total:
+        table.sync_scope(postings(chunks.join(changed, _CHUNK_KEYS, "left_semi")), changed, _CHUNK_KEYS, mark)
+    return wanted

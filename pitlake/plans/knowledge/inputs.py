@@ -14,11 +14,15 @@ QUESTION_SCHEMA = (
     "question_id bigint, question string, expected_answer string, expected_title string, category string,"
     " answerable boolean"
 )
+CHAT_SCHEMA = (
+    "message_id bigint, chat_id bigint, role string, content string,"
+    " content_parts array<struct<part_type: string, text: string>>, category string, chunk_size int, top_k int"
+)
 
 
 def fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request for an article."""
-    return ParquetTable(spark, data_dir, "article_fetches", FETCH_SCHEMA).read_spread("page_id")
+    return ParquetTable(spark, data_dir, "article_fetches", FETCH_SCHEMA).read()
 
 
 def questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +40,11 @@ def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetTable(spark, data_dir, "conversations").read()
 
 
+def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per message that was sent to the assistant, with the search options of its request."""
+    return ParquetTable(spark, data_dir, "chat_messages", CHAT_SCHEMA).read()
+
+
 def vectors(spark: SparkSession, data_dir: str, dimensions: int) -> DataFrame:
     """The labelled embeddings that can be compared by direction."""
     return ParquetTable(spark, data_dir, "embeddings").read().where(has_direction(F.col("embedding"), dimensions))

@@ -5,32 +5,45 @@ passes real models, offline stand-ins are used; the ``model_name`` and ``judge_n
 """
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.functions.text import cleaned, tokens_for, word_count
+from pitlake.functions.vectors import direction
 from pitlake.lakehouse import Lakehouse
 from pitlake.models.interfaces import ChatModel, EmbeddingModel, Judge
 from pitlake.models.learned import LearnedEmbedder, fit_term_weights
 from pitlake.models.stand_ins import DigestChat, QuotingChat, TermCountEmbedder, TermOverlapJudge
 from pitlake.operators.chunking import split_sections, split_units
+from pitlake.operators.frames import stacked
 from pitlake.operators.inference import with_embedding
 from pitlake.operators.search import with_ranked_score
-from pitlake.operators.vector_cells import approximate_neighbors
+from pitlake.operators.vector_neighbors import approximate_neighbors
 from pitlake.operators.vector_search import VectorSearch, nearest
 from pitlake.plans import AS_OF
 from pitlake.plans.knowledge import answers, evaluation, inputs
-from pitlake.plans.knowledge.articles import CHUNK_SIZES, DEFAULT_CHUNK_SIZE, chunk_pages, curate_fetches, newest_pages
-from pitlake.plans.knowledge.index import CellIndex, sync_index
-from pitlake.plans.knowledge.refresh import CHUNK_INDEX
-from pitlake.plans.knowledge.retrieval import TOP_K, Retriever, rejected_questions, search_requests
+from pitlake.plans.knowledge.articles import (
+    CHUNK_SIZES,
+    DEFAULT_CHUNK_SIZE,
+    chunk_pages,
+    curate_fetches,
+    kept_fetches,
+    newest_pages,
+)
+from pitlake.plans.knowledge.cell_index import CellIndex
+from pitlake.plans.knowledge.conversations import reply_to_conversations
+from pitlake.plans.knowledge.index import sync_index
+from pitlake.plans.knowledge.refresh import CHUNK_INDEX, add_fetches, open_retriever
+from pitlake.plans.knowledge.retrieval import TOP_K, Retriever, has_valid_category, rejected_questions, search_requests
 from pitlake.session import materialize, run_together
 
 log = logging.getLogger(__name__)
 
 BATCH_USER = "batch"
+REJECTED_QUESTIONS = "quarantine.questions"
 VECTOR_DIMENSIONS = 64
 
 _EMBEDDER = TermCountEmbedder()
@@ -48,18 +61,19 @@ def _retriever(spark: SparkSession, data_dir: str, model: EmbeddingModel, *sizes
     return Retriever.without_index(materialize(_chunks(spark, data_dir, *sizes).drop("text_hash")), model)
 
 
-def _requests(spark: SparkSession, data_dir: str, chunk_size: int) -> DataFrame:
-    return search_requests(inputs.questions(spark, data_dir), [chunk_size])
+def _requests(spark: SparkSession, data_dir: str, chunk_size: int, k: int = TOP_K) -> DataFrame:
+    return search_requests(inputs.questions(spark, data_dir), [chunk_size], k)
 
 
 def _hybrid_hits(spark: SparkSession, data_dir: str, model: EmbeddingModel, k: int, chunk_size: int) -> DataFrame:
-    return _retriever(spark, data_dir, model, chunk_size).hybrid(_requests(spark, data_dir, chunk_size), k)
+    return _retriever(spark, data_dir, model, chunk_size).hybrid(_requests(spark, data_dir, chunk_size, k))
 
 
 def _all_prompts(spark: SparkSession, data_dir: str, model: EmbeddingModel) -> DataFrame:
     questions = inputs.questions(spark, data_dir)
     hits = _hybrid_hits(spark, data_dir, model, TOP_K, DEFAULT_CHUNK_SIZE)
-    return answers.grounded_prompts(questions, hits).unionByName(answers.plain_prompts(questions))
+    grounded = answers.grounded_prompts(questions.where(has_valid_category()), hits)
+    return grounded.unionByName(answers.plain_prompts(questions))
 
 
 def curate_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +105,15 @@ def chunk_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_chunks_with_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: EmbeddingModel = _WIDE_EMBEDDER
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: EmbeddingModel = _WIDE_EMBEDDER,
+    dimensions: int = _WIDE_EMBEDDER.dimensions,
 ) -> DataFrame:
     """Store every chunk's embedding under the caller's model. With the same ``output``, only changes are embedded."""
+    if (given := len(model.embed(["A first text."])[0])) != dimensions:
+        raise ValueError(f"{model.name} gives {given} numbers per text, not {dimensions}")
     index = Lakehouse(spark, output).table(CHUNK_INDEX)
     log.info("%s", sync_index(materialize(_chunks(spark, data_dir, *CHUNK_SIZES)), index, model))
     return index.read().drop("text_hash", "embedded_in")
@@ -128,13 +148,47 @@ def hybrid_retrieve(
     model: EmbeddingModel = _EMBEDDER,
 ) -> DataFrame:
     """Each question's best chunks by keywords and embedding together. Rejected questions are stored apart."""
-    rejected = Lakehouse(spark, output).table("quarantine.questions")
+    rejected = Lakehouse(spark, output).table(REJECTED_QUESTIONS)
     hits, _ = run_together(
         spark,
         lambda: _hybrid_hits(spark, data_dir, model, k, chunk_size),
         lambda: rejected.replace(rejected_questions(inputs.questions(spark, data_dir))),
     )
-    return hits.drop("chunk_size", "chunk_text")
+    return hits.drop("chunk_size", "chunk_text", "revision_id")
+
+
+def search_knowledge_base(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = TOP_K, model: EmbeddingModel = _EMBEDDER
+) -> DataFrame:
+    """Refresh the knowledge base with one fetch run after the other, and search its stored indexes after each."""
+    lake = Lakehouse(spark, output)
+    fetches, questions = inputs.fetches(spark, data_dir), inputs.questions(spark, data_dir)
+    lake.table(REJECTED_QUESTIONS).replace(rejected_questions(questions))
+    requests, found = search_requests(questions, CHUNK_SIZES, k), []
+    for [run] in sorted(fetches.select("fetch_run").distinct().collect()) or [[None]]:
+        log.info("%s", add_fetches(kept_fetches(fetches.where(F.col("fetch_run") == run)), lake, model))
+        found.append(open_retriever(lake, model).hybrid(requests).withColumn("fetch_run", F.lit(run).cast("int")))
+    chunk = ("chunk_id", "score", "revision_id", "title", "category", "section", "chunk_text", "url")
+    return stacked(found).select("fetch_run", "chunk_size", "question_id", "place", *chunk)
+
+
+def answer_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    chat: ChatModel = _DIGEST_CHAT,
+    embedder: EmbeddingModel = _EMBEDDER,
+    user: str = BATCH_USER,
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Answer each conversation's last user message, with sources, from the knowledge base stored at ``output``.
+
+    That knowledge base is first brought up to date with the folder's articles.
+    """
+    lake = Lakehouse(spark, output)
+    log.info("%s", add_fetches(kept_fetches(inputs.fetches(spark, data_dir)), lake, embedder))
+    messages, retriever = inputs.chat_messages(spark, data_dir), open_retriever(lake, embedder)
+    return reply_to_conversations(messages, retriever, chat, lake.table(answers.REQUEST_LOG), user, now)
 
 
 def learn_chunk_embeddings(spark: SparkSession, data_dir: str, output: str | None = None, k: int = TOP_K) -> DataFrame:
@@ -157,11 +211,30 @@ def build_vector_index(
     return index.build(inputs.vectors(spark, data_dir, dimensions), cells).select("vec_id", "cell_id", "distance")
 
 
+def search_vector_index(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = TOP_K,
+    visited_cells: int = 8,
+    dimensions: int = VECTOR_DIMENSIONS,
+) -> DataFrame:
+    """Store the embeddings in about as many cells as a cell has vectors, and search them for each one's neighbours."""
+    lake, vectors = Lakehouse(spark, output), inputs.vectors(spark, data_dir, dimensions).select("vec_id", "embedding")
+    directions = vectors.select(direction(F.col("embedding"))).distinct().count()
+    stored = CellIndex(lake, "embeddings").build(vectors, max(1, math.ceil(math.sqrt(directions))))
+    search = VectorSearch(["query_id", "own_cell"], "vec_id", k, skip_own_id=True)
+    asked = stored.selectExpr("vec_id AS query_id", "cell_id AS own_cell", "embedding")
+    hits = CellIndex(lake, "embeddings").search(asked, search, visited_cells)
+    found = hits.select("query_id", "place", "own_cell", "vec_id", "cell_id", "score")
+    return found.toDF("vec_id", "place", "cell_id", "neighbor_id", "neighbor_cell_id", "score")
+
+
 def approximate_vector_search(
     spark: SparkSession, data_dir: str, k: int = TOP_K, dimensions: int = VECTOR_DIMENSIONS
 ) -> DataFrame:
     """About the nearest neighbours of every embedding among those with its label."""
-    return approximate_neighbors(inputs.vectors(spark, data_dir, dimensions), "vec_id", "label", k)
+    return approximate_neighbors(inputs.vectors(spark, data_dir, dimensions), "vec_id", "label", k, dimensions)
 
 
 def build_prompts(spark: SparkSession, data_dir: str, model: EmbeddingModel = _EMBEDDER) -> DataFrame:
@@ -200,7 +273,7 @@ def generate_model_answers(
     logged = answers.ask(inputs.questions(spark, data_dir), retriever, chat, request_log, user, now)
     refused = answers.is_refusal(F.col("answer")).alias("refused")
     origin = ["retrieved_chunk_ids", "sources", "model_name", "prompt_tokens", "completion_tokens"]
-    return logged.select("question_id", "question", "answer", refused, *origin)
+    return logged.select("question_id", "question", "answer", refused, "refusal_reason", "error", *origin)
 
 
 def judge_model_answers(

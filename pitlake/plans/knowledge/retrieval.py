@@ -11,7 +11,8 @@ from pitlake.functions.columns import null_of
 from pitlake.models.interfaces import EmbeddingModel
 from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.inference import with_embedding
-from pitlake.operators.keyword_search import keyword_hits
+from pitlake.operators.joins import attach
+from pitlake.operators.keyword_search import keyword_hits, postings_of
 from pitlake.operators.search import Search, fuse_rankings
 from pitlake.operators.vector_search import VectorSearch, nearest
 from pitlake.session import run_together
@@ -25,12 +26,15 @@ REQUEST_KEYS = ("question_id", "chunk_size")
 _FILTERS = ("chunk_size", "category")
 
 
-def search_requests(questions: DataFrame, chunk_sizes: Iterable[int], *, use_category: bool = True) -> DataFrame:
-    """One search per question and chunk size, within the question's category if it has one."""
+def search_requests(
+    questions: DataFrame, chunk_sizes: Iterable[int], k: int = TOP_K, *, use_category: bool = True
+) -> DataFrame:
+    """One search for ``k`` hits per question and chunk size, within the question's category if it has one."""
     return questions.select(
         "question_id",
         F.explode(F.lit(list(chunk_sizes))).alias("chunk_size"),
         "category" if use_category else null_of("string").alias("category"),
+        F.lit(k).alias("top_k"),
         F.col("question").alias("text"),
     )
 
@@ -47,36 +51,42 @@ def rejected_questions(questions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Retriever:
-    """Searches ``chunks``, which it reads several times, and their ``index``, embedded by ``model``.
+    """Searches the ``postings`` of chunks and their ``index``, embedded by ``model``. ``chunks`` only give details.
 
-    Every search takes ``search_requests`` and returns ``(question_id, chunk_size, place, chunk_id, score)``.
+    A request is a row of ``question_id``, ``chunk_size``, ``category``, ``top_k`` and ``text``, so each has its own
+    options; ``search_requests`` makes uniform ones. A hit is ``(question_id, chunk_size, place, chunk_id, score)``.
     """
 
     chunks: DataFrame
+    postings: DataFrame
     index: DataFrame
     model: EmbeddingModel
 
     @classmethod
     def without_index(cls, chunks: DataFrame, model: EmbeddingModel) -> Self:
-        """Embed the chunks while searching them."""
-        return cls(chunks, with_embedding(chunks, "chunk_text", model), model)
+        """Split and embed the chunks while searching them, which reads them several times."""
+        documents = chunks.select("chunk_id", *_FILTERS, F.col("chunk_text").alias("text"))
+        return cls(chunks, postings_of(documents), with_embedding(chunks, "chunk_text", model), model)
 
     def by_keywords(self, requests: DataFrame, k: int = TOP_K) -> DataFrame:
         """Rank the chunks that share a term with the question by BM25."""
-        documents = self.chunks.withColumnRenamed("chunk_text", "text")
-        return keyword_hits(requests, documents, Search(REQUEST_KEYS, "chunk_id", k, _FILTERS), "chunk_size")
+        return keyword_hits(requests, self.postings, Search(REQUEST_KEYS, "chunk_id", k, _FILTERS), "chunk_size")
 
     def by_embedding(self, requests: DataFrame, k: int = TOP_K) -> DataFrame:
         """Rank the chunks with a positive cosine similarity to the question."""
         search = VectorSearch(REQUEST_KEYS, "chunk_id", k, _FILTERS, above=0)
         return nearest(with_embedding(requests, "text", self.model), self.index, search)
 
-    def hybrid(self, requests: DataFrame, k: int = TOP_K) -> DataFrame:
-        """Fuse both rankings, and add each hit's title, category, section, url and text."""
-        valid, depth = requests.where(has_valid_category()), max(k, FUSION_DEPTH)
+    def hybrid(self, requests: DataFrame) -> DataFrame:
+        """Fuse both rankings, keep each request's ``top_k`` hits, and add their chunks' labels, text and revision."""
+        valid = requests.where(has_valid_category())
         rankings = run_together(
-            requests.sparkSession, lambda: self.by_keywords(valid, depth), lambda: self.by_embedding(valid, depth)
+            requests.sparkSession,
+            lambda: self.by_keywords(valid, FUSION_DEPTH),
+            lambda: self.by_embedding(valid, FUSION_DEPTH),
         )
-        hits = measured_side(fuse_rankings(rankings, Search(REQUEST_KEYS, "chunk_id", k, decimals=9)))
-        details = ("title", "category", "section", "url", "chunk_text")
+        fused = fuse_rankings(rankings, Search(REQUEST_KEYS, "chunk_id", len(rankings) * FUSION_DEPTH, decimals=9))
+        depths = valid.select(*REQUEST_KEYS, "top_k")
+        hits = measured_side(attach(fused, depths, REQUEST_KEYS, "left_semi", F.col("place") <= F.col("top_k")))
+        details = ("title", "category", "section", "url", "chunk_text", "revision_id")
         return hits.join(self.chunks.select("chunk_id", *details), "chunk_id").select(*hits.columns, *details)

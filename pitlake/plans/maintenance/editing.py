@@ -6,27 +6,39 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from pitlake.functions.times import instant
-from pitlake.operators.edits import Statement
+from pitlake.operators.edits import Insert, Statement
 from pitlake.operators.schema import migrate_columns
 from pitlake.sources.tables import Mark, StoredTable
 
-_EDITOR = "statements"
+_RUN = "statements of "
 
 
-def run_statements(table: StoredTable, feed: StoredTable, statements: Iterable[Statement], now: datetime) -> None:
+def run_statements(
+    table: StoredTable, feed: StoredTable, statements: Iterable[Statement], now: datetime, run_id: str
+) -> None:
     """Apply statements in order, each as the next version, and append their changes to a change feed.
 
-    The feed is written first. If a run stops between the two writes, the next one withdraws the unapplied version.
+    Repeating a run under its ``run_id`` skips the statements that took effect. A run that stopped within a statement
+    must be repeated before another can start. An insert only adds files; other statements rewrite the table.
     """
-    version = table.version.marks.get(_EDITOR, 0)
-    if feed.has(Mark(_EDITOR, version + 1)):
-        feed.replace(feed.read().where(F.col("commit_version") <= version))
-    for statement in statements:
-        version += 1
-        mark, rows = Mark(_EDITOR, version), table.read()
+
+    def applied(stored: StoredTable) -> dict[str, int]:
+        return {writer: count for writer, count in stored.pointer.marks.items() if writer.startswith(_RUN)}
+
+    for writer, _ in applied(feed).items() - applied(table).items():
+        if writer != _RUN + run_id:
+            raise RuntimeError(f"The {writer} stopped halfway; repeat that run first")
+    for number, statement in enumerate(statements, 1):
+        mark = Mark(_RUN + run_id, number)
+        if table.has(mark):
+            continue
+        rows, version = table.read(), sum(applied(table).values()) + 1
         commit = {"commit_version": F.lit(version).cast("bigint"), "committed_at": instant(now)}
-        feed.append(statement.changes(rows).withColumns(commit), None if feed.has(mark) else mark)
-        table.replace(statement.apply(rows), mark)
+        feed.append(statement.changes(rows).withColumns(commit), mark)
+        if isinstance(statement, Insert):
+            table.append(statement.new_rows, mark)
+        else:
+            table.replace(statement.apply(rows), mark, layout=table.layout)
 
 
 def migrate_table(table: StoredTable, renames: Mapping[str, str], drops: Iterable[str]) -> None:

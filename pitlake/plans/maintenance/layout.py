@@ -1,14 +1,17 @@
 """Rewrites that change a table's files and not its rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pitlake.functions.columns import struct_of
 from pitlake.lakehouse import Lakehouse
-from pitlake.session import run_for_each
+from pitlake.operators.broadcasts import measured_side
+from pitlake.operators.joins import attach
+from pitlake.session import tuned
 from pitlake.sources.filesystem import Footprint
 from pitlake.sources.parquet import ParquetTable
 from pitlake.sources.tables import StoredTable
@@ -27,22 +30,30 @@ class Compaction:
 
 
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite a table as files of about ``target_bytes``, folding in its merges. A compact table is left alone."""
-    before = table.footprint()
-    files = max(1, math.ceil(before.bytes / target_bytes))
-    merged = bool(table.version.patches)
-    if merged or before.files > files:
+    """Rewrite the partitions that have more files than ``target_bytes`` each would take. The others are left alone."""
+    rows, before = table.read(), table.footprint()
+
+    def files_for(footprint: Footprint) -> int:
+        return max(1, math.ceil(footprint.bytes / target_bytes))
+
+    scattered = [partition for partition, own in table.footprints().items() if own.files > files_for(own)]
+    if scattered and table.layout:
+        sized = {"advisoryPartitionSizeInBytes": target_bytes, "coalescePartitions.parallelismFirst": "false"}
+        with tuned(table.spark, {f"spark.sql.adaptive.{name}": value for name, value in sized.items()}):
+            table.replace_partitions(scattered, table.read(scattered))
+    elif scattered:
         # Gluing input files together needs no shuffle, but it runs only one task per output file.
-        glue = not merged and files >= table.spark.sparkContext.defaultParallelism
-        table.replace(table.read().coalesce(files) if glue else table.read().repartition(files))
+        files = files_for(before)
+        glue = files >= table.spark.sparkContext.defaultParallelism
+        table.replace(rows.coalesce(files) if glue else rows.repartition(files))
     return Compaction(before, table.footprint())
 
 
 def compact_tables(
     lake: Lakehouse, names: Iterable[str], target_bytes: int = TARGET_FILE_BYTES
 ) -> dict[str, Compaction]:
-    """Compact several tables side by side and report their files and bytes before and after."""
-    return run_for_each(lake.spark, lambda name: compact(lake.table(name), target_bytes), names)
+    """Compact several tables and report their files and bytes before and after."""
+    return {name: compact(lake.table(name), target_bytes) for name in names}
 
 
 def cluster(
@@ -58,10 +69,18 @@ def cluster(
     """
     rows = source.read()
     files = max(MIN_CLUSTERED_FILES, math.ceil(source.footprint().bytes / target_bytes))
-    key, rows_per_file = struct_of(columns), rows.select(F.count("*") / files).scalar()
-    heavy = rows.groupBy(*columns).count().where(F.col("count") > rows_per_file)
-    # Number the heavy keys, and the stretches of other keys between them, in key order.
-    key_run = F.aggregate("_heavy", F.lit(0), lambda n, it: n + (it < key).cast("int") + (it <= key).cast("int"))
-    ranges = rows.repartitionByRange(files, *columns).withColumn("_heavy", heavy.select(F.collect_list(key)).scalar())
-    ordered = ranges.withColumn("key_run", key_run).drop("_heavy").sortWithinPartitions("key_run", *columns)
-    target.replace(ordered, split_by="key_run")
+    heavy = rows.groupBy(*columns).count().where(F.col("count") > rows.select(F.count("*") / files).scalar())
+    numbered = measured_side(heavy.select(*columns, F.monotonically_increasing_id().alias("_heavy")))
+    ranges = attach(rows, numbered, columns, "left").repartitionByRange(files, *columns).sortWithinPartitions(*columns)
+    runs = ranges.withColumn("key_run", F.arrow_udf(_run_numbers, "bigint").asNondeterministic()("_heavy"))
+    target.replace(runs.drop("_heavy").sortWithinPartitions("key_run", *columns), split_by="key_run")
+
+
+def _run_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Number a task's runs of equal values: its heavy keys, and the stretches of other keys between them."""
+    value, run = -1, 0
+    for batch in batches:
+        values = batch.fill_null(-1).to_numpy()
+        runs = run + np.cumsum(np.diff(values, prepend=value) != 0)
+        value, run = values[-1], runs[-1]
+        yield pa.array(runs)

@@ -54,4 +54,4 @@ def migrate_driver_columns(
     if not table.exists():
         table.replace(inputs.raw_entity(spark, data_dir, "drivers").read())
     migrate_table(table, renames, drops)
-    return lake.publish("raw.drivers")
+    return lake.view("raw.drivers")

@@ -11,14 +11,19 @@ from pitlake.operators.rules import QualityError
 from pitlake.sources.tables import StoredTable
 
 
+def _append(log: StoredTable, entries: DataFrame) -> None:
+    """Number each append, because two builds may run under the same clock."""
+    log.append(entries.withColumn("append_number", F.lit(log.pointer.number + 1).cast("bigint")))
+
+
 def log_volume(log: StoredTable, name: str, rows: DataFrame, now: datetime) -> None:
     """Append a table's row count to the log."""
-    log.append(rows.select(F.lit(name), F.count("*"), instant(now)).toDF("table_name", "row_count", "logged_at"))
+    _append(log, rows.select(F.lit(name), F.count("*"), instant(now)).toDF("table_name", "row_count", "logged_at"))
 
 
 def log_and_alert(log: StoredTable, entries: DataFrame, alert_below: float = VOLUME_ALERT_PERCENT) -> DataFrame:
     """Append ``(table_name, row_count, logged_at)`` entries, then compare each table's last two in the stored log."""
-    log.append(entries)
+    _append(log, entries)
     return volume_change(log.read(), alert_below)
 
 

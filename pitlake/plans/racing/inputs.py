@@ -22,7 +22,7 @@ def message_log(spark: SparkSession, data_dir: str) -> ParquetTable:
 
 def messages(spark: SparkSession, data_dir: str, topic: str = "results") -> DataFrame:
     """One topic of the log, with the payload as the text ``raw_json``."""
-    return decode_messages(message_log(spark, data_dir).read_spread("msg_offset").where(F.col("topic") == topic))
+    return decode_messages(message_log(spark, data_dir).read().where(F.col("topic") == topic))
 
 
 def pushed_results(spark: SparkSession, data_dir: str) -> ParquetTable:

@@ -10,16 +10,17 @@ from pitlake.functions.json import json_object
 from pitlake.functions.times import iso_seconds
 from pitlake.lakehouse import Lakehouse
 from pitlake.operators.fields import Field
+from pitlake.operators.frames import local_rows
 from pitlake.operators.merge import NewerWins, action_counts
 from pitlake.operators.ranking import latest_per_key
 from pitlake.operators.tally import Tally
 from pitlake.plans.racing.gold import IS_PODIUM, IS_WIN
 from pitlake.plans.racing.schemas import RESULT_COLUMNS, RESULT_FIELDS
 from pitlake.session import run_together
-from pitlake.sources.tables import StoredTable
 from pitlake.streaming.merges import TotalsRule, merge_if_newer, stream_totals, stream_upsert
 
 MERGED_RESULTS = "silver.pushed_results"
+MERGE_LOG = "monitoring.merge_log"
 RESULT_MERGE = NewerWins(["result_id"], "produced_at", RESULT_COLUMNS[1:])
 TEAM_TOTALS = TotalsRule(
     ["result_id"],
@@ -57,15 +58,22 @@ def merge_metrics(pushed: DataFrame) -> DataFrame:
     return deliveries.agg(F.sum("copies").alias("source_rows"), F.count("*").alias("source_keys"), *action_counts())
 
 
-def prove_idempotent(pushed: DataFrame, bronze: StoredTable, silver: StoredTable, now: datetime) -> DataFrame:
-    """Send the same results twice into empty tables, and measure that bronze doubled while silver did not change."""
+def prove_idempotent(pushed: DataFrame, lake: Lakehouse, now: datetime) -> DataFrame:
+    """Send the same results twice into an empty lakehouse, and measure that bronze doubled while silver did not change.
 
-    def send() -> dict[str, int]:
+    Each merge's number of keys per action is recorded in ``MERGE_LOG``.
+    """
+    bronze, silver = lake.table("bronze.pushed_results"), lake.table(MERGED_RESULTS)
+
+    def send(number: int) -> dict[str, int]:
         jobs = (lambda: merge_if_newer(pushed, silver, RESULT_MERGE, now), lambda: bronze.append(pushed))
-        return run_together(pushed.sparkSession, *jobs)[0]
+        actions = run_together(lake.spark, *jobs)[0]
+        schema = ", ".join(f"{name} bigint" for name in ("merge", *actions))
+        lake.table(MERGE_LOG).append(local_rows(lake.spark, [(number, *actions.values())], schema))
+        return actions
 
-    send()
-    replay = send()
+    send(1)
+    replay = send(2)
     tally = Tally()
     raw, merged = (table.read().groupBy(*RESULT_MERGE.keys).count() for table in (bronze, silver))
     counts = {

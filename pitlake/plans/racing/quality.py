@@ -1,6 +1,7 @@
 """The quality gate of the racing lakehouse. Each suite takes a function that reads a table by name."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 from importlib.resources import files
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pitlake.functions.casts import parsed
 from pitlake.functions.columns import is_true
 from pitlake.functions.times import age_in_days, instant
-from pitlake.operators.checks import Check, check_tables, parse_checks, repeated_keys
+from pitlake.operators.checks import Check, check_tables, list_failures, parse_checks, repeated_keys
 from pitlake.operators.frames import stacked
 from pitlake.operators.history import keys_without_one_current
 from pitlake.operators.joins import orphan_keys
@@ -21,7 +22,7 @@ from pitlake.plans.racing import silver
 from pitlake.plans.racing.gold import AGGREGATE_KEYS, DIMENSION_ENTITIES, IS_CURRENT, IS_WIN
 from pitlake.plans.racing.schemas import ENTITIES, ENTITY_IDS, RESULT_IDS
 from pitlake.plans.racing.tables import Reader
-from pitlake.session import materialize, run_together
+from pitlake.session import materialize, run_for_each, run_together
 from pitlake.sources.tables import StoredTable
 
 MAX_INPUT_AGE_DAYS = 14
@@ -74,6 +75,26 @@ def table_report(read: Reader) -> DataFrame:
     return check_tables(lambda table: read(f"gold.{table}"), gold_checks())
 
 
+def failure_list(read: Reader) -> DataFrame:
+    """Explain every failure of the declared checks in the gold tables, and of the fact's checks in quarantine."""
+    declared = gold_checks()
+    ids = {"fact_results": "result_id"} | {name: ENTITY_IDS[entity] for name, entity in DIMENSION_ENTITIES.items()}
+    ids |= {name: keys[0] for name, keys in AGGREGATE_KEYS.items()}
+    subjects = {table: (read(f"gold.{table}"), checks, ids[table]) for table, checks in declared.items()}
+    # A result gets its circuit from its race, so a quarantined one has none.
+    without_circuit = [
+        replace(check, columns=[name for name in check.columns if name != "circuit_id"])
+        for check in declared["fact_results"]
+    ]
+    quarantined = read("quarantine.results")
+    subjects["quarantine_results"] = (quarantined, without_circuit, "result_id")
+
+    def failures(table: str) -> DataFrame:
+        return list_failures(*subjects[table]).select(F.lit(table).alias("table_name"), "*")
+
+    return stacked(run_for_each(quarantined.sparkSession, failures, subjects).values())
+
+
 def orphans(read: Reader) -> DataFrame:
     """List the fact's foreign key values that their dimension lacks."""
     dimensions = {ENTITY_IDS[entity]: read(f"gold.{name}") for name, entity in DIMENSION_ENTITIES.items()}
@@ -122,7 +143,7 @@ def reconciliation_report(read: Reader) -> DataFrame:
 
     Superseded messages are counted afresh, so the proof does not lean on the deduplication that it checks.
     """
-    resent = repeated_keys(read("typed.results").where("result_id IS NOT NULL"), ["result_id"])
+    resent = repeated_keys(read("typed.results"), ["result_id"])
     balances = [*_row_balances(), *_measure_balances()]
     return reconcile(lambda name: resent if name == _RESENT_RESULTS else read(name), balances)
 

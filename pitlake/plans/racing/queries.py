@@ -15,21 +15,21 @@ from pitlake.functions.columns import column
 from pitlake.functions.times import within
 from pitlake.lakehouse import Lakehouse
 from pitlake.operators.checks import flag_rows
-from pitlake.operators.frames import stacked
+from pitlake.operators.frames import local_rows, stacked
 from pitlake.operators.monitoring import duplicate_stats, gate_verdicts
 from pitlake.operators.policies import audit_visibility, masked_rows, visible_rows
 from pitlake.operators.rules import Rules
 from pitlake.plans import AS_OF
 from pitlake.plans.maintenance.publishing import publish_checked
 from pitlake.plans.maintenance.volumes import log_volume
-from pitlake.plans.racing import inputs, loads, pushed, quality, reports, silver, weather
+from pitlake.plans.racing import inputs, loads, named, pushed, quality, reports, silver, weather
 from pitlake.plans.racing.gold import DIMENSION_ENTITIES, GOLD_TABLES, fact_without_grid
 from pitlake.plans.racing.governance import TEAM_ACCESS, publish_secured_views
 from pitlake.plans.racing.refresh import GATE_REPORT, VOLUME_LOG
 from pitlake.plans.racing.schemas import ENTITIES, ENTITY_IDS, ENTITY_LABELS, MESSAGE_KEY, RESULT_COLUMNS
 from pitlake.plans.racing.tables import RacingTables
 from pitlake.session import materialize, run_together
-from pitlake.sources.tables import StoredTable
+from pitlake.sources.tables import Mark, StoredTable
 from pitlake.streaming.ingest import ingest_passing
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def _all_layers(spark: SparkSession, data_dir: str, now: datetime) -> RacingTabl
     run_together(
         spark,
         lambda: tables.pin("typed.results", "silver.races").pin("checked.results").pin("gold.fact_results"),
-        lambda: tables.pin("silver.drivers"),
+        lambda: tables.pin("checked.drivers").pin("silver.drivers"),
     )
     tables.provide("quarantine.results", tables.read("rejected.results"))
     return tables
@@ -218,7 +218,7 @@ def merge_driver_snapshots(
 
 def latest_pushed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest row of each pushed result."""
-    return pushed.latest_results(inputs.pushed_results(spark, data_dir).read_spread("result_id"))
+    return pushed.latest_results(inputs.pushed_results(spark, data_dir).read())
 
 
 def pushed_duplicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,19 +228,17 @@ def pushed_duplicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery of pushed results, how many results its merge inserts, updates and leaves alone."""
-    return pushed.merge_metrics(inputs.pushed_results(spark, data_dir).read_spread("result_id"))
+    return pushed.merge_metrics(inputs.pushed_results(spark, data_dir).read())
 
 
 def idempotency_checks(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Prove on scratch tables that sending all results twice doubles bronze and leaves silver as it was."""
-    lake = Lakehouse(spark)
-    bronze, merged = lake.table("bronze.pushed_results"), lake.table(pushed.MERGED_RESULTS)
-    return pushed.prove_idempotent(inputs.pushed_results(spark, data_dir).read_spread("result_id"), bronze, merged, now)
+    return pushed.prove_idempotent(inputs.pushed_results(spark, data_dir).read(), Lakehouse(spark), now)
 
 
 def encode_result_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn every pushed result into a JSON message and append it to the folder ``outgoing``."""
-    events = pushed.encode_events(inputs.pushed_results(spark, data_dir).read_spread("result_id"))
+    events = pushed.encode_events(inputs.pushed_results(spark, data_dir).read())
     events.select("payload").write.mode("append").text(f"{Lakehouse(spark, output).root}/outgoing")
     return events.select("result_id", "produced_at", "payload")
 
@@ -291,6 +289,26 @@ def agg_driver_circuit(
     return _stored(_star(spark, data_dir, now), Lakehouse(spark, output), "gold.agg_driver_circuit")
 
 
+def publish_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Publish the season tables in loads that end at the ``cutoffs``, and tell after each what a new session sees."""
+    lake, seen = Lakehouse(spark, output), []
+    for number, (start, end) in enumerate(pairwise([None, *cutoffs, None]), 1):
+        messages = inputs.messages(spark, data_dir).where(within(F.col("sent_at"), start, end))
+        races, drivers = (
+            inputs.raw_entity(spark, data_dir, entity).read().where(within(F.col("ingested_at"), start, end))
+            for entity in ("races", "drivers")
+        )
+        named.publish_load(lake, messages, races, drivers, Mark("loads", number), now)
+        seen += [(number, *summary) for summary in named.summarize_names(spark.newSession()).collect()]
+    return local_rows(spark, seen, f"refresh_round int, {named.SUMMARY}")
+
+
 def driver_standings(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each season's drivers ranked by points, then wins."""
     return _report("driver_standings", _star_without_grid(spark, data_dir, now))
@@ -359,6 +377,16 @@ def check_gold_tables(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return quality.table_report(_star_for_checks(spark, data_dir, now).read)
 
 
+def explain_check_failures(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Every failure of a declared check, with its row, its column and a message that tells what to repair."""
+    tables = RacingTables.from_folder(spark, data_dir, now)
+    run_together(
+        spark, lambda: tables.pin("checked.results").pin("gold.fact_results"), lambda: tables.pin("silver.drivers")
+    )
+    tables.provide("quarantine.results", tables.read("rejected.results"))
+    return quality.failure_list(tables.read)
+
+
 def check_gold_consistency(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Whether fact keys have dimension rows, drivers have one current version, and the input is fresh."""
     return quality.consistency_report(_star_without_grid(spark, data_dir, now).pin("silver.drivers").read, now)

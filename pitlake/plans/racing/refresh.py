@@ -10,6 +10,7 @@ from pitlake.lakehouse import Lakehouse
 from pitlake.operators.tally import Tally
 from pitlake.plans.maintenance.volumes import log_volume
 from pitlake.plans.racing.gold import AGGREGATE_KEYS, DIMENSION_ENTITIES, GOLD_TABLES
+from pitlake.plans.racing.named import publish_names
 from pitlake.plans.racing.quality import GOLD_CONSTRAINTS, failed_checks, run_gate
 from pitlake.plans.racing.schemas import ENTITIES, ENTITY_COLUMNS
 from pitlake.plans.racing.silver import DRIVER_HISTORY, default_rules, prepared_drivers, typed_results
@@ -49,6 +50,7 @@ def refresh_lakehouse(
     *,
     stamped_files: bool = False,
     enforce_constraints: bool = False,
+    publish: bool = False,
 ) -> Refresh:
     """Ingest new CSV files from ``<landing>/<entity>`` and new result messages, then rebuild silver and gold.
 
@@ -58,7 +60,8 @@ def refresh_lakehouse(
 
     Driver versions date from their rows' ingest time. That is ``now``, unless ``stamped_files`` says that the files end
     with the columns ``source_file`` and ``ingested_at``. With ``enforce_constraints``, a gold table that breaks its
-    constraints keeps its earlier rows and stops the refresh with a ``QualityError``.
+    constraints keeps its earlier rows and stops the refresh with a ``QualityError``. With ``publish``, the tables and
+    the standings view can afterwards be read by name from Spark's catalog.
     """
     spark = lake.spark
     ingest_csv = ingest_stamped_csv if stamped_files else ingest_raw_csv
@@ -94,6 +97,8 @@ def refresh_lakehouse(
 
     others = (partial(refresh_dimension, name) for name in DIMENSION_ENTITIES if name != "dim_race")
     run_together(spark, refresh_facts, *others)
+    if publish:
+        publish_names(lake, [f"{layer}.{name}" for layer, names in LAYERS.items() for name in names])
     report = run_gate(tables.read, lake.table(GATE_REPORT), now)
     return Refresh(report, failed_checks(report))
 

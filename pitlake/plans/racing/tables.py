@@ -20,7 +20,7 @@ from pitlake.lakehouse import Lakehouse
 from pitlake.operators.history import build_history, current_values
 from pitlake.operators.rules import Rules, failing, require_rules
 from pitlake.plans.racing import gold, inputs, silver
-from pitlake.session import materialize, run_for_each
+from pitlake.session import materialize_columns, run_for_each
 
 type Reader = Callable[[str], DataFrame]
 
@@ -66,8 +66,8 @@ class RacingTables:
         self._frames[name] = rows
 
     def pin(self, *names: str) -> Self:
-        """Compute tables once, side by side, because several others will read them."""
-        self._frames |= run_for_each(self._spark, lambda name: materialize(self.read(name)), names)
+        """Compute tables once, side by side, because several others will each read some of their columns."""
+        self._frames |= run_for_each(self._spark, lambda name: materialize_columns(self.read(name)), names)
         return self
 
     def store(self, lake: Lakehouse, *names: str) -> Self:

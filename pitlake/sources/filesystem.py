@@ -23,9 +23,9 @@ class Folder:
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
-    def uri(self) -> str:
-        """The folder's absolute address, which names its file system."""
-        return self._files.makeQualified(self._at("")).toUri().toString()
+    def address(self) -> str:
+        """The folder's absolute path, which names its file system."""
+        return self._files.makeQualified(self._at("")).toString()
 
     def _at(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")

@@ -4,10 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.sources.filesystem import Folder, Footprint
 
-# A table below this size is scanned by one or two tasks, whatever the size of the cluster.
-SMALL_TABLE_BYTES = 32 * 2**20
-_SPREAD_BYTES_PER_TASK = 256 * 2**10
-
 
 class ParquetTable:
     """A read-only table in a data folder. A declared schema saves the job that would infer it."""
@@ -27,12 +23,6 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self.spark.read.load(self.folders(), "parquet", self._schema)
 
-    def read_spread(self, column: str) -> DataFrame:
-        """Read for costly work per row: a small table is first spread over the cores by ``column``."""
-        size = self.footprint().bytes
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _SPREAD_BYTES_PER_TASK)
-        return self.read().repartition(tasks, column) if size < SMALL_TABLE_BYTES and tasks > 1 else self.read()
-
     def follow(self) -> DataFrame:
         """The table's rows as a stream."""
         # A file stream accepts a single file only when it is named by a glob.

@@ -1,91 +1,80 @@
-"""Plain Parquet folders that a job can replace, append to and merge into safely.
+"""Tables in plain Parquet folders, optionally one folder per partition.
 
-Spark cannot overwrite files that it is reading, and an overwrite that stops halfway loses the table. So every write
-goes to a new folder, and a small numbered record, written last, names the folders that make up the table. A table
-has one writer at a time. Files are never deleted: ``unused_folders`` tells what retention may remove.
+Spark cannot overwrite files that it is reading, and an overwrite that stops halfway loses the table. So rows are
+replaced by writing a new folder and then a small pointer that names it. Reading is a plain scan of the named folders.
+A table has one writer at a time. Files are never deleted: ``unused_folders`` tells what retention may remove.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitlake.functions.columns import column
-from pitlake.operators.broadcasts import broadcast_within, total_bytes
-from pitlake.operators.frames import local_rows, stacked
-from pitlake.operators.joins import attach
-from pitlake.operators.merge import ACTIONS, WRITING_ACTIONS, action_counts
+from pitlake.operators.frames import local_rows
+from pitlake.operators.merge import sync_scope, upsert
 from pitlake.operators.schema import enforce_schema, evolved_schema
 from pitlake.sources.filesystem import Folder, Footprint
+from pitlake.sources.layouts import PARTITION, Layout
 
-# Patches are folded into the table once they outweigh both this size and this share of the rest of it.
-FOLD_ABOVE_BYTES = 128 * 2**20
-FOLD_ABOVE_SHARE = 0.25
-# More patches than this are rewritten as one, so that a long run of small merges does not slow readers down.
-MAX_PATCHES = 32
-# Above this size, skipping part of a table is worth the small job that finds a batch's range of keys.
-SKIP_ABOVE_BYTES = 2**30
+# The one partition of a table without a layout.
+WHOLE = ""
 
 
 class Mark(NamedTuple):
-    """How far a writer has come, such as a stream's batch number. It is stored in the same step as the rows."""
+    """How far a writer has come, such as a stream's batch number. A write with a known mark is skipped."""
 
     writer: str
     position: int
 
 
 @dataclass(frozen=True)
-class Version:
-    """A table's record: its ``base`` folders, and the ``patches`` whose rows replace all rows of their ``keys``."""
+class Pointer:
+    """Names a table's schema and the folder of each partition. Only the pointer with the highest number counts."""
 
     number: int = 0
     schema: dict = field(default_factory=dict)
-    base: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    patch_bytes: int = 0
-    patch_key_bytes: int = 0
-    keys: Sequence[str] = ()
+    layout: Sequence | None = None
+    folders: dict[str, str] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
-    merge_counts: dict[str, int] = field(default_factory=dict)
 
 
-def _record_name(number: int) -> str:
-    return f"version-{number:012d}.json"
-
-
-def _without_replaced(rows: DataFrame, patches: DataFrame, version: Version) -> DataFrame:
-    """Drop the rows whose key occurs in a later patch than their own. While those keys are few, no row is shuffled."""
-    newest = patches.groupBy(*version.keys).agg(F.max("_patch").alias("_newest"))
-    compared = attach(rows, broadcast_within(newest, version.patch_key_bytes), version.keys, "left")
-    return compared.where("_patch = coalesce(_newest, 0)").drop("_newest")
+def _pointer_name(number: int) -> str:
+    return f"pointer-{number:012d}.json"
 
 
 class StoredTable:
-    """A table in a folder. Every write takes effect whole or not at all, and a write with a known mark is skipped."""
+    """A table in a folder. Replacing it, or some of its partitions, takes effect whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._format = file_format
         self._folder = Folder(spark, path)
-        newest = self._folder.last_name("version-*.json")
-        self._version = self._load(newest) if newest else Version()
+        newest = self._folder.last_name("pointer-*.json")
+        self._pointer = self._load(newest) if newest else Pointer()
 
     @property
-    def version(self) -> Version:
-        """The newest record; number 0 while the table does not exist."""
-        while self._folder.exists(newer := _record_name(self._version.number + 1)):
-            self._version = self._load(newer)
-        return self._version
+    def pointer(self) -> Pointer:
+        """The current pointer; number 0 while the table does not exist."""
+        while self._folder.exists(newer := _pointer_name(self._pointer.number + 1)):
+            self._pointer = self._load(newer)
+        return self._pointer
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._existing().schema)
+        if not self.exists():
+            raise FileNotFoundError(f"No table at {self.path}")
+        return StructType.fromJson(self._pointer.schema)
+
+    @property
+    def layout(self) -> Layout | None:
+        layout = self.pointer.layout
+        return layout and Layout(*layout)
 
     @property
     def checkpoint(self) -> str:
@@ -93,156 +82,136 @@ class StoredTable:
         return f"{self.path}/checkpoint"
 
     def exists(self) -> bool:
-        return self.version.number > 0
+        return self.pointer.number > 0
 
     def has(self, mark: Mark | None) -> bool:
         """Whether the write with this mark already took effect."""
-        return mark is not None and self.version.marks.get(mark.writer, mark.position - 1) >= mark.position
+        return mark is not None and self.pointer.marks.get(mark.writer, mark.position - 1) >= mark.position
+
+    def partition_folders(self) -> dict[str, str]:
+        return {partition: f"{self.path}/{name}" for partition, name in self.pointer.folders.items()}
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
-        version = self.version
-        return [f"{self.path}/{name}" for name in (*version.base, *version.patches)]
+        return list(self.partition_folders().values())
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced versions and of writes that did not finish."""
-        return sorted({f"{self.path}/{name}" for name in self._folder.names("rows-*")} - set(self.folders()))
+        """The folders of replaced rows and of writes that did not finish."""
+        written = (self._partitions_in(name).values() or [name] for name in self._folder.names("rows-*"))
+        return sorted({f"{self.path}/{name}" for names in written for name in names} - set(self.folders()))
+
+    def footprints(self) -> dict[str, Footprint]:
+        """The files and bytes of each partition."""
+        return {partition: self._folder.footprint(name) for partition, name in self.pointer.folders.items()}
 
     def footprint(self) -> Footprint:
-        version = self._existing()
-        return self._footprint([*version.base, *version.patches])
-
-    def read(self) -> DataFrame:
-        """The current rows. The frame stays valid, and unchanged, after later writes."""
-        version = self._existing()
-        base = self._scan(version.base, StructType.fromJson(version.schema))
-        if not version.patches:
-            return base
-        patches = self._patches(version)
-        rows = base.selectExpr("*", "0L AS _patch").union(patches.where("NOT _deleted").drop("_deleted"))
-        return _without_replaced(rows, patches, version).drop("_patch")
-
-    def read_near(self, batch: DataFrame, key: str) -> DataFrame:
-        """At least the current rows whose ``key`` occurs in ``batch``; Parquet's statistics skip those far from it."""
-        if self.footprint().bytes <= SKIP_ABOVE_BYTES:
-            return self.read()
-        [[low, high]] = batch.select(F.min(column(key)), F.max(column(key))).collect()
-        return self.read().where(column(key).between(low, high) | column(key).isNull())
-
-    def create(self, schema: StructType) -> None:
-        """Create the table, empty, unless it exists."""
+        parts = self.footprints().values()
+        return Footprint(sum(part.files for part in parts), sum(part.bytes for part in parts))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The existing partitions that ``rows`` belong in. The rows need only the columns that the layout reads."""
+        existing, layout = self.pointer.folders, self.layout
+        if not existing or not layout:
+            return list(existing)
+        [[named]] = rows.select(F.collect_set(layout.partition())).collect()
+        return sorted(existing.keys() & named)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some partitions, by default all. The frame is not changed by later writes."""
+        schema, folders = self.schema, self.partition_folders()
+        paths = [folders[partition] for partition in (folders if partitions is None else partitions)]
+        if not paths:
+            return local_rows(self.spark, [], schema.toNullable())
+        return self.spark.read.load(paths, self._format, schema, recursiveFileLookup=True)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that ``rows`` belong in."""
+        return self.read(self.partitions_of(rows))
+
+    def create(self, schema: StructType, layout: Layout | None = None) -> None:
+        """Create the table, empty, unless it exists. So a table made beforehand keeps a layout of its own."""
         if not self.exists():
-            self._commit(Version(schema=schema.jsonValue()))
+            self._point(None, schema=schema.jsonValue(), layout=layout)
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None, *, split_by: str | None = None) -> Self:
-        """Replace rows and schema. Rows that differ in ``split_by`` never share a file; that column is not stored."""
+    def replace(
+        self, rows: DataFrame, mark: Mark | None = None, *, layout: Layout | None = None, split_by: str | None = None
+    ) -> Self:
+        """Replace rows, schema and layout. Rows that differ in ``split_by``, which is not stored, share no file."""
         if not self.has(mark):
-            version = self.version
             schema = StructType([each for each in rows.schema if each.name != split_by])
-            folder = self._write(rows, split_by)
-            self._commit(Version(version.number, schema.jsonValue(), [folder], marks=version.marks), mark)
+            folder = self._write(rows, layout, split_by)
+            folders = self._partitions_in(folder) if layout else {WHOLE: folder}
+            self._point(mark, schema=schema.jsonValue(), layout=layout, folders=folders)
         return self
 
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, mark: Mark | None = None) -> None:
+        """Replace some partitions by ``rows``, which may also open new ones. All others keep their files."""
+        layout = self.layout
+        kept = {partition: name for partition, name in self.pointer.folders.items() if partition not in partitions}
+        folder = self._write(enforce_schema(rows, self.schema), layout)
+        written = self._partitions_in(folder) if layout else {WHOLE: folder}
+        if strayed := written.keys() & kept.keys():
+            raise ValueError(f"Some rows belong in partitions of {self.path} that were not read: {sorted(strayed)}")
+        self._point(mark, folders=kept | written)
+
+    def upsert(self, source: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
+        """Store the ``upsert`` of the partitions that ``source``, a materialized frame, belongs in."""
+        if not self.has(mark):
+            touched = self.partitions_of(source)
+            self.replace_partitions(touched, upsert(self.read(touched), source, keys), mark)
+
+    def sync_scope(
+        self,
+        source: DataFrame,
+        scope: DataFrame,
+        keys: Sequence[str],
+        mark: Mark | None = None,
+        where: Column | None = None,
+    ) -> None:
+        """Store the ``sync_scope`` of the partitions that ``scope``, a materialized frame, belongs in."""
+        if not self.has(mark):
+            touched = self.partitions_of(scope)
+            self.replace_partitions(touched, sync_scope(self.read(touched), source, scope, keys, where), mark)
+
     def append(self, rows: DataFrame, mark: Mark | None = None, *, evolve: bool = False) -> None:
-        """Add rows, creating the table if needed. Only ``evolve`` lets them add columns or widen types."""
+        """Add rows, creating the table if needed. Only ``evolve`` lets them add columns or widen types.
+
+        As in any Parquet append, the finished files are moved into the table one by one. If that is interrupted,
+        repeating the append with the same mark moves the rest.
+        """
         if self.has(mark):
             return
-        schema = self.schema if self.exists() else rows.schema
-        if evolve:
-            schema = evolved_schema(schema, rows.schema)
-        rows = enforce_schema(rows, schema)
-        if self.version.patches:
-            self.replace(self.read())
-        version = self.version
-        self._commit(replace(version, schema=schema.jsonValue(), base=[*version.base, self._write(rows)]), mark)
-
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None, *, scope: DataFrame | None = None
-    ) -> None:
-        """Give every key in ``rows`` exactly these rows. Keys in ``scope`` that have none are deleted."""
-        if self.has(mark):
+        if not self.exists():
+            self.replace(rows, mark)
             return
-        changes = [rows.withColumn("_deleted", F.lit(False))]
-        if scope is not None:
-            changes.append(scope.select(*keys).distinct().withColumn("_deleted", F.lit(True)))
-        self._commit(self._patched(stacked(changes), keys), mark)
-        self._tidy_patches()
-
-    def merge(self, changes: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> dict[str, int]:
-        """Write the rows whose ``action`` is to insert or update. Record and return the number of rows per action."""
-        counts = dict.fromkeys(ACTIONS, 0)
-        if self.has(mark):
-            return counts
-        counted, before = Observation(), self.version
-        writes = changes.observe(counted, *action_counts()).where(F.col("action").isin(*WRITING_ACTIONS))
-        after = self._patched(writes.drop("action").withColumn("_deleted", F.lit(False)), keys)
-        counts |= counted.get
-        is_unchanged = before.number and not any(counts[action] for action in WRITING_ACTIONS)
-        self._commit(before if is_unchanged else after, mark, counts)
-        self._tidy_patches()
-        return counts
-
-    def _patched(self, changes: DataFrame, keys: Sequence[str]) -> Version:
-        """Write only the changed rows, so that a merge costs what it changes and not what the table holds."""
-        version = self.version
-        schema = version.schema or changes.drop("_deleted").schema.jsonValue()
-        changes = enforce_schema(changes, StructType.fromJson(schema).add("_deleted", "boolean"))
-        if not version.base:
-            return replace(version, schema=schema, base=[self._write(changes.where("NOT _deleted").drop("_deleted"))])
-        if version.patches and list(version.keys) != list(keys):
-            raise ValueError(f"{self.path} is merged by {version.keys}; compact it before merging by {keys}")
-        key_size = Observation()
-        patch = changes.observe(key_size, total_bytes(changes.select(*keys).schema))
-        folder = self._write(patch.withColumn("_patch", F.lit(version.number).cast("bigint")))
-        return replace(
-            version,
-            keys=list(keys),
-            patches=[*version.patches, folder],
-            patch_bytes=version.patch_bytes + self._folder.footprint(folder).bytes,
-            patch_key_bytes=version.patch_key_bytes + key_size.get.get("bytes", 0),
-        )
-
-    def _tidy_patches(self) -> None:
-        version = self._version
-        is_heavy = version.patch_bytes > FOLD_ABOVE_BYTES
-        if is_heavy and version.patch_bytes > FOLD_ABOVE_SHARE * self._footprint(version.base).bytes:
-            self.replace(self.read().sortWithinPartitions(*version.keys))
-        elif len(version.patches) > MAX_PATCHES:
-            patches = self._patches(version)
-            folder = self._write(_without_replaced(patches, patches, version).hint("rebalance"))
-            self._commit(replace(version, patches=[folder], patch_bytes=self._folder.footprint(folder).bytes))
-
-    def _patches(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add("_patch", "long").add("_deleted", "boolean")
-        return self._scan(version.patches, schema)
-
-    def _load(self, name: str) -> Version:
-        return Version(**json.loads(self._folder.read_text(name)))
-
-    def _existing(self) -> Version:
-        version = self.version
-        if not version.number:
-            raise FileNotFoundError(f"No table at {self.path}")
-        return version
-
-    def _footprint(self, names: Sequence[str]) -> Footprint:
-        parts = [self._folder.footprint(name) for name in names]
-        return Footprint(sum(part.files for part in parts), sum(part.bytes for part in parts))
-
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        if not names:
-            return local_rows(self.spark, [], schema.toNullable())
-        paths = [f"{self.path}/{name}" for name in names]
-        return self.spark.read.load(paths, self._format, schema, recursiveFileLookup=True)
-
-    def _write(self, rows: DataFrame, split_by: str | None = None) -> str:
+        schema, layout = evolved_schema(self.schema, rows.schema) if evolve else self.schema, self.layout
+        arrival = f"rows-{(uuid.uuid5(uuid.NAMESPACE_OID, repr(mark)) if mark else uuid.uuid4()).hex}"
+        if not self._folder.exists(arrival):
+            self._folder.rename(self._write(enforce_schema(rows, schema), layout), arrival)
+        if schema != self.schema:
+            self._point(None, schema=schema.jsonValue())
+        arrived, folders = self._partitions_in(arrival) if layout else {WHOLE: arrival}, self.pointer.folders
+        for partition in arrived.keys() & folders.keys():
+            for file in self._folder.names(f"{arrived[partition]}/part-*"):
+                self._folder.rename(f"{arrived[partition]}/{file}", f"{folders[partition]}/{file}")
+        self._point(mark, folders=arrived | folders)
+
+    def _write(self, rows: DataFrame, layout: Layout | None, split_by: str | None = None) -> str:
         name = f"rows-{uuid.uuid4().hex}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.save(f"{self.path}/{name}", self._format, partitionBy=split_by)
+        writer = (layout.arranged(rows) if layout else rows).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.save(f"{self.path}/{name}", self._format, partitionBy=PARTITION if layout else split_by)
         return name
 
-    def _commit(self, version: Version, mark: Mark | None = None, counts: dict[str, int] | None = None) -> None:
-        marks = version.marks | ({mark.writer: mark.position} if mark else {})
-        version = replace(version, number=version.number + 1, marks=marks, merge_counts=counts or {})
-        self._folder.create_text(_record_name(version.number), json.dumps(asdict(version)))
-        self._version = version
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._folder.names(f"{folder}/{PARTITION}=*")}
+
+    def _load(self, name: str) -> Pointer:
+        return Pointer(**json.loads(self._folder.read_text(name)))
+
+    def _point(self, mark: Mark | None, **changes: object) -> None:
+        """Follow up the pointer that this writer saw last. That fails if another writer has done so since."""
+        marks = self._pointer.marks | ({mark.writer: mark.position} if mark else {})
+        pointer = replace(self._pointer, number=self._pointer.number + 1, marks=marks, **changes)
+        self._folder.create_text(_pointer_name(pointer.number), json.dumps(asdict(pointer)))
+        self._pointer = pointer

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from pitlake.operators.schema import enforce_schema
 from pitlake.sources.filesystem import Folder
+from pitlake.sources.tables import WHOLE
 from pitlake.streaming.drain import Batch, drain
 
 
@@ -26,6 +27,9 @@ class StreamTable:
     def exists(self) -> bool:
         return self._folder.exists("schema.json")
 
+    def partition_folders(self) -> dict[str, str]:
+        return {WHOLE: self._rows}
+
     def folders(self) -> list[str]:
         return [self._rows]
 

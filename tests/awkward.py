@@ -77,6 +77,8 @@ def _payloads() -> list[str | None]:
         f"{result(505)} trailing",
         f"{result(506)},{result(507)}",
         f"[{result(508)}]",
+        f"{result(511)},null]",
+        f"{result(512)},{result(513)}] junk",
         result(509)[:-1],
         result(510).replace('"', "'"),
         *("{}", "null", "17", '"text"', "", "  ", None),
@@ -174,6 +176,16 @@ def _turns() -> list[dict]:
     return [{"conv_id": ID + n, "turn": turn, "role": role, "text": text} for n, turn, role, text in turns]
 
 
+def _chats() -> list[dict]:
+    options = ((None, None, 60), (None, None, 60), ("team", 200, 1), (None, 300, 5), ("", 400, 5), (None, 400, -1))
+    many_terms = " ".join(pq.read_table(f"{data_dir()}/eval_questions.parquet")["question"].to_pylist()[:6])
+    asked = {"role": "user", "content": many_terms}
+    return [
+        {**asked, "message_id": ID + n, "chat_id": ID + n, "category": category, "chunk_size": size, "top_k": hits}
+        for n, (category, size, hits) in enumerate(options)
+    ]
+
+
 def _vectors() -> list[dict]:
     unusable = (None, [], [0.0] * 64, [1.0] * 63, [1.0] * 63 + [None], [float("nan")] * 64, [float("inf")] * 64)
     rows = [{"embedding": vector} for vector in unusable]
@@ -200,6 +212,7 @@ def _additions() -> dict[str, list[dict]]:
         "eval_questions": _questions(),
         "qa_log": _requests(),
         "conversations": _turns(),
+        "chat_messages": _chats(),
         "embeddings": _vectors(),
         "customer": [{"c_custkey": ID, "c_name": None, "c_acctbal": None, "c_mktsegment": None}],
         "supplier": [{"s_suppkey": ID, "s_name": None}],

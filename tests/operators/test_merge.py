@@ -1,10 +1,11 @@
 import random
+import time
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 
-from pitlake.operators.merge import NewerWins, upsert
+from pitlake.operators.merge import NewerWins, sync_scope, upsert
 from pitlake.streaming.merges import merge_if_newer
 from tests.support import NOW, assert_rows, frame, rows_of
 
@@ -19,6 +20,12 @@ def test_upsert_replaces_matches_and_never_matches_null(spark):
     assert_rows(upsert(target, source, ["id"]), expected)
 
 
+def test_a_synced_scope_loses_the_rows_that_the_source_lacks(spark):
+    target = frame(spark, [(1, "a", 1), (1, "b", 1), (2, "emptied", 1), (3, "outside", 1)], SCHEMA)
+    source, scope = frame(spark, [(1, "a", 2), (4, "new", 2)], SCHEMA), frame(spark, [(1,), (2,), (4,)], "id int")
+    assert_rows(sync_scope(target, source, scope, ["id"]), [(1, "a", 2), (3, "outside", 1), (4, "new", 2)])
+
+
 def test_only_newer_and_different_rows_update(spark):
     target = RULE.candidates(frame(spark, [(n, "A", 5) for n in range(4)], SCHEMA))
     batch = frame(spark, [(0, "B", 6), (0, "A", 1), (1, "A", 6), (2, "B", 5), (3, None, 6), (4, "A", 1)], SCHEMA)
@@ -43,3 +50,14 @@ def test_replay_foretells_what_real_merges_do(spark, lake):
         counts = merge_if_newer(rows.where(rows.batch == batch), lake.table("silver.rows"), RULE, NOW)
         assert counts == {action: foretold[batch, action] for action in counts}
     assert {action for _, action in foretold} == set(counts)
+
+
+def test_a_key_in_very_many_deliveries_is_replayed_in_linear_time(spark):
+    def seconds(deliveries):
+        rows = spark.range(deliveries).selectExpr("1 AS id", "string(id div 2) AS value", "id AS sent", "id AS batch")
+        started = time.perf_counter()
+        counts = {"inserted": 1, "updated": deliveries // 2 - 1, "unchanged": deliveries // 2}
+        assert_rows(RULE.replay(rows, "batch").groupBy("action").count(), counts.items())
+        return time.perf_counter() - started
+
+    assert seconds(40_000) * 10 > seconds(200_000)

@@ -1,6 +1,6 @@
 import pytest
 
-from pitlake.operators.checks import check_tables, flag_rows, parse_checks
+from pitlake.operators.checks import check_tables, flag_rows, list_failures, parse_checks
 from pitlake.operators.monitoring import Balance, Total, duplicate_stats, gate_verdicts, reconcile, volume_change
 from pitlake.operators.rules import (
     QualityError,
@@ -15,6 +15,7 @@ from pitlake.operators.rules import (
 from tests.support import assert_rows, at, frame
 
 RULES = {"has_id": "id IS NOT NULL", "on_grid": "grid >= 1"}
+LOG = "table_name string, row_count bigint, logged_at timestamp, append_number bigint"
 CHECKS = """
 [results]
 complete = { kind = "not_null", columns = ["id", "grid"] }
@@ -71,6 +72,23 @@ def test_every_copy_is_flagged_and_warnings_leave_a_row_valid(results):
     )
 
 
+def test_each_failure_names_its_row_and_column_and_says_what_is_wrong(spark):
+    rows = frame(spark, [(None, None), (None, 0), (3, 95), (3, 1)], "id int, grid int")
+    checks = parse_checks(CHECKS.replace('[1, 2],', '[1, 2], message = "starts behind",'))["results"]
+    assert_rows(
+        list_failures(rows, checks, "id"),
+        [
+            *[(None, "complete", "error", "id", "id is null")] * 2,
+            (None, "complete", "error", "grid", "grid is null"),
+            (None, "grid_min", "error", "grid", "grid is below 1"),
+            *[(row_id, "front_row", "warn", "grid", "starts behind") for row_id in (None, 3)],
+            *[(3, "unique_id", "error", "id", "id is not unique")] * 2,
+            (3, "plausible", "error", "", "fails grid < 10 * id"),
+            (3, "on_earth", "warn", "grid", "grid is out of range"),
+        ],
+    )
+
+
 @pytest.mark.parametrize(
     ("settings", "complaint"),
     [
@@ -109,9 +127,9 @@ def test_duplicate_statistics(results):
 
 def test_only_a_drop_of_more_than_a_fifth_alerts(spark):
     counts = {"fifth": [5, 100, 80], "more": [100, 79], "new": [7], "was_empty": [0, 9]}
-    entries = [(name, count, at(n)) for name, series in counts.items() for n, count in enumerate(series)]
+    entries = [(name, count, at(n // 2), n) for name, series in counts.items() for n, count in enumerate(series)]
     assert_rows(
-        volume_change(frame(spark, entries, "table_name string, row_count bigint, logged_at timestamp")),
+        volume_change(frame(spark, entries, LOG)),
         [
             ("fifth", 80, 100, -20.0, False),
             ("more", 79, 100, -21.0, True),

@@ -7,8 +7,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from pitlake.operators import broadcasts
-from pitlake.operators.keyword_search import keyword_hits
+from pitlake.operators import broadcasts, keyword_search
+from pitlake.operators.keyword_search import keyword_hits, postings_of
 from pitlake.operators.search import Search, fuse_rankings
 from pitlake.operators.vector_search import VectorSearch, nearest
 from tests.support import assert_rows, frame
@@ -36,6 +36,7 @@ def bm25(query, document, collection):
 @pytest.mark.parametrize("broadcast_limit", [broadcasts.MAX_BROADCAST_BYTES, 0])
 def test_keyword_search_is_exact(spark, large_tables, monkeypatch, broadcast_limit):
     monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(keyword_search, "_PUSHED_TERMS", min(broadcast_limit, 100))
     draw = random.Random(4)
 
     def texts(count, longest):
@@ -56,7 +57,8 @@ def test_keyword_search_is_exact(spark, large_tables, monkeypatch, broadcast_lim
         for query, shelf, wanted, asked in queries
     }
     search = Search(["query"], "item", 3, ["shelf", "kind"])
-    assert_rows(keyword_hits(table(queries, "query"), table(documents, "item"), search, "shelf"), best(scores, 3))
+    postings = postings_of(table(documents, "item"))
+    assert_rows(keyword_hits(table(queries, "query"), postings, search, "shelf"), best(scores, 3))
 
 
 @pytest.mark.parametrize("block_rows", [4_096, 7])

@@ -1,11 +1,12 @@
 import numpy as np
 import pytest
 
-from pitlake.operators.vector_cells import approximate_neighbors
+from pitlake.operators import vector_cells
+from pitlake.operators.vector_neighbors import approximate_neighbors, planned_visits
 from pitlake.operators.vector_search import VectorSearch, nearest
 from pitlake.plans.knowledge import inputs, queries
-from pitlake.plans.knowledge.index import CellIndex
-from tests.support import frame, rows_of
+from pitlake.plans.knowledge.cell_index import CellIndex
+from tests.support import assert_rows, frame, rows_of
 
 SCHEMA = "vec_id bigint, label int, embedding array<float>"
 
@@ -65,8 +66,37 @@ def test_there_are_no_more_cells_than_directions(spark, lake):
     assert_sound_cells(CellIndex(lake, "test").build(few, 16), few, 2)
 
 
-def test_neighbors_through_cells(vectors):
-    assert_sound_neighbors(approximate_neighbors(vectors, "vec_id", "label", 5, exact_rows=50), vectors, 5)
+def test_cells_that_do_not_settle_are_an_error(lake, vectors, monkeypatch):
+    monkeypatch.setattr(vector_cells, "MAX_PASSES", 1)
+    monkeypatch.setattr(vector_cells, "SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        CellIndex(lake, "test").build(vectors, 4)
+
+
+def test_neighbors_among_many_copies(vectors):
+    assert_sound_neighbors(approximate_neighbors(vectors, "vec_id", "label", 5, 16), vectors, 5)
+
+
+def test_a_tiny_label_keeps_its_recall_beside_a_hot_one(spark):
+    draw = np.random.default_rng(7)
+    clustered = draw.normal(size=(40, 32))[draw.integers(40, size=1_200)] + draw.normal(scale=0.2, size=(1_200, 32))
+    points = np.vstack([clustered, draw.normal(size=(60, 32)), draw.normal(size=(300, 32)) * np.geomspace(1, 0.01, 32)])
+    table = frame(spark, zip(range(1_560), [1] * 1_200 + [2] * 60 + [3] * 300, points.tolist(), strict=True), SCHEMA)
+    hits = spark.createDataFrame(approximate_neighbors(table, "vec_id", "label", 5, 32).toArrow())
+    for label in (1, 2, 3):
+        own = table.where(table.label == label)
+        assert_sound_neighbors(hits.join(own, "vec_id", "left_semi"), own, 5)
+
+
+def test_the_share_of_compared_pairs_falls_as_the_table_grows(spark):
+    def share(rows):
+        points = np.random.default_rng(rows).normal(size=(rows, 12)).tolist()
+        table = frame(spark, [(key, 1, point) for key, point in enumerate(points)], SCHEMA)
+        visits, items = planned_visits(table, "label", VectorSearch(["vec_id"], "neighbor_id", 5), 12)
+        sizes = dict(rows_of(items.groupBy("cell_id").count()))
+        return sum(count * sizes[cell] for cell, count in rows_of(visits.groupBy("cell_id").count())) / rows**2
+
+    assert share(200) > 1.5 * share(2_000) > 1.5**2 * share(20_000)
 
 
 def test_neighbors_of_the_embeddings_table(spark, awkward_dir):
@@ -83,3 +113,21 @@ def test_a_stored_index_finds_most_neighbors_of_unseen_vectors(lake, vectors):
     true = set(rows_of(nearest(unseen, index.vectors.read(), search).select("query", "vec_id")))
     assert len(found) == len(true) == 500
     assert len(found & true) >= 0.85 * len(true)
+
+
+def test_a_search_gives_exactly_the_best_of_the_eight_nearest_cells(spark, lake, awkward_dir):
+    hits = queries.search_vector_index(spark, awkward_dir, lake.root)
+    usable, stored = inputs.vectors(spark, awkward_dir, 64), lake.table("index.embeddings_vectors")
+    known, cell_of = directions(usable), dict(rows_of(stored.read().select("vec_id", "cell_id")))
+    cells = int(np.ceil(len({tuple(point) for _, point in known.values()}) ** 0.5))
+    assert_sound_cells(stored.read(), usable, cells)
+    centres = [np.mean([known[key][1] for key in known if cell_of[key] == cell], axis=0) for cell in range(cells)]
+    expected = []
+    for key, (_, point) in known.items():
+        visited = np.argsort(np.linalg.norm(centres - point, axis=1).round(6), kind="stable")[:8].tolist()
+        candidates = [other for other in known if other != key and cell_of[other] in visited]
+        scores = {other: float(point @ known[other][1]) for other in candidates}
+        best = sorted(scores, key=lambda other: (-round(scores[other], 6), other))[:5]
+        expected += [(key, place, cell_of[key], hit, cell_of[hit], scores[hit]) for place, hit in enumerate(best, 1)]
+    assert_rows(hits, expected)
+    assert stored.pointer.number == 1

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitlake.models.interfaces import Reply
 from pitlake.models.learned import LearnedEmbedder
 from pitlake.models.stand_ins import TermCountEmbedder, TermOverlapJudge
+from pitlake.operators.inference import ModelUnavailableError
 from pitlake.plans.knowledge import answers, evaluation, inputs, queries
 from pitlake.plans.knowledge.retrieval import Retriever, search_requests
 from pitlake.plans.specs import spec_sql
@@ -33,6 +34,15 @@ class FlakyChat:
         return Reply(f" {prompt.upper()}\n", 1, max_tokens)
 
 
+class Unreachable:
+    name = "unreachable"
+
+    def reply(self, *_):
+        raise ConnectionError("no route")
+
+    mark = reply
+
+
 def by_key(table, key):
     return {row[key]: row for row in table.to_pylist()}
 
@@ -58,11 +68,25 @@ def test_each_prompt_is_sent_once_and_a_failed_request_stops_no_other(spark, lak
     model, log = FlakyChat(spark.sparkContext.accumulator(0)), lake.table(answers.REQUEST_LOG)
     for run in (1, 2):
         logged = answers.answer_and_log(prompts, model, log, "tester", NOW)
-        expected = [(0, "FINE", 500), (1, None, None), (2, answers.REFUSAL_WITH_CONTEXT, 0)]
-        assert_rows(logged.select("question_id", "answer", "completion_tokens"), expected)
+        expected = [(0, "FINE", 500, None), (1, None, None, "TimeoutError()")]
+        expected.append((2, answers.REFUSAL_WITH_CONTEXT, 0, None))
+        assert_rows(logged.select("question_id", "answer", "completion_tokens", "error"), expected)
         assert (model.calls.value, log.read().count()) == (2 * run, 3 * run)
 
 
+def test_an_outage_fails_the_job_and_stores_nothing(spark, lake, awkward_dir):
+    with pytest.raises(ModelUnavailableError, match="model calls failed.*no route"):
+        queries.generate_model_answers(spark, awkward_dir, lake.root, Unreachable())
+    with pytest.raises(ModelUnavailableError):
+        queries.judge_model_answers(spark, awkward_dir, lake.root, Unreachable())
+    assert not lake.layer("gold")
+
+
+def test_a_model_of_another_width_is_refused(spark, awkward_dir):
+    with pytest.raises(ValueError, match="256 numbers per text, not 1024"):
+        queries.embed_chunks_with_model(spark, awkward_dir, model=TermCountEmbedder())
+
+
 def test_logged_requests(spark, lake, awkward_dir):
     logged = queries.answer_and_log_questions(spark, awkward_dir, lake.root, user="tester")
     assert_matches_sql(logged.drop("request_id", "latency_ms"), awkward_dir, spec_sql("digest_answers"))
@@ -72,7 +96,9 @@ def test_logged_requests(spark, lake, awkward_dir):
 
 def test_generated_answers_quote_the_chunk_that_they_cite(spark, awkward_dir, chunks):
     generated = queries.generate_model_answers(spark, awkward_dir).collect()
-    assert {row.refused for row in generated} == {True, False}
+    assert_rows(inputs.questions(spark, awkward_dir).select("question_id"), [row[:1] for row in generated])
+    reasons = {(False, None), (True, None), (True, "unknown category"), (True, "nothing retrieved")}
+    assert {(row.refused, row.refusal_reason) for row in generated} | {(True, None)} == reasons
     for row in generated:
         assert row.completion_tokens <= answers.MAX_ANSWER_TOKENS
         if not row.refused:
@@ -137,12 +163,6 @@ def test_the_learned_embedding_finds_articles_for_questions_it_never_saw(spark,
         assert hit.score == pytest.approx(asked @ offered / np.linalg.norm(asked) / np.linalg.norm(offered), abs=1e-6)
 
 
-def test_a_message_of_several_parts_becomes_one_question(spark):
-    turns = [(1, 0, "user", ["Who", "won? "]), (1, 1, "assistant", ["Ann"]), (1, 2, "user", [" "]), (2, 0, "user", [])]
-    conversations = frame(spark, turns, "conv_id int, turn int, role string, text array<string>")
-    assert_rows(answers.open_questions(conversations), [(1, "Who won?", None)])
-
-
 def test_refusals_are_known_by_their_start(spark):
     verdicts = {"I don't know. Sorry.": True, "i don't know.": False, "Well, I don't know.": False, None: None}
     said = frame(spark, [(text,) for text in verdicts], "answer string")

@@ -4,7 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from pitlake.operators.edits import Delete, Update
+from pitlake.operators.edits import Delete, Insert, Update
 from pitlake.operators.rules import QualityError, constraints
 from pitlake.operators.schema import SchemaMismatchError
 from pitlake.plans.maintenance import queries
@@ -13,6 +13,7 @@ from pitlake.plans.maintenance.layout import cluster, compact, compact_tables
 from pitlake.plans.maintenance.profiling import require_healthy
 from pitlake.plans.maintenance.publishing import load_csv_folders, publish_checked
 from pitlake.plans.maintenance.volumes import log_volume, require_steady
+from pitlake.sources.layouts import id_ranges
 from tests.support import NOW, assert_matches_sql, assert_rows, at, frame, rows_of, stopping_at
 
 SCHEMA = "id int, name string"
@@ -54,6 +55,14 @@ def test_compaction_follows_the_target_size(spark, lake):
     assert table.read().count() == 4_000
 
 
+def test_compaction_keeps_the_layout_and_the_compact_partitions(spark, lake):
+    table = lake.table("silver.rows").replace(spark.range(20), layout=id_ranges("id", width=10))
+    table.append(spark.range(3))
+    before = table.partition_folders()
+    assert compact(table).after.files == 2
+    assert (table.partition_folders()["1"], table.read(["0"]).count()) == (before["1"], 13)
+
+
 def test_compacting_an_unknown_table_is_an_error(lake):
     with pytest.raises(FileNotFoundError):
         compact_tables(lake, ["bronze.misspelled"])
@@ -109,20 +118,34 @@ def test_a_migration_can_be_stopped_and_repeated(table):
     assert_rows(table.read(), [(1, "a"), (2, None)])
     for _ in range(2):
         migrate_table(table, {"id": "key"}, ["name"])
-    assert (table.read().columns, table.version.number) == (["key"], 2)
+    assert (table.read().columns, table.pointer.number) == (["key"], 2)
     with pytest.raises(SchemaMismatchError, match="cannot rename"):
         migrate_table(table, {"absent": "other"}, [])
 
 
-def test_the_feed_holds_only_statements_that_took_effect(lake, table):
+@pytest.mark.parametrize("stop", ["silver.rows", "silver.changes"])
+def test_a_stopped_run_applies_each_statement_once(spark, lake, table, stop):
+    feed = lake.table("silver.changes")
+    statements = [Update("name = 'a'", {"id": "id + 100"}), Insert(frame(spark, [(7,)], "id int")), Delete("id = 2")]
+    run_statements(table, feed, statements[:1], NOW, "first")
+    folders = table.folders()
+    with stopping_at(stop):
+        run_statements(table, feed, statements, NOW, "first")
+    run_statements(table, feed, statements[:2], NOW, "first")
+    assert table.folders() == folders
+    run_statements(table, feed, statements, NOW, "first")
+    run_statements(table, feed, [Delete("id = 7")], NOW, "second")
+    assert_rows(table.read(), [(101, "a")])
+    changes = [(1, "a", "update_preimage", 1), (101, "a", "update_postimage", 1), (7, None, "insert", 2)]
+    assert_rows(feed.read().drop("committed_at"), [*changes, (2, None, "delete", 3), (7, None, "delete", 4)])
+
+
+def test_no_other_run_starts_while_the_feed_is_ahead_of_the_table(lake, table):
     feed = lake.table("silver.changes")
-    run_statements(table, feed, [Update("id = 1", {"name": "upper(name)"})], NOW)
     with stopping_at("silver.rows"):
-        run_statements(table, feed, [Delete("true")], NOW)
-    run_statements(table, feed, [Delete("id = 2")], NOW)
-    assert_rows(table.read(), [(1, "A")])
-    changes = [(1, "a", "update_preimage", 1), (1, "A", "update_postimage", 1), (2, None, "delete", 2)]
-    assert_rows(feed.read().drop("committed_at"), changes)
+        run_statements(table, feed, [Delete("true")], NOW, "first")
+    with pytest.raises(RuntimeError, match="of first stopped halfway"):
+        run_statements(table, feed, [Delete("id = 2")], NOW, "second")
 
 
 def test_a_refused_table_keeps_its_rows_and_stops_no_other(spark, lake, table):
@@ -141,10 +164,10 @@ def test_a_csv_load_replaces_rows_and_schema(landing, lake, table):
     assert_rows(table.read(), [(201.5,)])
 
 
-def test_a_drop_in_volume_stops_the_job(spark, lake):
+def test_a_drop_in_volume_stops_the_job_even_under_one_clock(spark, lake):
     log = lake.table("monitoring.volume_log")
     log_volume(log, "fact", spark.range(10), at(0))
     assert_rows(require_steady(log), [("fact", 10, None, 0.0, False)])
-    log_volume(log, "fact", spark.range(7), at(1))
+    log_volume(log, "fact", spark.range(7), at(0))
     with pytest.raises(QualityError, match="fact fell by more than 20%"):
         require_steady(log)

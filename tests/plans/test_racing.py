@@ -3,6 +3,7 @@
 import pytest
 
 from pitlake.operators.rules import QualityError
+from pitlake.plans.maintenance.volumes import require_steady
 from pitlake.plans.racing import gold, inputs, loads, quality, queries
 from pitlake.plans.racing.refresh import GATE_REPORT, VOLUME_LOG
 from pitlake.sources.tables import Mark
@@ -85,9 +86,11 @@ def test_events_are_appended_to_the_outgoing_folder(spark, lake):
     assert_rows(spark.read.text(f"{lake.root}/outgoing"), rows_of(events.select("payload")))
 
 
-def test_every_fact_build_is_logged(spark, lake):
-    counts = [queries.gold_fact_results(spark, data_dir(), lake.root).count() for _ in range(2)]
-    assert_rows(lake.read(VOLUME_LOG), [("fact_results", count, NOW) for count in counts])
+def test_a_smaller_fact_raises_the_alert_although_both_builds_share_a_clock(spark, lake):
+    counts = [queries.gold_fact_results(spark, data_dir(scale), lake.root).count() for scale in ("sf0.01", "sf0.001")]
+    assert_rows(lake.read(VOLUME_LOG), [("fact_results", count, NOW, n) for n, count in enumerate(counts, 1)])
+    with pytest.raises(QualityError, match="fact_results fell"):
+        require_steady(lake.table(VOLUME_LOG))
 
 
 def test_the_gate_stores_its_report_and_names_the_failed_checks(spark, lake, awkward_dir):

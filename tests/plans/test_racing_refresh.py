@@ -22,7 +22,7 @@ def refresh(landing, lake):
 
 def test_late_input_is_worked_in_even_if_the_refresh_stops(landing, lake, refresh):
     land_season(landing)
-    assert refresh().failed_checks == []
+    assert refresh(publish=True).failed_checks == []
     assert_rows(lake.read("gold.fact_results").select("result_id", "grid"), [(1, 1), (2, 2)])
     waiting = lake.read("quarantine.results").selectExpr("result_id", "failed_rules", "raw_json LIKE '%7.5%'")
     assert_rows(waiting, [(3, ["race_exists"], True)])
@@ -33,14 +33,15 @@ def test_late_input_is_worked_in_even_if_the_refresh_stops(landing, lake, refres
     land_results(landing, 10, (2, 1, 2, 0, 2, 19))
     with stopping_at("gold.fact_results"):
         refresh(NEXT_DAY)
-    assert refresh(NEXT_DAY).failed_checks == []
+    assert refresh(NEXT_DAY, publish=True).failed_checks == []
 
     versions = lake.read("gold.dim_driver").where("driver_id = 1").select("driver_number", "valid_to", "is_current")
     assert_rows(versions, [(44, NEXT_DAY, 0), (99, None, 1)])
     assert_rows(lake.read("gold.agg_constructor_season"), [(10, 2020, 2, 1, 3, 51.5)])
     standings = reports.dataset("driver_standings", lake.read).select("standing", "driver_name", "points")
     assert_rows(standings, [(1, "Ann Alder", 32.5), (2, "Bo Birch", 19.0)])
-    assert_rows(lake.read(VOLUME_LOG), [("fact_results", 2, NOW), ("fact_results", 3, NEXT_DAY)])
+    assert_rows(lake.spark.read.table("gold.driver_standings").select(*standings.columns), rows_of(standings))
+    assert_rows(lake.read(VOLUME_LOG), [("fact_results", 2, NOW, 1), ("fact_results", 3, NEXT_DAY, 2)])
     counts = table_counts(lake).where("table_name = 'results'").drop("table_name")
     assert_rows(counts, [("bronze", 4), ("silver", 3), ("quarantine", 0)])
 

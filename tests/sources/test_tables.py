@@ -2,9 +2,9 @@ import random
 
 import pytest
 
-from pitlake.operators import broadcasts
+from pitlake.operators.merge import AmbiguousMergeError
 from pitlake.operators.schema import SchemaMismatchError
-from pitlake.sources import tables
+from pitlake.sources.layouts import by_key, id_ranges
 from pitlake.sources.tables import Mark
 from tests.support import assert_rows, frame, physical_plan, stopping_at
 
@@ -43,7 +43,7 @@ def test_a_known_mark_is_skipped(spark, table):
 def test_a_strict_append_refuses_other_schemas_and_writes_nothing(spark, table, row, schema, complaint):
     with pytest.raises(SchemaMismatchError, match=complaint):
         table.append(frame(spark, [row], schema))
-    assert (table.version.number, table.unused_folders()) == (1, [])
+    assert (table.pointer.number, table.unused_folders()) == (1, [])
 
 
 def test_evolution_adds_and_widens_without_rewriting(spark, table):
@@ -55,67 +55,78 @@ def test_evolution_adds_and_widens_without_rewriting(spark, table):
         table.append(frame(spark, [("x",)], "id string"), evolve=True)
 
 
-@pytest.mark.parametrize("limits", [{}, {"MAX_PATCHES": 2}, {"FOLD_ABOVE_BYTES": 0}], ids=["plain", "joined", "folded"])
-def test_upserts_give_what_a_dictionary_would(spark, table, monkeypatch, limits):
-    for name, limit in limits.items():
-        monkeypatch.setattr(tables, name, limit)
-    draw, keys, expected = random.Random(7), [None, *range(6)], {1: ["a"], 2: ["b"]}
+@pytest.mark.parametrize("layout", [None, id_ranges("id", width=2, partitions=3)], ids=["whole", "partitioned"])
+def test_synced_scopes_give_what_a_dictionary_would(spark, table, layout):
+    table.replace(table.read(), layout=layout)
+    draw, keys, expected = random.Random(7), [None, *range(-2, 7)], {1: ["a"], 2: ["b"]}
     for step in range(6):
-        changes = {key: [f"v{step}"] * draw.randrange(3) for key in draw.sample(keys, 3)}
+        changes = {key: [f"v{step}"] * draw.randrange(3) for key in draw.sample(keys, 4)}
         rows = frame(spark, [(key, value) for key, values in changes.items() for value in values], SCHEMA)
-        table.upsert(rows, ["id"], scope=frame(spark, [(key,) for key in changes], "id int"))
+        table.sync_scope(rows, frame(spark, [(key,) for key in changes], "id int"), ["id"])
         expected |= changes
         assert_rows(table.read(), [(key, value) for key, values in expected.items() for value in values])
-    assert len(table.version.patches) <= min(limits.values(), default=6)
 
 
-def test_an_upsert_neither_rewrites_nor_shuffles_the_other_rows(spark, table, large_tables, monkeypatch):
-    [old_folder] = table.folders()
-    table.upsert(frame(spark, [(2, "new")], SCHEMA), ["id"])
-    assert old_folder in table.folders()
-    assert "SortMergeJoin" not in physical_plan(table.read())
-    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
-    assert "Broadcast" not in physical_plan(table.read())
-    assert_rows(table.read(), [(1, "a"), (2, "new")])
+def test_an_upsert_rewrites_only_its_partitions_and_leaves_plain_parquet(spark, table):
+    rows = [(1, "a"), (2, "b"), (15, "c"), (None, "d"), (None, "e")]
+    before = table.replace(frame(spark, rows, SCHEMA), layout=id_ranges("id", width=10)).partition_folders()
+    source = frame(spark, [(2, "new"), (27, "far"), (None, "f")], SCHEMA)
+    assert {file.split("/")[-2] for file in table.read_near(source).inputFiles()} == {"table_part=0", "table_part=none"}
+    table.upsert(source, ["id"])
+
+    assert table.partition_folders()["1"] == before["1"]
+    assert set(table.unused_folders()) & set(before.values()) == {before["0"], before["none"]}
+    assert "Join" not in physical_plan(table.read())
+    plain = spark.read.option("recursiveFileLookup", True).parquet(*table.folders())
+    assert_rows(plain, [(1, "a"), (2, "new"), (15, "c"), (27, "far"), (None, "d"), (None, "e"), (None, "f")])
+
+
+def test_two_source_rows_for_one_key_are_refused(spark, table):
+    with pytest.raises(AmbiguousMergeError, match='{"id":7}'):
+        table.upsert(frame(spark, [(7, "x"), (7, "y"), (None, "x"), (None, "y")], SCHEMA), ["id"])
+    assert table.pointer.number == 1
+
+
+def test_rows_outside_the_replaced_partitions_are_refused(spark, table):
+    table.replace(table.read(), layout=id_ranges("id", width=1))
+    with pytest.raises(ValueError, match="not read"):
+        table.replace_partitions(["1"], frame(spark, [(2, "stray")], SCHEMA))
+    assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 
-def test_a_large_table_is_read_only_near_the_keys_of_a_batch(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "SKIP_ABOVE_BYTES", 0)
-    table.upsert(frame(spark, [(2, "new"), (9, "far"), (None, "none")], SCHEMA), ["id"])
-    near = table.read_near(frame(spark, [(2,), (5,)], "id int"), "id")
-    assert physical_plan(near).count("GreaterThanOrEqual(id,2)") >= 2
-    assert_rows(near, [(2, "new"), (None, "none")])
-    assert_rows(table.read_near(frame(spark, [(None,)], "id int"), "id"), [(None, "none")])
+def test_text_keys_are_partitioned_by_hash(spark, table):
+    table.replace(table.read(), layout=by_key(table.schema, ["value"]))
+    table.upsert(frame(spark, [(9, "a"), (8, "a/b=c")], SCHEMA), ["value"])
+    assert_rows(table.read(), [(9, "a"), (2, "b"), (8, "a/b=c")])
+
+
+@pytest.mark.parametrize("layout", [None, id_ranges("id", width=10)], ids=["whole", "partitioned"])
+def test_a_stopped_append_is_completed_by_repeating_it(spark, table, layout):
+    folders = table.replace(table.read(), layout=layout).folders()
+    rows = frame(spark, [(3, "c"), (13, "d")], SCHEMA)
+    with stopping_at("silver.rows"):
+        table.append(rows, Mark("loads", 1))
+    table.append(rows, Mark("loads", 1))
+    assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "c"), (13, "d")])
+    assert len(table.folders()) == len(folders) + bool(layout)
 
 
 def test_of_two_overlapping_writers_the_slower_one_fails(spark, lake, table, monkeypatch):
     write = table._write
 
     def overtaken_write(*arguments):
-        lake.table("silver.rows").append(frame(spark, [(3, "faster")], SCHEMA))
+        lake.table("silver.rows").upsert(frame(spark, [(3, "faster")], SCHEMA), ["id"])
         return write(*arguments)
 
     monkeypatch.setattr(table, "_write", overtaken_write)
     with pytest.raises(FileExistsError):
-        table.append(frame(spark, [(3, "slower")], SCHEMA))
+        table.upsert(frame(spark, [(3, "slower")], SCHEMA), ["id"])
     assert_rows(table.read().where("id = 3"), [(3, "faster")])
 
 
-def test_rows_appended_after_an_upsert_are_not_hidden_by_it(spark, table):
-    table.upsert(frame(spark, [(2, "new")], SCHEMA), ["id"])
-    table.append(frame(spark, [(2, "more")], SCHEMA))
-    assert_rows(table.read(), [(1, "a"), (2, "new"), (2, "more")])
-
-
-def test_a_table_is_merged_by_one_key_at_a_time(spark, table):
-    table.upsert(frame(spark, [(2, "new")], SCHEMA), ["id"])
-    with pytest.raises(ValueError, match="compact it"):
-        table.upsert(frame(spark, [(2, "new")], SCHEMA), ["value"])
-
-
-def test_a_lakehouse_lists_and_publishes_its_tables(spark, lake, table):
+def test_a_lakehouse_lists_its_tables_and_offers_them_to_sql(spark, lake, table):
     assert list(lake.layer("silver")) == ["rows"]
-    lake.publish("silver.rows")
+    lake.view("silver.rows")
     assert_rows(spark.sql("SELECT max(id) FROM silver_rows"), [(2,)])
     with pytest.raises(FileNotFoundError):
         lake.read("silver.other")

@@ -5,20 +5,15 @@ import random
 import pytest
 
 from pitlake.operators.merge import NewerWins
-from pitlake.sources import tables
 from pitlake.sources.files import file_stream
+from pitlake.sources.layouts import IDS_PER_RANGE
+from pitlake.sources.tables import StoredTable
 from pitlake.streaming.drain import for_each_batch
 from pitlake.streaming.merges import TotalsRule, stream_history, stream_totals, stream_upsert
 from tests.operators.test_history import OBSERVED, RULE, plain_history, random_observations
 from tests.support import NOW, assert_rows, at, land_parquet, physical_plan, stopping_at
 
 
-@pytest.fixture(autouse=True)
-def skipping(monkeypatch):
-    """Read targets as large tables are read; the tests of whole jobs cover small ones."""
-    monkeypatch.setattr(tables, "SKIP_ABOVE_BYTES", 0)
-
-
 @pytest.fixture
 def update_history(spark, lake, landing):
     def run():
@@ -36,6 +31,19 @@ def test_a_late_row_brings_back_a_collapsed_version(landing, update_history):
     assert_rows(history, [(1, "A", 1, at(1), at(2)), (1, "B", 2, at(2), at(3)), (1, "A", 3, at(3), None)])
 
 
+def test_a_batch_reads_and_writes_only_its_own_partitions(lake, landing, update_history, monkeypatch):
+    far = 5 * IDS_PER_RANGE
+    land_parquet(landing, [(key, 1, "A", at(1)) for key in (1, far)], OBSERVED)
+    update_history()
+    before, asked_for, read = lake.table("silver.history").partition_folders(), [], StoredTable.read
+    monkeypatch.setattr(StoredTable, "read", lambda table, parts=None: asked_for.append(parts) or read(table, parts))
+    land_parquet(landing, [(far, 2, "B", at(2))], OBSERVED)
+    history = update_history()
+    assert asked_for == [["5"]] * 3 + [None]
+    assert lake.table("silver.history").partition_folders()["0"] == before["0"]
+    assert_rows(history, [(1, "A", 1, at(1), None), (far, "A", 1, at(1), at(2)), (far, "B", 2, at(2), None)])
+
+
 @pytest.mark.parametrize("stop", ["silver.history", "kept.observed"])
 def test_history_survives_disorder_and_a_stop(landing, update_history, stop):
     observations = random_observations(8)
@@ -88,7 +96,6 @@ def test_a_resend_writes_nothing(spark, lake, landing):
     with stopping_at("silver.rows"):
         run()
     assert run() == [{"updated": 1}]
-    assert table.version.merge_counts["updated"] == 1
     assert_rows(table.read().drop("row_hash"), [(1, "A", 1, NOW), (2, "B", 2, NOW)])
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -83,6 +84,22 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the plan of every frame that the block writes or checkpoints, since a stored result is a bare scan."""
+    plans, write, checkpoint = [], ClassicDataFrame.write.fget, ClassicDataFrame.checkpoint
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return rows
+
+    with (
+        mock.patch.object(ClassicDataFrame, "write", property(lambda rows: write(recorded(rows)))),
+        mock.patch.object(ClassicDataFrame, "checkpoint", lambda rows: checkpoint(recorded(rows))),
+    ):
+        yield plans
+
+
 def land_parquet(folder: Path, rows: Iterable[Sequence], schema: str) -> None:
     """Deliver rows as one more file of a landing folder."""
     folder.mkdir(exist_ok=True)

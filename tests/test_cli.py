@@ -3,7 +3,7 @@
 import pytest
 
 from pitlake import cli
-from pitlake.plans.knowledge.inputs import QUESTION_SCHEMA
+from pitlake.plans.knowledge.inputs import CHAT_SCHEMA, QUESTION_SCHEMA
 from pitlake.plans.racing.schemas import PUSHED_SCHEMA
 from tests.deliveries import land_article, land_season
 from tests.support import assert_rows, data_dir, land_parquet, rows_of
@@ -57,13 +57,15 @@ def test_a_knowledge_base_from_refresh_to_evaluation(spark, lake, landing, run,
     land_article(landing, 1, 42, 1, "Lead.\n== Wins ==\nA long wait. Ann won the opener.")
     assert run("refresh-knowledge", "--landing", landing) == 0
 
-    turns = [(7, 0, "user", "Who won the opener?")]
-    land_parquet(tmp_path / "turns", turns, "conv_id bigint, turn int, role string, text string")
+    land_parquet(tmp_path / "turns", [(1, 7, "user", "Who won the opener?", None, None, 200, 1)], CHAT_SCHEMA)
     assert run("ask", "--conversations", tmp_path / "turns", "--save", tmp_path / "answers") == 0
     [answer] = spark.read.parquet(str(tmp_path / "answers")).collect()
-    assert answer.display_text.startswith("Ann won the opener. [1]\n\nSources:\n- Page 42 § Wins (https://")
+    assert answer.reply.startswith("Ann won the opener. [1]\n\nSources:\n- Page 42 § Wins (https://")
 
     land_parquet(tmp_path / "asked", [(1, "Who won the opener?", "Ann", "Page 42", None, True)], QUESTION_SCHEMA)
+    assert run("search", "--questions", tmp_path / "asked", "--save", tmp_path / "hits") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "hits")).where("place = 1").select("chunk_id"), [("42_400_0001",)])
+    assert run("ask", "--questions", tmp_path / "asked") == 0
     assert run("evaluate", "--questions", tmp_path / "asked") == 0
     marks = lake.read("gold.verdicts").select("eval_config", "correct")
     assert_rows(marks, [("no_rag", False), ("rag_200", True), ("rag_400", True)])

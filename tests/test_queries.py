@@ -1,10 +1,13 @@
 """Every folder-level query against the SQL that states its result, on awkward rows and on no rows at all."""
 
+import re
+
 import pytest
 
 from pitlake.plans.catalog import folder_queries
 from pitlake.plans.specs import spec_files, spec_sql
-from tests.support import assert_matches_sql, physical_plan, rows_of
+from pitlake.session import tuned
+from tests.support import assert_matches_sql, physical_plan, recorded_plans, rows_of
 
 QUERIES = folder_queries()
 STATED = [name for name in QUERIES if name in spec_files()]
@@ -15,9 +18,18 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
+    with recorded_plans() as plans:
+        result = QUERIES[name](spark, awkward_dir)
     assert_matches_sql(result, awkward_dir, spec_sql(name))
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+    assert not [step for plan in (*plans, physical_plan(result)) for step in UNSCALABLE_STEPS if step in plan]
+
+
+def test_the_gate_reads_only_the_fact_columns_that_it_checks(spark, awkward_dir):
+    with tuned(spark, {"spark.sql.maxMetadataStringLength": 1_000}), recorded_plans() as plans:
+        QUERIES["gold_quality_gate"](spark, awkward_dir)
+    scans = {scan for plan in plans if "check_name" in plan for scan in re.findall(r"ReadSchema: struct<(.*)>", plan)}
+    assert {"result_id:bigint", "race_id:bigint,driver_id:bigint"} <= scans
+    assert not [scan for scan in scans if "time_ms" in scan]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -25,6 +37,6 @@ def test_query_matches_its_sql_without_rows(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, spec_sql(name))
 
 
-@pytest.mark.parametrize("name", [name for name in OPEN if name != "profile_tables"])
+@pytest.mark.parametrize("name", [name for name in OPEN if name not in ("profile_tables", "publish_named_tables")])
 def test_open_query_gives_nothing_without_rows(spark, empty_dir, name):
     assert rows_of(QUERIES[name](spark, empty_dir)) == []
