@@ -191,6 +191,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from flush()
     if pending:
         yield from flush()
+    # The worker outlives the task, and would keep these buffers while other workers need the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _most_frequent(vocabulary: DataFrame, held_words: int, clustered_words: int) -> Lexicon:

@@ -7,6 +7,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from pitlake.llm.frames import STEP_SETTINGS
+from pitlake.session import tuned
+
 _STRIPE = 2**13
 _STRIPES = "stripe bigint, counts binary"
 
@@ -31,8 +34,9 @@ def sum_counters(rows: DataFrame, size: int, count: Callable[[pa.RecordBatch, np
 
     stripes = rows.mapInArrow(tally, _STRIPES).repartition("stripe").mapInArrow(add, _STRIPES)
     total = np.zeros(size, np.int64)
-    for start, counts in _unpacked(stripes.toArrow().to_batches()):
-        total[start : start + _STRIPE] = counts
+    with tuned(rows.sparkSession, STEP_SETTINGS):
+        for start, counts in _unpacked(stripes.toArrow().to_batches()):
+            total[start : start + _STRIPE] = counts
     return total
 
 

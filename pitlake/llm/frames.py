@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from pitlake.functions.columns import column
 from pitlake.session import materialize_columns, tuned
 
+# In force only while an operator runs a step of its own. Small Arrow batches keep the buffers of tasks small.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def document_key() -> Column:
     """Identifies a document even where ids are null or repeated. Rows equal in id and text are one document.
@@ -46,5 +52,5 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Later steps restart from here when an executor is lost, and the disk holds one step's shuffles at a time.
     """
-    with tuned(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with tuned(rows.sparkSession, STEP_SETTINGS):
         return materialize_columns(rows)
