@@ -81,16 +81,22 @@ class Segmenter:
         self._choose = choose
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        """Yield the pieces of the best path while reading. Convergence is tested once per window length."""
-        prefixes, choose, longest = self._prefixes, self._choose, self._longest
+        """Yield the pieces of the best path while reading.
+
+        Convergence is tested once per window length. In periodic text paths can stay apart for long; the tests then
+        thin out in proportion, which keeps the time linear.
+        """
+        prefixes, choose, next_test = self._prefixes, self._choose, self._longest
         newest = Boundary(0, "", 0.0, None)
         window: Window = []
         for position, character in enumerate(characters, 1):
             window = [(start, grown) for start, read in window if (grown := read + character) in prefixes]
             window.append((newest, character))
             newest = choose(window, position)
-            if position % longest == 0:
-                yield from _commit(_meeting_point({newest, *(start for start, _ in window)}))
+            if position == next_test:
+                meeting = _meeting_point({newest, *(start for start, _ in window)})
+                next_test += max(self._longest, position - meeting.position)
+                yield from _commit(meeting)
         yield from _commit(newest)
 
 
