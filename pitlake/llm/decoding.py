@@ -10,10 +10,10 @@ import lzma
 import re
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import zstandard
@@ -47,14 +47,16 @@ _INVISIBLE = (
     "\x00\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
     "\N{ZERO WIDTH NO-BREAK SPACE}"
 )
+# The first bytes of those characters in UTF-8, as they appear inside a decoded layer.
+_UTF8_LEADS = "\xe2\xe3\xef"
 _UNICODE_ESCAPE = re.compile(
     "|".join(
         [
             r"\\x([0-9A-Fa-f]{2})|[\\%]u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\u\{([0-9A-Fa-f]{1,6})\}",
             r"""\\["'/\\nr]""",
             "&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[a-z]{2,8});",
-            "[\xe2\xe3\xef][\x80-\xbf]{2}",
-            f"[{_LOOKALIKES}{_INVISIBLE}]",
+            f"[{_UTF8_LEADS}][\x80-\xbf]{{2}}",
+            f"[{_LOOKALIKES}]|[{_INVISIBLE}]+",
         ]
     )
 )
@@ -102,18 +104,20 @@ def _substituted(
     encoding: str, pattern: re.Pattern[str], replace: Callable[[re.Match[str]], str], text: str, offset: int
 ) -> Unwrapped:
     """Replace the matches in ``text``, which starts at ``offset`` of the outer text."""
-    edits = [(0, 0, 0, 0)]
+    new_starts, new_ends, old_starts, old_ends = (array("q", [0]) for _ in range(4))
 
     def edit(found: re.Match[str]) -> str:
-        replacement, (_, new_end, _, old_end) = replace(found), edits[-1]
-        new_start = new_end + found.start() - old_end
-        edits.append((new_start, new_start + len(replacement), *found.span()))
+        replacement = replace(found)
+        new_starts.append(new_ends[-1] + found.start() - old_ends[-1])
+        new_ends.append(new_starts[-1] + len(replacement))
+        old_starts.append(found.start())
+        old_ends.append(found.end())
         return replacement
 
     def source_of(position: int) -> Span:
-        _, new_end, old_start, old_end = edits[bisect_right(edits, position, key=itemgetter(0)) - 1]
-        beyond = position - new_end
-        return (old_start, old_end) if beyond < 0 else (old_end + beyond, old_end + beyond + 1)
+        last = bisect_right(new_starts, position) - 1
+        unedited = old_ends[last] + position - new_ends[last]
+        return (old_starts[last], old_ends[last]) if position < new_ends[last] else (unedited, unedited + 1)
 
     def locate(start: int, end: int) -> Span:
         return offset + source_of(start)[0], offset + source_of(end - 1)[1]
@@ -133,7 +137,7 @@ def _plain_characters(escape: re.Match[str]) -> str:
         return {"n": "\n", "r": "\r"}.get(written[1], written[1])
     if written[0] == "&":
         return html.unescape(written)
-    character = written.encode("latin-1").decode(errors="replace") if len(written) > 1 else written
+    character = written.encode("latin-1").decode(errors="replace") if written[0] in _UTF8_LEADS else written[0]
     return "" if character in _INVISIBLE else unicodedata.normalize("NFKC", character)
 
 

@@ -64,7 +64,8 @@ def plain_spans(text):
 
 
 def test_plain_secrets_are_those_of_a_direct_search(spark, tmp_path):
-    pieces = ["Token", "API_KEY", "ſecret", "passwd", "=", ": ", "'", "abc", "0123456789ab", ACCESS_KEY, "AKIA1", "é🏁 ", "%41"]
+    pieces = ["Token", "API_KEY", "ſecret", "passwd", "=", ": ", "'", "abc", "0123456789ab", "é🏁 ", "%41"]
+    pieces += [ACCESS_KEY, "AKIA1"]
     draw = random.Random(4)
     rows = [(key, "".join(draw.choices(pieces, k=draw.randrange(30)))) for key in range(400)] + [(400, None)]
     result = {row[0]: row for row in rows_of(queries.document_secrets(spark, write_documents(tmp_path, rows)))}
@@ -106,7 +107,7 @@ def test_depth_is_not_limited():
     for name in ["gzip", "base64", "bzip2"] * 5:
         text = WRAPPERS[name](text)
     assert [len(found.layers) for found in find_secrets(text)] == [25]
-    assert [len(found.layers) for found in find_secrets("%" + "25" * 1_200 + "74oken=madeup")] == [1_201]
+    assert [len(found.layers) for found in find_secrets("&" + "amp;" * 1_200 + "#116;oken=madeup")] == [1_201]
 
 
 def test_a_layer_that_unwraps_to_itself_ends_the_search(monkeypatch):
@@ -133,6 +134,11 @@ def test_harmless_encodings_give_nothing():
     assert find_secrets(" ".join([noise, *(wrap("just some words in a row") for wrap in WRAPPERS.values())])) == []
 
 
+@pytest.mark.parametrize("unit", ["A", "V", "%20", "\\", "token ", "x\x9c", "&amp;"])
+def test_very_long_periodic_texts_hold_no_secret(unit):
+    assert find_secrets(unit * 100_000) == []
+
+
 def test_odd_rows(spark):
     long = f"{prose(2, 50_000)} {ASSIGNMENT}"
     scanned = scan_secrets(with_clashing_columns(texts_frame(spark, [*odd_rows(), (10, long), (10, long)])))
