@@ -30,7 +30,7 @@ def learn_word_vectors(docs: DataFrame, rows: int = 2**16, width: int = 64) -> n
     """Return a matrix of unit vectors in which a word has the row of its hash. Every word of every text counts.
 
     Half of the ``width`` describes the word before, and half the word after. Rare words share their row with others,
-    so the size is fixed however large the corpus. The vectors are whitened, which takes out what contexts have in common.
+    so the size is fixed however large the corpus. Whitening takes out what all contexts have in common.
     """
     if width % 2 or not 2 <= width <= 512:
         raise ValueError("The width must be even, and between 2 and 512.")

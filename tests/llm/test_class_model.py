@@ -30,7 +30,8 @@ def tokens(text):
 
 def unigram_rows(rows):
     held_out = [key is not None and zlib.crc32(str(key).encode()) % 10 == 0 for key, _ in rows]
-    counts = Counter(token for (_, text), held in zip(rows, held_out, strict=True) if not held for token in tokens(text))
+    training = [text for (_, text), held in zip(rows, held_out, strict=True) if not held]
+    counts = Counter(token for text in training for token in tokens(text))
     total = counts.total()
     for (key, text), held in zip(rows, held_out, strict=True):
         own = [counts[token] for token in tokens(text)]

@@ -1,4 +1,5 @@
 import math
+import operator
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tests.support import assert_matches_sql, assert_rows, data_dir, frame
 def brute_force(asked, offered, k):
     hits = []
     for query_id, query in asked:
-        scored = [(-sum(a * b for a, b in zip(query, own, strict=False)), key) for key, own in offered if key != query_id]
+        scored = [(-sum(map(operator.mul, query, own)), key) for key, own in offered if key != query_id]
         hits += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:k], 1)]
     return hits
 
@@ -41,7 +42,8 @@ def test_few_exact_vectors_are_read():
 def test_scores_beyond_the_precision_of_a_double_stay_exact(spark):
     rows = [(key, [2**31, 2**30 + key, 1]) for key in range(1, 20)] + [(0, [2**31 - 1, 1, 1])]
     vectors = frame(spark, rows, "vec_id bigint, embedding array<bigint>")
-    assert_rows(exact_top_k(vectors.where("vec_id = 0"), approximation_file(vectors), 3), brute_force(rows[-1:], rows, 3))
+    hits = exact_top_k(vectors.where("vec_id = 0"), approximation_file(vectors), 3)
+    assert_rows(hits, brute_force(rows[-1:], rows, 3))
 
 
 def test_odd_rows(spark):

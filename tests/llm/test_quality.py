@@ -38,7 +38,8 @@ def test_held_out_labels_and_partitioning_have_no_influence(spark):
     true = [(key, int(key % 3 != 0)) for key, _ in rows]
     flipped = [(key, label ^ (zlib.crc32(str(key).encode()) % 5 == 0)) for key, label in true]
     scores = rows_of(queries.with_quality_scores(texts_frame(spark, rows), frame(spark, true, LABELS)))
-    assert_rows(queries.with_quality_scores(texts_frame(spark, rows).coalesce(1), frame(spark, flipped, LABELS)), scores)
+    again = queries.with_quality_scores(texts_frame(spark, rows).coalesce(1), frame(spark, flipped, LABELS))
+    assert_rows(again, scores)
 
 
 def test_words_with_the_same_neighbours_get_the_same_vector(spark):
@@ -76,7 +77,8 @@ def test_the_temperature_undoes_overconfidence():
 def test_odd_rows(spark):
     examples = [(key, junk(key) if key % 2 else prose(key)) for key in range(100, 140)]
     docs = with_clashing_columns(texts_frame(spark, odd_rows() + examples))
-    labels = [(key, 1 - key % 2) for key, _ in examples] + [(1, 1), (1, 1), (3, 0), (4, None), (None, 1), (99, 1), (6, 7)]
+    labels = [(key, 1 - key % 2) for key, _ in examples]
+    labels += [(1, 1), (1, 1), (3, 0), (4, None), (None, 1), (99, 1), (6, 7)]
     scored = score_quality(docs, fit_quality_model(docs, with_clashing_columns(frame(spark, labels, LABELS)), 35))
     assert_clashing_columns_survive(scored)
     scores = rows_of(scored.select("text", "score"))

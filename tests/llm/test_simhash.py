@@ -50,7 +50,8 @@ def test_tiles_lose_no_link(spark, radius, bucket_rows, tile_rows):
     signed = [value - (value >> 63 << 64) for value in values]
     groups = components(len(signed), lambda one, other: ((signed[one] ^ signed[other]) % 2**64).bit_count() <= radius)
     expected = [(value, min(signed[member] for member in group)) for value, group in zip(signed, groups, strict=True)]
-    links = near_links(frame(spark, [[value] for value in signed], "fingerprint bigint"), radius, bucket_rows, tile_rows)
+    fingerprints = frame(spark, [[value] for value in signed], "fingerprint bigint")
+    links = near_links(fingerprints, radius, bucket_rows, tile_rows)
     assert_rows(component_roots(links), [(value, root) for value, root in expected if value != root])
 
 
@@ -58,7 +59,8 @@ def test_tiles_lose_no_link(spark, radius, bucket_rows, tile_rows):
 def test_near_fingerprints_share_a_bucket_at_any_scale(count, ways):
     draw, masks = random.Random(18), bucket_masks(4, count)
     assert len(masks) == ways and all(-(2**63) <= mask < 2**63 for mask in masks)
-    assert all(any(not mask & difference for mask in masks) for difference in (flipped(0, draw, 4) for _ in range(3_000)))
+    for difference in (flipped(0, draw, 4) for _ in range(3_000)):
+        assert any(not mask & difference for mask in masks)
 
 
 def test_one_row_of_each_group_stays(spark):

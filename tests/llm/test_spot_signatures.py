@@ -32,7 +32,8 @@ def test_chains_skip_common_words_and_keep_their_distance(spark):
 def test_likeness_is_that_of_plain_sets(spark, chain, distance, threshold):
     pairs = [(prose(n), reworded(prose(n, 60 - n), n, n % 4)) for n in range(40)] + [("no anchor", "none either")]
     left, right = (spot_signatures(F.col(side), chain=chain, distance=distance) for side in "ab")
-    compared = frame(spark, pairs, "a string, b string").repartition(2).select("*", pruned_jaccard(left, right, threshold))
+    texts = frame(spark, pairs, "a string, b string").repartition(2)
+    compared = texts.select("*", pruned_jaccard(left, right, threshold))
     exact = [jaccard(*(plain_signatures(text, chain, distance) for text in pair)) for pair in pairs]
     assert_rows(compared, [(*pair, value * (value >= threshold)) for pair, value in zip(pairs, exact, strict=True)])
     assert "Python" not in physical_plan(compared)

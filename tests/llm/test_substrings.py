@@ -32,7 +32,7 @@ def brute_force(rows, length):
     return result
 
 
-@pytest.mark.parametrize("text", [b"a", b"aaaaaaa", b"abababab", b"mississippi", bytes(range(256)), prose(1).encode() * 2])
+@pytest.mark.parametrize("text", [b"a", b"aaaaa", b"ababab", b"mississippi", bytes(range(256)), prose(1).encode() * 2])
 @pytest.mark.parametrize("limit", [1, 3, 12, 50])
 def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(text, limit):
     data = np.frombuffer(text, np.uint8)
@@ -55,7 +55,8 @@ def test_random_texts_against_brute_force(spark, length, alphabet):
 def test_copies_and_passages_against_brute_force(spark, monkeypatch, suffix_array_bytes):
     monkeypatch.setattr(fragments, "MAX_TEXT_BYTES", suffix_array_bytes)
     draw, source = random.Random(14), prose("source", 120)
-    texts = [f"{prose(n, 9)}{source[draw.randrange(200) :][: draw.randrange(40, 130)]}{prose(-n, 9)}" for n in range(70)]
+    excerpts = (source[draw.randrange(200) :][: draw.randrange(40, 130)] for _ in range(70))
+    texts = [f"{prose(n, 9)}{excerpt}{prose(-n, 9)}" for n, excerpt in enumerate(excerpts)]
     texts += [reworded(prose("page", 90), n, n % 3) for n in range(30)] + ["na " * n for n in range(14, 60, 5)]
     rows = list(zip(draw.sample(range(1_000), len(texts)), texts, strict=True))
     assert_rows(remove_repeated_substrings(texts_frame(spark, rows), 50, 4_000).drop("text"), brute_force(rows, 50))
