@@ -127,7 +127,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     text), ``perplexity``, and ``base_score``, the log10 probability under a unigram model with the same smoothing.
 
     A null or empty text is a single end token. Rows are scored by their text alone, so ids may be null or repeated,
-    and repeated rows score alike. A model fitted on no rows knows no token. An empty table stays empty.
+    and repeated rows score alike. A model fitted on no rows knows no token. An empty table stays empty. Texts may have
+    any length. Other columns pass through, except those named like a score.
     """
     lexicon, unit_classes, order = model.lexicon, model.unit_classes, model.transitions.ndim
     # A word's emission is its class's share for an unknown word, times a lift that depends on the word's count alone.

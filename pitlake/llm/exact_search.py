@@ -66,7 +66,8 @@ def exact_top_k(
     ``queries`` has ``vec_id`` and ``embedding``, and ``pages`` comes from ``approximation_file``. Integer vectors give
     exact integer scores, which must fit 64 bits. A shorter vector counts as padded with zeros. Every indexed row is a
     candidate, even a repeated one; of queries that share an id, the greatest vector is used. A query gets fewer rows
-    where there are fewer candidates, and none from an empty table. A task searches a few pages for a block of queries.
+    where there are fewer candidates, and none from an empty table. Other columns are ignored, whatever their names.
+    A task searches a few pages for a block of queries.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

@@ -56,7 +56,8 @@ def remove_repeated_line_chunks(docs: DataFrame, window: int = 2, reach: int = 1
     Earlier means in a document with a smaller id, or further up in the same one. Only chunks with two or more lines
     that are not blank are removed, so single lines, null texts and empty texts stay as they are. A document that loses
     all its lines stays with an empty text. Null ids come last, and a hash of the text breaks ties between equal ids.
-    Rows equal in id and text are one document and get the same result. An empty table stays empty.
+    Rows equal in id and text are one document and get the same result. An empty table stays empty. Texts may have any
+    length. Other columns pass through, except one that is named ``lines_removed`` itself.
 
     Hashes only nominate chunks; they are compared by their bytes, and only nominated chunks are shuffled for that.
     """

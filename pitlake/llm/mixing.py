@@ -82,6 +82,7 @@ def mix_sources(
     Adds ``copy_index`` (from 0) and ``shuffle_key``, by which the result is sorted. See ``repetition_rates`` for the
     parameters. Null and empty texts weigh nothing, but are drawn at their source's rate. Rows equal in id and text
     get the same count and the same keys. A null id is hashed like any other, and an empty table stays empty.
+    Texts of any length and all other columns pass through, except those named like the two new ones.
     """
     source, law, draw = (spare_name(docs, name) for name in ("_source", "_law", "_draw"))
     distribution = F.arrow_udf(_distributions, "struct<least: int, steps: array<double>>")

@@ -57,7 +57,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that a document's quality is 1. It takes no shuffle.
 
     A score depends on the whole text and on nothing else, so equal texts and repeated rows score alike. Null, empty
-    and blank texts all get the score of a text without tokens. An empty table stays empty.
+    and blank texts all get the score of a text without tokens. An empty table stays empty. Texts may have any length.
+    Other columns pass through, except one that is named ``score`` itself.
     """
 
     def score(texts: pa.Array) -> pa.Array:

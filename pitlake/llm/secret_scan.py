@@ -62,6 +62,7 @@ def scan_secrets(docs: DataFrame, decoding_room: int = DECODING_ROOM) -> DataFra
     Null and empty texts have none. Every row is scanned by itself, so ids, ties and repeated rows do not matter, and
     an empty table stays empty. Bytes that are no UTF-8 count as replacement characters. A span that unwraps to more
     than ``decoding_room`` allows, as a decompression bomb does, is not passed as clean: it is found as ``opaque``.
+    Texts may have any length. Other columns pass through, except one that is named ``secrets`` itself.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

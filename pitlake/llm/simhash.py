@@ -65,7 +65,8 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, radius: int = 4)
 
     ``component_id`` is the smallest id that links lead to, and null only where all those ids are. Texts without words
     link like any others. Repeated rows stay repeated, rows that share an id are not linked by it, and an empty table
-    gives no rows. Equal fingerprints are one node, so a group of copies is never expanded into its pairs.
+    gives no rows. Equal fingerprints are one node, so a group of copies is never expanded into its pairs. Texts may
+    have any length, and other columns are ignored.
     """
     prints, nodes = _rooted_fingerprints(docs, shingle_words, radius)
     components = attach(nodes, _first_documents(nodes), ["root"])
@@ -77,6 +78,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """Keep exactly one row of each of the ``simhash_components``: that with the smallest id, null ids last.
 
     A hash of the text breaks ties between equal ids, and a hash of the other columns those between repeated documents.
+    All columns pass through, whatever their names.
     """
     key, place = spare_name(docs, "_key"), spare_name(docs, "_place")
     firsts = _first_documents(_rooted_fingerprints(docs, shingle_words, radius)[1])

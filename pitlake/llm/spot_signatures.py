@@ -84,7 +84,7 @@ def spot_duplicate_classes(docs: DataFrame, threshold: float = 0.8, signatures:
     No link is missed. Only sets of neighbouring length partitions that share one of their rarest signatures are
     compared. Equal sets are one node, and near copies first meet a single pivot, so a group of copies is never expanded
     into its pairs. Null and empty texts form one class. Repeated rows stay repeated, and a class whose ids are all null
-    has a null ``class_id``. An empty table gives no rows.
+    has a null ``class_id``. An empty table gives no rows. Texts may have any length, and other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

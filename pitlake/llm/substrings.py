@@ -42,7 +42,8 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 50, block_byte
 
     Strings are judged on the input and never cross documents. A null text is empty. Repeats within a document, or
     between rows with the same id, stay, so repeated rows get equal results. A null id is later than all others. An
-    empty table gives no rows. ``block_bytes`` of text are held by a task at a time; it never changes the result.
+    empty table gives no rows. ``block_bytes`` of text are held by a task at a time; it never changes the result,
+    and a longer text is still taken whole. Other columns are ignored, whatever their names.
     """
     if not 1 <= min_length <= 2**16:
         raise ValueError("The minimum length must be between 1 and 65,536 bytes.")
