@@ -11,7 +11,7 @@ from pitlake.llm.line_chunks import remove_repeated_line_chunks
 from pitlake.llm.mixing import mix_sources, tempered_weights
 from pitlake.llm.quality import fit_quality_model, score_quality
 from pitlake.llm.secret_scan import RULES, scan_secrets
-from pitlake.llm.sentence_pieces import decode_pieces, encode_pieces, load_piece_model
+from pitlake.llm.sentence_pieces import encode_pieces, load_piece_model
 from pitlake.llm.simhash import simhash_components
 from pitlake.llm.spot_signatures import spot_duplicate_classes
 from pitlake.llm.substrings import remove_repeated_substrings
@@ -123,10 +123,8 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_verified_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Replace ``text`` by ``token_ids`` and ``n_tokens``, and tell in ``round_trip`` whether they decode to it."""
-    model = load_piece_model(model_path)
-    round_trip = decode_pieces(F.col("token_ids"), model) == F.coalesce("text", F.lit(""))
-    counted = {"n_tokens": F.size("token_ids").cast("bigint"), "round_trip": round_trip}
-    return encode_pieces(docs, model).withColumns(counted).drop("text")
+    encoded = encode_pieces(docs, load_piece_model(model_path))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

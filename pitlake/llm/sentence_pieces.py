@@ -6,17 +6,20 @@ the model file and applies the model's text normalization.
 
 import os
 from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from pitlake.llm.batches import SLICE_BYTES, binary_array, byte_buffers, offsets_of, per_text, runs_within
+from pitlake.llm.batches import binary_array, byte_buffers, offsets_of, per_text, runs_within
+from pitlake.llm.frames import spare_name
 from pitlake.llm.viterbi import Segmenter, highest_total_score, merge_order
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -27,6 +30,7 @@ _RULES = {TrainerSpec.UNIGRAM: highest_total_score, TrainerSpec.BPE: merge_order
 _REMEMBERED_STRETCHES = 2**19
 _LONGEST_REMEMBERED_BYTES = 128
 _PAIR_BITS = 22
+_DECODED_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -77,13 +81,27 @@ def load_piece_model(path: str | None = None) -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``token_ids``, the ids of each whole text. It takes no shuffle.
+    """Add ``token_ids``, the ids of each whole text, and ``round_trip``: whether they decode to it. No shuffle is made.
 
-    Null and empty texts get no ids. Characters outside the vocabulary become byte ids, or the unknown id in a model
-    without them. Bytes that are no UTF-8 count as replacement characters. Every row is encoded by itself, so ids, ties
-    and repeated rows do not matter, and an empty table stays empty.
+    Null and empty texts get no ids, and make the round trip. Characters outside the vocabulary become byte ids, or the
+    unknown id in a model without them. Bytes that are no UTF-8 count as replacement characters. Every row is encoded by
+    itself, so ids, ties and repeated rows do not matter, and an empty table stays empty.
     """
-    return docs.withColumn("token_ids", per_text(F.make_valid_utf8("text"), lambda: Encoder(model), "array<int>"))
+
+    def start() -> Callable[[pa.Array], pa.Array]:
+        encode, decode = Encoder(model), Decoder(model)
+
+        def encode_and_verify(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            unchanged = pc.equal(decode(ids), texts.cast(pa.binary()).fill_null(b""))
+            return pa.StructArray.from_arrays([ids, unchanged], ["token_ids", "round_trip"])
+
+        return encode_and_verify
+
+    both = spare_name(docs, "_encoded")
+    encoded = per_text(F.make_valid_utf8("text"), start, "struct<token_ids: array<int>, round_trip: boolean>")
+    fields = {name: F.col(both)[name] for name in ("token_ids", "round_trip")}
+    return docs.withColumn(both, encoded).withColumns(fields).drop(both)
 
 
 def decode_pieces(token_ids: Column, model: PieceModel) -> Column:
@@ -92,26 +110,34 @@ def decode_pieces(token_ids: Column, model: PieceModel) -> Column:
     As in SentencePiece itself, the model's own mark for a space, U+2581, comes back as a space. Control ids, null ids
     and a null array give no text. Ids outside the vocabulary are unknown, and broken bytes are replacement characters.
     """
-    size, unknown_id = len(model.surfaces), model.unknown_id
-    surfaces = pa.array([*model.surfaces, *model.opening_surfaces], pa.binary())
-    is_silent = np.array([not surface for surface in model.surfaces])
+    decoder = Decoder(model)
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            for first, end in runs_within(rows.offsets.to_numpy(), _DECODED_AT_ONCE):
+                yield decoder(rows[first:end])
+
+    return F.make_valid_utf8(F.arrow_udf(decode, "binary")(token_ids.cast("array<int>")).cast("string"))
 
-    def decode_slice(rows: pa.ListArray) -> pa.Array:
+
+class Decoder:
+    """Turns arrays of ids into bytes within one task."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._size, self._unknown_id = len(model.surfaces), model.unknown_id
+        self._surfaces = pa.array([*model.surfaces, *model.opening_surfaces], pa.binary())
+        self._is_silent = np.array([not surface for surface in model.surfaces])
+
+    def __call__(self, rows: pa.ListArray) -> pa.Array:
         values, bounds = rows.flatten(), offsets_of(rows.value_lengths().fill_null(0).to_numpy())
-        ids = values.fill_null(unknown_id).to_numpy()
-        ids = np.where((ids >= 0) & (ids < size), ids, unknown_id)
-        spoken = values.is_valid().to_numpy(zero_copy_only=False) & ~is_silent[ids]
+        ids = values.fill_null(self._unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown_id)
+        spoken = values.is_valid().to_numpy(zero_copy_only=False) & ~self._is_silent[ids]
         ids, bounds = ids[spoken], offsets_of(spoken)[bounds]
-        ids[bounds[:-1][np.diff(bounds) > 0]] += size
-        data, offsets = byte_buffers(surfaces.take(ids))
+        ids[bounds[:-1][np.diff(bounds) > 0]] += self._size
+        data, offsets = byte_buffers(self._surfaces.take(ids))
         return binary_array(data, offsets[bounds])
 
-    def decode(rows: pa.Array) -> pa.Array:
-        runs = runs_within(rows.offsets.to_numpy(), SLICE_BYTES // 4)
-        return pa.concat_arrays([pa.array([], pa.binary()), *(decode_slice(rows[first:end]) for first, end in runs)])
-
-    return F.make_valid_utf8(F.arrow_udf(decode, "binary")(token_ids.cast("array<int>")).cast("string"))
-
 
 class Encoder:
     """Encodes slices of texts within one task.

@@ -14,8 +14,8 @@ COMMON = ["the", "of", "and", "to", "a", "in", "is"]
 SYLLABLES = ["ka", "lo", "mi", "ten", "ré", "su", "ñor", "bi", "dat", "Or", "ve", "xa"]
 # Every name that an operator uses for a helper column, and some that are awkward for any code.
 CLASHING = (
-    "_key _spans _source _law _draw _row _held _joined _place KEY spans span hash count word label root node block "
-    "shard data size rate weight bucket features a.b `"
+    "_key _spans _source _law _draw _row _held _joined _place _encoded KEY spans span hash count word label root node "
+    "block shard data size rate weight bucket features a.b `"
 ).split()
 
 

@@ -42,7 +42,8 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     junk = {key: " ".join(f"{word}!!" for word in prose(key, key % 90 + 9).split()) for key in range(300, 360)}
     planted = {400: "\n".join(passage), 401: "\n".join([*lines("own", 5), *passage]), 402: clean[9]}
     planted |= {403: essay, 404: f"{essay} more"}
-    rows = [(key, text, "en", "books" if key % 10 == 0 else "web", len(text)) for key, text in (clean | junk | planted).items()]
+    corpus = clean | junk | planted
+    rows = [(key, text, "en", "books" if key % 10 == 0 else "web", len(text)) for key, text in corpus.items()]
     folder = write_table(tmp_path, "labels", [(key, int(key in clean)) for key in range(0, 360, 2)], LABELS)
 
     good, shortened, distinct, mixed, tokenized = map(rows_of, run_stages(spark, frame(spark, rows, DOCUMENTS), folder))
@@ -55,7 +56,7 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert set(mixed) <= set(distinct)
     assert sum(row[3] == "books" for row in mixed) / len(mixed) == pytest.approx(0.27, abs=0.08)
     assert Counter(row[0] for row in tokenized) == Counter(row[0] for row in mixed)
-    assert all(round_trip and n_tokens == len(ids) > 0 for *_, ids, n_tokens, round_trip in tokenized)
+    assert all(round_trip and n_tokens == len(ids) > 0 for *_, ids, round_trip, n_tokens in tokenized)
 
 
 def test_every_stage_takes_odd_rows_and_keeps_all_columns(spark, tmp_path):

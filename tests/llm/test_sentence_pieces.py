@@ -73,9 +73,14 @@ def test_pieces_of_an_endless_text_are_committed_while_it_is_read(rule):
     assert next(read) - len("".join(pieces)) < 50
 
 
+def test_paths_that_never_converge_still_give_the_best_pieces():
+    scores = {"a": -2.0, "aa": -1.0}
+    assert list(Segmenter(scores, highest_total_score(scores)).pieces("a" * 200_001)) == ["a"] + ["aa"] * 100_000
+
+
 def test_the_sample_documents_make_the_round_trip(spark, library):
     texts = dict(rows_of(queries.read_table(spark, data_dir(), "documents").select("doc_id", "text")))
-    expected = [(key, ids, len(ids), True) for key, ids in zip(texts, library.encode([*texts.values()]), strict=True)]
+    expected = [(key, ids, True, len(ids)) for key, ids in zip(texts, library.encode([*texts.values()]), strict=True)]
     assert_rows(queries.tokenized_documents(spark, data_dir()), expected)
 
 
