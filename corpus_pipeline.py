@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pitlake.llm import queries
 from pitlake.llm.frames import keeping_columns, settle
-from pitlake.llm.line_chunks import remove_repeated_line_chunks
 from pitlake.llm.mixing import mix_sources
 from pitlake.llm.simhash import drop_near_duplicates
 from pitlake.session import build_session
@@ -38,13 +37,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that were null or empty before stay, and so do rows that repeat both id and text.
     """
-
-    def shortened(rows: DataFrame) -> DataFrame:
-        untouched = F.col("lines_removed") == 0
-        left = remove_repeated_line_chunks(rows).where(untouched | (F.col("text") != ""))
-        return left.withColumn("n_chars", F.length("text").cast("bigint"))
-
-    return keeping_columns(docs, ["lines_removed"], shortened)
+    is_left = (F.col("lines_removed") == 0) | (F.col("text") != "")
+    return keeping_columns(docs, ["lines_removed"], lambda rows: queries.without_repeated_lines(rows).where(is_left))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

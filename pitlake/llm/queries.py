@@ -75,10 +75,15 @@ def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spot_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Remove repeated chunks of lines, and correct ``n_chars`` where a text got shorter."""
+    n_chars = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return remove_repeated_line_chunks(docs).withColumn("n_chars", n_chars)
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document, less the chunks of lines that occur earlier in the corpus."""
-    shortened = remove_repeated_line_chunks(read_table(spark, data_dir, "documents"))
-    return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
+    return without_repeated_lines(read_table(spark, data_dir, "documents"))
 
 
 def with_quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
