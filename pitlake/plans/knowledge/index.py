@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,19 +34,33 @@ class IndexSync:
     embedded: int
 
 
-def _differences(chunks: DataFrame, stored: DataFrame, compared: Sequence[str], pages: DataFrame | None) -> DataFrame:
-    """The chunks of ``pages``, by default of all, that are ``wanted`` otherwise than they are ``held``."""
+class Backlog(NamedTuple):
+    """The ``pages`` that changed since an index was last synced, and a part of the ``chunks`` that holds all theirs."""
+
+    pages: DataFrame
+    chunks: DataFrame
+
+
+def _within(chunks: DataFrame, index: StoredTable, backlog: Backlog | None) -> list[DataFrame]:
+    """The chunks and the index rows to compare: those of the backlog's pages, or else all."""
+    if backlog is None:
+        return [chunks, index.read()]
+    sides = (backlog.chunks, index.read_near(backlog.pages))
+    return [side.join(backlog.pages, "page_id", "left_semi") for side in sides]
+
+
+def _differences(chunks: DataFrame, stored: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """The chunks that are ``wanted`` otherwise than they are ``held``."""
     entry = struct_of(name for name in compared if name not in _CHUNK_KEYS)
-    wanted, held = (side if pages is None else side.join(pages, "page_id", "left_semi") for side in (chunks, stored))
-    wanted, held = wanted.select(*_CHUNK_KEYS, entry.alias("wanted")), held.select(*_CHUNK_KEYS, entry.alias("held"))
+    wanted, held = chunks.select(*_CHUNK_KEYS, entry.alias("wanted")), stored.select(*_CHUNK_KEYS, entry.alias("held"))
     return wanted.join(held, _CHUNK_KEYS, "full").where("NOT (wanted <=> held)")
 
 
-def _entry_changes(chunks: DataFrame, stored: DataFrame, pages: DataFrame | None) -> DataFrame:
+def _entry_changes(chunks: DataFrame, stored: DataFrame, model: EmbeddingModel) -> DataFrame:
     """The index entries that must be ``inserted``, ``updated`` or ``deleted``, and which must be ``embedded``."""
     is_wanted, is_held = F.isnotnull("wanted"), F.isnotnull("held")
     same_vector = is_true(F.expr("wanted.text_hash = held.text_hash AND wanted.model_name = held.model_name"))
-    return _differences(chunks, stored, _ENTRY_COLUMNS, pages).select(
+    return _differences(chunks.withColumn("model_name", F.lit(model.name)), stored, _ENTRY_COLUMNS).select(
         *_CHUNK_KEYS,
         "wanted.*",
         (~is_held).alias("inserted"),
@@ -62,7 +77,8 @@ def index_model(index: StoredTable) -> str | None:
 
 def _embedded(entries: DataFrame, model: EmbeddingModel, number: int) -> DataFrame:
     this_sync = F.lit(number).cast("bigint").alias("embedded_in")
-    return with_embedding(entries, "chunk_text", model).select("chunk_id", *_ENTRY_COLUMNS, "embedding", this_sync)
+    embedded = with_embedding(entries, "chunk_text", model).withColumn("model_name", F.lit(model.name))
+    return embedded.select("chunk_id", *_ENTRY_COLUMNS, "embedding", this_sync)
 
 
 def _build(chunks: DataFrame, index: StoredTable, model: EmbeddingModel, mark: Mark | None) -> IndexSync:
@@ -72,13 +88,11 @@ def _build(chunks: DataFrame, index: StoredTable, model: EmbeddingModel, mark: M
 
 
 def _update(
-    chunks: DataFrame, index: StoredTable, model: EmbeddingModel, pages: DataFrame | None, mark: Mark | None
+    chunks: DataFrame, index: StoredTable, model: EmbeddingModel, backlog: Backlog | None, mark: Mark | None
 ) -> IndexSync:
     """Compare ids, hashes and filter columns; texts and vectors are fetched only for what differs."""
-    if pages is not None and index_model(index) != model.name:
-        pages = None
-    stored = index.read() if pages is None else index.read_near(pages)
-    differences = materialize(_entry_changes(chunks, stored, pages))
+    chunks, stored = _within(chunks, index, backlog if backlog and index_model(index) == model.name else None)
+    differences = materialize(_entry_changes(chunks, stored, model))
     counters = map(F.count_if, ("inserted", "updated", "deleted", "embedded"))
     [[size, *counts]] = differences.select(total_bytes(differences.schema), *counters).collect()
     sync = IndexSync(index.pointer.number + 1, *counts)
@@ -101,16 +115,15 @@ def sync_index(
     chunks: DataFrame,
     index: StoredTable,
     model: EmbeddingModel,
-    pages: DataFrame | None = None,
+    backlog: Backlog | None = None,
     mark: Mark | None = None,
 ) -> IndexSync:
     """Make the index hold exactly the chunks, calling the model only for texts that it has not embedded there.
 
-    If the caller knows which ``pages`` changed since the last sync, only these are compared. Both frames are read more
-    than once, so pass stored or materialized ones.
+    With a ``backlog``, only its pages are compared, unless the model changed. The chunks are read more than once, so
+    pass a stored or materialized frame.
     """
-    wanted = chunks.withColumn("model_name", F.lit(model.name))
-    sync = _update(wanted, index, model, pages, mark) if index.exists() else _build(wanted, index, model, mark)
+    sync = _update(chunks, index, model, backlog, mark) if index.exists() else _build(chunks, index, model, mark)
     index_rows, chunk_rows = run_together(index.spark, index.read().count, chunks.count)
     if index_rows != chunk_rows:
         raise QualityError(f"The index has {index_rows} rows, but there are {chunk_rows} chunks")
@@ -118,7 +131,7 @@ def sync_index(
 
 
 def sync_postings(
-    chunks: DataFrame, table: StoredTable, pages: DataFrame | None = None, mark: Mark | None = None
+    chunks: DataFrame, table: StoredTable, backlog: Backlog | None = None, mark: Mark | None = None
 ) -> int:
     """Make the table hold the postings of exactly the chunks, as ``sync_index`` does for their embeddings.
 
@@ -130,10 +143,9 @@ def sync_postings(
         return counted.withColumn("text_hash", F.when(F.col("term") == EVERY_DOCUMENT, F.col("text_hash")))
 
     compared = ["chunk_size", "category", "text_hash"]
-    chunks = chunks.withColumn("text_hash", F.xxhash64("text_hash"))
     table.create(postings(chunks).schema, by_page("term", "chunk_size"))
-    stored = table.read() if pages is None else table.read_near(pages)
-    changed = _differences(chunks, stored.where(F.col("term") == EVERY_DOCUMENT), compared, pages)
+    chunks, stored = _within(chunks, table, backlog)
+    changed = _differences(chunks, stored.where(F.col("term") == EVERY_DOCUMENT), compared)
     changed = measured_side(changed.select(*_CHUNK_KEYS, F.isnotnull("wanted").alias("is_wanted")))
     [[total, wanted]] = changed.select(F.count("*"), F.count_if("is_wanted")).collect()
     if total:
