@@ -19,7 +19,8 @@ def run_statements(
     """Apply statements in order, each as the next version, and append their changes to a change feed.
 
     Repeating a run under its ``run_id`` skips the statements that took effect. A run that stopped within a statement
-    must be repeated before another can start. An insert only adds files; other statements rewrite the table.
+    must be repeated before another can start. An insert only adds files. Other statements rewrite the partitions in
+    which they change rows.
     """
 
     def applied(stored: StoredTable) -> dict[str, int]:
@@ -34,11 +35,13 @@ def run_statements(
             continue
         rows, version = table.read(), sum(applied(table).values()) + 1
         commit = {"commit_version": F.lit(version).cast("bigint"), "committed_at": instant(now)}
-        feed.append(statement.changes(rows).withColumns(commit), mark)
+        changes = statement.changes(rows)
+        feed.append(changes.withColumns(commit), mark)
         if isinstance(statement, Insert):
             table.append(statement.new_rows, mark)
         else:
-            table.replace(statement.apply(rows), mark, layout=table.layout)
+            touched = table.partitions_of(changes)
+            table.replace_partitions(touched, statement.apply(table.read(touched)), mark)
 
 
 def migrate_table(table: StoredTable, renames: Mapping[str, str], drops: Iterable[str]) -> None:

@@ -17,10 +17,14 @@ _OUTCOME = "table_name string, row_count bigint, violating_rows bigint, written
 
 
 def load_csv_folders(landing: str, names: Iterable[str], lake: Lakehouse, layer: str) -> None:
-    """Replace rows and schema of each table ``<layer>.<name>`` by the CSV files in ``<landing>/<name>``."""
+    """Replace rows and schema of each table ``<layer>.<name>`` by the CSV files in ``<landing>/<name>``.
+
+    The tables are published, so that any job can read them by these names.
+    """
 
     def load(name: str) -> None:
         lake.table(f"{layer}.{name}").replace(read_csv(lake.spark, f"{landing}/{name}"))
+        lake.publish(f"{layer}.{name}")
 
     run_for_each(lake.spark, load, names)
 

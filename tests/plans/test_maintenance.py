@@ -140,6 +140,14 @@ def test_a_stopped_run_applies_each_statement_once(spark, lake, table, stop):
     assert_rows(feed.read().drop("committed_at"), [*changes, (2, None, "delete", 3), (7, None, "delete", 4)])
 
 
+def test_an_edit_rewrites_only_the_partitions_that_rows_leave_or_enter(spark, lake):
+    table = lake.table("silver.rows").replace(spark.range(30), layout=id_ranges("id", width=10))
+    before = table.partition_folders()
+    run_statements(table, lake.table("silver.changes"), [Update("id = 3", {"id": "13"}), Delete("false")], NOW, "move")
+    assert before.items() & table.partition_folders().items() == {("2", before["2"])}
+    assert [table.read([partition]).count() for partition in "012"] == [9, 11, 10]
+
+
 def test_no_other_run_starts_while_the_feed_is_ahead_of_the_table(lake, table):
     feed = lake.table("silver.changes")
     with stopping_at("silver.rows"):
@@ -162,6 +170,7 @@ def test_a_csv_load_replaces_rows_and_schema(landing, lake, table):
     (landing / "rows" / "a.csv").write_text("speed\n201.5\n")
     load_csv_folders(str(landing), ["rows"], lake, "silver")
     assert_rows(table.read(), [(201.5,)])
+    assert_rows(lake.spark.newSession().table("silver.rows"), [(201.5,)])
 
 
 def test_a_drop_in_volume_stops_the_job_even_under_one_clock(spark, lake):

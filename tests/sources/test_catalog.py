@@ -3,6 +3,7 @@ from pyspark.errors import UnsupportedOperationException
 
 from pitlake.operators.merge import NewerWins
 from pitlake.sources.catalog import CatalogTable
+from pitlake.sources.external import Connection, JdbcDatabase
 from pitlake.sources.files import file_stream
 from pitlake.sources.layouts import id_ranges
 from pitlake.streaming.merges import merge_if_newer
@@ -60,3 +61,8 @@ def test_a_catalog_target_gets_a_merge_statement(spark, tmp_path):
     with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
         merge_if_newer(batch, target, NewerWins(["id"], "sent", ["value"]), NOW)
     assert target.read().columns == ["id", "value", "row_hash", "sent", "processed_at"]
+
+
+def test_an_attached_database_keeps_wall_clock_timestamps_by_default(spark):
+    database = JdbcDatabase(spark, Connection("jdbc:nowhere", "shop"))
+    assert spark.conf.get(f"spark.sql.catalog.{database.catalog}.preferTimestampNTZ") == "true"
