@@ -12,9 +12,11 @@ in the order of the questions, so that no positions are shuffled.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,9 +76,13 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 50, block_byte
 
 
 def _parcels(block: int, questions: np.ndarray, shards: int) -> pa.Table:
-    """Pack questions that are ordered by route into one row for each shard that gets some."""
+    """Pack questions that are ordered by route into one row for each shard that gets some.
+
+    Spark's shuffle codec only shortens repeats, which distinct fragments lack, so they are entropy-coded here.
+    """
     addressed, firsts = np.unique((questions["route"] >> 32) * np.uint64(shards) >> 32, return_index=True)
-    payloads = binary_array(questions.view(np.uint8), np.append(firsts, len(questions)) * questions.itemsize)
+    compress, bounds = zstandard.ZstdCompressor(1).compress, pairwise([*firsts.tolist(), len(questions)])
+    payloads = pa.array([compress(questions[first:end].tobytes()) for first, end in bounds], pa.binary())
     return pa.table({"block": np.full(len(addressed), block), "shard": addressed.astype(np.int64), "payload": payloads})
 
 
@@ -84,9 +90,9 @@ def _answered(parcels: DataFrame, question: np.dtype, decide: Callable[[np.ndarr
     """Let each shard decide all its questions together, and replace them by their answers."""
 
     def answer(shard: pa.Table) -> pa.Table:
-        data, offsets = byte_buffers(shard["payload"].combine_chunks())
-        answers = decide(data.view(question))
-        payloads = binary_array(answers, offsets // question.itemsize * answers.itemsize)
+        asked = list(map(zstandard.ZstdDecompressor().decompress, shard["payload"].to_pylist()))
+        answers = decide(np.frombuffer(b"".join(asked), question))
+        payloads = binary_array(answers, offsets_of(list(map(len, asked))) // question.itemsize * answers.itemsize)
         return shard.select(["block", "shard"]).append_column("payload", payloads)
 
     return parcels.groupBy("shard").applyInArrow(answer, _PARCELS)
