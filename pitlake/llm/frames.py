@@ -21,11 +21,9 @@ def document_key() -> Column:
 
     Keys are never null, and sort by id with null ids last.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("anonymous"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # With the type that it has when read back from a table, a join on it needs no cast and its partitioning is reused.
+    return key.cast("struct<anonymous: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
