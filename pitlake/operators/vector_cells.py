@@ -20,6 +20,8 @@ _SEED_VECTORS_PER_CELL = 32
 _MAX_SEED_NUMBERS = 2**23
 _SEED_PASSES = 10
 _DISTANCES_AT_ONCE = 2**21
+# Multiples of one vector differ by rounding, but by less than this.
+_SAME_DIRECTION = 1e-5
 
 
 def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
@@ -60,17 +62,18 @@ def _tally_table(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -
 
 
 def _means(totals: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The cells' means. An empty cell restarts at one of the seeds that are worst served."""
-    empty = totals[:, 0] == 0
-    centres = totals[:, 2:] / np.maximum(totals[:, :1], 1)
-    if empty.any():
-        served_by = centres[~empty][_nearest_cells(seeds, centres[~empty])[:, 0]]
-        centres[empty] = seeds[np.argsort(-np.linalg.norm(seeds - served_by, axis=1))[: empty.sum()]]
-    return centres
+    """The cells' means. An empty cell restarts at one of the seeds that are worst served, or goes if all are served."""
+    filled = totals[totals[:, 0] > 0]
+    centres = filled[:, 2:] / filled[:, :1]
+    if len(centres) == len(totals):
+        return centres
+    distances = np.linalg.norm(seeds - centres[_nearest_cells(seeds, centres)[:, 0]], axis=1)
+    worst = np.argsort(-distances, kind="stable")[: len(totals) - len(centres)]
+    return np.vstack([centres, seeds[worst[distances[worst] > _SAME_DIRECTION]]])
 
 
 def _draw_seeds(vectors: DataFrame, cells: int) -> np.ndarray:
-    """A bounded, repeatable draw of distinct directions. Only those near the front of the hash order are shuffled."""
+    """A bounded, repeatable draw of distinct vectors. Only those near the front of the hash order are shuffled."""
     draw = F.abs(F.xxhash64("embedding") / 2.0**63)
     [[distinct, dimensions]] = vectors.select(F.approx_count_distinct(draw), F.max(F.size("embedding"))).collect()
     if not distinct:
@@ -79,16 +82,14 @@ def _draw_seeds(vectors: DataFrame, cells: int) -> np.ndarray:
         raise ValueError(f"The number of cells must be from 1 to {MAX_CENTRE_NUMBERS // dimensions}")
     count = max(cells, min(cells * _SEED_VECTORS_PER_CELL, _MAX_SEED_NUMBERS // dimensions))
     front = vectors.where(draw <= 2 * count / distinct).select("embedding").distinct()
-    seeds = to_unit_matrix(front.orderBy(draw).limit(count).toArrow()["embedding"])
-    _, first_places = np.unique(seeds.round(6), axis=0, return_index=True)
-    return seeds[np.sort(first_places)]
+    return to_unit_matrix(front.orderBy(draw).limit(count).toArrow()["embedding"])
 
 
 def train_cells(vectors: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Run k-means on the directions of all vectors, one scan per pass, starting from a few seeds per cell.
 
     Returns the centres that assign vectors to cells and the means of the cells so formed. There are fewer cells than
-    asked only if there are fewer distinct vectors. Unlike MLlib's k-means, this caches nothing, refills empty cells
+    asked only if there are fewer distinct directions. Unlike MLlib's k-means, this caches nothing, refills empty cells
     and stops as soon as few vectors move, which is all that an index needs.
     """
     seeds = _draw_seeds(vectors, cells)

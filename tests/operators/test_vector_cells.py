@@ -66,6 +66,13 @@ def test_there_are_no_more_cells_than_directions(spark, lake):
     assert_sound_cells(CellIndex(lake, "test").build(few, 16), few, 2)
 
 
+def test_multiples_of_a_vector_share_a_cell(spark, lake):
+    points = np.random.default_rng(8).normal(size=(3, 64))
+    multiples = frame(spark, [(key, 1, (points[key % 3] * (1 + key / 7)).tolist()) for key in range(30)], SCHEMA)
+    cells = CellIndex(lake, "test").build(multiples, 16).selectExpr("vec_id % 3 AS kind", "cell_id").distinct()
+    assert_rows(cells.select("cell_id"), [(0,), (1,), (2,)])
+
+
 def test_cells_that_do_not_settle_are_an_error(lake, vectors, monkeypatch):
     monkeypatch.setattr(vector_cells, "MAX_PASSES", 1)
     monkeypatch.setattr(vector_cells, "SETTLED_SHARE", -1)
