@@ -28,10 +28,10 @@ def register(spark: SparkSession, name: str, schema: StructType, folders: Mappin
 
     columns = schema.toNullable().toDDL()
     if WHOLE in folders:
-        placed = location(folders[WHOLE])
+        storage = f"OPTIONS (recursiveFileLookup true) {location(folders[WHOLE])}"
     else:
         columns = f"{columns}, {PARTITION} string"
-        placed = f"PARTITIONED BY ({PARTITION}) {location(min(folders.values()).rpartition('/')[0])}"
+        storage = f"PARTITIONED BY ({PARTITION}) {location(min(folders.values()).rpartition('/')[0])}"
 
     if spark.catalog.tableExists(name):
         declared = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_COLUMNS_PROPERTY)
@@ -40,10 +40,10 @@ def register(spark: SparkSession, name: str, schema: StructType, folders: Mappin
         if declared != columns:
             spark.sql(f"DROP TABLE {name}")
     properties = f"TBLPROPERTIES ('{_COLUMNS_PROPERTY}' = {sql_text(columns)})"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {placed} {properties}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {storage} {properties}")
 
     if WHOLE in folders:
-        spark.sql(f"ALTER TABLE {name} SET {placed}")
+        spark.sql(f"ALTER TABLE {name} SET {location(folders[WHOLE])}")
     else:
         known = {spec.partition("=")[2] for [spec] in spark.sql(f"SHOW PARTITIONS {name}").collect()}
         for partition in sorted(known | folders.keys()):

@@ -28,6 +28,8 @@ def test_a_name_and_its_view_follow_every_kind_of_write(spark, lake, layout):
         (table.append, [(2, "c")], [(1, "a"), (2, "c"), (20, "b")]),
         (lambda rows: table.upsert(rows, ["id"]), [(1, "A"), (30, "d")], [(1, "A"), (2, "c"), (20, "b"), (30, "d")]),
         (lambda rows: table.replace(rows, layout=layout), [(31, "e")], [(31, "e")]),
+        (lambda rows: table.replace(rows.selectExpr("*", "1 AS run"), split_by="run"), [(5, "f")], [(5, "f")]),
+        (table.append, [(6, "g")], [(5, "f"), (6, "g")]),
     ]
     for write, rows, expected in writes:
         write(frame(spark, rows, SCHEMA))
