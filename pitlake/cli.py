@@ -36,6 +36,7 @@ from pitlake.session import build_session
 from pitlake.sources.external import Connection, JdbcDatabase
 from pitlake.sources.files import file_stream
 from pitlake.sources.messages import KafkaTopics, MessageFolder
+from pitlake.sources.tables import StoredTable
 
 log = logging.getLogger("pitlake")
 
@@ -65,7 +66,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest new files and result messages, rebuild silver and gold, and run the quality gate."""
     messages = KafkaTopics(args.kafka, ["results"]) if args.kafka else MessageFolder(args.messages)
     lake = Lakehouse(spark, args.lake)
-    options = {"enforce_constraints": args.enforce, "publish": args.publish}
+    options = {"enforce_constraints": args.enforce, "publish": args.publish, "rebuild": args.rebuild}
     report = refresh_lakehouse(args.landing, messages, lake, _clock(args), **options).report
     gate_verdicts(report).show()
     require_pass(report)
@@ -174,6 +175,14 @@ def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     cluster(table, table, args.columns)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of replaced rows and unfinished writes, for your retention job."""
+    for layer in args.layers:
+        for table in Lakehouse(spark, args.lake).layer(layer).values():
+            for folder in table.unused_folders() if isinstance(table, StoredTable) else ():
+                print(folder)
+
+
 def _clock(args: argparse.Namespace) -> datetime:
     return args.now or datetime.now(UTC)
 
@@ -238,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--kafka", help="the bootstrap servers of a broker with the topic 'results'")
     refresh.add_argument("--enforce", action="store_true", help="refuse a gold table that breaks its constraints")
     refresh.add_argument("--publish", action="store_true", help="register the tables in Spark's catalog")
+    refresh.add_argument("--rebuild", action="store_true", help="also replace the tables that got no new input")
 
     command("gate", _gate)
     command("volumes", _volumes, has_result=True)
@@ -278,6 +288,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_model_options(evaluation, chat=True)
 
     command("profile", _profile, has_result=True).add_argument("layer")
+    command("unused", _unused).add_argument("layers", nargs="+")
 
     compact = command("compact", _compact)
     compact.add_argument("tables", nargs="+", metavar="layer.table")

@@ -17,6 +17,7 @@ from pitlake.plans.racing.silver import DRIVER_HISTORY, default_rules, prepared_
 from pitlake.plans.racing.tables import RacingTables
 from pitlake.session import run_together
 from pitlake.sources.messages import MessageSource
+from pitlake.sources.tables import Mark
 from pitlake.streaming.ingest import ingest_messages, ingest_raw_csv, ingest_stamped_csv
 from pitlake.streaming.merges import stream_history
 
@@ -51,12 +52,13 @@ def refresh_lakehouse(
     stamped_files: bool = False,
     enforce_constraints: bool = False,
     publish: bool = False,
+    rebuild: bool = False,
 ) -> Refresh:
     """Ingest new CSV files from ``<landing>/<entity>`` and new result messages, then rebuild silver and gold.
 
     Bronze, the parsed messages and the driver history advance from checkpoints, so no payload is ever parsed twice.
-    The other tables are replaced whole, because a late race can release any earlier result from quarantine. After a
-    stop at any point, run it again.
+    The other tables are replaced whole, because a late race can release any earlier result from quarantine. That is
+    done only where their input has grown, unless ``rebuild`` asks for all. After a stop at any point, run it again.
 
     Driver versions date from their rows' ingest time. That is ``now``, unless ``stamped_files`` says that the files end
     with the columns ``source_file`` and ``ingested_at``. With ``enforce_constraints``, a gold table that breaks its
@@ -68,17 +70,23 @@ def refresh_lakehouse(
     constraints = {f"gold.{name}": rules for name, rules in GOLD_CONSTRAINTS.items()} if enforce_constraints else {}
     tables = RacingTables(spark, lambda entity: lake.read(f"bronze.{entity}"), default_rules(now), constraints)
 
+    def state_of(*inputs: str) -> Mark | None:
+        """Stands for the rows of some input tables, and for the rules, which depend on the year."""
+        batches = sum(lake.stream_table(name).batches() for name in inputs)
+        return None if rebuild else Mark(f"rules of {now.year}", batches)
+
     def refresh_dimension(dimension: str) -> None:
         entity = DIMENSION_ENTITIES[dimension]
         bronze = lake.stream_table(f"bronze.{entity}")
         ingest_csv(f"{landing}/{entity}", bronze, now, list(ENTITY_COLUMNS[entity]))
+        store = partial(tables.store, lake, mark=state_of(f"bronze.{entity}"))
         if entity == "drivers":
             update_driver_history(bronze.follow(), lake)
             for name in ("kept.drivers", "silver.drivers"):
                 tables.provide(name, lake.table(name).read())
         else:
-            tables.store(lake, f"silver.{entity}")
-        tables.store(lake, f"quarantine.{entity}", f"gold.{dimension}")
+            store(f"silver.{entity}")
+        store(f"quarantine.{entity}", f"gold.{dimension}")
 
     def ingest_results() -> None:
         bronze, typed = lake.stream_table("bronze.results"), lake.stream_table("typed.results")
@@ -86,14 +94,19 @@ def refresh_lakehouse(
         typed.fill(typed_results(bronze.follow()))
         tables.provide("typed.results", typed.read())
 
-    def refresh_aggregates() -> None:
-        tables.pin("gold.season_results").store(lake, *(f"gold.{name}" for name in AGGREGATE_KEYS))
-
     def refresh_facts() -> None:
         run_together(spark, ingest_results, partial(refresh_dimension, "dim_race"))
-        tables.pin("checked.results").store(lake, "silver.results", "quarantine.results")
-        fact = tables.store(lake, "gold.fact_results").read("gold.fact_results")
-        run_together(spark, refresh_aggregates, partial(log_volume, lake.table(VOLUME_LOG), "fact_results", fact, now))
+        mark = state_of("typed.results", "bronze.races")
+
+        def store_from(shared: str, *names: str) -> None:
+            if not all(lake.table(name).has(mark) for name in names):
+                tables.pin(shared)
+            tables.store(lake, *names, mark=mark)
+
+        store_from("checked.results", "silver.results", "quarantine.results")
+        fact = tables.store(lake, "gold.fact_results", mark=mark).read("gold.fact_results")
+        aggregate = partial(store_from, "gold.season_results", *(f"gold.{name}" for name in AGGREGATE_KEYS))
+        run_together(spark, aggregate, partial(log_volume, lake.table(VOLUME_LOG), "fact_results", fact, now))
 
     others = (partial(refresh_dimension, name) for name in DIMENSION_ENTITIES if name != "dim_race")
     run_together(spark, refresh_facts, *others)

@@ -21,6 +21,7 @@ from pitlake.operators.history import build_history, current_values
 from pitlake.operators.rules import Rules, failing, require_rules
 from pitlake.plans.racing import gold, inputs, silver
 from pitlake.session import materialize_columns, run_for_each
+from pitlake.sources.tables import Mark
 
 type Reader = Callable[[str], DataFrame]
 
@@ -70,13 +71,16 @@ class RacingTables:
         self._frames |= run_for_each(self._spark, lambda name: materialize_columns(self.read(name)), names)
         return self
 
-    def store(self, lake: Lakehouse, *names: str) -> Self:
-        """Replace the stored tables of these names, side by side. A table that breaks its constraints is refused."""
+    def store(self, lake: Lakehouse, *names: str, mark: Mark | None = None) -> Self:
+        """Replace the stored tables of these names, side by side, except those already written under ``mark``.
+
+        A table that breaks its constraints is refused.
+        """
 
         def replace(name: str) -> DataFrame:
             if name in self.constraints:
                 require_rules(self.read(name), self.constraints[name], name)
-            return lake.table(name).replace(self.read(name)).read()
+            return lake.table(name).replace(self.read(name), mark).read()
 
         self._frames |= run_for_each(self._spark, replace, names)
         return self

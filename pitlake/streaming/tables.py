@@ -33,6 +33,11 @@ class StreamTable:
     def folders(self) -> list[str]:
         return [self._rows]
 
+    def batches(self) -> int:
+        """How many batches the sink has committed, which tells whether the table has grown."""
+        logged = self._folder.names("rows/_spark_metadata/[0-9]*")
+        return max((int(name.partition(".")[0]) + 1 for name in logged), default=0)
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._rows)
 

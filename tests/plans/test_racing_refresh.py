@@ -46,6 +46,18 @@ def test_late_input_is_worked_in_even_if_the_refresh_stops(landing, lake, refres
     assert_rows(counts, [("bronze", 4), ("silver", 3), ("quarantine", 0)])
 
 
+def test_only_the_tables_with_new_input_are_written_again(landing, lake, refresh):
+    def writes():
+        return [lake.table(f"gold.{name}").pointer.number for name in ("dim_circuit", "dim_race", "agg_driver_season")]
+
+    land_season(landing)
+    refresh()
+    land_csv(landing, "circuits", "101,park,The Park,Town,Land,5,0,0")
+    assert (refresh().failed_checks, writes()) == ([], [2, 1, 1])
+    refresh(rebuild=True)
+    assert writes() == [3, 2, 2]
+
+
 def test_a_repeated_race_fails_the_gate_but_not_the_refresh(landing, lake, refresh):
     land_season(landing)
     land_csv(landing, "races", "1,2020,1,100,Opener,2020-03-01,06:00:00")
