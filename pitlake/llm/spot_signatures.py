@@ -101,9 +101,11 @@ def spot_duplicate_classes(docs: DataFrame, threshold: float = 0.8, signatures:
         return sides.where(pruned_jaccard(F.col("spots"), F.col("other_spots"), threshold) > 0).select("node", "other")
 
     probes, indexed = _prefix_postings(sets, threshold)
-    pivots = indexed.groupBy(_BUCKET).agg(F.min("node").alias("other"))
+    # The set with the fewest rarer signatures lies in the middle of a group of near copies.
+    most_central = F.max(F.struct(F.col("overlap") / F.col("size"), "node"))["node"]
+    pivots = indexed.groupBy(_BUCKET).agg(most_central.alias("other"))
     roots = component_roots(verified(attach(probes, pivots, _BUCKET)))
-    rest = _pairs_across_roots(with_root(probes, roots, "node"), with_root(indexed, roots, "node"))
+    rest = _pairs_across_roots(with_root(probes, roots, "node"), with_root(indexed, roots, "node"), threshold)
     roots = component_roots(roots.union(verified(rest)))
 
     rooted = with_root(sets.select("digest", "first_id", "node"), roots, "node")
@@ -120,16 +122,24 @@ def _prefix_postings(sets: DataFrame, threshold: float) -> tuple[DataFrame, Data
     shared = attach(postings, postings.groupBy("spot").count().where("count > 1"), ["spot"])
     # The most signatures that two sets can share if this is the rarest one they share.
     overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "spot"))
-    placed = shared.select("node", "size", "spot", (overlap / F.col("size") + _SLACK).alias("overlap"))
-    prefixes = settle(placed.where(F.col("overlap") >= threshold))
+    share = F.col("overlap") / F.col("size") + _SLACK
+    prefixes = settle(shared.select("node", "size", "spot", overlap.alias("overlap")).where(share >= threshold))
     partition = length_partition(F.col("size"), threshold)
     probes = prefixes.withColumn("partition", F.explode(F.array(partition - 1, partition)))
-    indexed = prefixes.where(F.col("overlap") >= 2 * threshold / (1 + threshold)).withColumn("partition", partition)
-    return probes.drop("overlap"), indexed.drop("overlap")
+    return probes, prefixes.where(share >= 2 * threshold / (1 + threshold)).withColumn("partition", partition)
 
 
-def _pairs_across_roots(probes: DataFrame, indexed: DataFrame) -> DataFrame:
-    """The candidate pairs whose sets are not connected yet. Pairs within a component are never formed."""
-    indexed = indexed.withColumnsRenamed({"node": "other", "size": "other_size", "root": "other_root"})
-    met = attach(probes, indexed.select(*_BUCKET, "other_root").distinct(), _BUCKET).where("root != other_root")
-    return attach(met, indexed, [*_BUCKET, "other_root"]).where("other_size <= size")
+def _pairs_across_roots(probes: DataFrame, indexed: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that could still overlap enough and are not connected yet. Pairs within a component are never formed.
+
+    A set is first held against the best case of each other component, and only then against its members.
+    """
+    own = {name: f"other_{name}" for name in ("size", "overlap", "root")}
+    indexed = indexed.withColumnsRenamed({"node": "other", **own})
+    group = [*_BUCKET, "other_root"]
+    best_cases = indexed.groupBy(group).agg(F.min("other_size"), F.max("other_overlap"))
+    needed = threshold / (1 + threshold) * (F.col("size") + F.col("other_size")) * (1 - _SLACK)
+    may_match = (F.col("other_size") <= F.col("size")) & (F.least("overlap", "other_overlap") >= needed)
+    is_apart = F.col("root") != F.col("other_root")
+    met = attach(probes, best_cases.toDF(*group, "other_size", "other_overlap"), _BUCKET, where=is_apart & may_match)
+    return attach(met.drop("other_size", "other_overlap"), indexed, group, where=may_match)
