@@ -42,7 +42,8 @@ def test_a_lakehouse_from_refresh_to_upkeep(landing, run, tmp_path, capsys, capl
     assert run("volumes") == run("cluster", "gold.fact_results", "race_id") == run("compact", "gold.fact_results") == 0
     capsys.readouterr()
     assert run("unused", "bronze", "gold") == 0
-    assert ["/gold/fact_results/rows-" in folder for folder in capsys.readouterr().out.split()] == [True, True]
+    [before_clustering] = capsys.readouterr().out.split()
+    assert "/gold/fact_results/rows-" in before_clustering
     assert run("gate", "--now", "2026-02-01") == 1
     assert "The quality gate failed: consistency.bronze_freshness\n" in caplog.text
 
