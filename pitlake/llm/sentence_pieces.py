@@ -5,6 +5,7 @@ the model file and applies the model's text normalization.
 """
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _Piece = ModelProto.SentencePiece
 _RULES = {TrainerSpec.UNIGRAM: highest_total_score, TrainerSpec.BPE: merge_order}
+# What a user-defined piece scores in a unigram model: more than any ordinary pieces over the same characters.
+_USER_DEFINED_SCORE = -0.1
 _REMEMBERED_STRETCHES = 2**19
 _LONGEST_REMEMBERED_BYTES = 128
 _PAIR_BITS = 22
@@ -40,6 +43,7 @@ class PieceModel:
     serialized: bytes
     kind: int
     ids: dict[str, int]
+    # A piece without a score is cut out of a text before the rest is segmented.
     scores: dict[str, float]
     unknown_id: int
     byte_ids: list[int]
@@ -55,8 +59,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     trainer, normalizer, pieces = model.trainer_spec, model.normalizer_spec, list(model.pieces)
     if trainer.model_type not in _RULES or trainer.treat_whitespace_as_suffix:
         raise ValueError("Only unigram and byte-pair models that put spaces before words are supported.")
-    if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in pieces):
-        raise ValueError("Models with user-defined or unused pieces are not supported.")
+    if any(piece.type == _Piece.UNUSED for piece in pieces):
+        raise ValueError("Models with unused pieces are not supported.")
 
     def surface(piece: _Piece, dropped_prefix: str = "") -> bytes:
         if piece.type == _Piece.BYTE:
@@ -68,11 +72,14 @@ def load_piece_model(path: str | None = None) -> PieceModel:
         return [number for number, piece in enumerate(pieces) if piece.type == kind]
 
     added_prefix = SPACE if normalizer.add_dummy_prefix or normalizer.remove_extra_whitespaces else ""
+    scores = {pieces[number].piece: pieces[number].score for number in ids_of(_Piece.NORMAL)}
+    if trainer.model_type == TrainerSpec.UNIGRAM:
+        scores |= {pieces[number].piece: _USER_DEFINED_SCORE for number in ids_of(_Piece.USER_DEFINED)}
     return PieceModel(
         serialized=serialized,
         kind=trainer.model_type,
-        ids={pieces[number].piece: number for number in ids_of(_Piece.NORMAL)},
-        scores={pieces[number].piece: pieces[number].score for number in ids_of(_Piece.NORMAL)},
+        ids={pieces[number].piece: number for number in ids_of(_Piece.NORMAL) + ids_of(_Piece.USER_DEFINED)},
+        scores=scores,
         unknown_id=ids_of(_Piece.UNKNOWN)[0],
         byte_ids=sorted(ids_of(_Piece.BYTE), key=lambda number: surface(pieces[number])),
         surfaces=[surface(piece) for piece in pieces],
@@ -150,15 +157,21 @@ class Encoder:
         self._model = model
         self._normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
         self._segmenter = Segmenter(model.scores, _RULES[model.kind](model.scores))
+        unscored = sorted(model.ids.keys() - model.scores.keys(), key=len, reverse=True)
+        self._unscored = re.compile(f"({'|'.join(map(re.escape, unscored))})") if unscored else None
         self._remembered: dict[bytes, bytes] = {}
         # Pairs that share a slot can only make a stretch longer.
         self._joinable = np.zeros(2**_PAIR_BITS, bool)
-        characters, bounds = _code_points(list(model.scores))
+        characters, bounds = _code_points(list(model.ids))
         self._joinable[np.delete(_pair_slots(characters), bounds[1:-1] - 1)] = True
 
+    def _pieces(self, text: str) -> Iterator[str]:
+        for place, part in enumerate(self._unscored.split(text) if self._unscored else [text]):
+            yield from [part] if place % 2 else self._segmenter.pieces(part)
+
     def _encode_stretch(self, stretch: bytes) -> bytes:
         model, ids = self._model, array("i")
-        for piece in self._segmenter.pieces(stretch.decode("utf-32-le")):
+        for piece in self._pieces(stretch.decode("utf-32-le")):
             if piece in model.ids:
                 ids.append(model.ids[piece])
             else:

@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from pitlake.llm import queries
-from pitlake.llm.sentence_pieces import SPACE, Encoder, decode_pieces, encode_pieces, load_piece_model
+from pitlake.llm.sentence_pieces import SPACE, Decoder, Encoder, decode_pieces, encode_pieces, load_piece_model
 from pitlake.llm.viterbi import Segmenter, highest_total_score, merge_order
 from tests.llm.corpus import assert_clashing_columns_survive, odd_rows, texts_frame, with_clashing_columns
 from tests.support import assert_rows, data_dir, frame, rows_of
@@ -51,6 +51,25 @@ def test_hand_made_models_give_the_librarys_ids(tmp_path, kind, seed):
     assert encoded == SentencePieceProcessor(model_proto=proto.SerializeToString()).encode(texts)
 
 
+@pytest.mark.parametrize("kind", [TrainerSpec.UNIGRAM, TrainerSpec.BPE])
+def test_user_defined_pieces_stay_whole_as_in_the_library(tmp_path, kind):
+    draw, proto, defined = random.Random(11), ModelProto(), ["<sep>", "<sep>+", "(.*)", "abba", f"{SPACE}é"]
+    proto.trainer_spec.model_type = kind
+    proto.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
+    for piece in defined:
+        proto.pieces.add(piece=piece, type=ModelProto.SentencePiece.USER_DEFINED)
+    for piece, score in random_scores(draw, f"ab{SPACE}").items():
+        if piece not in defined:
+            proto.pieces.add(piece=piece, score=score)
+    (tmp_path / "own.model").write_bytes(proto.SerializeToString())
+    own = load_piece_model(str(tmp_path / "own.model"))
+    library = SentencePieceProcessor(model_proto=own.serialized)
+    texts = ["".join(draw.choices([*"aabb +é", "<sep>", "<se", "(.*)"], k=draw.randrange(20))) for _ in range(500)]
+    encoded = Encoder(own)(pa.array(texts))
+    assert encoded.to_pylist() == library.encode(texts)
+    assert Decoder(own)(encoded).cast(pa.string()).to_pylist() == library.decode(encoded.to_pylist())
+
+
 def test_no_segmentation_scores_higher():
     draw = random.Random(9)
     scores = random_scores(draw, "abc")
