@@ -1,27 +1,33 @@
 """Exact top-k inner-product search over a vector-approximation file (Weber, Schek and Blott, 1998).
 
-The file holds, beside each vector, the one-byte cell of each of its components. Scanning the cells bounds every score
-from both sides. Exact vectors are then read, most promising first, only until no other can reach the k-th result.
+The file holds the one-byte cell of every component in one column, and the exact vectors in another. A search first
+scans the cells alone, which bounds every score from both sides. Each query then visits only the pages that can hold
+one of its results. There it reads exact vectors, most promising first, until no other can reach the k-th result.
 With the negated score as the distance, that is the order of the distances' lower bounds.
 """
 
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from pitlake.llm.batches import expand, offsets_of, runs_within
 from pitlake.llm.frames import parts_of, settle
+from pitlake.operators.joins import attach
 from pitlake.operators.ranking import top_per_group
 
 PAGE_COMPONENTS = 2**19
-PAGES_PER_TASK = 8
+PAGES_PER_TASK = 64
 QUERIES_PER_TASK = 4096
 _BOUNDS_AT_ONCE = 2**20
+# Every candidate reaches this score, but no skipped vector does.
+_NO_FLOOR = -sys.float_info.max
+_LEADS = "query_id bigint, page bigint, upper double, lowers array<double>"
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -48,14 +54,16 @@ def approximation_file(vectors: DataFrame, bits: int = 8, page_components: int =
         for batch in batches:
             sizes = batch["embedding"].value_lengths().to_numpy() + 1
             for first, end in runs_within(offsets_of(sizes), page_components):
-                page = Page.of(batch["vec_id"][first:end].to_numpy(), _matrix(batch["embedding"][first:end]), bits)
-                yield page.as_row()
+                exact = _matrix(batch["embedding"][first:end])
+                ids, edges, cells = Page.of(batch["vec_id"][first:end].to_numpy(), exact, bits)
+                values = [ids, edges.ravel(), cells.tobytes(), exact.ravel()]
+                yield pa.record_batch([[value] for value in values], [*Page._fields, "exact"])
 
     usable = usable_vectors(vectors)
     components = usable.schema["embedding"].dataType.simpleString()
     schema = f"ids array<bigint>, edges array<double>, cells binary, exact {components}"
     # Where a page ends depends on the order of the rows, so the pages are fixed before anything relies on them.
-    return settle(usable.mapInArrow(paginate, schema))
+    return settle(usable.mapInArrow(paginate, schema).withColumn("page", F.monotonically_increasing_id()))
 
 
 def exact_top_k(
@@ -67,111 +75,167 @@ def exact_top_k(
     exact integer scores, which must fit 64 bits. A shorter vector counts as padded with zeros. Every indexed row is a
     candidate, even a repeated one; of queries that share an id, the greatest vector is used. A query gets fewer rows
     where there are fewer candidates, and none from an empty table. Other columns are ignored, whatever their names.
-    A task searches a few pages for a block of queries.
+    A task holds about ``queries_per_task`` queries, however many of them want the same page.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    queries = settle(usable_vectors(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
+    distinct = usable_vectors(queries).groupBy("vec_id").agg(F.max("embedding"))
+    queries = settle(distinct.toDF("query_id", "embedding"))
+    leads = settle(scan_cells(queries, pages, k, skip_own_id, queries_per_task))
+    visits = settle(pages_to_visit(leads, k))
+    hits = _read_exact(visits, queries, pages, k, skip_own_id, queries_per_task)
+    ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+def scan_cells(queries: DataFrame, pages: DataFrame, k: int, skip_own_id: bool, queries_per_task: int) -> DataFrame:
+    """Bound the scores of ``(query_id, embedding)`` rows without touching an exact vector.
+
+    A task scans a shelf of pages for a block of queries. For each page that can hold one of a query's ``k`` best on
+    that shelf, it returns the page's highest ``upper`` bound, and its ``lowers`` that are among the ``k`` best.
+    """
+    blocks, page_count = parts_of(queries.count(), queries_per_task), pages.count()
+    idle_cores = pages.sparkSession.sparkContext.defaultParallelism // blocks
+    parts = {"block": blocks, "shelf": max(parts_of(page_count, PAGES_PER_TASK), min(page_count, idle_cores))}
+
+    def scan(block: pa.Table, shelf: pa.Table) -> pa.Table:
+        query_ids, vectors = block["query_id"].to_numpy(), _matrix(block["embedding"].combine_chunks())
+        uppers, lowers = np.empty((len(block), len(shelf))), np.empty((len(block), len(shelf), k))
+        for place, row in enumerate(shelf.to_batches(1)):
+            for some, lower, upper in Page.from_row(row).bounds(vectors, query_ids if skip_own_id else None):
+                uppers[some, place], lowers[some, place] = upper.max(axis=1), _highest(lower, k)
+        floors = np.maximum(_highest(lowers.reshape(len(block), len(shelf) * k), k).min(axis=1), _NO_FLOOR)
+        query, place = np.nonzero(uppers >= floors[:, None])
+        is_high = lowers[query, place] >= floors[query, None]
+        high = pa.ListArray.from_arrays(offsets_of(is_high.sum(axis=1)).astype(np.int32), lowers[query, place][is_high])
+        page = shelf["page"].to_numpy()[place]
+        return pa.table({"query_id": query_ids[query], "page": page, "upper": uppers[query, place], "lowers": high})
+
+    def tiled(rows: DataFrame, by: str, own: str, other: str) -> GroupedData:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(by), F.lit(parts[own])).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1)))).groupBy(*parts)
+
+    shelves = tiled(pages.select("page", *Page._fields), "page", "shelf", "block")
+    return tiled(queries, "query_id", "block", "shelf").cogroup(shelves).applyInArrow(scan, _LEADS)
+
+
+def pages_to_visit(leads: DataFrame, k: int) -> DataFrame:
+    """Of the pages from ``scan_cells``, keep those that reach a query's ``floor``: its k-th highest lower bound."""
+    lowers = leads.select("query_id", F.explode("lowers").alias("floor"))
+    floors = top_per_group(lowers, ["query_id"], [F.desc("floor")], k).where(F.col("place") == k)
+    floored = attach(leads, floors, ["query_id"], "left").fillna({"floor": _NO_FLOOR})
+    return floored.where("upper >= floor").select("query_id", "page", "floor")
+
+
+def _read_exact(
+    visits: DataFrame, queries: DataFrame, pages: DataFrame, k: int, skip_own_id: bool, queries_per_task: int
+) -> DataFrame:
+    """Each visit's best ``(query_id, vec_id, score)``. The visitors of a popular page take it in several turns."""
     kinds = (queries.schema["embedding"].dataType.elementType, pages.schema["exact"].dataType.elementType)
     is_integer = all(isinstance(kind, IntegralType) for kind in kinds)
     sql_type, score_type = ("bigint", np.int64) if is_integer else ("double", np.float64)
-    parts = {"block": parts_of(queries.count(), queries_per_task), "shelf": parts_of(pages.count(), PAGES_PER_TASK)}
 
-    def search(block: pa.Table, shelf: pa.Table) -> pa.Table:
-        query_ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"].combine_chunks())
-        best = [Best(k, score_type) for _ in query_ids]
-        for row in shelf.to_batches(1):
-            Page.from_row(row).search(vectors, best, query_ids if skip_own_id else None)
+    def read(visitors: pa.Table, page: pa.Table) -> pa.Table:
+        query_ids, vectors = visitors["query_id"].to_numpy(), _matrix(visitors["embedding"].combine_chunks())
+        best = [Best(k, score_type, floor) for floor in visitors["floor"].to_numpy()]
+        [row] = page.to_batches()
+        Page.from_row(row).search(vectors, row["exact"].flatten().to_numpy(), best, query_ids if skip_own_id else None)
         return pa.table(
             {
-                "query_id": query_ids.repeat(np.array([len(hits.ids) for hits in best], int)),
-                "vec_id": np.concatenate([np.empty(0, np.int64), *(hits.ids for hits in best)]),
-                "score": np.concatenate([np.empty(0, score_type), *(hits.scores for hits in best)]),
+                "query_id": query_ids.repeat([len(hits.ids) for hits in best]),
+                "vec_id": np.concatenate([hits.ids for hits in best]),
+                "score": np.concatenate([hits.scores for hits in best]),
             }
         )
 
-    def tiled(rows: DataFrame, by: str, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64(by), F.lit(parts[own])).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
-
-    left = tiled(queries, "vec_id", "block", "shelf").groupBy(*parts)
-    right = tiled(pages, "ids", "shelf", "block").groupBy(*parts)
-    hits = left.cogroup(right).applyInArrow(search, f"query_id bigint, vec_id bigint, score {sql_type}")
-    ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    turns = visits.groupBy("page").agg(F.ceil(F.count("*") / queries_per_task).alias("turns"))
+    queued = attach(visits, turns, ["page"]).withColumn("turn", F.pmod(F.xxhash64("query_id"), "turns"))
+    every_turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1))
+    visited = attach(pages, turns, ["page"]).withColumn("turn", every_turn).drop("turns").groupBy("page", "turn")
+    visitors = attach(queued.drop("turns"), queries, ["query_id"]).groupBy("page", "turn")
+    return visitors.cogroup(visited).applyInArrow(read, f"query_id bigint, vec_id bigint, score {sql_type}")
 
 
 class Best:
-    """One query's best hits so far, in rank order, and the number of exact vectors that were read for it."""
+    """One query's best hits so far, in rank order, and the number of exact vectors that were read for it.
 
-    def __init__(self, k: int, score_type: type) -> None:
-        self.k = k
+    ``floor`` is a score that ``k`` candidates are known to reach.
+    """
+
+    def __init__(self, k: int, score_type: type, floor: float = _NO_FLOOR) -> None:
+        self.k, self.floor = k, floor
         self.ids, self.scores = np.empty(0, np.int64), np.empty(0, score_type)
         self.vectors_read = 0
 
-    @property
-    def score_to_reach(self) -> float:
-        return float(self.scores[-1]) if len(self.scores) == self.k else -np.inf
-
     def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
         self.vectors_read += len(ids)
         ids, scores = np.concatenate([self.ids, ids]), np.concatenate([self.scores, scores])
         kept = np.lexsort((ids, -scores))[: self.k]
         self.ids, self.scores = ids[kept], scores[kept]
+        if len(kept) == self.k:
+            self.floor = max(self.floor, float(self.scores[-1]))
 
 
 class Page(NamedTuple):
-    """Some vectors with their cells. In dimension ``d``, cell ``c`` reaches from ``edges[d, c]`` to the next edge."""
+    """The cells of some vectors. In dimension ``d``, cell ``c`` reaches from ``edges[d, c]`` to the next edge."""
 
     ids: np.ndarray
     edges: np.ndarray
     cells: np.ndarray
-    exact: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, exact: np.ndarray, bits: int) -> "Page":
         columns = exact.T.astype(np.float64)
         edges = np.sort(columns)[:, np.linspace(0, len(ids) - 1, 2**bits + 1).round().astype(int)]
         cells = [np.searchsorted(cuts[1:-1], column, "right") for cuts, column in zip(edges, columns, strict=True)]
-        return cls(ids, edges, np.array(cells, np.uint8), exact)
-
-    def as_row(self) -> pa.RecordBatch:
-        values = [self.ids, self.edges.ravel(), self.cells.tobytes(), self.exact.ravel()]
-        return pa.record_batch([[value] for value in values], self._fields)
+        return cls(ids, edges, np.array(cells, np.uint8))
 
     @classmethod
     def from_row(cls, row: pa.RecordBatch) -> "Page":
-        ids, edges, exact = (row[name].flatten().to_numpy() for name in ("ids", "edges", "exact"))
+        ids, edges = (row[name].flatten().to_numpy() for name in ("ids", "edges"))
         cells = np.frombuffer(row["cells"][0].as_buffer(), np.uint8).reshape(-1, len(ids))
-        return cls(ids, edges.reshape(len(cells), -1), cells, exact.reshape(len(ids), -1))
+        return cls(ids, edges.reshape(len(cells), -1), cells)
 
-    def search(self, queries: np.ndarray, best: list[Best], skipped_ids: np.ndarray | None) -> None:
-        """Bring each query's ``best`` up to date with this page."""
+    def search(self, queries: np.ndarray, exact: np.ndarray, best: list[Best], skipped_ids: np.ndarray | None) -> None:
+        """Bring each query's ``best`` up to date with this page, whose vectors lie end to end in ``exact``."""
+        width = min(queries.shape[1], len(self.cells))
+        exact = exact.reshape(len(self.ids), -1)[:, :width]
+        for some, _, uppers in self.bounds(queries, skipped_ids):
+            for query, hits, upper in zip(queries[some, :width], best[some], uppers, strict=True):
+                waiting = np.flatnonzero(upper >= hits.floor)
+                waiting, step = waiting[np.argsort(-upper[waiting])], hits.k
+                while len(waiting):
+                    read, waiting = waiting[:step], waiting[step:]
+                    hits.offer(self.ids[read], (exact[read] * query).sum(axis=1))
+                    waiting, step = waiting[upper[waiting] >= hits.floor], 2 * step
+
+    def bounds(
+        self, queries: np.ndarray, skipped_ids: np.ndarray | None
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For some queries at a time, the lowest and the highest score that the cells of each vector allow.
+
+        Both are minus infinity for the vectors that a query skips.
+        """
         width = min(queries.shape[1], len(self.cells))
-        queries, exact = queries[:, :width], self.exact[:, :width]
-        for number, (lower, upper) in enumerate(self._bounds(queries)):
-            hits = best[number]
-            if skipped_ids is not None:
-                own = self.ids == skipped_ids[number]
-                lower[own], upper[own] = -np.inf, np.nan
-            certain = np.partition(lower, -hits.k)[-hits.k] if len(lower) >= hits.k else -np.inf
-            waiting = np.flatnonzero(upper >= max(certain, hits.score_to_reach))
-            waiting, step = waiting[np.argsort(-upper[waiting])], hits.k
-            while len(waiting):
-                read, waiting = waiting[:step], waiting[step:]
-                hits.offer(self.ids[read], (exact[read] * queries[number]).sum(axis=1))
-                waiting, step = waiting[upper[waiting] >= hits.score_to_reach], 2 * step
-
-    def _bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the lowest and the highest score that the cells of each vector allow."""
-        width = queries.shape[1]
         edges, cells = self.edges[:width], self.cells[:width].astype(np.intp)
         low, high = np.take_along_axis(edges, cells, 1), np.take_along_axis(edges, cells + 1, 1)
         rounding = (width + 4) * np.finfo(np.float64).eps * np.maximum(np.abs(low), np.abs(high))
         centres, radii = (low + high) / 2, (high - low) / 2 + rounding
-        for some in np.array_split(queries.astype(np.float64), parts_of(len(queries) * len(self.ids), _BOUNDS_AT_ONCE)):
-            middle, slack = some @ centres, np.abs(some) @ radii
-            yield from zip(middle - slack, middle + slack, strict=True)
+        at_once = parts_of(_BOUNDS_AT_ONCE, len(self.ids))
+        for first in range(0, len(queries), at_once):
+            some = slice(first, first + at_once)
+            asked = queries[some, :width].astype(np.float64)
+            middle, slack = asked @ centres, np.abs(asked) @ radii
+            if skipped_ids is not None:
+                middle[skipped_ids[some, None] == self.ids] = -np.inf
+            yield some, middle - slack, middle + slack
+
+
+def _highest(rows: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` highest values of each row in any order, filled up with minus infinity."""
+    if (missing := k - rows.shape[1]) > 0:
+        return np.pad(rows, ((0, 0), (0, missing)), constant_values=-np.inf)
+    return np.partition(rows, -k, axis=1)[:, -k:]
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

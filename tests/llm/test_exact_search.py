@@ -5,9 +5,9 @@ import numpy as np
 import pytest
 
 from pitlake.llm import queries
-from pitlake.llm.exact_search import Best, Page, approximation_file, exact_top_k
+from pitlake.llm.exact_search import Best, Page, approximation_file, exact_top_k, pages_to_visit, scan_cells
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows, data_dir, frame
+from tests.support import assert_matches_sql, assert_rows, data_dir, frame, physical_plan
 
 
 def brute_force(asked, offered, k):
@@ -33,12 +33,21 @@ def test_many_pages_and_blocks_give_the_brute_force_result(spark, kind, bits):
 def test_few_exact_vectors_are_read():
     points = np.random.default_rng(3).normal(size=(5_000, 32))
     best = [Best(10, np.float64) for _ in range(20)]
-    Page.of(np.arange(5_000), points, 8).search(points[:20], best, None)
+    Page.of(np.arange(5_000), points, 8).search(points[:20], points, best, None)
     for query, hits in zip(points, best, strict=False):
         assert hits.ids.tolist() == np.argsort(-points @ query)[:10].tolist()
         assert hits.vectors_read < 50
 
 
+def test_the_scan_leaves_exact_vectors_on_disk_and_few_pages_are_visited(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(6_000, 7)).tolist()))
+    vectors = frame(spark, rows, "vec_id bigint, embedding array<double>")
+    pages = approximation_file(vectors, page_components=240)
+    leads = scan_cells(vectors.where("vec_id < 20").toDF("query_id", "embedding"), pages, 3, True, 8)
+    assert "cells" in physical_plan(leads) and "exact" not in physical_plan(leads)
+    assert pages.count() >= 200 and 20 <= pages_to_visit(leads, 3).count() < 20 * 20
+
+
 def test_scores_beyond_the_precision_of_a_double_stay_exact(spark):
     rows = [(key, [2**31, 2**30 + key, 1]) for key in range(1, 20)] + [(0, [2**31 - 1, 1, 1])]
     vectors = frame(spark, rows, "vec_id bigint, embedding array<bigint>")
