@@ -11,16 +11,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.llm.frames import spare_name
+from pitlake.llm.frames import parts_of, spare_name
 from pitlake.operators.broadcasts import measured_side
 from pitlake.session import materialize
 
 # A source's weight, from its name and its present size. Weights need not add up to one.
 type Weights = Callable[[Column, Column], Column]
 
+PARTITION_BYTES = 128 * 2**20
+
 # Beyond this many standard deviations, a Poisson tail is lighter than the smallest step of a 53-bit draw.
 _TAIL_DEVIATIONS = 10
 _DRAW_BITS = 53
+# About what a row takes beside its text.
+_ROW_BYTES = 64
 
 
 def fixed_weights(weights: Mapping[str | None, float], otherwise: float = 0.0) -> Weights:
@@ -46,15 +50,21 @@ def repetition_rates(docs: DataFrame, weights: Weights, epochs: float = 1.0, siz
     ``size`` measures a document, by default in characters. Null is a source like any other. A source of size zero
     cannot fill a share: its rate is 0 and the other sources divide its weight.
     """
+    return _planned_sources(docs, weights, epochs, size).drop("bytes")
+
+
+def _planned_sources(docs: DataFrame, weights: Weights, epochs: float, size: Column | None) -> DataFrame:
     if epochs < 0:
         raise ValueError("The number of epochs must not be negative.")
     size = F.coalesce(F.length("text") if size is None else size, F.lit(0))
     weight = F.when(F.col("size") > 0, weights(F.col("source"), F.col("size"))).otherwise(0.0)
-    sources = materialize(docs.groupBy("source").agg(F.sum(size).alias("size")).withColumn("weight", weight))
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES
+    sources = docs.groupBy("source").agg(F.sum(size).alias("size"), F.sum(row_bytes).alias("bytes"))
+    sources = materialize(sources.withColumn("weight", weight))
     [[total_size, total_weight]] = sources.select(F.sum("size"), F.sum("weight")).collect()
     share = F.col("weight") / (total_weight or 1.0)
     rate = F.coalesce(F.try_divide(share * (epochs * (total_size or 0)), "size"), F.lit(0.0))
-    return sources.select("source", "size", share.alias("target_share"), rate.alias("rate"))
+    return sources.select("source", "size", share.alias("target_share"), rate.alias("rate"), "bytes")
 
 
 def poisson_steps(mean: float) -> tuple[int, np.ndarray]:
@@ -86,7 +96,8 @@ def mix_sources(
     """
     source, law, draw = (spare_name(docs, name) for name in ("_source", "_law", "_draw"))
     distribution = F.arrow_udf(_distributions, "struct<least: int, steps: array<double>>")
-    rates = repetition_rates(docs, weights, epochs, size)
+    rates = _planned_sources(docs, weights, epochs, size)
+    [[mixed_bytes]] = rates.select(F.ceil(F.sum(F.col("rate") * F.col("bytes")))).collect()
     laws = measured_side(rates.select(F.col("source").alias(source), distribution("rate").alias(law)))
 
     drawn = docs.withColumn(draw, F.xxhash64(F.lit(seed), "doc_id", "text"))
@@ -96,4 +107,11 @@ def mix_sources(
         "copy_index", F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1)))
     )
     keyed = repeated.withColumn("shuffle_key", F.xxhash64(draw, "copy_index"))
-    return keyed.drop(source, law, draw).sort("shuffle_key")
+    partitions = max(parts_of(mixed_bytes, PARTITION_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    return _sorted_by_hash(keyed.drop(source, law, draw), "shuffle_key", partitions)
+
+
+def _sorted_by_hash(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Sort globally by a 64-bit hash. Equal ranges of hashes are equally full, so no pass samples their bounds."""
+    partition = F.shiftright((F.shiftright(key, 32) + 2**31) * partitions, 32)
+    return rows.repartitionById(partitions, partition.cast("int")).sortWithinPartitions(key)

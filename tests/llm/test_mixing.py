@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pitlake.llm import mixing
 from pitlake.llm.mixing import fixed_weights, mix_sources, poisson_steps, repetition_rates, tempered_weights
 from tests.llm.corpus import assert_clashing_columns_survive, odd_rows, texts_frame, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of
@@ -53,6 +54,13 @@ def test_the_mix_meets_its_targets_in_every_stretch_of_one_repeatable_order(docs
         assert shares == pytest.approx({"web": 0.25, "books": 0.5, None: 0.25}, abs=0.04)
 
 
+def test_partitions_grow_with_the_mix_and_are_even(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "PARTITION_BYTES", 60_000)
+    for epochs, partitions in [(1, 10), (3, 30)]:
+        sizes = dict(rows_of(mix_sources(docs, TARGETS, epochs).groupBy(F.spark_partition_id()).count()))
+        assert sizes == pytest.approx(dict.fromkeys(range(partitions), 800), rel=0.15)
+
+
 def test_odd_rows(spark):
     docs = texts_frame(spark, odd_rows()).withColumn("source", F.when(F.col("text") == "", "only empty texts"))
     mixed = mix_sources(with_clashing_columns(docs), tempered_weights(0.5), epochs=12)
