@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.columns import all_of, let
+from pitlake.functions.columns import all_of, let, struct_of
 from pitlake.llm.frames import document_key, settle, spare_name
-from pitlake.operators.broadcasts import measured_side
+from pitlake.operators.broadcasts import broadcast_within, total_bytes
 from pitlake.operators.joins import attach
 
 
@@ -60,23 +60,30 @@ def remove_repeated_line_chunks(docs: DataFrame, window: int = 2, reach: int = 1
     length. Other columns pass through, except one that is named ``lines_removed`` itself.
 
     Hashes only nominate chunks; they are compared by their bytes, and only nominated chunks are shuffled for that.
+    The documents are shuffled once, and not at all where the nominated places are few enough to be broadcast.
     """
     keyed = docs.select(document_key().alias("key"), "text")
     chunks = settle(keyed.select("key", F.inline(let(_lines(), lambda lines: _hashed_chunks(lines, window, reach)))))
     repeated = chunks.groupBy("hash").count().where("count > 1")
     nominated = attach(chunks, repeated, ["hash"], "left_semi").groupBy("key").agg(F.collect_set("span").alias("spans"))
-    nominated = measured_side(nominated)
-
-    surplus = nominated.join(_first_occurrences(keyed.join(nominated, "key")), "key", "left").select(
-        "key", F.sort_array(F.coalesce(F.array_except("spans", "firsts"), "spans")).alias("spans")
-    )
-    key, spans = spare_name(docs, "_key"), spare_name(docs, "_spans")
-    surplus = measured_side(surplus.where(F.size("spans") > 0).toDF(key, spans))
-    marked = docs.withColumn(key, document_key()).join(surplus, key, "left")
+    nominated = settle(nominated)
+    [[nominated_bytes]] = nominated.select(total_bytes(nominated.schema)).collect()
+
+    # Both joins below ask for whole rows, so that they share one shuffle of the documents.
+    rows = docs.select(document_key().alias("key"), struct_of(docs.columns).alias("row"))
+    compared = rows.join(broadcast_within(nominated, nominated_bytes), "key")
+    firsts = _first_occurrences(compared.withColumn("text", let(F.col("row"), lambda row: row["text"])))
+    later = F.sort_array(F.coalesce(F.array_except("spans", "firsts"), "spans"))
+    surplus = nominated.join(firsts, "key", "left").select("key", later.alias("spans")).where(F.size("spans") > 0)
+
+    spans = spare_name(docs, "_spans")
+    # The surplus is a part of what was nominated, so it has no more bytes.
+    marked = rows.join(broadcast_within(surplus, nominated_bytes), "key", "left")
+    marked = marked.select("row.*", F.col("spans").alias(spans))
     shortened = let(_lines(), lambda lines: _without(lines, F.col(spans)))
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["size"])
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(shortened)
-    return marked.withColumns({"text": text, "lines_removed": F.coalesce(removed, F.lit(0))}).drop(key, spans)
+    return marked.withColumns({"text": text, "lines_removed": F.coalesce(removed, F.lit(0))}).drop(spans)
 
 
 def _lines() -> Column:

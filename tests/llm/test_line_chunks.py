@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 import xxhash
@@ -8,7 +9,7 @@ from pitlake.llm import line_chunks
 from pitlake.llm.line_chunks import remove_repeated_line_chunks
 from pitlake.operators import broadcasts
 from tests.llm.corpus import assert_clashing_columns_survive, lines, odd_rows, texts_frame, with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, physical_plan, rows_of
 
 
 def plain_chunks(text):
@@ -49,6 +50,15 @@ def test_the_result_is_that_of_one_pass_in_id_order(spark, rows, large_tables, m
     assert_rows(remove_repeated_line_chunks(texts_frame(spark, rows)), plain_removal(rows))
 
 
+def test_documents_are_shuffled_once_where_nothing_can_be_broadcast(spark, rows, large_tables, monkeypatch, tmp_path):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
+    texts_frame(spark, rows).withColumn("source", F.lit("web")).write.parquet(str(tmp_path / "docs"))
+    shortened = remove_repeated_line_chunks(spark.read.parquet(str(tmp_path / "docs")))
+    shortened.collect()
+    final_plan = physical_plan(shortened).partition("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[key#\d+, row#\d+\]", final_plan)
+
+
 def test_equal_hashes_remove_nothing_without_equal_bytes(spark, rows, monkeypatch):
     monkeypatch.setattr(line_chunks, "_chunk_hash", lambda chunk: F.size(chunk) % 2)
     assert_rows(remove_repeated_line_chunks(texts_frame(spark, rows)), plain_removal(rows))
