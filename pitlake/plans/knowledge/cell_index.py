@@ -11,6 +11,7 @@ from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.vector_cells import cell_visits, train_cells, with_cells
 from pitlake.operators.vector_search import VectorSearch, nearest, nearest_in_groups, without_surplus_copies
 from pitlake.session import materialize
+from pitlake.sources.tables import Mark
 
 
 class CellIndex:
@@ -24,18 +25,22 @@ class CellIndex:
         """Replace the index, and return the stored vectors with their ``cell_id`` and ``distance`` from its centre."""
         routes, means = train_cells(vectors, cells)
         centres = pa.table({"cell_id": pa.array(range(len(means)), pa.int32()), "centre": to_lists(means)})
-        self.centres.replace(vectors.sparkSession.createDataFrame(centres).coalesce(1))
+        mark = Mark("build", max(self.centres.pointer.number, self.vectors.pointer.marks.get("build", 0)) + 1)
+        self.centres.replace(vectors.sparkSession.createDataFrame(centres).coalesce(1), mark)
         # Rebalancing keeps a cell's vectors together, but splits a cell that is too large for one task.
         grouped = with_cells(vectors, routes, means).hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
-        return self.vectors.replace(grouped).read()
+        return self.vectors.replace(grouped, mark).read()
 
     def search(self, queries: DataFrame, search: VectorSearch, visited_cells: int = 8) -> DataFrame:
         """Find each query's best vectors, with their ``cell_id``, in the cells whose centres are nearest to it.
 
         ``queries`` is any table with the search's keys and an ``embedding``. The index is only read.
+        If a build stopped between the centres and the vectors, searches are refused until it is built again.
         """
         if visited_cells < 1:
             raise ValueError("A query must visit at least one cell")
+        if self.centres.pointer.marks != self.vectors.pointer.marks:
+            raise RuntimeError("The centres and the vectors come from different builds; build the index again")
         search = replace(search, details=["cell_id"])
         centres = self.centres.read().toArrow().sort_by("cell_id")["centre"]
         if not len(centres):

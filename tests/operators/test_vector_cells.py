@@ -6,7 +6,7 @@ from pitlake.operators.vector_neighbors import approximate_neighbors, planned_vi
 from pitlake.operators.vector_search import VectorSearch, nearest
 from pitlake.plans.knowledge import inputs, queries
 from pitlake.plans.knowledge.cell_index import CellIndex
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, stopping_at
 
 SCHEMA = "vec_id bigint, label int, embedding array<float>"
 
@@ -122,6 +122,19 @@ def test_a_stored_index_finds_most_neighbors_of_unseen_vectors(lake, vectors):
     assert len(found & true) >= 0.85 * len(true)
 
 
+def test_a_half_built_index_is_not_searched(spark, lake):
+    few = frame(spark, [(1, 1, [1.0, 0.0]), (2, 1, [0.0, 1.0])], SCHEMA)
+    index, search = CellIndex(lake, "test"), VectorSearch(["query"], "vec_id", 1)
+    asked = few.withColumnRenamed("vec_id", "query")
+    index.build(few, 1)
+    with stopping_at("index.test_vectors"):
+        index.build(few, 2)
+    with pytest.raises(RuntimeError, match="different builds"):
+        index.search(asked, search)
+    index.build(few, 2)
+    assert_rows(index.search(asked, search, visited_cells=1).select("query", "vec_id"), [(1, 1), (2, 2)])
+
+
 def test_a_search_gives_exactly_the_best_of_the_eight_nearest_cells(spark, lake, awkward_dir):
     hits = queries.search_vector_index(spark, awkward_dir, lake.root)
     usable, stored = inputs.vectors(spark, awkward_dir, 64), lake.table("index.embeddings_vectors")
