@@ -6,9 +6,9 @@ Words are the runs between ASCII white space, with A-Z in lower case, and every
 transitions are smoothed by Witten-Bell interpolation. Emissions add a constant to each word's count, and keep one such
 share per class for its unknown words.
 
-Every word is counted exactly, and the vocabulary stays a table. Tasks hold the counts of a bounded number of frequent
-words, so hot words are never join keys, and the counts of all others are joined in. The exchange algorithm moves
-*units*: the most frequent words one by one, and the others in groups of equal endings.
+Every word is counted exactly and exchanged by its own pairs, and the vocabulary stays a table. For scoring, tasks hold
+a bounded number of frequent words, so hot words are never join keys, and the counts and classes of all others are
+joined in. A word that training never saw takes the class that most words with its ending have.
 """
 
 import math
@@ -23,10 +23,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.llm.batches import byte_buffers, offsets_of, per_text, split_tokens, text_slices
+from pitlake.llm.batches import binary_array, byte_buffers, offsets_of, per_text, runs_within, split_tokens, text_slices
 from pitlake.llm.counters import sum_counters
 from pitlake.llm.exchange import BOUNDARY, exchange_classes
 from pitlake.llm.frames import settle, spare_name
+from pitlake.llm.word_pairs import exchange_all_words, id_sequences, numbered, unpacked
 
 SMOOTHING = 0.1
 
@@ -34,39 +35,37 @@ _ENDING_BYTES = 3
 _ENDING_GROUPS = 509
 _LONGEST_HELD_WORD = 64
 _COUNTS_PER_FLUSH = 2**20
+_TOKENS_PER_SLICE = 2**19
 _MAX_NGRAM_CELLS = 2**24
-_PARTIAL_SCORES = "struct<n_words: bigint, n_held: bigint, lift: double, rest: double, others: array<binary>>"
+_PARTIAL_SCORES = "struct<n_words: bigint, n_held: bigint, lift: double, classes: binary, others: array<binary>>"
 
 
 class Lexicon(NamedTuple):
-    """The words that tasks hold, most frequent first, and their counts. The first ``own_units`` are units."""
+    """What tasks hold: frequent words with their counts and classes, and the classes of endings.
 
-    held: Broadcast
-    own_units: int
+    The last of ``ending_classes`` is for endings that no known word has.
+    """
 
-    @property
-    def unit_count(self) -> int:
-        return 1 + _ENDING_GROUPS + self.own_units
+    words: pa.Array
+    counts: np.ndarray
+    classes: np.ndarray
+    endings: pa.Array
+    ending_classes: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count if it is held, or else 0."""
-        held, counts = self.held.value
-        places = pc.index_in(words.cast(pa.binary()), held).fill_null(len(held)).to_numpy()
-        data, offsets = byte_buffers(words)
-        endings = np.zeros(len(words), np.int64)
-        for back in range(1, _ENDING_BYTES + 1):
-            endings = endings << 8 | np.where(np.diff(offsets) >= back, data.take(offsets[1:] - back, mode="clip"), 0)
-        units = 1 + np.where(places < self.own_units, _ENDING_GROUPS + places, endings % _ENDING_GROUPS)
-        return units, np.append(counts, 0)[places]
+        """Each word's class and count if it is held, or else the class of its ending and 0."""
+        places = _places(words, self.words)
+        guesses = self.ending_classes[_places(pa.array(_endings(words)), self.endings)]
+        classes = np.where(places < len(self.words), np.append(self.classes, 0)[places], guesses)
+        return classes, np.append(self.counts, 0)[places]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` is the table of ``(word, count)``; everything else has a bounded size."""
+    """A fitted model. ``vocabulary`` is the table of ``(word, count, class)``; all else has a bounded size."""
 
     vocabulary: DataFrame
-    lexicon: Lexicon
-    unit_classes: np.ndarray
+    lexicon: Broadcast
     # The probability of each class, along the last axis, after the classes on the other axes.
     transitions: np.ndarray
     # The tokens and the distinct words of each class. The tokens of the boundary class are the ends of texts.
@@ -79,35 +78,34 @@ def fit_class_model(
 ) -> ClassModel:
     """Fit a model of ``order``-grams of classes on every word of ``docs``. A null text is empty.
 
-    ``clustered_words`` are exchanged one by one, which takes about their square in counters. ``held_words`` is the
-    number of words, of up to 64 bytes, whose counts tasks hold; it never changes a score.
+    All words are exchanged. To give them a start, the ``clustered_words`` most frequent are first clustered in one
+    process, which takes about their square in counters. ``held_words`` is the number of words, of up to 64 bytes,
+    that tasks hold for scoring; it never changes a score.
     """
     if classes < 2 or order < 1 or classes**order > _MAX_NGRAM_CELLS or clustered_words > held_words:
         raise ValueError("It takes two classes, at most 2 ** 24 class n-grams, and no more clustered than held words.")
     texts = docs.select("text")
     counted = texts.mapInArrow(_count_words, "word binary, count bigint")
-    vocabulary = settle(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    lexicon = _most_frequent(vocabulary, held_words, clustered_words)
-    units = lexicon.unit_count
-
-    def count_ngrams(symbols_of_units: np.ndarray, symbols: int, length: int) -> np.ndarray:
-        def count(batch: pa.RecordBatch, counters: np.ndarray) -> None:
-            for some in text_slices(batch["text"]):
-                words, indices, bounds = split_tokens(some)
-                sequence = symbols_of_units[lexicon.look_up(words)[0]][indices]
-                np.add.at(counters, _ngram_cells(sequence, bounds, symbols, length), 1)
-
-        return sum_counters(texts, symbols**length, count).reshape((symbols,) * length)
-
-    unit_classes = exchange_classes(count_ngrams(np.arange(units), units, 2), classes)
-    ngrams = count_ngrams(unit_classes, classes, order)
-
-    def count_class_words(batch: pa.RecordBatch, counters: np.ndarray) -> None:
-        counters += np.bincount(unit_classes[lexicon.look_up(batch["word"])[0]], minlength=classes)
-
-    class_words = sum_counters(vocabulary.select("word"), classes, count_class_words)
+    vocabulary = numbered(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    [[words, tokens]] = vocabulary.select(F.count("*"), F.sum("count")).collect()
+    sequences = id_sequences(texts, vocabulary)
+    start = _starting_classes(sequences, vocabulary, words, classes, clustered_words)
+    context = docs.sparkSession.sparkContext
+    word_classes = context.broadcast(exchange_all_words(sequences, tokens or 0, start, classes))
+    ngrams = _count_ngrams(sequences, word_classes, classes, order)
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = word_classes.value[batch["id"].to_numpy()].astype(np.int32)
+            fields = {"word": batch["word"], "count": batch["count"], "class": own, "ending": _endings(batch["word"])}
+            yield pa.record_batch(fields)
+
+    vocabulary = settle(vocabulary.mapInArrow(classify, "word binary, count bigint, class int, ending bigint"))
+    sizes = dict(vocabulary.groupBy("class").count().collect())
+    class_words = np.array([sizes.get(number, 0) for number in range(classes)])
     class_tokens = ngrams.reshape(-1, classes).sum(axis=0)
-    return ClassModel(vocabulary, lexicon, unit_classes, witten_bell(ngrams), class_tokens, class_words)
+    lexicon = context.broadcast(_lexicon(vocabulary, held_words, 1 + class_words[1:].argmax()))
+    return ClassModel(vocabulary.drop("ending"), lexicon, witten_bell(ngrams), class_tokens, class_words)
 
 
 def witten_bell(ngrams: np.ndarray) -> np.ndarray:
@@ -130,42 +128,65 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     and repeated rows score alike. A model fitted on no rows knows no token. An empty table stays empty. Texts may have
     any length. Other columns pass through, except those named like a score.
     """
-    lexicon, unit_classes, order = model.lexicon, model.unit_classes, model.transitions.ndim
+    lexicon, order = model.lexicon, model.transitions.ndim
     # A word's emission is its class's share for an unknown word, times a lift that depends on the word's count alone.
     unknown_shares = SMOOTHING / (model.class_tokens + SMOOTHING * (model.class_words + 1))
     unknown_shares[BOUNDARY] = 1
     cell_scores, classes = np.log10(model.transitions * unknown_shares).ravel(), len(unknown_shares)
+    class_type = np.min_scalar_type(-classes)
 
     def score_held_words(texts: pa.Array) -> pa.Array:
         words, indices, bounds = split_tokens(texts)
-        units, counts = lexicon.look_up(words)
+        word_classes, counts = lexicon.value.look_up(words)
         is_other = (counts == 0)[indices]
         other_bounds, n_words = offsets_of(is_other)[bounds], np.diff(bounds)
-        cells = _ngram_cells(unit_classes[units][indices], bounds, classes, order)
+        # The class of an ending is a guess that the join may correct, and is marked by inverting its bits.
+        sequence = np.where(counts == 0, ~word_classes, word_classes).astype(class_type)[indices]
         fields = {
             "n_words": n_words,
             "n_held": n_words - np.diff(other_bounds),
             "lift": _sums(np.log10(1 + counts / SMOOTHING)[indices], n_words),
-            "rest": _sums(cell_scores[cells], n_words + 1),
+            "classes": binary_array(sequence.tobytes(), bounds * class_type.itemsize),
             "others": pa.ListArray.from_arrays(other_bounds.astype(np.int32), words.take(indices[is_other])),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    row, held, joined = (spare_name(docs, name) for name in ("_row", "_held", "_joined"))
+    def score_classes(sequences: pa.Array, corrections: pa.Array) -> pa.Array:
+        data, offsets = byte_buffers(sequences)
+        sequence, bounds = data.view(class_type).copy(), offsets // class_type.itemsize
+        guessed = np.flatnonzero(sequence < 0)
+        sequence[guessed] = ~sequence[guessed]
+        places, found = np.divmod(corrections.flatten().to_numpy(), classes)
+        firsts = np.repeat(np.searchsorted(guessed, bounds[:-1]), corrections.value_lengths().fill_null(0).to_numpy())
+        sequence[guessed[firsts + places]] = found
+        scores = np.zeros(len(sequences))
+        for first, end in runs_within(bounds, _TOKENS_PER_SLICE):
+            own = bounds[first : end + 1]
+            cells = _ngram_cells(sequence[own[0] : own[-1]], own - own[0], classes, order)
+            scores[first:end] = _sums(cell_scores[cells], np.diff(own) + 1)
+        return pa.array(scores)
+
+    row, held, joined, rest = (spare_name(docs, name) for name in ("_row", "_held", "_joined", "_rest"))
     partial = per_text("text", lambda: score_held_words, _PARTIAL_SCORES)
     rows = settle(docs.withColumn(held, partial).drop("text").withColumn(row, F.monotonically_increasing_id()))
-    others = rows.select(row, F.explode(F.col(held)["others"]).alias("word")).join(model.vocabulary, "word")
-    totals = F.struct(F.count("*").alias("n_known"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("lift"))
+    others = rows.select(row, F.posexplode(F.col(held)["others"]).alias("place", "word")).join(model.vocabulary, "word")
+    totals = F.struct(
+        F.count("*").alias("n_known"),
+        F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("lift"),
+        F.collect_list(F.col("place").cast("bigint") * classes + F.col("class")).alias("classes"),
+    )
+    rows = rows.withColumn(held, F.col(held).dropFields("others"))
     rows = rows.join(others.groupBy(row).agg(totals.alias(joined)), row, "left")
-    return rows.withColumns(_scores(F.col(held), F.col(joined), model)).drop(row, held, joined)
+    rows = rows.withColumn(rest, F.arrow_udf(score_classes, "double")(F.col(held)["classes"], F.col(joined)["classes"]))
+    return rows.withColumns(_scores(F.col(held), F.col(joined), F.col(rest), model)).drop(row, held, joined, rest)
 
 
-def _scores(held: Column, joined: Column, model: ClassModel) -> dict[str, Column]:
+def _scores(held: Column, joined: Column, rest: Column, model: ClassModel) -> dict[str, Column]:
     ends, tokens = int(model.class_tokens[BOUNDARY]), int(model.class_tokens.sum())
     knows_end = int(ends > 0)
     unknown_share = SMOOTHING / (tokens + SMOOTHING * (int(model.class_words.sum()) + knows_end + 1))
     n_tokens, lift = held["n_words"] + 1, held["lift"] + F.coalesce(joined["lift"], F.lit(0.0))
-    score = lift + held["rest"]
+    score = lift + rest
     return {
         "n_tokens": n_tokens,
         "n_known": held["n_held"] + F.coalesce(joined["n_known"], F.lit(0)) + knows_end,
@@ -196,16 +217,72 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pa.default_memory_pool().release_unused()
 
 
-def _most_frequent(vocabulary: DataFrame, held_words: int, clustered_words: int) -> Lexicon:
+def _starting_classes(
+    sequences: DataFrame, vocabulary: DataFrame, words: int, classes: int, clustered_words: int
+) -> np.ndarray:
+    """A first class for each word id, from exchanging units: frequent words, and the others hashed by their endings."""
+    frequent = _most_frequent(vocabulary, clustered_words)["word"].combine_chunks()
+
+    def to_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, groups = _places(batch["word"], frequent), _endings(batch["word"]) % _ENDING_GROUPS
+            own = 1 + np.where(places < len(frequent), _ENDING_GROUPS + places, groups)
+            ids = batch["id"].to_numpy()
+            firsts = np.flatnonzero(np.diff(ids, prepend=-1) != 1)
+            runs = binary_array(own.astype(kind).tobytes(), np.append(firsts, len(ids)) * kind.itemsize)
+            yield pa.record_batch({"first": ids[firsts], "units": runs})
+
+    unit_count = 1 + _ENDING_GROUPS + len(frequent)
+    kind = np.min_scalar_type(unit_count)
+    units = np.full(1 + words, BOUNDARY, kind)
+    for first, run in vocabulary.mapInArrow(to_units, "first bigint, units binary").collect():
+        units[first : first + len(run) // kind.itemsize] = np.frombuffer(run, kind)
+    shared = sequences.sparkSession.sparkContext.broadcast(units)
+    pairs = _count_ngrams(sequences, shared, unit_count, 2)
+    shared.destroy()
+    return exchange_classes(pairs, classes).astype(np.min_scalar_type(-classes))[units]
+
+
+def _count_ngrams(sequences: DataFrame, symbols_of_words: Broadcast, symbols: int, length: int) -> np.ndarray:
+    def count(batch: pa.RecordBatch, counters: np.ndarray) -> None:
+        for tokens in batch["tokens"]:
+            ids = unpacked(tokens.as_py())
+            ends = np.flatnonzero(ids == BOUNDARY)
+            sequence = symbols_of_words.value[ids[ids != BOUNDARY]]
+            np.add.at(counters, _ngram_cells(sequence, ends - np.arange(len(ends)), symbols, length), 1)
+
+    return sum_counters(sequences, symbols**length, count).reshape((symbols,) * length)
+
+
+def _lexicon(vocabulary: DataFrame, held_words: int, largest_class: int) -> Lexicon:
+    top = _most_frequent(vocabulary, held_words)
+    votes = vocabulary.groupBy("ending", "class").count()
+    endings = votes.groupBy("ending").agg(F.max(F.struct("count", "class"))["class"].alias("class")).toArrow()
+    held = top["word"].combine_chunks(), top["count"].to_numpy(), top["class"].to_numpy()
+    return Lexicon(*held, endings["ending"].combine_chunks(), np.append(endings["class"].to_numpy(), largest_class))
+
+
+def _places(values: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each value stands in ``known``, or else the length of that."""
+    return pc.index_in(values.cast(known.type), known).fill_null(len(known)).to_numpy()
+
+
+def _endings(words: pa.Array) -> np.ndarray:
+    data, offsets = byte_buffers(words)
+    endings = np.zeros(len(words), np.int64)
+    for back in range(1, _ENDING_BYTES + 1):
+        endings = endings << 8 | np.where(np.diff(offsets) >= back, data.take(offsets[1:] - back, mode="clip"), 0)
+    return endings
+
+
+def _most_frequent(vocabulary: DataFrame, wanted: int) -> pa.Table:
     """Fetch the top of the vocabulary. A histogram of the counts first finds how low that top reaches."""
     short = vocabulary.where(F.octet_length("word") <= _LONGEST_HELD_WORD)
     lowest, words_above = 0, 0
     for magnitude, words in sorted(short.groupBy(F.floor(F.log2("count"))).count().collect(), reverse=True):
-        if words_above < held_words:
+        if words_above < wanted:
             lowest, words_above = magnitude, words_above + words
-    top = short.where(F.floor(F.log2("count")) >= lowest).sort(F.desc("count"), "word").limit(held_words).toArrow()
-    held = (top["word"].combine_chunks().cast(pa.binary()), top["count"].to_numpy())
-    return Lexicon(vocabulary.sparkSession.sparkContext.broadcast(held), min(clustered_words, len(top)))
+    return short.where(F.floor(F.log2("count")) >= lowest).sort(F.desc("count"), "word").limit(wanted).toArrow()
 
 
 def _ngram_cells(sequence: np.ndarray, bounds: np.ndarray, symbols: int, length: int) -> np.ndarray:

@@ -5,7 +5,7 @@ import numpy as np
 # Word 0 stands for the start and the end of a text. It has class 0 to itself.
 BOUNDARY = 0
 # Sweeps end when one raises the log-likelihood by less than this per token.
-_SETTLED_GAIN = 1e-3
+SETTLED_GAIN = 1e-3
 
 
 def exchange_classes(pairs: np.ndarray, class_count: int) -> np.ndarray:
@@ -23,11 +23,68 @@ def exchange_classes(pairs: np.ndarray, class_count: int) -> np.ndarray:
         table[classes[word]] += np.bincount(classes, pairs[word], class_count)
 
     gain = np.inf
-    while gain > _SETTLED_GAIN * counts.sum():
+    while gain > SETTLED_GAIN * counts.sum():
         gain = sum(_move(word, pairs, classes, table) for word in by_frequency if counts[word])
     return classes
 
 
+def log_likelihood(table: np.ndarray) -> float:
+    """The log-likelihood of a class bigram model with this ``table`` of class pairs, up to a constant."""
+    return _n_log_n(table).sum() - 2 * _n_log_n(table.sum(axis=1)).sum()
+
+
+def best_moves(
+    beside: np.ndarray, doubled: np.ndarray, old: np.ndarray, table: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best class of each of several words, and the exact gain if it alone moved there from its ``old`` one.
+
+    ``beside[word]`` counts the classes of the other words after it and before it; ``doubled`` its pairs with itself.
+    """
+    width, every, sizes = len(table), np.arange(len(old)), table.sum(axis=1)
+    flat, lines = beside.reshape(len(old), -1), np.concatenate([table.T, table])
+    used = np.flatnonzero(flat > 0)
+    (word, line), times = np.divmod(used, 2 * width), flat.ravel()[used]
+    counts = np.bincount(word, times, len(old)) / 2 + doubled
+
+    # Entering a class adds to its row and its column. Most neighbours occur once, and the others share few counts.
+    gains = (flat == 1).astype(np.float64) @ _growth(lines, 1)
+    several = np.flatnonzero(times > 1)
+    kinds, kind = np.unique(times[several] * len(lines) + line[several], return_inverse=True)
+    growths = _growth(lines[kinds % len(lines)], kinds[:, None] // len(lines))
+    owners, firsts, lengths = np.unique(word[several], return_index=True, return_counts=True)
+    for length in np.unique(lengths):
+        alike = lengths == length
+        gains[owners[alike]] += growths[kind[firsts[alike] + np.arange(length)[:, None]]].sum(axis=0)
+    distinct, which = np.unique(counts, return_inverse=True)
+    gains -= (2 * _growth(sizes, distinct[:, None]))[which]
+
+    # The four cells where the rows and the columns of both classes cross are changed twice.
+    after, before = beside[:, 0], beside[:, 1]
+    own_after, own_before, has_after, has_before = after[every, old], before[every, old], after > 0, before > 0
+    at, new = np.divmod(np.flatnonzero(has_after & has_before | (doubled > 0)[:, None]), width)
+    gains[at, new] += _crossing(table[new, new], after[at, new], before[at, new], doubled[at])
+    at, new = np.divmod(np.flatnonzero(has_after & (own_before > 0)[:, None]), width)
+    gains[at, new] += _crossing(table[old[at], new], -after[at, new], own_before[at])
+    at, new = np.divmod(np.flatnonzero(has_before & (own_after > 0)[:, None]), width)
+    gains[at, new] += _crossing(table[new, old[at]], -before[at, new], own_after[at])
+    leaving = _crossing(table[old, old], -own_after, -own_before, -doubled) - 2 * _growth(sizes[old], -counts)
+    leaving += np.bincount(word, _growth(lines[line, old[word]], -times), len(old))
+
+    gains[:, BOUNDARY] = -np.inf
+    gains[every, old] = -leaving
+    best = gains.argmax(axis=1)
+    return best, gains[every, best] + leaving
+
+
+def _growth(counts: np.ndarray, added: np.ndarray | int) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def _crossing(counts: np.ndarray, one: np.ndarray, other: np.ndarray, more: np.ndarray | int = 0) -> np.ndarray:
+    """What adding everything at once gains beyond adding ``one`` and ``other`` each by itself."""
+    return _growth(counts + one, other + more) - _growth(counts, other)
+
+
 def _move(word: int, pairs: np.ndarray, classes: np.ndarray, table: np.ndarray) -> float:
     """Move a word to its best class, keep the ``table`` of class pairs in step, and return the gain."""
     after, before = np.bincount(classes, pairs[word], len(table)), np.bincount(classes, pairs[:, word], len(table))

@@ -10,7 +10,7 @@ import pytest
 
 from pitlake.llm import queries
 from pitlake.llm.class_model import fit_class_model, score_texts
-from pitlake.llm.exchange import exchange_classes
+from pitlake.llm.exchange import best_moves, exchange_classes
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     odd_rows,
@@ -87,13 +87,40 @@ def test_no_single_exchange_is_left_that_would_gain():
     assert max(map(likelihood, moved)) <= likelihood(classes) + 0.3
 
 
+def test_moves_are_weighed_as_by_recounting():
+    draw = np.random.default_rng(18)
+    walk, classes = draw.zipf(1.3, 400) % 30, np.append(0, draw.integers(1, 5, 29))
+    pairs = np.zeros((30, 30), np.int64)
+    np.add.at(pairs, (walk, np.roll(walk, -1)), 1)
+
+    def likelihood(own):
+        table, sizes = Counter(zip(own[walk], own[np.roll(walk, -1)], strict=True)), Counter(own[walk])
+        return sum(count * math.log(count / sizes[left] / sizes[right]) for (left, right), count in table.items())
+
+    members, others = np.eye(5, dtype=np.int64)[classes], pairs - np.diag(pairs.diagonal())
+    beside = np.stack([others @ members, others.T @ members], axis=1)
+    targets, gains = best_moves(beside, pairs.diagonal(), classes, members.T @ pairs @ members)
+    for word in range(1, 30):
+        tried = {new: likelihood(np.where(np.arange(30) == word, new, classes)) for new in range(1, 5)}
+        assert [tried[targets[word]], likelihood(classes) + gains[word]] == pytest.approx([max(tried.values())] * 2)
+
+
+def test_rare_words_with_one_ending_are_classed_by_their_own_neighbours(spark):
+    sentences = [f"the noun{n}ing will verb{(n + step) % 30}ing now" for n in range(30) for step in range(3)]
+    model = fit_class_model(texts_frame(spark, list(enumerate(sentences))), 6, clustered_words=3, held_words=3)
+    rows = [(1, "the noun1ing will verb9ing now"), (2, "the verb9ing will noun1ing now")]
+    scores = dict(rows_of(score_texts(texts_frame(spark, rows), model).select("doc_id", "score")))
+    assert scores[1] > scores[2] + 3
+
+
 @pytest.mark.parametrize("held_words", [20, 10_000])
 def test_scores_are_those_of_the_formula_wherever_the_counts_are_kept(spark, held_words):
     training = [prose(n, 25) for n in range(30)] + ["", f"{'long' * 20} {'long' * 20}"]
     unseen = [prose(-1, 25), "never seen", None, "long" * 20]
     model = fit_class_model(texts_frame(spark, list(enumerate(training))), 6, clustered_words=20, held_words=held_words)
     words = sorted({token for text in training + unseen for token in tokens(text)} - {END})
-    classes = dict(zip(words, model.unit_classes[model.lexicon.look_up(pa.array(words))[0]], strict=True)) | {END: 0}
+    classes = dict(zip(words, model.lexicon.value.look_up(pa.array(words))[0], strict=True))
+    classes |= dict(model.vocabulary.select("word", "class").collect()) | {END: 0}
     score, rows = plain_scorer(training, classes.get, 6), list(enumerate(training[-4:] + unseen))
     expected = [(key, score(text), 10 ** (-score(text) / len(tokens(text)))) for key, text in rows]
     assert_rows(score_texts(texts_frame(spark, rows), model).select("doc_id", "score", "perplexity"), expected)
