@@ -1,7 +1,8 @@
 """Remove repeated runs of lines, found through content-defined chunks.
 
 A hash rolls over the hashes of a document's lines, and a chunk ends where it has a local minimum. A boundary thus
-depends on the nearby lines alone, and a passage is cut alike wherever in whichever document it stands.
+depends on the nearby lines alone, and a passage is cut alike wherever in whichever document it stands. That does not
+hold for short passages and the ends of long ones, so every two successive lines that are not blank are compared too.
 """
 
 from functools import reduce
@@ -14,6 +15,9 @@ from pitlake.llm.frames import document_key, settle, spare_name
 from pitlake.operators.broadcasts import broadcast_within, total_bytes
 from pitlake.operators.joins import attach
 
+# A span of lines is one integer, its first line above its last, because Spark compares sets of structs pair by pair.
+_LINE_BITS = 31
+
 
 def line_chunks(lines: Column, window: int = 2, reach: int = 1) -> Column:
     """Cut an array of lines into chunks of ``(first, size)``, where the first line is 1.
@@ -51,19 +55,22 @@ def line_chunks(lines: Column, window: int = 2, reach: int = 1) -> Column:
 
 
 def remove_repeated_line_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
-    """Remove from ``text`` each chunk whose exact bytes occur earlier, and count its lines in ``lines_removed``.
+    """Remove from ``text`` each run of lines whose exact bytes occur earlier, and count them in ``lines_removed``.
+
+    Earlier means in a document with a smaller id, or starting further up in the same one, so a line that stands three
+    or more times in a row is left once. Only runs with two or more lines that are not blank are removed, so single
+    lines, null texts and empty texts stay as they are. Blank lines around a run go only as part of a repeated chunk.
+    A document that loses all its lines stays with an empty text.
 
-    Earlier means in a document with a smaller id, or further up in the same one. Only chunks with two or more lines
-    that are not blank are removed, so single lines, null texts and empty texts stay as they are. A document that loses
-    all its lines stays with an empty text. Null ids come last, and a hash of the text breaks ties between equal ids.
-    Rows equal in id and text are one document and get the same result. An empty table stays empty. Texts may have any
-    length. Other columns pass through, except one that is named ``lines_removed`` itself.
+    Null ids come last, and a hash of the text breaks ties between equal ids. Rows equal in id and text are one document
+    and get the same result. An empty table stays empty. Texts may have any length. Other columns pass through, except
+    one that is named ``lines_removed`` itself.
 
-    Hashes only nominate chunks; they are compared by their bytes, and only nominated chunks are shuffled for that.
+    Hashes only nominate chunks and pairs of lines; they are compared by their bytes, and only these are shuffled.
     The documents are shuffled once, and not at all where the nominated places are few enough to be broadcast.
     """
     keyed = docs.select(document_key().alias("key"), "text")
-    chunks = settle(keyed.select("key", F.inline(let(_lines(), lambda lines: _hashed_chunks(lines, window, reach)))))
+    chunks = settle(keyed.select("key", F.inline(let(_lines(), lambda lines: _hashed_spans(lines, window, reach)))))
     repeated = chunks.groupBy("hash").count().where("count > 1")
     nominated = attach(chunks, repeated, ["hash"], "left_semi").groupBy("key").agg(F.collect_set("span").alias("spans"))
     nominated = settle(nominated)
@@ -73,17 +80,17 @@ def remove_repeated_line_chunks(docs: DataFrame, window: int = 2, reach: int = 1
     rows = docs.select(document_key().alias("key"), struct_of(docs.columns).alias("row"))
     compared = rows.join(broadcast_within(nominated, nominated_bytes), "key")
     firsts = _first_occurrences(compared.withColumn("text", let(F.col("row"), lambda row: row["text"])))
-    later = F.sort_array(F.coalesce(F.array_except("spans", "firsts"), "spans"))
+    later = F.coalesce(F.array_except("spans", "firsts"), "spans")
     surplus = nominated.join(firsts, "key", "left").select("key", later.alias("spans")).where(F.size("spans") > 0)
 
-    spans = spare_name(docs, "_spans")
+    covered = spare_name(docs, "_spans")
     # The surplus is a part of what was nominated, so it has no more bytes.
     marked = rows.join(broadcast_within(surplus, nominated_bytes), "key", "left")
-    marked = marked.select("row.*", F.col("spans").alias(spans))
-    shortened = let(_lines(), lambda lines: _without(lines, F.col(spans)))
-    removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["size"])
-    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(shortened)
-    return marked.withColumns({"text": text, "lines_removed": F.coalesce(removed, F.lit(0))}).drop(spans)
+    marked = marked.select("row.*", _covered_lines(F.col("spans")).alias(covered))
+    is_whole = F.col(covered).isNull()
+    text = F.when(is_whole, F.col("text")).otherwise(let(_lines(), lambda lines: _without(lines, F.col(covered))))
+    removed = F.when(is_whole, 0).otherwise(F.size(covered))
+    return marked.withColumns({"text": text, "lines_removed": removed}).drop(covered)
 
 
 def _lines() -> Column:
@@ -94,26 +101,52 @@ def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
 
+def _span(first: Column, last: Column) -> Column:
+    return F.shiftleft(first.cast("bigint"), _LINE_BITS) + last
+
+
+def _ends(span: Column) -> tuple[Column, Column]:
+    return F.shiftright(span, _LINE_BITS).cast("int"), (span % 2**_LINE_BITS).cast("int")
+
+
+def _covered_lines(spans: Column) -> Column:
+    return F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(*_ends(span)))))
+
+
 def _lines_of(lines: Column, span: Column) -> Column:
-    return F.slice(lines, span["first"], span["size"])
+    first, last = _ends(span)
+    return F.slice(lines, first, last - first + 1)
 
 
 def _chunk_hash(lines: Column) -> Column:
     return F.xxhash64(lines)
 
 
-def _hashed_chunks(lines: Column, window: int, reach: int) -> Column:
+def _hashed_spans(lines: Column, window: int, reach: int) -> Column:
+    """The chunks with several lines that are not blank, and the span from each such line to the next."""
+
+    def is_filled(line: Column) -> Column:
+        return line.rlike(r"\S")
+
     def has_several_lines(span: Column) -> Column:
-        return F.size(F.filter(_lines_of(lines, span), lambda line: line.rlike(r"\S"))) > 1
+        return F.size(F.filter(_lines_of(lines, span), is_filled)) > 1
+
+    def span_of(chunk: Column) -> Column:
+        return _span(chunk["first"], chunk["first"] + chunk["size"] - 1)
 
+    def pairs(numbers: Column) -> Column:
+        return F.array_compact(F.transform(numbers, lambda first, place: _span(first, F.get(numbers, place + 1))))
+
+    chunks = F.filter(F.transform(line_chunks(lines, window, reach), span_of), has_several_lines)
+    filled = F.array_compact(F.transform(lines, lambda line, place: F.when(is_filled(line), place + 1)))
     return F.transform(
-        F.filter(line_chunks(lines, window, reach), has_several_lines),
+        F.array_union(chunks, let(filled, pairs)),
         lambda span: F.struct(span.alias("span"), _chunk_hash(_lines_of(lines, span)).alias("hash")),
     )
 
 
 def _first_occurrences(nominated: DataFrame) -> DataFrame:
-    """Per document, the ``firsts`` among its ``spans``: those whose bytes no earlier chunk has."""
+    """Per document, the ``firsts`` among its ``spans``: those whose bytes no earlier span has."""
 
     def with_bytes(lines: Column) -> Column:
         def chunk(span: Column) -> Column:
@@ -127,12 +160,7 @@ def _first_occurrences(nominated: DataFrame) -> DataFrame:
     return firsts.groupBy("key").agg(F.collect_list("span").alias("firsts"))
 
 
-def _without(lines: Column, spans: Column) -> Column:
-    """The lines before, between and after the sorted ``spans``, as one text."""
-
-    def gap(number: Column) -> Column:
-        before, after = F.get(spans, number - 1), F.get(spans, number)
-        first = F.coalesce(before["first"] + before["size"], F.lit(1))
-        return F.slice(lines, first, F.coalesce(after["first"], F.size(lines) + 1) - first)
-
-    return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(spans)), gap)), "\n")
+def _without(lines: Column, numbers: Column) -> Column:
+    """The lines other than those with the given ``numbers``, as one text."""
+    kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), numbers)
+    return F.array_join(F.transform(kept, lambda number: F.get(lines, number - 1)), "\n")

@@ -82,7 +82,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document, less the chunks of lines that occur earlier in the corpus."""
+    """Every document, less the runs of lines that occur earlier in the corpus."""
     return without_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -22,13 +23,19 @@ def plain_chunks(text):
 
 
 def plain_removal(rows):
-    seen, result = set(), []
+    seen, runs, result = set(), set(), []
     for key, text in sorted(rows):
-        kept = []
+        own, gone, start = text.split("\n"), set(), 0
         for chunk in plain_chunks(text):
-            if sum(bool(line.strip()) for line in chunk) < 2 or tuple(chunk) not in seen:
-                kept += chunk
+            if sum(bool(line.strip()) for line in chunk) > 1 and tuple(chunk) in seen:
+                gone.update(range(start, start + len(chunk)))
             seen.add(tuple(chunk))
+            start += len(chunk)
+        for first, last in combinations([n for n, line in enumerate(own) if line.strip()], 2):
+            if (run := tuple(own[first : last + 1])) in runs:
+                gone.update(range(first, last + 1))
+            runs.add(run)
+        kept = [line for n, line in enumerate(own) if n not in gone]
         result.append((key, "\n".join(kept), text.count("\n") + 1 - len(kept)))
     return result
 
@@ -68,10 +75,25 @@ def test_a_passage_is_found_at_any_shift(spark):
     passage = lines("passage", 40)
     rows = [(key, "\n".join([*lines(key, key), *passage, *lines(-key, 3)])) for key in range(1, 9)]
     for key, text, removed in rows_of(remove_repeated_line_chunks(texts_frame(spark, rows))):
-        assert removed == 0 if key == 1 else 28 <= removed <= 40
+        assert removed == (0 if key == 1 else 40)
         assert set(lines(key, key) + lines(-key, 3)) <= set(text.split("\n"))
 
 
+def test_short_passages_go_whole_in_any_surroundings(spark):
+    rows, expected = [], []
+    for size in range(2, 9):
+        for copy in range(12):
+            key = 100 * size + copy
+            before, after = lines(key, copy % 4), lines(-key, copy % 3)
+            rows.append((key, "\n".join([*before, *lines(size, size), *after])))
+            expected.append((key, "\n".join(before + after), size) if copy else (*rows[-1], 0))
+    assert_rows(remove_repeated_line_chunks(texts_frame(spark, rows)), expected)
+
+
+def test_a_line_that_fills_a_text_is_left_once(spark):
+    assert_rows(remove_repeated_line_chunks(texts_frame(spark, [(1, "\n".join(["echo"] * 200))])), [(1, "echo", 199)])
+
+
 def test_odd_rows(spark):
     shortened = remove_repeated_line_chunks(with_clashing_columns(texts_frame(spark, odd_rows())))
     assert_clashing_columns_survive(shortened)
