@@ -13,7 +13,7 @@ import zlib
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import zstandard
@@ -36,7 +36,10 @@ class Unwrapped(NamedTuple):
 _DIGIT = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(rf"(?<!{_DIGIT})(?={_DIGIT}{{16}})(?:{_DIGIT}{{60,}}+\r?\n)*{_DIGIT}+")
 _PLAIN_WORD = re.compile("[A-Z]?[a-z]+")
-_LINE_BREAK = re.compile(r"\r?\n")
+_LINE_BREAK = re.compile(r"[ \t]*\r?\n[ \t]*")
+# Lines of any width and indentation. They may as well be values of their own, so they are read in both ways.
+_BASE64_BLOCK = re.compile(rf"(?<!{_DIGIT}){_DIGIT}++(?:{_LINE_BREAK.pattern}{_DIGIT}++)+")
+_ENOUGH_DIGITS = re.compile(f"(?:{_DIGIT}(?:{_LINE_BREAK.pattern})?){{16}}")
 
 _URL_ESCAPE = re.compile("%[0-9A-Fa-f]{2}")
 _FORM_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\+")
@@ -69,7 +72,7 @@ _COMPRESSED = re.compile(
 _FEED_BYTES = 64
 
 # Matches somewhere in every text that has a layer to unwrap.
-MAYBE_ENCODED = "|".join([f"{_DIGIT}{{16}}", _URL_ESCAPE.pattern, _UNICODE_ESCAPE.pattern, _COMPRESSED.pattern])
+MAYBE_ENCODED = "|".join([_ENOUGH_DIGITS.pattern, _URL_ESCAPE.pattern, _UNICODE_ESCAPE.pattern, _COMPRESSED.pattern])
 
 
 def unwrap(text: str, room: int) -> Iterator[Unwrapped]:
@@ -81,7 +84,8 @@ def unwrap(text: str, room: int) -> Iterator[Unwrapped]:
     for start, lines in _lines_with(_UNICODE_ESCAPE, text):
         if (decoded := _substituted("unicode", _UNICODE_ESCAPE, _plain_characters, lines, start)).text != lines:
             yield decoded
-    for run in _BASE64.finditer(text):
+    blocks = (block for block in _BASE64_BLOCK.finditer(text) if _ENOUGH_DIGITS.match(block[0]))
+    for run in {run.span(): run for run in chain(_BASE64.finditer(text), blocks)}.values():
         if not _PLAIN_WORD.fullmatch(run[0]):
             digits = _substituted("base64", _LINE_BREAK, lambda _: "", run[0], run.start())
             # A run may begin with a path or a name, so its first group of four may start at any of four places.

@@ -102,6 +102,26 @@ def test_spans_map_to_exactly_the_encoded_characters(before, encoded, after, lay
     assert find_secrets(before + encoded + after) == [expected]
 
 
+@pytest.mark.parametrize("name", ["base64", "gzip"])
+def test_narrow_and_indented_blocks_are_read_across_their_lines(spark, name):
+    digits = WRAPPERS[name](f"{prose(3, 9)} {ACCESS_KEY} {'. ' * 9}{ACCESS_KEY} and more")
+    rows, expected = [], []
+    for key, (width, gap) in enumerate([(64, "\n    "), (76, "\r\n\t"), (40, "\n"), (21, " \n  "), (8, "\n")]):
+        block = gap.join(digits[start : start + width] for start in range(0, len(digits), width))
+        rows.append((key, f"data: |\n{block}\nnext: 1"))
+        for found in find_secrets(digits):
+            first, last = (8 + place + place // width * len(gap) for place in (found.start, found.end - 1))
+            expected.append((key, "access", first, last + 1))
+    scanned = scan_secrets(texts_frame(spark, rows)).select("doc_id", F.inline("secrets")).drop("layers")
+    assert expected and set(expected) <= set(rows_of(scanned))
+
+
+def test_values_on_successive_lines_are_still_read_one_by_one():
+    first, second = in_base64("just some words.").rstrip("="), in_base64(ASSIGNMENT).rstrip("=")
+    text = f"  {first}\n  {second}\n  {first}"
+    assert Finding("assign", text.index(second), text.index(second) + len(second), ("base64",)) in find_secrets(text)
+
+
 def test_depth_is_not_limited():
     text = ASSIGNMENT
     for name in ["gzip", "base64", "bzip2"] * 5:
