@@ -1,14 +1,23 @@
-"""Exact BM25 search (Robertson and Zaragoza, 2009) for a table of queries. No term is dropped or capped."""
+"""Exact BM25 search (Robertson and Zaragoza, 2009) for a table of queries. No term is dropped or capped.
 
+Common terms pair almost every query with almost every document, so pairs are never rows. A task adds up the postings
+of a block of documents for a block of queries and emits only each query's best k; Spark then merges these short lists.
+"""
+
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.columns import all_of, column
 from pitlake.functions.text import terms
-from pitlake.operators.broadcasts import fits_broadcast
+from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.joins import attach
-from pitlake.operators.search import Search, best_hits
-from pitlake.session import materialize
+from pitlake.operators.search import Search
+from pitlake.operators.tiles import Side, first_hits, grouped_by_filters, reached_by_k, search_tiles
+from pitlake.session import materialize, materialize_columns
 
 # BM25's saturation of repeated terms and its weight of the document's length.
 K1 = 1.2
@@ -17,6 +26,9 @@ B = 0.75
 EVERY_DOCUMENT = ""
 # Up to this many asked terms are handed to the scan, which then skips the stored postings of all others.
 _PUSHED_TERMS = 10_000
+# The sides of one tile: about 50 MB of postings, and the terms of some ten thousand queries.
+_BLOCK_POSTINGS = 2**19
+_BLOCK_TERMS = 2**17
 
 
 def postings_of(documents: DataFrame) -> DataFrame:
@@ -37,32 +49,60 @@ def keyword_hits(queries: DataFrame, postings: DataFrame, search: Search, collec
     A query searches the documents with its value in the column ``collection``. Term statistics are taken over that
     whole collection, whatever the search's other filters. Only the postings of asked terms are used.
     """
-    wanted = {name: f"_wanted_{name}" for name in search.filters if name != collection}
+    filters = [name for name in search.filters if name != collection]
     asked = queries.select(
-        *dict.fromkeys([*search.query_keys, collection]),
-        *(column(name).alias(alias) for name, alias in wanted.items()),
+        *dict.fromkeys([*search.query_keys, collection, *filters]),
         F.explode(F.array_union(terms(F.col("text")), F.lit([EVERY_DOCUMENT]))).alias("term"),
     )
-    postings = postings.select(search.item_id, collection, *wanted, "length", "term", "frequency")
-    postings = materialize(_of_terms(postings, asked.select("term").distinct()))
-    weights = attach(asked, _term_statistics(postings, collection), [collection, "term"])
+    postings = postings.select(search.item_id, collection, *filters, "length", "term", "frequency")
+    postings = materialize_columns(_of_terms(postings, asked.select("term").distinct()))
+    weights = materialize(attach(asked, _term_statistics(postings, collection), [collection, "term"]))
+    weights, postings, groups = grouped_by_filters(weights, postings.where(F.col("term") != EVERY_DOCUMENT), filters)
+
+    def compare(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
+        return _best_in_block(query_block, item_block, search)
+
+    asking = Side(weights, search.query_keys, _BLOCK_TERMS)
+    offered = Side(postings.drop(*filters), [search.item_id], _BLOCK_POSTINGS)
+    return search_tiles(asking, offered, [collection, *groups], compare, search)
+
+
+def _best_in_block(weights: pa.Table, postings: pa.Table, search: Search) -> pa.Table:
+    """Each query's best hits, from the ``weights`` of all its terms and all the ``postings`` of some documents."""
+    weights, ids = weights.sort_by("term"), pc.unique(postings[search.item_id]).sort()
+    vocabulary = pc.unique(weights["term"])
+    asked = pc.index_in(weights["term"], vocabulary).to_numpy()
+    queries = weights.append_column("_term", [asked]).group_by(list(search.query_keys), use_threads=False)
+    queries = queries.aggregate([("_term", "list")])
+
+    held = pc.index_in(postings["term"], vocabulary).fill_null(-1).to_numpy()
+    by_term = np.argsort(held, kind="stable")
+    held, documents = held[by_term], pc.index_in(postings[search.item_id], ids).to_numpy()[by_term].astype(np.intp)
+    frequency, length = (postings[name].to_numpy()[by_term] for name in ("frequency", "length"))
+    rarity, mean_length = (weights[name].to_numpy()[np.searchsorted(asked, held)] for name in ("rarity", "mean_length"))
+    parts = rarity * (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * length / mean_length))
+    spans = [slice(*ends) for ends in pairwise(np.searchsorted(held, np.arange(len(vocabulary) + 1)).tolist())]
 
-    if fits_broadcast(asked):
-        # With a document's postings in one task, scores are summed and cut to k before anything is shuffled.
-        tasks = max(postings.rdd.getNumPartitions(), postings.sparkSession.sparkContext.defaultParallelism)
-        postings, weights = postings.repartition(tasks, search.item_id), F.broadcast(weights)
-    allowed = all_of(F.isnull(alias) | (column(alias) == column(name)) for name, alias in wanted.items())
-    shared_terms = attach(postings, weights, [collection, "term"]).where(allowed)
-    frequency, length_norm = F.col("frequency"), 1 - B + B * F.col("length") / F.col("mean_length")
-    score = F.sum(F.col("rarity") * (K1 + 1) * frequency / (frequency + K1 * length_norm))
-    return best_hits(shared_terms.groupBy(search.item_id, *search.query_keys).agg(score.alias("score")), search)
+    asking, found, scores = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
+    for query, own_terms in enumerate(queries["_term_list"].to_pylist()):
+        sums = np.zeros(len(ids))
+        for term in own_terms:
+            np.add.at(sums, documents[spans[term]], parts[spans[term]])
+        # Every shared term adds something. A slightly lower score may still round to a tie, and win that by its id.
+        near_top = np.flatnonzero(sums > max(0, reached_by_k(sums[None], search.k)[0] - 2 * 10.0**-search.decimals))
+        best = near_top[first_hits(np.zeros_like(near_top), sums[near_top], search)]
+        asking.append(np.full(len(best), query))
+        found.append(best)
+        scores.append(sums[best])
+    hits = {key: queries[key].take(np.concatenate(asking)) for key in search.query_keys}
+    return pa.table({**hits, search.item_id: ids.take(np.concatenate(found)), "score": np.concatenate(scores)})
 
 
 def _of_terms(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The postings of the given terms. Of postings that are not stored, the others never leave their task."""
     listed = vocabulary.limit(_PUSHED_TERMS + 1).toArrow()["term"].to_pylist()
     if len(listed) > _PUSHED_TERMS:
-        return attach(postings, vocabulary, ["term"], "left_semi")
+        return attach(postings, measured_side(vocabulary), ["term"], "left_semi")
     # Terms consist of letters and digits, so they need no escaping.
     return postings.where(f"term IN ('{"', '".join(listed)}')")
 

@@ -4,28 +4,28 @@ Pairs are never rows. A task multiplies a block of queries with a block of items
 Spark then merges these short lists.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from pitlake.functions.columns import column
 from pitlake.functions.vectors import to_matrix
-from pitlake.operators.broadcasts import measured_side
-from pitlake.operators.frames import stacked
-from pitlake.operators.joins import attach
 from pitlake.operators.ranking import top_per_group
 from pitlake.operators.search import Search, best_hits
+from pitlake.operators.tiles import Side, first_hits, grouped_by_filters, hit_schema, reached_by_k, search_tiles
 from pitlake.session import materialize
 
 # The rows of one block: 16 MB at 1,024 dimensions. At most one block of queries is ever broadcast.
 BLOCK_ROWS = 4_096
 _QUERIES_PER_PRODUCT = 256
+# A tile takes the blocks that fit this many dimensions side by side: the larger the tiles, the fewer hits to merge.
+_TILE_DIMENSIONS = 2_048
+_MAX_TILE_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -43,15 +43,16 @@ def nearest(queries: DataFrame, items: DataFrame, search: VectorSearch) -> DataF
     items = items.select(*dict.fromkeys([search.item_id, *search.details, *search.filters]), "embedding")
     block = queries.limit(search.block_rows + 1).toArrow()
     if len(block) > search.block_rows:
-        return nearest_in_groups(materialize(queries), materialize(items), [], search)
+        blocks = min(_MAX_TILE_BLOCKS, _TILE_DIMENSIONS // max(1, len(block["embedding"][0]))) or 1
+        grouped = grouped_by_filters(materialize(queries), materialize(items), search.filters)
+        return nearest_in_groups(*grouped, replace(search, filters=(), block_rows=blocks * search.block_rows))
 
     shared = queries.sparkSession.sparkContext.broadcast(block)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_in_block(shared.value, pa.Table.from_batches([batch]), search).to_batches()
+        yield from _best_among(shared.value, batches, search)
 
-    return best_hits(items.mapInArrow(scan, _hit_schema(queries, items, search)), search)
+    return best_hits(items.mapInArrow(scan, hit_schema(queries, items, search)), search)
 
 
 def nearest_in_groups(queries: DataFrame, items: DataFrame, groups: Sequence[str], search: VectorSearch) -> DataFrame:
@@ -59,30 +60,14 @@ def nearest_in_groups(queries: DataFrame, items: DataFrame, groups: Sequence[str
 
     Both inputs are read twice.
     """
-    sides = {"_query_block": queries, "_item_block": items}
-    tagged = stacked(side.select(*groups, F.lit(name).alias("_side")) for name, side in sides.items())
-    blocks = [F.ceil(F.count_if(F.col("_side") == name) / search.block_rows).alias(name) for name in sides]
-    counts = tagged.groupBy(*groups).agg(F.struct(*blocks).alias("_counts"))
-    counts = measured_side(counts.where("_counts._query_block > 0 AND _counts._item_block > 0"))
-
-    def in_blocks(side: DataFrame, ids: Sequence[str], own: str, other: str) -> DataFrame:
-        """Put each row into one block of its own side, and send it to every block of the other side."""
-        counted = attach(side, counts, groups) if groups else side.withColumn("_counts", counts.scalar())
-        # Fresh aliases let a table be searched against itself without ambiguous columns.
-        return counted.select(
-            *(column(name).alias(name) for name in side.columns),
-            F.pmod(F.xxhash64(*ids), column("_counts", own)).alias(own),
-            F.explode(F.sequence(F.lit(0), column("_counts", other) - 1)).alias(other),
-        )
+    schema = to_arrow_schema(hit_schema(queries, items, search))
 
     def compare(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
-        return _best_in_block(query_block, item_block, search)
+        hits = _best_among(query_block, item_block.to_batches(), search)
+        return pa.Table.from_batches(hits) if hits else schema.empty_table()
 
-    tile = [*groups, "_query_block", "_item_block"]
-    query_tiles = in_blocks(queries, search.query_keys, "_query_block", "_item_block").groupBy(*tile)
-    item_tiles = in_blocks(items, [search.item_id], "_item_block", "_query_block").groupBy(*tile)
-    hits = query_tiles.cogroup(item_tiles).applyInArrow(compare, _hit_schema(queries, items, search))
-    return best_hits(hits, search)
+    sides = Side(queries, search.query_keys, search.block_rows), Side(items, [search.item_id], search.block_rows)
+    return search_tiles(*sides, groups, compare, search)
 
 
 def without_surplus_copies(items: DataFrame, groups: Sequence[str], search: VectorSearch) -> DataFrame:
@@ -92,14 +77,6 @@ def without_surplus_copies(items: DataFrame, groups: Sequence[str], search: Vect
     return first.drop("_hash", "place")
 
 
-def _hit_schema(queries: DataFrame, items: DataFrame, search: Search) -> StructType:
-    schema = StructType()
-    for side, names in ((queries, search.query_keys), (items, [search.item_id, *search.details])):
-        for name in names:
-            schema.add(name, side.schema[name].dataType)
-    return schema.add("score", "double")
-
-
 def _same_value(wanted: pa.ChunkedArray, offered: pa.ChunkedArray) -> np.ndarray:
     """A matrix that tells which wanted values equal which offered ones. Null equals nothing."""
     values = pc.unique(wanted).drop_null()
@@ -107,36 +84,54 @@ def _same_value(wanted: pa.ChunkedArray, offered: pa.ChunkedArray) -> np.ndarray
     return wanted_codes[:, None] == np.asarray(pc.index_in(offered, values).fill_null(-2))
 
 
-def _first_k(ranks: np.ndarray, k: int) -> np.ndarray:
-    """Mark the ``k`` greatest finite entries of each row; among equal ones the leftmost win."""
-    if ranks.shape[1] <= k:
-        return np.isfinite(ranks)
-    kth = np.partition(ranks, -k, axis=1)[:, [-k]]
-    better, tied = ranks > kth, (ranks == kth) & np.isfinite(kth)
-    return better | tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - better.sum(axis=1, keepdims=True))
-
-
-def _best_in_block(queries: pa.Table, items: pa.Table, search: VectorSearch) -> pa.Table:
-    """Each query's best hits among a block of items."""
+def _best_among(queries: pa.Table, items: Iterable[pa.RecordBatch], search: VectorSearch) -> list[pa.RecordBatch]:
+    """Each query's best hits among any number of items. One block of them and the hits so far are held at a time."""
+    best, floors = [], np.full(len(queries), search.above, np.float64)
+    for batch in items:
+        for start in range(0, len(batch), BLOCK_ROWS):
+            block = pa.Table.from_batches([batch.slice(start, BLOCK_ROWS)])
+            hits = pa.concat_tables([*best, _best_in_block(queries, block, floors, search)]).sort_by(search.item_id)
+            hits = hits.take(first_hits(hits["_asking"].to_numpy(), hits["score"].to_numpy(), search))
+            best, counts = [hits], np.bincount(hits["_asking"].to_numpy(), minlength=len(queries))
+            is_full = counts == max(search.k, 1)
+            floors[is_full] = hits["score"].to_numpy()[counts.cumsum()[is_full] - 1]
+    if not best:
+        return []
+    keys = {key: queries[key].take(hits["_asking"]) for key in search.query_keys}
+    return pa.table(keys | {name: hits[name] for name in (search.item_id, *search.details, "score")}).to_batches()
+
+
+def _best_in_block(queries: pa.Table, items: pa.Table, floors: np.ndarray, search: VectorSearch) -> pa.Table:
+    """Each ``_asking`` query's best hits among a block of items, without those that rank clearly under its floor."""
     items = items.sort_by(search.item_id)
     asking, found, scores = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-    if len(items):
-        item_vectors = to_matrix(items["embedding"])
-        item_squares = np.square(item_vectors).sum(axis=1)
-        for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
-            some = queries.slice(start, _QUERIES_PER_PRODUCT)
-            vectors = to_matrix(some["embedding"])
-            lengths = np.sqrt(np.outer(np.square(vectors).sum(axis=1), item_squares))
-            cosines = np.divide(vectors @ item_vectors.T, lengths, out=lengths, where=lengths > 0)
-            allowed = cosines > search.above
-            for name in search.filters:
-                allowed &= _same_value(some[name], items[name]) | np.asarray(some[name].is_null())[:, None]
-            if search.skip_own_id:
-                allowed &= ~_same_value(some[search.query_keys[0]], items[search.item_id])
-            rows, columns = _first_k(np.where(allowed, cosines.round(search.decimals), -np.inf), search.k).nonzero()
-            asking.append(start + rows)
-            found.append(columns)
-            scores.append(cosines[rows, columns])
-    hits = {key: queries[key].take(np.concatenate(asking)) for key in search.query_keys}
-    hits |= {name: items[name].take(np.concatenate(found)) for name in (search.item_id, *search.details)}
-    return pa.table({**hits, "score": np.concatenate(scores)})
+    item_vectors = to_matrix(items["embedding"])
+    item_squares = np.einsum("ij,ij->i", item_vectors, item_vectors)
+    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+        some = queries.slice(start, _QUERIES_PER_PRODUCT)
+        vectors = to_matrix(some["embedding"])
+        squares, products = np.einsum("ij,ij->i", vectors, vectors), vectors @ item_vectors.T
+        # A query's own length does not change its ranking, so only the few pairs near the top are divided by it.
+        along = products * (1 / _divisors(item_squares))
+        for name in search.filters:
+            allowed = _same_value(some[name], items[name]) | np.asarray(some[name].is_null())[:, None]
+            np.putmask(along, ~allowed, np.nan)
+        if search.skip_own_id:
+            np.putmask(along, _same_value(some[search.query_keys[0]], items[search.item_id]), np.nan)
+        lowest = np.fmax(floors[start : start + len(some)], reached_by_k(along, search.k) / _divisors(squares))
+        # A slightly lower score may still round to a tie, and win that by its id.
+        bounds = (lowest - 2 * 10.0**-search.decimals) * _divisors(squares)
+        rows, columns = np.divmod(np.flatnonzero(along >= bounds[:, None]), len(items))
+        cosines = products[rows, columns] / _divisors(squares[rows] * item_squares[columns])
+        kept = np.flatnonzero(cosines > search.above)
+        kept = kept[first_hits(rows[kept], cosines[kept], search)]
+        asking.append(start + rows[kept])
+        found.append(columns[kept])
+        scores.append(cosines[kept])
+    hits = {name: items[name].take(np.concatenate(found)) for name in (search.item_id, *search.details)}
+    return pa.table({"_asking": np.concatenate(asking), **hits, "score": np.concatenate(scores)})
+
+
+def _divisors(squares: np.ndarray) -> np.ndarray:
+    """The lengths with these squares, and 1 for a vector of zeros."""
+    return np.sqrt(np.where(squares == 0, 1, squares))

@@ -15,7 +15,7 @@ from pitlake.operators.joins import attach
 from pitlake.operators.keyword_search import keyword_hits, postings_of
 from pitlake.operators.search import Search, fuse_rankings
 from pitlake.operators.vector_search import VectorSearch, nearest
-from pitlake.session import run_together
+from pitlake.session import materialize, run_together
 
 CATEGORIES = ("driver", "team", "circuit", "season", "general")
 TOP_K = 5
@@ -78,15 +78,23 @@ class Retriever:
         return nearest(with_embedding(requests, "text", self.model), self.index, search)
 
     def hybrid(self, requests: DataFrame) -> DataFrame:
-        """Fuse both rankings, keep each request's ``top_k`` hits, and add their chunks' labels, text and revision."""
-        valid = requests.where(has_valid_category())
+        """Fuse both rankings, keep each request's ``top_k`` hits, and add their chunks' labels, text and revision.
+
+        Requests that differ only in their id and ``top_k`` share one search.
+        """
+        valid, same_search = requests.where(has_valid_category()), [*_FILTERS, "text"]
+        searches = valid.select(*same_search).distinct()
+        searches = materialize(searches.withColumn("question_id", F.monotonically_increasing_id()))
         rankings = run_together(
             requests.sparkSession,
-            lambda: self.by_keywords(valid, FUSION_DEPTH),
-            lambda: self.by_embedding(valid, FUSION_DEPTH),
+            lambda: self.by_keywords(searches, FUSION_DEPTH),
+            lambda: self.by_embedding(searches, FUSION_DEPTH),
         )
         fused = fuse_rankings(rankings, Search(REQUEST_KEYS, "chunk_id", len(rankings) * FUSION_DEPTH, decimals=9))
-        depths = valid.select(*REQUEST_KEYS, "top_k")
-        hits = measured_side(attach(fused, depths, REQUEST_KEYS, "left_semi", F.col("place") <= F.col("top_k")))
+        asking = attach(valid, searches.withColumnRenamed("question_id", "_search"), same_search)
+        depths = asking.groupBy("_search", *REQUEST_KEYS).agg(F.max("top_k").alias("top_k"))
+        found = fused.select(F.col("question_id").alias("_search"), "place", "chunk_id", "score")
+        hits = attach(depths, found, ["_search"], where=F.col("place") <= F.col("top_k"))
+        hits = measured_side(hits.drop("_search", "top_k"))
         details = ("title", "category", "section", "url", "chunk_text", "revision_id")
         return hits.join(self.chunks.select("chunk_id", *details), "chunk_id").select(*hits.columns, *details)
