@@ -1,7 +1,7 @@
 """Calling models from tasks, in Arrow batches. Only the columns that a model reads leave the JVM."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -17,6 +17,8 @@ from pitlake.session import materialize
 
 # A job fails if more than this share of its calls does. Fewer failures are recorded, each in its row.
 MAX_FAILED_SHARE = 0.5
+# A model's working memory follows the texts that it is given at once.
+TEXTS_PER_CALL = 512
 
 _REPLY = pa.struct(
     {"answer": pa.string(), "prompt_tokens": pa.int32(), "completion_tokens": pa.int32(), "latency_ms": pa.float64()}
@@ -32,8 +34,11 @@ def with_embedding(rows: DataFrame, text: str, model: EmbeddingModel) -> DataFra
     """Add the ``embedding`` of a text column; null counts as empty text."""
 
     @F.arrow_udf("array<float>")
-    def embed(texts: pa.Array) -> pa.Array:
-        return to_lists(np.asarray(model.embed(texts.fill_null("").to_pylist()), np.float32))
+    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_PER_CALL):
+                texts = batch.slice(start, TEXTS_PER_CALL).fill_null("").to_pylist()
+                yield to_lists(np.asarray(model.embed(texts), np.float32))
 
     return rows.withColumn("embedding", embed(text))
 
