@@ -9,9 +9,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.functions.columns import let
 from pitlake.functions.text import terms
 from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.joins import attach
@@ -36,11 +37,25 @@ def postings_of(documents: DataFrame) -> DataFrame:
 
     The other columns must tell documents apart. Stored in the order of ``term``, this is the index to search.
     """
-    split = documents.withColumn("_terms", F.coalesce(terms(F.col("text")), F.array()))
-    occurrences = split.withColumn("length", F.size("_terms")).select(
-        *documents.drop("text").columns, "length", F.explode(F.array_append("_terms", EVERY_DOCUMENT)).alias("term")
-    )
-    return occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("frequency"))
+    in_order = F.sort_array(F.array_append(F.coalesce(terms(F.col("text")), F.array()), EVERY_DOCUMENT))
+    return documents.select(*documents.drop("text").columns, F.inline(let(in_order, _counted_runs)))
+
+
+def _counted_runs(in_order: Column) -> Column:
+    """Count a document's sorted terms within its own row. An aggregate would hold all the postings of a task."""
+    size = F.size(in_order)
+
+    def counted(edges: Column) -> Column:
+        def posting(first: Column, run: Column) -> Column:
+            frequency = (edges[run + 1] - first).cast("bigint")
+            return F.struct((size - 1).alias("length"), in_order[first].alias("term"), frequency.alias("frequency"))
+
+        return F.transform(F.slice(edges, 1, F.size(edges) - 1), posting)
+
+    def is_edge(place: Column) -> Column:
+        return ~F.equal_null(F.get(in_order, place - 1), F.get(in_order, place))
+
+    return let(F.filter(F.sequence(F.lit(0), size), is_edge), counted)
 
 
 def keyword_hits(queries: DataFrame, postings: DataFrame, search: Search, collection: str) -> DataFrame:

@@ -21,6 +21,8 @@ from pitlake.sources.tables import Mark, StoredTable
 INDEXED_COLUMNS = ("page_id", "chunk_size", "category", "revision_id")
 _ENTRY_COLUMNS = (*INDEXED_COLUMNS, "text_hash", "model_name")
 _CHUNK_KEYS = ["page_id", "chunk_id"]
+# About a million postings. A large partition can only be split between the outputs of the tasks that fill it.
+_CHUNKS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -149,5 +151,7 @@ def sync_postings(
     changed = measured_side(changed.select(*_CHUNK_KEYS, F.isnotnull("wanted").alias("is_wanted")))
     [[total, wanted]] = changed.select(F.count("*"), F.count_if("is_wanted")).collect()
     if total:
-        table.sync_scope(postings(chunks.join(changed, _CHUNK_KEYS, "left_semi")), changed, _CHUNK_KEYS, mark)
+        tasks = max(table.spark.sparkContext.defaultParallelism, wanted // _CHUNKS_PER_TASK)
+        spread = chunks.join(changed, _CHUNK_KEYS, "left_semi").repartition(tasks, "chunk_id")
+        table.sync_scope(postings(spread), changed, _CHUNK_KEYS, mark)
     return wanted
