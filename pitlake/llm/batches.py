@@ -1,11 +1,14 @@
 """What the operators share inside tasks: batches of bounded size, and texts and words as NumPy buffers."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,9 +48,26 @@ def runs_within(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(offsets) - 1])
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, limit: int | None = None) -> Iterator[pa.Array]:
     """Cut a batch between its texts, so that working memory depends on the longest text and not on the batch."""
-    return (texts[first:end] for first, end in runs_within(byte_buffers(texts)[1], SLICE_BYTES))
+    return (texts[first:end] for first, end in runs_within(byte_buffers(texts)[1], limit or SLICE_BYTES))
+
+
+def places_of_distinct(values: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Where each value stands in ``known``, or else the length of that. Neither may repeat a value.
+
+    The hash table is built of the values, so a long ``known`` is only scanned.
+    """
+    places = np.full(len(values) + 1, len(known))
+    places[pc.index_in(known, values).fill_null(len(values)).to_numpy()] = np.arange(len(known))
+    return places[:-1]
+
+
+def release_memory() -> None:
+    """Hand freed buffers back to the system. A worker outlives its task, and would keep them while others need them."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def per_text(text: Column | str, start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
@@ -60,6 +80,8 @@ def per_text(text: Column | str, start: Callable[[], Callable[[pa.Array], pa.Arr
         compute = start()
         for batch in batches:
             yield from map(compute, text_slices(batch))
+        compute = batch = None
+        release_memory()
 
     # Spark pastes a deterministic function into every filter on its result, and would then run it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)

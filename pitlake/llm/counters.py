@@ -7,6 +7,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from pitlake.llm.batches import release_memory
 from pitlake.llm.frames import STEP_SETTINGS
 from pitlake.session import tuned
 
@@ -25,12 +26,16 @@ def sum_counters(rows: DataFrame, size: int, count: Callable[[pa.RecordBatch, np
         for batch in batches:
             count(batch, counters)
         yield _packed({start: counters[start : start + _STRIPE] for start in range(0, size, _STRIPE)})
+        counters = batch = None
+        release_memory()
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for start, counts in _unpacked(batches):
             totals[start] = totals.get(start, 0) + counts
         yield _packed(totals)
+        totals.clear()
+        release_memory()
 
     stripes = rows.mapInArrow(tally, _STRIPES).repartition("stripe").mapInArrow(add, _STRIPES)
     total = np.zeros(size, np.int64)

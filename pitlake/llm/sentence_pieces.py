@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from pitlake.llm.batches import binary_array, byte_buffers, offsets_of, per_text, runs_within
+from pitlake.llm.batches import (
+    binary_array,
+    byte_buffers,
+    offsets_of,
+    per_text,
+    places_of_distinct,
+    runs_within,
+    text_slices,
+)
 from pitlake.llm.frames import spare_name
 from pitlake.llm.viterbi import Segmenter, highest_total_score, merge_order
 
@@ -34,6 +42,8 @@ _REMEMBERED_STRETCHES = 2**19
 _LONGEST_REMEMBERED_BYTES = 128
 _PAIR_BITS = 22
 _DECODED_AT_ONCE = 2**19
+# Encoding and verifying take some thirty bytes of working memory for each byte of text.
+_BYTES_ENCODED_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -103,7 +113,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
             unchanged = pc.equal(decode(ids), texts.cast(pa.binary()).fill_null(b""))
             return pa.StructArray.from_arrays([ids, unchanged], ["token_ids", "round_trip"])
 
-        return encode_and_verify
+        return lambda texts: pa.concat_arrays([*map(encode_and_verify, text_slices(texts, _BYTES_ENCODED_AT_ONCE))])
 
     both = spare_name(docs, "_encoded")
     encoded = per_text(F.make_valid_utf8("text"), start, "struct<token_ids: array<int>, round_trip: boolean>")
@@ -150,7 +160,8 @@ class Encoder:
     """Encodes slices of texts within one task.
 
     Between two characters that are neighbours in no piece, all paths are known to converge. The stretches between such
-    places, mostly words, recur all the time, so a bounded number of them is remembered with their ids.
+    places, mostly words, recur all the time, so a bounded number of them is remembered with their ids. They lie in
+    Arrow arrays, which take a fraction of the memory of as many Python objects.
     """
 
     def __init__(self, model: PieceModel) -> None:
@@ -159,12 +170,15 @@ class Encoder:
         self._segmenter = Segmenter(model.scores, _RULES[model.kind](model.scores))
         unscored = sorted(model.ids.keys() - model.scores.keys(), key=len, reverse=True)
         self._unscored = re.compile(f"({'|'.join(map(re.escape, unscored))})") if unscored else None
-        self._remembered: dict[bytes, bytes] = {}
+        self._forget()
         # Pairs that share a slot can only make a stretch longer.
         self._joinable = np.zeros(2**_PAIR_BITS, bool)
         characters, bounds = _code_points(list(model.ids))
         self._joinable[np.delete(_pair_slots(characters), bounds[1:-1] - 1)] = True
 
+    def _forget(self) -> None:
+        self._stretches, self._stretch_ids = pa.chunked_array([], pa.binary()), pa.array([], pa.binary())
+
     def _pieces(self, text: str) -> Iterator[str]:
         for place, part in enumerate(self._unscored.split(text) if self._unscored else [text]):
             yield from [part] if place % 2 else self._segmenter.pieces(part)
@@ -176,12 +190,22 @@ class Encoder:
                 ids.append(model.ids[piece])
             else:
                 ids.extend([model.byte_ids[byte] for byte in piece.encode()] if model.byte_ids else [model.unknown_id])
-        if len(self._remembered) == _REMEMBERED_STRETCHES:
-            self._remembered.clear()
-        if len(stretch) <= _LONGEST_REMEMBERED_BYTES:
-            self._remembered[stretch] = ids.tobytes()
         return ids.tobytes()
 
+    def _encode_distinct(self, stretches: pa.Array) -> pa.Array:
+        places = places_of_distinct(stretches, self._stretches)
+        is_new = places == len(self._stretches)
+        new = stretches.filter(is_new)
+        new_ids = pa.array(map(self._encode_stretch, new.to_pylist()), pa.binary())
+        both = pa.concat_arrays([new_ids, self._stretch_ids.take(places[~is_new])])
+        if len(self._stretches) + len(new) > _REMEMBERED_STRETCHES:
+            self._forget()
+        short = np.flatnonzero(pc.binary_length(new).to_numpy() <= _LONGEST_REMEMBERED_BYTES)[:_REMEMBERED_STRETCHES]
+        if len(short):
+            self._stretches = pa.chunked_array([*self._stretches.chunks, new.take(short)])
+            self._stretch_ids = pa.concat_arrays([self._stretch_ids, new_ids.take(short)])
+        return both.take(np.where(is_new, is_new.cumsum(), len(new) + (~is_new).cumsum()) - 1)
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         characters, bounds = _code_points([self._normalize(text or "") for text in texts.to_pylist()])
         converges = np.empty(len(characters) + 1, bool)
@@ -190,8 +214,7 @@ class Encoder:
         cuts = np.flatnonzero(converges)
         stretches = binary_array(characters, cuts * characters.itemsize).dictionary_encode()
 
-        encoded = [self._remembered.get(one) or self._encode_stretch(one) for one in stretches.dictionary.to_pylist()]
-        data, offsets = byte_buffers(pa.array(encoded, pa.binary()).take(stretches.indices))
+        data, offsets = byte_buffers(self._encode_distinct(stretches.dictionary).take(stretches.indices))
         ids = data.view(np.int32)
         bounds = offsets[np.searchsorted(cuts, bounds)] // ids.itemsize
         if not self._model.byte_ids:

@@ -122,3 +122,12 @@ def test_any_ids_decode(spark, model, library):
     ]
     ids = frame(spark, cases, "ids array<int>, text string")
     assert_rows(ids.select("ids", decode_pieces(F.col("ids"), model)), cases)
+
+
+def test_remembered_stretches_are_compact_and_forgetting_them_changes_no_id(model, library, monkeypatch):
+    monkeypatch.setattr("pitlake.llm.sentence_pieces._REMEMBERED_STRETCHES", 150)
+    draw, encode = random.Random(8), Encoder(model)
+    for _ in range(12):
+        texts = [" ".join("".join(draw.choices("aerst", k=4)) for _ in range(20)) for _ in range(3)] + ["", "e" * 99]
+        assert encode(pa.array(texts)).to_pylist() == library.encode(texts)
+        assert 0 < encode._stretches.nbytes + encode._stretch_ids.nbytes < 150 * 48
