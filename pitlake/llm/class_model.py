@@ -18,16 +18,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.llm.batches import binary_array, byte_buffers, offsets_of, per_text, runs_within, split_tokens, text_slices
+from pitlake.llm.batches import (
+    binary_array,
+    byte_buffers,
+    offsets_of,
+    per_text,
+    places_of_distinct,
+    runs_within,
+    split_tokens,
+)
 from pitlake.llm.counters import sum_counters
 from pitlake.llm.exchange import BOUNDARY, exchange_classes
 from pitlake.llm.frames import settle, spare_name
-from pitlake.llm.word_pairs import exchange_all_words, id_sequences, numbered, unpacked
+from pitlake.llm.word_pairs import Packer, exchange_all_words, id_sequences, numbered, token_blocks
 
 SMOOTHING = 0.1
 
@@ -84,11 +91,11 @@ def fit_class_model(
     """
     if classes < 2 or order < 1 or classes**order > _MAX_NGRAM_CELLS or clustered_words > held_words:
         raise ValueError("It takes two classes, at most 2 ** 24 class n-grams, and no more clustered than held words.")
-    texts = docs.select("text")
-    counted = texts.mapInArrow(_count_words, "word binary, count bigint")
+    blocks = token_blocks(docs.select("text"))
+    counted = blocks.mapInArrow(_count_words, "word binary, count bigint")
     vocabulary = numbered(counted.groupBy("word").agg(F.sum("count").alias("count")))
     [[words, tokens]] = vocabulary.select(F.count("*"), F.sum("count")).collect()
-    sequences = id_sequences(texts, vocabulary)
+    sequences = id_sequences(blocks, vocabulary)
     start = _starting_classes(sequences, vocabulary, words, classes, clustered_words)
     context = docs.sparkSession.sparkContext
     word_classes = context.broadcast(exchange_all_words(sequences, tokens or 0, start, classes))
@@ -197,8 +204,9 @@ def _scores(held: Column, joined: Column, rest: Column, model: ClassModel) -> di
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count words within a task, handing the counts on whenever they fill a bounded buffer."""
+    """Count the words of blocks within a task, handing the counts on whenever they fill a bounded buffer."""
     pending: list[pa.Table] = []
+    packer = Packer()
 
     def flush() -> list[pa.RecordBatch]:
         counts = pa.concat_tables(pending).group_by("word", use_threads=False).aggregate([("count", "sum")])
@@ -206,9 +214,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return counts.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
 
     for batch in batches:
-        for texts in text_slices(batch["text"]):
-            words, indices, _ = split_tokens(texts)
-            pending.append(pa.table({"word": words, "count": np.bincount(indices, minlength=len(words))}))
+        for words, tokens in zip(batch["words"], batch["tokens"], strict=True):
+            pending.append(pa.table({"word": words.values, "count": np.bincount(packer.unpacked(tokens.as_py()))[1:]}))
             if sum(map(len, pending)) > _COUNTS_PER_FLUSH:
                 yield from flush()
     if pending:
@@ -245,8 +252,9 @@ def _starting_classes(
 
 def _count_ngrams(sequences: DataFrame, symbols_of_words: Broadcast, symbols: int, length: int) -> np.ndarray:
     def count(batch: pa.RecordBatch, counters: np.ndarray) -> None:
+        packer = Packer()
         for tokens in batch["tokens"]:
-            ids = unpacked(tokens.as_py())
+            ids = packer.unpacked(tokens.as_py())
             ends = np.flatnonzero(ids == BOUNDARY)
             sequence = symbols_of_words.value[ids[ids != BOUNDARY]]
             np.add.at(counters, _ngram_cells(sequence, ends - np.arange(len(ends)), symbols, length), 1)
@@ -264,7 +272,8 @@ def _lexicon(vocabulary: DataFrame, held_words: int, largest_class: int) -> Lexi
 
 def _places(values: pa.Array, known: pa.Array) -> np.ndarray:
     """Where each value stands in ``known``, or else the length of that."""
-    return pc.index_in(values.cast(known.type), known).fill_null(len(known)).to_numpy()
+    distinct = values.cast(known.type).dictionary_encode()
+    return places_of_distinct(distinct.dictionary, known)[distinct.indices.to_numpy()]
 
 
 def _endings(words: pa.Array) -> np.ndarray:

@@ -20,6 +20,8 @@ from pitlake.llm.frames import STEP_SETTINGS, parts_of, settle
 from pitlake.session import tuned
 
 _SHARD_TOKENS = 2**19
+# A task merges its shards one after the other. Starting it costs about as much as merging one.
+_SHARDS_PER_TASK = 4
 _PAIRS_PER_MERGE = 2**21
 _WORDS_PER_ROW = 2**10
 # A pair's key holds the word's place in its shard, a bit that is set if the neighbour comes first, and the neighbour.
@@ -28,6 +30,27 @@ _ID_MASK = 2**_ID_BITS - 1
 _PAIRS = "shard bigint, keys binary, counts binary"
 
 
+class Packer:
+    """Compresses integers within one task. Setting up a codec costs more than a short field does, so it is kept."""
+
+    def __init__(self) -> None:
+        self._compressor, self._decompressor = zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
+
+    def packed(self, values: np.ndarray) -> bytes:
+        """Compress integers that are not negative, with the bytes of equal significance side by side."""
+        width = parts_of(int(values.max()).bit_length(), 8)
+        planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
+        return bytes([width]) + self._compressor.compress(np.ascontiguousarray(planes).ravel())
+
+    def unpacked(self, data: bytes) -> np.ndarray:
+        """The integers in a packed field."""
+        planes = np.frombuffer(self._decompressor.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+        values = np.zeros((planes.shape[1], 8), np.uint8)
+        for number, plane in enumerate(planes):
+            values[:, number] = plane
+        return values.view("<i8").ravel()
+
+
 def numbered(vocabulary: DataFrame) -> DataFrame:
     """Store ``vocabulary`` and add an ``id`` that counts the words in their order, so that no partitioning shows."""
     stored = settle(settle(vocabulary).sort("word").withColumn("id", F.monotonically_increasing_id()))
@@ -37,31 +60,38 @@ def numbered(vocabulary: DataFrame) -> DataFrame:
     return stored.withColumn("id", F.get(F.lit(starts.tolist()), part) + F.col("id") % 2**33)
 
 
-def id_sequences(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Blocks of texts as the packed ids of their ``tokens``, with a boundary before, between and after the texts.
+def token_blocks(texts: DataFrame) -> DataFrame:
+    """Store each ``block`` of texts as its distinct ``words``, and its ``tokens`` as their packed places from 1.
 
-    A word is joined once per block, however often it stands there.
+    A boundary stands before, between and after the texts.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer()
         for batch in batches:
             for some in text_slices(batch["text"]):
                 words, indices, bounds = split_tokens(some)
-                tokens = _packed(np.insert(indices + 1, bounds, BOUNDARY))
+                tokens = packer.packed(np.insert(indices + 1, bounds, BOUNDARY))
                 yield pa.record_batch({"words": pa.ListArray.from_arrays([0, len(words)], words), "tokens": [tokens]})
 
+    blocks = texts.mapInArrow(split, "words array<binary>, tokens binary")
+    return settle(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def id_sequences(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ``tokens`` of ``token_blocks`` as packed ids. A word is joined once per block, however often it is there."""
+
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer()
         for batch in batches:
             for tokens, found in zip(batch["tokens"], batch["found"], strict=True):
-                indices = unpacked(tokens.as_py())
+                indices = packer.unpacked(tokens.as_py())
                 ids = np.full(indices.max() + 1, BOUNDARY)
                 if found.is_valid:
                     entries = found.values.to_numpy()
                     ids[1 + (entries >> _ID_BITS)] = entries & _ID_MASK
-                yield pa.record_batch({"tokens": [_packed(ids[indices])]})
+                yield pa.record_batch({"tokens": [packer.packed(ids[indices])]})
 
-    blocks = texts.mapInArrow(split, "words array<binary>, tokens binary")
-    blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()))
     words = blocks.select("block", F.posexplode("words").alias("place", "word")).join(vocabulary, "word")
     entry = F.shiftleft(F.col("place").cast("bigint"), _ID_BITS) + F.col("id")
     found = words.select("block", entry.alias("entry")).groupBy("block").agg(F.collect_list("entry").alias("found"))
@@ -99,54 +129,43 @@ def exchange_all_words(sequences: DataFrame, tokens: int, start: np.ndarray, cla
     return classes
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    """The integers in a packed field."""
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for number, plane in enumerate(planes):
-        values[:, number] = plane
-    return values.view("<i8").ravel()
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """Compress integers that are not negative, with the bytes of equal significance side by side."""
-    width = parts_of(int(values.max()).bit_length(), 8)
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
 def _pair_table(sequences: DataFrame, shards: int) -> DataFrame:
     """Count every pair under both of its words. A row has all the pairs of some words of one shard."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer()
         for row in _rows(batches):
-            ids = unpacked(row["tokens"])
+            ids = packer.unpacked(row["tokens"])
             places, homes = np.divmod(np.concatenate([ids[:-1], ids[1:]]), shards)
             keys = places << _ID_BITS + 1 | np.concatenate([ids[1:], ids[:-1] | 1 << _ID_BITS])
             keys = keys[np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")]
             parts = enumerate(np.split(keys, np.cumsum(np.bincount(homes))))
-            yield _pair_rows((shard, *np.unique(own, return_counts=True)) for shard, own in parts if len(own))
+            counted = ((shard, *np.unique(own, return_counts=True)) for shard, own in parts if len(own))
+            yield _pair_rows(counted, packer)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer()
         for shard, rows in groupby(_rows(batches), lambda row: row["shard"]):
             pending, size = [], 0
-            for part in map(_pairs_in, rows):
+            for part in (_pairs_in(row, packer) for row in rows):
                 pending.append(part)
                 if (size := size + len(part[0])) > _PAIRS_PER_MERGE:
                     pending, size = [_merged(pending)], 0
             keys, counts = _merged(pending)
             firsts = np.flatnonzero(np.diff((keys >> _ID_BITS + 1) // _WORDS_PER_ROW, prepend=-1))
-            yield _pair_rows((shard, keys[a:b], counts[a:b]) for a, b in pairwise([*firsts, len(keys)]))
+            yield _pair_rows(((shard, keys[a:b], counts[a:b]) for a, b in pairwise([*firsts, len(keys)])), packer)
 
-    dealt = sequences.mapInArrow(deal, _PAIRS).repartition(shards, "shard").sortWithinPartitions("shard")
+    cores = sequences.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(shards, cores), parts_of(shards, _SHARDS_PER_TASK))
+    dealt = sequences.mapInArrow(deal, _PAIRS).repartition(tasks, "shard").sortWithinPartitions("shard")
     return settle(dealt.mapInArrow(gather, _PAIRS))
 
 
 def _class_table(pairs: DataFrame, shards: int, classes: Broadcast, class_count: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(class_count**2)
+        cells, packer = np.zeros(class_count**2), Packer()
         for row in _rows(batches):
-            words, places, is_before, neighbours, counts = _neighbours(row, shards)
+            words, places, is_before, neighbours, counts = _neighbours(row, shards, packer)
             own = classes.value[words].astype(np.int64) * class_count
             cells += np.bincount(own[places] + classes.value[neighbours], counts * (1 - is_before), len(cells))
         yield pa.record_batch({"cell": np.flatnonzero(cells), "count": cells[cells > 0]})
@@ -161,8 +180,9 @@ def _moves(pairs: DataFrame, shards: int, classes: Broadcast, table: np.ndarray)
     """The words that would gain by moving alone, their best classes, and those gains."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer()
         for row in _rows(batches):
-            words, places, is_before, neighbours, counts = _neighbours(row, shards)
+            words, places, is_before, neighbours, counts = _neighbours(row, shards, packer)
             is_own, doubled = words[places] == neighbours, np.zeros(len(words))
             doubled[places[is_own]] = counts[is_own]
             beside = np.zeros((len(words), 2, len(table)), np.int64)
@@ -176,9 +196,9 @@ def _moves(pairs: DataFrame, shards: int, classes: Broadcast, table: np.ndarray)
     return [values.to_numpy() for values in found.columns]
 
 
-def _neighbours(row: dict, shards: int) -> tuple[np.ndarray, ...]:
+def _neighbours(row: dict, shards: int, packer: Packer) -> tuple[np.ndarray, ...]:
     """A row's words, and per pair its word's place among them, the neighbour's side, the neighbour and the count."""
-    keys, counts = _pairs_in(row)
+    keys, counts = _pairs_in(row, packer)
     places = keys >> _ID_BITS + 1
     words = np.arange(places[0], places[-1] + 1) * shards + row["shard"]
     return words, places - places[0], keys >> _ID_BITS & 1, keys & _ID_MASK, counts
@@ -191,13 +211,13 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
-def _pair_rows(parts: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    rows = [(shard, _packed(np.diff(keys, prepend=0)), _packed(counts)) for shard, keys, counts in parts]
+def _pair_rows(parts: Iterable[tuple[int, np.ndarray, np.ndarray]], packer: Packer) -> pa.RecordBatch:
+    rows = [(shard, packer.packed(np.diff(keys, prepend=0)), packer.packed(counts)) for shard, keys, counts in parts]
     return pa.record_batch(list(map(pa.array, zip(*rows, strict=True))), ["shard", "keys", "counts"])
 
 
-def _pairs_in(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.cumsum(unpacked(row["keys"])), unpacked(row["counts"])
+def _pairs_in(row: dict, packer: Packer) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum(packer.unpacked(row["keys"])), packer.unpacked(row["counts"])
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

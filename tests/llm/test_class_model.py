@@ -145,3 +145,17 @@ def test_a_model_of_no_rows_knows_nothing(spark):
     assert_clashing_columns_survive(scored)
     assert_rows(scored.select("n_tokens", "n_known", "base_score", "perplexity"), [(3, 0, 0.0, 10.0)])
     assert_rows(score_texts(texts_frame(spark, []), model), [])
+
+
+def test_training_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = texts_frame(spark, [(1, "a b a"), (2, None), (3, "b c")])
+    model = fit_class_model(docs.mapInArrow(counted, docs.schema), 3)
+    assert reads.value == 3
+    assert rows_of(model.vocabulary.select("word", "count")) == [(b"a", 2), (b"b", 2), (b"c", 1)]
