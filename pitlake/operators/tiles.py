@@ -38,8 +38,10 @@ def grouped_by_filters(
         return queries, items, []
     groups = {f"_group_{n}": column(name) for n, name in enumerate(filters)}
     items = items.withColumns(groups)
-    allowed = all_of(F.isnull(wanted) | (wanted == F.col(group)) for group, wanted in groups.items())
-    return queries.join(measured_side(items.select(*groups).distinct()), allowed), items, list(groups)
+    admitted = items.select(*groups).distinct()
+    for group, name in zip(groups, filters, strict=True):
+        admitted = admitted.withColumn(name, F.explode(F.array_distinct(F.array(F.col(group), F.lit(None)))))
+    return attach(queries, measured_side(admitted), filters), items, list(groups)
 
 
 def search_tiles(
