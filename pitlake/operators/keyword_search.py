@@ -27,9 +27,12 @@ B = 0.75
 EVERY_DOCUMENT = ""
 # Up to this many asked terms are handed to the scan, which then skips the stored postings of all others.
 _PUSHED_TERMS = 10_000
-# The sides of one tile: about 50 MB of postings, and the terms of some ten thousand queries.
+# The sides of the largest tile: about 50 MB of postings, and the terms of some ten thousand queries.
 _BLOCK_POSTINGS = 2**19
 _BLOCK_TERMS = 2**17
+# A worker keeps the memory of its largest tile. Large tiles save work per query, so they grow only with the queries.
+_MIN_BLOCK_POSTINGS = 2**17
+_POSTINGS_PER_TERM = 32
 
 
 def postings_of(documents: DataFrame) -> DataFrame:
@@ -72,13 +75,14 @@ def keyword_hits(queries: DataFrame, postings: DataFrame, search: Search, collec
     postings = postings.select(search.item_id, collection, *filters, "length", "term", "frequency")
     postings = materialize_columns(_of_terms(postings, asked.select("term").distinct()))
     weights = materialize(attach(asked, _term_statistics(postings, collection), [collection, "term"]))
+    block_postings = min(_BLOCK_POSTINGS, max(_MIN_BLOCK_POSTINGS, _POSTINGS_PER_TERM * weights.count()))
     weights, postings, groups = grouped_by_filters(weights, postings.where(F.col("term") != EVERY_DOCUMENT), filters)
 
     def compare(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
         return _best_in_block(query_block, item_block, search)
 
     asking = Side(weights, search.query_keys, _BLOCK_TERMS)
-    offered = Side(postings.drop(*filters), [search.item_id], _BLOCK_POSTINGS)
+    offered = Side(postings.drop(*filters), [search.item_id], block_postings)
     return search_tiles(asking, offered, [collection, *groups], compare, search)
 
 

@@ -61,6 +61,17 @@ def test_keyword_search_is_exact(spark, large_tables, monkeypatch, broadcast_lim
     assert_rows(keyword_hits(table(queries, "query"), postings, search, "shelf"), best(scores, 3))
 
 
+@pytest.mark.parametrize(("queries", "block_rows"), [(100, 2**17), (10_000, 2**19)])
+def test_few_queries_hand_a_worker_few_postings_at_once(spark, monkeypatch, queries, block_rows):
+    def table(count, key):
+        return spark.range(count).selectExpr(f"id AS {key}", "0 AS shelf", "'a b c' AS text")
+
+    monkeypatch.setattr(keyword_search, "search_tiles", lambda asking, offered, *_: offered)
+    search = Search(["query"], "item", 3, ["shelf"])
+    offered = keyword_hits(table(queries, "query"), postings_of(table(5, "item")), search, "shelf")
+    assert (offered.block_rows, offered.rows.count()) == (block_rows, 15)
+
+
 @pytest.mark.parametrize("block_rows", [4_096, 7])
 def test_vector_search_is_exact(spark, block_rows):
     """Small whole numbers give equal vectors, zero vectors and many ties."""
