@@ -75,6 +75,18 @@ def test_documents_span_lines(landing, bronze):
     assert_rows(bronze.read().drop(*LINEAGE), [(document["text"], at(0.5))])
 
 
+def test_many_folders_of_documents_are_listed_by_one_task_per_core(spark, landing, bronze):
+    for n in range(40):
+        (landing / str(n)).mkdir()
+        (landing / str(n) / "page.json").write_text(json.dumps({"n": n}, indent=2))
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    ingest_documents(str(landing), bronze, "n int", NOW)
+    [listing] = tracker.getJobInfo(max(set(tracker.getJobIdsForGroup()) - earlier)).stageIds
+    assert tracker.getStageInfo(listing).numTasks == spark.sparkContext.defaultParallelism
+    assert_rows(bronze.read().select("n"), [(n,) for n in range(40)])
+
+
 def test_messages_are_read_once_and_batches_report_their_rows(spark, landing, bronze):
     def run():
         batches = ingest_messages(MessageFolder(str(landing), max_files_per_batch=1).stream(spark), bronze, NOW)
