@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.columns import is_true, struct_of
 from pitlake.models.interfaces import EmbeddingModel
-from pitlake.operators.broadcasts import broadcast_within, measured_side, total_bytes
+from pitlake.operators.broadcasts import broadcast_within, hashed_side, total_bytes
 from pitlake.operators.inference import with_embedding
 from pitlake.operators.keyword_search import EVERY_DOCUMENT, postings_of
 from pitlake.operators.rules import QualityError
@@ -21,7 +21,7 @@ from pitlake.sources.tables import Mark, StoredTable
 INDEXED_COLUMNS = ("page_id", "chunk_size", "category", "revision_id")
 _ENTRY_COLUMNS = (*INDEXED_COLUMNS, "text_hash", "model_name")
 _CHUNK_KEYS = ["page_id", "chunk_id"]
-# About a million postings. A large partition can only be split between the outputs of the tasks that fill it.
+# About a million postings, which take some 200 MB to sort.
 _CHUNKS_PER_TASK = 20_000
 
 
@@ -146,12 +146,14 @@ def sync_postings(
 
     compared = ["chunk_size", "category", "text_hash"]
     table.create(postings(chunks).schema, by_page("term", "chunk_size"))
+    loads = chunks.select(*_CHUNK_KEYS, F.lit(1 / _CHUNKS_PER_TASK).alias("load"))
     chunks, stored = _within(chunks, table, backlog)
     changed = _differences(chunks, stored.where(F.col("term") == EVERY_DOCUMENT), compared)
-    changed = measured_side(changed.select(*_CHUNK_KEYS, F.isnotnull("wanted").alias("is_wanted")))
-    [[total, wanted]] = changed.select(F.count("*"), F.count_if("is_wanted")).collect()
-    if total:
+    changed = materialize(changed.select(*_CHUNK_KEYS, F.isnotnull("wanted").alias("is_wanted")))
+    [[size, wanted]] = changed.select(total_bytes(changed.schema), F.count_if("is_wanted")).collect()
+    if size:
+        changed = hashed_side(changed, size)
         tasks = max(table.spark.sparkContext.defaultParallelism, wanted // _CHUNKS_PER_TASK)
         spread = chunks.join(changed, _CHUNK_KEYS, "left_semi").repartition(tasks, "chunk_id")
-        table.sync_scope(postings(spread), changed, _CHUNK_KEYS, mark)
+        table.sync_scope(postings(spread), changed, _CHUNK_KEYS, mark, loads=loads)
     return wanted
