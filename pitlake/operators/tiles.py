@@ -1,6 +1,5 @@
 """Comparing all queries with all items in tiles of bounded size. Only each query's best hits leave a tile."""
 
-import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,6 +14,7 @@ from pitlake.operators.broadcasts import measured_side
 from pitlake.operators.frames import stacked
 from pitlake.operators.joins import attach
 from pitlake.operators.search import Search, best_hits
+from pitlake.operators.shares import TASK, shares_of
 
 _BLOCKS_PER_TASK = 2
 
@@ -49,8 +49,8 @@ def search_tiles(
 ) -> DataFrame:
     """Let ``compare`` find the hits of every block of queries in every block of items of its group, and merge them.
 
-    The number of tasks follows the rows that are sent, so a task's memory does not grow with the tables. Both inputs
-    are read twice.
+    The number of tasks follows the rows that are sent, and each gets its equal share of them to within one tile. So a
+    task's memory does not grow with the tables. Both inputs are read twice.
     """
     sides = {"_query_block": queries, "_item_block": items}
 
@@ -60,24 +60,21 @@ def search_tiles(
     tagged = stacked(side.rows.select(*groups, F.lit(name).alias("_side")) for name, side in sides.items())
     filled = [(F.count_if(F.col("_side") == name) / side.block_rows).alias(name) for name, side in sides.items()]
     counts = tagged.groupBy(*groups).agg(F.struct(*filled).alias("_filled"))
-    counts = measured_side(counts.where(all_of(blocks(name) > 0 for name in sides)))
+    counts = counts.where(all_of(blocks(name) > 0 for name in sides))
     opposites = dict(zip(sides, reversed(sides), strict=True))
     sent = sum(column("_filled", own) * blocks(other) for own, other in opposites.items())
-    [[sent_blocks]] = counts.select(F.sum(sent)).collect()
-    cores = counts.sparkSession.sparkContext.defaultParallelism
-    tasks, tile = max(cores, math.ceil((sent_blocks or 0) / _BLOCKS_PER_TASK)), [*sides, *groups]
+    shares = shares_of(counts, groups, sent / _BLOCKS_PER_TASK)
+    middle = (F.col("_query_block") + (F.col("_item_block") + 0.5) / blocks("_item_block")) / blocks("_query_block")
 
     def in_tiles(own: str, other: str) -> DataFrame:
         """Put each row into one block of its own side, and send it to every block of the other side."""
         rows, ids, _ = sides[own]
-        counted = attach(rows, counts, groups) if groups else rows.withColumn("_filled", counts.scalar())
+        blocked = shares.with_groups(rows).withColumn(own, F.pmod(F.xxhash64(*ids), blocks(own)))
+        tiled = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
         # Fresh aliases let a table be searched against itself without ambiguous columns.
-        return counted.select(
-            *(column(name).alias(name) for name in rows.columns),
-            F.pmod(F.xxhash64(*ids), blocks(own)).alias(own),
-            F.explode(F.sequence(F.lit(0), blocks(other) - 1)).alias(other),
-        ).repartition(tasks, *tile)
+        return shares.dealt(tiled, middle, [column(name).alias(name) for name in (*rows.columns, *sides)])
 
+    tile = [TASK, *sides, *groups]
     query_tiles, item_tiles = (in_tiles(own, other).groupBy(*tile) for own, other in opposites.items())
     hits = query_tiles.cogroup(item_tiles).applyInArrow(compare, hit_schema(queries.rows, items.rows, search))
     return best_hits(hits, search)

@@ -6,11 +6,13 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from pitlake.functions.vectors import to_lists
 from pitlake.operators import keyword_search, vector_search
 from pitlake.operators.keyword_search import keyword_hits, postings_of
 from pitlake.operators.search import Search
+from pitlake.operators.tiles import Side, search_tiles
 from pitlake.operators.vector_search import VectorSearch, nearest
 from tests.support import assert_rows, frame, physical_plan, rows_of
 
@@ -31,6 +33,20 @@ def test_keyword_scores_are_summed_in_tiles_and_never_per_pair_of_rows(spark, mo
     assert_rows(keyword_hits(*arguments), rows_of(whole))
 
 
+@pytest.mark.parametrize("groups", [[], ["shelf"]])
+def test_no_task_gets_more_than_a_tile_beyond_its_share(spark, groups):
+    def report_task(asking, offered):
+        task = TaskContext.get().partitionId()
+        return pa.table({"query": [0], "item": [task], "score": [float(len(offered))]})
+
+    queries = Side(spark.range(3).selectExpr("id AS query", "id AS shelf"), ["query"], 1_000)
+    items = Side(spark.range(30_000).selectExpr("id AS item", "least(id % 10, 2) AS shelf"), ["item"], 500)
+    tiles = search_tiles(queries, items, groups, report_task, Search(["query"], "item", 1_000))
+    per_task = [rows for _, rows in tiles.groupBy("item").sum("score").collect()]
+    assert sum(per_task) == 30_000
+    assert max(per_task) < 3.5 * items.block_rows
+
+
 def test_a_query_without_a_filter_value_meets_the_tiles_of_all_values(spark):
     def vectors(key, count):
         rows = [(n, [None, "x", "y"][n % 3], [float(n % 4), float(n % 5)]) for n in range(count)]
