@@ -33,6 +33,9 @@ _BLOCK_TERMS = 2**17
 # A worker keeps the memory of its largest tile. Large tiles save work per query, so they grow only with the queries.
 _MIN_BLOCK_POSTINGS = 2**17
 _POSTINGS_PER_TERM = 32
+# A task buffers all the postings that it sends to tiles, and they compress so well that a split by bytes is no bound.
+# Spark also counts 4 MB for opening a file, so a split of 128 MB holds at most 32 of these: two million postings.
+_POSTINGS_PER_FILE = 2**16
 
 
 def postings_of(documents: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def keyword_hits(queries: DataFrame, postings: DataFrame, search: Search, collec
         F.explode(F.array_union(terms(F.col("text")), F.lit([EVERY_DOCUMENT]))).alias("term"),
     )
     postings = postings.select(search.item_id, collection, *filters, "length", "term", "frequency")
-    postings = materialize_columns(_of_terms(postings, asked.select("term").distinct()))
+    postings = materialize_columns(_of_terms(postings, asked.select("term").distinct()), _POSTINGS_PER_FILE)
     weights = materialize(attach(asked, _term_statistics(postings, collection), [collection, "term"]))
     block_postings = min(_BLOCK_POSTINGS, max(_MIN_BLOCK_POSTINGS, _POSTINGS_PER_TERM * weights.count()))
     weights, postings, groups = grouped_by_filters(weights, postings.where(F.col("term") != EVERY_DOCUMENT), filters)

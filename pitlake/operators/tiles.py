@@ -17,6 +17,7 @@ from pitlake.operators.search import Search, best_hits
 from pitlake.operators.shares import TASK, shares_of
 
 _BLOCKS_PER_TASK = 2
+_BLOCKS_PER_SENDER = 4
 
 
 class Side(NamedTuple):
@@ -50,7 +51,8 @@ def search_tiles(
     """Let ``compare`` find the hits of every block of queries in every block of items of its group, and merge them.
 
     The number of tasks follows the rows that are sent, and each gets its equal share of them to within one tile. So a
-    task's memory does not grow with the tables. Both inputs are read twice.
+    task's memory does not grow with the tables. A task also buffers what it sends, so a side that goes to many tiles
+    is spread over more tasks before it is copied. Both inputs are read twice.
     """
     sides = {"_query_block": queries, "_item_block": items}
 
@@ -62,15 +64,18 @@ def search_tiles(
     counts = tagged.groupBy(*groups).agg(F.struct(*filled).alias("_filled"))
     counts = counts.where(all_of(blocks(name) > 0 for name in sides))
     opposites = dict(zip(sides, reversed(sides), strict=True))
-    sent = sum(column("_filled", own) * blocks(other) for own, other in opposites.items())
-    shares = shares_of(counts, groups, sent / _BLOCKS_PER_TASK)
+    sent = {own: column("_filled", own) * blocks(other) for own, other in opposites.items()}
+    shares = shares_of(counts, groups, sum(sent.values()) / _BLOCKS_PER_TASK)
+    [senders] = shares.groups.agg(*(_senders(column("_filled", own), sent[own]).alias(own) for own in sides)).collect()
     middle = (F.col("_query_block") + (F.col("_item_block") + 0.5) / blocks("_item_block")) / blocks("_query_block")
 
     def in_tiles(own: str, other: str) -> DataFrame:
         """Put each row into one block of its own side, and send it to every block of the other side."""
         rows, ids, _ = sides[own]
         blocked = shares.with_groups(rows).withColumn(own, F.pmod(F.xxhash64(*ids), blocks(own)))
-        tiled = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        spread = blocked.repartition(max(senders[own], cores), *ids) if senders[own] else blocked
+        tiled = spread.withColumn(other, F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
         # Fresh aliases let a table be searched against itself without ambiguous columns.
         return shares.dealt(tiled, middle, [column(name).alias(name) for name in (*rows.columns, *sides)])
 
@@ -80,6 +85,12 @@ def search_tiles(
     return best_hits(hits, search)
 
 
+def _senders(held: Column, sent: Column) -> Column:
+    """An aggregate: how many tasks should copy the blocks ``held`` into those ``sent``. Null if the copies are few."""
+    is_multiplied = F.sum(sent) > F.greatest(2 * F.sum(held), F.lit(_BLOCKS_PER_SENDER))
+    return F.when(is_multiplied, F.ceil(F.sum(sent) / _BLOCKS_PER_SENDER))
+
+
 def hit_schema(queries: DataFrame, items: DataFrame, search: Search) -> StructType:
     """The columns of the hits that a task finds: the query's keys, the item's id and details, and the score."""
     schema = StructType()

@@ -7,13 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from pitlake.functions.vectors import to_lists
 from pitlake.operators import keyword_search, vector_search
 from pitlake.operators.keyword_search import keyword_hits, postings_of
 from pitlake.operators.search import Search
+from pitlake.operators.shares import Shares
 from pitlake.operators.tiles import Side, search_tiles
 from pitlake.operators.vector_search import VectorSearch, nearest
+from pitlake.session import tuned
 from tests.support import assert_rows, frame, physical_plan, rows_of
 
 
@@ -47,6 +50,48 @@ def test_no_task_gets_more_than_a_tile_beyond_its_share(spark, groups):
     assert max(per_task) < 3.5 * items.block_rows
 
 
+@pytest.fixture
+def sent_per_task(monkeypatch):
+    """For the queries and then the items of a search, the number of rows that each task sends to tiles."""
+    counts, dealt = [], Shares.dealt
+
+    def counted(shares, rows, *arguments):
+        counts.append([sent for _, sent in rows.select(F.spark_partition_id()).groupBy(1).count().collect()])
+        return dealt(shares, rows, *arguments)
+
+    monkeypatch.setattr(Shares, "dealt", counted)
+    return counts
+
+
+def test_a_task_sends_a_bounded_number_of_postings_however_well_they_compress(spark, sent_per_task):
+    def table(count, key):
+        text = " ".join(f"w{n}" for n in range(100))
+        return spark.range(count, numPartitions=1).selectExpr(f"id AS {key}", "0 AS shelf", f"'{text}' AS text")
+
+    search = Search(["query"], "item", 3, ["shelf"])
+    with tuned(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        hits = keyword_hits(table(1, "query"), postings_of(table(2_000, "item")), search, "shelf")
+        assert_rows(hits.select("place", "item"), [(1, 0), (2, 1), (3, 2)])
+    _, postings = sent_per_task
+    assert sum(postings) == 200_000
+    assert max(postings) <= 2**16
+
+
+@pytest.mark.parametrize(("query_blocks", "item_blocks"), [(1, 24), (24, 1), (6, 6)])
+def test_no_single_task_copies_a_side_to_all_its_tiles(spark, sent_per_task, query_blocks, item_blocks):
+    def side(blocks, key):
+        return Side(spark.range(1_000 * blocks, numPartitions=1).toDF(key), [key], 1_000)
+
+    def count_pairs(asking, offered):
+        return pa.table({"query": [0], "item": [0], "score": [float(len(asking) * len(offered))]})
+
+    sides = side(query_blocks, "query"), side(item_blocks, "item")
+    tiles = search_tiles(*sides, [], count_pairs, Search(["query"], "item", 1_000))
+    assert_rows(tiles.agg(F.sum("score")), [(1e6 * query_blocks * item_blocks,)])
+    copied = [sent for sent, copies in zip(sent_per_task, (item_blocks, query_blocks), strict=True) if copies > 1]
+    assert max(map(max, copied)) < 5_000
+
+
 def test_a_query_without_a_filter_value_meets_the_tiles_of_all_values(spark):
     def vectors(key, count):
         rows = [(n, [None, "x", "y"][n % 3], [float(n % 4), float(n % 5)]) for n in range(count)]
