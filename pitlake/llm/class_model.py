@@ -95,7 +95,7 @@ def fit_class_model(
     counted = blocks.mapInArrow(_count_words, "word binary, count bigint")
     vocabulary = numbered(counted.groupBy("word").agg(F.sum("count").alias("count")))
     [[words, tokens]] = vocabulary.select(F.count("*"), F.sum("count")).collect()
-    sequences = id_sequences(blocks, vocabulary)
+    sequences = id_sequences(blocks, vocabulary, words)
     start = _starting_classes(sequences, vocabulary, words, classes, clustered_words)
     context = docs.sparkSession.sparkContext
     word_classes = context.broadcast(exchange_all_words(sequences, tokens or 0, start, classes))
@@ -169,7 +169,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         scores = np.zeros(len(sequences))
         for first, end in runs_within(bounds, _TOKENS_PER_SLICE):
             own = bounds[first : end + 1]
-            cells = _ngram_cells(sequence[own[0] : own[-1]], own - own[0], classes, order)
+            cells = _ngram_cells(np.insert(sequence[own[0] : own[-1]], own[1:] - own[0], BOUNDARY), classes, order)
             scores[first:end] = _sums(cell_scores[cells], np.diff(own) + 1)
         return pa.array(scores)
 
@@ -254,10 +254,8 @@ def _count_ngrams(sequences: DataFrame, symbols_of_words: Broadcast, symbols: in
     def count(batch: pa.RecordBatch, counters: np.ndarray) -> None:
         packer = Packer()
         for tokens in batch["tokens"]:
-            ids = packer.unpacked(tokens.as_py())
-            ends = np.flatnonzero(ids == BOUNDARY)
-            sequence = symbols_of_words.value[ids[ids != BOUNDARY]]
-            np.add.at(counters, _ngram_cells(sequence, ends - np.arange(len(ends)), symbols, length), 1)
+            sequence = symbols_of_words.value.take(packer.unpacked(tokens.as_py())[1:])
+            np.add.at(counters, _ngram_cells(sequence, symbols, length), 1)
 
     return sum_counters(sequences, symbols**length, count).reshape((symbols,) * length)
 
@@ -294,14 +292,13 @@ def _most_frequent(vocabulary: DataFrame, wanted: int) -> pa.Table:
     return short.where(F.floor(F.log2("count")) >= lowest).sort(F.desc("count"), "word").limit(wanted).toArrow()
 
 
-def _ngram_cells(sequence: np.ndarray, bounds: np.ndarray, symbols: int, length: int) -> np.ndarray:
+def _ngram_cells(tokens: np.ndarray, symbols: int, length: int) -> np.ndarray:
     """The cell in a flat n-gram table of every token, ends included. Before its start, a text is all boundaries."""
-    tokens = np.insert(sequence.astype(np.int64), bounds[1:], BOUNDARY)
-    cells, within_text = tokens.copy(), np.ones(len(tokens), bool)
+    cells, within_text = tokens.astype(np.int64), np.ones(len(tokens), bool)
     for back in range(1, length):
         earlier = np.roll(tokens, back)
         within_text &= earlier != BOUNDARY
-        cells += earlier * within_text * symbols**back
+        cells += (earlier * within_text).astype(np.int64) * symbols**back
     return cells
 
 

@@ -2,11 +2,15 @@
 
 import numpy as np
 
+from pitlake.llm.batches import expand, offsets_of
+
 # Word 0 stands for the start and the end of a text. It has class 0 to itself.
 BOUNDARY = 0
 # Sweeps end when one raises the log-likelihood by less than this per token.
 SETTLED_GAIN = 1e-3
 
+_TABULATED_GROWTHS = 2**19
+
 
 def exchange_classes(pairs: np.ndarray, class_count: int) -> np.ndarray:
     """Assign words to classes so as to make a class bigram model likely. ``pairs[a, b]`` counts ``b`` after ``a``.
@@ -33,42 +37,47 @@ def log_likelihood(table: np.ndarray) -> float:
     return _n_log_n(table).sum() - 2 * _n_log_n(table.sum(axis=1)).sum()
 
 
+def tabulate_growths(table: np.ndarray) -> np.ndarray:
+    """What each cell in the columns, and then in the rows, of ``table`` gains by 0, 1, 2 and some more pairs."""
+    lines = np.concatenate([table.T, table])
+    return _growth(lines, np.arange(max(2, _TABULATED_GROWTHS // lines.size))[:, None, None])
+
+
 def best_moves(
-    beside: np.ndarray, doubled: np.ndarray, old: np.ndarray, table: np.ndarray
+    beside: np.ndarray, doubled: np.ndarray, old: np.ndarray, table: np.ndarray, growths: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best class of each of several words, and the exact gain if it alone moved there from its ``old`` one.
 
     ``beside[word]`` counts the classes of the other words after it and before it; ``doubled`` its pairs with itself.
+    Calls with one ``table`` can share its ``growths`` from ``tabulate_growths``.
     """
+    growths = tabulate_growths(table) if growths is None else growths
     width, every, sizes = len(table), np.arange(len(old)), table.sum(axis=1)
-    flat, lines = beside.reshape(len(old), -1), np.concatenate([table.T, table])
+    flat, lines = beside.ravel(), np.concatenate([table.T, table])
     used = np.flatnonzero(flat > 0)
-    (word, line), times = np.divmod(used, 2 * width), flat.ravel()[used]
+    word, times = used // len(lines), flat[used]
+    line = used - word * len(lines)
     counts = np.bincount(word, times, len(old)) / 2 + doubled
 
-    # Entering a class adds to its row and its column. Most neighbours occur once, and the others share few counts.
-    gains = (flat == 1).astype(np.float64) @ _growth(lines, 1)
-    several = np.flatnonzero(times > 1)
-    kinds, kind = np.unique(times[several] * len(lines) + line[several], return_inverse=True)
-    growths = _growth(lines[kinds % len(lines)], kinds[:, None] // len(lines))
-    owners, firsts, lengths = np.unique(word[several], return_index=True, return_counts=True)
-    for length in np.unique(lengths):
-        alike = lengths == length
-        gains[owners[alike]] += growths[kind[firsts[alike] + np.arange(length)[:, None]]].sum(axis=0)
+    # Entering a class adds to its row and its column. Most neighbours occur once, and those are summed first.
+    sums = _summed_growths(word + len(old) * (times > 1), 2 * len(old), line, times, lines, growths)
+    gains = sums[: len(old)]
+    gains += sums[len(old) :]
     distinct, which = np.unique(counts, return_inverse=True)
     gains -= (2 * _growth(sizes, distinct[:, None]))[which]
 
     # The four cells where the rows and the columns of both classes cross are changed twice.
     after, before = beside[:, 0], beside[:, 1]
-    own_after, own_before, has_after, has_before = after[every, old], before[every, old], after > 0, before > 0
-    at, new = np.divmod(np.flatnonzero(has_after & has_before | (doubled > 0)[:, None]), width)
-    gains[at, new] += _crossing(table[new, new], after[at, new], before[at, new], doubled[at])
-    at, new = np.divmod(np.flatnonzero(has_after & (own_before > 0)[:, None]), width)
-    gains[at, new] += _crossing(table[old[at], new], -after[at, new], own_before[at])
-    at, new = np.divmod(np.flatnonzero(has_before & (own_after > 0)[:, None]), width)
-    gains[at, new] += _crossing(table[new, old[at]], -before[at, new], own_after[at])
+    own_after, own_before, own_cells = after[every, old], before[every, old], lines[line, old[word]]
+    forward, backward, repeating = np.flatnonzero(line < width), np.flatnonzero(line >= width), np.flatnonzero(doubled)
+    both = forward[(flat[used[forward] + width] > 0) & (doubled == 0)[word[forward]]]
+    gains[word[both], line[both]] += _crossing(table.diagonal()[line[both]], times[both], flat[used[both] + width])
+    gains[repeating] += _crossing(table.diagonal(), after[repeating], before[repeating], doubled[repeating, None])
+    for side, own in (forward, own_before), (backward, own_after):
+        at = side[own[word[side]] > 0]
+        gains[word[at], line[at] % width] += _crossing(own_cells[at], -times[at], own[word[at]])
     leaving = _crossing(table[old, old], -own_after, -own_before, -doubled) - 2 * _growth(sizes[old], -counts)
-    leaving += np.bincount(word, _growth(lines[line, old[word]], -times), len(old))
+    leaving += np.bincount(word, _growth(own_cells, -times), len(old))
 
     gains[:, BOUNDARY] = -np.inf
     gains[every, old] = -leaving
@@ -76,6 +85,27 @@ def best_moves(
     return best, gains[every, best] + leaving
 
 
+def _summed_growths(
+    group: np.ndarray, groups: int, line: np.ndarray, times: np.ndarray, lines: np.ndarray, growths: np.ndarray
+) -> np.ndarray:
+    """Sum up by ``group`` what the cells of each ``line`` gain by so many ``times`` more pairs."""
+    lengths = np.bincount(group, minlength=groups)
+    longest_first = np.argsort(-lengths)
+    # Layer n has the nth line of every group with that many. Those groups come first, so whole slices are added.
+    layers = groups - np.cumsum(np.bincount(lengths))[:-1]
+    layer, rank = expand(layers)
+    by_group = np.argsort(group.astype(np.min_scalar_type(groups)), kind="stable")
+    order = by_group[offsets_of(lengths)[longest_first][rank] + layer]
+    line, times = line[order], times[order]
+    parts = growths.reshape(-1, lines.shape[1]).take(times * len(lines) + line, axis=0, mode="clip")
+    beyond = np.flatnonzero(times >= len(growths))
+    parts[beyond] = _growth(lines[line[beyond]], times[beyond, None])
+    sums = np.zeros((groups, lines.shape[1]))
+    for first, size in zip(offsets_of(layers)[:-1].tolist(), layers.tolist(), strict=True):
+        sums[:size] += parts[first : first + size]
+    return sums.take(np.argsort(longest_first), axis=0)
+
+
 def _growth(counts: np.ndarray, added: np.ndarray | int) -> np.ndarray:
     return _n_log_n(counts + added) - _n_log_n(counts)
 

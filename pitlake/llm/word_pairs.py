@@ -4,8 +4,10 @@ Words are numbered from 1. The pairs stay on the cluster, sorted by word, and ta
 against the table of class pairs. Besides that table they hold the class of each word, one byte for up to 128 classes.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from copy import deepcopy
+from itertools import batched, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.llm.batches import offsets_of, split_tokens, text_slices
-from pitlake.llm.exchange import BOUNDARY, SETTLED_GAIN, best_moves, log_likelihood
+from pitlake.llm.exchange import BOUNDARY, SETTLED_GAIN, best_moves, log_likelihood, tabulate_growths
 from pitlake.llm.frames import STEP_SETTINGS, parts_of, settle
 from pitlake.session import tuned
 
@@ -24,10 +26,12 @@ _SHARD_TOKENS = 2**19
 _SHARDS_PER_TASK = 4
 _PAIRS_PER_MERGE = 2**21
 _WORDS_PER_ROW = 2**10
-# A pair's key holds the word's place in its shard, a bit that is set if the neighbour comes first, and the neighbour.
+_WORDS_PER_JOIN = 2**17
+_CELLS_PER_RECOUNT = 2**16
 _ID_BITS = 36
 _ID_MASK = 2**_ID_BITS - 1
-_PAIRS = "shard bigint, keys binary, counts binary"
+_DEALT = "shard bigint, keys binary, counts binary"
+_PAIRS = "first bigint, after binary, after_counts binary, before binary, before_counts binary"
 
 
 class Packer:
@@ -39,16 +43,30 @@ class Packer:
     def packed(self, values: np.ndarray) -> bytes:
         """Compress integers that are not negative, with the bytes of equal significance side by side."""
         width = parts_of(int(values.max()).bit_length(), 8)
-        planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
+        planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T[:width]
         return bytes([width]) + self._compressor.compress(np.ascontiguousarray(planes).ravel())
 
     def unpacked(self, data: bytes) -> np.ndarray:
         """The integers in a packed field."""
         planes = np.frombuffer(self._decompressor.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-        values = np.zeros((planes.shape[1], 8), np.uint8)
-        for number, plane in enumerate(planes):
-            values[:, number] = plane
-        return values.view("<i8").ravel()
+        values = planes[-1].astype(np.uint32 if len(planes) <= 4 else np.int64)
+        for plane in planes[-2::-1]:
+            values <<= 8
+            values |= plane
+        return values.astype(np.int64, copy=False)
+
+
+class _Layout(NamedTuple):
+    """Words are dealt to ``shards`` in turn. A pair's key ends in the neighbour's id, which takes ``id_bits``."""
+
+    shards: int
+    id_bits: int
+
+    def neighbours(self, row: dict, side: str, packer: Packer) -> tuple[np.ndarray, ...]:
+        """A row's words, and per pair on one side of them its word's place among them, the neighbour and the count."""
+        keys, counts = _pairs_in(row[side], row[f"{side}_counts"], packer)
+        places = keys >> self.id_bits
+        return row["first"] + np.arange(places[-1] + 1) * self.shards, places, keys & 2**self.id_bits - 1, counts
 
 
 def numbered(vocabulary: DataFrame) -> DataFrame:
@@ -78,23 +96,37 @@ def token_blocks(texts: DataFrame) -> DataFrame:
     return settle(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def id_sequences(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def join_vocabulary(rows: DataFrame, vocabulary: DataFrame, word_count: int) -> DataFrame:
+    """Join on ``word`` without sorting ``rows``. Each task hashes a bounded part of the ``word_count`` known words."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, parts_of(word_count, _WORDS_PER_JOIN))
+    return rows.repartition(tasks, "word").join(vocabulary.repartition(tasks, "word").hint("shuffle_hash"), "word")
+
+
+def id_sequences(blocks: DataFrame, vocabulary: DataFrame, word_count: int) -> DataFrame:
     """The ``tokens`` of ``token_blocks`` as packed ids. A word is joined once per block, however often it is there."""
 
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer()
+        for batch in filter(len, batches):
+            order = np.argsort(owners := batch["block"].to_numpy(), kind="stable")
+            firsts = np.flatnonzero(np.diff(owners[order], prepend=-1))
+            parts = np.split(batch["entry"].to_numpy()[order], firsts[1:])
+            yield pa.record_batch({"block": owners[order[firsts]], "entries": list(map(packer.packed, parts))})
+
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer()
-        for batch in batches:
-            for tokens, found in zip(batch["tokens"], batch["found"], strict=True):
-                indices = packer.unpacked(tokens.as_py())
-                ids = np.full(indices.max() + 1, BOUNDARY)
-                if found.is_valid:
-                    entries = found.values.to_numpy()
-                    ids[1 + (entries >> _ID_BITS)] = entries & _ID_MASK
-                yield pa.record_batch({"tokens": [packer.packed(ids[indices])]})
-
-    words = blocks.select("block", F.posexplode("words").alias("place", "word")).join(vocabulary, "word")
+        for row in _rows(batches):
+            indices = packer.unpacked(row["tokens"])
+            ids = np.full(indices.max() + 1, BOUNDARY)
+            for entries in map(packer.unpacked, row["found"] or []):
+                ids[1 + (entries >> _ID_BITS)] = entries & _ID_MASK
+            yield pa.record_batch({"tokens": [packer.packed(ids[indices])]})
+
+    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
     entry = F.shiftleft(F.col("place").cast("bigint"), _ID_BITS) + F.col("id")
-    found = words.select("block", entry.alias("entry")).groupBy("block").agg(F.collect_list("entry").alias("found"))
+    entries = join_vocabulary(words, vocabulary, word_count).select("block", entry.alias("entry"))
+    bundles = entries.mapInArrow(bundle, "block bigint, entries binary")
+    found = bundles.groupBy("block").agg(F.collect_list("entries").alias("found"))
     joined = blocks.select("block", "tokens").join(found.hint("merge"), "block", "left")
     return settle(joined.mapInArrow(translate, "tokens binary"))
 
@@ -106,102 +138,178 @@ def exchange_all_words(sequences: DataFrame, tokens: int, start: np.ndarray, cla
     likelihood has risen by a part of what they promised; otherwise half of them are tried. So the sweeps end.
     """
     spark = sequences.sparkSession
-    shards = parts_of(tokens, _SHARD_TOKENS)
-    pairs, settled, draw = _pair_table(sequences, shards), SETTLED_GAIN * tokens, np.random.default_rng(0)
+    layout = _Layout(parts_of(tokens, _SHARD_TOKENS), len(start).bit_length())
+    pairs, settled, draw = _pair_table(sequences, layout), SETTLED_GAIN * tokens, np.random.default_rng(0)
     with tuned(spark, STEP_SETTINGS):
         classes, shared = start, spark.sparkContext.broadcast(start)
-        table, gain = _class_table(pairs, shards, shared, class_count), np.inf
+        table, gain = _class_table(pairs, layout, shared, class_count), np.inf
         while gain > settled:
-            (words, targets, promised), gain = _moves(pairs, shards, shared, table), 0
-            while len(words):
-                moved = classes.copy()
-                moved[words] = targets
-                tried = spark.sparkContext.broadcast(moved)
-                recounted = _class_table(pairs, shards, tried, class_count)
-                if (risen := log_likelihood(recounted) - log_likelihood(table)) > promised.sum() / 4:
+            (words, targets, promised), gain = _moves(pairs, layout, shared, table), 0
+            trials, draws = _halvings(len(words), draw)
+            changes = _table_changes(pairs, layout, shared, class_count, words, targets, trials)
+            for chosen, later_draw, change in zip(trials, draws, changes, strict=True):
+                if (risen := log_likelihood(table + change) - log_likelihood(table)) > promised[chosen].sum() / 4:
+                    classes, table, gain, draw = classes.copy(), table + change, risen, later_draw
+                    classes[words[chosen]] = targets[chosen]
                     shared.destroy()
-                    classes, shared, table, gain = moved, tried, recounted, risen
+                    shared = spark.sparkContext.broadcast(classes)
                     break
-                tried.destroy()
-                half = draw.permutation(len(words))[: len(words) // 2]
-                words, targets, promised = words[half], targets[half], promised[half]
         shared.destroy()
     return classes
 
 
-def _pair_table(sequences: DataFrame, shards: int) -> DataFrame:
-    """Count every pair under both of its words. A row has all the pairs of some words of one shard."""
+def _halvings(moves: int, draw: np.random.Generator) -> tuple[list[np.ndarray], list[np.random.Generator]]:
+    """The places of all moves, of a random half of them and so on, and the generator as each choice leaves it."""
+    trials, draws, chosen = [], [], np.arange(moves, dtype=np.min_scalar_type(moves))
+    while len(chosen):
+        trials.append(chosen)
+        draws.append(draw)
+        draw = deepcopy(draw)
+        chosen = draw.permutation(chosen)[: len(chosen) // 2].copy()
+    return trials, draws
+
+
+def _pair_table(sequences: DataFrame, layout: _Layout) -> DataFrame:
+    """Count every pair under both of its words. A row has all the pairs of some words of one shard, from ``first`` on.
+
+    The neighbours ``after`` and ``before`` them are stored apart, since a count of all pairs needs only one side.
+    """
+    shards, bits = layout
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer()
         for row in _rows(batches):
             ids = packer.unpacked(row["tokens"])
-            places, homes = np.divmod(np.concatenate([ids[:-1], ids[1:]]), shards)
-            keys = places << _ID_BITS + 1 | np.concatenate([ids[1:], ids[:-1] | 1 << _ID_BITS])
-            keys = keys[np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")]
-            parts = enumerate(np.split(keys, np.cumsum(np.bincount(homes))))
-            counted = ((shard, *np.unique(own, return_counts=True)) for shard, own in parts if len(own))
-            yield _pair_rows(counted, packer)
+            places = ids // shards
+            homes, heads = (ids - places * shards).astype(np.min_scalar_type(shards)), places << bits + 1
+            # A key holds the word's place in its shard, a bit set if the neighbour comes first, and the neighbour.
+            keys = np.concatenate([heads[:-1] | ids[1:], heads[1:] | 1 << bits | ids[:-1]])
+            homes = np.concatenate([homes[:-1], homes[1:]])
+            parts = enumerate(np.split(keys[np.argsort(homes, kind="stable")], np.cumsum(np.bincount(homes))))
+            counted = ((shard, np.unique(own, return_counts=True)) for shard, own in parts if len(own))
+            yield _batch(((shard, *_packed_pairs(*own, packer)) for shard, own in counted), _DEALT)
+
+    def by_side(shard: int, keys: np.ndarray, counts: np.ndarray, packer: Packer) -> tuple:
+        places, is_before = keys >> bits + 1, keys & 1 << bits != 0
+        keys = places - places[0] << bits | keys & 2**bits - 1
+        after, before = (_packed_pairs(keys[side], counts[side], packer) for side in (~is_before, is_before))
+        return int(places[0]) * shards + shard, *after, *before
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer()
         for shard, rows in groupby(_rows(batches), lambda row: row["shard"]):
             pending, size = [], 0
-            for part in (_pairs_in(row, packer) for row in rows):
+            for part in (_pairs_in(row["keys"], row["counts"], packer) for row in rows):
                 pending.append(part)
                 if (size := size + len(part[0])) > _PAIRS_PER_MERGE:
                     pending, size = [_merged(pending)], 0
             keys, counts = _merged(pending)
-            firsts = np.flatnonzero(np.diff((keys >> _ID_BITS + 1) // _WORDS_PER_ROW, prepend=-1))
-            yield _pair_rows(((shard, keys[a:b], counts[a:b]) for a, b in pairwise([*firsts, len(keys)])), packer)
+            firsts = np.flatnonzero(np.diff((keys >> bits + 1) // _WORDS_PER_ROW, prepend=-1))
+            spans = pairwise([*firsts, len(keys)])
+            yield _batch((by_side(shard, keys[a:b], counts[a:b], packer) for a, b in spans), _PAIRS)
 
     cores = sequences.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(shards, cores), parts_of(shards, _SHARDS_PER_TASK))
-    dealt = sequences.mapInArrow(deal, _PAIRS).repartition(tasks, "shard").sortWithinPartitions("shard")
+    dealt = sequences.mapInArrow(deal, _DEALT).repartition(tasks, "shard").sortWithinPartitions("shard")
     return settle(dealt.mapInArrow(gather, _PAIRS))
 
 
-def _class_table(pairs: DataFrame, shards: int, classes: Broadcast, class_count: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, packer = np.zeros(class_count**2), Packer()
+def _class_table(pairs: DataFrame, layout: _Layout, classes: Broadcast, class_count: int) -> np.ndarray:
+    def count(left: np.ndarray, right: np.ndarray, counts: np.ndarray, cells: np.ndarray) -> None:
+        np.add.at(cells, classes.value[left].astype(np.int64) * class_count + classes.value[right], counts)
+
+    return _sum_over_pairs(pairs, layout, class_count**2, count).reshape(class_count, class_count)
+
+
+def _table_changes(
+    pairs: DataFrame,
+    layout: _Layout,
+    classes: Broadcast,
+    class_count: int,
+    words: np.ndarray,
+    targets: np.ndarray,
+    trials: list[np.ndarray],
+) -> Iterator[np.ndarray]:
+    """What each trial would add to the table of class pairs. A trial makes some of the moves of the one before."""
+    for some in batched(trials, parts_of(_CELLS_PER_RECOUNT, class_count**2)):
+        moved, depths = classes.value.copy(), np.zeros(len(classes.value), np.uint8)
+        moved[words] = targets
+        for depth, chosen in enumerate(some, 1):
+            depths[words[chosen]] = depth
+        tried = pairs.sparkSession.sparkContext.broadcast((moved, depths))
+        steps = _changes_by_depth(pairs, layout, classes, class_count, tried, len(some))
+        tried.destroy()
+        yield from steps[::-1].cumsum(axis=0)[::-1]
+
+
+def _changes_by_depth(
+    pairs: DataFrame, layout: _Layout, classes: Broadcast, class_count: int, tried: Broadcast, deepest: int
+) -> np.ndarray:
+    """For each depth from 1, how the table changes if the words of that depth move after all deeper ones did.
+
+    ``tried`` has each word's new class and its depth, the number of trials that move it.
+    """
+
+    def count(left: np.ndarray, right: np.ndarray, counts: np.ndarray, cells: np.ndarray) -> None:
+        old, (new, depths) = classes.value, tried.value
+        left_depths, right_depths = depths.take(left), depths.take(right)
+        # Of two words of one depth, the left one moves first.
+        for word, other, depth, other_moved, stride, other_stride in (
+            (left, right, left_depths, right_depths > left_depths, class_count, 1),
+            (right, left, right_depths, left_depths >= right_depths, 1, class_count),
+        ):
+            at = np.flatnonzero(depth > 0)
+            word, other, times = word[at], other[at], counts[at]
+            beside = np.where(other_moved[at], new.take(other), old.take(other)).astype(np.int64)
+            base = (depth[at].astype(np.int64) - 1) * class_count**2 + beside * other_stride
+            np.add.at(cells, base + new.take(word).astype(np.int64) * stride, times)
+            np.subtract.at(cells, base + old.take(word).astype(np.int64) * stride, times)
+
+    return _sum_over_pairs(pairs, layout, deepest * class_count**2, count).reshape(deepest, class_count, class_count)
+
+
+def _sum_over_pairs(pairs: DataFrame, layout: _Layout, size: int, count: Callable[..., None]) -> np.ndarray:
+    """Let ``count`` add each pair once, as left words, right words and counts, to ``size`` cells. Return their sums."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, packer = np.zeros(size, np.int64), Packer()
         for row in _rows(batches):
-            words, places, is_before, neighbours, counts = _neighbours(row, shards, packer)
-            own = classes.value[words].astype(np.int64) * class_count
-            cells += np.bincount(own[places] + classes.value[neighbours], counts * (1 - is_before), len(cells))
-        yield pa.record_batch({"cell": np.flatnonzero(cells), "count": cells[cells > 0]})
+            words, places, neighbours, counts = layout.neighbours(row, "after", packer)
+            count(words[places], neighbours, counts, cells)
+        yield pa.record_batch({"cell": np.flatnonzero(cells), "count": cells[cells != 0]})
 
-    totals = pairs.mapInArrow(count, "cell bigint, count double").groupBy("cell").sum("count").toArrow()
-    table = np.zeros(class_count**2)
-    table[totals[0].to_numpy()] = totals[1].to_numpy()
-    return table.reshape(class_count, class_count)
+    tallies = pairs.select("first", "after", "after_counts").mapInArrow(tally, "cell bigint, count bigint")
+    totals, sums = tallies.groupBy("cell").sum("count").toArrow(), np.zeros(size)
+    sums[totals[0].to_numpy()] = totals[1].to_numpy()
+    return sums
 
 
-def _moves(pairs: DataFrame, shards: int, classes: Broadcast, table: np.ndarray) -> list[np.ndarray]:
+def _moves(pairs: DataFrame, layout: _Layout, classes: Broadcast, table: np.ndarray) -> list[np.ndarray]:
     """The words that would gain by moving alone, their best classes, and those gains."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer()
-        for row in _rows(batches):
-            words, places, is_before, neighbours, counts = _neighbours(row, shards, packer)
-            is_own, doubled = words[places] == neighbours, np.zeros(len(words))
+        packer, growths = Packer(), tabulate_growths(table)
+
+        def moves_in(row: dict) -> tuple[np.ndarray, ...]:
+            sides = [layout.neighbours(row, side, packer) for side in ("after", "before")]
+            words, places, neighbours, counts = sides[0]
+            is_own, doubled, old = words[places] == neighbours, np.zeros(len(words), np.int64), classes.value[words]
             doubled[places[is_own]] = counts[is_own]
             beside = np.zeros((len(words), 2, len(table)), np.int64)
-            cells = (places * 2 + is_before) * len(table) + classes.value[neighbours]
-            np.add.at(beside.ravel(), cells, counts * ~is_own)
-            targets, gains = best_moves(beside, doubled, classes.value[words], table)
+            for side, (_, places, neighbours, counts) in enumerate(sides):
+                np.add.at(beside.ravel(), (places * 2 + side) * len(table) + classes.value.take(neighbours), counts)
+            beside[np.arange(len(words)), :, old] -= doubled[:, None]
+            targets, gains = best_moves(beside, doubled, old, table, growths)
             moves = (gains > 0) & (words != BOUNDARY)
-            yield pa.record_batch({"word": words, "target": targets.astype(np.int32), "gain": gains}).filter(moves)
-
-    found = pairs.mapInArrow(weigh, "word bigint, target int, gain double").toArrow().sort_by("word")
-    return [values.to_numpy() for values in found.columns]
+            return words[moves], targets[moves].astype(np.int32), gains[moves]
 
+        for batch in filter(len, batches):
+            columns = zip(*map(moves_in, batch.to_pylist()), strict=True)
+            yield pa.record_batch(list(map(np.concatenate, columns)), ["word", "target", "gain"])
 
-def _neighbours(row: dict, shards: int, packer: Packer) -> tuple[np.ndarray, ...]:
-    """A row's words, and per pair its word's place among them, the neighbour's side, the neighbour and the count."""
-    keys, counts = _pairs_in(row, packer)
-    places = keys >> _ID_BITS + 1
-    words = np.arange(places[0], places[-1] + 1) * shards + row["shard"]
-    return words, places - places[0], keys >> _ID_BITS & 1, keys & _ID_MASK, counts
+    found = pairs.mapInArrow(weigh, "word bigint, target int, gain double").toArrow()
+    order = np.argsort(found["word"].to_numpy())
+    return [values.to_numpy()[order] for values in found.columns]
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -211,13 +319,18 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
-def _pair_rows(parts: Iterable[tuple[int, np.ndarray, np.ndarray]], packer: Packer) -> pa.RecordBatch:
-    rows = [(shard, packer.packed(np.diff(keys, prepend=0)), packer.packed(counts)) for shard, keys, counts in parts]
-    return pa.record_batch(list(map(pa.array, zip(*rows, strict=True))), ["shard", "keys", "counts"])
+def _packed_pairs(keys: np.ndarray, counts: np.ndarray, packer: Packer) -> tuple[bytes, bytes]:
+    steps = keys.copy()
+    steps[1:] -= keys[:-1]
+    return packer.packed(steps), packer.packed(counts)
+
+
+def _pairs_in(keys: bytes, counts: bytes, packer: Packer) -> tuple[np.ndarray, np.ndarray]:
+    return packer.unpacked(keys).cumsum(), packer.unpacked(counts)
 
 
-def _pairs_in(row: dict, packer: Packer) -> tuple[np.ndarray, np.ndarray]:
-    return np.cumsum(packer.unpacked(row["keys"])), packer.unpacked(row["counts"])
+def _batch(rows: Iterable[tuple], schema: str) -> pa.RecordBatch:
+    return pa.record_batch(list(map(pa.array, zip(*rows, strict=True))), schema.split()[::2])
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

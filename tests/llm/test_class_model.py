@@ -10,7 +10,7 @@ import pytest
 
 from pitlake.llm import queries
 from pitlake.llm.class_model import fit_class_model, score_texts
-from pitlake.llm.exchange import best_moves, exchange_classes
+from pitlake.llm.exchange import best_moves, exchange_classes, tabulate_growths
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     odd_rows,
@@ -105,6 +105,17 @@ def test_moves_are_weighed_as_by_recounting():
         assert [tried[targets[word]], likelihood(classes) + gains[word]] == pytest.approx([max(tried.values())] * 2)
 
 
+def test_moves_do_not_depend_on_how_many_growths_are_tabulated():
+    draw = np.random.default_rng(19)
+    walk, classes = draw.zipf(1.3, 2_000) % 30, np.append(0, draw.integers(1, 5, 29))
+    pairs = np.zeros((30, 30), np.int64)
+    np.add.at(pairs, (walk, np.roll(walk, -1)), 1)
+    members, others = np.eye(5, dtype=np.int64)[classes], pairs - np.diag(pairs.diagonal())
+    beside, table = np.stack([others @ members, others.T @ members], axis=1), members.T @ pairs @ members
+    few, many = (best_moves(beside, pairs.diagonal(), classes, table, tabulate_growths(table)[:n]) for n in (2, 2_000))
+    assert np.array_equal(few, many)
+
+
 def test_rare_words_with_one_ending_are_classed_by_their_own_neighbours(spark):
     sentences = [f"the noun{n}ing will verb{(n + step) % 30}ing now" for n in range(30) for step in range(3)]
     model = fit_class_model(texts_frame(spark, list(enumerate(sentences))), 6, clustered_words=3, held_words=3)
